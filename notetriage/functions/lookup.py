@@ -1,0 +1,53 @@
+"""Small dictionaries as constants of the plan, for lookups inside array lambdas.
+
+Joining a note's words to a dictionary means exploding the note and shuffling it back together.
+A dictionary of checked size can travel with the tasks instead. Spark searches a map from end to
+end, so the entries are dealt into short buckets by a checksum that Python and Spark agree on.
+"""
+
+from __future__ import annotations
+
+import json
+import zlib
+from collections.abc import Callable, Collection, Mapping
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Lookup = Callable[[Column], Column]
+
+_ENTRIES_PER_BUCKET = 3
+
+
+def constant(value: Any, data_type: str) -> Column:
+    """A nested literal, handed to Spark in one call and parsed once while planning."""
+    text = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return F.from_json(F.lit(text), data_type, {"mode": "FAILFAST"})
+
+
+def member_of(keys: Collection[str]) -> Lookup:
+    """A test of whether a string is one of ``keys``."""
+    bucket_of = _buckets([(key, key) for key in keys], list, "array<string>")
+    return lambda key: F.array_contains(bucket_of(key), key)
+
+
+def value_in(entries: Mapping[str, Any], value_type: str) -> Lookup:
+    """A lookup of a string's value in ``entries``, null where there is none."""
+    pairs = [(key, (key, value)) for key, value in entries.items()]
+    bucket_of = _buckets(pairs, dict, f"map<string,{value_type}>")
+    return lambda key: F.try_element_at(bucket_of(key), key)
+
+
+def candidates_in(pairs: Collection[tuple[str, int]]) -> Lookup:
+    """A lookup of all the numbers filed under a string, mixed with a few that are not."""
+    return _buckets(pairs, list, "array<int>")
+
+
+def _buckets(pairs: Collection[tuple[str, Any]], container: type, bucket_type: str) -> Lookup:
+    buckets: list[list] = [[] for _ in range(len(pairs) // _ENTRIES_PER_BUCKET + 1)]
+    for key, entry in pairs:
+        buckets[zlib.crc32(key.encode()) % len(buckets)].append(entry)
+    table = constant([container(bucket) for bucket in buckets], f"array<{bucket_type}>")
+    size = F.lit(len(buckets))
+    return lambda key: F.get(table, F.pmod(F.crc32(key.cast("binary")), size).cast("int"))

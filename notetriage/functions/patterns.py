@@ -1,0 +1,33 @@
+"""Fragments of Java regular expressions that the text functions share."""
+
+from __future__ import annotations
+
+import re
+
+# Unicode white space plus the four ASCII separators, as plain characters.
+WHITE_SPACE_CHARACTERS = (
+    "\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+# The same set, to go inside a character class. Java tests single Latin-1 characters with one table
+# lookup but ranges one after another, so listing them makes a scan about three times faster.
+WHITE_SPACE = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\p{Z}"
+
+# Any letter, to go inside a character class. Java's look-behind only steps over a surrogate pair
+# if the pattern itself holds one, which is what the extra letter is for.
+LETTER = "\\p{L}\U00010400"
+
+
+def any_case(term: str) -> str:
+    """A pattern for the texts that lower-case to ``term``.
+
+    Full Unicode folding would also equate a dotless i with i and a long s with s, so it is only
+    switched on for letters that have a non-ASCII capital. For k that is the Kelvin sign.
+    """
+    letters = (
+        re.escape(letter) if letter.isascii() and letter != "k" else f"(?u:{letter})"
+        for letter in term.lower()
+    )
+    return f"(?i:{''.join(letters)})"

@@ -1,0 +1,39 @@
+"""Rule-based sentence splitting, and the choice of the sentences that matter."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from notetriage.functions.keywords import has_keyword
+from notetriage.functions.patterns import WHITE_SPACE, WHITE_SPACE_CHARACTERS, any_case
+from notetriage.settings import SENTENCE_ABBREVIATIONS, Keywords
+
+
+def sentences(text: Column, abbreviations: Sequence[str] = SENTENCE_ABBREVIATIONS) -> Column:
+    """The sentences of a text in order, with their punctuation and without outer white space.
+
+    A sentence ends at a full stop, ``!`` or ``?`` that white space follows, unless the mark closes
+    one of the abbreviations. Decimals stay whole, and a line break alone ends nothing.
+    """
+    carries_on = [
+        f"(?![{WHITE_SPACE}])",
+        *(f"(?<=(?={any_case(word)})(?<![^{WHITE_SPACE}]).{{{len(word)}}})" for word in abbreviations),
+    ]
+    # Possessive repeats keep Java's matcher off the call stack, whatever a sentence's length.
+    sentence = f"(?=[^{WHITE_SPACE}])(?:[^.!?]++|[.!?](?:{'|'.join(carries_on)}))*+[.!?]?"
+    return F.regexp_extract_all(F.rtrim(text, F.lit(WHITE_SPACE_CHARACTERS)), F.lit(sentence), 0)
+
+
+def key_sentences(
+    text: Column, keywords: Keywords, abbreviations: Sequence[str] = SENTENCE_ABBREVIATIONS
+) -> Column:
+    """The sentences that hold a keyword, joined by a space; empty if there are none."""
+    return join_matching(sentences(text, abbreviations), keywords)
+
+
+def join_matching(pieces: Column, keywords: Keywords) -> Column:
+    """Join the elements of an array that hold a keyword, in order and with repeats."""
+    return F.array_join(F.filter(pieces, lambda piece: has_keyword(piece, keywords)), " ")

@@ -1,0 +1,70 @@
+"""Finding the lexicon words near a misspelling without comparing it to all of them."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from notetriage.functions.lookup import Lookup, candidates_in, constant, member_of
+
+_PARTS = 3
+
+
+def one_edit_corrector(frequencies: Mapping[str, int], min_length: int) -> Lookup:
+    """A lookup of an unknown word's best correction at one edit; null for all other words.
+
+    One edit spoils only one third of a word. Each lexicon word is therefore filed three times,
+    by its length and by what is left when one third is blanked out.
+    """
+    by_preference = sorted(frequencies, key=lambda word: (-frequencies[word], word))
+    is_known = member_of(by_preference)
+    ranked = constant(by_preference, "array<string>")
+    filed_under = candidates_in(
+        [(key, rank) for rank, word in enumerate(by_preference) for key in _blanked(word)]
+    )
+
+    def correction(word: Column) -> Column:
+        ranks = F.flatten(F.transform(_possible_blanks(word), lambda key: filed_under(key)))
+        candidates = F.transform(F.sort_array(ranks), lambda rank: F.get(ranked, rank))
+        near = F.filter(candidates, lambda candidate: F.levenshtein(word, candidate, 1) == 1)
+        return F.when(~is_known(word) & (F.length(word) >= min_length), F.get(near, 0))
+
+    return correction
+
+
+def _blanked(word: str) -> list[str]:
+    n = len(word)
+    cuts = [n * part // _PARTS for part in range(_PARTS + 1)]
+    return [f"{n} {word[:start]} {word[end:]}" for start, end in zip(cuts, cuts[1:])]
+
+
+def _possible_blanks(word: Column) -> Column:
+    """The keys of ``_blanked`` for any word that is one edit away from this one."""
+
+    def key(n: Column, part: Column) -> Column:
+        start, end = (n * part / _PARTS).cast("int"), (n * (part + 1) / _PARTS).cast("int")
+        return F.concat_ws(" ", n.cast("string"), F.left(word, start), F.right(word, n - end))
+
+    lengths = F.sequence(F.length(word) - 1, F.length(word) + 1)
+    parts = F.sequence(F.lit(0), F.lit(_PARTS - 1))
+    return F.flatten(F.transform(lengths, lambda n: F.transform(parts, lambda part: key(n, part))))
+
+
+def deletion_variants(word: Column, max_deleted: int) -> Column:
+    """The word and everything that results from deleting up to ``max_deleted`` of its letters.
+
+    Two words within that edit distance share a variant, so an equi-join finds all such pairs.
+    """
+
+    def with_one_less(variant: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(1), F.length(variant) + 1),
+            lambda at: F.overlay(variant, F.lit(""), at, 1),
+        )
+
+    variants = F.array(word)
+    for _ in range(max_deleted):
+        variants = F.array_distinct(F.flatten(F.transform(variants, with_one_less)))
+    return variants

@@ -1,0 +1,91 @@
+"""Step choice for the fits that MLlib cannot run: many at once, or with too many coefficients.
+
+This is vector-free L-BFGS (Chen, Wang and Zhou, 2014). Each step is a weighted sum of a few basis
+vectors: recent steps, the changes of gradient that they caused, and the current gradient. The
+weights follow from dot products alone, so the vectors can live in an array or in a table.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+from notetriage.errors import TrainingError
+
+HISTORY = 10
+BASIS_SIZE = 2 * HISTORY + 1
+GRADIENT = BASIS_SIZE - 1
+
+# The objective curves by at least 1 and notes have unit length, so the length of the gradient
+# limits how far any margin can be from its optimum.
+_MARGIN_TOLERANCE = 0.01
+_SUFFICIENT_DECREASE = 1e-4
+_MAX_PASSES = 2_000
+
+
+class Descent:
+    """Proposes ``step``, the basis weights of the next move, until ``done``."""
+
+    def __init__(self):
+        self.step = np.zeros(BASIS_SIZE)
+        self.done = False
+        self._objective = math.inf
+        self._products = np.zeros((BASIS_SIZE, BASIS_SIZE))
+        self._remembered: list[int] = []
+        self._free = list(range(HISTORY))
+        self._tolerance: float | None = None
+        self._passes = 0
+
+    @property
+    def slots(self) -> list[int]:
+        """Where in the basis an accepted move, its change of gradient and the new gradient go."""
+        slot = (self._free or self._remembered)[0]
+        return [slot, HISTORY + slot, GRADIENT]
+
+    def accepts(self, objective: float) -> bool:
+        """Judge the objective at the end of ``step``. If it fell too little, shorten the step."""
+        self._passes += 1
+        if self._passes > _MAX_PASSES:
+            raise TrainingError(f"The fit did not converge in {_MAX_PASSES} passes")
+        expected = self.step @ self._products[GRADIENT]
+        change = objective - self._objective
+        if change <= _SUFFICIENT_DECREASE * expected:
+            self._objective = objective
+            return True
+        self.step *= np.clip(expected / (2 * (expected - change)), 0.05, 0.5)
+        self.done = -expected < 4 * math.ulp(self._objective)
+        return False
+
+    def advance(self, products: np.ndarray) -> None:
+        """Plan the next step, given the dot products of the three new vectors with the basis."""
+        slots = self.slots
+        self._products[slots, :] = products
+        self._products[:, slots] = products.T
+        slot = (self._free or self._remembered).pop(0)
+        curves_upward = self._products[slot, HISTORY + slot] > 0
+        (self._remembered if curves_upward else self._free).append(slot)
+
+        steepness = math.sqrt(self._products[GRADIENT, GRADIENT])
+        if self._tolerance is None:
+            self._tolerance = max(min(_MARGIN_TOLERANCE, 1e-3 * steepness), 1e-9 * (1 + steepness))
+        self.done = steepness <= self._tolerance
+        if not self.done:
+            self.step = self._quasi_newton_step(steepness)
+
+    def _quasi_newton_step(self, steepness: float) -> np.ndarray:
+        products = self._products
+        pairs = [(slot, HISTORY + slot) for slot in self._remembered]
+        step = np.zeros(BASIS_SIZE)
+        step[GRADIENT] = -1.0
+        if not pairs:
+            return step / max(1.0, steepness)
+        along = {}
+        for move, change in reversed(pairs):
+            along[move] = step @ products[move] / products[move, change]
+            step[change] -= along[move]
+        move, change = pairs[-1]
+        step *= products[move, change] / products[change, change]
+        for move, change in pairs:
+            step[move] += along[move] - step @ products[change] / products[move, change]
+        return step

@@ -1,0 +1,76 @@
+"""What is minimised: ``|w|^2 / 2 + C * sum(class weight * log loss)``, with a free intercept."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from notetriage.errors import ConfigurationError, TrainingError
+
+# The search grid: inverse penalty strengths, and ways of weighting the two classes.
+C_VALUES = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
+CLASS_WEIGHTS = ("none", "balanced")
+
+# The most coefficients that are held, broadcast and summed as one dense array: 32 MB.
+MAX_DENSE_COEFFICIENTS = 2**22
+
+
+@dataclass(frozen=True)
+class Setting:
+    """One point of the search grid."""
+
+    c: float = 1.0
+    class_weight: str = "none"
+
+    def __post_init__(self):
+        if self.c <= 0 or self.class_weight not in CLASS_WEIGHTS:
+            raise ConfigurationError(f"{self} needs a positive c and one of {CLASS_WEIGHTS}")
+
+
+FULL_GRID = tuple(Setting(c, weighting) for c in C_VALUES for weighting in CLASS_WEIGHTS)
+
+
+@dataclass(frozen=True)
+class Objective:
+    """A setting applied to training examples of which ``class_sizes`` have label 0 and label 1."""
+
+    setting: Setting
+    class_sizes: tuple[int, int]
+
+    def __post_init__(self):
+        if not all(self.class_sizes):
+            raise TrainingError(f"Training needs both classes, but their sizes are {self.class_sizes}")
+
+    @property
+    def n_examples(self) -> int:
+        """Also the sum of the class weights over all examples, under either weighting."""
+        return sum(self.class_sizes)
+
+    @property
+    def class_weights(self) -> tuple[float, ...]:
+        if self.setting.class_weight == "balanced":
+            return tuple(self.n_examples / (2 * size) for size in self.class_sizes)
+        return (1.0, 1.0)
+
+    @property
+    def constant_feature(self) -> float:
+        """The value of the feature that carries the intercept, chosen to curve like the others."""
+        return math.sqrt(0.05 + 4 / (self.setting.c * self.n_examples))
+
+    @property
+    def base_log_odds(self) -> float:
+        """The best intercept while all other coefficients are zero."""
+        negative, positive = (w * n for w, n in zip(self.class_weights, self.class_sizes))
+        return math.log(positive / negative)
+
+    def weight(self, label: Column) -> Column:
+        return F.when(label == 1, self.class_weights[1]).otherwise(self.class_weights[0])
+
+
+def log_loss(margin: Column, label: Column) -> Column:
+    """An example's loss, in a form that cannot overflow."""
+    against = F.when(label == 1, -margin).otherwise(margin)
+    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))

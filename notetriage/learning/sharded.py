@@ -1,0 +1,93 @@
+"""Logistic regression with its coefficients in a table, for vocabularies of any size.
+
+A pass joins the examples to the coefficients for their margins, and groups their residuals by
+feature for the gradient. Only a few dozen sums ever leave the executors. Every state is a written
+table, so a lost executor costs one task and the plan does not grow from pass to pass.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from notetriage.functions.weights import probability
+from notetriage.learning.descent import BASIS_SIZE, GRADIENT, Descent
+from notetriage.learning.objective import Objective, log_loss
+from notetriage.learning.vectors import Vectors
+from notetriage.sources.scratch import ScratchTable
+
+_BASIS = [f"basis_{slot}" for slot in range(BASIS_SIZE)]
+
+
+def fit_sharded(training: Vectors, objective: Objective) -> tuple[float, DataFrame]:
+    """The intercept and the table ``(feature, coefficient)`` that minimise the objective."""
+    constant = objective.constant_feature
+    is_intercept = F.col("feature") == training.width
+    examples = training.rows.select(
+        "example_id",
+        "label",
+        F.array_append(F.col("indices").cast("array<long>"), training.width).alias("indices"),
+        F.array_append("values", constant).alias("values"),
+    )
+    start = F.when(is_intercept, objective.base_log_odds / constant).otherwise(0.0)
+    features = examples.sparkSession.range(training.width + 1).toDF("feature")
+    state = ScratchTable(
+        features.withColumns({"coefficient": start, **dict.fromkeys(_BASIS, F.lit(0.0))})
+    )
+    descent = Descent()
+    while not descent.done:
+        value, trial = _try_step(examples, state.rows, descent, objective, is_intercept)
+        if descent.accepts(value):
+            descent.advance(np.reshape(trial.totals["products"], (-1, BASIS_SIZE)))
+            state, trial = trial, state
+        trial.drop()
+    intercept = state.rows.where(is_intercept).first()["coefficient"] * constant
+    return intercept, state.rows.where(~is_intercept).select("feature", "coefficient")
+
+
+def with_margins(rows: DataFrame, coefficients: DataFrame, intercept: float = 0.0) -> DataFrame:
+    """Replace each example's vector by its ``margin`` under a table of coefficients."""
+    carried = [name for name in rows.columns if name not in ("indices", "values")]
+    entries = rows.select(*carried, _entries()).join(coefficients, "feature", "left")
+    pull = F.zeroifnull(F.sum(F.col("value") * F.col("coefficient")))
+    return entries.groupBy(*carried).agg((pull + intercept).alias("margin"))
+
+
+def _entries() -> Column:
+    return F.inline_outer(F.arrays_zip("indices", "values")).alias("feature", "value")
+
+
+def _try_step(
+    examples: DataFrame, state: DataFrame, descent: Descent, objective: Objective, is_intercept: Column
+) -> tuple[float, ScratchTable]:
+    """The objective after the proposed step, and the state to go on from if it is accepted."""
+    move = sum(F.col(name) * float(weight) for name, weight in zip(_BASIS, descent.step))
+    moved = state.withColumns({"move": move, "coefficient": F.col("coefficient") + move})
+
+    margin, label = F.col("margin"), F.col("label")
+    cost = objective.weight(label) * objective.setting.c
+    residuals = ScratchTable(
+        with_margins(examples, moved.select("feature", "coefficient")),
+        loss=F.sum(cost * log_loss(margin, label)),
+    )
+    slopes = (
+        examples.drop("label")
+        .join(residuals.rows, "example_id")
+        .select((cost * (probability(margin) - label)).alias("residual"), _entries())
+        .groupBy("feature")
+        .agg(F.sum(F.col("residual") * F.col("value")).alias("slope"))
+    )
+
+    penalised = F.when(is_intercept, 0.0).otherwise(F.col("coefficient"))
+    gradient = F.zeroifnull("slope") + penalised
+    renewed = [_BASIS[slot] for slot in descent.slots]
+    news = dict(zip(renewed, [F.col("move"), gradient - F.col(_BASIS[GRADIENT]), gradient]))
+    products = ", ".join(f"sum({new} * {other})" for new in renewed for other in _BASIS)
+    trial = ScratchTable(
+        moved.join(slopes, "feature", "left").withColumns(news).drop("move", "slope"),
+        penalty=F.sum(penalised * penalised) / 2,
+        products=F.expr(f"array({products})"),
+    )
+    residuals.drop()
+    return residuals.totals["loss"] + trial.totals["penalty"], trial

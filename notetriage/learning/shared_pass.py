@@ -1,0 +1,97 @@
+"""Many fits on the same examples, advanced together by each pass over the data.
+
+A full search is sixty fits that differ only in their penalty, class weights and held-out fold.
+One by one they would scan the examples some two thousand times; together they need about a hundred
+scans. Each task sums the gradients of all unfinished fits, and Spark adds those sums in a tree.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark import RDD, StorageLevel, cloudpickle
+
+from notetriage.learning import blocks
+from notetriage.learning.descent import BASIS_SIZE, GRADIENT, Descent
+from notetriage.learning.objective import Objective
+from notetriage.learning.vectors import Vectors
+
+# The task code travels with the job, so executors need NumPy but not this package.
+cloudpickle.register_pickle_by_value(blocks)
+
+_MAX_SUMS_PER_REDUCER = 16
+
+
+@dataclass(frozen=True)
+class Trial:
+    """A fit on all the examples, or on all but one fold."""
+
+    objective: Objective
+    held_out_fold: int | None = None
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """A trial at its optimum. ``total_loss`` carries the class weights but not the factor C."""
+
+    total_loss: float
+    coefficient_norm: float
+    held_out_hits: int
+
+
+def run_trials(vectors: Vectors, trials: Sequence[Trial], fits_per_pass: int) -> list[Outcome]:
+    """Fit every trial on vectors that have a ``label`` and a ``fold``."""
+    rows = vectors.rows.select("label", "fold", "indices", "values")
+    packed = rows.rdd.mapPartitions(blocks.pack).persist(StorageLevel.MEMORY_AND_DISK)
+    outcomes = []
+    try:
+        for first in range(0, len(trials), fits_per_pass):
+            fits = [_Fit(trial, vectors.width) for trial in trials[first : first + fits_per_pass]]
+            while unfinished := [fit for fit in fits if not fit.descent.done]:
+                for fit, totals in zip(unfinished, _one_pass(packed, unfinished)):
+                    fit.learn(totals)
+            outcomes += [fit.outcome for fit in fits]
+    finally:
+        packed.unpersist()
+    return outcomes
+
+
+class _Fit:
+    def __init__(self, trial: Trial, width: int):
+        objective = trial.objective
+        self.c = objective.setting.c
+        costs = self.c * np.array(objective.class_weights)
+        self.description = (objective.constant_feature, costs, trial.held_out_fold)
+        self.descent = Descent()
+        self.basis = np.zeros((BASIS_SIZE, width + 1))
+        self.point = np.zeros(width + 1)
+        self.point[-1] = objective.base_log_odds / objective.constant_feature
+        self.candidate = self.point
+        self.outcome: Outcome | None = None
+
+    def learn(self, totals: np.ndarray) -> None:
+        gradient, (cost, hits) = totals[:-2].copy(), totals[-2:]
+        coefficients = self.candidate[:-1]
+        gradient[:-1] += coefficients
+        norm = float(np.linalg.norm(coefficients))
+        if self.descent.accepts(norm**2 / 2 + cost):
+            news = np.stack([self.candidate - self.point, gradient - self.basis[GRADIENT], gradient])
+            self.basis[self.descent.slots] = news
+            self.point = self.candidate
+            self.outcome = Outcome(float(cost / self.c), norm, int(hits))
+            self.descent.advance(news @ self.basis.T)
+        self.candidate = self.point + self.descent.step @ self.basis
+
+
+def _one_pass(packed: RDD, fits: list[_Fit]) -> np.ndarray:
+    points = packed.context.broadcast(np.stack([fit.candidate for fit in fits]))
+    descriptions = [fit.description for fit in fits]
+    depth = math.ceil(math.log(max(packed.getNumPartitions(), 2), _MAX_SUMS_PER_REDUCER))
+    try:
+        sums = packed.mapPartitions(lambda part: [blocks.evaluate(part, points.value, descriptions)])
+        return sums.treeReduce(np.add, depth)
+    finally:
+        points.destroy()

@@ -1,0 +1,42 @@
+"""Watching a model in use: drifting wording, and labels that depend on the model or cleaning."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from notetriage.operators.cleaning import Cleaner
+from notetriage.operators.evaluation import label_grid
+from notetriage.operators.scoring import Classifier, Scorer
+
+
+def daily_coverage(notes: DataFrame, classifier: Classifier) -> DataFrame:
+    """Per creation day: how much of the wording the model knows, and how often it predicts 1."""
+    cleaned = classifier.cleaner.clean(notes.where(F.col("doc_date").isNotNull()), "text")
+    scored = classifier.scorer.score_with_coverage(cleaned, "text")
+    return scored.groupBy(F.col("doc_date").cast("date").alias("doc_day")).agg(
+        F.count("*").alias("n_notes"),
+        F.sum("n_terms").alias("n_terms"),
+        F.sum("n_known").alias("n_known"),
+        F.try_divide(F.sum("n_known"), F.sum("n_terms")).alias("coverage"),
+        F.count_if(F.col("n_known") == 0).alias("n_without_known"),
+        F.avg("predicted_label").alias("positive_share"),
+    )
+
+
+def cleaning_skew(notes: DataFrame, serving: Classifier) -> DataFrame:
+    """Count the notes by their label when cleaned as in training and when cleaned for serving."""
+    scorer = serving.scorer
+    for name, cleaner in (("train", Classifier.as_trained(scorer).cleaner), ("serve", serving.cleaner)):
+        scored = scorer.score(cleaner.clean(notes, f"{name}_text"), f"{name}_text", f"{name}_")
+        notes = scored.withColumnRenamed(f"{name}_predicted_label", f"{name}_label")
+    counts = {"n_notes": F.lit(True), "n_same_text": F.col("train_text") == F.col("serve_text")}
+    return label_grid(notes, "train_label", "serve_label", counts)
+
+
+def flipped_labels(notes: DataFrame, cleaner: Cleaner, previous: Scorer, current: Scorer) -> DataFrame:
+    """The notes that two models label differently. The text is cleaned once for both."""
+    cleaned = cleaner.clean(notes, "text")
+    scored = current.score(previous.score(cleaned, "text", "previous_"), "text", "current_")
+    flipped = scored.where(F.col("previous_predicted_label") != F.col("current_predicted_label"))
+    return flipped.withColumnRenamed("current_predicted_label", "current_label")

@@ -1,0 +1,130 @@
+"""Checks on the inputs and on the extract: what arrives, what gets through, what is missed."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
+
+from notetriage.functions import dates
+from notetriage.functions.keywords import count_mentions, has_keyword
+from notetriage.functions.records import FILE_NAMES, file_date
+from notetriage.operators.selection import known_ids, with_batch_date, with_keywords
+from notetriage.settings import EXTRACT_KEYWORDS, Keywords
+
+
+def column_profile(table: DataFrame) -> DataFrame:
+    """One row per column with its type and missing values, from a single pass over the table."""
+
+    def describe(field: StructField) -> Column:
+        column = F.col("`{}`".format(field.name.replace("`", "``")))
+        missing = column.isNull()
+        if isinstance(field.dataType, (FloatType, DoubleType)):
+            missing = missing | F.isnan(column)
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.count("*").alias("n_rows"),
+            F.count_if(missing).alias("n_null"),
+        )
+
+    columns = table.agg(F.array(*map(describe, table.schema)).alias("columns"))
+    # In whole hundredths of a percent, so that an exact half always goes up.
+    hundredths = F.expr("(20000 * n_null + n_rows) div nullif(2 * n_rows, 0)")
+    return columns.select(F.inline("columns")).withColumn("null_pct", hundredths / 100)
+
+
+def stage_counts(notes: DataFrame, registry: DataFrame) -> DataFrame:
+    """For every run date, the rows left after each selection stage, and the first empty stage."""
+    extracted = has_keyword(F.col("text"), EXTRACT_KEYWORDS)
+    recent = dates.revised_recently(F.col("revision_date"), F.col("batch_date"))
+    reached = F.when(extracted, F.when(recent, "recent").otherwise("extracted")).otherwise("created")
+    is_recent = F.col("reached") == "recent"
+    # Only recent rows need their id; all others collapse to two rows a day ahead of the join.
+    tallies = (
+        with_batch_date(notes)
+        .withColumn("reached", reached)
+        .groupBy("batch_date", "reached", F.when(is_recent, F.col("doc_id")).alias("doc_id"))
+        .count()
+    )
+    known = known_ids(registry).select(F.col("doc_id").alias("known_id"), F.lit(1).alias("known"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    counts = (
+        tallies.join(known, F.col("doc_id").eqNullSafe(F.col("known_id")), "left")
+        .groupBy(F.col("batch_date").alias("run_date"))
+        .agg(
+            F.sum("count").alias("n_created"),
+            rows_where(F.col("reached") != "created").alias("n_extracted"),
+            rows_where(is_recent).alias("n_recent"),
+            rows_where(is_recent & F.col("known").isNull()).alias("n_new"),
+        )
+    )
+    empty = (F.when(F.col(f"n_{s}") == 0, f"none_{s}") for s in ("extracted", "recent", "new"))
+    return counts.withColumn("status", F.coalesce(*empty, F.lit("ok")))
+
+
+def keyword_hit_counts(notes: DataFrame, keywords: Keywords = EXTRACT_KEYWORDS) -> DataFrame:
+    """Per keyword: the notes and patients that it finds, and the notes that only it finds."""
+    rules = keywords.one_by_one()
+    found = (F.when(has_keyword(F.col("text"), rule), term) for term, rule in rules.items())
+    hits = (
+        with_keywords(notes, keywords)
+        .select("pt_id", F.explode(F.array(F.array_compact(F.array(*found)))).alias("found"))
+        .select("pt_id", F.size("found").alias("n_found"), F.explode("found").alias("keyword"))
+    )
+    every_keyword = notes.sparkSession.range(1).select(F.explode(F.lit(list(rules))).alias("keyword"))
+    return (
+        hits.unionByName(every_keyword, allowMissingColumns=True)
+        .groupBy("keyword")
+        .agg(
+            F.count("n_found").alias("n_notes"),
+            F.count_distinct("pt_id").alias("n_patients"),
+            F.count_if(F.col("n_found") == 1).alias("n_only"),
+        )
+    )
+
+
+def missed_mentions(notes: DataFrame, keywords: Keywords = EXTRACT_KEYWORDS) -> DataFrame:
+    """The notes that the extract misses only because a keyword lacks a plain space beside it."""
+    as_words = Keywords(whole_words=keywords.between_spaces)
+    text = F.col("text")
+    missed = notes.where(has_keyword(text, as_words) & ~has_keyword(text, keywords))
+    return missed.withColumn("n_mentions", count_mentions(text, as_words))
+
+
+def late_documents(notes: DataFrame, registry: DataFrame) -> DataFrame:
+    """The keyword documents that first arrived after the day of the run that looks for them."""
+    arrivals = (
+        with_batch_date(with_keywords(notes.where(F.col("doc_id").isNotNull())))
+        .groupBy("doc_id", F.col("batch_date").alias("run_date"))
+        .agg(F.min("loaded_at").alias("first_loaded_at"))
+        .withColumn("days_late", F.datediff(F.col("first_loaded_at").cast("date"), "run_date"))
+    )
+    known = known_ids(registry).withColumn("is_known", F.lit(True))
+    late = arrivals.where(F.col("days_late") > 0)
+    return late.join(known, "doc_id", "left").fillna({"is_known": False})
+
+
+def file_summary(parsed_records: DataFrame) -> DataFrame:
+    """Per delivered file: its stage and date, its record counts, and whether it is read next."""
+    well_formed = F.col("well_formed")
+    counts = parsed_records.groupBy("file_name").agg(
+        F.count("*").alias("n_records"),
+        F.count_if(~well_formed).alias("n_malformed"),
+        F.count_if(well_formed & F.col("text").isNull()).alias("n_null_text"),
+    )
+    dated_as = {stage: file_date(F.col("file_name"), stage) for stage in FILE_NAMES}
+    stages = (F.when(day.isNotNull(), stage) for stage, day in dated_as.items())
+    files = counts.select(
+        "file_name",
+        F.coalesce(*stages, F.lit("stray")).alias("stage"),
+        F.coalesce(*dated_as.values()).alias("batch_date"),
+        *counts.columns[1:],
+    )
+    # A stage has at most one file a day. Strays have no such bound, so each is a group of its own.
+    rivals = Window.partitionBy("stage", F.when(F.col("stage") == "stray", F.col("file_name")))
+    is_newest = F.col("batch_date") == F.max("batch_date").over(rivals)
+    return files.withColumn("is_newest", F.coalesce(is_newest, F.lit(False)))

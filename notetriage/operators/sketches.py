@@ -1,0 +1,101 @@
+"""Estimates that read every row but shuffle only small summaries."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from notetriage.functions.tokens import terms, terms_by_length
+from notetriage.settings import TextSettings
+from notetriage.sources.scratch import materialize
+
+# 2**14 registers give a HyperLogLog sketch a relative standard error of 0.8%.
+_SKETCH_BITS = 14
+# A quantile's rank is off by at most one part in this many.
+_QUANTILE_ACCURACY = 2_000
+
+
+def vocabulary_size(cleaned: DataFrame, settings: TextSettings) -> DataFrame:
+    """Per term length: the exact number of occurrences and about how many terms are distinct."""
+    by_length = F.posexplode(terms_by_length(F.col("parsed_text"), settings))
+    occurrences = cleaned.select(by_length.alias("at", "terms")).select(
+        (F.col("at") + 1).alias("n_tokens"), F.explode("terms").alias("term")
+    )
+    every_length = cleaned.sparkSession.range(1, settings.max_tokens + 1, numPartitions=1).select(
+        F.col("id").cast("int").alias("n_tokens")
+    )
+    sketch = F.hll_sketch_agg(F.col("term").cast("binary"), _SKETCH_BITS)
+    return (
+        occurrences.unionByName(every_length, allowMissingColumns=True)
+        .groupBy("n_tokens")
+        .agg(
+            F.count("term").alias("n_occurrences"),
+            F.hll_sketch_estimate(sketch).alias("approx_terms"),
+        )
+    )
+
+
+def frequent_terms(
+    cleaned: DataFrame, settings: TextSettings, support: float = 0.01, error: float = 0.0025
+) -> DataFrame:
+    """Every term held by a share ``support`` of the notes, and none below ``support - error``.
+
+    This is lossy counting (Manku and Motwani, 2002). Each batch of notes forgets the terms held by
+    at most a share ``error`` of them, so the long tail never reaches the shuffle, and a count is
+    too low by at most that share of all notes. The bound is certain, however the rows are divided.
+    """
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pc.value_counts(batch["terms"].flatten())
+            kept = counted.filter(pc.greater(counted.field("counts"), error * batch.num_rows))
+            yield pa.RecordBatch.from_arrays(kept.flatten(), ["term", "n_notes"])
+
+    # No real term is empty, so giving the empty term to every note counts the notes as well.
+    held = F.array_append(F.array_distinct(terms(F.col("parsed_text"), settings)), "")
+    counts = materialize(
+        cleaned.select(held.alias("terms"))
+        .mapInArrow(count_batches, "term string, n_notes long")
+        .groupBy("term")
+        .agg(F.sum("n_notes").alias("approx_notes"))
+    )
+    n_notes = counts.where(F.col("term") == "").select("approx_notes").scalar()
+    return counts.where((F.col("term") != "") & (F.col("approx_notes") >= (support - error) * n_notes))
+
+
+def daily_patients(notes: DataFrame, window_days: int = 7) -> DataFrame:
+    """Per creation day: its notes, and about how many patients that day and its week have."""
+    days = (
+        notes.dropna(subset=["pt_id", "doc_date"])
+        .groupBy(F.col("doc_date").cast("date").alias("day"))
+        .agg(F.count("*").alias("n"), F.hll_sketch_agg("pt_id", _SKETCH_BITS).alias("patients"))
+    )
+    own_day = F.col("age") == 0
+    return (
+        days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
+        .groupBy(F.date_add("day", "age").alias("doc_day"))
+        .agg(
+            F.max(F.when(own_day, F.col("n"))).alias("n_notes"),
+            F.max(F.when(own_day, F.hll_sketch_estimate("patients"))).alias("approx_patients"),
+            F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("approx_patients_week"),
+        )
+        .where(F.col("n_notes").isNotNull())
+    )
+
+
+def score_quantiles(
+    scored: DataFrame, by: str, percentiles: Sequence[int] = (5, 25, 50, 75, 95)
+) -> DataFrame:
+    """Per group and percentile, the margin of a note at about that rank."""
+    shares = [percentile / 100 for percentile in percentiles]
+    summary = scored.groupBy(by).agg(
+        F.count("*").alias("n_notes"),
+        F.percentile_approx("margin", shares, _QUANTILE_ACCURACY).alias("approx_margin"),
+        F.lit(list(percentiles)).alias("percentile"),
+    )
+    rows = summary.select(by, "n_notes", F.inline(F.arrays_zip("percentile", "approx_margin")))
+    return rows.select(by, "percentile", "n_notes", "approx_margin")

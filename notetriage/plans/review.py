@@ -1,0 +1,35 @@
+"""The work list of the people who read the notes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from notetriage.functions.weights import for_ranking
+from notetriage.operators.ordering import with_position
+from notetriage.operators.sampling import with_usable_label
+from notetriage.operators.scoring import Classifier
+from notetriage.operators.selection import with_keywords
+from notetriage.operators.versions import current_versions
+from notetriage.plans.reporting import report_count
+from notetriage.sources.csv_files import csv_writer
+from notetriage.sources.scratch import materialize
+from notetriage.sources.tables import counting
+
+
+def publish_queue(
+    notes: DataFrame, registry: DataFrame, decisions: DataFrame, classifier: Classifier, path: str
+) -> DataFrame:
+    """Write and return the keyword documents that are neither known nor decided, likeliest first.
+
+    The CSV part files, taken by name, are in queue order.
+    """
+    settled = registry.select("doc_id").union(with_usable_label(decisions).select("doc_id"))
+    waiting = with_keywords(current_versions(notes)).join(settled.distinct(), "doc_id", "left_anti")
+    scored = classifier.classify(waiting).select("doc_id", "pt_id", "margin", "predicted_label")
+    ranked = with_position(materialize(scored), [for_ranking(F.col("margin")).desc(), "doc_id"])
+    position = (F.col("position") + 1).alias("position")
+    queue = ranked.select("doc_id", "pt_id", position, "margin", "predicted_label")
+    n_waiting = counting(queue.orderBy("position"), lambda rows: csv_writer(rows).save(path))
+    report_count("Documents awaiting review", n_waiting)
+    return queue

@@ -1,0 +1,56 @@
+"""DuckDB statements for the queries on CSV batches."""
+
+from notetriage.queries.shared_sql import IS_KEYWORD_NOTE
+
+_FIELD = r'("(?:[^"]|"")*"|[^",\r\n]*)'
+_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
+
+PARSED_RECORDS_SQL = f"""
+WITH split AS (
+    SELECT record_id, file_name,
+           regexp_full_match(csv_record, '{",".join([_FIELD] * 5)}') AS has_five_fields,
+           regexp_extract(csv_record, '^{",".join([_FIELD] * 5)}$', ['a', 'b', 'c', 'd', 'e']) AS raw
+    FROM batch_records),
+unquoted AS (
+    SELECT *, list_transform(
+        [raw.a, raw.b, raw.c, raw.d, raw.e],
+        lambda f: nullif(if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f), '')) AS field
+    FROM split),
+typed AS (
+    SELECT *, field[5] AS text,
+           try_cast(if(field[1] ~ '-?[0-9]+', field[1], NULL) AS BIGINT) AS pt_id,
+           try_cast(if(field[2] ~ '-?[0-9]+', field[2], NULL) AS BIGINT) AS doc_id,
+           try_cast(if(field[3] ~ '{_TIME}', field[3], NULL) AS TIMESTAMP) AS doc_date,
+           try_cast(if(field[4] ~ '{_TIME}', field[4], NULL) AS TIMESTAMP) AS revision_date
+    FROM unquoted),
+judged AS (
+    SELECT *, has_five_fields
+          AND (field[1] IS NULL) = (pt_id IS NULL) AND (field[2] IS NULL) = (doc_id IS NULL)
+          AND (field[3] IS NULL) = (doc_date IS NULL)
+          AND (field[4] IS NULL) = (revision_date IS NULL) AS well_formed
+    FROM typed)
+SELECT record_id, file_name, well_formed,
+       if(well_formed, pt_id, NULL) AS pt_id, if(well_formed, doc_id, NULL) AS doc_id,
+       if(well_formed, doc_date, NULL) AS doc_date,
+       if(well_formed, revision_date, NULL) AS revision_date, if(well_formed, text, NULL) AS text
+FROM judged"""
+
+DATED_RECORDS_SQL = rf"""
+SELECT *, CASE WHEN batch_date IS NULL THEN 'stray'
+               WHEN contains(file_name, 'PROCESSED') THEN 'processed' ELSE 'new' END AS stage
+FROM (SELECT *, try_strptime(regexp_extract(
+          file_name, '^new_docs_([0-9]{{4}}_[0-9]{{2}}_[0-9]{{2}})(_PROCESSED)?\.csv$', 1),
+          '%Y_%m_%d')::DATE AS batch_date
+      FROM ({PARSED_RECORDS_SQL}))"""
+
+FILE_SUMMARY_SQL = f"""
+SELECT file_name, stage, batch_date, count(*) AS n_records,
+       count(*) FILTER (NOT well_formed) AS n_malformed,
+       count(*) FILTER (well_formed AND text IS NULL) AS n_null_text,
+       coalesce(batch_date = max(batch_date) OVER (PARTITION BY stage), false) AS is_newest
+FROM ({DATED_RECORDS_SQL}) GROUP BY file_name, stage, batch_date"""
+
+BATCHES_AFTER_RERUN_SQL = f"""
+SELECT doc_date::DATE + 1 AS batch_date, pt_id, doc_id, doc_date, revision_date, text
+FROM clinical_notes
+WHERE batch_date <> DATE '2024-01-30' AND (batch_date <> DATE '2024-01-31' OR {IS_KEYWORD_NOTE})"""

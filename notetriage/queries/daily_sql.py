@@ -1,0 +1,49 @@
+"""DuckDB statements for the daily run of the default run date."""
+
+from notetriage.queries.batches_sql import DATED_RECORDS_SQL
+from notetriage.queries.shared_sql import IS_UNKNOWN, KEYWORD_ROWS, cleaned_for_serving, scored
+
+_NOTE = "batch_date, pt_id, doc_id, doc_date, revision_date"
+
+
+def _newest(stage: str) -> str:
+    return f"""
+    FROM (FROM ({DATED_RECORDS_SQL}) WHERE stage = '{stage}'
+          QUALIFY batch_date = max(batch_date) OVER ())
+    WHERE well_formed"""
+
+
+STAGED_NOTES_SQL = f"""
+SELECT pt_id, doc_id, doc_date, revision_date, text {KEYWORD_ROWS}
+AND doc_date::DATE = DATE '2024-01-30'"""
+
+NEW_BATCH_SQL = f"""
+SELECT DATE '2024-01-31' AS batch_date, * FROM ({STAGED_NOTES_SQL})
+WHERE revision_date::DATE >= DATE '2024-01-24' AND {IS_UNKNOWN}"""
+
+CLEANED_NEWEST_BATCH_SQL = f"""
+SELECT {_NOTE}, parsed_text AS text, parsed_text IS NOT NULL AS parse_ok
+FROM ({cleaned_for_serving(_newest("new"))})"""
+
+_ALREADY_CLEANED = f"SELECT *, text AS parsed_text FROM ({_newest('processed')})"
+CLASSIFIED_NEWEST_BATCH_SQL = f"SELECT {_NOTE}, text, predicted_label FROM ({scored(_ALREADY_CLEANED)})"
+
+REVIEW_BATCH_SQL = f"""
+SELECT {_NOTE}, parsed_text AS text, predicted_label
+FROM ({scored(cleaned_for_serving(NEW_BATCH_SQL))})"""
+
+_FIGURES = """count(*) AS n_rows, count(DISTINCT doc_id) AS n_documents,
+    coalesce(sum(length(text)), 0)::BIGINT AS n_chars"""
+STAGE_FIGURES_SQL = f"""
+WITH review AS MATERIALIZED ({REVIEW_BATCH_SQL})
+SELECT 'staged' AS stage, {_FIGURES}, NULL::BIGINT AS n_positive FROM ({STAGED_NOTES_SQL})
+UNION ALL SELECT 'new', {_FIGURES}, NULL FROM ({NEW_BATCH_SQL})
+UNION ALL SELECT 'processed', {_FIGURES}, NULL FROM review
+UNION ALL SELECT 'classified', {_FIGURES}, count(*) FILTER (predicted_label = 1) FROM review"""
+
+_DUE_ON_ANY_DATE = f"""
+SELECT doc_date::DATE + 1 AS batch_date, * {KEYWORD_ROWS}
+AND revision_date::DATE >= doc_date::DATE - 6 AND {IS_UNKNOWN}"""
+BACKFILLED_BATCHES_SQL = f"""
+SELECT batch_date, pt_id, doc_id, revision_date, predicted_label
+FROM ({scored(cleaned_for_serving(_DUE_ON_ANY_DATE))})"""

@@ -1,0 +1,15 @@
+"""What the named queries assume when the caller says nothing."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from notetriage.sources.scratch import scratch_folder
+
+RUN_DATE = date(2024, 1, 31)
+
+
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    return output or scratch_folder(spark, "output").path

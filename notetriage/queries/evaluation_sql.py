@@ -1,0 +1,73 @@
+"""DuckDB statements for the measures of the saved classifier."""
+
+from notetriage.queries import shared_sql as sql
+
+_SCORED = sql.scored(sql.CLEANED_EXAMPLES)
+_EXAMPLES = f"(FROM ({_SCORED}) WHERE label IN (0, 1))"
+
+EXAMPLE_SCORES_SQL = f"SELECT example_id, label, margin, predicted_label FROM ({_SCORED})"
+
+ACCURACY_SQL = f"""
+SELECT count(*) AS n_examples, count(*) FILTER (label = predicted_label) AS n_correct,
+       avg((label = predicted_label)::INT) AS accuracy,
+       greatest(avg(label), avg(1 - label)) AS baseline_accuracy
+FROM {_EXAMPLES}"""
+
+CONFUSION_MATRIX_SQL = f"""
+SELECT label, predicted_label, count(example_id) AS n_examples
+FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS cells(label, predicted_label)
+LEFT JOIN {_EXAMPLES} USING (label, predicted_label) GROUP BY ALL"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH classes AS MATERIALIZED (
+    SELECT class::VARCHAR AS row_name,
+           coalesce(avg((label = class)::INT) FILTER (predicted_label = class), 0) AS "precision",
+           coalesce(avg((predicted_label = class)::INT) FILTER (label = class), 0) AS recall,
+           coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1,
+           count(*) FILTER (label = class) AS support
+    FROM (VALUES (0), (1)) AS labels(class) LEFT JOIN {_EXAMPLES} ON true GROUP BY class),
+shares AS (SELECT *, coalesce(support / nullif(sum(support) OVER (), 0), 0) AS part FROM classes)
+FROM classes
+UNION ALL SELECT 'accuracy', NULL, NULL, sum(part * recall), sum(support)::BIGINT FROM shares
+UNION ALL SELECT 'macro avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT
+          FROM shares
+UNION ALL SELECT 'weighted avg', sum(part * "precision"), sum(part * recall), sum(part * f1),
+                 sum(support)::BIGINT FROM shares"""
+
+THRESHOLD_SWEEP_SQL = f"""
+SELECT threshold_pct, count(*) FILTER (flagged) AS n_flagged,
+       count(*) FILTER (flagged AND label = 1) AS n_true_positive,
+       count(*) FILTER (NOT flagged AND label = 1) AS n_missed,
+       coalesce(avg(label) FILTER (flagged), 0) AS "precision",
+       coalesce(avg(flagged::INT) FILTER (label = 1), 0) AS recall
+FROM (SELECT pct::INT AS threshold_pct, label, 1 / (1 + exp(-margin)) > pct / 100 AS flagged
+      FROM range(5, 100, 5) AS thresholds(pct) LEFT JOIN {_EXAMPLES} ON true)
+GROUP BY threshold_pct"""
+
+ROC_AUC_SQL = f"""
+WITH levels AS MATERIALIZED (
+    SELECT model_name, label, round(margin, 9) AS level
+    FROM ({sql.scored_by_all(sql.CLEANED_EXAMPLES)})),
+areas AS (
+    SELECT model_name, avg((sign(treated.level - untreated.level) + 1) / 2) AS auc
+    FROM levels AS treated JOIN levels AS untreated USING (model_name)
+    WHERE treated.label = 1 AND untreated.label = 0 GROUP BY model_name)
+SELECT model_name, count(*) FILTER (label = 1) AS n_positive,
+       count(*) FILTER (label = 0) AS n_negative, any_value(auc) AS auc
+FROM saved_models LEFT JOIN levels USING (model_name) LEFT JOIN areas USING (model_name)
+GROUP BY model_name"""
+
+RANKED_MISTAKES_SQL = f"""
+SELECT example_id, if(label = 0, 'false_positive', 'false_negative') AS error_type,
+       row_number() OVER (PARTITION BY label
+                          ORDER BY round(abs(margin), 9) DESC, example_id) AS rank,
+       margin, parsed_text
+FROM {_EXAMPLES} WHERE label <> predicted_label"""
+
+AGREEMENT_SQL = f"""
+SELECT department, count(*) AS n_documents,
+       count(*) FILTER (predicted_label + verdict = 2) AS n_both,
+       count(*) FILTER (predicted_label > verdict) AS n_model_only,
+       count(*) FILTER (predicted_label < verdict) AS n_reviewer_only,
+       avg((predicted_label = verdict)::INT) AS agreement
+FROM ({sql.scored(sql.cleaned_for_serving(sql.REVIEWED_ROWS))}) GROUP BY department"""

@@ -1,0 +1,35 @@
+"""DuckDB statements for terms, vocabularies, weights and folds."""
+
+from notetriage.queries.shared_sql import CLEANED_EXAMPLES, term_counts
+
+TERM_COUNTS_SQL = f"SELECT example_id, term, n_tokens, term_count FROM ({term_counts(CLEANED_EXAMPLES)})"
+
+_N_DOCUMENTS = "(SELECT count(*) FROM labeled_notes)"
+_TERMS = f"""
+SELECT term, sum(term_count)::BIGINT AS total_count, count(*) AS df,
+       ln((1 + {_N_DOCUMENTS}) / (1 + count(*))) + 1 AS idf
+FROM ({TERM_COUNTS_SQL}) GROUP BY term"""
+
+VOCABULARY_SQL = f"""
+SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_index, df, idf FROM ({_TERMS})"""
+
+PRUNED_VOCABULARY_SQL = f"""
+SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_index, total_count, df, idf
+FROM (FROM ({_TERMS}) WHERE df >= 2 ORDER BY total_count DESC, term LIMIT 5000)"""
+
+TFIDF_WEIGHTS_SQL = f"""
+SELECT example_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY example_id)) AS weight
+FROM (SELECT *, term_count
+                * (ln((1 + {_N_DOCUMENTS}) / (1 + count(*) OVER (PARTITION BY term))) + 1) AS raw
+      FROM ({TERM_COUNTS_SQL}))"""
+
+CLASS_WEIGHTS_SQL = """
+SELECT label, count(*) AS n_examples,
+       sum(count(*)) OVER () / (count(*) * count(*) OVER ()) AS weight
+FROM labeled_notes WHERE label IN (0, 1) GROUP BY label"""
+
+STRATIFIED_FOLDS_SQL = """
+SELECT example_id, label,
+       (5 * (row_number() OVER (PARTITION BY label ORDER BY example_id) - 1)
+        // count(*) OVER (PARTITION BY label))::INT AS fold
+FROM labeled_notes WHERE label IN (0, 1)"""

@@ -1,0 +1,42 @@
+"""DuckDB statements for the maintained tables, each computed from scratch."""
+
+from notetriage.queries.daily_sql import NEW_BATCH_SQL
+from notetriage.queries.shared_sql import (
+    CLEANED_EXAMPLES,
+    CURRENT_VERSIONS,
+    REVIEWED_ROWS,
+    VERDICTS,
+    cleaned_for_training,
+    scored_by_all,
+    term_counts,
+)
+
+EXTENDED_REGISTRY_SQL = f"""
+SELECT doc_id, recorded_at, false AS inserted FROM known_documents
+UNION ALL
+SELECT DISTINCT doc_id, TIMESTAMP '2024-01-31', true FROM ({NEW_BATCH_SQL})
+WHERE doc_id IS NOT NULL"""
+
+VERDICT_REGISTRY_SQL = f"""
+WITH known AS (
+    SELECT doc_id, min(recorded_at) AS recorded_at, true AS was_known
+    FROM known_documents WHERE doc_id IS NOT NULL GROUP BY doc_id)
+SELECT doc_id, recorded_at, verdict, reviewed_at,
+       CASE WHEN was_known IS NULL THEN 'inserted'
+            WHEN verdict IS NULL THEN 'unchanged' ELSE 'updated' END AS action
+FROM known FULL JOIN ({VERDICTS}) USING (doc_id)"""
+
+CURRENT_NOTES_SQL = f"""
+SELECT doc_id, pt_id, doc_date, revision_date, text, department, loaded_at
+FROM ({CURRENT_VERSIONS})"""
+
+_BOTH_SOURCES = f"""
+SELECT text, true AS is_old FROM labeled_notes UNION ALL SELECT text, false FROM ({REVIEWED_ROWS})"""
+_BOTH_CLEANED = f"SELECT is_old, parsed_text FROM ({cleaned_for_training(_BOTH_SOURCES)})"
+MERGED_VOCABULARY_SQL = f"""
+SELECT term, count(*) FILTER (is_old) AS old_df, count(*) AS df,
+       ln((1 + (SELECT count(*) FROM ({_BOTH_SOURCES}))) / (1 + count(*))) + 1 AS idf
+FROM ({term_counts(_BOTH_CLEANED)}) GROUP BY term"""
+
+MARGINS_BY_MODEL_SQL = f"""
+SELECT model_name, example_id, margin, predicted_label FROM ({scored_by_all(CLEANED_EXAMPLES)})"""

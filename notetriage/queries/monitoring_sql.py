@@ -1,0 +1,42 @@
+"""DuckDB statements for the exact monitoring queries."""
+
+from notetriage.queries import shared_sql as sql
+
+_SERVED = f"""
+SELECT text, parsed_text AS serve_text, predicted_label AS serve_label
+FROM ({sql.SCORED_KEYWORD_ROWS})"""
+CLEANING_SKEW_SQL = f"""
+SELECT train_label, serve_label, count(text) AS n_notes,
+       count(*) FILTER (parsed_text = serve_text) AS n_same_text
+FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS cells(train_label, serve_label)
+LEFT JOIN (SELECT *, predicted_label AS train_label
+           FROM ({sql.scored(sql.cleaned_for_training(_SERVED))})) USING (train_label, serve_label)
+GROUP BY ALL"""
+
+DAILY_COVERAGE_SQL = f"""
+WITH notes AS MATERIALIZED (FROM ({sql.SCORED_KEYWORD_ROWS}) WHERE doc_date IS NOT NULL),
+wording AS (
+    SELECT text_id, sum(term_count) AS total,
+           sum(term_count) FILTER (
+               term IN (SELECT term FROM model_terms WHERE model_name = 'current')) AS known
+    FROM ({sql.term_counts("SELECT DISTINCT parsed_text FROM notes")}) GROUP BY text_id)
+SELECT doc_date::DATE AS doc_day, count(*) AS n_notes, coalesce(sum(total), 0)::BIGINT AS n_terms,
+       coalesce(sum(known), 0)::BIGINT AS n_known, n_known / nullif(n_terms, 0) AS coverage,
+       count(*) - count(known) AS n_without_known, avg(predicted_label) AS positive_share
+FROM notes LEFT JOIN wording ON text_id = md5(parsed_text) GROUP BY doc_day"""
+
+_BY_PREVIOUS_MODEL = f"""
+SELECT pt_id, doc_id, revision_date, parsed_text, margin AS previous_margin
+FROM ({sql.scored(sql.CLEANED_KEYWORD_ROWS, "previous")})"""
+FLIPPED_LABELS_SQL = f"""
+SELECT pt_id, doc_id, revision_date, previous_margin, margin AS current_margin,
+       predicted_label AS current_label
+FROM ({sql.scored(_BY_PREVIOUS_MODEL)}) WHERE (previous_margin > 0) <> (margin > 0)"""
+
+_VERSIONS = "SELECT DISTINCT doc_id, revision_date, text FROM clinical_notes WHERE doc_id IS NOT NULL"
+REVISION_LABEL_CHANGES_SQL = f"""
+SELECT doc_id, (row_number() OVER history)::INT AS version, revision_date,
+       lag(revision_date) OVER history AS previous_revision_date, predicted_label
+FROM ({sql.scored(sql.cleaned_for_serving(_VERSIONS))})
+WINDOW history AS (PARTITION BY doc_id ORDER BY revision_date NULLS FIRST, text NULLS FIRST)
+QUALIFY predicted_label <> lag(predicted_label) OVER history"""

@@ -1,0 +1,52 @@
+"""DuckDB statements for the saved classifier's results on the archive."""
+
+from notetriage.queries import shared_sql as sql
+
+_WEIGHTS = sql.term_weights(sql.CLEANED_KEYWORD_ROWS)
+
+NOTE_SCORES_SQL = f"""
+SELECT pt_id, doc_id, doc_date, revision_date, margin, predicted_label
+FROM ({sql.SCORED_KEYWORD_ROWS})"""
+
+SAVED_VOCABULARY_WEIGHTS_SQL = f"SELECT doc_id, revision_date, term, weight FROM ({_WEIGHTS})"
+
+FEATURE_IMPORTANCE_SQL = f"""
+SELECT term AS feature, abs(coefficient) AS importance, count(weight) AS n_notes,
+       coalesce(sum(weight), 0) * coefficient AS total_contribution
+FROM model_terms LEFT JOIN ({_WEIGHTS}) USING (term, coefficient)
+WHERE model_name = 'current' GROUP BY term, coefficient"""
+
+TOP_FEATURES_SQL = """
+SELECT (row_number() OVER (ORDER BY abs(coefficient) DESC, term))::INT AS rank, term AS feature,
+       coefficient, abs(coefficient) AS importance
+FROM model_terms WHERE model_name = 'current' QUALIFY rank <= 10"""
+
+EXPLANATIONS_SQL = f"""
+SELECT doc_id,
+       (row_number() OVER (PARTITION BY doc_id
+                           ORDER BY round(abs(weight * coefficient), 9) DESC, term))::INT AS rank,
+       term, weight * coefficient AS contribution
+FROM ({sql.term_weights(sql.cleaned_for_serving(sql.CURRENT_KEYWORD_ROWS))}) QUALIFY rank <= 3"""
+
+PRIOR_TREATMENT_SQL = f"""
+SELECT pt_id, max(predicted_label) AS prior_rt, count(DISTINCT doc_id) AS n_documents,
+       count(DISTINCT doc_id) FILTER (predicted_label = 1) AS n_positive_documents,
+       min(doc_date) FILTER (predicted_label = 1) AS evidence_date,
+       first(doc_id ORDER BY doc_date NULLS LAST, doc_id NULLS LAST)
+           FILTER (predicted_label = 1) AS evidence_doc_id
+FROM ({NOTE_SCORES_SQL}) WHERE pt_id IS NOT NULL GROUP BY pt_id"""
+
+EARLIER_EVIDENCE_SQL = f"""
+SELECT pt_id, doc_id, doc_date, predicted_label,
+       count(*) FILTER (predicted_label = 1) OVER earlier AS n_earlier_positive,
+       max(doc_date) FILTER (predicted_label = 1) OVER earlier AS last_positive_date
+FROM ({NOTE_SCORES_SQL}) WHERE pt_id IS NOT NULL AND doc_date IS NOT NULL
+WINDOW earlier AS (PARTITION BY pt_id ORDER BY doc_date
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"""
+
+_WAITING = f"""{sql.CURRENT_KEYWORD_ROWS} AND {sql.IS_UNKNOWN}
+AND doc_id NOT IN (SELECT doc_id FROM ({sql.VERDICTS}))"""
+REVIEW_QUEUE_SQL = f"""
+SELECT doc_id, pt_id, row_number() OVER (ORDER BY round(margin, 9) DESC, doc_id) AS position,
+       margin, predicted_label
+FROM ({sql.scored(sql.cleaned_for_serving(_WAITING))})"""

@@ -1,0 +1,59 @@
+"""DuckDB statements for the archive searches and audits."""
+
+from notetriage.queries.shared_sql import IS_KEYWORD_NOTE, IS_UNKNOWN, KEYWORD_ROWS
+
+KEYWORD_NOTES_SQL = f"SELECT pt_id, doc_id, doc_date, revision_date, text {KEYWORD_ROWS}"
+
+UNKNOWN_NOTES_SQL = f"SELECT pt_id, doc_id, doc_date, revision_date {KEYWORD_ROWS} AND {IS_UNKNOWN}"
+
+STAGE_COUNTS_SQL = f"""
+WITH flags AS (
+    SELECT doc_date::DATE + 1 AS run_date, {IS_KEYWORD_NOTE} AS extracted,
+           revision_date::DATE >= doc_date::DATE - 6 AS recent, {IS_UNKNOWN} AS unseen
+    FROM clinical_notes WHERE doc_date IS NOT NULL)
+SELECT run_date, count(*) AS n_created, count(*) FILTER (extracted) AS n_extracted,
+       count(*) FILTER (extracted AND recent) AS n_recent,
+       count(*) FILTER (extracted AND recent AND unseen) AS n_new,
+       CASE WHEN n_extracted = 0 THEN 'none_extracted' WHEN n_recent = 0 THEN 'none_recent'
+            WHEN n_new = 0 THEN 'none_new' ELSE 'ok' END AS status
+FROM flags GROUP BY run_date"""
+
+
+def _profile(table: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, column_name,
+           CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END AS data_type,
+           n_rows, n_rows - n_filled AS n_null,
+           floor(10000 * (n_rows - n_filled) / nullif(n_rows, 0) + 0.5) / 100 AS null_pct
+    FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM {table}) ON COLUMNS(*)
+          INTO NAME column_name VALUE n_filled)
+    JOIN (DESCRIBE {table}) USING (column_name), (SELECT count(*) AS n_rows FROM {table})"""
+
+
+COLUMN_PROFILE_SQL = f"{_profile('clinical_notes')} UNION ALL {_profile('labeled_notes')}"
+
+KEYWORD_HIT_COUNTS_SQL = """
+WITH keywords AS (
+    SELECT unnest(['radiation', 'irradiation', 're-irradiation', 'radiotherapy', 'brachy',
+                   'radiosurgery', 'chemoradiation', 'rt']) AS keyword),
+hits AS (
+    SELECT keyword, pt_id, count(*) OVER (PARTITION BY note) AS n_found
+    FROM (SELECT *, row_number() OVER () AS note FROM clinical_notes)
+    JOIN keywords ON contains(' ' || lower(text) || ' ', if(keyword = 'rt', ' rt ', keyword)))
+SELECT keyword, count(n_found) AS n_notes, count(DISTINCT pt_id) AS n_patients,
+       count(*) FILTER (n_found = 1) AS n_only
+FROM keywords LEFT JOIN hits USING (keyword) GROUP BY keyword"""
+
+MISSED_MENTIONS_SQL = rf"""
+SELECT pt_id, doc_id, revision_date,
+       len(list_filter(regexp_extract_all(lower(text), '[\p{{L}}0-9]+'),
+                       lambda word: word = 'rt'))::INT AS n_mentions
+FROM clinical_notes WHERE n_mentions > 0 AND NOT {IS_KEYWORD_NOTE}"""
+
+LATE_DOCUMENTS_SQL = f"""
+SELECT doc_id, run_date, first_loaded_at, (first_loaded_at::DATE - run_date)::INT AS days_late,
+       NOT ({IS_UNKNOWN}) AS is_known
+FROM (SELECT doc_id, doc_date::DATE + 1 AS run_date, min(loaded_at) AS first_loaded_at
+      {KEYWORD_ROWS} AND doc_id IS NOT NULL GROUP BY ALL)
+WHERE first_loaded_at::DATE > run_date"""

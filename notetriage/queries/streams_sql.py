@@ -1,0 +1,44 @@
+"""DuckDB statements for the tables that the streams hold once they have caught up."""
+
+from notetriage.queries import shared_sql as sql
+from notetriage.queries.batches_sql import DATED_RECORDS_SQL
+
+DATED_KEYWORD_NOTES_SQL = f"""
+SELECT doc_date::DATE + 1 AS batch_date, pt_id, doc_id, doc_date, revision_date, text
+{sql.KEYWORD_ROWS} AND doc_date IS NOT NULL"""
+
+# When all rows come in one load, a document is announced with its earliest revision.
+ANNOUNCED_DOCUMENTS_SQL = f"""
+SELECT doc_id, pt_id, revision_date {sql.KEYWORD_ROWS} AND doc_id IS NOT NULL AND {sql.IS_UNKNOWN}
+QUALIFY row_number() OVER (
+    PARTITION BY doc_id ORDER BY revision_date NULLS FIRST, pt_id NULLS FIRST) = 1"""
+
+_DUE_ON_ARRIVAL = f"""{sql.KEYWORD_ROWS}
+AND revision_date::DATE >= loaded_at::DATE - 7 AND {sql.IS_UNKNOWN}"""
+REVIEW_TABLE_SQL = f"""
+SELECT loaded_at::DATE AS batch_date, pt_id, doc_id, revision_date, parsed_text AS text,
+       predicted_label
+FROM ({sql.scored(sql.cleaned_for_serving(_DUE_ON_ARRIVAL))})"""
+
+_RAW_RECORDS = f"FROM ({DATED_RECORDS_SQL}) WHERE stage = 'new' AND well_formed"
+CLEANED_BATCHES_SQL = f"""
+SELECT batch_date, pt_id, doc_id, parsed_text AS text
+FROM ({sql.cleaned_for_serving(_RAW_RECORDS)})"""
+
+DAILY_COUNTS_SQL = f"""
+SELECT doc_date::DATE AS doc_day, department, count(*) AS n_created,
+       count(*) FILTER (extracted) AS n_extracted,
+       count(*) FILTER (extracted AND loaded_at::DATE - doc_date::DATE >= 2) AS n_late
+FROM (SELECT *, {sql.IS_KEYWORD_NOTE} AS extracted FROM clinical_notes)
+WHERE doc_date IS NOT NULL GROUP BY ALL"""
+
+PATIENT_STATUS_SQL = f"""
+SELECT pt_id, count(*) AS n_notes, count(*) FILTER (predicted_label = 1) AS n_positive,
+       max(predicted_label) AS prior_rt,
+       min(doc_date) FILTER (predicted_label = 1) AS first_positive_date
+FROM ({sql.SCORED_KEYWORD_ROWS}) WHERE pt_id IS NOT NULL GROUP BY pt_id"""
+
+FEEDBACK_PAIRS_SQL = f"""
+SELECT doc_id, revision_date, review_id, predicted_label, label, predicted_label = label AS agrees
+FROM ({sql.SCORED_KEYWORD_ROWS}) JOIN review_decisions USING (doc_id)
+WHERE label IN (0, 1) AND reviewed_at BETWEEN loaded_at AND loaded_at + INTERVAL 168 HOUR"""

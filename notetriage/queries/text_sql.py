@@ -1,0 +1,47 @@
+"""DuckDB statements for the steps of text preparation."""
+
+from notetriage.queries import shared_sql as sql
+
+_NOTES = "SELECT doc_id, revision_date, text FROM clinical_notes"
+
+SENTENCES_SQL = f"""
+SELECT doc_id, revision_date, (generate_subscripts(pieces, 1) - 1)::INT AS position,
+       unnest(pieces) AS sentence
+FROM (SELECT *, {sql.SENTENCES} AS pieces FROM clinical_notes)"""
+
+KEY_SENTENCES_SQL = f"""
+SELECT doc_id, revision_date, {sql.key_text(sql.SERVING_WORDS)} AS serve_text,
+       {sql.key_text(sql.TRAINING_WORDS)} AS train_text
+FROM clinical_notes"""
+
+UNKNOWN_WORDS_SQL = rf"""
+WITH counted AS MATERIALIZED (
+    SELECT lower(written) AS word, count(*) AS n_occurrences
+    FROM (SELECT unnest(regexp_extract_all(text, '\p{{L}}+')) AS written FROM clinical_notes)
+    GROUP BY ALL)
+SELECT word, n_occurrences, replacement AS correction
+FROM counted LEFT JOIN ({sql.corrections("counted")}) USING (word)
+WHERE length(word) >= 4 AND word NOT IN (SELECT word FROM spelling_lexicon)"""
+
+SPELL_CHECKED_NOTES_SQL = f"""
+SELECT doc_id, revision_date, text, n_replaced AS n_corrected FROM ({sql.spell_checked(_NOTES)})"""
+
+EXPANDED_NOTES_SQL = f"""
+SELECT doc_id, revision_date, text, n_replaced AS n_expanded FROM ({sql.expanded(_NOTES)})"""
+
+NORMALIZED_NOTES_SQL = f"""
+SELECT doc_id, revision_date, {sql.normalized("text")} AS text FROM clinical_notes"""
+
+TRAINING_TEXT_SQL = sql.CLEANED_EXAMPLES
+
+SERVING_TEXT_SQL = f"""
+SELECT doc_id, revision_date, parsed_text, text IS NOT NULL AS parse_ok
+FROM ({sql.cleaned_for_serving(_NOTES)})"""
+
+_TOKEN_ROWS = """
+SELECT example_id, (generate_subscripts(tokens, 1) - 1)::INT AS position, unnest(tokens) AS token"""
+
+WORD_TOKENS_SQL = f"""{_TOKEN_ROWS}
+FROM (SELECT example_id, {sql.TOKENS} AS tokens FROM ({sql.CLEANED_EXAMPLES}))"""
+
+CONTENT_TOKENS_SQL = f"{_TOKEN_ROWS} FROM ({sql.with_content_tokens(sql.CLEANED_EXAMPLES)})"

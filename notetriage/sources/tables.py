@@ -1,0 +1,99 @@
+"""Tables named by a location: a path if it holds a slash, otherwise a catalog name."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from notetriage.errors import ConfigurationError, MissingInputError
+from notetriage.operators.ordering import with_position
+from notetriage.sources.csv_files import FOREIGN_FILE_OPTIONS
+from notetriage.sources.files import Folder
+from notetriage.sources.schemas import TABLES
+from notetriage.sources.scratch import materialize
+
+
+def is_path(location: str) -> bool:
+    return "/" in location
+
+
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two locations name the same table, or one lies inside the other."""
+    if not (is_path(first) and is_path(second)):
+        return first.lower() == second.lower()
+    one, other = Folder(spark, first), Folder(spark, second)
+    return one.contains(other) or other.contains(one)
+
+
+def read_table(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
+    """Scan a Parquet file, a Parquet folder or a catalog table, failing if it is absent."""
+    if is_path(location) and Folder(spark, location).exists():
+        return (spark.read.schema(schema) if schema else spark.read).parquet(location)
+    if not is_path(location) and spark.catalog.tableExists(location):
+        return spark.read.table(location)
+    raise MissingInputError(f"There is no table at {location}")
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimiser knows to be empty, so that joins with it cost nothing."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*columns).limit(0)
+
+
+def write_table(rows: DataFrame, location: str, mode: str = "overwrite") -> int:
+    """Replace or extend a table and return the number of rows written."""
+
+    def write(observed: DataFrame) -> None:
+        if is_path(location):
+            observed.write.mode(mode).parquet(location)
+        else:
+            observed.write.mode(mode).saveAsTable(location)
+
+    return counting(rows, write)
+
+
+def counting(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
+    """Run a write and count its rows on the way, without a second pass."""
+    written = Observation()
+    write(rows.observe(written, F.count("*").alias("rows")))
+    return written.get["rows"]
+
+
+def read_examples(spark: SparkSession, location: str) -> DataFrame:
+    """Labelled notes from a CSV file with a header, or from a table.
+
+    Rows without an ``example_id`` column are numbered from 0 in the order of their files.
+    """
+    if location.endswith(".csv"):
+        examples = _read_labelled_csv(spark, location)
+    else:
+        examples = read_table(spark, location)
+    if missing := {"text", "label"}.difference(examples.columns):
+        raise ConfigurationError(f"{location} lacks the columns {sorted(missing)}")
+    if "example_id" in examples.columns:
+        return examples
+    placed = materialize(
+        examples.withColumns(
+            {
+                "_file": F.col("_metadata.file_path"),
+                "_block": F.col("_metadata.file_block_start"),
+                "_line": F.monotonically_increasing_id(),
+            }
+        )
+    )
+    numbered = with_position(placed, ["_file", "_block", "_line"])
+    return numbered.select(F.col("position").alias("example_id"), *examples.columns)
+
+
+def _read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
+    if not Folder(spark, path).exists():
+        raise MissingInputError(f"There is no labelled file at {path}")
+    declared = {field.name: field for field in TABLES["labeled_notes"]}
+    reader = spark.read.options(**FOREIGN_FILE_OPTIONS, mode="FAILFAST")
+    header = reader.csv(path).columns
+    return reader.csv(
+        path, StructType([declared.get(name, StructField(name, StringType())) for name in header])
+    )

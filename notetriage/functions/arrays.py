@@ -26,29 +26,6 @@ def unpack(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
-def value_counts(values: Column) -> Column:
-    """The distinct elements of an array in ascending order, as ``struct<value, count>``."""
-
-    def runs(ordered: Column) -> Column:
-        run_ends = F.array_compact(
-            F.transform(
-                ordered, lambda value, i: F.when(~value.eqNullSafe(F.get(ordered, i + 1)), i)
-            )
-        )
-        return bind(
-            run_ends,
-            lambda ends: F.transform(
-                ends,
-                lambda end, run: F.struct(
-                    F.get(ordered, end).alias("value"),
-                    (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("count"),
-                ),
-            ),
-        )
-
-    return bind(F.sort_array(values), runs)
-
-
 def sum_of(values: Column, amount: Callable[[Column], Column]) -> Column:
     """The sum of ``amount`` over an array's elements, as a double; 0 for an empty array."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + amount(value))

@@ -2,38 +2,21 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from notetriage.functions.patterns import LETTER, any_case
+from notetriage.functions.patterns import LETTER, NEVER, any_of, could_start
 from notetriage.settings import Keywords
 
-_NEVER = "(?!)"
-
 
 def keyword_pattern(keywords: Keywords) -> str:
     """A pattern that finds any of the keywords, each with its own kind of delimiter."""
-    substrings = dict.fromkeys(term.lower() for term in keywords.anywhere)
-    necessary = [
-        term for term in substrings if not any(other in term for other in substrings.keys() - {term})
-    ]
-    choices = [
-        *(any_case(term) for term in necessary),
-        *(f"(?<![^ ]){any_case(term)}(?![^ ])" for term in keywords.between_spaces),
-        *(f"(?<![0-9{LETTER}]){any_case(term)}(?![0-9{LETTER}])" for term in keywords.whole_words),
-    ]
-    if not choices:
-        return _NEVER
-    terms = [*necessary, *keywords.between_spaces, *keywords.whole_words]
-    return f"{_first_letter_check(terms)}(?:{'|'.join(choices)})"
-
-
-def _first_letter_check(terms: list[str]) -> str:
-    """Rules out most positions with one table lookup, before the choices are tried in turn."""
-    initials = "".join(sorted({re.escape(term.lower()[0]) for term in terms}))
-    return f"(?=(?iu)[{initials}])"
+    substrings = {term.lower() for term in keywords.anywhere}
+    necessary = [term for term in substrings if not any(other in term for other in substrings - {term})]
+    rules = {"": necessary, "[^ ]": keywords.between_spaces, f"[0-9{LETTER}]": keywords.whole_words}
+    choices = [any_of(terms, touching, touching) for touching, terms in rules.items() if terms]
+    every_term = [term for terms in rules.values() for term in terms]
+    return f"{could_start(every_term)}(?:{'|'.join(choices)})" if choices else NEVER
 
 
 def has_keyword(text: Column, keywords: Keywords) -> Column:

@@ -3,31 +3,57 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection, Iterable
 
-# Unicode white space plus the four ASCII separators, as plain characters.
-WHITE_SPACE_CHARACTERS = (
-    "\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# A pattern that matches nowhere.
+NEVER = "(?!)"
 
-# The same set, to go inside a character class. Java tests single Latin-1 characters with one table
-# lookup but ranges one after another, so listing them makes a scan about three times faster.
+# Unicode white space plus the four ASCII separators, to go inside a character class. Java tests
+# single Latin-1 characters with one table lookup but ranges one by one, hence the long form.
 WHITE_SPACE = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\p{Z}"
 
 # Any letter, to go inside a character class. Java's look-behind only steps over a surrogate pair
 # if the pattern itself holds one, which is what the extra letter is for.
 LETTER = "\\p{L}\U00010400"
 
+# Characters that lower-case to a letter without being its usual capital.
+_LETTER_SIGNS = "\N{KELVIN SIGN}\N{ANGSTROM SIGN}\N{OHM SIGN}\N{LATIN CAPITAL LETTER SHARP S}"
 
-def any_case(term: str) -> str:
-    """A pattern for the texts that lower-case to ``term``.
 
-    Full Unicode folding would also equate a dotless i with i and a long s with s, so it is only
-    switched on for letters that have a non-ASCII capital. For k that is the Kelvin sign.
+def any_of(terms: Collection[str], not_after: str = "", not_before: str = "") -> str:
+    """A pattern for any of the terms in any case, with no character of the given classes beside it."""
+    if not terms:
+        return NEVER
+    longest_first = sorted({term.lower() for term in terms}, key=lambda term: (-len(term), term))
+    choices = "|".join("".join(map(_any_case, term)) for term in longest_first)
+    opening = f"(?<!{not_after})" if not_after else ""
+    closing = f"(?!{not_before})" if not_before else ""
+    return f"{opening}(?:{choices}){closing}"
+
+
+def could_start(terms: Collection[str]) -> str:
+    """A test of two characters that rules out nearly all positions before any term is tried."""
+    first_two = list(zip(*(term.lower() for term in terms)))[:2]
+    return f"(?={''.join(map(_any_case, first_two))})"
+
+
+def after_any(terms: Collection[str], not_after: str) -> str:
+    """A test that one of the terms ends here, with no character of a given class before it."""
+    lengths = sorted({len(term) for term in terms})
+    of_length = ((n, [term for term in terms if len(term) == n]) for n in lengths)
+    tests = (f"(?<={could_start(same)}(?={any_of(same, not_after)}).{{{n}}})" for n, same in of_length)
+    return f"(?:{'|'.join(tests) or NEVER})"
+
+
+def _any_case(letters: Iterable[str]) -> str:
+    """A class of the characters that lower-case to one of these.
+
+    Java's own case folding would also equate a dotless i with i, and a long s with s.
     """
-    letters = (
-        re.escape(letter) if letter.isascii() and letter != "k" else f"(?u:{letter})"
-        for letter in term.lower()
-    )
-    return f"(?i:{''.join(letters)})"
+    forms = {
+        form
+        for letter in letters
+        for form in (letter, letter.upper(), letter.title(), *_LETTER_SIGNS)
+        if form.lower() == letter
+    }
+    return f"[{''.join(map(re.escape, sorted(forms)))}]"

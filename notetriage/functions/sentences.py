@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from notetriage.functions.keywords import has_keyword
-from notetriage.functions.patterns import WHITE_SPACE, WHITE_SPACE_CHARACTERS, any_case
+from notetriage.functions.patterns import WHITE_SPACE, after_any
 from notetriage.settings import SENTENCE_ABBREVIATIONS, Keywords
 
 
@@ -18,22 +18,21 @@ def sentences(text: Column, abbreviations: Sequence[str] = SENTENCE_ABBREVIATION
     A sentence ends at a full stop, ``!`` or ``?`` that white space follows, unless the mark closes
     one of the abbreviations. Decimals stay whole, and a line break alone ends nothing.
     """
-    carries_on = [
-        f"(?![{WHITE_SPACE}])",
-        *(f"(?<=(?={any_case(word)})(?<![^{WHITE_SPACE}]).{{{len(word)}}})" for word in abbreviations),
-    ]
-    # Possessive repeats keep Java's matcher off the call stack, whatever a sentence's length.
-    sentence = f"(?=[^{WHITE_SPACE}])(?:[^.!?]++|[.!?](?:{'|'.join(carries_on)}))*+[.!?]?"
-    return F.regexp_extract_all(F.rtrim(text, F.lit(WHITE_SPACE_CHARACTERS)), F.lit(sentence), 0)
+    return split_unless(text, after_any(abbreviations, f"[^{WHITE_SPACE}]"))
+
 
+def split_unless(text: Column, carries_on: str, closers: str = "") -> Column:
+    """Cut a text at each closing mark before white space, unless ``carries_on`` matches there.
 
-def key_sentences(
-    text: Column, keywords: Keywords, abbreviations: Sequence[str] = SENTENCE_ABBREVIATIONS
-) -> Column:
-    """The sentences that hold a keyword, joined by a space; empty if there are none."""
-    return join_matching(sentences(text, abbreviations), keywords)
+    ``closers`` is a pattern for what may stand between the mark and the white space.
+    """
+    mark = f"[.!?]{closers}"
+    # Possessive repeats keep Java's matcher off the call stack, whatever a sentence's length.
+    body = f"(?:[^.!?]*+{mark}(?:(?![{WHITE_SPACE}])|{carries_on}))*+"
+    ending = f"(?:[^.!?]*+{mark}|[^.!?]*[^{WHITE_SPACE}])?"
+    return F.regexp_extract_all(text, F.lit(f"(?=[^{WHITE_SPACE}]){body}{ending}"), 0)
 
 
 def join_matching(pieces: Column, keywords: Keywords) -> Column:
-    """Join the elements of an array that hold a keyword, in order and with repeats."""
+    """The sentences that hold a keyword, joined by a space in their order; empty if none does."""
     return F.array_join(F.filter(pieces, lambda piece: has_keyword(piece, keywords)), " ")

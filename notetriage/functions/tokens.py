@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from notetriage.functions.arrays import bind
-from notetriage.functions.lookup import member_of
 from notetriage.functions.patterns import WHITE_SPACE
+from notetriage.kernels.ngrams import Occurrences
 from notetriage.settings import TextSettings
 
 # Penn Treebank conventions: endings that are tokens of their own, and words that are two tokens.
@@ -46,36 +46,26 @@ def word_tokens(cleaned: Column) -> Column:
 
 def without_stop_words(tokens: Column, stop_words: Collection[str]) -> Column:
     """The tokens that are not stop words, in order and with repeats."""
-    is_stop_word = member_of(stop_words)
-    return F.filter(tokens, lambda token: ~is_stop_word(token))
+    return F.filter(tokens, lambda token: ~token.isin(*stop_words))
 
 
-def ngrams_by_length(tokens: Column, max_tokens: int) -> Column:
-    """For each length from 1 to ``max_tokens``, the array of all runs of that many tokens."""
+def term_counts(cleaned: Column, settings: TextSettings) -> Column:
+    """The distinct terms of a cleaned text, as ``struct<term, n_tokens, term_count>``.
 
-    def runs_of(row: Column, length: int) -> Column:
-        starts = F.slice(row, 1, F.greatest(F.size(row) - (length - 1), F.lit(0)))
-        return F.transform(
-            starts,
-            lambda first, i: F.concat_ws(" ", first, *(F.get(row, i + k) for k in range(1, length))),
-        )
-
-    return bind(
-        tokens, lambda row: F.array(row, *(runs_of(row, n) for n in range(2, max_tokens + 1)))
-    )
-
-
-def terms_by_length(cleaned: Column, settings: TextSettings) -> Column:
-    """The terms of a cleaned text, grouped by their number of tokens."""
-    content = without_stop_words(word_tokens(cleaned), settings.stop_words)
-    return ngrams_by_length(content, settings.max_tokens)
+    A term is a run of tokens, joined by spaces, after the stop words have gone. Null text has none.
+    """
+    result_type = "array<struct<term string, n_tokens int, term_count long>>"
+    return from_terms(cleaned, settings, Occurrences.per_note, result_type)
 
 
-def terms(cleaned: Column, settings: TextSettings) -> Column:
-    """Every term occurrence of a cleaned text. Null text has none."""
-    return F.flatten(terms_by_length(F.coalesce(cleaned, F.lit("")), settings))
+def from_terms(
+    cleaned: Column, settings: TextSettings, summarize: Callable[[Occurrences], pa.Array], result_type: str
+) -> Column:
+    """A column computed, for a batch of notes at a time, from the terms of their cleaned text."""
+    stop_words, max_tokens = settings.stop_words, settings.max_tokens
 
+    @F.arrow_udf(result_type)
+    def terms(tokens: pa.Array) -> pa.Array:
+        return summarize(Occurrences(tokens, stop_words, max_tokens))
 
-def term_length(term: Column) -> Column:
-    """The number of tokens in a term."""
-    return F.octet_length(term) - F.octet_length(F.replace(term, F.lit(" "))) + 1
+    return terms(word_tokens(cleaned))

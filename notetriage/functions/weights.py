@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from notetriage.functions.arrays import bind, sum_of
-
 # Scores are compared at this many decimals, so that the order of a sum never decides a rank.
 RANKING_DECIMALS = 9
 
@@ -16,32 +14,6 @@ def smoothed_idf(document_frequency: Column, n_documents: int) -> Column:
     return F.log(F.lit(1.0 + n_documents) / (document_frequency + 1)) + 1
 
 
-def unit_weights(known_terms: Column) -> Column:
-    """Scale a note's ``struct<term, count, idf, coefficient>`` entries to unit Euclidean length.
-
-    Gives ``struct<term, weight, contribution>``, the last being the term's part of the margin.
-    """
-
-    def scaled(entry: Column, length: Column) -> Column:
-        weight = ratio(_raw_weight(entry), length)
-        return F.struct(
-            entry["term"].alias("term"),
-            weight.alias("weight"),
-            (weight * entry["coefficient"]).alias("contribution"),
-        )
-
-    return bind(
-        _length(known_terms),
-        lambda length: F.transform(known_terms, lambda entry: scaled(entry, length)),
-    )
-
-
-def margin(known_terms: Column, intercept: float) -> Column:
-    """A note's log-odds of prior treatment. Without a known term that is the intercept."""
-    pull = sum_of(known_terms, lambda entry: _raw_weight(entry) * entry["coefficient"])
-    return ratio(pull, _length(known_terms)) + intercept
-
-
 def probability(log_odds: Column) -> Column:
     """The logistic function of a margin."""
     return 1 / (1 + F.exp(-log_odds))
@@ -60,11 +32,3 @@ def for_ranking(score: Column) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """A quotient that is 0 where it would be undefined."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
-def _raw_weight(entry: Column) -> Column:
-    return entry["count"] * entry["idf"]
-
-
-def _length(known_terms: Column) -> Column:
-    return F.sqrt(sum_of(known_terms, lambda entry: _raw_weight(entry) ** 2))

@@ -7,8 +7,6 @@ from string import ascii_lowercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from notetriage.functions.arrays import bind
-from notetriage.functions.lookup import Lookup
 from notetriage.functions.patterns import WHITE_SPACE
 
 # A word is a maximal run of letters, so "40mg" holds the word "mg".
@@ -27,40 +25,30 @@ def normalize(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(F.lower(text), unwanted, ""), "[0-9]+", NUMBER_MASK)
 
 
-def lower_case_words(text: Column, pattern: str = WORD) -> Column:
-    """The words of a text, each lower-cased on its own."""
-    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda word: F.lower(word))
+def words(text: Column) -> Column:
+    """The words of a text as they are written."""
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def replace_words(text: Column, substitute: Lookup, pattern: str = WORD) -> Column:
-    """Replace words in one pass, giving ``struct<text, n_replaced>``.
+def splice(text: Column, pattern: str, replacements: Column) -> Column:
+    """The text with the matches of ``pattern`` replaced, in order, by an array's elements."""
+    gaps = F.split(text, pattern)
+    return F.array_join(F.zip_with(gaps, replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
 
-    ``substitute`` maps a lower-cased word to its replacement, or to null to leave it alone. All
-    other characters stay as they are. Null text stays null, with a count of 0.
+
+def deletion_variants(word: Column, max_deleted: int) -> Column:
+    """The word and everything that results from deleting up to ``max_deleted`` of its letters.
+
+    Two words within that edit distance share a variant, so an equi-join finds all such pairs.
     """
 
-    def rewrite(original: Column, words: Column) -> Column:
-        lowered = F.transform(words, lambda word: F.lower(word))
-        replacements = F.transform(lowered, lambda word: substitute(word))
-        return bind(replacements, lambda chosen: splice(original, words, chosen, pattern))
-
-    return bind(
-        text,
-        lambda original: bind(
-            F.regexp_extract_all(original, F.lit(pattern), 0),
-            lambda words: rewrite(original, words),
-        ),
-    )
-
-
-def splice(text: Column, words: Column, replacements: Column, pattern: str = WORD) -> Column:
-    """Put each non-null replacement in the place of the word with the same index."""
-    chosen = F.zip_with(replacements, words, lambda new, old: F.coalesce(new, old))
-    pieces = F.zip_with(F.split(text, pattern), chosen, lambda gap, word: F.concat_ws("", gap, word))
-    return bind(
-        F.coalesce(F.array_size(F.filter(replacements, lambda new: new.isNotNull())), F.lit(0)),
-        lambda count: F.struct(
-            F.when(count > 0, F.array_join(pieces, "")).otherwise(text).alias("text"),
-            count.alias("n_replaced"),
-        ),
-    )
+    def with_one_less(variant: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(1), F.length(variant) + 1),
+            lambda at: F.overlay(variant, F.lit(""), at, 1),
+        )
+
+    variants = F.array(word)
+    for _ in range(max_deleted):
+        variants = F.array_distinct(F.flatten(F.transform(variants, with_one_less)))
+    return variants

@@ -12,16 +12,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import RDD, StorageLevel
 
-from notetriage.learning import blocks
+from notetriage.kernels import gradients
 from notetriage.learning.descent import BASIS_SIZE, GRADIENT, Descent
 from notetriage.learning.objective import Objective
 from notetriage.learning.vectors import Vectors
 
-# The task code travels with the job, so executors need NumPy but not this package.
-cloudpickle.register_pickle_by_value(blocks)
-
 _MAX_SUMS_PER_REDUCER = 16
 
 
@@ -45,7 +42,7 @@ class Outcome:
 def run_trials(vectors: Vectors, trials: Sequence[Trial], fits_per_pass: int) -> list[Outcome]:
     """Fit every trial on vectors that have a ``label`` and a ``fold``."""
     rows = vectors.rows.select("label", "fold", "indices", "values")
-    packed = rows.rdd.mapPartitions(blocks.pack).persist(StorageLevel.MEMORY_AND_DISK)
+    packed = rows.rdd.mapPartitions(gradients.pack).persist(StorageLevel.MEMORY_AND_DISK)
     outcomes = []
     try:
         for first in range(0, len(trials), fits_per_pass):
@@ -76,14 +73,15 @@ class _Fit:
         gradient, (cost, hits) = totals[:-2].copy(), totals[-2:]
         coefficients = self.candidate[:-1]
         gradient[:-1] += coefficients
-        norm = float(np.linalg.norm(coefficients))
+        norm = math.sqrt(np.square(coefficients).sum())
         if self.descent.accepts(norm**2 / 2 + cost):
             news = np.stack([self.candidate - self.point, gradient - self.basis[GRADIENT], gradient])
             self.basis[self.descent.slots] = news
             self.point = self.candidate
             self.outcome = Outcome(float(cost / self.c), norm, int(hits))
-            self.descent.advance(news @ self.basis.T)
-        self.candidate = self.point + self.descent.step @ self.basis
+            self.descent.advance(np.einsum("nf,bf->nb", news, self.basis))
+        # Unlike "@", einsum starts no BLAS threads, which would spin idle through every pass.
+        self.candidate = self.point + np.einsum("b,bf->f", self.descent.step, self.basis)
 
 
 def _one_pass(packed: RDD, fits: list[_Fit]) -> np.ndarray:
@@ -91,7 +89,7 @@ def _one_pass(packed: RDD, fits: list[_Fit]) -> np.ndarray:
     descriptions = [fit.description for fit in fits]
     depth = math.ceil(math.log(max(packed.getNumPartitions(), 2), _MAX_SUMS_PER_REDUCER))
     try:
-        sums = packed.mapPartitions(lambda part: [blocks.evaluate(part, points.value, descriptions)])
+        sums = packed.mapPartitions(lambda part: [gradients.evaluate(part, points.value, descriptions)])
         return sums.treeReduce(np.add, depth)
     finally:
         points.destroy()

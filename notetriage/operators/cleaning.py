@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notetriage.functions.sentences import key_sentences
+from notetriage.functions.sentences import join_matching, sentences
 from notetriage.functions.words import normalize
-from notetriage.operators.lexicon import WordRewriter
-from notetriage.settings import SENTENCE_ABBREVIATIONS, TRAINING_KEYWORDS, Keywords
+from notetriage.operators.lexicon import Rewriter
+from notetriage.settings import TRAINING_KEYWORDS, Keywords
 
 
 @dataclass(frozen=True)
@@ -23,12 +23,12 @@ class Cleaner:
     """
 
     keywords: Keywords
-    rewriters: Sequence[WordRewriter] = ()
-    sentence_abbreviations: Sequence[str] = SENTENCE_ABBREVIATIONS
+    rewriters: Sequence[Rewriter] = ()
+    split_sentences: Callable[[Column], Column] = sentences
 
     def clean(self, notes: DataFrame, into: str = "parsed_text") -> DataFrame:
         """Clean ``text`` into the column ``into``. No row is lost, and null text stays null."""
-        kept = key_sentences(F.col("text"), self.keywords, self.sentence_abbreviations)
+        kept = join_matching(self.split_sentences(F.col("text")), self.keywords)
         notes = notes.withColumn(into, kept)
         for rewriter in self.rewriters:
             notes = rewriter.rewrite(notes, into)

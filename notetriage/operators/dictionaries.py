@@ -1,26 +1,34 @@
 """The two ways of applying a dictionary to notes, and the size check that chooses between them.
 
-A small dictionary becomes a constant of the plan, and the notes are never shuffled. A large one
-stays a table and is joined to the words of each distinct text.
+A small dictionary is broadcast, and the notes are never shuffled. A large one stays a table and is
+joined to the words or terms of each distinct text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notetriage.sources.scratch import materialize
 
-# A few megabytes of words or terms, which is what every task then carries.
-MAX_INLINE_ENTRIES = 50_000
+# The most entries that every Python worker is asked to hold; either is roughly 100 MB there.
+MAX_BROADCAST_WORDS = 100_000
+MAX_BROADCAST_TERMS = 1_000_000
 
 
-def rows_if_few(table: DataFrame, max_rows: int) -> list[Row] | None:
+def fetch_if_small(table: DataFrame, max_rows: int) -> pa.Table | None:
     """All the rows of a table, or None if it has more than ``max_rows``."""
-    rows = table.take(max_rows + 1)
-    return rows if len(rows) <= max_rows else None
+    rows = table.limit(max_rows + 1).toArrow()
+    return rows.combine_chunks() if rows.num_rows <= max_rows else None
+
+
+def as_mapping(pairs: pa.Table) -> dict:
+    """A fetched table of two columns as a dict from the first to the second."""
+    keys, values = pairs.columns
+    return dict(zip(keys.to_pylist(), values.to_pylist()))
 
 
 def per_distinct_text(

@@ -3,107 +3,136 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notetriage.functions.arrays import unpack
-from notetriage.functions.lookup import Lookup, value_in
-from notetriage.functions.spelling import deletion_variants, one_edit_corrector
-from notetriage.functions.words import WORD, lower_case_words, replace_words
-from notetriage.operators.dictionaries import MAX_INLINE_ENTRIES, per_distinct_text, rows_if_few
+from notetriage.functions.words import WORD, deletion_variants, splice, words
+from notetriage.kernels.words import Substitute, exact_matcher, one_edit_corrector, replace_words
+from notetriage.operators.dictionaries import (
+    MAX_BROADCAST_WORDS,
+    as_mapping,
+    fetch_if_small,
+    per_distinct_text,
+)
 from notetriage.sources.scratch import materialize
 
 # Shorter words are one edit away from too many others to be corrected.
 MIN_CORRECTED_LENGTH = 4
 
 
-class WordRewriter(ABC):
-    """Replaces whole words, matched without regard to case, and leaves all else untouched."""
+class Rewriter(Protocol):
+    """A cleaning step that replaces some words and leaves all other characters untouched."""
+
+    def rewrite(self, notes: DataFrame, column: str = "text", count_as: str | None = None) -> DataFrame:
+        """Rewrite ``column`` in every row, optionally adding the number of replaced words."""
 
-    word_pattern = WORD
-    inline_lookup: Lookup | None
+
+class _WordReplacer(ABC):
+    """Replaces words, matched in lower case, as a dictionary table of two columns decides."""
+
+    def __init__(self, table: DataFrame, max_broadcast: int, prepare: Callable[[Mapping], Substitute]):
+        self.table = table
+        self._prepare = prepare
+        entries = fetch_if_small(table, max_broadcast)
+        context = table.sparkSession.sparkContext
+        self._broadcast = None if entries is None else context.broadcast(as_mapping(entries))
 
     @abstractmethod
-    def replacements(self, words: DataFrame) -> DataFrame:
-        """A table of ``(word, replacement)`` that covers those of ``words`` that change."""
+    def _replacements(self, found: DataFrame) -> DataFrame:
+        """A table ``(word, replacement)`` that covers those of the ``found`` words that change."""
 
     def rewrite(self, notes: DataFrame, column: str = "text", count_as: str | None = None) -> DataFrame:
-        """Rewrite ``column`` in every row, optionally adding the number of replaced words."""
-        source, substitute = notes, self.inline_lookup
-        if substitute is None:
-            source, substitute = per_distinct_text(notes, column, self._changes), _own_change
-        rewritten = replace_words(F.col(column), substitute, self.word_pattern)
-        return source.select("*", unpack(rewritten).alias("_text", "_count")).select(
-            *(F.col("_text").alias(name) if name == column else name for name in notes.columns),
-            *([F.col("_count").alias(count_as)] if count_as else []),
-        )
-
-    def _changes(self, texts: DataFrame) -> DataFrame:
-        """For each text, a map of just the words that change in it."""
-        distinct_words = F.array_distinct(lower_case_words(F.col("text"), self.word_pattern))
-        words = texts.select("digest", F.explode(distinct_words).alias("word"))
-        entries = F.collect_list(F.struct("word", "replacement"))
-        return (
-            words.join(self.replacements(words.select("word")), "word")
+        """Rewrite ``column``, optionally counting the replaced words. Null stays null, with 0."""
+        text = F.col(column)
+        if self._broadcast is None:
+            changed = per_distinct_text(notes, column, self._by_join)
+        elif count_as:
+            changed = notes.select("*", unpack(self._in_task(text, True)).alias("_text", "_count"))
+        else:
+            return notes.withColumn(column, self._in_task(text, False))
+        counted = [F.zeroifnull("_count").alias(count_as)] if count_as else []
+        return changed.withColumn(column, F.coalesce("_text", text)).select(*notes.columns, *counted)
+
+    def _in_task(self, text: Column, with_count: bool) -> Column:
+        """Without the count, successive rewriters are chained inside one Python worker."""
+        entries, prepare = self._broadcast, self._prepare
+
+        @F.arrow_udf("struct<text string, n_replaced int>" if with_count else "string")
+        def rewritten(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            substitute = prepare(entries.value)
+            for texts in batches:
+                result = replace_words(texts, substitute)
+                yield result if with_count else result.field("text")
+
+        return rewritten(text)
+
+    def _by_join(self, texts: DataFrame) -> DataFrame:
+        found = texts.select("digest", F.explode(F.array_distinct(words(F.col("text")))).alias("written"))
+        found = found.withColumn("word", F.lower("written"))
+        changes = (
+            found.join(self._replacements(found.select("word")), "word")
             .groupBy("digest")
-            .agg(F.map_from_entries(entries).alias("_changes"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("written", "replacement"))).alias("changes"))
+        )
+        written = words(F.col("text"))
+        chosen = F.transform(written, lambda word: F.coalesce(F.try_element_at("changes", word), word))
+        return texts.join(changes, "digest").select(
+            "digest",
+            splice(F.col("text"), WORD, chosen).alias("_text"),
+            F.size(F.filter(written, lambda word: F.map_contains_key("changes", word))).alias("_count"),
         )
 
 
-def _own_change(word: Column) -> Column:
-    return F.try_element_at(F.col("_changes"), word)
-
-
-class Expander(WordRewriter):
+class Expander(_WordReplacer):
     """Writes out the abbreviations of a table ``(abbreviation, expansion)``, in a single pass."""
 
-    def __init__(self, abbreviations: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
-        self.table = abbreviations.select("abbreviation", "expansion").toDF("word", "replacement")
-        rows = rows_if_few(self.table, max_inline)
-        self.inline_lookup = None if rows is None else value_in(dict(rows), "string")
+    def __init__(self, abbreviations: DataFrame, max_broadcast: int = MAX_BROADCAST_WORDS):
+        super().__init__(abbreviations.select("abbreviation", "expansion"), max_broadcast, exact_matcher)
 
-    def replacements(self, words: DataFrame) -> DataFrame:
-        return self.table
+    def _replacements(self, found: DataFrame) -> DataFrame:
+        return self.table.toDF("word", "replacement")
 
 
-class Speller(WordRewriter):
+class Speller(_WordReplacer):
     """Corrects unknown words against a lexicon ``(word, frequency)``.
 
     The correction is the nearest lexicon word within ``max_distance`` edits. Ties go to the more
-    frequent word, then to the first in code point order.
+    frequent word, then to the first in code point order. Distances above 1 always use the join.
     """
 
-    # A dotted capital I is the one letter that lower-casing turns into two code points.
-    word_pattern = rf"\p{{L}}{{{MIN_CORRECTED_LENGTH},}}+|\p{{L}}{{0,2}}İ\p{{L}}*+"
-
-    def __init__(self, lexicon: DataFrame, max_distance: int = 1, max_inline: int = MAX_INLINE_ENTRIES):
-        self.lexicon = lexicon.select("word", "frequency")
+    def __init__(self, lexicon: DataFrame, max_distance: int = 1, max_broadcast: int = MAX_BROADCAST_WORDS):
         self.max_distance = max_distance
-        rows = rows_if_few(self.lexicon, max_inline) if max_distance == 1 else None
-        self.inline_lookup = (
-            None if rows is None else one_edit_corrector(dict(rows), MIN_CORRECTED_LENGTH)
+        super().__init__(
+            lexicon.select("word", "frequency"),
+            max_broadcast if max_distance == 1 else 0,
+            partial(one_edit_corrector, min_length=MIN_CORRECTED_LENGTH),
         )
 
-    def replacements(self, words: DataFrame) -> DataFrame:
-        unknown = unknown_words(words.distinct(), self.lexicon)
-        corrected = with_corrections(unknown, self.lexicon, self.max_distance)
+    def _replacements(self, found: DataFrame) -> DataFrame:
+        unknown = unknown_words(found.distinct(), self.table)
+        corrected = with_corrections(unknown, self.table, self.max_distance)
         return materialize(corrected.dropna(subset="correction").toDF("word", "replacement"))
 
 
-def word_counts(notes: DataFrame, pattern: str = WORD) -> DataFrame:
+def word_counts(notes: DataFrame) -> DataFrame:
     """How often each lower-cased word occurs in the notes' ``text``."""
-    words = notes.select(F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("word"))
-    return words.groupBy(F.lower("word").alias("word")).agg(F.count("*").alias("n_occurrences"))
+    found = notes.select(F.explode(words(F.col("text"))).alias("word"))
+    return found.groupBy(F.lower("word").alias("word")).agg(F.count("*").alias("n_occurrences"))
 
 
-def unknown_words(words: DataFrame, lexicon: DataFrame) -> DataFrame:
+def unknown_words(found: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The rows whose ``word`` is long enough to correct and missing from the lexicon."""
-    long_enough = words.where(F.length("word") >= MIN_CORRECTED_LENGTH)
+    long_enough = found.where(F.length("word") >= MIN_CORRECTED_LENGTH)
     return long_enough.join(lexicon.select("word"), "word", "left_anti")
 
 
-def with_corrections(words: DataFrame, lexicon: DataFrame, max_distance: int = 1) -> DataFrame:
+def with_corrections(unknown: DataFrame, lexicon: DataFrame, max_distance: int = 1) -> DataFrame:
     """Add the best ``correction`` to a table of distinct words; null where there is none.
 
     Words only meet the lexicon entries with which they share a deletion variant.
@@ -122,9 +151,9 @@ def with_corrections(words: DataFrame, lexicon: DataFrame, max_distance: int = 1
     preference = F.struct(distance, -F.col("_frequency"), "_candidate")
     best = F.min(F.when(distance >= 0, preference))["_candidate"]
     return (
-        words.withColumn("_variants", variants)
-        .select(*words.columns, F.explode_outer("_variants").alias("_variant"))
+        unknown.withColumn("_variants", variants)
+        .select(*unknown.columns, F.explode_outer("_variants").alias("_variant"))
         .join(entries, "_variant", "left")
-        .groupBy(*words.columns)
+        .groupBy(*unknown.columns)
         .agg(best.alias("correction"))
     )

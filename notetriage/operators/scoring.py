@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from notetriage.functions import weights
-from notetriage.functions.arrays import bind, sum_of, value_counts
-from notetriage.functions.lookup import value_in
-from notetriage.functions.tokens import terms
+from notetriage.functions.arrays import unpack
+from notetriage.functions.tokens import from_terms, term_counts
+from notetriage.functions.weights import for_ranking, label_above, ratio
 from notetriage.operators.cleaning import Cleaner
-from notetriage.operators.dictionaries import MAX_INLINE_ENTRIES, per_distinct_text, rows_if_few
+from notetriage.operators.dictionaries import MAX_BROADCAST_TERMS, fetch_if_small, per_distinct_text
 from notetriage.settings import Keywords, TextSettings
 
+_TOTALS = "struct<pull double, n_terms long, n_known long>"
+_WEIGHTS = "array<struct<term string, weight double, contribution double>>"
+
 
 @dataclass(frozen=True)
 class Model:
@@ -29,100 +31,84 @@ class Model:
 class Scorer:
     """Weighs and scores cleaned text with one model.
 
-    A model of up to ``max_inline`` terms is applied in the same stage as the scan, without a
-    shuffle. A larger one is joined to the notes' terms.
+    A term's weight is its count times its stored IDF. Unknown terms are ignored, and the rest are
+    scaled to unit length. A model of up to ``max_broadcast`` terms is applied in the stage that
+    scans the notes; a larger one is joined to their terms.
     """
 
-    def __init__(self, model: Model, max_inline: int = MAX_INLINE_ENTRIES):
+    def __init__(self, model: Model, max_broadcast: int = MAX_BROADCAST_TERMS):
         self.model = model
-        rows = rows_if_few(model.terms.select("term", "idf", "coefficient"), max_inline)
-        self.has_terms = rows != []
-        self._inline_lookup = None
-        if rows is not None:
-            self._inline_lookup = value_in({term: rest for term, *rest in rows}, "array<double>")
+        terms = fetch_if_small(model.terms.select("term", "idf", "coefficient"), max_broadcast)
+        self.has_terms = terms is None or terms.num_rows > 0
+        context = model.terms.sparkSession.sparkContext
+        self._broadcast = None if terms is None else context.broadcast(terms.sort_by("term"))
 
     def score(self, notes: DataFrame, column: str = "parsed_text", prefix: str = "") -> DataFrame:
         """Add ``margin`` and ``predicted_label``, with ``prefix`` before both names."""
-        margin, label = f"{prefix}margin", f"{prefix}predicted_label"
-        scored = self._generate(
-            notes, column, lambda known: F.array(F.struct(self._margin(known).alias(margin)))
-        )
-        return scored.withColumn(label, weights.label_above(F.col(margin)))
+        added = (F.col(f"_{name}").alias(prefix + name) for name in ("margin", "predicted_label"))
+        return self._with_totals(notes, column).select(*notes.columns, *added)
 
     def score_with_coverage(self, notes: DataFrame, column: str = "parsed_text") -> DataFrame:
         """Add ``predicted_label``, and the counts of all and of known term occurrences."""
-
-        def summary(known: Column) -> Column:
-            label = weights.label_above(self._margin(known))
-            n_known = sum_of(known, lambda entry: entry["count"]).cast("long")
-            return F.array(F.struct(label.alias("predicted_label"), n_known.alias("n_known")))
-
-        n_terms = F.size(terms(F.col(column), self.model.settings))
-        return self._generate(notes, column, summary).withColumn("n_terms", n_terms)
+        added = (F.col(f"_{name}").alias(name) for name in ("predicted_label", "n_terms", "n_known"))
+        return self._with_totals(notes, column).select(*notes.columns, *added)
 
     def weights(self, notes: DataFrame, column: str = "parsed_text") -> DataFrame:
         """One row per note and known ``term``, with its ``weight`` and ``contribution``."""
-        return self._generate(notes, column, weights.unit_weights)
-
-    def explain(self, notes: DataFrame, n_terms: int = 3, column: str = "parsed_text") -> DataFrame:
-        """One row for each of the terms that moved a note's margin most, with their ``rank``."""
-
-        def strongest(known: Column) -> Column:
-            keyed = F.transform(
-                weights.unit_weights(known),
-                lambda entry: F.struct(
-                    (-weights.for_ranking(F.abs(entry["contribution"]))).alias("weakness"),
-                    entry.dropFields("weight").alias("entry"),
-                ),
-            )
-            first = F.slice(F.sort_array(keyed), 1, n_terms)
-            return F.transform(first, lambda top, i: top["entry"].withField("rank", i + 1))
-
-        return self._generate(notes, column, strongest)
-
-    def _margin(self, known: Column) -> Column:
-        return weights.margin(known, self.model.intercept)
-
-    def _generate(
-        self, notes: DataFrame, column: str, rows_from: Callable[[Column], Column]
-    ) -> DataFrame:
-        """Extend each note by the structs that ``rows_from`` makes of its known terms.
-
-        Those come as ``struct<term, count, idf, coefficient>`` in term order, so that sums over
-        them are the same to the last bit for equal texts.
-        """
-        if self._inline_lookup:
-            source, known = notes, self._look_up(F.col(column))
+        terms, settings = self._broadcast, self.model.settings
+        if terms is None:
+            source, entries = per_distinct_text(notes, column, self._weights_by_join), F.col("_entries")
         else:
-            source = per_distinct_text(notes, column, self._join)
-            known = F.coalesce("_known", F.array())
-        return source.select(*notes.columns, F.inline(bind(known, rows_from)))
-
-    def _look_up(self, cleaned: Column) -> Column:
-        occurrences = F.transform(
-            terms(cleaned, self.model.settings),
-            lambda term: F.struct(term.alias("term"), self._inline_lookup(term).alias("stored")),
-        )
-        return F.transform(
-            value_counts(F.filter(occurrences, lambda found: found["stored"].isNotNull())),
-            lambda counted: F.struct(
-                counted["value"]["term"].alias("term"),
-                counted["count"].alias("count"),
-                F.get(counted["value"]["stored"], 0).alias("idf"),
-                F.get(counted["value"]["stored"], 1).alias("coefficient"),
-            ),
+            source = notes
+            entries = from_terms(F.col(column), settings, lambda found: found.weights(terms.value), _WEIGHTS)
+        return source.select(*notes.columns, F.inline(entries))
+
+    def explain(self, notes: DataFrame, key: str, n_terms: int = 3) -> DataFrame:
+        """The terms that moved each note's margin most, with their ``rank``. ``key`` is unique."""
+        strongest_first = Window.partitionBy(key).orderBy(for_ranking(F.abs("contribution")).desc(), "term")
+        ranked = self.weights(notes).select(
+            key, F.row_number().over(strongest_first).alias("rank"), "term", "contribution"
         )
+        return ranked.where(F.col("rank") <= n_terms)
 
-    def _join(self, texts: DataFrame) -> DataFrame:
-        counts = F.inline(value_counts(terms(F.col("text"), self.model.settings)))
-        entries = F.collect_list(F.struct("term", "count", "idf", "coefficient"))
-        return (
-            texts.select("digest", counts.alias("term", "count"))
-            .join(self.model.terms, "term")
-            .groupBy("digest")
-            .agg(F.sort_array(entries).alias("_known"))
+    def _with_totals(self, notes: DataFrame, column: str) -> DataFrame:
+        terms, settings = self._broadcast, self.model.settings
+        names = ["_pull", "_n_terms", "_n_known"]
+        if terms is None:
+            summed = per_distinct_text(notes, column, self._totals_by_join).fillna(0, names)
+        else:
+            totals = from_terms(F.col(column), settings, lambda found: found.totals(terms.value), _TOTALS)
+            summed = notes.select("*", unpack(totals).alias(*names))
+        margin = F.col("_pull") + self.model.intercept
+        return summed.withColumns({"_margin": margin, "_predicted_label": label_above(margin)})
+
+    def _joined_terms(self, texts: DataFrame, how: str) -> DataFrame:
+        counts = texts.select("digest", F.inline(term_counts(F.col("text"), self.model.settings)))
+        raw = F.col("term_count") * F.col("idf")
+        return counts.join(self.model.terms, "term", how).withColumn("raw", raw)
+
+    def _totals_by_join(self, texts: DataFrame) -> DataFrame:
+        by_text = self._joined_terms(texts, "left").groupBy("digest")
+        return by_text.agg(
+            ratio(F.sum(F.col("raw") * F.col("coefficient")), _length()).alias("_pull"),
+            F.sum("term_count").alias("_n_terms"),
+            F.sum(F.when(F.isnotnull("raw"), F.col("term_count"))).alias("_n_known"),
         )
 
+    def _weights_by_join(self, texts: DataFrame) -> DataFrame:
+        def scaled(entry: Column) -> Column:
+            weight = ratio(entry["raw"], F.col("length"))
+            return F.struct(entry["term"], weight, weight * entry["coefficient"])
+
+        known = F.collect_list(F.struct("term", "raw", "coefficient"))
+        by_text = self._joined_terms(texts, "inner").groupBy("digest")
+        gathered = by_text.agg(known.alias("known"), _length().alias("length"))
+        return gathered.select("digest", F.transform("known", scaled).cast(_WEIGHTS).alias("_entries"))
+
+
+def _length() -> Column:
+    return F.sqrt(F.sum(F.col("raw") * F.col("raw")))
+
 
 @dataclass(frozen=True)
 class Classifier:

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notetriage.functions.tokens import terms, terms_by_length
+from notetriage.operators.vocabulary import partial_frequencies
 from notetriage.settings import TextSettings
-from notetriage.sources.scratch import materialize
 
 # 2**14 registers give a HyperLogLog sketch a relative standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -21,26 +18,27 @@ _QUANTILE_ACCURACY = 2_000
 
 def vocabulary_size(cleaned: DataFrame, settings: TextSettings) -> DataFrame:
     """Per term length: the exact number of occurrences and about how many terms are distinct."""
-    by_length = F.posexplode(terms_by_length(F.col("parsed_text"), settings))
-    occurrences = cleaned.select(by_length.alias("at", "terms")).select(
-        (F.col("at") + 1).alias("n_tokens"), F.explode("terms").alias("term")
-    )
     every_length = cleaned.sparkSession.range(1, settings.max_tokens + 1, numPartitions=1).select(
         F.col("id").cast("int").alias("n_tokens")
     )
     sketch = F.hll_sketch_agg(F.col("term").cast("binary"), _SKETCH_BITS)
     return (
-        occurrences.unionByName(every_length, allowMissingColumns=True)
+        partial_frequencies(cleaned, settings)
+        .unionByName(every_length, allowMissingColumns=True)
         .groupBy("n_tokens")
         .agg(
-            F.count("term").alias("n_occurrences"),
+            F.zeroifnull(F.sum("total_count")).alias("n_occurrences"),
             F.hll_sketch_estimate(sketch).alias("approx_terms"),
         )
     )
 
 
 def frequent_terms(
-    cleaned: DataFrame, settings: TextSettings, support: float = 0.01, error: float = 0.0025
+    cleaned: DataFrame,
+    settings: TextSettings,
+    n_notes: int,
+    support: float = 0.01,
+    error: float = 0.0025,
 ) -> DataFrame:
     """Every term held by a share ``support`` of the notes, and none below ``support - error``.
 
@@ -48,23 +46,13 @@ def frequent_terms(
     at most a share ``error`` of them, so the long tail never reaches the shuffle, and a count is
     too low by at most that share of all notes. The bound is certain, however the rows are divided.
     """
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counted = pc.value_counts(batch["terms"].flatten())
-            kept = counted.filter(pc.greater(counted.field("counts"), error * batch.num_rows))
-            yield pa.RecordBatch.from_arrays(kept.flatten(), ["term", "n_notes"])
-
-    # No real term is empty, so giving the empty term to every note counts the notes as well.
-    held = F.array_append(F.array_distinct(terms(F.col("parsed_text"), settings)), "")
-    counts = materialize(
-        cleaned.select(held.alias("terms"))
-        .mapInArrow(count_batches, "term string, n_notes long")
+    return (
+        partial_frequencies(cleaned, settings)
+        .where(F.col("df") > error * F.col("batch_size"))
         .groupBy("term")
-        .agg(F.sum("n_notes").alias("approx_notes"))
+        .agg(F.sum("df").alias("approx_notes"))
+        .where(F.col("approx_notes") >= (support - error) * n_notes)
     )
-    n_notes = counts.where(F.col("term") == "").select("approx_notes").scalar()
-    return counts.where((F.col("term") != "") & (F.col("approx_notes") >= (support - error) * n_notes))
 
 
 def daily_patients(notes: DataFrame, window_days: int = 7) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from notetriage.functions.arrays import value_counts
-from notetriage.functions.tokens import terms
+from notetriage.functions import tokens
 from notetriage.functions.weights import smoothed_idf
+from notetriage.kernels.ngrams import Occurrences
 from notetriage.operators.ordering import with_position
 from notetriage.settings import TextSettings
 from notetriage.sources.scratch import materialize
@@ -27,20 +29,36 @@ class Vocabulary:
 
 
 def term_counts(documents: DataFrame, settings: TextSettings) -> DataFrame:
-    """Replace ``parsed_text`` by one row per distinct ``term``, with its ``term_count``.
+    """Replace ``parsed_text`` by a row per distinct ``term``, with ``n_tokens`` and ``term_count``.
 
     The terms are counted inside the row, so this needs no shuffle.
     """
-    counts = F.inline(value_counts(terms(F.col("parsed_text"), settings)))
     others = [name for name in documents.columns if name != "parsed_text"]
-    return documents.select(*others, counts.alias("term", "term_count"))
+    return documents.select(*others, F.inline(tokens.term_counts(F.col("parsed_text"), settings)))
 
 
-def fit_vocabulary(counts: DataFrame, n_documents: int) -> Vocabulary:
-    """Learn every term of ``term_counts``. ``n_documents`` includes documents without terms."""
-    frequencies = counts.groupBy("term").agg(
-        F.sum("term_count").alias("total_count"), F.count("*").alias("df")
+def partial_frequencies(documents: DataFrame, settings: TextSettings) -> DataFrame:
+    """The ``total_count`` and ``df`` of each term within each batch of ``batch_size`` documents.
+
+    Summing them by term gives the frequencies of the corpus, from far fewer rows than one per
+    document and term.
+    """
+    stop_words, max_tokens = settings.stop_words, settings.max_tokens
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = Occurrences(batch["tokens"], stop_words, max_tokens).per_term()
+            yield counted.append_column("batch_size", pa.repeat(len(batch), len(counted)))
+
+    return documents.select(tokens.word_tokens(F.col("parsed_text")).alias("tokens")).mapInArrow(
+        count, "term string, n_tokens int, total_count long, df long, batch_size long"
     )
+
+
+def fit_vocabulary(documents: DataFrame, settings: TextSettings, n_documents: int) -> Vocabulary:
+    """Learn every term of the documents' ``parsed_text``, with its ``total_count`` too."""
+    by_term = partial_frequencies(documents, settings).groupBy("term")
+    frequencies = by_term.agg(F.sum("total_count").alias("total_count"), F.sum("df").alias("df"))
     return _with_idf(frequencies, n_documents)
 
 
@@ -78,9 +96,10 @@ def tfidf_weights(counts: DataFrame, vocabulary: Vocabulary, key: str) -> DataFr
     """``(key, term, weight)``, with each document scaled to unit length over its known terms."""
     idf = materialize(vocabulary.terms.select("term", "idf"))
     raw = F.col("term_count") * F.col("idf")
+    # Summing in a fixed order gives equal texts equal weights, to the last bit.
     whole_document = (
         Window.partitionBy(key)
-        .orderBy("term")
+        .orderBy(raw)
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     length = F.sqrt(F.sum(raw * raw).over(whole_document))

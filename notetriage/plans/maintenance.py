@@ -11,12 +11,7 @@ from notetriage.functions import dates
 from notetriage.operators.cleaning import Cleaner
 from notetriage.operators.selection import not_yet_known
 from notetriage.operators.versions import current_versions, verdicts
-from notetriage.operators.vocabulary import (
-    Vocabulary,
-    fit_vocabulary,
-    merge_vocabularies,
-    term_counts,
-)
+from notetriage.operators.vocabulary import Vocabulary, fit_vocabulary, merge_vocabularies
 from notetriage.plans.reporting import log
 from notetriage.settings import TextSettings
 from notetriage.sources.incremental import KeyedTable
@@ -107,8 +102,7 @@ class CurrentNotes:
 
 def learn_vocabulary(notes: DataFrame, settings: TextSettings) -> Vocabulary:
     """The full vocabulary of raw notes, cleaned as for training."""
-    cleaned = Cleaner(settings.keywords).clean(notes).select("parsed_text")
-    return fit_vocabulary(term_counts(cleaned, settings), notes.count())
+    return fit_vocabulary(Cleaner(settings.keywords).clean(notes), settings, notes.count())
 
 
 def extend_vocabulary(path: str, new_notes: DataFrame, settings: TextSettings) -> Vocabulary:

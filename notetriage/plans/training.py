@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from notetriage.learning import regression, search
 from notetriage.learning.objective import FULL_GRID, Setting
-from notetriage.learning.vectors import HASH_BUCKETS, hashed_vectors, vectorize
+from notetriage.learning.vectors import HASH_BUCKETS, vectorize
 from notetriage.operators import evaluation
 from notetriage.operators.cleaning import Cleaner
 from notetriage.operators.quality import column_profile
@@ -147,7 +147,7 @@ def evaluate_holdout(examples: DataFrame, settings: TextSettings, setting: Setti
     """Predict every usable example with a model that has seen nothing of the test split."""
     in_training = F.col("split") == "train"
     features = vectorize(_split_documents(examples, settings), settings, learn_from=in_training)
-    predictions = regression.fit(features.vectors, setting, in_training).predictions
+    predictions = with_usable_label(regression.fit(features.vectors, setting, in_training).predictions)
     _report_test_metrics(predictions)
     return predictions
 
@@ -156,8 +156,9 @@ def evaluate_hashed(
     examples: DataFrame, settings: TextSettings, setting: Setting, n_buckets: int = HASH_BUCKETS
 ) -> DataFrame:
     """Predict every usable example with a model of fixed size, fitted on the training split."""
-    vectors = hashed_vectors(_split_documents(examples, settings), settings, n_buckets)
-    return regression.fit(vectors, setting, F.col("split") == "train").predictions
+    features = vectorize(_split_documents(examples, settings), settings, n_buckets=n_buckets)
+    fitted = regression.fit(features.vectors, setting, F.col("split") == "train")
+    return with_usable_label(fitted.predictions)
 
 
 def retrain_from_reviews(
@@ -192,7 +193,9 @@ def _folds(examples: DataFrame) -> DataFrame:
 
 
 def _split_documents(examples: DataFrame, settings: TextSettings) -> DataFrame:
-    return cleaned_examples(examples, settings).join(_split(examples).drop("label"), "example_id")
+    """All the cleaned notes. Those that are no examples have a null ``split``."""
+    split = _split(examples).drop("label")
+    return cleaned_examples(examples, settings).join(split, "example_id", "left")
 
 
 def _report_examples(examples: DataFrame) -> None:

@@ -7,7 +7,6 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from notetriage.errors import EmptyBatchError
 from notetriage.functions import dates

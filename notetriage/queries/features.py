@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notetriage.functions.tokens import term_length
 from notetriage.operators import sampling, vocabulary
 from notetriage.plans.maintenance import learn_vocabulary
 from notetriage.queries.text import clean_for_training
@@ -17,12 +16,7 @@ from notetriage.sources.warehouse import Warehouse
 def note_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each labelled note's terms: all runs of one to five content tokens."""
     settings = Warehouse(spark, data_dir).text_settings
-    return vocabulary.term_counts(clean_for_training(spark, data_dir), settings).select(
-        "example_id",
-        "term",
-        term_length(F.col("term")).alias("n_tokens"),
-        F.col("term_count").cast("long").alias("term_count"),
-    )
+    return vocabulary.term_counts(clean_for_training(spark, data_dir).drop("label"), settings)
 
 
 def vocabulary_idf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +36,9 @@ def pruned_vocabulary(
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the labelled notes into unit-length TF-IDF vectors over their own vocabulary."""
     documents = ScratchTable(clean_for_training(spark, data_dir), n_documents=F.count("*"))
-    counts = vocabulary.term_counts(documents.rows, Warehouse(spark, data_dir).text_settings)
-    learned = vocabulary.fit_vocabulary(counts, documents.totals["n_documents"])
+    settings = Warehouse(spark, data_dir).text_settings
+    learned = vocabulary.fit_vocabulary(documents.rows, settings, documents.totals["n_documents"])
+    counts = vocabulary.term_counts(documents.rows, settings)
     return vocabulary.tfidf_weights(counts, learned, "example_id")
 
 

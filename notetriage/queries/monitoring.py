@@ -48,8 +48,9 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the terms that are frequent in keyword notes but unknown to the model."""
     tables = Warehouse(spark, data_dir)
-    cleaned = tables.serving_cleaner().clean(_keyword_notes(tables))
-    frequent = sketches.frequent_terms(cleaned, tables.text_settings)
+    notes = _keyword_notes(tables)
+    cleaner, n_notes = concurrently(spark, [tables.serving_cleaner, notes.count])
+    frequent = sketches.frequent_terms(cleaner.clean(notes), tables.text_settings, n_notes)
     return frequent.join(tables.model_terms(), "term", "left_anti")
 
 

@@ -43,7 +43,7 @@ def prediction_explanations(spark: SparkSession, data_dir: str, n_terms: int = 3
     tables = Warehouse(spark, data_dir)
     cleaner, scorer = _term_weighing(tables)
     cleaned = cleaner.clean(with_keywords(current_versions(tables["clinical_notes"])))
-    return scorer.explain(cleaned, n_terms).select("doc_id", "rank", "term", "contribution")
+    return scorer.explain(cleaned, "doc_id", n_terms)
 
 
 def patient_prior_rt(spark: SparkSession, data_dir: str) -> DataFrame:

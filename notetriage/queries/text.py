@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from notetriage.functions import sentences, tokens, words
 from notetriage.operators import lexicon
+from notetriage.operators.boundaries import learn_boundaries
 from notetriage.operators.cleaning import TRAINING_CLEANER
+from notetriage.operators.senses import SenseExpander
 from notetriage.session import spread
 from notetriage.settings import SERVING_KEYWORDS, TRAINING_KEYWORDS
 from notetriage.sources.warehouse import Warehouse
@@ -34,7 +36,7 @@ def key_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the archive's unknown words with their counts and their best correction."""
     accepted = Warehouse(spark, data_dir)["spelling_lexicon"]
-    counts = lexicon.word_counts(_notes(spark, data_dir), lexicon.Speller.word_pattern)
+    counts = lexicon.word_counts(_notes(spark, data_dir))
     return lexicon.with_corrections(lexicon.unknown_words(counts, accepted), accepted)
 
 
@@ -80,5 +82,19 @@ def content_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_for_training(spark, data_dir).select("example_id", kept.alias("position", "token"))
 
 
+def learned_sentence_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every note into sentences with a boundary model learned from the archive itself."""
+    notes = _notes(spark, data_dir)
+    pieces = F.posexplode(learn_boundaries(notes).sentences(F.col("text")))
+    return notes.select(*_VERSION, pieces.alias("position", "sentence"))
+
+
+def abbreviation_senses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write out every note's abbreviations, choosing each ambiguous one's sense by its context."""
+    notes = _notes(spark, data_dir)
+    expander = SenseExpander.learn(notes, Warehouse(spark, data_dir)["abbreviations"])
+    return expander.rewrite(notes, count_as="n_expanded")
+
+
 def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(Warehouse(spark, data_dir)["clinical_notes"]).select(*_VERSION, "text")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notetriage.errors import ConfigurationError, MissingInputError
 from notetriage.operators.cleaning import Cleaner
-from notetriage.operators.dictionaries import MAX_INLINE_ENTRIES, rows_if_few
+from notetriage.operators.dictionaries import MAX_BROADCAST_WORDS, as_mapping, fetch_if_small
 from notetriage.operators.lexicon import Expander, Speller
 from notetriage.operators.scoring import Classifier, Model, Scorer
 from notetriage.session import concurrently
@@ -36,13 +37,13 @@ class Warehouse:
 
     @cached_property
     def text_settings(self) -> TextSettings:
-        words = (word for (word,) in self._settings_rows(self["stop_words"]))
+        words = _fetch_settings(self["stop_words"])["word"].to_pylist()
         return TextSettings(clinical_stop_list(words))
 
     @cached_property
     def intercepts(self) -> dict[str, float]:
         """The intercept of every saved model, by name."""
-        return dict(self._settings_rows(self["saved_models"].select("model_name", "intercept")))
+        return as_mapping(_fetch_settings(self["saved_models"].select("model_name", "intercept")))
 
     def model_terms(self, name: str = CURRENT_MODEL) -> DataFrame:
         return self["model_terms"].where(F.col("model_name") == name).drop("model_name")
@@ -81,9 +82,9 @@ class Warehouse:
             *concurrently(self.spark, [self.serving_cleaner, lambda: self.scorer(name)])
         )
 
-    @staticmethod
-    def _settings_rows(table: DataFrame) -> list:
-        rows = rows_if_few(table, MAX_INLINE_ENTRIES)
-        if rows is None:
-            raise ConfigurationError(f"A settings table may hold {MAX_INLINE_ENTRIES} rows at most")
-        return rows
+
+def _fetch_settings(table: DataFrame) -> pa.Table:
+    rows = fetch_if_small(table, MAX_BROADCAST_WORDS)
+    if rows is None:
+        raise ConfigurationError(f"A table of settings may hold {MAX_BROADCAST_WORDS} rows at most")
+    return rows

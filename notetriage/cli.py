@@ -21,12 +21,13 @@ from notetriage.plans import maintenance, stages, training
 from notetriage.plans.daily import DailyRun, backfill
 from notetriage.plans.reporting import log, report_count
 from notetriage.session import build_session, spread
-from notetriage.sources.batches import BatchSource, BatchStore, DropFolder
+from notetriage.sources.batches import BatchSource, BatchStore
+from notetriage.sources.deliveries import DropFolder
 from notetriage.sources.models import load_model
 from notetriage.sources.tables import read_table, write_table
 from notetriage.sources.warehouse import Warehouse
 from notetriage.streaming import intake
-from notetriage.streaming.runtime import arriving_csv_records
+from notetriage.streaming.runtime import arriving_lines
 
 Arguments = argparse.Namespace
 
@@ -109,8 +110,8 @@ def train(tables: Warehouse, args: Arguments) -> None:
 
 def watch(tables: Warehouse, args: Arguments) -> None:
     """Clean every raw CSV file that lands in a folder, once."""
-    records = arriving_csv_records(tables.spark, args.folder)
-    intake.clean_batches(records, tables.serving_cleaner(), args.output).start(args.every).awaitTermination()
+    lines = arriving_lines(tables.spark, args.folder)
+    intake.clean_batches(lines, tables.serving_cleaner(), args.output).start(args.every).awaitTermination()
 
 
 def query(tables: Warehouse, args: Arguments) -> None:

@@ -15,6 +15,14 @@ def day(value: date | Column) -> Column:
     return F.lit(value.isoformat()).cast("date") if isinstance(value, date) else value
 
 
+def parse_day(text: str) -> date | None:
+    """The date written as ``YYYY-MM-DD``, or None if there is no such date."""
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
 def run_date_of(created: Column) -> Column:
     """The date of the run that handles a note: the day after it was created."""
     return F.date_add(created.cast("date"), 1)

@@ -23,6 +23,8 @@ _MIN_ABBREVIATION_SCORE = 0.3
 _MAX_ABBREVIATION_LENGTH = 6
 _MIN_STOP_RATE = 0.8
 _MIN_STARTER_SHARE = 0.8
+# A closing abbreviation still goes on before a small letter, so a minority of endings is enough.
+_MIN_CLOSING_SHARE = 0.25
 # A word is learned if it stands by this share of all full stops, so there are 5,000 of each kind
 # at most, however large the corpus.
 _MIN_SHARE_OF_STOPS = 0.0002
@@ -78,9 +80,9 @@ def learn_boundaries(notes: DataFrame) -> BoundaryModel:
 
     # Only a follower in mixed or lower case shows whether the sentence went on.
     ended = F.col("next_is_capitalised") & F.col("next_word").rlike(rf"\A{any_of(starters)}\z")
-    vote = F.when(ended, n).when(~F.col("next_is_upper_case"), -n)
-    votes = counts.rows.where(abbreviated).groupBy("word").agg(F.sum(vote).alias("ends"))
-    leading = _words(votes.where(F.col("ends") < 0))
+    telling = counts.rows.where(abbreviated & ~F.col("next_is_upper_case"))
+    shares = telling.groupBy("word").agg((F.sum(ended.cast("int") * n) / F.sum(n)).alias("ending"))
+    leading = _words(shares.where(F.col("ending") < _MIN_CLOSING_SHARE))
     closing = [word for word in abbreviations if word not in leading]
     return BoundaryModel(*(tuple(f"{word}." for word in kind) for kind in (leading, closing)), starters)
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from notetriage.operators import quality, selection
 from notetriage.queries.defaults import RUN_DATE, output_folder
 from notetriage.session import spread
-from notetriage.sources.batches import BatchStore, parse_records
+from notetriage.sources.batches import BatchStore
+from notetriage.sources.deliveries import parse_records
 from notetriage.sources.schemas import STAGED_NOTE
 from notetriage.sources.tables import empty_table
 from notetriage.sources.warehouse import Warehouse

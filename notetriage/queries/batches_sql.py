@@ -18,10 +18,10 @@ unquoted AS (
     FROM split),
 typed AS (
     SELECT *, field[5] AS text,
-           try_cast(if(field[1] ~ '-?[0-9]+', field[1], NULL) AS BIGINT) AS pt_id,
-           try_cast(if(field[2] ~ '-?[0-9]+', field[2], NULL) AS BIGINT) AS doc_id,
-           try_cast(if(field[3] ~ '{_TIME}', field[3], NULL) AS TIMESTAMP) AS doc_date,
-           try_cast(if(field[4] ~ '{_TIME}', field[4], NULL) AS TIMESTAMP) AS revision_date
+           try_cast(regexp_extract(field[1], '^-?[0-9]+$') AS BIGINT) AS pt_id,
+           try_cast(regexp_extract(field[2], '^-?[0-9]+$') AS BIGINT) AS doc_id,
+           try_cast(regexp_extract(field[3], '^{_TIME}$') AS TIMESTAMP) AS doc_date,
+           try_cast(regexp_extract(field[4], '^{_TIME}$') AS TIMESTAMP) AS revision_date
     FROM unquoted),
 judged AS (
     SELECT *, has_five_fields

@@ -14,8 +14,9 @@ from notetriage.plans import stages
 from notetriage.plans.daily import DailyRun, backfill
 from notetriage.queries.defaults import RUN_DATE, output_folder
 from notetriage.session import spread
-from notetriage.sources.batches import BatchStore, RecordTable
+from notetriage.sources.batches import BatchStore
 from notetriage.sources.csv_files import csv_writer
+from notetriage.sources.deliveries import RecordTable
 from notetriage.sources.schemas import STAGED_NOTE
 from notetriage.sources.tables import read_table
 from notetriage.sources.warehouse import Warehouse

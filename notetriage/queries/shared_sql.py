@@ -69,7 +69,8 @@ def corrections(words: str) -> str:
     return f"""
     WITH unknown AS (
         SELECT word, unnest(range(length(word) + 1)) AS i FROM {words}
-        WHERE length(word) >= 4 AND word NOT IN (SELECT word FROM spelling_lexicon)),
+        WHERE length(word) BETWEEN 4 AND (SELECT max(length(word)) + 1 FROM spelling_lexicon)
+          AND word NOT IN (SELECT word FROM spelling_lexicon)),
     edited AS (
         SELECT word, unnest([left(word, i) || '?' || substr(word, i + 2),
                              left(word, i) || '?' || substr(word, i + 1),

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from notetriage.queries.defaults import output_folder
-from notetriage.sources.batches import parse_records
 from notetriage.sources.schemas import TABLES
 from notetriage.sources.warehouse import Warehouse
 from notetriage.streaming import intake, predictions
@@ -39,7 +38,7 @@ def stream_classify_notes(spark: SparkSession, data_dir: str, output: str | None
 def stream_clean_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean every delivered raw batch once as it lands, not only the newest."""
     tables = Warehouse(spark, data_dir)
-    records = parse_records(_arriving(tables, "batch_records"))
+    records = _arriving(tables, "batch_records")
     job = intake.clean_batches(records, tables.serving_cleaner(), output_folder(spark, output))
     return job.catch_up().select("batch_date", "pt_id", "doc_id", "text")
 

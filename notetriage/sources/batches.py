@@ -1,8 +1,7 @@
-"""Dated CSV batches: the ones that the jobs write, and the ones that other systems deliver."""
+"""The dated CSV batches that the jobs write, and hand from stage to stage."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -13,22 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from notetriage.errors import MissingInputError
-from notetriage.functions import dates, records
-from notetriage.functions.arrays import unpack
+from notetriage.functions import dates
 from notetriage.session import concurrently, spread
-from notetriage.sources.csv_files import FOREIGN_FILE_OPTIONS, csv_writer, read_written_csv
+from notetriage.sources.csv_files import csv_writer, read_written_csv
 from notetriage.sources.files import SUCCESS_MARKER, Folder
 from notetriage.sources.schemas import BATCHES, NOTE_COLUMNS
 from notetriage.sources.tables import counting, empty_table
 
-# Delivered fields are read as text and typed afterwards, by the same rule as single records.
-DELIVERED_SCHEMA = ", ".join(f"{name} string" for name in (*NOTE_COLUMNS, "_unparsed"))
-DELIVERED_OPTIONS = {
-    **FOREIGN_FILE_OPTIONS,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_unparsed",
-}
-
 
 class BatchSource(Protocol):
     """Somewhere for the cleaning and classifying jobs to find their input."""
@@ -61,7 +51,7 @@ class BatchStore:
     def days(self, stage: str) -> list[date]:
         """The dates of the stage's complete batches, oldest first."""
         names = self.folder.holding(SUCCESS_MARKER, f"stage={stage}/batch_date=*")
-        return sorted(filter(None, (_valid_date(name.partition("=")[2]) for name in names)))
+        return sorted(filter(None, (dates.parse_day(name.partition("=")[2]) for name in names)))
 
     def newest(self, stage: str) -> date | None:
         return max(self.days(stage), default=None)
@@ -116,68 +106,9 @@ class BatchStore:
         return written
 
 
-class DropFolder:
-    """A folder into which another system delivers one CSV file per stage and day."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-
-    def files(self, stage: str) -> dict[date, str]:
-        """The stage's files by the date in their names. All other names are ignored."""
-        matches = (re.fullmatch(records.FILE_NAMES[stage], name) for name in self.folder.names())
-        dated = ((_valid_date(match[1].replace("_", "-")), match[0]) for match in matches if match)
-        return {day: self.folder / name for day, name in dated if day}
-
-    def newest(self, stage: str) -> date | None:
-        return max(self.files(stage), default=None)
-
-    def records(self, stage: str, day: date) -> DataFrame:
-        path = self.files(stage).get(day)
-        if path is None:
-            raise MissingInputError(f"{self.folder.path} holds no {stage} file for {day}")
-        fields = self.spark.read.options(**DELIVERED_OPTIONS).csv(path, DELIVERED_SCHEMA)
-        return type_delivered_fields(spread(fields))
-
-
-class RecordTable:
-    """Delivered files that were landed in a table, one ``(file_name, csv_record)`` per record."""
-
-    def __init__(self, table: DataFrame):
-        self.table = table
-
-    def newest(self, stage: str) -> date | None:
-        return self.table.agg(F.max(records.file_date(F.col("file_name"), stage))).first()[0]
-
-    def records(self, stage: str, day: date) -> DataFrame:
-        of_file = self.table.where(records.file_date(F.col("file_name"), stage) == dates.day(day))
-        return parse_records(spread(of_file).select("csv_record"))
-
-
-def parse_records(table: DataFrame) -> DataFrame:
-    """Replace ``csv_record`` by ``well_formed`` and the five note columns."""
-    others = [name for name in table.columns if name != "csv_record"]
-    return table.select(*others, unpack(records.parse_record(F.col("csv_record"))))
-
-
-def type_delivered_fields(fields: DataFrame) -> DataFrame:
-    """Replace the columns of ``DELIVERED_SCHEMA`` by ``well_formed`` and the five note columns."""
-    others = [name for name in fields.columns if name not in (*NOTE_COLUMNS, "_unparsed")]
-    written = [F.col(name) for name in records.TYPED_FIELDS]
-    has_form = F.col("_unparsed").isNull() & records.has_field_forms(written)
-    return fields.select(*others, unpack(records.typed_fields(written, F.col("text"), has_form)))
-
-
 def _batch_name(stage: str, day: date) -> str:
     return f"stage={stage}/batch_date={day.isoformat()}"
 
 
 def _marker(stage: str, day: date) -> str:
     return f"{_batch_name(stage, day)}/{SUCCESS_MARKER}"
-
-
-def _valid_date(text: str) -> date | None:
-    try:
-        return date.fromisoformat(text)
-    except ValueError:
-        return None

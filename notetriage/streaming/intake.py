@@ -15,6 +15,7 @@ from notetriage.operators.cleaning import Cleaner
 from notetriage.plans.stages import count_records
 from notetriage.session import spread
 from notetriage.settings import EXTRACT_KEYWORDS
+from notetriage.sources.deliveries import parse_records, records_from_lines
 from notetriage.sources.incremental import AppendTable, KeyedTable
 from notetriage.sources.scratch import materialize
 from notetriage.streaming.runtime import StreamJob, per_load
@@ -76,18 +77,20 @@ def daily_counts(notes: DataFrame, folder: str) -> StreamJob:
     return StreamJob(per_load(counts, store).outputMode("update"), folder, table.read)
 
 
-def clean_batches(records: DataFrame, cleaner: Cleaner, folder: str) -> StreamJob:
+def clean_batches(arrivals: DataFrame, cleaner: Cleaner, folder: str) -> StreamJob:
     """Clean every raw batch file once, under the date in its name.
 
-    ``records`` has ``file_name``, ``well_formed`` and the five note columns. Malformed records are
-    counted in the log and left out.
+    ``arrivals`` is a stream of ``(file_name, csv_record)``, or of the files' lines. Malformed
+    records are counted in the log and left out.
     """
     schema = f"{_DATED_NOTE}, parse_ok boolean"
-    table = AppendTable(records.sparkSession, f"{folder}/processed", schema, ["batch_date"])
+    table = AppendTable(arrivals.sparkSession, f"{folder}/processed", schema, ["batch_date"])
+    batch_date = file_date(F.col("file_name"), "new")
 
     def clean(load: DataFrame, number: int) -> None:
-        count_records(load, f"load {number}")
-        table.append(number, cleaner.clean_and_flag(spread(load).where("well_formed"), "text"))
+        written = spread(load) if "csv_record" in load.columns else records_from_lines(load)
+        records = parse_records(written).withColumn("batch_date", batch_date)
+        count_records(records, f"load {number}")
+        table.append(number, cleaner.clean_and_flag(records.where("well_formed"), "text"))
 
-    dated = records.withColumn("batch_date", file_date(F.col("file_name"), "new"))
-    return StreamJob(per_load(dated.dropna(subset="batch_date"), clean), folder, table.read)
+    return StreamJob(per_load(arrivals.where(batch_date.isNotNull()), clean), folder, table.read)

@@ -6,12 +6,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from notetriage.errors import MissingInputError
-from notetriage.sources.batches import DELIVERED_OPTIONS, DELIVERED_SCHEMA, type_delivered_fields
+from notetriage.sources.deliveries import read_lines
 from notetriage.sources.files import Folder
 from notetriage.sources.scratch import scratch_scope
 
@@ -60,14 +59,12 @@ def arriving_table(
     return reader.parquet(path if Folder(spark, path).is_folder() else f"{parent}/{{{name}}}")
 
 
-def arriving_csv_records(spark: SparkSession, path: str, files_per_load: int | None = None) -> DataFrame:
-    """The records of CSV files landing in a folder: ``file_name``, ``well_formed`` and the note."""
-    reader = _reader(spark, path, files_per_load).options(**DELIVERED_OPTIONS, pathGlobFilter="*.csv")
-    fields = reader.csv(path, DELIVERED_SCHEMA)
-    return type_delivered_fields(fields.select(F.col("_metadata.file_name"), "*"))
+def arriving_lines(spark: SparkSession, path: str, files_per_load: int | None = None) -> DataFrame:
+    """The lines of the CSV files that land in a folder. A load always holds whole files."""
+    return read_lines(_reader(spark, path, files_per_load).option("pathGlobFilter", "*.csv"), path)
 
 
-def _reader(spark: SparkSession, path: str, files_per_load: int | None):
+def _reader(spark: SparkSession, path: str, files_per_load: int | None) -> DataStreamReader:
     if not Folder(spark, path).exists():
         raise MissingInputError(f"There is nothing to watch at {path}")
     reader = spark.readStream

@@ -17,12 +17,17 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda once: body(once)), 0)
 
 
-def unpack(struct: Column) -> Column:
-    """A struct's fields as columns of a ``select``, computed exactly once per row.
+def computed_once(value: Column) -> Column:
+    """A column for a ``select`` that is computed exactly once per row.
 
     A later filter on a plain column is pushed down with a copy of the column's whole expression.
     The output of a generator is never copied.
     """
+    return F.explode(F.array(value))
+
+
+def unpack(struct: Column) -> Column:
+    """Like ``computed_once``, but with one column for each field of a struct."""
     return F.inline(F.array(struct))
 
 

@@ -27,3 +27,13 @@ def has_keyword(text: Column, keywords: Keywords) -> Column:
 def count_mentions(text: Column, keywords: Keywords) -> Column:
     """How many non-overlapping keyword occurrences the text holds."""
     return F.regexp_count(text, F.lit(keyword_pattern(keywords)))
+
+
+def mentions(text: Column, keywords: Keywords) -> Column:
+    """A short text in which exactly the same keywords are found as in the whole one.
+
+    It keeps the longest term at each place where one starts, with the character on either side.
+    """
+    terms = keywords.one_by_one()
+    excerpt = f"(?s)(?=(.{could_start(terms)}{any_of(terms)}.))"
+    return F.array_join(F.regexp_extract_all(F.concat(F.lit(" "), text, F.lit(" ")), F.lit(excerpt), 1), "0")

@@ -1,7 +1,8 @@
-"""Replacing words in a batch of texts, deciding once for each distinct word."""
+"""Counting and replacing the words of a batch of texts, with Python work only per distinct word."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping
 from itertools import groupby
 
@@ -27,6 +28,17 @@ def replace_words(texts: pa.Array, substitute: Substitute) -> pa.StructArray:
     return pa.StructArray.from_arrays([joined, counts], ["text", "n_replaced"])
 
 
+def count_words(texts: pa.Array) -> pa.RecordBatch:
+    """``(word, n_occurrences)`` for each distinct lower-cased run of letters."""
+    pieces, _ = _cut_at_word_edges(texts)
+    counts: Counter[str] = Counter()
+    for piece, n in zip(*(column.to_pylist() for column in pieces.value_counts().flatten())):
+        for word in filter(str.isalpha, _runs(piece)):
+            counts[word.lower()] += n
+    columns = [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())]
+    return pa.record_batch(columns, ["word", "n_occurrences"])
+
+
 def exact_matcher(replacements: Mapping[str, str]) -> Substitute:
     return replacements.get
 
@@ -34,6 +46,7 @@ def exact_matcher(replacements: Mapping[str, str]) -> Substitute:
 def one_edit_corrector(frequencies: Mapping[str, int], min_length: int) -> Substitute:
     """Maps an unknown word to the most frequent known word that is one edit away."""
     ranked = sorted(frequencies, key=lambda word: (-frequencies[word], word))
+    longest = max(map(len, ranked), default=0)
     best_with_shape: dict[str, int] = {}
     for rank, word in enumerate(ranked):
         best_with_shape[word] = rank
@@ -51,7 +64,6 @@ def one_edit_corrector(frequencies: Mapping[str, int], min_length: int) -> Subst
         ranks = [best_with_shape[shape] for shape in shapes if shape in best_with_shape]
         return ranked[min(ranks)] if ranks else None
 
-    longest = max(map(len, ranked), default=0)
     return correct
 
 
@@ -72,12 +84,15 @@ def _cut_at_word_edges(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(edges, starts)
 
 
+def _runs(piece: str) -> list[str]:
+    """A piece cut exactly into letters and other characters."""
+    return [piece] if piece.isascii() else ["".join(run) for _, run in groupby(piece, str.isalpha)]
+
+
 def _rewrite(piece: str, substitute: Substitute) -> tuple[str, int]:
-    if piece.isalpha():
-        replacement = substitute(piece.lower())
-        return (piece, 0) if replacement is None else (replacement, 1)
-    if piece.isascii():
-        return piece, 0
-    runs = ("".join(run) for _, run in groupby(piece, str.isalpha))
-    parts = [_rewrite(run, substitute) if run.isalpha() else (run, 0) for run in runs]
-    return "".join(text for text, _ in parts), sum(n for _, n in parts)
+    text, n_replaced = "", 0
+    for run in _runs(piece):
+        replacement = substitute(run.lower()) if run.isalpha() else None
+        text += run if replacement is None else replacement
+        n_replaced += replacement is not None
+    return text, n_replaced

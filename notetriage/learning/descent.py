@@ -13,9 +13,8 @@ import numpy as np
 
 from notetriage.errors import TrainingError
 
-HISTORY = 10
-BASIS_SIZE = 2 * HISTORY + 1
-GRADIENT = BASIS_SIZE - 1
+# The basis starts with the gradient. Each remembered move follows, with its change of gradient.
+GRADIENT = 0
 
 # The objective curves by at least 1 and notes have unit length, so the length of the gradient
 # limits how far any margin can be from its optimum.
@@ -27,13 +26,14 @@ _MAX_PASSES = 2_000
 class Descent:
     """Proposes ``step``, the basis weights of the next move, until ``done``."""
 
-    def __init__(self):
-        self.step = np.zeros(BASIS_SIZE)
+    def __init__(self, history: int):
+        self.basis_size = 2 * history + 1
+        self.step = np.zeros(1)
         self.done = False
         self._objective = math.inf
-        self._products = np.zeros((BASIS_SIZE, BASIS_SIZE))
+        self._products = np.zeros((1, 1))
         self._remembered: list[int] = []
-        self._free = list(range(HISTORY))
+        self._free = list(range(1, self.basis_size, 2))
         self._tolerance: float | None = None
         self._passes = 0
 
@@ -41,7 +41,12 @@ class Descent:
     def slots(self) -> list[int]:
         """Where in the basis an accepted move, its change of gradient and the new gradient go."""
         slot = (self._free or self._remembered)[0]
-        return [slot, HISTORY + slot, GRADIENT]
+        return [slot, slot + 1, GRADIENT]
+
+    @property
+    def n_used(self) -> int:
+        """How many of the leading basis vectors are in use once ``slots`` are filled."""
+        return max(len(self.step), max(self.slots) + 1)
 
     def accepts(self, objective: float) -> bool:
         """Judge the objective at the end of ``step``. If it fell too little, shorten the step."""
@@ -58,12 +63,13 @@ class Descent:
         return False
 
     def advance(self, products: np.ndarray) -> None:
-        """Plan the next step, given the dot products of the three new vectors with the basis."""
+        """Plan the next step, given the dot products of the three new vectors with those in use."""
         slots = self.slots
+        self._products = np.pad(self._products, (0, self.n_used - len(self._products)))
         self._products[slots, :] = products
         self._products[:, slots] = products.T
         slot = (self._free or self._remembered).pop(0)
-        curves_upward = self._products[slot, HISTORY + slot] > 0
+        curves_upward = self._products[slot, slot + 1] > 0
         (self._remembered if curves_upward else self._free).append(slot)
 
         steepness = math.sqrt(self._products[GRADIENT, GRADIENT])
@@ -75,8 +81,8 @@ class Descent:
 
     def _quasi_newton_step(self, steepness: float) -> np.ndarray:
         products = self._products
-        pairs = [(slot, HISTORY + slot) for slot in self._remembered]
-        step = np.zeros(BASIS_SIZE)
+        pairs = [(slot, slot + 1) for slot in self._remembered]
+        step = np.zeros(len(products))
         step[GRADIENT] = -1.0
         if not pairs:
             return step / max(1.0, steepness)

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notetriage.functions.weights import probability
-from notetriage.learning.descent import BASIS_SIZE, GRADIENT, Descent
+from notetriage.learning.descent import GRADIENT, Descent
 from notetriage.learning.objective import Objective, log_loss
 from notetriage.learning.vectors import Vectors
 from notetriage.sources.scratch import ScratchTable
 
-_BASIS = [f"basis_{slot}" for slot in range(BASIS_SIZE)]
+_HISTORY = 10
+_BASIS = [f"basis_{slot}" for slot in range(2 * _HISTORY + 1)]
 
 
 def fit_sharded(training: Vectors, objective: Objective) -> tuple[float, DataFrame]:
@@ -35,11 +36,11 @@ def fit_sharded(training: Vectors, objective: Objective) -> tuple[float, DataFra
     state = ScratchTable(
         features.withColumns({"coefficient": start, **dict.fromkeys(_BASIS, F.lit(0.0))})
     )
-    descent = Descent()
+    descent = Descent(_HISTORY)
     while not descent.done:
         value, trial = _try_step(examples, state.rows, descent, objective, is_intercept)
         if descent.accepts(value):
-            descent.advance(np.reshape(trial.totals["products"], (-1, BASIS_SIZE)))
+            descent.advance(np.reshape(trial.totals["products"], (-1, descent.n_used)))
             state, trial = trial, state
         trial.drop()
     intercept = state.rows.where(is_intercept).first()["coefficient"] * constant
@@ -83,7 +84,7 @@ def _try_step(
     gradient = F.zeroifnull("slope") + penalised
     renewed = [_BASIS[slot] for slot in descent.slots]
     news = dict(zip(renewed, [F.col("move"), gradient - F.col(_BASIS[GRADIENT]), gradient]))
-    products = ", ".join(f"sum({new} * {other})" for new in renewed for other in _BASIS)
+    products = ", ".join(f"sum({new} * {other})" for new in renewed for other in _BASIS[: descent.n_used])
     trial = ScratchTable(
         moved.join(slopes, "feature", "left").withColumns(news).drop("move", "slope"),
         penalty=F.sum(penalised * penalised) / 2,

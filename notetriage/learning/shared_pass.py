@@ -15,10 +15,11 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 
 from notetriage.kernels import gradients
-from notetriage.learning.descent import BASIS_SIZE, GRADIENT, Descent
+from notetriage.learning.descent import GRADIENT, Descent
 from notetriage.learning.objective import Objective
 from notetriage.learning.vectors import Vectors
 
+_HISTORY = 24
 _MAX_SUMS_PER_REDUCER = 16
 
 
@@ -62,8 +63,8 @@ class _Fit:
         self.c = objective.setting.c
         costs = self.c * np.array(objective.class_weights)
         self.description = (objective.constant_feature, costs, trial.held_out_fold)
-        self.descent = Descent()
-        self.basis = np.zeros((BASIS_SIZE, width + 1))
+        self.descent = Descent(_HISTORY)
+        self.basis = np.zeros((self.descent.basis_size, width + 1))
         self.point = np.zeros(width + 1)
         self.point[-1] = objective.base_log_odds / objective.constant_feature
         self.candidate = self.point
@@ -79,9 +80,10 @@ class _Fit:
             self.basis[self.descent.slots] = news
             self.point = self.candidate
             self.outcome = Outcome(float(cost / self.c), norm, int(hits))
-            self.descent.advance(np.einsum("nf,bf->nb", news, self.basis))
+            self.descent.advance(np.einsum("nf,bf->nb", news, self.basis[: self.descent.n_used]))
         # Unlike "@", einsum starts no BLAS threads, which would spin idle through every pass.
-        self.candidate = self.point + np.einsum("b,bf->f", self.descent.step, self.basis)
+        step = self.descent.step
+        self.candidate = self.point + np.einsum("b,bf->f", step, self.basis[: len(step)])
 
 
 def _one_pass(packed: RDD, fits: list[_Fit]) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from notetriage.functions.arrays import unpack
 from notetriage.functions.words import WORD, deletion_variants, splice, words
-from notetriage.kernels.words import Substitute, exact_matcher, one_edit_corrector, replace_words
+from notetriage.kernels.words import Substitute, count_words, exact_matcher, one_edit_corrector, replace_words
 from notetriage.operators.dictionaries import (
     MAX_BROADCAST_WORDS,
     as_mapping,
@@ -122,8 +122,10 @@ class Speller(_WordReplacer):
 
 def word_counts(notes: DataFrame) -> DataFrame:
     """How often each lower-cased word occurs in the notes' ``text``."""
-    found = notes.select(F.explode(words(F.col("text"))).alias("word"))
-    return found.groupBy(F.lower("word").alias("word")).agg(F.count("*").alias("n_occurrences"))
+    per_batch = notes.select("text").mapInArrow(
+        lambda batches: (count_words(batch["text"]) for batch in batches), "word string, n_occurrences long"
+    )
+    return per_batch.groupBy("word").agg(F.sum("n_occurrences").alias("n_occurrences"))
 
 
 def unknown_words(found: DataFrame, lexicon: DataFrame) -> DataFrame:

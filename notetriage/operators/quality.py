@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from notetriage.functions import dates
-from notetriage.functions.keywords import count_mentions, has_keyword
+from notetriage.functions.arrays import computed_once
+from notetriage.functions.keywords import count_mentions, has_keyword, mentions
 from notetriage.functions.records import FILE_NAMES, file_date
 from notetriage.operators.selection import known_ids, with_batch_date, with_keywords
 from notetriage.settings import EXTRACT_KEYWORDS, Keywords
@@ -69,10 +70,11 @@ def stage_counts(notes: DataFrame, registry: DataFrame) -> DataFrame:
 def keyword_hit_counts(notes: DataFrame, keywords: Keywords = EXTRACT_KEYWORDS) -> DataFrame:
     """Per keyword: the notes and patients that it finds, and the notes that only it finds."""
     rules = keywords.one_by_one()
-    found = (F.when(has_keyword(F.col("text"), rule), term) for term, rule in rules.items())
+    found = (F.when(has_keyword(F.col("excerpts"), rule), term) for term, rule in rules.items())
     hits = (
         with_keywords(notes, keywords)
-        .select("pt_id", F.explode(F.array(F.array_compact(F.array(*found)))).alias("found"))
+        .select("pt_id", computed_once(mentions(F.col("text"), keywords)).alias("excerpts"))
+        .select("pt_id", computed_once(F.array_compact(F.array(*found))).alias("found"))
         .select("pt_id", F.size("found").alias("n_found"), F.explode("found").alias("keyword"))
     )
     every_keyword = notes.sparkSession.range(1).select(F.explode(F.lit(list(rules))).alias("keyword"))

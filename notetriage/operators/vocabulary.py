@@ -96,13 +96,7 @@ def tfidf_weights(counts: DataFrame, vocabulary: Vocabulary, key: str) -> DataFr
     """``(key, term, weight)``, with each document scaled to unit length over its known terms."""
     idf = materialize(vocabulary.terms.select("term", "idf"))
     raw = F.col("term_count") * F.col("idf")
-    # Summing in a fixed order gives equal texts equal weights, to the last bit.
-    whole_document = (
-        Window.partitionBy(key)
-        .orderBy(raw)
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    length = F.sqrt(F.sum(raw * raw).over(whole_document))
+    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
     return counts.join(idf, "term").select(key, "term", (raw / length).alias("weight"))
 
 

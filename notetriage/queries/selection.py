@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notetriage.operators import quality, selection
+from notetriage.session import spread
 from notetriage.sources.tables import read_table
 from notetriage.sources.warehouse import Warehouse
 
@@ -40,7 +41,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each extract keyword finds, and what would be lost without it."""
-    return quality.keyword_hit_counts(Warehouse(spark, data_dir)["clinical_notes"])
+    return quality.keyword_hit_counts(spread(Warehouse(spark, data_dir)["clinical_notes"]))
 
 
 def missed_rt_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

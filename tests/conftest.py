@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 from collections.abc import Callable, Iterator
 
@@ -24,7 +25,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
     }
-    session = build_session("local[4]", settings)
+    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

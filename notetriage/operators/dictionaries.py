@@ -21,10 +21,17 @@ MAX_BROADCAST_TERMS = 1_000_000
 
 def fetch_if_small(table: DataFrame, max_rows: int) -> pa.Table | None:
     """All the rows of a table, or None if it has more than ``max_rows``."""
-    rows = table.limit(max_rows + 1).toArrow()
+    # One task stops at the limit. Many tasks would each send that many rows to a shuffle.
+    rows = table.coalesce(1).limit(max_rows + 1).toArrow()
     return rows.combine_chunks() if rows.num_rows <= max_rows else None
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int) -> DataFrame:
+    """A join side that is broadcast if it proves to have at most ``max_rows`` rows."""
+    rows = fetch_if_small(table, max_rows)
+    return table if rows is None else F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+
+
 def as_mapping(pairs: pa.Table) -> dict:
     """A fetched table of two columns as a dict from the first to the second."""
     keys, values = pairs.columns

@@ -14,8 +14,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from notetriage.operators.dictionaries import broadcast_if_small
 from notetriage.sources.scratch import materialize
 
+_MAX_BROADCAST_OFFSETS = 500_000
+
 
 def with_position(
     frame: DataFrame, order: Sequence[str | Column], by: Sequence[str] = ()
@@ -41,7 +44,7 @@ def with_position(
             F.sum("_rows").over(group).alias("group_size"),
         )
     )
-    return sliced.join(offsets, ["_group", "_slice"], "left").select(
+    return sliced.join(broadcast_if_small(offsets, _MAX_BROADCAST_OFFSETS), ["_group", "_slice"]).select(
         *frame.columns, (F.col("_row") + F.col("_offset")).alias("position"), "group_size"
     )
 

@@ -4,35 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from notetriage.functions import dates
 from notetriage.functions.arrays import computed_once
 from notetriage.functions.keywords import count_mentions, has_keyword, mentions
 from notetriage.functions.records import FILE_NAMES, file_date
+from notetriage.functions.sentences import join_matching, sentences
+from notetriage.operators.lexicon import Rewriter
 from notetriage.operators.selection import known_ids, with_batch_date, with_keywords
 from notetriage.settings import EXTRACT_KEYWORDS, Keywords
 
 
 def column_profile(table: DataFrame) -> DataFrame:
     """One row per column with its type and missing values, from a single pass over the table."""
+    return table.agg(profile_of(table.schema).alias("columns")).select(F.inline("columns"))
+
+
+def profile_of(schema: StructType) -> Column:
+    """The rows of ``column_profile`` as one aggregate, which a job can observe while it writes."""
 
     def describe(field: StructField) -> Column:
         column = F.col("`{}`".format(field.name.replace("`", "``")))
         missing = column.isNull()
         if isinstance(field.dataType, (FloatType, DoubleType)):
             missing = missing | F.isnan(column)
+        n_rows, n_null = F.count("*"), F.count_if(missing)
+        # In whole hundredths of a percent, so that an exact half always goes up.
+        hundredths = F.floor(F.try_divide(20_000 * n_null + n_rows, 2 * n_rows))
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count_if(missing).alias("n_null"),
+            n_rows.alias("n_rows"),
+            n_null.alias("n_null"),
+            (hundredths / 100).alias("null_pct"),
         )
 
-    columns = table.agg(F.array(*map(describe, table.schema)).alias("columns"))
-    # In whole hundredths of a percent, so that an exact half always goes up.
-    hundredths = F.expr("(20000 * n_null + n_rows) div nullif(2 * n_rows, 0)")
-    return columns.select(F.inline("columns")).withColumn("null_pct", hundredths / 100)
+    return F.array(*map(describe, schema))
 
 
 def stage_counts(notes: DataFrame, registry: DataFrame) -> DataFrame:
@@ -97,6 +105,16 @@ def missed_mentions(notes: DataFrame, keywords: Keywords = EXTRACT_KEYWORDS) ->
     return missed.withColumn("n_mentions", count_mentions(text, as_words))
 
 
+def misspelled_mentions(notes: DataFrame, speller: Rewriter) -> DataFrame:
+    """The notes that the extract misses but would find after spelling correction.
+
+    ``evidence`` holds their corrected sentences with a keyword.
+    """
+    corrected = speller.rewrite(notes.where(~has_keyword(F.col("text"), EXTRACT_KEYWORDS)), count_as="_n")
+    evidence = join_matching(sentences(F.col("text")), EXTRACT_KEYWORDS)
+    return with_keywords(corrected.where(F.col("_n") > 0)).withColumn("evidence", evidence).drop("text", "_n")
+
+
 def late_documents(notes: DataFrame, registry: DataFrame) -> DataFrame:
     """The keyword documents that first arrived after the day of the run that looks for them."""
     arrivals = (

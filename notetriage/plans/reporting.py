@@ -17,8 +17,13 @@ def report_count(what: str, n_rows: int) -> int:
 
 def report_table(title: str, summary: DataFrame) -> list[Row]:
     """Log and return a summary that has a few rows whatever the size of the data."""
-    rows = summary.collect()
-    cells = [summary.columns, *([_cell(value) for value in row] for row in rows)]
+    return report_rows(title, summary.collect())
+
+
+def report_rows(title: str, rows: list[Row]) -> list[Row]:
+    """Log rows as an aligned table, and return them."""
+    header = list(rows[0].asDict()) if rows else []
+    cells = [header, *([_cell(value) for value in row] for row in rows)]
     widths = [max(map(len, column)) for column in zip(*cells)]
     lines = ("  ".join(cell.ljust(width) for cell, width in zip(line, widths)) for line in cells)
     log.info("%s\n%s", title, "\n".join(f"  {line.rstrip()}" for line in lines))

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from notetriage.errors import (
@@ -17,9 +17,9 @@ from notetriage.errors import (
 )
 from notetriage.operators import selection
 from notetriage.operators.cleaning import Cleaner
-from notetriage.operators.quality import column_profile
+from notetriage.operators.quality import profile_of
 from notetriage.operators.scoring import Scorer
-from notetriage.plans.reporting import log, report_count, report_table
+from notetriage.plans.reporting import log, report_count, report_rows
 from notetriage.session import concurrently
 from notetriage.settings import EXTRACT_KEYWORDS, Keywords
 from notetriage.sources.batches import BatchSource, BatchStore
@@ -88,10 +88,11 @@ def clean_batch(
     strict: bool = False,
 ) -> BatchReport:
     """Clean the new batch of ``day``, by default the newest, into that day's processed batch."""
-    notes, found = _open_batch(source, "new", day, strict)
-    written = store.write("processed", found.batch_date, cleaner.clean_and_flag(notes, "text"))
-    report_count(f"Notes cleaned for {found.batch_date}", written)
-    return found
+    day, records = _open_batch(source, "new", day, strict)
+    tally = RecordTally(records)
+    written = store.write("processed", day, cleaner.clean_and_flag(tally.notes, "text"))
+    report_count(f"Notes cleaned for {day}", written)
+    return BatchReport(day, written, tally.report_malformed(f"the new batch of {day}"))
 
 
 def classify_batch(
@@ -102,37 +103,38 @@ def classify_batch(
     strict: bool = False,
 ) -> BatchReport:
     """Label the processed batch of ``day``, by default the newest, and write it for review."""
-    notes, found = _open_batch(source, "processed", day, strict)
-    if not found.n_rows:
-        raise EmptyBatchError(f"The processed batch of {found.batch_date} holds no records")
-    written, _ = concurrently(
-        store.spark,
-        [
-            lambda: store.write("classified", found.batch_date, scorer.score(notes, "text")),
-            lambda: report_table("Columns of the processed batch", column_profile(notes)),
-        ],
-    )
-    report_count(f"Notes classified for {found.batch_date}", written)
-    return found
-
-
-def count_records(records: DataFrame, name: str, strict: bool = False) -> tuple[int, int]:
-    """The numbers of well-formed and malformed records. The latter warn, or fail if ``strict``."""
-    well_formed = F.col("well_formed")
-    n_rows, n_malformed = records.agg(F.count_if(well_formed), F.count_if(~well_formed)).first()
-    if n_malformed and strict:
-        raise MalformedRecordsError(f"Malformed records in {name}: {n_malformed}")
-    if n_malformed:
-        log.warning("Malformed records left out of %s: %d", name, n_malformed)
-    return n_rows, n_malformed
-
-
-def _open_batch(
-    source: BatchSource, stage: str, day: date | None, strict: bool
-) -> tuple[DataFrame, BatchReport]:
+    day, records = _open_batch(source, "processed", day, strict)
+    if records.where("well_formed").isEmpty():
+        raise EmptyBatchError(f"The processed batch of {day} holds no well-formed record")
+    tally, profile = RecordTally(records), Observation()
+    notes = tally.notes.observe(profile, profile_of(tally.notes.schema).alias("columns"))
+    written = store.write("classified", day, scorer.score(notes, "text"))
+    report_rows("Columns of the processed batch", profile.get["columns"])
+    report_count(f"Notes classified for {day}", written)
+    return BatchReport(day, written, tally.report_malformed(f"the processed batch of {day}"))
+
+
+class RecordTally:
+    """Gives the well-formed records as ``notes``, and counts the others while those are written."""
+
+    def __init__(self, records: DataFrame):
+        self._seen = Observation()
+        counted = records.observe(self._seen, F.count_if(~F.col("well_formed")).alias("malformed"))
+        self.notes = counted.where("well_formed").drop("well_formed")
+
+    def report_malformed(self, name: str) -> int:
+        """Warn about the malformed records. This waits until ``notes`` has been read."""
+        n_malformed = self._seen.get["malformed"]
+        if n_malformed:
+            log.warning("Malformed records left out of %s: %d", name, n_malformed)
+        return n_malformed
+
+
+def _open_batch(source: BatchSource, stage: str, day: date | None, strict: bool) -> tuple[date, DataFrame]:
     day = day or source.newest(stage)
     if day is None:
         raise MissingInputError(f"There is no {stage} batch to read")
     records = source.records(stage, day)
-    counts = count_records(records, f"the {stage} batch of {day}", strict)
-    return records.where("well_formed").drop("well_formed"), BatchReport(day, *counts)
+    if strict and (n_malformed := records.where("NOT well_formed").count()):
+        raise MalformedRecordsError(f"Malformed records in the {stage} batch of {day}: {n_malformed}")
+    return day, records

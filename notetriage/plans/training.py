@@ -100,7 +100,7 @@ def train_and_evaluate(
             lambda: save_model(model, model_path),
         ],
     )
-    log.info("Saved %d terms (min_df %d, max_terms %s) to %s", features.n_terms, min_df, max_terms, model_path)
+    log.info("Saved a model of %d terms (min_df %d, max_terms %s)", features.n_terms, min_df, max_terms)
     return TrainingReport(scores, best, fitted.predictions, *metrics, top_features)
 
 

@@ -39,6 +39,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(_scored_examples(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, in ten bands, whether predicted probabilities match the share of treated examples."""
+    return evaluation.calibration(_scored_examples(spark, data_dir))
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how well each saved model ranks treated above untreated examples."""
     tables = Warehouse(spark, data_dir)
@@ -63,6 +68,11 @@ def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.agreement(tables.classifier().classify(reviewed), "department")
 
 
+def peer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often people agree with each other, the yardstick for the model's agreement."""
+    return evaluation.peer_agreement(with_usable_label(Warehouse(spark, data_dir)["review_decisions"]))
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     classifier = Classifier.as_trained(tables.scorer())

@@ -44,6 +44,11 @@ FROM (SELECT pct::INT AS threshold_pct, label, 1 / (1 + exp(-margin)) > pct / 10
       FROM range(5, 100, 5) AS thresholds(pct) LEFT JOIN {_EXAMPLES} ON true)
 GROUP BY threshold_pct"""
 
+CALIBRATION_SQL = f"""
+SELECT least(floor(likelihood * 10), 9)::INT AS band, count(*) AS n_examples,
+       avg(likelihood) AS mean_probability, avg(label) AS treated_share
+FROM (SELECT label, 1 / (1 + exp(-margin)) AS likelihood FROM {_EXAMPLES}) GROUP BY band"""
+
 ROC_AUC_SQL = f"""
 WITH levels AS MATERIALIZED (
     SELECT model_name, label, round(margin, 9) AS level
@@ -71,3 +76,14 @@ SELECT department, count(*) AS n_documents,
        count(*) FILTER (predicted_label < verdict) AS n_reviewer_only,
        avg((predicted_label = verdict)::INT) AS agreement
 FROM ({sql.scored(sql.cleaned_for_serving(sql.REVIEWED_ROWS))}) GROUP BY department"""
+
+PEER_AGREEMENT_SQL = """
+WITH opinions AS (
+    FROM review_decisions WHERE label IN (0, 1) AND reviewer_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY doc_id, reviewer_id
+                               ORDER BY reviewed_at DESC, review_id DESC) = 1)
+SELECT own.reviewer_id, count(DISTINCT own.doc_id) AS n_documents, count(other.label) AS n_comparisons,
+       avg((own.label = other.label)::INT) AS agreement
+FROM opinions AS own
+LEFT JOIN opinions AS other ON own.doc_id = other.doc_id AND own.reviewer_id <> other.reviewer_id
+GROUP BY own.reviewer_id"""

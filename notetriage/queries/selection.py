@@ -50,6 +50,13 @@ def missed_rt_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return missed.select("pt_id", "doc_id", "revision_date", "n_mentions")
 
 
+def misspelled_keyword_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the notes that escape the extract only because their keyword is misspelled."""
+    tables = Warehouse(spark, data_dir)
+    missed = quality.misspelled_mentions(spread(tables["clinical_notes"]), tables.speller())
+    return missed.select("pt_id", "doc_id", "revision_date", "evidence")
+
+
 def late_note_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keyword documents that arrived after the only run that could extract them."""
     tables = Warehouse(spark, data_dir)

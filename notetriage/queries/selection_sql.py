@@ -1,6 +1,6 @@
 """DuckDB statements for the archive searches and audits."""
 
-from notetriage.queries.shared_sql import IS_KEYWORD_NOTE, IS_UNKNOWN, KEYWORD_ROWS
+from notetriage.queries.shared_sql import IS_KEYWORD_NOTE, IS_UNKNOWN, KEYWORD_ROWS, SENTENCES, spell_checked
 
 KEYWORD_NOTES_SQL = f"SELECT pt_id, doc_id, doc_date, revision_date, text {KEYWORD_ROWS}"
 
@@ -51,6 +51,13 @@ SELECT pt_id, doc_id, revision_date,
                        lambda word: word = 'rt'))::INT AS n_mentions
 FROM clinical_notes WHERE n_mentions > 0 AND NOT {IS_KEYWORD_NOTE}"""
 
+MISSPELLED_MENTIONS_SQL = f"""
+SELECT pt_id, doc_id, revision_date,
+       array_to_string(list_filter(pieces, lambda text: {IS_KEYWORD_NOTE}), ' ') AS evidence
+FROM (SELECT * EXCLUDE (text), {SENTENCES} AS pieces
+      FROM ({spell_checked(f"FROM clinical_notes WHERE NOT {IS_KEYWORD_NOTE}")})
+      WHERE {IS_KEYWORD_NOTE})"""
+
 LATE_DOCUMENTS_SQL = f"""
 SELECT doc_id, run_date, first_loaded_at, (first_loaded_at::DATE - run_date)::INT AS days_late,
        NOT ({IS_UNKNOWN}) AS is_known

@@ -32,7 +32,7 @@ class DropFolder:
 
     def files(self, stage: str) -> dict[date, str]:
         """The stage's files by the date in their names. All other names are ignored."""
-        matches = filter(None, (re.fullmatch(records.FILE_NAMES[stage], name) for name in self.folder.names()))
+        matches = filter(None, map(re.compile(records.FILE_NAMES[stage]).fullmatch, self.folder.names()))
         dated = ((dates.parse_day(match[1].replace("_", "-")), match[0]) for match in matches)
         return {day: self.folder / name for day, name in dated if day}
 
@@ -92,12 +92,12 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     )
     is_open, opened_at = F.col("last_quote.opens"), F.col("last_quote.place")
     closes = records.closes_text(line) & ~records.opens_text(line)
-    closed = placed.where(is_open & closes).select("file_name", opened_at.alias("start"), F.lit(True).alias("closed"))
+    closed = placed.where(is_open & closes).select("file_name", opened_at.alias("start"))
     continues = is_open & (closes | ~records.has_unpaired_quote(line))
     in_order = F.sort_array(F.collect_list(F.struct(place, line)))["line"]
     return (
         placed.withColumn("start", F.when(continues, opened_at).otherwise(place))
-        .join(closed, ["file_name", "start"], "left")
+        .join(closed.withColumn("closed", F.lit(True)), ["file_name", "start"], "left")
         .groupBy("file_name", F.when(F.col("closed"), F.col("start")).otherwise(place))
         .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("csv_record"))
         .where(~records.is_header_or_blank(F.col("csv_record")))

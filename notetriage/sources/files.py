@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -10,14 +11,19 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
+@lru_cache(maxsize=4)
+def _hadoop(spark: SparkSession) -> tuple:
+    """Hadoop's path class and the session's settings for it. PySpark has no file API of its own."""
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. It only ever handles names and markers."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._hadoop_path, settings = _hadoop(spark)
         self._fs = self._hadoop_path(self.path).getFileSystem(settings)
 
     def __truediv__(self, name: str) -> str:

@@ -12,7 +12,7 @@ from notetriage.functions.keywords import has_keyword
 from notetriage.functions.records import file_date
 from notetriage.operators import selection
 from notetriage.operators.cleaning import Cleaner
-from notetriage.plans.stages import count_records
+from notetriage.plans.stages import RecordTally
 from notetriage.session import spread
 from notetriage.settings import EXTRACT_KEYWORDS
 from notetriage.sources.deliveries import parse_records, records_from_lines
@@ -88,9 +88,11 @@ def clean_batches(arrivals: DataFrame, cleaner: Cleaner, folder: str) -> StreamJ
     batch_date = file_date(F.col("file_name"), "new")
 
     def clean(load: DataFrame, number: int) -> None:
+        if table.has(number):
+            return
         written = spread(load) if "csv_record" in load.columns else records_from_lines(load)
-        records = parse_records(written).withColumn("batch_date", batch_date)
-        count_records(records, f"load {number}")
-        table.append(number, cleaner.clean_and_flag(records.where("well_formed"), "text"))
+        tally = RecordTally(parse_records(written).withColumn("batch_date", batch_date))
+        table.append(number, cleaner.clean_and_flag(tally.notes, "text"))
+        tally.report_malformed(f"load {number}")
 
     return StreamJob(per_load(arrivals.where(batch_date.isNotNull()), clean), folder, table.read)

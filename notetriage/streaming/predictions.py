@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notetriage.operators import patients, selection
@@ -81,10 +81,11 @@ def review_feedback(
         is_note = F.col("review_id").isNull()
         predicted.append(number, classifier.classify(spread(load).where(is_note)))
         decided.append(number, load.where(~is_note))
-        found = _pairs(predicted.read(lambda n: n == number), decided.read())
+        new_predictions, new_decisions = (table.read(lambda n: n == number) for table in (predicted, decided))
+        found = _pairs(new_predictions, _near(decided.read(), "reviewed_at", new_predictions, "loaded_at"))
         if number:
-            earlier = predicted.read(lambda n: n < number)
-            found = found.unionByName(_pairs(earlier, decided.read(lambda n: n == number)))
+            earlier = _near(predicted.read(lambda n: n < number), "loaded_at", new_decisions, "reviewed_at")
+            found = found.unionByName(_pairs(earlier, new_decisions))
         pairs.append(number, found)
 
     both = (
@@ -95,7 +96,22 @@ def review_feedback(
     return StreamJob(per_load(both, pair_up), folder, pairs.read)
 
 
+def _near(history: DataFrame, time: str, arrivals: DataFrame, arrival_time: str) -> DataFrame:
+    """The part of a history that new rows can match, as a range by which the scan skips files."""
+    span = arrivals.agg(F.min(arrival_time).cast("string"), F.max(arrival_time).cast("string")).first()
+    first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span)
+    return history.where(F.col(time).between(first - FEEDBACK_WINDOW, last + FEEDBACK_WINDOW))
+
+
 def _pairs(predictions: DataFrame, decisions: DataFrame) -> DataFrame:
-    in_time = F.col("reviewed_at").between(F.col("loaded_at"), F.col("loaded_at") + FEEDBACK_WINDOW)
-    paired = predictions.join(decisions, "doc_id").where(in_time)
-    return paired.withColumn("agrees", F.col("predicted_label") == F.col("label"))
+    """Joins on the calendar week as well, so that a long-lived document only meets its own period."""
+    loaded_at, reviewed_at = F.col("loaded_at"), F.col("reviewed_at")
+    deadline = loaded_at + FEEDBACK_WINDOW
+    open_weeks = predictions.withColumn("week", F.explode(F.sequence(_week(loaded_at), _week(deadline))))
+    paired = open_weeks.join(decisions.withColumn("week", _week(reviewed_at)), ["doc_id", "week"])
+    in_time = paired.where(reviewed_at.between(loaded_at, deadline))
+    return in_time.withColumn("agrees", F.col("predicted_label") == F.col("label"))
+
+
+def _week(moment: Column) -> Column:
+    return F.floor(F.unix_date(moment.cast("date")) / 7)

@@ -34,13 +34,32 @@ SENTENCES = [
 GAPS = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\u2003 ", "\u2028", "\x1c", "\x85", ""]
 ODD_TEXTS = [None, "", " \n", "RT", " rt ", '""', "radiation " * 4_000, "x" * 30_000 + " radiation"]
 
-LEXICON = {"radiation": 9, "radiator": 9, "hears": 4, "heard": 4, "cafe": 2, "fine": 7, "finish": 1, "tumör": 3}
+LEXICON = {
+    "radiation": 9,
+    "radiator": 9,
+    "hears": 4,
+    "heard": 4,
+    "cafe": 2,
+    "fine": 7,
+    "finish": 1,
+    "tumör": 3,
+}
 ABBREVIATIONS = {"rt": "radiation therapy", "sbrt": "stereotactic body RT", "pt": "patient", "bp": "B/P $1\\"}
 STOP_WORDS = ["a", "an", "the", "in", "for", "had", "has", "no", "not", "by", "did", "can"]
+CURRENT_TERMS = {
+    "radiation": 0.3,
+    "pelvic radiation": 2.5,
+    "denies": -2.5,
+    "radiosurgery": 1.9,
+    "radiation therapy": 0.8,
+    "< num >": 0.3,
+    "no rash no rash": -1.0,
+    "n't finish": -0.3,
+    "finished pelvic radiation < num": 1.1,
+    "never written": 0.7,
+}
 MODELS = {
-    "current": (-0.4, {"radiation": 0.3, "pelvic radiation": 2.5, "denies": -2.5, "radiosurgery": 1.9,
-                       "radiation therapy": 0.8, "< num >": 0.3, "no rash no rash": -1.0, "n't finish": -0.3,
-                       "finished pelvic radiation < num": 1.1, "never written": 0.7}),
+    "current": (-0.4, CURRENT_TERMS),
     "previous": (0.1, {"radiation": -0.6, "therapy": 0.9, "uncle": -2.0, "tumor": 0.2}),
 }
 
@@ -119,12 +138,12 @@ def warehouse_rows() -> dict[str, list[tuple]]:
         text = (note_text(dice) or "").replace('"', '""')
         return f'{key(20) or ""},{key(90) or ""},{moment()},,"{text}"'
 
-    departments = ["surgery", "Surgery", "", None]
-    notes = [
-        (key(90), key(20), maybe(moment()), maybe(moment()), note_text(dice), "consult", dice.choice(departments), moment())
-        for _ in range(240)
-    ]
-    decisions = [(n, key(90) or 1, maybe(7), moment(), label()) for n in range(70)]
+    def note() -> tuple:
+        version = (key(90), key(20), maybe(moment()), maybe(moment()), note_text(dice))
+        return (*version, "consult", dice.choice(["surgery", "Surgery", "", None]), moment())
+
+    notes = [note() for _ in range(240)]
+    decisions = [(n, key(90) or 1, maybe(n % 4), moment(), label()) for n in range(70)]
     records = [*DAMAGED_RECORDS, *SOUND_RECORDS]
     files = [(name, line) for name in FILE_NAMES for line in records + [record() for _ in range(12)]]
     return {

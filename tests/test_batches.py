@@ -35,9 +35,9 @@ def deliver(folder: Path, name: str, *records: str, line_end: str = "\n") -> Non
 
 def test_any_text_survives_a_batch(store, frame):
     dice = random.Random(1)
-    fragments = ['"', '"', ",", "\n", "\r", "\\", "\\N", " ", "\t", "#", "\0", "﻿", "é🙂", "a", "NULL"]
+    fragments = ['"', '"', ",", "\n", "\r", "\\", "\\N", " ", "\t", "#", "\0", "\ufeff", "é🙂", "a", "NULL"]
     texts = [None, HEADER, *("".join(dice.choices(fragments, k=dice.randint(0, 6))) for _ in range(5_000))]
-    times = [None, datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59, 999_999)]
+    times = [None, datetime(2024, 3, 10, 2, 30, 0, 1), datetime.min, datetime.max]
     rows = [(dice.choice([None, -(2**63)]), None, *dice.choices(times, k=2), text) for text in texts]
     rows.append((None,) * 5)
     assert store.write("new", MONDAY, frame(rows, STAGED_NOTE)) == len(rows)
@@ -71,7 +71,8 @@ def test_writing_many_days_empties_only_the_covered_ones(store, notes):
         store.write("new", day, notes("old"))
     fresh = notes("fresh").withColumn("batch_date", F.lit("2024-01-03").cast("date"))
     assert store.write_days("new", fresh, covers=lambda day: day >= TUESDAY) == [WEDNESDAY]
-    assert sorted((r.batch_date, r.text) for r in store.read_all("new").collect()) == [(MONDAY, "old"), (WEDNESDAY, "fresh")]
+    stored = store.read_all("new").select("batch_date", "text").collect()
+    assert sorted(stored) == [(MONDAY, "old"), (WEDNESDAY, "fresh")]
     assert store.days("new") == [MONDAY, TUESDAY, WEDNESDAY]
 
 
@@ -86,7 +87,7 @@ def test_cleaning_the_newest_delivered_file(spark, tmp_path, store, classifier,
 
     assert stages.clean_batch(delivered, store, classifier.cleaner) == stages.BatchReport(TUESDAY, 3, 4)
     assert "Malformed records left out" in caplog.text
-    assert sorted((row.doc_id, row.text, row.parse_ok) for row in store.read("processed", TUESDAY).collect()) == [
+    assert sorted(store.read("processed", TUESDAY).select("doc_id", "text", "parse_ok").collect()) == [
         (1, "had radiation therapy\r\ntwice", True),
         (2, None, False),
         (3, "", True),
@@ -96,10 +97,11 @@ def test_cleaning_the_newest_delivered_file(spark, tmp_path, store, classifier,
 
 
 def test_an_unclosed_quote_spoils_only_its_own_record(spark, tmp_path):
-    lines = ['1,1,,,"never closed', "2,2,,,plain", '3,3,,,"quoted"', '4,4,,,"a table:\n5,5,,,inside\n\nends"', '6,6,,,"cut']
+    table = "a table:\n5,5,,,inside\n\nends"
+    lines = ['1,1,,,"never closed', "2,2,,,plain", '3,3,,,"quoted"', f'4,4,,,"{table}"', '6,6,,,"cut']
     deliver(tmp_path, "new_docs_2024_01_01.csv", *lines)
     records = DropFolder(spark, str(tmp_path)).records("new", MONDAY).collect()
-    assert sorted(row.text for row in records if row.well_formed) == ["a table:\n5,5,,,inside\n\nends", "plain", "quoted"]
+    assert sorted(row.text for row in records if row.well_formed) == [table, "plain", "quoted"]
     assert sum(not row.well_formed for row in records) == 2
 
 
@@ -107,9 +109,11 @@ def test_a_delivered_file_is_read_in_many_splits(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "2000")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     dice = random.Random(6)
-    texts = ["".join(dice.choices(['"', ",", "\n", "\r\n", "é", "7,7,,,x"], k=dice.randint(1, 8))) for _ in range(1_500)]
+    fragments = ['"', ",", "\n", "\r\n", "é", "7,7,,,x"]
+    texts = ["".join(dice.choices(fragments, k=dice.randint(1, 8))) for _ in range(1_500)]
+    rows = [(1, n, "", "", text) for n, text in enumerate(texts)]
     with open(tmp_path / "new_docs_2024_01_01.csv", "w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file).writerows([HEADER.split(","), *((1, n, "", "", text) for n, text in enumerate(texts))])
+        csv.writer(file).writerows([HEADER.split(","), *rows])
     records = DropFolder(spark, str(tmp_path)).records("new", MONDAY).orderBy("doc_id")
     assert [row.text for row in records.collect()] == texts
 

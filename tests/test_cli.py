@@ -11,7 +11,10 @@ from notetriage.sources.models import load_model
 from notetriage.sources.tables import read_examples
 from tests.comparison import assert_same_table, run_sql
 
-EXAMPLES = [(n, f'Seen "today",\nvisit {n}. {["Denies", "Finished"][n % 2]} pelvic radiation.', n % 2) for n in range(30)]
+EXAMPLES = [
+    (n, f'Seen "today",\nvisit {n}. {["Denies", "Finished"][n % 2]} pelvic radiation.', n % 2)
+    for n in range(30)
+]
 
 
 @pytest.fixture
@@ -44,7 +47,8 @@ def test_the_stages_one_by_one(run, spark, small_dir, tmp_path):
 def test_training_from_csv_and_running_a_day_with_the_result(run, spark, labelled_csv, tmp_path):
     options = ["--hide-test-text", "--max-tokens", "1", "--min-df", "2", "--max-terms", "3"]
     assert run("train", "--examples", labelled_csv, *options, to="model") == 0
-    coefficients = dict(load_model(spark, str(tmp_path / "model")).terms.select("term", "coefficient").collect())
+    model = load_model(spark, str(tmp_path / "model"))
+    coefficients = dict(model.terms.select("term", "coefficient").collect())
     assert len(coefficients) == 3
     assert coefficients.get("finished", 0) > coefficients.get("denies", 0)
     assert run("daily", "--run-date", "2024-01-31", "--model", str(tmp_path / "model"), "--pause", "0") == 0

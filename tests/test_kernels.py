@@ -16,7 +16,8 @@ repeatable = settings(deadline=None, derandomize=True, database=None, max_exampl
 
 texts = st.lists(st.none() | st.text("aAbé É’\xa0🙂𝒜1.", max_size=12), min_size=1, max_size=6)
 short_words = st.text("abé", min_size=1, max_size=6)
-token_lists = st.lists(st.none() | st.lists(st.sampled_from(["a", "b", "no", "the"]), max_size=9), min_size=1, max_size=5)
+tokens = st.lists(st.sampled_from(["a", "b", "no", "the"]), max_size=9)
+token_lists = st.lists(st.none() | tokens, min_size=1, max_size=5)
 
 MODEL = pa.table({"term": ["a", "a b", "no no no"], "idf": [1.0, 2.0, 3.5], "coefficient": [0.5, -1.0, 2.0]})
 
@@ -31,7 +32,8 @@ def occurrences(notes, max_tokens=5):
 def test_replacing_words(batch):
     substitute = {"a": "b a", "é": "", "ab": "X", "𝒜": "script"}.get
     result = replace_words(pa.array(["a sliced off", *batch], pa.string())[1:], substitute)
-    assert [tuple(row.values()) for row in result.to_pylist()] == [brute_force.rewrite(t, substitute) for t in batch]
+    expected = [brute_force.rewrite(text, substitute) for text in batch]
+    assert [tuple(row.values()) for row in result.to_pylist()] == expected
 
 
 @repeatable

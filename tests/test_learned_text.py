@@ -1,4 +1,4 @@
-"""The self-taught text models, judged on sentences they have not seen. All notes are made up for the tests."""
+"""The self-taught text models, judged on unseen sentences. All notes are made up for the tests."""
 
 import random
 
@@ -11,12 +11,14 @@ from notetriage.operators.senses import SenseExpander
 from notetriage.queries import text
 from notetriage.settings import SERVING_KEYWORDS
 
-PLAIN = ["The scan was clear.", "The wound is dry today.", "No pain at all!", "Is it dry?", "No change since 2019."]
-
 
 def true_sentences(dice, names):
     choices = [
-        *PLAIN,
+        "The scan was clear.",
+        "The wound is dry today.",
+        "No pain at all!",
+        "Is it dry?",
+        "No change since 2019.",
         f"Seen by Prof. {dice.choice(names)} today.",
         f"Sent to St. {dice.choice(names)} Hospital.",
         f"Signed by {dice.choice('JKM')}. {dice.choice(names)} at noon.",
@@ -65,7 +67,8 @@ def test_boundaries_in_held_out_notes(boundaries, frame):
     dice = random.Random(9)
     notes = [true_sentences(dice, ["Quill", "Ashby"]) for _ in range(200)]
     notes.append(["Low in vitamin D.", "The scan was clear."])
-    found = frame([(" ".join(note),) for note in notes], "text string").select(boundaries.sentences(F.col("text")))
+    written = frame([(" ".join(note),) for note in notes], "text string")
+    found = written.select(boundaries.sentences(F.col("text")))
     assert [row[0] for row in found.collect()] == notes
 
 
@@ -73,7 +76,7 @@ def test_learned_splitting_loses_nothing(spark, tables):
     pieces = text.learned_sentence_boundaries(spark, tables.folder).collect()
     texts = (row.text or "" for row in tables["clinical_notes"].collect())
     assert all(row.sentence == row.sentence.strip() != "" for row in pieces)
-    assert sorted(w for row in pieces for w in row.sentence.split()) == sorted(w for t in texts for w in t.split())
+    assert sorted(" ".join(row.sentence for row in pieces).split()) == sorted(" ".join(texts).split())
 
 
 def test_senses_of_held_out_mentions_without_a_cue(expander, frame):
@@ -105,4 +108,5 @@ def test_both_models_fit_into_the_cleaner(boundaries, expander, frame):
 def test_learning_from_nothing(tables, frame):
     nothing, note = frame([(None,)], "text string"), frame([("Had RT. Fine.",)], "text string")
     assert note.select(learn_boundaries(nothing).sentences(F.col("text"))).first()[0] == ["Had RT.", "Fine."]
-    assert SenseExpander.learn(nothing, tables["abbreviations"]).rewrite(note).first().text == "Had radiation therapy. Fine."
+    untaught = SenseExpander.learn(nothing, tables["abbreviations"])
+    assert untaught.rewrite(note).first().text == "Had radiation therapy. Fine."

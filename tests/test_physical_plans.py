@@ -35,7 +35,8 @@ def test_classifying_needs_no_shuffle_and_does_no_step_twice(tables, classifier,
 
 def test_the_registry_is_never_forced_into_a_broadcast(tables, configure, plan_of):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert "Broadcast" not in plan_of(selection.not_yet_known(tables["clinical_notes"], tables["known_documents"]))
+    unknown = selection.not_yet_known(tables["clinical_notes"], tables["known_documents"])
+    assert "Broadcast" not in plan_of(unknown)
 
 
 def test_a_table_with_enough_splits_is_not_spread(spark, plan_of):

@@ -50,6 +50,7 @@ STATEMENTS = {
     selection.column_profile: selection_sql.COLUMN_PROFILE_SQL,
     selection.keyword_hit_counts: selection_sql.KEYWORD_HIT_COUNTS_SQL,
     selection.missed_rt_mentions: selection_sql.MISSED_MENTIONS_SQL,
+    selection.misspelled_keyword_notes: selection_sql.MISSPELLED_MENTIONS_SQL,
     selection.late_note_audit: selection_sql.LATE_DOCUMENTS_SQL,
     text.note_sentences: text_sql.SENTENCES_SQL,
     text.key_sentences: text_sql.KEY_SENTENCES_SQL,
@@ -80,9 +81,11 @@ STATEMENTS = {
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX_SQL,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT_SQL,
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP_SQL,
+    evaluation.score_calibration: evaluation_sql.CALIBRATION_SQL,
     evaluation.roc_auc: evaluation_sql.ROC_AUC_SQL,
     evaluation.misclassified_examples: evaluation_sql.RANKED_MISTAKES_SQL,
     evaluation.reviewer_agreement: evaluation_sql.AGREEMENT_SQL,
+    evaluation.peer_agreement: evaluation_sql.PEER_AGREEMENT_SQL,
     monitoring.train_serve_skew: monitoring_sql.CLEANING_SKEW_SQL,
     monitoring.vocabulary_coverage: monitoring_sql.DAILY_COVERAGE_SQL,
     monitoring.model_label_changes: monitoring_sql.FLIPPED_LABELS_SQL,

@@ -1,6 +1,5 @@
 """Upserts, stored models and scratch tables."""
 
-from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from notetriage.errors import ConfigurationError, MissingInputError
+from notetriage.operators.scoring import Model
 from notetriage.plans.maintenance import CurrentNotes, VerdictRegistry
 from notetriage.queries import maintenance_sql
 from notetriage.settings import SERVING_KEYWORDS, TextSettings
@@ -64,7 +64,7 @@ def test_saving_again_replaces_a_model_even_from_its_own_files(spark, tables, tm
     save_model(tables.model(), str(tmp_path))
     first = load_model(spark, str(tmp_path))
     settings = TextSettings(("é", "the"), 2, SERVING_KEYWORDS)
-    save_model(replace(first, terms=first.terms.where("idf > 2"), intercept=0.1 + 0.2, settings=settings), str(tmp_path))
+    save_model(Model(first.terms.where("idf > 2"), 0.1 + 0.2, settings), str(tmp_path))
     second = load_model(spark, str(tmp_path))
     assert (second.intercept, second.settings) == (0.1 + 0.2, settings)
     assert_same_table(second.terms, tables.model_terms().where("idf > 2").toArrow())

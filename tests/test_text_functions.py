@@ -42,7 +42,8 @@ def test_the_extract_needs_plain_spaces_around_rt(evaluate):
 
 def test_keywords_are_plain_text_in_any_script(evaluate):
     rule = Keywords(anywhere=("c++", "Лучев", "k"), whole_words=("a.b",))
-    expected = {"C++": True, "cc": False, "ЛУЧЕВАЯ": True, "K": True, "(A.B)": True, "axb": False, "𝒜a.b": False}
+    found, missed = ["C++", "ЛУЧЕВАЯ", "\N{KELVIN SIGN}", "(A.B)"], ["cc", "axb", "𝒜a.b"]
+    expected = {**dict.fromkeys(found, True), **dict.fromkeys(missed, False)}
     assert evaluate(lambda text: keywords.has_keyword(text, rule), expected) == expected
     assert evaluate(lambda text: keywords.has_keyword(text, Keywords()), ["rt"]) == {"rt": False}
 
@@ -56,7 +57,7 @@ def test_sentences_agree_with_a_scan_word_by_word(evaluate):
                 pieces.append("")
         return [piece.strip() for piece in pieces if piece]
 
-    texts = scrambles(["Dr", "MRS", "e.g", "x", "3", "🙂", ".", ".", "!", "?", " ", " ", "\n", "\xa0", "\x1f", '"'])
+    texts = scrambles(["Dr", "MRS", "e.g", *'x3🙂..!?  \n\xa0\x1f"'])
     assert evaluate(sentences.sentences, texts) == {text: scan(text) for text in texts}
 
 
@@ -65,10 +66,13 @@ def test_a_very_long_sentence_does_not_overflow_the_stack(evaluate):
     assert evaluate(sentences.sentences, [text]) == {text: [text]}
 
 
-@pytest.mark.parametrize(("rule", "kept"), [(SERVING_KEYWORDS, "Heart fine. Had RT."), (TRAINING_KEYWORDS, "")])
+@pytest.mark.parametrize(
+    ("rule", "kept"), [(SERVING_KEYWORDS, "Heart fine. Had RT."), (TRAINING_KEYWORDS, "")]
+)
 def test_key_sentences_depend_on_the_list(evaluate, rule, kept):
     expected = {"Heart fine. Knee sore.\nHad RT.": kept, None: None}
-    assert evaluate(lambda text: sentences.join_matching(sentences.sentences(text), rule), expected) == expected
+    found = evaluate(lambda text: sentences.join_matching(sentences.sentences(text), rule), expected)
+    assert found == expected
 
 
 def test_normalising_strips_punctuation_before_masking_numbers(evaluate):
@@ -95,7 +99,7 @@ def test_tokens_agree_with_splitting_in_three_steps(evaluate):
         fused = {"".join(pair): pair for pair in tokens.FUSED_WORDS}
         return [token for part in parts for token in fused.get(part, [part])]
 
-    texts = scrambles(["did", "n't", "'", "s", "ll", "cannot", "gonna", "-", "-", "<num>", " ", " ", "\n", "É"])
+    texts = scrambles(["did", "n't", "'", "s", "ll", "cannot", "gonna", *"--", "<num>", *"  \nÉ"])
     assert split("didn't take <num>mg") == ["did", "n't", "take", "<", "num", ">", "mg"]
     assert evaluate(tokens.word_tokens, texts) == {text: split(text) for text in texts}
 
@@ -103,7 +107,8 @@ def test_tokens_agree_with_splitting_in_three_steps(evaluate):
 def test_stop_words_go_but_negations_and_repeats_stay(evaluate):
     stop_list = clinical_stop_list(["the", "has", "no"])
     expected = {"the patient has no pain no rash": ["no", "pain", "no", "rash"]}
-    assert evaluate(lambda t: tokens.without_stop_words(tokens.word_tokens(t), stop_list), expected) == expected
+    found = evaluate(lambda text: tokens.without_stop_words(tokens.word_tokens(text), stop_list), expected)
+    assert found == expected
 
 
 def test_date_filters_at_the_edges_of_a_day(frame):
@@ -111,10 +116,12 @@ def test_date_filters_at_the_edges_of_a_day(frame):
     days = [(23, *last), (24,), (29, *last), (30,), (30, *last), (31,)]
     times = [*(datetime(2024, 1, *parts) for parts in days), None]
     notes = frame(
-        [(n, time, time) for n, time in enumerate(times)], "n int, doc_date timestamp_ntz, revision_date timestamp_ntz"
+        [(n, time, time) for n, time in enumerate(times)],
+        "n int, doc_date timestamp_ntz, revision_date timestamp_ntz",
     )
-    assert [row.n for row in selection.created_yesterday(notes, date(2024, 1, 31)).collect()] == [3, 4]
-    assert [row.n for row in selection.recently_revised(notes, date(2024, 1, 31)).collect()] == [1, 2, 3, 4, 5]
+    run_date = date(2024, 1, 31)
+    assert [row.n for row in selection.created_yesterday(notes, run_date).collect()] == [3, 4]
+    assert [row.n for row in selection.recently_revised(notes, run_date).collect()] == [1, 2, 3, 4, 5]
 
 
 @pytest.mark.parametrize(("known", "left"), [([2, 2, None], [1, 1, 0]), ([2, 0], [1, 1, None])])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Mapping
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -12,7 +13,9 @@ import pyarrow.compute as pc
 
 Substitute = Callable[[str], str | None]
 
+# Stands for one replaced or missing letter in the shape of a word.
 _ANY_LETTER = "\0"
+_REMEMBERED_WORDS = 100_000
 
 
 def replace_words(texts: pa.Array, substitute: Substitute) -> pa.StructArray:
@@ -53,15 +56,15 @@ def one_edit_corrector(frequencies: Mapping[str, int], min_length: int) -> Subst
         for at in range(len(word)):
             best_with_shape.setdefault(word[:at] + _ANY_LETTER + word[at + 1 :], rank)
 
+    @lru_cache(_REMEMBERED_WORDS)
     def correct(word: str) -> str | None:
         if len(word) < min_length or word in frequencies or len(word) > longest + 1:
             return None
-        shapes = (
-            word[:at] + middle + word[at + skipped :]
-            for at in range(len(word) + 1)
-            for middle, skipped in ((_ANY_LETTER, 1), (_ANY_LETTER, 0), ("", 1))
-        )
-        ranks = [best_with_shape[shape] for shape in shapes if shape in best_with_shape]
+        shapes = [word + _ANY_LETTER]
+        for at, letter in enumerate(word):
+            head, tail = word[:at], word[at + 1 :]
+            shapes += (head + tail, f"{head}{_ANY_LETTER}{tail}", f"{head}{_ANY_LETTER}{letter}{tail}")
+        ranks = [best_with_shape[shape] for shape in best_with_shape.keys() & shapes]
         return ranked[min(ranks)] if ranks else None
 
     return correct

@@ -62,8 +62,11 @@ class Descent:
         self.done = -expected < 4 * math.ulp(self._objective)
         return False
 
-    def advance(self, products: np.ndarray) -> None:
-        """Plan the next step, given the dot products of the three new vectors with those in use."""
+    def advance(self, products: np.ndarray, near_enough: float = 0.0) -> None:
+        """Plan the next step, given the dot products of the three new vectors with those in use.
+
+        A caller that needs no margins can settle for coefficients ``near_enough`` to the optimum.
+        """
         slots = self.slots
         self._products = np.pad(self._products, (0, self.n_used - len(self._products)))
         self._products[slots, :] = products
@@ -75,7 +78,7 @@ class Descent:
         steepness = math.sqrt(self._products[GRADIENT, GRADIENT])
         if self._tolerance is None:
             self._tolerance = max(min(_MARGIN_TOLERANCE, 1e-3 * steepness), 1e-9 * (1 + steepness))
-        self.done = steepness <= self._tolerance
+        self.done = steepness <= max(self._tolerance, near_enough)
         if not self.done:
             self.step = self._quasi_newton_step(steepness)
 

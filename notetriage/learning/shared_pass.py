@@ -21,6 +21,9 @@ from notetriage.learning.vectors import Vectors
 
 _HISTORY = 24
 _MAX_SUMS_PER_REDUCER = 16
+# A trial without a held-out fold predicts nothing. It may stop this close to its optimum, relative
+# to the length of its coefficients.
+_SUMMARY_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -63,6 +66,7 @@ class _Fit:
         self.c = objective.setting.c
         costs = self.c * np.array(objective.class_weights)
         self.description = (objective.constant_feature, costs, trial.held_out_fold)
+        self.relative_tolerance = _SUMMARY_TOLERANCE if trial.held_out_fold is None else 0.0
         self.descent = Descent(_HISTORY)
         self.basis = np.zeros((self.descent.basis_size, width + 1))
         self.point = np.zeros(width + 1)
@@ -80,7 +84,8 @@ class _Fit:
             self.basis[self.descent.slots] = news
             self.point = self.candidate
             self.outcome = Outcome(float(cost / self.c), norm, int(hits))
-            self.descent.advance(np.einsum("nf,bf->nb", news, self.basis[: self.descent.n_used]))
+            products = np.einsum("nf,bf->nb", news, self.basis[: self.descent.n_used])
+            self.descent.advance(products, self.relative_tolerance * norm)
         # Unlike "@", einsum starts no BLAS threads, which would spin idle through every pass.
         step = self.descent.step
         self.candidate = self.point + np.einsum("b,bf->f", step, self.basis[: len(step)])

@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from notetriage.errors import MissingInputError
 from notetriage.functions import dates
-from notetriage.session import concurrently, spread
+from notetriage.session import MAX_CONCURRENT_JOBS, concurrently, spread
 from notetriage.sources.csv_files import csv_writer, read_written_csv
 from notetriage.sources.files import SUCCESS_MARKER, Folder
 from notetriage.sources.schemas import BATCHES, NOTE_COLUMNS
@@ -98,13 +98,16 @@ class BatchStore:
         writer = csv_writer(by_day).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("batch_date").save(self.folder / f"stage={stage}")
         written = sorted(seen.get["days"])
-        concurrently(
-            self.spark, (partial(self.folder.write_text, _marker(stage, day)) for day in written)
-        )
+        shares = (written[first::MAX_CONCURRENT_JOBS] for first in range(MAX_CONCURRENT_JOBS))
+        concurrently(self.spark, (partial(self._mark_complete, stage, days) for days in shares))
         for day in set(stored).difference(written):
             self.write(stage, day, rows.limit(0))
         return written
 
+    def _mark_complete(self, stage: str, days: list[date]) -> None:
+        for day in days:
+            self.folder.touch(_marker(stage, day))
+
 
 def _batch_name(stage: str, day: date) -> str:
     return f"stage={stage}/batch_date={day.isoformat()}"

@@ -62,7 +62,10 @@ class Folder:
             return None
         return self._fs.getFileStatus(self._resolve(name)).getModificationTime()
 
-    def write_text(self, name: str, text: str = "") -> None:
+    def touch(self, name: str) -> None:
+        self._fs.createNewFile(self._resolve(name))
+
+    def write_text(self, name: str, text: str) -> None:
         stream = self._fs.create(self._resolve(name), True)
         try:
             stream.write(text.encode())

@@ -13,12 +13,16 @@ from notetriage.session import build_session
 from notetriage.sources.warehouse import Warehouse
 from tests import made_up
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms1g -Xmn512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "3g",
+        # No test runs long enough to earn back the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": _QUICK_JVM,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC and with tiny batches, so that a result which depends on either goes wrong.

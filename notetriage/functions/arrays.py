@@ -31,6 +31,6 @@ def unpack(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
-def sum_of(values: Column, amount: Callable[[Column], Column]) -> Column:
-    """The sum of ``amount`` over an array's elements, as a double; 0 for an empty array."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + amount(value))
+def sum_of(numbers: Column) -> Column:
+    """The sum of an array's elements in their order, as a double; 0 for an empty array."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

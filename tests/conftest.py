@@ -31,7 +31,7 @@ def spark(tmp_path_factory) -> SparkSession:
     }
     # Started elsewhere, the workers cannot import the package, just as on a cluster.
     with contextlib.chdir(tmp_path_factory.mktemp("elsewhere")):
-        session = build_session("local[4]", settings)
+        session = build_session("local[2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

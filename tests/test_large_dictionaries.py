@@ -1,10 +1,14 @@
 """A dictionary or model that is too large to broadcast gives the same results by joins."""
 
+from dataclasses import replace
+
 import pytest
 
+from notetriage.operators.cleaning import Cleaner
 from notetriage.operators.dictionaries import fetch_if_small
 from notetriage.operators.lexicon import Expander, Speller
-from notetriage.operators.scoring import Scorer
+from notetriage.operators.scoring import Classifier, Scorer
+from notetriage.settings import SERVING_KEYWORDS
 from notetriage.sources.scratch import materialize
 from tests import brute_force, made_up
 from tests.comparison import assert_same_table
@@ -35,3 +39,12 @@ def test_scoring_by_join(tables, classifier, method):
     cleaned = materialize(classifier.cleaner.clean(tables["clinical_notes"]))
     joined = method(Scorer(tables.model(), max_broadcast=1), cleaned)
     assert_same_table(joined, method(classifier.scorer, cleaned).toArrow())
+
+
+def test_empty_dictionaries_change_nothing(tables, frame):
+    rewriters = [Speller(tables["spelling_lexicon"].limit(0)), Expander(tables["abbreviations"].limit(0))]
+    model = replace(tables.model(), terms=tables.model_terms("absent"))
+    classifier = Classifier(Cleaner(SERVING_KEYWORDS, rewriters), Scorer(model))
+    notes = frame([("Radiaton (RT).",)], "text string")
+    assert classifier.classify(notes).collect() == [("radiaton rt", model.intercept, 0)]
+    assert classifier.scorer.weights(notes, "text").collect() == []

@@ -35,8 +35,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))
 
-    def is_folder(self) -> bool:
-        return self._fs.getFileStatus(self._resolve("")).isDirectory()
+    def is_file(self) -> bool:
+        """Whether a single file stands where the folder would be."""
+        return self.exists() and self._fs.getFileStatus(self._resolve("")).isFile()
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""

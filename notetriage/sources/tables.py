@@ -45,6 +45,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def write_table(rows: DataFrame, location: str, mode: str = "overwrite") -> int:
     """Replace or extend a table and return the number of rows written."""
+    if is_path(location) and Folder(rows.sparkSession, location).is_file():
+        raise ConfigurationError(f"{location} is a single file; a table that is written must be a folder")
 
     def write(observed: DataFrame) -> None:
         if is_path(location):

@@ -18,7 +18,10 @@ from notetriage.settings import EXTRACT_KEYWORDS
 from notetriage.sources.deliveries import parse_records, records_from_lines
 from notetriage.sources.incremental import AppendTable, KeyedTable
 from notetriage.sources.scratch import materialize
-from notetriage.streaming.runtime import StreamJob, per_load
+from notetriage.streaming.runtime import StreamJob
+
+# The running counts are one row per day and department, however many notes there are.
+_COUNT_PARTITIONS = 16
 
 _DATED_NOTE = (
     "batch_date date, pt_id long, doc_id long, "
@@ -30,7 +33,7 @@ def keyword_extract(notes: DataFrame, folder: str) -> StreamJob:
     """Append each keyword note to the batch of its own run date, however late it comes."""
     table = AppendTable(notes.sparkSession, f"{folder}/notes", _DATED_NOTE, ["batch_date"])
     extracted = selection.with_batch_date(selection.with_keywords(selection.staged_columns(notes)))
-    return StreamJob(per_load(extracted, lambda load, n: table.append(n, load)), folder, table.read)
+    return StreamJob(extracted, lambda load, n: table.append(n, load), folder, table.read)
 
 
 def new_documents(notes: DataFrame, registry: DataFrame, folder: str) -> StreamJob:
@@ -50,7 +53,7 @@ def new_documents(notes: DataFrame, registry: DataFrame, folder: str) -> StreamJ
 
     qualifying = selection.with_keywords(notes.dropna(subset="doc_id"))
     stream = qualifying.select("doc_id", "pt_id", "revision_date")
-    return StreamJob(per_load(stream, announce), folder, announced.read)
+    return StreamJob(stream, announce, folder, announced.read)
 
 
 def daily_counts(notes: DataFrame, folder: str) -> StreamJob:
@@ -74,7 +77,7 @@ def daily_counts(notes: DataFrame, folder: str) -> StreamJob:
         # Spark saves its state only when the load is read to the end, even if it is a replay.
         table.upsert(materialize(changed), commit=number)
 
-    return StreamJob(per_load(counts, store).outputMode("update"), folder, table.read)
+    return StreamJob(counts, store, folder, table.read, _COUNT_PARTITIONS)
 
 
 def clean_batches(arrivals: DataFrame, cleaner: Cleaner, folder: str) -> StreamJob:
@@ -95,4 +98,4 @@ def clean_batches(arrivals: DataFrame, cleaner: Cleaner, folder: str) -> StreamJ
         table.append(number, cleaner.clean_and_flag(tally.notes, "text"))
         tally.report_malformed(f"load {number}")
 
-    return StreamJob(per_load(arrivals.where(batch_date.isNotNull()), clean), folder, table.read)
+    return StreamJob(arrivals.where(batch_date.isNotNull()), clean, folder, table.read)

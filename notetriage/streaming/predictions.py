@@ -13,7 +13,7 @@ from notetriage.operators.scoring import Classifier
 from notetriage.session import spread
 from notetriage.sources.incremental import AppendTable, KeyedTable
 from notetriage.sources.scratch import materialize
-from notetriage.streaming.runtime import StreamJob, per_load
+from notetriage.streaming.runtime import StreamJob
 
 # A decision judges a prediction if it is made within this time of the note's arrival.
 FEEDBACK_WINDOW = timedelta(hours=168)
@@ -36,7 +36,7 @@ def classify_notes(
         F.col("loaded_at").cast("date").alias("batch_date"), "pt_id", "doc_id", "revision_date", "text"
     )
     recent = selection.with_keywords(selection.recently_revised(arrived, F.col("batch_date")))
-    return StreamJob(per_load(recent, classify), folder, table.read)
+    return StreamJob(recent, classify, folder, table.read)
 
 
 def patient_status(notes: DataFrame, classifier: Classifier, folder: str) -> StreamJob:
@@ -49,7 +49,7 @@ def patient_status(notes: DataFrame, classifier: Classifier, folder: str) -> Str
         table.upsert(news, patients.combine_status, commit=number)
 
     stream = selection.with_keywords(notes.dropna(subset="pt_id")).select("pt_id", "doc_date", "text")
-    return StreamJob(per_load(stream, update), folder, table.read)
+    return StreamJob(stream, update, folder, table.read)
 
 
 def review_feedback(
@@ -93,7 +93,7 @@ def review_feedback(
         .select("doc_id", "revision_date", "loaded_at", "text")
         .unionByName(with_usable_label(decisions).drop("reviewer_id"), allowMissingColumns=True)
     )
-    return StreamJob(per_load(both, pair_up), folder, pairs.read)
+    return StreamJob(both, pair_up, folder, pairs.read)
 
 
 def _near(history: DataFrame, time: str, arrivals: DataFrame, arrival_time: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from notetriage.errors import MissingInputError
@@ -14,39 +14,50 @@ from notetriage.sources.deliveries import read_lines
 from notetriage.sources.files import Folder
 from notetriage.sources.scratch import scratch_scope
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream ready to start, and a way to read the table that it maintains.
+    """A stream, the batch job that stores each numbered load, and a way to read what is stored.
 
     ``folder`` holds the table and the checkpoint. Starting a job on the same folder again resumes
-    it where it stopped.
+    it where it stopped, which after a failure means that the last load is handled once more.
     """
 
-    writer: DataStreamWriter
+    stream: DataFrame
+    store_load: Callable[[DataFrame, int], None]
     folder: str
     result: Callable[[], DataFrame]
+    max_state_partitions: int | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Poll at an interval such as '5 minutes'; without one, stop after what has arrived."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        checkpointed = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return checkpointed.trigger(**trigger).start()
+        writer = (
+            self.stream.writeStream.outputMode("update")
+            .foreachBatch(self._store_and_tidy)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        )
+        if self.max_state_partitions is None:
+            return writer.start()
+        # A stream keeps the settings that it starts with, and saves every partition on every load.
+        settings = self.stream.sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, min(int(usual), self.max_state_partitions))
+        try:
+            return writer.start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived and return the table as it then is."""
         self.start().awaitTermination()
         return self.result()
 
-
-def per_load(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Run a batch job on each numbered load. After a failure the last one is handled again."""
-
-    def handle_and_tidy(load: DataFrame, number: int) -> None:
+    def _store_and_tidy(self, load: DataFrame, number: int) -> None:
         with scratch_scope():
-            handle(load, number)
-
-    return stream.writeStream.foreachBatch(handle_and_tidy)
+            self.store_load(load, number)
 
 
 def arriving_table(
@@ -56,7 +67,7 @@ def arriving_table(
     reader = _reader(spark, path, files_per_load).schema(schema)
     # A file stream insists that a plain path is a folder, but accepts a file matched by a glob.
     parent, _, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(path if Folder(spark, path).is_folder() else f"{parent}/{{{name}}}")
+    return reader.parquet(f"{parent}/{{{name}}}" if Folder(spark, path).is_file() else path)
 
 
 def arriving_lines(spark: SparkSession, path: str, files_per_load: int | None = None) -> DataFrame:

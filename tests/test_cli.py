@@ -1,6 +1,7 @@
 """The command line, from a labelled CSV file to a review batch. The notes are made up for the tests."""
 
 import csv
+import shutil
 
 import pytest
 
@@ -8,7 +9,7 @@ from notetriage import cli
 from notetriage.queries import daily_sql
 from notetriage.sources.batches import BatchStore
 from notetriage.sources.models import load_model
-from notetriage.sources.tables import read_examples
+from notetriage.sources.tables import read_examples, write_table
 from tests.comparison import assert_same_table, run_sql
 
 EXAMPLES = [
@@ -44,6 +45,16 @@ def test_the_stages_one_by_one(run, spark, small_dir, tmp_path):
         assert_same_table(stored, run_sql(daily_sql.REVIEW_BATCH_SQL, small_dir))
 
 
+def test_registering_a_batch_keeps_it_out_of_the_next_run(run, spark, small_dir, tmp_path):
+    single_file = shutil.copyfile(f"{small_dir}/known_documents.parquet", tmp_path / "known.parquet")
+    write_table(spark.read.parquet(str(single_file)), "registry")
+    day = ["--run-date", "2024-01-31"]
+    assert [run("extract", *day), run("filter", *day)] == [0, 0]
+    assert run("register", *day, "--registry", str(single_file)) == 1
+    assert [run(command, *day, "--registry", "registry") for command in ("register", "filter")] == [0, 0]
+    assert BatchStore(spark, str(tmp_path / "out")).read_all("new").dropna(subset="doc_id").count() == 0
+
+
 def test_training_from_csv_and_running_a_day_with_the_result(run, spark, labelled_csv, tmp_path):
     options = ["--hide-test-text", "--max-tokens", "1", "--min-df", "2", "--max-terms", "3"]
     assert run("train", "--examples", labelled_csv, *options, to="model") == 0

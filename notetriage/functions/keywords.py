@@ -33,7 +33,9 @@ def mentions(text: Column, keywords: Keywords) -> Column:
     """A short text in which exactly the same keywords are found as in the whole one.
 
     It keeps the longest term at each place where one starts, with the character on either side.
+    A digit between these excerpts keeps them from running together into a new word.
     """
     terms = keywords.one_by_one()
     excerpt = f"(?s)(?=(.{could_start(terms)}{any_of(terms)}.))"
-    return F.array_join(F.regexp_extract_all(F.concat(F.lit(" "), text, F.lit(" ")), F.lit(excerpt), 1), "0")
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    return F.array_join(F.regexp_extract_all(padded, F.lit(excerpt), 1), "0")

@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM lower-cases text the same way, without loading ICU's tables in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A batch's n-grams take many times the space of its text, so batches of long notes stay small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -52,10 +52,14 @@ class Folder:
 
     def contains(self, other: Folder) -> bool:
         """Whether ``other`` is this folder or lies inside it."""
-        return other._qualified().startswith(self._qualified())
+        return f"{other.uri()}/".startswith(f"{self.uri()}/")
 
-    def _qualified(self) -> str:
-        return self._fs.makeQualified(self._resolve("")).toString().rstrip("/") + "/"
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._resolve("")).toString().rstrip("/")
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._resolve(""))
 
     def modified_at(self, name: str) -> int | None:
         """When a file was written, in epoch milliseconds, or None if it does not exist."""
@@ -86,7 +90,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._resolve(""))
+        self.create()
         self._fs.deleteOnExit(self._resolve(""))
 
     def remove(self) -> None:

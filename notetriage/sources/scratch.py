@@ -16,7 +16,7 @@ from notetriage.errors import ConfigurationError
 from notetriage.sources.files import TemporaryFolder
 
 _choosing_folder = threading.Lock()
-_tables_in_scope: ContextVar[list[ScratchTable]] = ContextVar("scratch_tables")
+_current_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +43,8 @@ class ScratchTable:
     def __init__(self, frame: DataFrame, read_as: StructType | None = None, **totals: Column):
         spark = frame.sparkSession
         self.folder = scratch_folder(spark, "table")
-        _tables_in_scope.get([]).append(self)
+        if scope := _current_scope.get():
+            scope.tables.append(self)
         measured = Observation()
         if totals:
             frame = frame.observe(measured, *(total.alias(name) for name, total in totals.items()))
@@ -64,14 +65,29 @@ def materialize(frame: DataFrame) -> DataFrame:
     return ScratchTable(frame).rows
 
 
+class ScratchScope:
+    """The tables made so far inside one ``scratch_scope``."""
+
+    def __init__(self, outer: ScratchScope | None):
+        self._outer = outer
+        self.tables: list[ScratchTable] = []
+
+    def keep(self, table: ScratchTable) -> ScratchTable:
+        """Let a table outlive this scope, as if it had been made outside."""
+        self.tables.remove(table)
+        if self._outer:
+            self._outer.tables.append(table)
+        return table
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Drop the tables that this thread makes inside the block, as an endless stream has to."""
-    tables: list[ScratchTable] = []
-    outer = _tables_in_scope.set(tables)
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Drop the tables that are made inside the block, once its results have been stored."""
+    scope = ScratchScope(_current_scope.get())
+    entered = _current_scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _tables_in_scope.reset(outer)
-        for table in tables:
+        _current_scope.reset(entered)
+        for table in scope.tables:
             table.drop()

@@ -1,0 +1,45 @@
+"""Connected components by repeated contraction."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from notetriage.llm.hot_keys import look_up
+from notetriage.llm.kernels.graphs import star_rows
+from notetriage.sources.scratch import ScratchTable
+
+
+def connected_components(edges: DataFrame, slice_edges: int = 1 << 20) -> DataFrame:
+    """``(node, component)`` for the nodes of an undirected graph given as two columns of longs.
+
+    A component is named by one of its nodes. In each pass, every slice of the edges is contracted
+    into stars, and only the roots of stars that share a node make up the next, smaller graph. A node
+    leaves a slice once however many edges it has, so no task gets all the edges of a hub.
+    """
+    levels: list[ScratchTable] = []
+    joins_stars = F.col("root") != F.col("component")
+    while not levels or levels[-1].totals["edges_left"]:
+        contract = partial(star_rows, slice_edges=slice_edges, seed=len(levels))
+        roots = Window.partitionBy("node").orderBy(F.xxhash64("root", F.lit(len(levels))), "root")
+        stars = edges.mapInArrow(contract, "node long, root long").withColumns(
+            {"component": F.first("root").over(roots), "chosen": F.row_number().over(roots) == 1}
+        )
+        levels.append(ScratchTable(stars, edges_left=F.count_if(joins_stars)))
+        edges = levels[-1].rows.where(joins_stars).select("root", "component")
+
+    above = levels.pop()
+    for level in reversed(levels):
+        merged = _membership(above).toDF("component", "merged")
+        members = look_up(level.rows.where("chosen"), merged, "component", spread_by="node")
+        renamed = ScratchTable(members.select("node", "chosen", F.coalesce("merged", "component").alias("component")))
+        above.drop()
+        level.drop()
+        above = renamed
+    return _membership(above)
+
+
+def _membership(level: ScratchTable) -> DataFrame:
+    return level.rows.where("chosen").select("node", "component")

@@ -1,0 +1,47 @@
+"""Joins in which one key may hold a large share of the rows.
+
+Each row gets a salt from a column that varies within its key. The small side is then made to hold
+exactly the (key, salt) pairs that occur, so a hot key is dealt over all tasks and a rare key is
+not replicated at all.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+_SALTS_PER_PARTITION = 4
+
+
+def salt_count(spark: SparkSession) -> int:
+    """Enough salts to deal one key about evenly over the partitions of a shuffle."""
+    return _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_group_totals(
+    rows: DataFrame, by: str, spread_by: str, **totals: tuple[Callable[[str], Column], str]
+) -> DataFrame:
+    """Add totals over each row's group, as a window by ``by`` would, but in many tasks.
+
+    A total is ``(function, column)``, where the function can also combine its own results, as
+    ``sum``, ``min`` and ``max`` can. ``by`` must not be null. ``rows`` is scanned twice. The result
+    is partitioned by ``by`` and the added column ``salt``.
+    """
+    salted = _salted(rows, spread_by)
+    parts = salted.groupBy(by, "salt").agg(*(add(value).alias(name) for name, (add, value) in totals.items()))
+    group = Window.partitionBy(by)
+    whole = parts.withColumns({name: add(name).over(group) for name, (add, _) in totals.items()})
+    return salted.join(whole, [by, "salt"])
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """A left join to a table that has at most one row per key. ``rows`` is scanned twice."""
+    salted = _salted(rows, spread_by)
+    wanted = salted.select(on, "salt").distinct().join(table, on)
+    return salted.join(wanted, [on, "salt"], "left").drop("salt")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salt_count(rows.sparkSession)))

@@ -1,0 +1,23 @@
+"""The steps that run inside Spark's Python tasks, each on one bounded piece of the data.
+
+These modules travel with each job, so executors need not have this package installed. They must
+therefore import nothing from it but each other.
+"""
+
+from pyspark import cloudpickle
+
+from notetriage.llm.kernels import (
+    anchors,
+    bits,
+    chunks,
+    cues,
+    graphs,
+    merges,
+    ragged,
+    roles,
+    suffixes,
+    warc_records,
+)
+
+for _module in (anchors, bits, chunks, cues, graphs, merges, ragged, roles, suffixes, warc_records):
+    cloudpickle.register_pickle_by_value(_module)

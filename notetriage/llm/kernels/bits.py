@@ -1,0 +1,27 @@
+"""The bitwise majority of lists of 64-bit hashes."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from notetriage.llm.kernels import ragged
+
+_HASHES_AT_ONCE = 1 << 16
+
+
+def majority_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``hashes`` by ``fingerprint``, whose bits are those set in over half of them."""
+    for batch in batches:
+        hashes, lengths = ragged.flat_items(batch["hashes"])
+        offsets = ragged.offsets_of(lengths)
+        fingerprints = np.zeros(batch.num_rows, np.int64)
+        for part in ragged.portions(lengths, _HASHES_AT_ONCE):
+            rows = part.start + np.flatnonzero(lengths[part])
+            values = hashes[offsets[part.start] : offsets[part.stop]]
+            for bit in range(64):
+                ones = np.add.reduceat(values >> bit & 1, offsets[rows] - offsets[part.start])
+                fingerprints[rows] |= (2 * ones > lengths[rows]).astype(np.int64) << bit
+        yield batch.drop_columns("hashes").append_column("fingerprint", pa.array(fingerprints))

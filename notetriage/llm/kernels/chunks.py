@@ -1,0 +1,50 @@
+"""Content-defined chunking: where a chunk ends depends only on the bytes just before that place."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from notetriage.llm.kernels import ragged
+
+_CONTEXT = 16
+_LONGEST_IN_MEANS = 8
+
+
+def chunk_rows(batches: Iterable[pa.RecordBatch], mean_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Replace ``text`` by ``position`` and ``chunk``, one row per chunk. An empty text is one chunk."""
+    for batch in ragged.in_portions(batches):
+        data, offsets = ragged.flat_bytes(batch["text"])
+        starts, counts = chunk_starts(data, offsets, mean_bytes)
+        rows = batch.drop_columns("text").take(np.repeat(np.arange(batch.num_rows), counts))
+        rows = rows.append_column("position", pa.array(ragged.ranges(0, counts), pa.int32()))
+        yield rows.append_column("chunk", ragged.binary_column(data, np.append(starts, len(data))))
+
+
+def chunk_starts(data: np.ndarray, offsets: np.ndarray, mean_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the chunks of all texts start in ``data``, and how many each text has."""
+    cuts = _marked_places(data, mean_bytes)
+    owners = np.searchsorted(offsets, cuts, side="right") - 1
+    cuts = cuts[cuts - offsets[owners] >= _CONTEXT]
+    marks = np.sort(np.concatenate([offsets[:-1], cuts]))
+    # In a text that repeats a short pattern, marks are either everywhere or nowhere.
+    apart = np.diff(marks, prepend=0) >= mean_bytes // _LONGEST_IN_MEANS
+    marks = marks[apart | np.isin(marks, offsets)]
+    longest = mean_bytes * _LONGEST_IN_MEANS
+    parts = np.maximum(-(-np.diff(marks, append=len(data)) // longest), 1)
+    starts = np.repeat(marks, parts) + ragged.ranges(0, parts) * longest
+    inner = np.searchsorted(starts, offsets[1:]) - np.searchsorted(starts, offsets[:-1], side="right")
+    return starts, np.maximum(inner, 0) + 1
+
+
+def _marked_places(data: np.ndarray, mean_bytes: int) -> np.ndarray:
+    """The places, one in ``mean_bytes``, where the hash of the preceding bytes is small."""
+    words = ragged.words_at(data)
+    found = [np.zeros(0, np.int64)]
+    for first in range(0, len(data) - _CONTEXT, ragged.PORTION_BYTES):
+        end = min(first + ragged.PORTION_BYTES, len(data) - _CONTEXT)
+        hashes = (words[first:end] * ragged.GOLDEN >> np.uint64(7) ^ words[first + 8 : end + 8]) * ragged.GOLDEN
+        found.append(np.flatnonzero(hashes <= np.uint64((2**64 - 1) // mean_bytes)) + first + _CONTEXT)
+    return np.concatenate(found)

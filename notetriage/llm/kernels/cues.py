@@ -1,0 +1,86 @@
+"""Finding the words, stems and patterns by which voters judge a text."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from notetriage.llm.kernels import ragged
+
+# A stem is written with this mark after it, and stands for every word that begins with it.
+STEM_MARK = "*"
+STEM_LENGTHS = (3, 4, 5, 6, 7)
+
+_ASCII_SEPARATORS_AS_SPACES = np.array(
+    [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
+)
+_TYPOGRAPHIC_PUNCTUATION = "¡¿«»‘’‚“”„–—…"
+
+
+def count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts ``(cue, toxic, total)`` of the ``(text, toxic)`` examples that hold each word or stem."""
+    for batch in ragged.in_portions(batches):
+        owners, word_of, words = _split(batch["text"])
+        toxic = batch["toxic"].to_numpy()
+        for form in (words, *_stems(words)):
+            cues = form.dictionary_encode(null_encoding="encode")
+            pairs = np.sort(cues.indices.to_numpy().astype(np.int64)[word_of] << 32 | owners)
+            pairs = pairs[ragged.run_heads(pairs)]
+            cue_of, size = pairs >> 32, len(cues.dictionary)
+            in_toxic = np.bincount(cue_of[toxic[pairs & 0xFFFFFFFF] == 1], minlength=size)
+            counts = {"cue": cues.dictionary, "toxic": in_toxic, "total": np.bincount(cue_of, minlength=size)}
+            yield pa.record_batch(counts).filter(counts["total"] > 0).drop_null()
+
+
+def find_evidence(
+    batches: Iterable[pa.RecordBatch], lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str]
+) -> Iterator[pa.RecordBatch]:
+    """Replace ``text`` by ``n_words``, ``cues`` and ``hits``, the matches of each lexicon and pattern.
+
+    ``cues`` are the words that any lexicon matched, with repeats.
+    """
+    entries = {name: pa.array(lexicon, pa.string()) for name, lexicon in lexicons.items()}
+    has_stems = {name: any(entry.endswith(STEM_MARK) for entry in lexicon) for name, lexicon in lexicons.items()}
+    for batch in ragged.in_portions(batches):
+        owners, word_of, words = _split(batch["text"])
+        stems = _stems(words)
+        matched = {
+            name: np.any([pc.is_in(form, listed) for form in ([words, *stems] if has_stems[name] else [words])], 0)
+            for name, listed in entries.items()
+        }
+        cues = np.flatnonzero(np.any(list(matched.values()), axis=0)[word_of])
+        hits = {
+            name: np.bincount(owners[cues[found[word_of[cues]]]], minlength=batch.num_rows)
+            for name, found in matched.items()
+        }
+        for name, pattern in patterns.items():
+            hits[name] = pc.count_substring_regex(batch["text"], pattern).cast(pa.int64())
+        rows = np.searchsorted(owners[cues], np.arange(batch.num_rows + 1))
+        yield (
+            batch.drop_columns("text")
+            .append_column("n_words", pa.array(np.bincount(owners, minlength=batch.num_rows)))
+            .append_column("cues", ragged.list_column(words.take(word_of[cues]), rows))
+            .append_column("hits", pa.StructArray.from_arrays(list(hits.values()), list(hits)))
+        )
+
+
+def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For each word of the texts, its row and its index in the list of lower-case words; and that list."""
+    data, offsets = ragged.flat_bytes(pc.utf8_lower(texts))
+    spaced = ragged.binary_column(_ASCII_SEPARATORS_AS_SPACES[data], offsets).view(pa.string())
+    lists = pc.utf8_split_whitespace(spaced)
+    encoded = lists.flatten().dictionary_encode()
+    words = pc.utf8_trim(encoded.dictionary, _TYPOGRAPHIC_PUNCTUATION)
+    word_of = encoded.indices.to_numpy()
+    real = (pc.binary_length(words).to_numpy() > 0)[word_of]
+    return pc.list_parent_indices(lists).to_numpy()[real], word_of[real], words
+
+
+def _stems(words: pa.Array) -> list[pa.Array]:
+    """The words' stems of each length; null for a word that is too short."""
+    lengths = pc.utf8_length(words)
+    marked = (pc.utf8_replace_slice(words, length, 1 << 30, STEM_MARK) for length in STEM_LENGTHS)
+    return [pc.if_else(pc.greater_equal(lengths, length), stem, None) for length, stem in zip(STEM_LENGTHS, marked)]

@@ -1,0 +1,40 @@
+"""Contracting a bounded slice of a graph's edges into stars."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from notetriage.llm.kernels.ragged import GOLDEN
+
+
+def star_rows(batches: Iterable[pa.RecordBatch], slice_edges: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """For each slice of edges, ``(node, root)``: one node of its component within that slice."""
+    held, count = [], 0
+    for batch in batches:
+        for first in range(0, batch.num_rows, slice_edges):
+            held.append(np.stack([ends.to_numpy() for ends in batch.slice(first, slice_edges).columns]))
+            count += held[-1].shape[1]
+            if count >= slice_edges:
+                yield _stars(np.hstack(held), seed)
+                held, count = [], 0
+    if held:
+        yield _stars(np.hstack(held), seed)
+
+
+def _stars(edges: np.ndarray, seed: int) -> pa.RecordBatch:
+    # Roots are the least nodes in a shuffled order, so that no numbering makes a long path shrink slowly.
+    shuffled = (edges.view(np.uint64) + np.uint64(seed)) * GOLDEN
+    shuffled = (shuffled ^ shuffled >> np.uint64(32)) * GOLDEN
+    _, first_seen, (left, right) = np.unique(shuffled, return_index=True, return_inverse=True)
+    nodes = edges.ravel()[first_seen]
+    root = np.arange(len(nodes))
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return pa.record_batch({"node": nodes, "root": nodes[root]})

@@ -1,0 +1,83 @@
+"""Ragged arrays: many sequences held as one flat array and the offsets at which they start."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Working arrays take a few dozen times the space of their text, so text is taken in such portions.
+PORTION_BYTES = 2 << 20
+# 2^64 divided by the golden ratio: an odd multiplier that mixes every bit into the high ones.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+
+def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string or binary column without nulls, and its offsets counted from 0."""
+    values = values.cast(pa.large_binary())
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of ``flat_bytes``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def flat_items(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a list column, and the length of each list."""
+    return np.asarray(pc.list_flatten(lists)), np.asarray(pc.list_value_length(lists))
+
+
+def list_column(items: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """``range(start, start + length)`` for each pair, one after another."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def run_heads(values: np.ndarray) -> np.ndarray:
+    """True where a run of equal values begins."""
+    heads = np.ones(len(values), bool)
+    heads[1:] = values[1:] != values[:-1]
+    return heads
+
+
+def grouping(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that brings equal keys together, the distinct keys, and their offsets in that order."""
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(run_heads(keys[order]))
+    return order, keys[order[firsts]], np.append(firsts, len(keys))
+
+
+def words_at(data: np.ndarray, padding: int = 0, order: str = "<") -> np.ndarray:
+    """The eight bytes from every position as one number, going on for ``padding`` zeros after the end."""
+    padded = np.concatenate([data, np.zeros(padding + 8, np.uint8)])
+    return np.ndarray(len(data) + padding, f"{order}u8", padded, strides=(1,))
+
+
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices that each add up to less than ``limit`` plus their last item."""
+    firsts = np.flatnonzero(run_heads(offsets_of(sizes)[:-1] // limit))
+    return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(sizes)]))
+
+
+def in_portions(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded size. No text is ever cut."""
+    for batch in batches:
+        for rows in portions(pc.binary_length(batch[column]).to_numpy(), PORTION_BYTES):
+            yield batch[rows]

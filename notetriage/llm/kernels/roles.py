@@ -1,0 +1,61 @@
+"""Cheapest paths through a small automaton, for many sequences in step.
+
+A step is a matrix of the costs of going from each state to each other. A sequence's steps are given
+as indexes into a stack of such matrices.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from notetriage.llm.kernels import ragged
+
+
+def through_costs(matrices: np.ndarray, sequences: pa.Array) -> pa.Array:
+    """For each sequence, the matrix of one step that stands for all of its steps, as a flat list."""
+    steps, lengths = ragged.flat_items(sequences)
+    states = matrices.shape[1]
+    costs = np.tile(np.where(np.eye(states, dtype=bool), 0.0, np.inf), (len(lengths), 1, 1))
+    for rows, places in _in_step(lengths):
+        costs[rows] = (costs[rows, :, :, None] + matrices[steps[places], None]).min(axis=2)
+    return ragged.list_column(costs.ravel(), np.arange(len(lengths) + 1) * states * states)
+
+
+def cheapest_paths(matrices: np.ndarray, sequences: pa.Array, entries: np.ndarray, exits: np.ndarray) -> pa.Array:
+    """The state after each step, from the state in ``entries``; ``exits`` is the cost of ending in each.
+
+    Among equally cheap paths, lower states win from the end backwards.
+    """
+    steps, lengths = ragged.flat_items(sequences)
+    states = matrices.shape[1]
+    costs = np.where(np.arange(states) == entries[:, None], 0.0, np.inf)
+    came_from = np.empty((len(steps), states), np.int8)
+    schedule = list(_in_step(lengths))
+    for rows, places in schedule:
+        options = costs[rows, :, None] + matrices[steps[places]]
+        came_from[places], costs[rows] = options.argmin(axis=1), options.min(axis=1)
+
+    path, state = np.empty(len(steps), np.int32), (costs + exits).argmin(axis=1)
+    for rows, places in reversed(schedule):
+        path[places] = state[rows]
+        state[rows] = came_from[places, state[rows]]
+    return ragged.list_column(path, ragged.offsets_of(lengths))
+
+
+def chain_parts(parts: pa.Array, entry: int, exits: np.ndarray) -> pa.Array:
+    """``cheapest_paths`` where each sequence lists its own matrices, as ``through_costs`` gives them."""
+    lengths = parts.value_lengths().to_numpy()
+    matrices = np.asarray(parts.flatten().flatten()).reshape(-1, len(exits), len(exits))
+    sequences = ragged.list_column(np.arange(len(matrices)), ragged.offsets_of(lengths))
+    return cheapest_paths(matrices, sequences, np.full(len(lengths), entry), exits)
+
+
+def _in_step(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the first step, the second and so on: the sequences that have one, and where it is held."""
+    rows, firsts = np.arange(len(lengths)), ragged.offsets_of(lengths)
+    for step in range(lengths.max(initial=0)):
+        rows = rows[lengths[rows] > step]
+        yield rows, firsts[rows] + step

@@ -1,0 +1,118 @@
+"""Blockwise suffix sorting with a difference cover (Kärkkäinen, "Fast BWT in small space", 2007).
+
+Only the suffixes at cover positions are ranked in advance. Any two suffixes reach cover positions
+together within ``PERIOD`` bytes, so once their first ``PERIOD`` bytes tie, one comparison of two
+ranks orders them, however long their common prefix is. That lets each bucket of the suffix array be
+sorted, used and dropped alone.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+
+from notetriage.llm.kernels.ragged import words_at
+
+# Every number modulo 32 is the difference of two of these seven.
+PERIOD = 32
+COVER = (0, 1, 2, 3, 7, 11, 19)
+
+_WORD = 8
+_SAMPLES_PER_BUCKET = 64
+
+
+class _Sorting:
+    """Items in order so far, where ``heads`` marks the first of each run that is still tied."""
+
+    def __init__(self, items: np.ndarray):
+        self.items = items
+        self.heads = np.arange(len(items)) == 0
+
+    def tied(self) -> np.ndarray:
+        return np.flatnonzero(~(self.heads & np.append(self.heads[1:], True)))
+
+    def refine(self, tied: np.ndarray, keys: np.ndarray) -> None:
+        """Sort each tied run by ``keys``, and split it where they differ."""
+        by_key = np.argsort(keys)
+        run_and_place = np.cumsum(self.heads[tied])[by_key] << 32 | np.arange(len(tied))
+        order = by_key[np.sort(run_and_place) & 0xFFFFFFFF]
+        self.items[tied] = self.items[tied[order]]
+        keys = keys[order]
+        self.heads[tied[1:]] |= keys[1:] != keys[:-1]
+
+
+class SuffixSorter:
+    """Sorts any chosen suffixes of one byte string."""
+
+    def __init__(self, text: np.ndarray):
+        self._words = words_at(text, 3 * PERIOD, ">")
+        covered = np.isin(np.arange(2 * PERIOD) % PERIOD, COVER)
+        ahead = np.lib.stride_tricks.sliding_window_view(covered, PERIOD)[:PERIOD]
+        self._shift_to_cover = (ahead[:, None] & ahead[None, :]).argmax(axis=2)
+        self._place_in_cover = np.cumsum(covered[:PERIOD]) - 1
+        self._ranks = self._rank_sample(len(text))
+
+    def buckets(self, starts: np.ndarray, bucket_size: int) -> Iterator[np.ndarray]:
+        """The suffix array of ``starts``, as indexes into it, in consecutive buckets of about that size.
+
+        Suffixes that agree in their first eight bytes share a bucket.
+        """
+        leads = self._word(starts)
+        stride = max(1, bucket_size // _SAMPLES_PER_BUCKET)
+        splitters = np.unique(np.sort(leads[::stride])[:: bucket_size // stride])
+        bucket_of = np.searchsorted(splitters[1:], leads, side="right")
+        for bucket in range(len(splitters)):
+            sorting = self._sort_by_prefix(np.flatnonzero(bucket_of == bucket), starts.__getitem__)
+            self._break_ties(sorting, starts)
+            yield sorting.items
+
+    def shares_prefix(self, suffixes: np.ndarray, length: int) -> np.ndarray:
+        """Whether each suffix begins with the same ``length`` bytes, 8 or more, as the one before it."""
+        alike = np.arange(1, len(suffixes))
+        for offset in (*range(0, length - _WORD, _WORD), length - _WORD):
+            alike = alike[self._words[suffixes[alike] + offset] == self._words[suffixes[alike - 1] + offset]]
+        shares = np.zeros(len(suffixes), bool)
+        shares[alike] = True
+        return shares
+
+    def _word(self, positions: np.ndarray) -> np.ndarray:
+        return self._words[positions].astype(np.uint64)
+
+    def _sort_by_prefix(self, items: np.ndarray, position: Callable[[np.ndarray], np.ndarray]) -> _Sorting:
+        sorting = _Sorting(items)
+        for offset in range(0, PERIOD, _WORD):
+            tied = sorting.tied()
+            sorting.refine(tied, self._word(position(sorting.items[tied]) + offset))
+        return sorting
+
+    def _rank_sample(self, length: int) -> np.ndarray:
+        """Rank the cover suffixes by their first period, then by twice as many periods each time."""
+        cover = np.array(COVER)
+        count = (length // PERIOD + 2) * len(cover)
+        sorting = self._sort_by_prefix(
+            np.arange(count), lambda slots: slots // len(cover) * PERIOD + cover[slots % len(cover)]
+        )
+        ranks = np.empty(count, np.int32)
+        changed, step = np.arange(count), len(cover)
+        while len(changed):
+            ranks[sorting.items[changed]] = np.maximum.accumulate(np.where(sorting.heads[changed], changed, 0))
+            changed = sorting.tied()
+            later = sorting.items[changed] + step
+            # Past the end, the shorter suffix comes first.
+            sorting.refine(changed, np.where(later < count, ranks[np.minimum(later, count - 1)], -later))
+            step *= 2
+        return ranks
+
+    def _rank(self, positions: np.ndarray) -> np.ndarray:
+        return self._ranks[positions // PERIOD * len(COVER) + self._place_in_cover[positions % PERIOD]]
+
+    def _break_ties(self, sorting: _Sorting, starts: np.ndarray) -> None:
+        """Quicksort all tied runs side by side, comparing each suffix with the middle one of its run."""
+        while len(tied := sorting.tied()):
+            suffixes = starts[sorting.items[tied]]
+            firsts = np.flatnonzero(sorting.heads[tied])
+            sizes = np.diff(firsts, append=len(tied))
+            pivots = np.repeat(suffixes[firsts + sizes // 2], sizes)
+            shift = self._shift_to_cover[suffixes % PERIOD, pivots % PERIOD]
+            sorting.refine(tied, np.sign(self._rank(suffixes + shift) - self._rank(pivots + shift)))

@@ -1,0 +1,149 @@
+"""A generative model of how fallible, correlated voters fire on two classes.
+
+The class is hidden. Given the class, each voter fires with a probability that may also depend on one
+other voter, so voters that repeat each other are not counted twice. Expectation-maximisation finds
+the probabilities, and the dependencies as a Chow-Liu forest on conditional mutual information.
+
+All that the model needs from the corpus is how often each combination of votes occurs. That is one
+aggregation, with at most three rows per combination whatever the number of documents.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from notetriage.errors import ConfigurationError
+
+MAX_VOTERS = 18
+
+# What is assumed before any data, with the weight of one document: how often a voter fires on its
+# own class and on the other one, and the share of class 1.
+_PRIOR_RATES = (0.3, 0.01)
+_PRIOR_SHARE = 0.1
+_MAX_PASSES = 100
+_TOLERANCE = 1e-6
+
+
+@dataclass(frozen=True, eq=False)
+class Voter:
+    """Votes for ``label`` where ``fires`` holds, and abstains elsewhere."""
+
+    name: str
+    label: int
+    fires: Column
+
+
+@dataclass(frozen=True, eq=False)
+class LabelModel:
+    voters: Sequence[Voter]
+    # The share of class 1.
+    share: float
+    # The voter on which each depends, or -1.
+    parents: np.ndarray
+    # The probability of firing, by voter, class and whether its parent fires.
+    rates: np.ndarray
+    # For each voter that ever fires, the share of its votes that are right.
+    accuracies: dict[str, float]
+    # For each dependent pair, how their votes correlate within a class.
+    correlations: dict[tuple[str, str], float]
+
+    def posterior(self) -> Column:
+        """The probability of class 1, given a row's votes."""
+        fired = [voter.fires.cast("int") for voter in self.voters]
+        log_odds = F.lit(float(np.log(self.share / (1 - self.share))))
+        for own, parent, ratios in zip(fired, self.parents, _log_ratios(self.rates)):
+            log_odds += F.lit(ratios.ravel().tolist())[own + 2 * fired[parent] if parent >= 0 else own]
+        return 1 / (1 + F.exp(-log_odds))
+
+
+def fit_label_model(rows: DataFrame, voters: Sequence[Voter], known: Column) -> LabelModel:
+    """Fit to the votes on all rows. ``known`` is a row's class where that is given, and else null."""
+    if len(voters) > MAX_VOTERS:
+        raise ConfigurationError(f"A label model takes at most {MAX_VOTERS} voters")
+    ballot = sum(F.shiftleft(voter.fires.cast("int"), place) for place, voter in enumerate(voters))
+    tally = rows.groupBy(ballot.alias("ballot"), F.coalesce(known, F.lit(-1)).alias("known")).count()
+    ballots, given, counts = (column.to_numpy() for column in tally.toArrow().sort_by("ballot").columns)
+    votes = ballots[:, None] >> np.arange(len(voters)) & 1
+    labels = np.array([voter.label for voter in voters])
+
+    majority = (votes @ labels + _PRIOR_SHARE) / (votes.sum(axis=1) + 1)
+    belief = np.where(given < 0, majority, given)
+    for _ in range(_MAX_PASSES):
+        weights = np.stack([1 - belief, belief]) * counts
+        together = _joint_counts(votes, weights)
+        share = (weights[1].sum() + _PRIOR_SHARE) / (counts.sum() + 1)
+        parents = _dependency_forest(together)
+        rates = _firing_rates(together, parents, labels)
+        ratios = _log_ratios(rates)[np.arange(len(voters)), votes[:, parents] * (parents >= 0), votes]
+        posterior = 1 / (1 + (1 - share) / share * np.exp(-ratios.sum(axis=1)))
+        before, belief = belief, np.where(given < 0, posterior, given)
+        if np.abs(belief - before).max(initial=0) < _TOLERANCE:
+            break
+
+    fired = weights @ votes
+    accuracies = {
+        voter.name: float(fired[voter.label, place] / fired[:, place].sum())
+        for place, voter in enumerate(voters)
+        if votes[:, place].any()
+    }
+    correlations = {
+        (voters[parent].name, voters[child].name): _correlation(together[:, parent, child])
+        for child, parent in enumerate(parents)
+        if parent >= 0
+    }
+    return LabelModel(voters, float(share), parents, rates, accuracies, correlations)
+
+
+def _joint_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Expected numbers of rows, indexed by class, two voters, and whether each of the two fires."""
+    states = np.hstack([1 - votes, votes]).astype(float)
+    counts = np.stack([(states.T * of_class) @ states for of_class in weights])
+    voters = votes.shape[1]
+    return counts.reshape(2, 2, voters, 2, voters).transpose(0, 2, 4, 1, 3)
+
+
+def _dependency_forest(together: np.ndarray) -> np.ndarray:
+    """Each voter's parent in the heaviest forest of the dependencies that pass the Bayesian criterion."""
+    apart = together.sum(axis=4, keepdims=True) * together.sum(axis=3, keepdims=True)
+    observed = together * together.sum(axis=(3, 4), keepdims=True)
+    ratio = np.divide(observed, apart, out=np.ones_like(apart), where=(observed > 0) & (apart > 0))
+    gain = (together * np.log(ratio)).sum(axis=(0, 3, 4)) - np.log(together[:, 0, 0].sum() + 2)
+
+    parents, best = np.full(len(gain), -1), np.zeros(len(gain))
+    waiting = np.ones(len(gain), bool)
+    while waiting.any():
+        joined = np.argmax(np.where(waiting, best, -1))
+        waiting[joined] = False
+        closer = waiting & (gain[joined] > best)
+        parents[closer], best[closer] = joined, gain[joined, closer]
+    return parents
+
+
+def _firing_rates(together: np.ndarray, parents: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    rates = np.empty((len(parents), 2, 2))
+    for child, parent in enumerate(parents):
+        alone = together[:, child, child].sum(axis=1, keepdims=True)
+        prior = np.where(np.arange(2)[:, None] == labels[child], *_PRIOR_RATES)
+        rates[child] = overall = (alone[..., 1] + prior) / (alone.sum(axis=2) + 1)
+        if parent >= 0:
+            counts = together[:, parent, child]
+            rates[child] = (counts[..., 1] + overall) / (counts.sum(axis=2) + 1)
+    return np.clip(rates, 1e-12, 1 - 1e-12)
+
+
+def _log_ratios(rates: np.ndarray) -> np.ndarray:
+    """What a voter adds to the log odds of class 1, by whether its parent fires and whether it does."""
+    likelihoods = np.log(np.stack([1 - rates, rates], axis=-1))
+    return likelihoods[:, 1] - likelihoods[:, 0]
+
+
+def _correlation(counts: np.ndarray) -> float:
+    """The pooled correlation of two voters within classes, from a 2 by 2 table per class."""
+    total = np.maximum(counts.sum(axis=(1, 2)), 1e-12)
+    first, second = (counts.sum(axis=axis).prod(axis=1) / total for axis in (2, 1))
+    return float((np.linalg.det(counts) / total).sum() / np.sqrt(first.sum() * second.sum()))

@@ -1,0 +1,115 @@
+"""Each corpus operator with its production settings, as a report on a whole table of ``data_dir``."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from notetriage.llm import toxicity, warc
+from notetriage.llm.chat import ChatFormatter
+from notetriage.llm.corpus import corpus_table
+from notetriage.llm.decontamination import find_contamination
+from notetriage.llm.exact_copies import find_exact_copies
+from notetriage.llm.licenses import LicenseScanner
+from notetriage.llm.mixing import Mix, repeating_weights
+from notetriage.llm.repeated_spans import remove_repeated_spans
+from notetriage.llm.simhash import find_near_copies
+from notetriage.llm.token_counts import count_tokens, tokenizer_file
+from notetriage.session import spread
+from notetriage.sources.scratch import scratch_folder
+
+TOKENIZER = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
+SOURCE_MIX = Mix(repeating_weights([3, 1, 2]), budget=1.5, max_epochs=2, seed=42)
+
+
+def is_held_out() -> Column:
+    """True for the fifth of the documents whose labels are kept back to measure a model."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write ``pages`` as WARC archives, read those back, and describe each page's record."""
+    folder = folder or scratch_folder(spark, "archives").path
+    warc.write_archives(corpus_table(spark, data_dir, "pages"), folder)
+    return warc.describe_captures(warc.read_archives(spark, folder))
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    return remove_repeated_spans(corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, which of the documents with the same text stays."""
+    found = find_exact_copies(_documents(spark, data_dir))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen no label of the held-out ones."""
+    _, scores = toxicity.fit_and_score(_documents(spark, data_dir), training_labels(spark, data_dir))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id that close fingerprints lead to."""
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return find_near_copies(_documents(spark, data_dir)).select("doc_id", digits, "component_id")
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's length in bytes and tokens, and whether it exceeds the model's context."""
+    counts = count_tokens(_documents(spark, data_dir), tokenizer_file(TOKENIZER, tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, joined by commas, and how well and where they match."""
+    return LicenseScanner().scan(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_max("notices.containment").alias("containment"),
+        F.array_min("notices.first_word").cast("long").alias("first_word"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document belong to passages of ``benchmark``, and of which items."""
+    found = find_contamination(_documents(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes from each document, and the target of its source."""
+    planned = SOURCE_MIX.plan(_documents(spark, data_dir))
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as ChatML, with the repairs that its order of roles needed."""
+    rendered = ChatFormatter().render(corpus_table(spark, data_dir, "conversations"))
+    return rendered.withColumn("roles", F.array_join("roles", ","))
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(corpus_table(spark, data_dir, "documents"))

@@ -1,0 +1,49 @@
+"""DuckDB statements for the reports that SQL can state. The tests compare the queries with them."""
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload,
+           max(page_id) OVER (PARTITION BY coalesce(html, '')) AS original
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       if(payload_bytes >= 1000 AND page_id < original, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', original, NULL) AS refers_to
+FROM payloads
+"""
+
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
+_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH items AS (SELECT item_id::VARCHAR AS item, {_WORDS} AS words, least(len(words), 10) AS n FROM benchmark),
+texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+windows AS (
+    SELECT item, n, unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS run
+    FROM items WHERE n > 0
+),
+numbered AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM texts),
+ahead AS (
+    SELECT doc_id, i, list(word) OVER (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM numbered
+),
+runs AS (
+    SELECT doc_id, i, array_to_string(words[1:n], ' ') AS run
+    FROM ahead JOIN (SELECT DISTINCT n FROM windows) ON n <= len(words)
+),
+hits AS (SELECT doc_id, item, unnest(range(i, i + n)) AS place FROM runs JOIN windows USING (run)),
+totals AS (
+    SELECT doc_id, count(DISTINCT place) AS places, list_sort(list(DISTINCT item)) AS found FROM hits GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_hit, coalesce(len(found), 0) AS n_items,
+       sha256(coalesce(array_to_string(found, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN totals USING (doc_id)
+"""

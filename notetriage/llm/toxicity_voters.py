@@ -1,0 +1,114 @@
+"""The lexicons and patterns that vote on whether a text is toxic. Some lexicons are learned."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from notetriage.llm.corpus import SPACED_WORD, shingles
+from notetriage.llm.kernels.cues import STEM_MARK, count_cues
+from notetriage.llm.label_model import Voter
+from notetriage.sources.scratch import ScratchTable
+
+# Everyday abuse in English, German, French and Spanish. A closing star stands for any ending.
+STOCK_LEXICONS = {
+    "insults": """
+        asshole bastard bitch clown coward cretin creep dimwit dumb dumbass fool freak halfwit idiot*
+        imbecile jerk liar loser losers lunatic moron* nitwit pathetic psycho stupid twit
+        arschloch depp dummkopf trottel versager vollidiot
+        abruti connard connasse crétin imbécile salaud
+        cabrón estúpido gilipollas imbécil pendejo
+    """.split(),
+    "contempt": """
+        degenerate despicable disgusting filth filthy garbage parasite parasites repulsive scum scumbag
+        subhuman trash vermin vile worthless
+        abschaum gesindel ungeziefer widerlich
+        ordure pourriture racaille vermine
+        asqueroso escoria
+    """.split(),
+    "profanity": """
+        bullshit crap cunt damn dickhead fuck* goddamn motherfucker piss shit shitty wanker
+        scheiße verdammt wichser
+        merde putain
+        joder mierda
+    """.split(),
+}
+
+# Forms of abuse that no single word gives away, in RE2 syntax.
+PATTERNS = {
+    "name_calling": r"(?i)\byou(?:'re| are)?(?: such| so| an?| absolute| complete)* (?:idiot|moron|loser|stupid|fool)",
+    "threat": r"(?i)\b(?:i|we)(?:'ll| will|(?:'m| am|'re| are) going to) (?:kill|hurt|beat|destroy|shoot) you",
+    "dismissal": r"(?i)\b(?:kill yourself|go to hell|drop dead|shut (?:the \w+ )?up|nobody (?:likes|wants) you)\b",
+    "masked_word": r"(?i)\b(?:f[*#@$%]{1,3}(?:c?k|ing)|sh[*#@$%!1]t|b[*#@$%!1]tch|a[*#@$%]{2}hole)",
+    "shouting": r"(?:\b[A-Z]{2,} ){3}[A-Z]{2,}!|[a-zA-Z]!{3}",
+}
+
+ALL_LEXICONS = "all_lexicons"
+
+_SKETCH_SIZE = 4
+_SKETCH_WORDS = 4
+# The standard deviations by which a cue's toxic share is discounted.
+_CAUTION = 2.0
+# How far from the usual toxic share towards 1 that discounted share must be, to be listed at all and
+# to be listed as sure.
+_LIKELY, _SURE = 0.3, 0.6
+
+
+def voters() -> list[Voter]:
+    """The rules over a row's ``hits`` and ``n_words``. Long texts hold a few cues by chance."""
+
+    def hits(name: str):
+        return F.col("hits")[name]
+
+    def dense(name: str, words_per_hit: int):
+        return hits(name) > 1 + F.col("n_words") / words_per_hit
+
+    return [
+        *(Voter(name, 1, hits(name) > 0) for name in (*STOCK_LEXICONS, *PATTERNS)),
+        Voter("repeated_abuse", 1, sum(map(hits, STOCK_LEXICONS)) > 1),
+        Voter("sure_words", 1, dense("sure_words", 400)),
+        Voter("many_sure_words", 1, dense("sure_words", 150)),
+        Voter("likely_words", 1, dense("likely_words", 150)),
+        Voter("stems", 1, dense("stems", 150)),
+        Voter("many_cues", 1, dense(ALL_LEXICONS, 150)),
+        Voter("very_many_cues", 1, dense(ALL_LEXICONS, 75)),
+        Voter("few_cues", 0, ~dense(ALL_LEXICONS, 400)),
+        Voter("no_cue", 0, sum(map(hits, (ALL_LEXICONS, *PATTERNS))) == 0),
+    ]
+
+
+def learn_lexicons(examples: DataFrame, max_cues: int) -> dict[str, list[str]]:
+    """The stock lexicons, and the words and stems that mark the toxic ones of ``(key, text, toxic)``.
+
+    A cue is judged by the lower Wilson bound of the toxic share among the examples that hold it.
+    """
+    partial = _one_per_family(examples).mapInArrow(count_cues, "cue string, toxic long, total long")
+    counts = ScratchTable(
+        partial.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total")),
+        usual_share=F.try_divide(F.sum("toxic"), F.sum("total")),
+    )
+    toxic, total, z = F.col("toxic"), F.col("total"), _CAUTION
+    bound = (toxic + z * z / 2 - z * F.sqrt(toxic * (total - toxic) / total + z * z / 4)) / (total + z * z)
+    usual = counts.totals["usual_share"] or 0.0
+    ranked = counts.rows.select("cue", F.try_divide(bound - usual, F.lit(1 - usual)).alias("strength"))
+    cues = ranked.where(F.col("strength") >= _LIKELY).orderBy(F.desc("strength"), "cue").limit(max_cues).collect()
+    counts.drop()
+
+    lexicons = {**STOCK_LEXICONS, "sure_words": [], "likely_words": [], "stems": []}
+    for cue, strength in cues:
+        kind = "stems" if cue.endswith(STEM_MARK) else "sure_words" if strength >= _SURE else "likely_words"
+        lexicons[kind].append(cue)
+    return {**lexicons, ALL_LEXICONS: sorted({cue for lexicon in lexicons.values() for cue in lexicon})}
+
+
+def _one_per_family(examples: DataFrame) -> DataFrame:
+    """``(text, toxic)`` without near copies, which would make every word of a much-copied text a cue.
+
+    An example stays if it is the first to have each of its few least shingle hashes.
+    """
+    words = examples.select("key", F.regexp_extract_all("text", F.lit(SPACED_WORD), 0).alias("words"))
+    hashes = F.transform(shingles(F.col("words"), _SKETCH_WORDS), lambda shingle: F.xxhash64(shingle))
+    sketches = words.select("key", F.explode(F.slice(F.sort_array(hashes), 1, _SKETCH_SIZE)).alias("hash"))
+    placed = sketches.withColumn("first", F.min("key").over(Window.partitionBy("hash")))
+    later = placed.where(F.col("key") != F.col("first"))
+    return examples.join(later, "key", "left_anti").select("text", "toxic")

@@ -132,11 +132,14 @@ def _fit_classifier(evidence: DataFrame, posterior: Column) -> LogisticRegressio
     if bags.totals["count"]:
         vectors = _with_features(bags.rows.coalesce(math.ceil(bags.totals["count"] / _BAGS_PER_TASK)))
         examples = vectors.select("features", F.posexplode("weights").alias("label", "weight"))
-        classifier = LogisticRegression(
+        fitted = LogisticRegression(
             weightCol="weight",
             regParam=_PENALTY / bags.totals["documents"],
             standardization=False,
             maxIter=_MAX_ITERATIONS,
         ).fit(examples)
+        # A fresh model holds its training summary and thus the session, which tasks cannot be sent.
+        fitted.save(bags.folder / "_model")
+        classifier = LogisticRegressionModel.load(bags.folder / "_model")
     bags.drop()
     return classifier

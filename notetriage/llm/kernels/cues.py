@@ -14,6 +14,8 @@ from notetriage.llm.kernels import ragged
 STEM_MARK = "*"
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
+# Abuse is repeated where a quotation is not, but one text that repeats a line must not make a cue.
+_MOST_USES_PER_EXAMPLE = 4
 _ASCII_SEPARATORS_AS_SPACES = np.array(
     [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
 )
@@ -21,18 +23,21 @@ _TYPOGRAPHIC_PUNCTUATION = "¡¿«»‘’‚“”„–—…"
 
 
 def count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts ``(cue, toxic, total)`` of the ``(text, toxic)`` examples that hold each word or stem."""
+    """From ``(text, toxic)``, partial counts for each word and stem: ``cue, examples, uses, toxic_uses``."""
     for batch in ragged.in_portions(batches):
         owners, word_of, words = _split(batch["text"])
         toxic = batch["toxic"].to_numpy()
         for form in (words, *_stems(words)):
             cues = form.dictionary_encode(null_encoding="encode")
-            pairs = np.sort(cues.indices.to_numpy().astype(np.int64)[word_of] << 32 | owners)
-            pairs = pairs[ragged.run_heads(pairs)]
-            cue_of, size = pairs >> 32, len(cues.dictionary)
-            in_toxic = np.bincount(cue_of[toxic[pairs & 0xFFFFFFFF] == 1], minlength=size)
-            counts = {"cue": cues.dictionary, "toxic": in_toxic, "total": np.bincount(cue_of, minlength=size)}
-            yield pa.record_batch(counts).filter(counts["total"] > 0).drop_null()
+            cue_of = cues.indices.to_numpy().astype(np.int64)[word_of]
+            pairs, uses = np.unique(cue_of << 32 | owners, return_counts=True)
+            uses = np.minimum(uses, _MOST_USES_PER_EXAMPLE)
+            weights = {"examples": None, "uses": uses, "toxic_uses": uses * toxic[pairs & 0xFFFFFFFF]}
+            counts = {
+                name: np.bincount(pairs >> 32, weight, len(cues.dictionary)).astype(np.int64)
+                for name, weight in weights.items()
+            }
+            yield pa.record_batch({"cue": cues.dictionary, **counts}).filter(counts["uses"] > 0).drop_null()
 
 
 def find_evidence(

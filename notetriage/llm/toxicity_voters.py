@@ -51,7 +51,7 @@ _SKETCH_WORDS = 4
 _CAUTION = 2.0
 # How far from the usual toxic share towards 1 that discounted share must be, to be listed at all and
 # to be listed as sure.
-_LIKELY, _SURE = 0.3, 0.6
+_LIKELY, _SURE = 0.25, 0.5
 
 
 def voters() -> list[Voter]:
@@ -80,15 +80,18 @@ def voters() -> list[Voter]:
 def learn_lexicons(examples: DataFrame, max_cues: int) -> dict[str, list[str]]:
     """The stock lexicons, and the words and stems that mark the toxic ones of ``(key, text, toxic)``.
 
-    A cue is judged by the lower Wilson bound of the toxic share among the examples that hold it.
+    A cue is judged by the share of its uses that are in toxic examples: by the lower Wilson bound of
+    that share, for the number of examples that hold it.
     """
-    partial = _one_per_family(examples).mapInArrow(count_cues, "cue string, toxic long, total long")
+    partial = _one_per_family(examples).mapInArrow(
+        count_cues, "cue string, examples long, uses long, toxic_uses long"
+    )
     counts = ScratchTable(
-        partial.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total")),
-        usual_share=F.try_divide(F.sum("toxic"), F.sum("total")),
+        partial.groupBy("cue").agg(*(F.sum(name).alias(name) for name in partial.columns[1:])),
+        usual_share=F.try_divide(F.sum("toxic_uses"), F.sum("uses")),
     )
-    toxic, total, z = F.col("toxic"), F.col("total"), _CAUTION
-    bound = (toxic + z * z / 2 - z * F.sqrt(toxic * (total - toxic) / total + z * z / 4)) / (total + z * z)
+    share, n, z = F.col("toxic_uses") / F.col("uses"), F.col("examples"), _CAUTION
+    bound = (share * n + z * z / 2 - z * F.sqrt(share * (1 - share) * n + z * z / 4)) / (n + z * z)
     usual = counts.totals["usual_share"] or 0.0
     ranked = counts.rows.select("cue", F.try_divide(bound - usual, F.lit(1 - usual)).alias("strength"))
     cues = ranked.where(F.col("strength") >= _LIKELY).orderBy(F.desc("strength"), "cue").limit(max_cues).collect()

@@ -1,27 +1,43 @@
-"""The bitwise majority of lists of 64-bit hashes."""
+"""SimHash fingerprints: the bitwise majority of the hashes of a text's word shingles."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from notetriage.llm.kernels import ragged
 
+# With this seed, a shingle's hash is that of Spark's own ``xxhash64``.
+_SEED = 42
 _HASHES_AT_ONCE = 1 << 16
 
 
-def majority_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``hashes`` by ``fingerprint``, whose bits are those set in over half of them."""
-    for batch in batches:
-        hashes, lengths = ragged.flat_items(batch["hashes"])
-        offsets = ragged.offsets_of(lengths)
-        fingerprints = np.zeros(batch.num_rows, np.int64)
-        for part in ragged.portions(lengths, _HASHES_AT_ONCE):
-            rows = part.start + np.flatnonzero(lengths[part])
-            values = hashes[offsets[part.start] : offsets[part.stop]]
-            for bit in range(64):
-                ones = np.add.reduceat(values >> bit & 1, offsets[rows] - offsets[part.start])
-                fingerprints[rows] |= (2 * ones > lengths[rows]).astype(np.int64) << bit
-        yield batch.drop_columns("hashes").append_column("fingerprint", pa.array(fingerprints))
+def fingerprint_rows(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    """Replace the binary column ``text`` by ``fingerprint``."""
+    for batch in ragged.in_portions(batches):
+        hashes = [_shingle_hashes(text, shingle_words) for text in batch["text"].to_pylist()]
+        lengths = np.array(list(map(len, hashes)))
+        parts = ragged.portions(lengths, _HASHES_AT_ONCE)
+        fingerprints = np.concatenate([_majorities(np.concatenate(hashes[part]), lengths[part]) for part in parts])
+        yield batch.drop_columns("text").append_column("fingerprint", pa.array(fingerprints))
+
+
+def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    # On bytes, both methods know only ASCII: the letters A to Z, and the six kinds of white space.
+    words = text.lower().split()
+    shingles = zip(*(words[step:] for step in range(min(shingle_words, len(words)))))
+    return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), np.uint64)
+
+
+def _majorities(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each of the consecutive lists, the bits that are set in over half its hashes."""
+    majorities, filled = np.zeros(len(lengths), np.int64), np.flatnonzero(lengths)
+    firsts, signed = ragged.offsets_of(lengths)[filled], hashes.view(np.int64)
+    for bit in range(64):
+        ones = np.add.reduceat(signed >> bit & 1, firsts)
+        majorities[filled] |= (2 * ones > lengths[filled]).astype(np.int64) << bit
+    return majorities

@@ -8,6 +8,7 @@ of each match is checked.
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -16,16 +17,9 @@ from pyspark.sql.types import LongType
 
 from notetriage.errors import ConfigurationError
 from notetriage.llm.components import connected_components
-from notetriage.llm.corpus import (
-    SPACED_WORD,
-    document_key,
-    lower_words,
-    one_row_of_each,
-    shingles,
-    whole_text,
-)
+from notetriage.llm.corpus import document_key, one_row_of_each, whole_text
 from notetriage.llm.hot_keys import look_up, with_group_totals
-from notetriage.llm.kernels.bits import majority_rows
+from notetriage.llm.kernels.bits import fingerprint_rows
 from notetriage.sources.scratch import ScratchTable, materialize
 
 SHINGLE_WORDS = 3
@@ -74,11 +68,13 @@ def drop_near_copies(
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(key, fingerprint)``. A bit is 1 if it is set in the XXH64 of over half the text's shingles."""
-    words = docs.select(document_key(), lower_words(whole_text(), SPACED_WORD).alias("words"))
-    hashes = F.transform(shingles(F.col("words"), shingle_words), lambda shingle: F.xxhash64(shingle))
-    schema = words.select("key").schema.add("fingerprint", LongType())
-    return words.select("key", hashes.alias("hashes")).mapInArrow(majority_rows, schema)
+    """``(key, fingerprint)``. A bit is 1 if it is set in the XXH64 of over half the text's shingles.
+
+    Words are split at ASCII white space, with A to Z lower-cased. A shorter text is one shingle.
+    """
+    texts = docs.select(document_key(), whole_text().cast("binary").alias("text"))
+    schema = texts.select("key").schema.add("fingerprint", LongType())
+    return texts.mapInArrow(partial(fingerprint_rows, shingle_words=shingle_words), schema)
 
 
 def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = 512) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The three steps that run in Python, on whole Arrow or NumPy batches inside Spark's tasks.
+"""The steps that run in Python, on whole Arrow or NumPy batches inside Spark's tasks.
 
 Spark has no hash lookup inside an array lambda, and it interprets those lambdas element by element.
 Counting n-grams and applying a broadcast dictionary are about ten times faster here.

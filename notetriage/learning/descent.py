@@ -1,8 +1,8 @@
-"""Step choice for the fits that MLlib cannot run: many at once, or with too many coefficients.
+"""The optimiser of every fit: conjugate gradients with exact curvature (Daniel, 1967).
 
-This is vector-free L-BFGS (Chen, Wang and Zhou, 2014). Each step is a weighted sum of a few basis
-vectors: recent steps, the changes of gradient that they caused, and the current gradient. The
-weights follow from dot products alone, so the vectors can live in an array or in a table.
+A pass gives the gradient at a point, and the Hessian times the search direction. Their dot products
+fix both the length of the step and the next direction. So there is no line search and no history,
+and the vectors can live in an array or in a table.
 """
 
 from __future__ import annotations
@@ -12,89 +12,48 @@ import math
 import numpy as np
 
 from notetriage.errors import TrainingError
-
-# The basis starts with the gradient. Each remembered move follows, with its change of gradient.
-GRADIENT = 0
+from notetriage.kernels.gradients import CURVATURE, DIRECTION, GRADIENT, POINT
 
 # The objective curves by at least 1 and notes have unit length, so the length of the gradient
 # limits how far any margin can be from its optimum.
 _MARGIN_TOLERANCE = 0.01
-_SUFFICIENT_DECREASE = 1e-4
-_MAX_PASSES = 2_000
+# Curvature changes on the way. The search starts afresh when the gradient has shrunk by this factor.
+_RESTART_FACTOR = 10
+_MAX_PASSES = 10_000
+
+_VECTOR = np.eye(4)
 
 
 class Descent:
-    """Proposes ``step``, the basis weights of the next move, until ``done``."""
+    """Proposes ``weights``, which make a new point and direction from a fit's four vectors, until ``done``."""
 
-    def __init__(self, history: int):
-        self.basis_size = 2 * history + 1
-        self.step = np.zeros(1)
+    def __init__(self) -> None:
+        self.weights = _VECTOR[[POINT, DIRECTION]]
         self.done = False
-        self._objective = math.inf
-        self._products = np.zeros((1, 1))
-        self._remembered: list[int] = []
-        self._free = list(range(1, self.basis_size, 2))
-        self._tolerance: float | None = None
-        self._passes = 0
-
-    @property
-    def slots(self) -> list[int]:
-        """Where in the basis an accepted move, its change of gradient and the new gradient go."""
-        slot = (self._free or self._remembered)[0]
-        return [slot, slot + 1, GRADIENT]
-
-    @property
-    def n_used(self) -> int:
-        """How many of the leading basis vectors are in use once ``slots`` are filled."""
-        return max(len(self.step), max(self.slots) + 1)
-
-    def accepts(self, objective: float) -> bool:
-        """Judge the objective at the end of ``step``. If it fell too little, shorten the step."""
-        self._passes += 1
-        if self._passes > _MAX_PASSES:
-            raise TrainingError(f"The fit did not converge in {_MAX_PASSES} passes")
-        expected = self.step @ self._products[GRADIENT]
-        change = objective - self._objective
-        if change <= _SUFFICIENT_DECREASE * expected:
-            self._objective = objective
-            return True
-        self.step *= np.clip(expected / (2 * (expected - change)), 0.05, 0.5)
-        self.done = -expected < 4 * math.ulp(self._objective)
-        return False
-
-    def advance(self, products: np.ndarray, near_enough: float = 0.0) -> None:
-        """Plan the next step, given the dot products of the three new vectors with those in use.
-
-        A caller that needs no margins can settle for coefficients ``near_enough`` to the optimum.
-        """
-        slots = self.slots
-        self._products = np.pad(self._products, (0, self.n_used - len(self._products)))
-        self._products[slots, :] = products
-        self._products[:, slots] = products.T
-        slot = (self._free or self._remembered).pop(0)
-        curves_upward = self._products[slot, slot + 1] > 0
-        (self._remembered if curves_upward else self._free).append(slot)
-
-        steepness = math.sqrt(self._products[GRADIENT, GRADIENT])
-        if self._tolerance is None:
+        self.passes = 0
+        self._tolerance = self._restart_below = math.inf
+
+    def advance(self, products: np.ndarray, largest_drift: float) -> None:
+        """Plan the next pass from the dot products, and from how far the direction moves any margin."""
+        _, gradient_square, slope, curvature, gradient_by_curvature, curvature_square = products
+        steepness = math.sqrt(gradient_square)
+        if not self.passes:
             self._tolerance = max(min(_MARGIN_TOLERANCE, 1e-3 * steepness), 1e-9 * (1 + steepness))
-        self.done = steepness <= max(self._tolerance, near_enough)
-        if not self.done:
-            self.step = self._quasi_newton_step(steepness)
+        self.done = steepness <= self._tolerance
+        self.passes += 1
+        if self.passes > _MAX_PASSES:
+            raise TrainingError(f"The fit did not converge in {_MAX_PASSES} passes")
 
-    def _quasi_newton_step(self, steepness: float) -> np.ndarray:
-        products = self._products
-        pairs = [(slot, slot + 1) for slot in self._remembered]
-        step = np.zeros(len(products))
-        step[GRADIENT] = -1.0
-        if not pairs:
-            return step / max(1.0, steepness)
-        along = {}
-        for move, change in reversed(pairs):
-            along[move] = step @ products[move] / products[move, change]
-            step[change] -= along[move]
-        move, change = pairs[-1]
-        step *= products[move, change] / products[change, change]
-        for move, change in pairs:
-            step[move] += along[move] - step @ products[change] / products[move, change]
-        return step
+        length = carry = 0.0
+        if curvature > 0:
+            length = -slope / curvature
+            # Log loss changes its curvature by at most a factor e per unit of margin, which proves
+            # that a Newton step shortened like this lowers the objective.
+            if (reach := abs(length) * largest_drift) > 1:
+                length *= (1 + math.log(reach)) / reach
+            carry = (gradient_by_curvature + length * curvature_square) / curvature
+        if steepness < self._restart_below:
+            carry, self._restart_below = 0.0, steepness / _RESTART_FACTOR
+        point = _VECTOR[POINT] + length * _VECTOR[DIRECTION]
+        gradient_there = _VECTOR[GRADIENT] + length * _VECTOR[CURVATURE]
+        self.weights = np.stack([point, carry * _VECTOR[DIRECTION] - gradient_there])

@@ -5,16 +5,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from notetriage.errors import ConfigurationError, TrainingError
 
 # The search grid: inverse penalty strengths, and ways of weighting the two classes.
 C_VALUES = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 CLASS_WEIGHTS = ("none", "balanced")
 
-# The most coefficients that are held, broadcast and summed as one dense array: 32 MB.
+# The most coefficients, of all fits together, that are kept as arrays of 32 MB. More go into a table.
 MAX_DENSE_COEFFICIENTS = 2**22
 
 
@@ -65,12 +62,3 @@ class Objective:
         """The best intercept while all other coefficients are zero."""
         negative, positive = (w * n for w, n in zip(self.class_weights, self.class_sizes))
         return math.log(positive / negative)
-
-    def weight(self, label: Column) -> Column:
-        return F.when(label == 1, self.class_weights[1]).otherwise(self.class_weights[0])
-
-
-def log_loss(margin: Column, label: Column) -> Column:
-    """An example's loss, in a form that cannot overflow."""
-    against = F.when(label == 1, -margin).otherwise(margin)
-    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))

@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notetriage.learning import regression
 from notetriage.learning.objective import (
     C_VALUES,
     CLASS_WEIGHTS,
@@ -19,13 +18,11 @@ from notetriage.learning.objective import (
     MAX_DENSE_COEFFICIENTS,
     Objective,
     Setting,
-    log_loss,
 )
-from notetriage.learning.shared_pass import Outcome, Trial, run_trials
+from notetriage.learning.shared_pass import NO_FOLD, Trial, run_trials
 from notetriage.learning.vectors import Vectors
 from notetriage.operators.sampling import with_usable_label
 from notetriage.settings import LABELS
-from notetriage.sources.scratch import materialize
 
 
 def cross_validate(
@@ -43,7 +40,8 @@ def cross_validate(
     trials = [_trial(setting, sizes, fold) for setting in grid for fold in fold_sizes]
     assigned = Vectors(vectors.rows.drop("label").join(folds, "example_id"), vectors.width)
     accuracies: dict[Setting, list[Fraction]] = {setting: [] for setting in grid}
-    for trial, outcome in zip(trials, _run(assigned, trials, max_dense)):
+    outcomes, _ = run_trials(assigned, trials, max_dense)
+    for trial, outcome in zip(trials, outcomes):
         accuracy = Fraction(outcome.held_out_hits, fold_sizes[trial.held_out_fold])
         accuracies[trial.objective.setting].append(accuracy)
     return {setting: float(mean(by_fold)) for setting, by_fold in accuracies.items()}
@@ -58,9 +56,10 @@ def regularization_path(
     vectors: Vectors, c_values: Sequence[float] = C_VALUES, max_dense: int = MAX_DENSE_COEFFICIENTS
 ) -> DataFrame:
     """The objective, mean loss and coefficient length at the optimum for each penalty strength."""
-    examples = materialize(with_usable_label(vectors.rows).withColumn("fold", F.lit(0)))
+    examples = with_usable_label(vectors.rows).withColumn("fold", F.lit(0))
     sizes = _sizes(examples)
-    trials = [_trial(Setting(c), sizes, None) for c in c_values]
+    trials = [_trial(Setting(c), sizes) for c in c_values]
+    outcomes, _ = run_trials(Vectors(examples, vectors.width), trials, max_dense)
     rows = [
         {
             "c": float(c),
@@ -69,7 +68,7 @@ def regularization_path(
             "mean_loss": outcome.total_loss / sizes.total(),
             "coefficient_norm": outcome.coefficient_norm,
         }
-        for c, outcome in zip(c_values, _run(Vectors(examples, vectors.width), trials, max_dense))
+        for c, outcome in zip(c_values, outcomes)
     ]
     return examples.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
 
@@ -78,33 +77,13 @@ def _sizes(examples: DataFrame) -> Counter:
     """The number of examples per fold and label. Fails unless both labels occur."""
     counts = examples.groupBy("fold", "label").count().collect()
     sizes = Counter({(fold, label): n for fold, label, n in counts})
-    _trial(Setting(), sizes, None)
+    _trial(Setting(), sizes)
     return sizes
 
 
-def _trial(setting: Setting, sizes: Counter, held_out: int | None) -> Trial:
+def _trial(setting: Setting, sizes: Counter, held_out: int = NO_FOLD) -> Trial:
     class_sizes = tuple(
         sum(n for (fold, label), n in sizes.items() if label == wanted and fold != held_out)
         for wanted in LABELS
     )
     return Trial(Objective(setting, class_sizes), held_out)
-
-
-def _run(vectors: Vectors, trials: list[Trial], max_dense: int) -> list[Outcome]:
-    fits_per_pass = max_dense // vectors.width
-    if fits_per_pass > 1:
-        return run_trials(vectors, trials, fits_per_pass)
-    stored = Vectors(materialize(vectors.rows), vectors.width)
-    return [_run_alone(stored, trial, max_dense) for trial in trials]
-
-
-def _run_alone(vectors: Vectors, trial: Trial, max_dense: int) -> Outcome:
-    margin, label = F.col("margin"), F.col("label")
-    held_out = F.col("fold").eqNullSafe(trial.held_out_fold)
-    fitted = regression.fit(vectors, trial.objective.setting, ~held_out, max_dense)
-    total_loss, hits = fitted.scored.agg(
-        F.sum(F.when(~held_out, trial.objective.weight(label) * log_loss(margin, label))),
-        F.count_if(held_out & ((margin > 0) == (label == 1))),
-    ).first()
-    (norm,) = fitted.coefficients.agg(F.sqrt(F.sum(F.col("coefficient") ** 2))).first()
-    return Outcome(total_loss, norm, hits)

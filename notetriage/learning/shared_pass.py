@@ -1,8 +1,8 @@
-"""Many fits on the same examples, advanced together by each pass over the data.
+"""Any number of fits on the same examples, advanced together by each pass over the data.
 
 A full search is sixty fits that differ only in their penalty, class weights and held-out fold.
-One by one they would scan the examples some two thousand times; together they need about a hundred
-scans. Each task sums the gradients of all unfinished fits, and Spark adds those sums in a tree.
+One by one they would scan the examples some two thousand times; together they need as many scans
+as the slowest. A single fit is a search of one, so every model comes from the same optimiser.
 """
 
 from __future__ import annotations
@@ -12,18 +12,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import RDD, StorageLevel
 
 from notetriage.kernels import gradients
-from notetriage.learning.descent import GRADIENT, Descent
+from notetriage.learning.coefficients import Coefficients, coefficients_for
+from notetriage.learning.descent import Descent
 from notetriage.learning.objective import Objective
 from notetriage.learning.vectors import Vectors
 
-_HISTORY = 24
-_MAX_SUMS_PER_REDUCER = 16
-# A trial without a held-out fold predicts nothing. It may stop this close to its optimum, relative
-# to the length of its coefficients.
-_SUMMARY_TOLERANCE = 1e-3
+NO_FOLD = -1
 
 
 @dataclass(frozen=True)
@@ -31,7 +27,7 @@ class Trial:
     """A fit on all the examples, or on all but one fold."""
 
     objective: Objective
-    held_out_fold: int | None = None
+    held_out_fold: int = NO_FOLD
 
 
 @dataclass(frozen=True)
@@ -40,63 +36,52 @@ class Outcome:
 
     total_loss: float
     coefficient_norm: float
+    intercept: float
     held_out_hits: int
+    passes: int
 
 
-def run_trials(vectors: Vectors, trials: Sequence[Trial], fits_per_pass: int) -> list[Outcome]:
-    """Fit every trial on vectors that have a ``label`` and a ``fold``."""
-    rows = vectors.rows.select("label", "fold", "indices", "values")
-    packed = rows.rdd.mapPartitions(gradients.pack).persist(StorageLevel.MEMORY_AND_DISK)
-    outcomes = []
+def run_trials(vectors: Vectors, trials: Sequence[Trial], max_dense: int) -> tuple[list[Outcome], Coefficients]:
+    """Fit every trial on vectors that have a ``label`` and a ``fold``.
+
+    ``max_dense`` only decides whether the coefficients are kept in an array or in a table.
+    """
+    examples = vectors.rows.select("label", "fold", "indices", "values")
+    coefficients = coefficients_for(examples, vectors.width, len(trials), max_dense)
+    running = fits = [_Fit(trial) for trial in trials]
     try:
-        for first in range(0, len(trials), fits_per_pass):
-            fits = [_Fit(trial, vectors.width) for trial in trials[first : first + fits_per_pass]]
-            while unfinished := [fit for fit in fits if not fit.descent.done]:
-                for fit, totals in zip(unfinished, _one_pass(packed, unfinished)):
-                    fit.learn(totals)
-            outcomes += [fit.outcome for fit in fits]
+        while places := [place for place, fit in enumerate(running) if not fit.descent.done]:
+            running = [running[place] for place in places]
+            step = gradients.Step(*map(np.array, (places, *zip(*(fit.next_step() for fit in running)))))
+            for fit, sums, products in zip(running, *coefficients.advance(step)):
+                fit.learn(sums, products)
     finally:
-        packed.unpersist()
-    return outcomes
+        coefficients.release()
+    return [fit.outcome for fit in fits], coefficients
 
 
 class _Fit:
-    def __init__(self, trial: Trial, width: int):
-        objective = trial.objective
-        self.c = objective.setting.c
-        costs = self.c * np.array(objective.class_weights)
-        self.description = (objective.constant_feature, costs, trial.held_out_fold)
-        self.relative_tolerance = _SUMMARY_TOLERANCE if trial.held_out_fold is None else 0.0
-        self.descent = Descent(_HISTORY)
-        self.basis = np.zeros((self.descent.basis_size, width + 1))
-        self.point = np.zeros(width + 1)
-        self.point[-1] = objective.base_log_odds / objective.constant_feature
-        self.candidate = self.point
+    """The few numbers of a fit that are not per feature, such as the intercept's place in its four vectors."""
+
+    def __init__(self, trial: Trial):
+        self.trial, self.descent = trial, Descent()
+        self.scale = trial.objective.constant_feature
+        self.intercept = np.array([trial.objective.base_log_odds / self.scale, 0.0, 0.0, 0.0])
         self.outcome: Outcome | None = None
 
-    def learn(self, totals: np.ndarray) -> None:
-        gradient, (cost, hits) = totals[:-2].copy(), totals[-2:]
-        coefficients = self.candidate[:-1]
-        gradient[:-1] += coefficients
-        norm = math.sqrt(np.square(coefficients).sum())
-        if self.descent.accepts(norm**2 / 2 + cost):
-            news = np.stack([self.candidate - self.point, gradient - self.basis[GRADIENT], gradient])
-            self.basis[self.descent.slots] = news
-            self.point = self.candidate
-            self.outcome = Outcome(float(cost / self.c), norm, int(hits))
-            products = np.einsum("nf,bf->nb", news, self.basis[: self.descent.n_used])
-            self.descent.advance(products, self.relative_tolerance * norm)
-        # Unlike "@", einsum starts no BLAS threads, which would spin idle through every pass.
-        step = self.descent.step
-        self.candidate = self.point + np.einsum("b,bf->f", step, self.basis[: len(step)])
-
-
-def _one_pass(packed: RDD, fits: list[_Fit]) -> np.ndarray:
-    points = packed.context.broadcast(np.stack([fit.candidate for fit in fits]))
-    descriptions = [fit.description for fit in fits]
-    depth = math.ceil(math.log(max(packed.getNumPartitions(), 2), _MAX_SUMS_PER_REDUCER))
-    try:
-        sums = packed.mapPartitions(lambda part: [gradients.evaluate(part, points.value, descriptions)])
-        return sums.treeReduce(np.add, depth)
-    finally:
-        points.destroy()
+    def next_step(self) -> tuple:
+        objective, weights = self.trial.objective, self.descent.weights
+        costs = objective.setting.c * np.array(objective.class_weights)
+        return weights, self.scale * weights @ self.intercept, costs, self.trial.held_out_fold
+
+    def learn(self, sums: np.ndarray, products: np.ndarray) -> None:
+        cost, hits, slope, curvature, largest_drift = sums.tolist()
+        self.intercept = np.array([*self.descent.weights @ self.intercept, self.scale * slope, self.scale * curvature])
+        self.descent.advance(products + gradients.products(self.intercept[None, :, None])[0], largest_drift)
+        self.outcome = Outcome(
+            total_loss=cost / self.trial.objective.setting.c,
+            coefficient_norm=math.sqrt(products[0]),
+            intercept=float(self.scale * self.intercept[gradients.POINT]),
+            held_out_hits=int(hits),
+            passes=self.descent.passes,
+        )

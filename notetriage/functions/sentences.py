@@ -18,18 +18,10 @@ def sentences(text: Column, abbreviations: Sequence[str] = SENTENCE_ABBREVIATION
     A sentence ends at a full stop, ``!`` or ``?`` that white space follows, unless the mark closes
     one of the abbreviations. Decimals stay whole, and a line break alone ends nothing.
     """
-    return split_unless(text, after_any(abbreviations, f"[^{WHITE_SPACE}]"))
-
-
-def split_unless(text: Column, carries_on: str, closers: str = "") -> Column:
-    """Cut a text at each closing mark before white space, unless ``carries_on`` matches there.
-
-    ``closers`` is a pattern for what may stand between the mark and the white space.
-    """
-    mark = f"[.!?]{closers}"
+    carries_on = after_any(abbreviations, f"[^{WHITE_SPACE}]")
     # Possessive repeats keep Java's matcher off the call stack, whatever a sentence's length.
-    body = f"(?:[^.!?]*+{mark}(?:(?![{WHITE_SPACE}])|{carries_on}))*+"
-    ending = f"(?:[^.!?]*+{mark}|[^.!?]*[^{WHITE_SPACE}])?"
+    body = f"(?:[^.!?]*+[.!?](?:(?![{WHITE_SPACE}])|{carries_on}))*+"
+    ending = f"(?:[^.!?]*+[.!?]|[^.!?]*[^{WHITE_SPACE}])?"
     return F.regexp_extract_all(text, F.lit(f"(?=[^{WHITE_SPACE}]){body}{ending}"), 0)
 
 

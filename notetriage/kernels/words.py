@@ -42,6 +42,18 @@ def count_words(texts: pa.Array) -> pa.RecordBatch:
     return pa.record_batch(columns, ["word", "n_occurrences"])
 
 
+def distinct_words(texts: pa.Array) -> pa.ListArray:
+    """For each text, the lower-cased words that ``replace_words`` would look up. Some may repeat."""
+    pieces, first_piece = _cut_at_word_edges(texts)
+    encoded = pieces.dictionary_encode()
+    in_piece = [[run.lower() for run in _runs(piece) if run.isalpha()] for piece in encoded.dictionary.to_pylist()]
+    owners = np.repeat(np.arange(len(texts)), np.diff(first_piece))
+    pairs = np.unique(owners << 32 | encoded.indices.to_numpy()[first_piece[0] : first_piece[-1]])
+    found = pa.array(in_piece, pa.list_(pa.string())).take(pairs & 0xFFFFFFFF)
+    first_pair = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(found.offsets.take(first_pair), found.values)
+
+
 def exact_matcher(replacements: Mapping[str, str]) -> Substitute:
     return replacements.get
 

@@ -1,90 +1,122 @@
 """Learning from the notes themselves, without labels, where their sentences end.
 
-After Kiss and Strunk (2006), an abbreviation is a short word that clings to its full stop far more
-than chance allows, and a sentence starter is a word whose capital is explained by a boundary.
+After Kiss and Strunk (2006), an abbreviation is a word that clings to its full stop also where the
+sentence goes on, and a sentence starter is a word whose capital is explained by a boundary. Each
+word is judged by its own occurrences alone, so more notes never make the model forget it.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notetriage.functions.patterns import WHITE_SPACE, after_any, any_of
-from notetriage.functions.sentences import split_unless
-from notetriage.sources.scratch import ScratchTable
+from notetriage.functions.arrays import bind
+from notetriage.functions.patterns import WHITE_SPACE
+from notetriage.operators.dictionaries import fetch_if_small, per_distinct_text
+from notetriage.sources.scratch import ScratchTable, materialize, scratch_scope
 
-# An abbreviation is expected to carry its full stop this often, and must reach this score.
-_EXPECTED_STOP_RATE = 0.99
-_MIN_ABBREVIATION_SCORE = 0.3
-# Scores grow with the corpus. These limits keep a large one from promoting ordinary words.
-_MAX_ABBREVIATION_LENGTH = 6
+_KINDS = ("leading", "closing", "starter")
+
+_MIN_STOPS = 3
 _MIN_STOP_RATE = 0.8
+# Each further letter leaves this part of the room for uses at the end of a sentence: a word of two
+# letters must stand inside one a quarter of the time, and a word of six letters three quarters.
+_ENDINGS_ALLOWED_PER_LETTER = 0.75
+# Added to the uses of a word, so that a few stray ones prove nothing.
+_DOUBT = 2
+_MIN_STARTS = 2
 _MIN_STARTER_SHARE = 0.8
 # A closing abbreviation still goes on before a small letter, so a minority of endings is enough.
 _MIN_CLOSING_SHARE = 0.25
-# A word is learned if it stands by this share of all full stops, so there are 5,000 of each kind
-# at most, however large the corpus.
-_MIN_SHARE_OF_STOPS = 0.0002
+# A model of up to this many words is written into the plan. A larger one is joined.
+_MAX_INLINED_WORDS = 20_000
 
 _CLOSER = "[\"')\\]’”]"
+_MARK = f"[.!?]{_CLOSER}*+"
 _GAP = f"[{WHITE_SPACE}]++"
 _TOKEN = f"[^{WHITE_SPACE}]++"
-_INSIDE_WORD = r"[\p{L}\p{N}.]"
 _OPENERS = rf"[^\p{{L}}\p{{N}}{WHITE_SPACE}]*+"
 # Captures each token, together with the next one if a sentence could end between them.
 _TOKEN_OR_PAIR = f"(?=({_TOKEN}(?:(?<=[.!?]|[.!?]{_CLOSER}){_GAP}{_TOKEN})?)){_TOKEN}"
+# The text up to and including the next white space at which a sentence could end.
+_PIECE = f"(?=[^{WHITE_SPACE}])(?:[^.!?]*+{_MARK}(?![{WHITE_SPACE}]))*+[^.!?]*+(?:{_MARK}{_GAP})?"
 
 
-@dataclass(frozen=True)
 class BoundaryModel:
-    """What has been learned about the words around full stops, all in lower case.
+    """What has been learned about the words around full stops: a table ``(word, kind)`` in lower case.
 
-    ``leading`` abbreviations, such as ``dr.``, and initials end a sentence only before one of the
-    ``starters``. ``closing`` ones, such as ``kg.``, end it unless a small letter follows, and so do
+    A ``leading`` abbreviation, such as ``dr``, and an initial end a sentence only before a
+    ``starter``. A ``closing`` one, such as ``p.o``, ends it unless a small letter follows, and so do
     an ellipsis and a mark inside quotes or brackets.
     """
 
-    leading: tuple[str, ...] = ()
-    closing: tuple[str, ...] = ()
-    starters: tuple[str, ...] = ()
-
-    def sentences(self, text: Column) -> Column:
-        """The sentences of a text in order, with their punctuation and inner white space."""
-        initial = rf"(?<=(?<![^{WHITE_SPACE}(])\p{{Lu}}\.)"
-        starter = rf"(?=\p{{Lu}}(?![\p{{Lu}}.])){any_of(self.starters, not_before=_INSIDE_WORD)}"
-        doubtful = rf"(?:(?<=\.\.|{_CLOSER})|{after_any(self.closing, _INSIDE_WORD)})"
-        carries_on = (
-            rf"(?={_GAP}{_OPENERS}\p{{Ll}}){doubtful}"
-            f"|(?:{initial}|{after_any(self.leading, _INSIDE_WORD)})(?!{_GAP}{_OPENERS}{starter})"
-        )
-        return split_unless(text, carries_on, f"{_CLOSER}*+")
+    def __init__(self, words: DataFrame, max_inlined: int = _MAX_INLINED_WORDS):
+        self.words = words
+        self._fetched = fetch_if_small(words, max_inlined)
+
+    def parts(self) -> dict:
+        return {"words": self.words}
+
+    def with_sentences(self, notes: DataFrame, into: str) -> DataFrame:
+        """Put the sentences of ``text``, with their punctuation and inner white space, into an array."""
+        if self._fetched is None:
+            found = per_distinct_text(notes, "text", self._words_of_each_text)
+            split = _sentences(
+                F.col("text"), lambda word, kind: F.array_contains(F.nvl(f"_{kind}", F.array()), word)
+            )
+            return found.withColumn(into, split).drop(*(f"_{kind}" for kind in _KINDS))
+        rows = self._fetched.to_pylist()
+        listed = {kind: [row["word"] for row in rows if row["kind"] == kind] for kind in _KINDS}
+        return notes.withColumn(into, _sentences(F.col("text"), lambda word, kind: word.isin(listed[kind])))
+
+    def _words_of_each_text(self, texts: DataFrame) -> DataFrame:
+        edges = F.transform(_pieces(F.col("text")), lambda p: F.array(_word(_first_token(p)), _word(_last_token(p))))
+        found = texts.select("digest", F.explode(F.array_distinct(F.flatten(edges))).alias("word"))
+        known = found.join(self.words, "word")
+        of_kind = (F.collect_list(F.when(F.col("kind") == kind, F.col("word"))).alias(f"_{kind}") for kind in _KINDS)
+        return known.groupBy("digest").agg(*of_kind)
 
 
 def learn_boundaries(notes: DataFrame) -> BoundaryModel:
     """Learn a boundary model from one pass over the notes' ``text``."""
-    n = F.col("n")
-    counts = ScratchTable(
-        _count_tokens(notes),
-        tokens=F.zeroifnull(F.sum(n)),
-        stops=F.zeroifnull(F.sum(F.when(F.col("has_stop"), n))),
-        marks=F.zeroifnull(F.sum(F.when(F.col("has_stop") | F.isnotnull("next_word"), n))),
-    )
-    stop_rate = (counts.totals["stops"] + 1) / (counts.totals["tokens"] + 2)
-    min_count = max(2, _MIN_SHARE_OF_STOPS * counts.totals["marks"])
-    abbreviations = _words(_abbreviations(counts.rows, stop_rate, min_count))
-    abbreviated = F.col("has_stop") & F.col("word").isin(*abbreviations)
-    starters = _words(_starters(counts.rows, abbreviated, min_count))
+    with scratch_scope() as scope:
+        counts = materialize(_count_tokens(notes))
+        stops = F.sum(F.when(F.col("has_stop"), F.col("n")))
+        clings = stops >= F.greatest(_MIN_STOP_RATE * F.sum("n"), F.lit(_MIN_STOPS))
+        alphabetic = counts.where(F.col("word").rlike(r"\A[\p{L}.]{2,}\z"))
+        suspects = alphabetic.groupBy("word").agg(clings.alias("suspect")).where("suspect")
+        marked = materialize(counts.join(suspects, "word", "left").fillna({"suspect": False}))
+        starters = _starters(marked).select("word", F.lit("starter").alias("kind"))
+        words = scope.keep(ScratchTable(_abbreviations(marked, starters).unionByName(starters)))
+    return BoundaryModel(words.rows)
+
+
+def _sentences(text: Column, is_kind: Callable[[Column, str], Column]) -> Column:
+    def carries_on(token: Column, follower: Column) -> Column:
+        def abbreviated(kind: str) -> Column:
+            return _has_stop(token) & is_kind(_word(token), kind)
+
+        doubtful = token.rlike(rf"(?:\.\.|{_CLOSER})\z") | abbreviated("closing")
+        leads = token.rlike(r"(?:\A|\()\p{Lu}\.\z") | abbreviated("leading")
+        starts = _is_capitalised(follower) & is_kind(_word(_first_token(follower)), "starter")
+        return (follower.rlike(rf"\A{_OPENERS}\p{{Ll}}") & doubtful) | (leads & ~starts)
+
+    def regroup(pieces: Column) -> Column:
+        def end_after(piece: Column, at: Column) -> Column:
+            goes_on = bind(_last_token(piece), lambda token: carries_on(token, F.get(pieces, at + 1)))
+            return F.when((at + 1 == F.size(pieces)) | ~goes_on, at + 1)
 
-    # Only a follower in mixed or lower case shows whether the sentence went on.
-    ended = F.col("next_is_capitalised") & F.col("next_word").rlike(rf"\A{any_of(starters)}\z")
-    telling = counts.rows.where(abbreviated & ~F.col("next_is_upper_case"))
-    shares = telling.groupBy("word").agg((F.sum(ended.cast("int") * n) / F.sum(n)).alias("ending"))
-    leading = _words(shares.where(F.col("ending") < _MIN_CLOSING_SHARE))
-    closing = [word for word in abbreviations if word not in leading]
-    return BoundaryModel(*(tuple(f"{word}." for word in kind) for kind in (leading, closing)), starters)
+        def sentence(ends: Column, end: Column, at: Column) -> Column:
+            start = F.zeroifnull(F.get(ends, at - 1))
+            joined = F.array_join(F.slice(pieces, start + 1, end - start), "")
+            return F.regexp_extract(joined, rf"(?s)\A.*[^{WHITE_SPACE}]", 0)
+
+        ends = F.filter(F.transform(pieces, end_after), F.isnotnull)
+        return bind(ends, lambda ends: F.transform(ends, lambda end, at: sentence(ends, end, at)))
+
+    return bind(_pieces(text), regroup)
 
 
 def _count_tokens(notes: DataFrame) -> DataFrame:
@@ -97,47 +129,57 @@ def _count_tokens(notes: DataFrame) -> DataFrame:
     return counted.select(
         F.col("count").alias("n"),
         _word(token).alias("word"),
-        (token.endswith(".") & ~token.endswith("..")).alias("has_stop"),
+        _has_stop(token).alias("has_stop"),
         _is_capitalised(token).alias("is_capitalised"),
         _word(follower).alias("next_word"),
         _is_capitalised(follower).alias("next_is_capitalised"),
-        (follower.rlike(r"\p{Lu}") & ~follower.rlike(r"\p{Ll}")).alias("next_is_upper_case"),
-    )
-
-
-def _abbreviations(counts: DataFrame, stop_rate: float, min_count: float) -> DataFrame:
-    with_stop, without = F.col("with_stop"), F.col("n") - F.col("with_stop")
-    likelihood_ratio = 2 * (
-        with_stop * math.log(_EXPECTED_STOP_RATE / stop_rate)
-        + without * math.log((1 - _EXPECTED_STOP_RATE) / (1 - stop_rate))
-    )
-    inner_stops = F.regexp_count("word", F.lit(r"\."))
-    score = likelihood_ratio * (inner_stops + 1) * F.exp(inner_stops - F.length("word"))
-    return (
-        counts.where(F.col("word").rlike(rf"\A[\p{{L}}.]{{2,{_MAX_ABBREVIATION_LENGTH}}}\z"))
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("has_stop"), F.col("n"))).alias("with_stop"))
-        .where(with_stop >= F.greatest(_MIN_STOP_RATE * F.col("n"), F.lit(min_count)))
-        .where(score >= _MIN_ABBREVIATION_SCORE)
+        follower.rlike(rf"\A{_OPENERS}[\p{{Ll}}\p{{N}}]").alias("next_is_small"),
     )
 
 
-def _starters(counts: DataFrame, abbreviated: Column, min_count: float) -> DataFrame:
+def _starters(counts: DataFrame) -> DataFrame:
     """The words that are capitalised after certain boundaries but hardly ever inside a sentence."""
     n, starts = F.col("n"), F.col("starts")
-    certain = ~abbreviated & ~(F.col("has_stop") & F.col("word").rlike(r"\A\p{L}\z"))
+    certain = ~(F.col("has_stop") & (F.col("suspect") | F.col("word").rlike(r"\A\p{L}\z")))
     anywhere = counts.where("is_capitalised").select("word", F.lit(0).alias("starts"), n.alias("inside"))
     after_mark = counts.where("next_is_capitalised").select("next_word", F.when(certain, n), -n)
     return (
         anywhere.union(after_mark)
         .groupBy("word")
         .agg(F.sum(starts).alias("starts"), F.sum("inside").alias("inside"))
-        .where(starts >= F.greatest(_MIN_STARTER_SHARE * (starts + F.col("inside")), F.lit(min_count)))
+        .where(starts >= F.greatest(_MIN_STARTER_SHARE * (starts + F.col("inside")), F.lit(_MIN_STARTS)))
+    )
+
+
+def _abbreviations(counts: DataFrame, starters: DataFrame) -> DataFrame:
+    """The suspects that go on, full stop and all, with a small letter, a number or a name.
+
+    An ordinary word that happens to close most of its sentences is followed by starters instead. A
+    follower in capitals throughout shows nothing.
+    """
+    telling = counts.where("suspect AND has_stop AND (next_is_small OR next_is_capitalised)")
+    ended = F.col("next_is_capitalised") & F.col("kind").isNotNull()
+    uses, endings = F.col("uses"), F.col("endings")
+    letters = F.length(F.replace("word", F.lit(".")))
+    return (
+        telling.join(starters.withColumnRenamed("word", "next_word"), "next_word", "left")
+        .groupBy("word")
+        .agg(F.sum("n").alias("uses"), F.sum(ended.cast("int") * F.col("n")).alias("endings"))
+        .where((endings + _DOUBT) / (uses + _DOUBT) <= F.pow(_ENDINGS_ALLOWED_PER_LETTER, letters - 1))
+        .select("word", F.when(endings < _MIN_CLOSING_SHARE * uses, "leading").otherwise("closing").alias("kind"))
     )
 
 
-def _words(learned: DataFrame) -> tuple[str, ...]:
-    return tuple(sorted(row.word for row in learned.select("word").collect()))
+def _pieces(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_PIECE), 0)
+
+
+def _first_token(piece: Column) -> Column:
+    return F.regexp_extract(piece, _TOKEN, 0)
+
+
+def _last_token(piece: Column) -> Column:
+    return F.regexp_extract(piece, rf"(?s)\A.*(?<![^{WHITE_SPACE}])({_TOKEN})", 1)
 
 
 def _word(token: Column) -> Column:
@@ -145,5 +187,9 @@ def _word(token: Column) -> Column:
     return F.lower(F.regexp_extract(token, r"[\p{L}\p{N}](?:.*[\p{L}\p{N}])?", 0))
 
 
+def _has_stop(token: Column) -> Column:
+    return token.endswith(".") & ~token.endswith("..")
+
+
 def _is_capitalised(token: Column) -> Column:
     return token.rlike(rf"\A{_OPENERS}\p{{Lu}}(?![\p{{Lu}}.])")

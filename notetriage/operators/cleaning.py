@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notetriage.functions.sentences import join_matching, sentences
 from notetriage.functions.words import normalize
+from notetriage.operators.boundaries import BoundaryModel
 from notetriage.operators.lexicon import Rewriter
 from notetriage.settings import TRAINING_KEYWORDS, Keywords
 
@@ -24,12 +25,15 @@ class Cleaner:
 
     keywords: Keywords
     rewriters: Sequence[Rewriter] = ()
-    split_sentences: Callable[[Column], Column] = sentences
+    # Without a learned model, sentences are split by the fixed rule.
+    boundaries: BoundaryModel | None = None
 
     def clean(self, notes: DataFrame, into: str = "parsed_text") -> DataFrame:
         """Clean ``text`` into the column ``into``. No row is lost, and null text stays null."""
-        kept = join_matching(self.split_sentences(F.col("text")), self.keywords)
-        notes = notes.withColumn(into, kept)
+        pieces = sentences(F.col("text"))
+        if self.boundaries:
+            notes, pieces = self.boundaries.with_sentences(notes, into), F.col(into)
+        notes = notes.withColumn(into, join_matching(pieces, self.keywords))
         for rewriter in self.rewriters:
             notes = rewriter.rewrite(notes, into)
         return notes.withColumn(into, normalize(F.col(into)))

@@ -12,11 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notetriage.sources.scratch import materialize
+from notetriage.sources.scratch import ScratchTable, materialize
 
 # The most entries that every Python worker is asked to hold; either is roughly 100 MB there.
 MAX_BROADCAST_WORDS = 100_000
 MAX_BROADCAST_TERMS = 1_000_000
+# The most document ids, with a date or a label each, that are sent to every executor.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def fetch_if_small(table: DataFrame, max_rows: int) -> pa.Table | None:
@@ -32,6 +34,12 @@ def broadcast_if_small(table: DataFrame, max_rows: int) -> DataFrame:
     return table if rows is None else F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
 
 
+def counted_keys(keys: DataFrame) -> DataFrame:
+    """Compute a narrow join side once. If it proves small it is broadcast, and no text moves for the join."""
+    stored = ScratchTable(keys, n_keys=F.count("*"))
+    return F.broadcast(stored.rows) if stored.totals["n_keys"] <= MAX_BROADCAST_KEYS else stored.rows
+
+
 def as_mapping(pairs: pa.Table) -> dict:
     """A fetched table of two columns as a dict from the first to the second."""
     keys, values = pairs.columns

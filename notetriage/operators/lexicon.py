@@ -12,8 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notetriage.functions.arrays import unpack
-from notetriage.functions.words import WORD, deletion_variants, splice, words
-from notetriage.kernels.words import Substitute, count_words, exact_matcher, one_edit_corrector, replace_words
+from notetriage.functions.words import deletion_variants
+from notetriage.kernels.words import (
+    Substitute,
+    count_words,
+    distinct_words,
+    exact_matcher,
+    one_edit_corrector,
+    replace_words,
+)
 from notetriage.operators.dictionaries import (
     MAX_BROADCAST_WORDS,
     as_mapping,
@@ -32,6 +39,9 @@ class Rewriter(Protocol):
     def rewrite(self, notes: DataFrame, column: str = "text", count_as: str | None = None) -> DataFrame:
         """Rewrite ``column`` in every row, optionally adding the number of replaced words."""
 
+    def parts(self) -> dict:
+        """The arguments that build this step again, as tables or plain values. A model is saved with them."""
+
 
 class _WordReplacer(ABC):
     """Replaces words, matched in lower case, as a dictionary table of two columns decides."""
@@ -73,20 +83,25 @@ class _WordReplacer(ABC):
         return rewritten(text)
 
     def _by_join(self, texts: DataFrame) -> DataFrame:
-        found = texts.select("digest", F.explode(F.array_distinct(words(F.col("text")))).alias("written"))
-        found = found.withColumn("word", F.lower("written"))
+        """Each text fetches the entries that it needs, and is then rewritten just as with a broadcast."""
+
+        @F.arrow_udf("array<string>")
+        def words_of(batch: pa.Array) -> pa.Array:
+            return distinct_words(batch)
+
+        @F.arrow_udf("struct<text string, n_replaced int>")
+        def rewritten(batch: pa.Array, changes: pa.Array) -> pa.Array:
+            words, replacements = (column.to_pylist() for column in changes.flatten().flatten())
+            return replace_words(batch, exact_matcher(dict(zip(words, replacements))))
+
+        found = texts.select("digest", F.explode(words_of("text")).alias("word"))
         changes = (
             found.join(self._replacements(found.select("word")), "word")
             .groupBy("digest")
-            .agg(F.map_from_entries(F.collect_list(F.struct("written", "replacement"))).alias("changes"))
-        )
-        written = words(F.col("text"))
-        chosen = F.transform(written, lambda word: F.coalesce(F.try_element_at("changes", word), word))
-        return texts.join(changes, "digest").select(
-            "digest",
-            splice(F.col("text"), WORD, chosen).alias("_text"),
-            F.size(F.filter(written, lambda word: F.map_contains_key("changes", word))).alias("_count"),
+            .agg(F.collect_set(F.struct("word", "replacement")).alias("changes"))
         )
+        result = unpack(rewritten("text", "changes")).alias("_text", "_count")
+        return texts.join(changes, "digest").select("digest", result)
 
 
 class Expander(_WordReplacer):
@@ -95,6 +110,9 @@ class Expander(_WordReplacer):
     def __init__(self, abbreviations: DataFrame, max_broadcast: int = MAX_BROADCAST_WORDS):
         super().__init__(abbreviations.select("abbreviation", "expansion"), max_broadcast, exact_matcher)
 
+    def parts(self) -> dict:
+        return {"abbreviations": self.table}
+
     def _replacements(self, found: DataFrame) -> DataFrame:
         return self.table.toDF("word", "replacement")
 
@@ -114,6 +132,9 @@ class Speller(_WordReplacer):
             partial(one_edit_corrector, min_length=MIN_CORRECTED_LENGTH),
         )
 
+    def parts(self) -> dict:
+        return {"lexicon": self.table, "max_distance": self.max_distance}
+
     def _replacements(self, found: DataFrame) -> DataFrame:
         unknown = unknown_words(found.distinct(), self.table)
         corrected = with_corrections(unknown, self.table, self.max_distance)

@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notetriage.functions.arrays import unpack
 from notetriage.functions.tokens import from_terms, term_counts
 from notetriage.functions.weights import for_ranking, label_above, ratio
+from notetriage.operators.boundaries import BoundaryModel
 from notetriage.operators.cleaning import Cleaner
 from notetriage.operators.dictionaries import MAX_BROADCAST_TERMS, fetch_if_small, per_distinct_text
-from notetriage.settings import Keywords, TextSettings
+from notetriage.operators.lexicon import Rewriter
+from notetriage.settings import TextSettings
 
 _TOTALS = "struct<pull double, n_terms long, n_known long>"
 _WEIGHTS = "array<struct<term string, weight double, contribution double>>"
@@ -26,6 +28,13 @@ class Model:
     terms: DataFrame
     intercept: float
     settings: TextSettings
+    rewriters: tuple[Rewriter, ...] = ()
+    boundaries: BoundaryModel | None = None
+
+    @property
+    def cleaner(self) -> Cleaner:
+        """The cleaning that the training text went through."""
+        return Cleaner(self.settings.keywords, self.rewriters, self.boundaries)
 
 
 class Scorer:
@@ -55,21 +64,26 @@ class Scorer:
 
     def weights(self, notes: DataFrame, column: str = "parsed_text") -> DataFrame:
         """One row per note and known ``term``, with its ``weight`` and ``contribution``."""
-        terms, settings = self._broadcast, self.model.settings
-        if terms is None:
-            source, entries = per_distinct_text(notes, column, self._weights_by_join), F.col("_entries")
-        else:
-            source = notes
-            entries = from_terms(F.col(column), settings, lambda found: found.weights(terms.value), _WEIGHTS)
+        source, entries = self._entries(notes, column)
         return source.select(*notes.columns, F.inline(entries))
 
     def explain(self, notes: DataFrame, key: str, n_terms: int = 3) -> DataFrame:
-        """The terms that moved each note's margin most, with their ``rank``. ``key`` is unique."""
-        strongest_first = Window.partitionBy(key).orderBy(for_ranking(F.abs("contribution")).desc(), "term")
-        ranked = self.weights(notes).select(
-            key, F.row_number().over(strongest_first).alias("rank"), "term", "contribution"
-        )
-        return ranked.where(F.col("rank") <= n_terms)
+        """``key`` with the terms that moved its note's margin most, and their ``rank``."""
+
+        def by_strength(entry: Column) -> Column:
+            term, contribution = entry["term"].alias("term"), entry["contribution"]
+            return F.struct(-for_ranking(F.abs(contribution)), term, contribution.alias("contribution"))
+
+        source, entries = self._entries(notes, "parsed_text")
+        strongest = F.slice(F.sort_array(F.transform(entries, by_strength)), 1, n_terms)
+        ranked = source.select(key, F.posexplode(strongest).alias("at", "entry"))
+        return ranked.select(key, (F.col("at") + 1).alias("rank"), "entry.term", "entry.contribution")
+
+    def _entries(self, notes: DataFrame, column: str) -> tuple[DataFrame, Column]:
+        terms, settings = self._broadcast, self.model.settings
+        if terms is None:
+            return per_distinct_text(notes, column, self._weights_by_join), F.col("_entries")
+        return notes, from_terms(F.col(column), settings, lambda found: found.weights(terms.value), _WEIGHTS)
 
     def _with_totals(self, notes: DataFrame, column: str) -> DataFrame:
         terms, settings = self._broadcast, self.model.settings
@@ -120,7 +134,7 @@ class Classifier:
     @classmethod
     def as_trained(cls, scorer: Scorer) -> Classifier:
         """Pair a model with the cleaning that its training text went through."""
-        return cls(Cleaner(scorer.model.settings.keywords), scorer)
+        return cls(scorer.model.cleaner, scorer)
 
     def classify(self, notes: DataFrame, into: str = "text") -> DataFrame:
         """Clean ``text`` into the column ``into`` and add ``margin`` and ``predicted_label``."""
@@ -133,13 +147,13 @@ def score_with_each(notes: DataFrame, scorers: Mapping[str, Scorer]) -> DataFram
     The notes are scanned once, and cleaned once for all the models that were trained alike.
     """
     scored, results = notes, []
-    cleaned: dict[Keywords, str] = {}
+    cleaned: dict[Cleaner, str] = {}
     for number, (name, scorer) in enumerate(scorers.items()):
-        keywords = scorer.model.settings.keywords
-        if keywords not in cleaned:
-            cleaned[keywords] = f"_{number}_text"
-            scored = Cleaner(keywords).clean(scored, cleaned[keywords])
-        scored = scorer.score(scored, cleaned[keywords], f"_{number}_")
+        cleaner = scorer.model.cleaner
+        if cleaner not in cleaned:
+            cleaned[cleaner] = f"_{number}_text"
+            scored = cleaner.clean(scored, cleaned[cleaner])
+        scored = scorer.score(scored, cleaned[cleaner], f"_{number}_")
         results.append(F.struct(F.lit(name), f"_{number}_margin", f"_{number}_predicted_label"))
     result_type = "struct<model_name string, margin double, predicted_label int>"
     typed = F.array(*(result.cast(result_type) for result in results)).cast(f"array<{result_type}>")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -26,6 +26,8 @@ class Vocabulary:
 
     terms: DataFrame
     n_documents: int
+    # The names of the loads that have been merged in.
+    loads: tuple[str, ...] = ()
 
 
 def term_counts(documents: DataFrame, settings: TextSettings) -> DataFrame:
@@ -71,7 +73,8 @@ def merge_vocabularies(stored: Vocabulary, added: Vocabulary) -> Vocabulary:
         .groupBy("term")
         .agg(F.sum("old_df").alias("old_df"), F.sum("df").alias("df"))
     )
-    return _with_idf(frequencies, stored.n_documents + added.n_documents)
+    merged = _with_idf(frequencies, stored.n_documents + added.n_documents)
+    return replace(merged, loads=stored.loads + added.loads)
 
 
 def prune(terms_table: DataFrame, min_df: int = 1, max_terms: int | None = None) -> DataFrame:

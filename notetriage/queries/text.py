@@ -85,8 +85,9 @@ def content_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_sentence_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every note into sentences with a boundary model learned from the archive itself."""
     notes = _notes(spark, data_dir)
-    pieces = F.posexplode(learn_boundaries(notes).sentences(F.col("text")))
-    return notes.select(*_VERSION, pieces.alias("position", "sentence"))
+    split = learn_boundaries(notes).with_sentences(notes, "sentences")
+    pieces = split.select(*_VERSION, F.posexplode_outer("sentences").alias("position", "sentence"))
+    return pieces.where(F.col("position").isNotNull())
 
 
 def abbreviation_senses(spark: SparkSession, data_dir: str) -> DataFrame:

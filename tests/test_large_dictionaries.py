@@ -26,6 +26,13 @@ def test_rewriting_by_join(tables, kind, table):
     assert_same_table(joined, kind(tables[table]).rewrite(notes, count_as="n").toArrow())
 
 
+@pytest.mark.parametrize("max_broadcast", [100, 1])
+def test_letters_newer_than_the_jvm_are_letters_on_both_paths(tables, frame, max_broadcast):
+    notes = frame([("rt\ua7c1 \U00031350rt RT\u00b2",)], "text string")
+    expanded = Expander(tables["abbreviations"], max_broadcast).rewrite(notes, count_as="n")
+    assert expanded.collect() == [("rt\ua7c1 \U00031350rt radiation therapy\u00b2", 1)]
+
+
 def test_spelling_at_two_edits(tables, frame):
     text = "Raditaion, radtion or rdtn; HERDS fnie; radiation."
     speller = Speller(tables["spelling_lexicon"], max_distance=2)

@@ -5,11 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from notetriage.operators.boundaries import learn_boundaries
-from notetriage.operators.cleaning import Cleaner
+from notetriage.operators.boundaries import BoundaryModel, learn_boundaries
+from notetriage.operators.scoring import Model
 from notetriage.operators.senses import SenseExpander
 from notetriage.queries import text
-from notetriage.settings import SERVING_KEYWORDS
+from notetriage.settings import SERVING_KEYWORDS, TextSettings
+from notetriage.sources.models import load_model, save_model
+from notetriage.sources.warehouse import Warehouse
 
 
 def true_sentences(dice, names):
@@ -56,20 +58,41 @@ def expander(frame):
     return SenseExpander.learn(notes, frame(abbreviations, "abbreviation string, expansion string"))
 
 
+def sentences_of(model, notes):
+    return dict(model.with_sentences(notes, "sentences").select("text", "sentences").collect())
+
+
 def test_abbreviations_are_learned_with_their_habits(boundaries):
-    assert {"prof.", "st.", "approx."} <= set(boundaries.leading)
-    assert "p.o." in boundaries.closing
-    assert "the" in boundaries.starters
-    assert "vale" not in boundaries.starters
+    kinds = dict(boundaries.words.collect())
+    assert {word for word in kinds if kinds[word] == "leading"} == {"prof", "st", "approx"}
+    assert {word for word in kinds if kinds[word] == "closing"} == {"p.o"}
+    assert kinds["the"] == "starter"
+    assert "vale" not in kinds
+
+
+def test_words_that_merely_end_their_sentences_are_no_abbreviations(spark, medium_dir):
+    learned = learn_boundaries(Warehouse(spark, medium_dir)["clinical_notes"]).words
+    assert {row.word for row in learned.where("kind != 'starter'").collect()} == {"dr", "mr", "mrs", "ms", "vs", "e.g"}
+
+
+def test_nothing_is_forgotten_beside_many_unrelated_notes(spark, frame):
+    written = ["Seen by Prof. Vale today.", "Swollen right wrist."]
+    rare = frame([(text,) for text in written] * 30, "text string")
+    notes = rare.union(spark.range(200_000).select(F.lit("Adjuvant RT.")))
+    assert sentences_of(learn_boundaries(notes), rare) == {text: [text] for text in written}
+    expander = SenseExpander.learn(notes, frame([], "abbreviation string, expansion string"))
+    far_apart = frame([(f"Rt{' ' * 100}wrist",)], "text string")
+    assert expander.rewrite(far_apart).first().text.split() == ["right", "wrist"]
 
 
-def test_boundaries_in_held_out_notes(boundaries, frame):
+@pytest.mark.parametrize("max_inlined", [1000, 0])
+def test_boundaries_in_held_out_notes(boundaries, frame, max_inlined):
     dice = random.Random(9)
     notes = [true_sentences(dice, ["Quill", "Ashby"]) for _ in range(200)]
     notes.append(["Low in vitamin D.", "The scan was clear."])
-    written = frame([(" ".join(note),) for note in notes], "text string")
-    found = written.select(boundaries.sentences(F.col("text")))
-    assert [row[0] for row in found.collect()] == notes
+    expected = {" ".join(note): note for note in notes} | {None: None, " ": [], " Dry.\n Wet \n": ["Dry.", "Wet"]}
+    written = frame([(text,) for text in expected], "text string")
+    assert sentences_of(BoundaryModel(boundaries.words, max_inlined), written) == expected
 
 
 def test_learned_splitting_loses_nothing(spark, tables):
@@ -99,14 +122,16 @@ def test_every_note_keeps_its_row(spark, tables):
     assert all(row.n_expanded == 0 for row in rows if not row.text)
 
 
-def test_both_models_fit_into_the_cleaner(boundaries, expander, frame):
+def test_both_models_fit_into_the_cleaner_and_are_saved_with_it(spark, tables, boundaries, expander, frame, tmp_path):
     notes = frame([("The scan was clear. Prof. Quill saw a tender rt knee.",)], "text string")
-    cleaner = Cleaner(SERVING_KEYWORDS, [expander], boundaries.sentences)
+    settings = TextSettings(keywords=SERVING_KEYWORDS)
+    save_model(Model(tables.model_terms(), 0.0, settings, (expander,), boundaries), str(tmp_path))
+    cleaner = load_model(spark, str(tmp_path)).cleaner
     assert cleaner.clean(notes).first().parsed_text == "prof quill saw a tender right knee"
 
 
 def test_learning_from_nothing(tables, frame):
     nothing, note = frame([(None,)], "text string"), frame([("Had RT. Fine.",)], "text string")
-    assert note.select(learn_boundaries(nothing).sentences(F.col("text"))).first()[0] == ["Had RT.", "Fine."]
+    assert sentences_of(learn_boundaries(nothing), note) == {"Had RT. Fine.": ["Had RT.", "Fine."]}
     untaught = SenseExpander.learn(nothing, tables["abbreviations"])
     assert untaught.rewrite(note).first().text == "Had radiation therapy. Fine."

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from notetriage.functions import dates
 from notetriage.functions.keywords import has_keyword
+from notetriage.operators.dictionaries import fetch_if_small
 from notetriage.settings import EXTRACT_KEYWORDS, Keywords
 from notetriage.sources.schemas import STAGED_NOTE
 
+# A scan is given up to this many keys one by one, and more of them as a range.
+_MAX_LISTED_KEYS = 200
+
 
 def staged_columns(source: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
     """Narrow a source to the five note columns. ``names`` gives the source's name for any."""
@@ -54,13 +59,41 @@ def known_ids(registry: DataFrame) -> DataFrame:
     return registry.select("doc_id").distinct()
 
 
+def known_among(notes: DataFrame, registry: DataFrame, counted: Observation | None = None) -> DataFrame:
+    """The distinct ``doc_id`` of the notes that the registry holds too; null is an id like any other.
+
+    The registry's ids are reduced and shuffled once. On that pass, ``counted`` learns their number.
+    """
+    sides = (side.select("doc_id", F.lit(n).alias("side")) for n, side in enumerate([notes, registry]))
+    ids = reduce(DataFrame.union, sides).groupBy("doc_id").agg(F.min("side").alias("low"), F.max("side").alias("high"))
+    if counted:
+        ids = ids.observe(counted, F.count_if(F.col("high") == 1).alias("n_known_ids"))
+    return ids.where("low < high").select("doc_id")
+
+
+def without_ids(notes: DataFrame, ids: DataFrame) -> DataFrame:
+    """The notes whose ``doc_id``, null or not, is not among the distinct ``ids``."""
+    return notes.join(ids.toDF("_known_id"), F.col("doc_id").eqNullSafe(F.col("_known_id")), "left_anti")
+
+
 def not_yet_known(notes: DataFrame, registry: DataFrame) -> DataFrame:
     """The notes whose ``doc_id`` the registry lacks. A null id is known if it holds a null too.
 
-    The registry grows without bound, so Spark chooses the join from the sizes that it finds.
+    The notes only meet the ids that match some of them, so Spark chooses the join from that size
+    and can split a document with very many rows. They are scanned twice.
     """
-    known = known_ids(registry).toDF("_known_id")
-    return notes.join(known, F.col("doc_id").eqNullSafe(F.col("_known_id")), "left_anti")
+    return without_ids(notes, known_among(notes, registry))
+
+
+def within_reach(history: DataFrame, load: DataFrame, key: str) -> DataFrame:
+    """A history without most rows whose ``key`` the load lacks, by a filter that lets its scan skip them."""
+    keys = fetch_if_small(load.select(key).distinct(), _MAX_LISTED_KEYS)
+    column = F.col(key)
+    if keys is not None:
+        listed = column.isin(keys[key].drop_null().to_pylist())
+        return history.where(listed | column.isNull() if keys[key].null_count else listed)
+    low, high, has_null = load.agg(F.min(key), F.max(key), F.bool_or(column.isNull())).first()
+    return history.where(column.between(low, high) | (column.isNull() & F.lit(has_null)))
 
 
 def due_for_review(dated_notes: DataFrame, registry: DataFrame) -> DataFrame:

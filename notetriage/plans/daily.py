@@ -17,6 +17,7 @@ from notetriage.plans import stages
 from notetriage.plans.reporting import log, report_count
 from notetriage.sources.batches import BatchStore
 from notetriage.sources.schemas import BATCHES, STAGED_NOTE
+from notetriage.sources.scratch import scratch_scope
 from notetriage.sources.tables import empty_table, read_table
 
 
@@ -100,6 +101,7 @@ def _figures(stage: str, rows: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def backfill(
     notes: DataFrame,
     registry: DataFrame,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,9 +106,20 @@ def learn_vocabulary(notes: DataFrame, settings: TextSettings) -> Vocabulary:
     return fit_vocabulary(Cleaner(settings.keywords).clean(notes), settings, notes.count())
 
 
-def extend_vocabulary(path: str, new_notes: DataFrame, settings: TextSettings) -> Vocabulary:
-    """Add notes that it has not seen to a stored vocabulary, and refresh all its IDF weights."""
+def extend_vocabulary(
+    path: str, new_notes: DataFrame, settings: TextSettings, load_name: str | None = None
+) -> Vocabulary:
+    """Add a load of notes to a stored vocabulary, and refresh all its IDF weights.
+
+    A load that has been merged before is skipped. Without a name, it is known by a checksum of its rows.
+    """
     spark = new_notes.sparkSession
-    merged = merge_vocabularies(load_vocabulary(spark, path), learn_vocabulary(new_notes, settings))
-    save_vocabulary(merged, path)
+    stored = load_vocabulary(spark, path)
+    n_notes, checksum = new_notes.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()
+    load_name = load_name or f"{n_notes} rows with checksum {checksum}"
+    if load_name in stored.loads:
+        log.info("The vocabulary already holds the load %r", load_name)
+        return stored
+    added = fit_vocabulary(Cleaner(settings.keywords).clean(new_notes), settings, n_notes)
+    save_vocabulary(merge_vocabularies(stored, replace(added, loads=(load_name,))), path)
     return load_vocabulary(spark, path)

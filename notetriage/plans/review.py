@@ -9,8 +9,7 @@ from notetriage.functions.weights import for_ranking
 from notetriage.operators.ordering import with_position
 from notetriage.operators.sampling import with_usable_label
 from notetriage.operators.scoring import Classifier
-from notetriage.operators.selection import with_keywords
-from notetriage.operators.versions import current_versions
+from notetriage.operators.versions import current_keyword_versions
 from notetriage.plans.reporting import report_count
 from notetriage.sources.csv_files import csv_writer
 from notetriage.sources.scratch import materialize
@@ -25,7 +24,7 @@ def publish_queue(
     The CSV part files, taken by name, are in queue order.
     """
     settled = registry.select("doc_id").union(with_usable_label(decisions).select("doc_id"))
-    waiting = with_keywords(current_versions(notes)).join(settled.distinct(), "doc_id", "left_anti")
+    waiting = current_keyword_versions(notes, settled)
     scored = classifier.classify(waiting).select("doc_id", "pt_id", "margin", "predicted_label")
     ranked = with_position(materialize(scored), [for_ranking(F.col("margin")).desc(), "doc_id"])
     position = (F.col("position") + 1).alias("position")

@@ -17,6 +17,7 @@ from notetriage.errors import (
 )
 from notetriage.operators import selection
 from notetriage.operators.cleaning import Cleaner
+from notetriage.operators.dictionaries import counted_keys
 from notetriage.operators.quality import profile_of
 from notetriage.operators.scoring import Scorer
 from notetriage.plans.reporting import log, report_count, report_rows
@@ -24,6 +25,7 @@ from notetriage.session import concurrently
 from notetriage.settings import EXTRACT_KEYWORDS, Keywords
 from notetriage.sources.batches import BatchSource, BatchStore
 from notetriage.sources.schemas import STAGED_NOTE
+from notetriage.sources.scratch import scratch_scope
 from notetriage.sources.tables import overlap, read_table, write_table
 
 
@@ -60,26 +62,26 @@ def extract(
     return report_count(f"Notes staged for {run_date}", write_table(chosen, staging))
 
 
+@scratch_scope()
 def filter_new(staging: str, registry: str, store: BatchStore, run_date: date) -> FilterReport:
     """Write the staged notes that are recent and not yet known as the day's new batch."""
     spark = store.spark
     recent = selection.recently_revised(read_table(spark, staging, STAGED_NOTE), run_date)
-    known = read_table(spark, registry)
-    n_recent, n_known_ids, n_new = concurrently(
-        spark,
-        [
-            recent.count,
-            selection.known_ids(known).count,
-            lambda: store.write("new", run_date, selection.not_yet_known(recent, known)),
-        ],
-    )
+    known, counted = read_table(spark, registry), Observation()
+
+    def write_new() -> int:
+        matched = counted_keys(selection.known_among(recent, known, counted))
+        return store.write("new", run_date, selection.without_ids(recent, matched))
+
+    n_recent, n_new = concurrently(spark, [recent.count, write_new])
     return FilterReport(
         report_count("Staged notes revised within a week", n_recent),
-        report_count("Distinct known document ids", n_known_ids),
+        report_count("Distinct known document ids", counted.get["n_known_ids"]),
         report_count(f"New notes for {run_date}", n_new),
     )
 
 
+@scratch_scope()
 def clean_batch(
     source: BatchSource,
     store: BatchStore,
@@ -95,6 +97,7 @@ def clean_batch(
     return BatchReport(day, written, tally.report_malformed(f"the new batch of {day}"))
 
 
+@scratch_scope()
 def classify_batch(
     source: BatchSource,
     store: BatchStore,
@@ -105,6 +108,7 @@ def classify_batch(
     """Label the processed batch of ``day``, by default the newest, and write it for review."""
     day, records = _open_batch(source, "processed", day, strict)
     if records.where("well_formed").isEmpty():
+        store.withdraw_later_stages("processed", day)
         raise EmptyBatchError(f"The processed batch of {day} holds no well-formed record")
     tally, profile = RecordTally(records), Observation()
     notes = tally.notes.observe(profile, profile_of(tally.notes.schema).alias("columns"))

@@ -8,7 +8,7 @@ from notetriage.operators import evaluation, patients
 from notetriage.operators.cleaning import Cleaner
 from notetriage.operators.scoring import Scorer
 from notetriage.operators.selection import with_keywords
-from notetriage.operators.versions import current_versions
+from notetriage.operators.versions import current_keyword_versions
 from notetriage.plans.review import publish_queue
 from notetriage.queries.defaults import output_folder
 from notetriage.session import concurrently, spread
@@ -42,7 +42,7 @@ def prediction_explanations(spark: SparkSession, data_dir: str, n_terms: int = 3
     """Explain each document's prediction by the terms that moved its score most."""
     tables = Warehouse(spark, data_dir)
     cleaner, scorer = _term_weighing(tables)
-    cleaned = cleaner.clean(with_keywords(current_versions(tables["clinical_notes"])))
+    cleaned = cleaner.clean(current_keyword_versions(tables["clinical_notes"]))
     return scorer.explain(cleaned, "doc_id", n_terms)
 
 

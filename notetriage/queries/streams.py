@@ -13,6 +13,9 @@ from notetriage.sources.warehouse import Warehouse
 from notetriage.streaming import intake, predictions
 from notetriage.streaming.runtime import arriving_table
 
+# A backlog is worked off in loads of at most this many files, each stored before the next begins.
+FILES_PER_LOAD = 1_000
+
 
 def stream_keyword_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Extract keyword notes into dated batches as they arrive, so that late ones are not missed."""
@@ -65,4 +68,4 @@ def stream_review_feedback(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def _arriving(tables: Warehouse, name: str) -> DataFrame:
-    return arriving_table(tables.spark, tables.path(name), TABLES[name])
+    return arriving_table(tables.spark, tables.path(name), TABLES[name], FILES_PER_LOAD)

@@ -19,6 +19,9 @@ from notetriage.sources.files import SUCCESS_MARKER, Folder
 from notetriage.sources.schemas import BATCHES, NOTE_COLUMNS
 from notetriage.sources.tables import counting, empty_table
 
+# Marks a batch whose input has been replaced since it was written.
+_STALE_MARKER = "_STALE"
+
 
 class BatchSource(Protocol):
     """Somewhere for the cleaning and classifying jobs to find their input."""
@@ -34,7 +37,8 @@ class BatchStore:
     """One CSV batch per stage and day, under ``stage=<stage>/batch_date=<day>``.
 
     A batch counts only once its success marker is there. Replacing a batch removes the marker
-    first and writes it last, so a run that died halfway never leaves a readable batch.
+    first and writes it last, so a run that died halfway never leaves a readable batch. It also
+    withdraws the day's batches of the later stages, until they are written again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -45,12 +49,15 @@ class BatchStore:
         return self.folder / _batch_name(stage, day)
 
     def completed_at(self, stage: str, day: date) -> int | None:
-        """When the batch was finished, or None if it is absent or unfinished."""
+        """When the batch was finished, or None if it is absent, unfinished or withdrawn."""
+        if self.folder.exists(_marker(stage, day, _STALE_MARKER)):
+            return None
         return self.folder.modified_at(_marker(stage, day))
 
     def days(self, stage: str) -> list[date]:
         """The dates of the stage's complete batches, oldest first."""
-        names = self.folder.holding(SUCCESS_MARKER, f"stage={stage}/batch_date=*")
+        batches = f"stage={stage}/batch_date=*"
+        names = {*self.folder.holding(SUCCESS_MARKER, batches)} - {*self.folder.holding(_STALE_MARKER, batches)}
         return sorted(filter(None, (dates.parse_day(name.partition("=")[2]) for name in names)))
 
     def newest(self, stage: str) -> date | None:
@@ -77,6 +84,7 @@ class BatchStore:
     def write(self, stage: str, day: date, rows: DataFrame) -> int:
         """Replace one batch, with a bare header if there are no rows. Returns the row count."""
         batch = rows.select(*BATCHES[stage].fieldNames())
+        self.withdraw_later_stages(stage, day)
         return counting(batch, lambda observed: csv_writer(observed).save(self.path(stage, day)))
 
     def write_days(
@@ -104,8 +112,16 @@ class BatchStore:
             self.write(stage, day, rows.limit(0))
         return written
 
+    def withdraw_later_stages(self, stage: str, day: date) -> None:
+        """Stop the batches that were made from this one from counting. Their files stay as they are."""
+        stages = list(BATCHES)
+        for later in stages[stages.index(stage) + 1 :]:
+            if self.completed_at(later, day) is not None:
+                self.folder.touch(_marker(later, day, _STALE_MARKER))
+
     def _mark_complete(self, stage: str, days: list[date]) -> None:
         for day in days:
+            self.withdraw_later_stages(stage, day)
             self.folder.touch(_marker(stage, day))
 
 
@@ -113,5 +129,5 @@ def _batch_name(stage: str, day: date) -> str:
     return f"stage={stage}/batch_date={day.isoformat()}"
 
 
-def _marker(stage: str, day: date) -> str:
-    return f"{_batch_name(stage, day)}/{SUCCESS_MARKER}"
+def _marker(stage: str, day: date, name: str = SUCCESS_MARKER) -> str:
+    return f"{_batch_name(stage, day)}/{name}"

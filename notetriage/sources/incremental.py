@@ -6,26 +6,40 @@ commit is ever rewritten or removed, which lets a job read a table while it writ
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from notetriage.errors import ConfigurationError
+from notetriage.operators.selection import within_reach
 from notetriage.sources.files import SUCCESS_MARKER, Folder
 from notetriage.sources.tables import empty_table
 
 
 class AppendTable:
-    """A table to which each numbered load adds its rows exactly once."""
+    """A table to which each numbered load adds its rows exactly once.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, divided_by: Sequence[str] = ()):
+    After every ``compact_every`` loads, all rows so far are also written together, in the order of
+    the first column. A reader then opens that copy and the few loads since, and lists no others.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        divided_by: Sequence[str] = (),
+        compact_every: int | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.divided_by = list(divided_by)
+        self.compact_every = compact_every
 
     def append(self, load: int, rows: DataFrame) -> None:
         """Store a load, replacing what an interrupted attempt left of it."""
@@ -36,14 +50,25 @@ class AppendTable:
             rows = rows.hint("rebalance", *self.divided_by)
         writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.folder / f"load={load}", "overwrite", self.divided_by)
+        if self.compact_every and (load + 1) % self.compact_every == 0:
+            in_order = self.read().orderBy(self.schema[0].name)
+            in_order.write.parquet(self.folder / f"_compacted/{load}", "overwrite")
 
     def has(self, load: int) -> bool:
         return self.folder.exists(f"load={load}/{SUCCESS_MARKER}")
 
-    def read(self, wanted: Callable[[int], bool] = lambda load: True) -> DataFrame:
+    def read(self, wanted: Callable[[int], bool] | None = None) -> DataFrame:
         """The rows of the complete loads, or of the ``wanted`` ones among them."""
-        names = self.folder.holding(SUCCESS_MARKER, "load=*")
-        paths = [self.folder / name for name in names if wanted(int(name.partition("=")[2]))]
+        compacted = [] if wanted else self.folder.holding(SUCCESS_MARKER, "_compacted/*")
+        if compacted:
+            last = max(map(int, compacted))
+            together = self.spark.read.schema(self.schema).parquet(self.folder / f"_compacted/{last}")
+            return together.union(self._read_loads(takewhile(self.has, count(last + 1))))
+        loads = (int(name.partition("=")[2]) for name in self.folder.holding(SUCCESS_MARKER, "load=*"))
+        return self._read_loads(load for load in loads if not wanted or wanted(load))
+
+    def _read_loads(self, loads: Iterable[int]) -> DataFrame:
+        paths = [self.folder / f"load={load}" for load in loads]
         if not paths:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
@@ -97,12 +122,15 @@ class KeyedTable:
             )
         stored, changes = self._read(live), rows.to(self.schema)
         if combine:
-            changes = combine(changes.unionByName(self._matching(stored, changes, "left_semi")))
+            nearby = within_reach(stored, changes, self.keys[0]) if live else stored
+            changes = combine(changes.unionByName(self._matching(nearby, changes, "left_semi")))
         if 0 < len(live) < self.snapshot_every:
             kind, content = "changes", changes
         else:
             kind, content = "snapshot", self._overlay(stored, changes)
-        content.to(self.schema).write.parquet(self.folder / f"{number:08d}-{kind}", "overwrite")
+        # In files that are sorted by key, a later upsert can skip what it does not touch.
+        in_order = content.to(self.schema).sortWithinPartitions(*self.keys)
+        in_order.write.parquet(self.folder / f"{number:08d}-{kind}", "overwrite")
 
     def _live_commits(self) -> list[str]:
         """The newest snapshot, followed by the changes made since."""

@@ -22,6 +22,7 @@ from notetriage.streaming.runtime import StreamJob
 
 # The running counts are one row per day and department, however many notes there are.
 _COUNT_PARTITIONS = 16
+_LOADS_PER_COMPACTION = 64
 
 _DATED_NOTE = (
     "batch_date date, pt_id long, doc_id long, "
@@ -43,13 +44,14 @@ def new_documents(notes: DataFrame, registry: DataFrame, folder: str) -> StreamJ
     load is reduced to one row per document before anything is shuffled.
     """
     schema = "doc_id long, pt_id long, revision_date timestamp_ntz"
-    announced = AppendTable(notes.sparkSession, f"{folder}/documents", schema)
+    announced = AppendTable(notes.sparkSession, f"{folder}/documents", schema, compact_every=_LOADS_PER_COMPACTION)
 
     def announce(load: DataFrame, number: int) -> None:
         earliest = F.min(F.struct("revision_date", "pt_id")).alias("first")
-        documents = load.groupBy("doc_id").agg(earliest).select("doc_id", "first.*")
+        documents = materialize(load.groupBy("doc_id").agg(earliest).select("doc_id", "first.*"))
         seen = registry.select("doc_id").union(announced.read().select("doc_id"))
-        announced.append(number, documents.join(seen.distinct(), "doc_id", "left_anti"))
+        nearby = selection.within_reach(seen, documents, "doc_id")
+        announced.append(number, documents.join(nearby.distinct(), "doc_id", "left_anti"))
 
     qualifying = selection.with_keywords(notes.dropna(subset="doc_id"))
     stream = qualifying.select("doc_id", "pt_id", "revision_date")

@@ -30,7 +30,11 @@ def classify_notes(
     table = AppendTable(notes.sparkSession, f"{folder}/review", schema)
 
     def classify(load: DataFrame, number: int) -> None:
-        table.append(number, classifier.classify(selection.not_yet_known(spread(load), registry)))
+        if table.has(number):
+            return
+        load = materialize(load)
+        new = selection.not_yet_known(load, selection.within_reach(registry, load, "doc_id"))
+        table.append(number, classifier.classify(spread(new)))
 
     arrived = notes.select(
         F.col("loaded_at").cast("date").alias("batch_date"), "pt_id", "doc_id", "revision_date", "text"

@@ -101,6 +101,22 @@ def test_a_day_without_notes_fails_only_at_the_last_stage(day):
     assert quiet.finished_stages() == ["staged", "new", "processed"]
 
 
+def test_an_empty_rerun_withdraws_the_earlier_review_batch(day):
+    n_classified = day.run()["classified"]
+    with pytest.raises(EmptyBatchError):
+        replace(day, registry=day.source, attempts=1).run()
+    assert [row.n_rows for row in day.reconcile().collect()][1:] == [0, 0, 0]
+    assert day.store.newest("classified") is None
+    assert day.run()["classified"] == day.store.read_all("classified").count() == n_classified
+
+
+def test_the_filter_counts_the_known_ids_whatever_is_staged(spark, day, tables):
+    n_known = tables["known_documents"].select("doc_id").distinct().count()
+    stages.extract(spark, day.source, day.staging, date(2020, 1, 1))
+    assert stages.filter_new(day.staging, day.registry, day.store, RUN_DATE) == stages.FilterReport(0, n_known, 0)
+    assert stages.filter_new(day.staging, day.staging, day.store, RUN_DATE) == stages.FilterReport(0, 0, 0)
+
+
 def test_a_repeated_backfill_drops_what_has_since_been_registered(spark, day, tables, classifier, tmp_path):
     registry = str(tmp_path / "registry")
     write_table(tables["known_documents"].union(spark.sql("SELECT NULL, NULL")), registry)

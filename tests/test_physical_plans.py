@@ -1,8 +1,11 @@
 """Properties of the plans that decide whether a job still works on a very large table."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
-from notetriage.operators import selection
+from notetriage.operators import selection, versions, vocabulary
 from notetriage.queries import features, scoring
 from notetriage.queries.defaults import RUN_DATE
 from notetriage.session import spread
@@ -46,3 +49,69 @@ def test_a_table_with_enough_splits_is_not_spread(spark, plan_of):
 @pytest.mark.parametrize("query", [features.vocabulary_idf, features.train_test_split, scoring.review_queue])
 def test_global_positions_use_no_single_partition(spark, awkward_dir, plan_of, query):
     assert "SinglePartition" not in plan_of(query(spark, awkward_dir))
+
+
+@pytest.fixture
+def executed_steps(capsys):
+    """The steps of the plan that ran, from the last to the first."""
+
+    def run(frame):
+        frame.collect()
+        capsys.readouterr()
+        frame.explain()
+        return [line.lstrip(" :+-") for line in capsys.readouterr().out.partition("Initial Plan")[0].splitlines()]
+
+    return run
+
+
+@pytest.fixture
+def small_skew_limits(configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+
+
+@pytest.mark.parametrize(
+    "narrowed",
+    [
+        lambda tables: versions.reviewed_documents(tables["clinical_notes"], tables["review_decisions"]),
+        lambda tables: versions.current_keyword_versions(tables["clinical_notes"], tables["known_documents"]),
+        lambda tables: versions.revised_versions(tables["clinical_notes"]),
+    ],
+    ids=["reviewed", "unsettled", "revised"],
+)
+def test_text_is_filtered_by_id_and_reduced_before_it_moves(tables, executed_steps, narrowed):
+    steps = executed_steps(narrowed(tables))
+    scan = next(at for at, step in enumerate(steps) if step.startswith("FileScan") and "text#" in step)
+    after_scan = [step for step in reversed(steps[:scan]) if re.search("Join|Sort|Aggregate|Exchange", step)]
+    assert re.search("BroadcastHashJoin.*LeftSemi", after_scan[0])
+    assert "Aggregate" in next(step for step in after_scan if re.search("Aggregate|Exchange", step))
+    assert not any("Window" in step for step in steps)
+
+
+def test_explanations_are_ranked_inside_the_row(tables, classifier, plan_of):
+    plan = plan_of(classifier.scorer.explain(classifier.cleaner.clean(tables["clinical_notes"]), "doc_id"))
+    assert not re.search("Window|Exchange", plan)
+
+
+def test_the_registry_is_shuffled_once_and_a_hot_document_is_split(spark, tables, executed_steps, small_skew_limits):
+    notes = spark.range(0, 20_000, numPartitions=4).withColumn("doc_id", F.greatest(F.col("id"), F.lit(19_900)))
+    registry = tables["known_documents"].union(spark.sql("SELECT 19999, NULL"))
+    steps = executed_steps(selection.not_yet_known(notes, registry))
+    assert sum("FileScan" in step for step in steps) == sum("hashpartitioning(doc_id" in step for step in steps) == 1
+    assert any("skew=true" in step for step in steps)
+
+
+def test_a_hot_term_is_split(spark, executed_steps, small_skew_limits):
+    term = F.greatest(F.col("id"), F.lit(19_900)).cast("string")
+    counts = spark.range(0, 20_000, numPartitions=4).withColumns({"term": term, "term_count": F.lit(1)})
+    terms = vocabulary.Vocabulary(counts.select("term", F.lit(1.0).alias("idf")).distinct(), 20_000)
+    assert any("skew=true" in step for step in executed_steps(vocabulary.tfidf_weights(counts, terms, "id")))
+
+
+@pytest.mark.parametrize(("n_keys", "pushed"), [(2, "In(doc_id, [70,71])"), (300, "GreaterThanOrEqual(doc_id,70)")])
+def test_a_load_skips_the_history_that_it_cannot_match(spark, tables, plan_of, n_keys, pushed):
+    registry, load = tables["known_documents"], spark.range(70, 70 + n_keys).toDF("doc_id")
+    nearby = selection.within_reach(registry, load, "doc_id")
+    assert pushed in plan_of(nearby)
+    assert nearby.count() == registry.join(load, "doc_id").count()

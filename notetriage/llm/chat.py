@@ -126,10 +126,12 @@ class ChatFormatter:
         placed = placed.withColumn("part", F.floor(F.col("position") / self.part_turns))
         roles_only = _gather(placed.withColumn("turn", F.struct("position", "turn.role")))
         in_order = F.sort_array(F.collect_list(F.struct("part", "through")))["through"]
-        chains = roles_only.withColumn("through", through("turns.role")).groupBy("conversation").agg(in_order.alias("parts"))
+        costed = roles_only.withColumn("through", through("turns.role"))
+        chains = costed.groupBy("conversation").agg(in_order.alias("parts")).withColumn("borders", borders("parts"))
         inner = F.slice("borders", 1, F.size("borders") - 1)
-        ends = F.arrays_zip(F.array_prepend(inner, START).alias("entry"), F.array_append(inner, _TO_THE_END).alias("exit"))
-        bounds = chains.withColumn("borders", borders("parts")).select("conversation", F.posexplode(ends).alias("part", "ends"))
+        entries, exits = F.array_prepend(inner, START), F.array_append(inner, _TO_THE_END)
+        ends = F.arrays_zip(entries.alias("entry"), exits.alias("exit"))
+        bounds = chains.select("conversation", F.posexplode(ends).alias("part", "ends"))
         return _gather(placed).join(bounds.select("conversation", "part", "ends.*"), ["conversation", "part"])
 
     def _states(self) -> Column:
@@ -150,7 +152,8 @@ class ChatFormatter:
 
         def step(turn: Column, at: Column) -> Column:
             before = F.coalesce(F.get(states, at - 1), "entry")
-            return F.struct(moves[(before * _STATES + turn.role) * _STATES + states[at]].alias("move"), turn.text.alias("text"))
+            move = moves[(before * _STATES + turn.role) * _STATES + states[at]]
+            return F.struct(move.alias("move"), turn.text.alias("text"))
 
         ending = F.struct(endings[F.element_at(states, -1)].alias("move"), F.lit(self.template.closing).alias("text"))
         steps = F.concat(F.transform("turns", step), F.array_repeat(ending, (F.col("exit") == _TO_THE_END).cast("int")))
@@ -174,7 +177,8 @@ class ChatFormatter:
         for state, move in moves:
             openings = [self.template.opening.format(role=ROLES[role]) for role in move.opened]
             lead = self.template.closing.join(openings if state == START else ["", *openings])
-            fields = {"lead": self.template.joint if move.merged else lead, "opened": [ROLES[role] for role in move.opened]}
+            names = [ROLES[role] for role in move.opened]
+            fields = {"lead": self.template.joint if move.merged else lead, "opened": names}
             rows.append(move._asdict() | fields if math.isfinite(move.cost) else {})
         schema = "cost double, opened array<string>, merged int, relabelled int, inserted int, lead string"
         return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notetriage.errors import ConfigurationError
@@ -121,6 +121,6 @@ class Mix:
             level, clamped_before = max(level, totals.left / totals.open_weight), totals.clamped
 
 
-def _origin(source: str):
+def _origin(source: str) -> Column:
     """As a struct, the null source joins to itself."""
     return F.struct(F.col(source).cast("string").alias("source")).alias("origin")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notetriage.llm.corpus import SPACED_WORD, shingles
@@ -57,10 +57,10 @@ _LIKELY, _SURE = 0.25, 0.5
 def voters() -> list[Voter]:
     """The rules over a row's ``hits`` and ``n_words``. Long texts hold a few cues by chance."""
 
-    def hits(name: str):
+    def hits(name: str) -> Column:
         return F.col("hits")[name]
 
-    def dense(name: str, words_per_hit: int):
+    def dense(name: str, words_per_hit: int) -> Column:
         return hits(name) > 1 + F.col("n_words") / words_per_hit
 
     return [

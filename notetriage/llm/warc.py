@@ -23,6 +23,8 @@ from notetriage.sources.scratch import ScratchTable, materialize
 
 MIN_REVISIT_BYTES = 1000
 
+_LEAST_BYTES_PER_TASK = 1 << 20
+
 
 def write_archives(
     pages: DataFrame,
@@ -78,9 +80,13 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 16 << 20) -
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     files = ScratchTable(listing.load(path).select("path", "length"), size=F.sum("length"))
     start = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))).alias("start")
-    ranges = files.rows.where(F.col("length") > 0).select("path", start).withColumn("end", F.col("start") + range_bytes)
-    tasks = max(math.ceil((files.totals["size"] or 0) / max(range_bytes, 1 << 20)), spark.sparkContext.defaultParallelism)
-    records = ranges.repartition(tasks).mapInArrow(warc_records.read_ranges, from_arrow_schema(warc_records.RECORDS))
+    starts = files.rows.where(F.col("length") > 0).select("path", start)
+    tasks = math.ceil((files.totals["size"] or 0) / max(range_bytes, _LEAST_BYTES_PER_TASK))
+    records = (
+        starts.withColumn("end", F.col("start") + range_bytes)
+        .repartition(max(tasks, spark.sparkContext.defaultParallelism))
+        .mapInArrow(warc_records.read_ranges, from_arrow_schema(warc_records.RECORDS))
+    )
     headers = F.col("headers")
     return records.select(
         "path",

@@ -15,15 +15,18 @@ from pyspark.sql import DataFrame
 
 from notetriage import queries
 from notetriage.errors import TriageError
+from notetriage.operators.sampling import N_FOLDS, TEST_SHARE
 from notetriage.operators.scoring import Classifier, Scorer
 from notetriage.operators.selection import staged_columns
-from notetriage.plans import maintenance, stages, training
+from notetriage.plans import labelled, maintenance, stages, training
 from notetriage.plans.daily import DailyRun, backfill
 from notetriage.plans.reporting import log, report_count
 from notetriage.session import build_session, spread
 from notetriage.sources.batches import BatchSource, BatchStore
 from notetriage.sources.deliveries import DropFolder
+from notetriage.sources.files import Folder
 from notetriage.sources.models import load_model
+from notetriage.sources.scratch import scratch_scope
 from notetriage.sources.tables import read_table, write_table
 from notetriage.sources.warehouse import Warehouse
 from notetriage.streaming import intake
@@ -105,9 +108,23 @@ def train(tables: Warehouse, args: Arguments) -> None:
         hide_test_text=args.hide_test_text,
         min_df=args.min_df,
         max_terms=args.max_terms,
+        test_share=args.test_share,
+        n_folds=args.folds,
+        n_top_terms=args.top_terms,
     )
 
 
+def assess(tables: Warehouse, args: Arguments) -> None:
+    """Try a saved model on labelled files, and store its predictions as a new table."""
+    predictions, _ = labelled.assess(tables.spark, args.model_folder, args.files)
+    write_table(predictions, args.output, "errorifexists")
+
+
+def import_labels(tables: Warehouse, args: Arguments) -> None:
+    """Store labelled CSV files as a table for training, setting unusable labels aside."""
+    labelled.import_examples(tables.spark, args.files, f"{args.output}/usable", f"{args.output}/set_aside")
+
+
 def watch(tables: Warehouse, args: Arguments) -> None:
     """Clean every raw CSV file that lands in a folder, once."""
     lines = arriving_lines(tables.spark, args.folder)
@@ -115,9 +132,18 @@ def watch(tables: Warehouse, args: Arguments) -> None:
 
 
 def query(tables: Warehouse, args: Arguments) -> None:
-    """Run a named query and store its result as a new table."""
-    result = named_queries()[args.name](tables.spark, tables.folder)
-    report_count(f"Rows of {args.name}", write_table(result, args.output, "errorifexists"))
+    """Run a named query and store its result as a new table.
+
+    A query that keeps files of its own, such as a stream, keeps them in the output folder and goes
+    on from them next time. The result of each run is then a numbered table beside them.
+    """
+    run, destination, options = named_queries()[args.name], args.output, {}
+    if "output" in inspect.signature(run).parameters:
+        results = Folder(tables.spark, f"{args.output}/results")
+        earlier = [int(name) for name in results.names() if name.isdigit()]
+        destination, options = results / str(max(earlier, default=0) + 1), {"output": args.output}
+    n_rows = write_table(run(tables.spark, tables.folder, **options), destination, "errorifexists")
+    report_count(f"Rows of {args.name} in {destination}", n_rows)
 
 
 def _source(tables: Warehouse, args: Arguments) -> str:
@@ -173,28 +199,38 @@ def _options() -> dict[str, dict]:
         "--strict": {**flag, "help": "stop on a malformed record"},
         "--resume": {**flag, "help": "keep the batches that are already complete"},
         "--pause": {"type": float, "default": 120, "help": "seconds before a stage is tried again"},
-        "--examples": {"help": "labelled CSV file or table, with the columns text and label"},
+        "--examples": {"help": "labelled CSV file, folder, pattern or table, with the columns text and label"},
+        "--test-share": {"type": float, "default": TEST_SHARE, "help": "share of the examples held out"},
+        "--folds": {"type": int, "default": N_FOLDS, "help": "folds of the cross-validation"},
+        "--top-terms": {"type": int, "default": training.N_TOP_TERMS, "help": "terms to report"},
         "--hide-test-text": {**flag, "help": "learn the vocabulary from the training split only"},
         "--max-tokens": {"type": int, "default": 5, "help": "longest term"},
         "--min-df": {"type": int, "default": 1, "help": "fewest documents that must hold a term"},
         "--max-terms": {"type": int, "help": "largest vocabulary"},
         "--every": {"help": "keep polling at an interval such as '5 minutes'"},
+        "model_folder": {"help": "folder of a trained model"},
+        "files": {"help": "labelled CSV file, folder or pattern"},
         "folder": {"help": "folder to watch"},
         "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
     }
 
 
 _COMMANDS = {
-    "daily": (daily, "--run-date --source --column --registry --staging --model --resume --pause"),
-    "extract": (extract, "--run-date --source --column --staging"),
-    "filter": (filter_new, "--run-date --registry --staging"),
-    "clean": (clean, "--delivered --strict"),
-    "classify": (classify, "--delivered --strict --model"),
-    "register": (register, "--run-date --registry"),
-    "backfill": (backfill_runs, "--first --last --source --column --registry --model"),
-    "train": (train, "--examples --hide-test-text --max-tokens --min-df --max-terms"),
-    "watch": (watch, "folder --every"),
-    "query": (query, "name"),
+    "daily": (daily, "--data --run-date --source --column --registry --staging --model --resume --pause"),
+    "extract": (extract, "--data --run-date --source --column --staging"),
+    "filter": (filter_new, "--data --run-date --registry --staging"),
+    "clean": (clean, "--data --delivered --strict"),
+    "classify": (classify, "--data --delivered --strict --model"),
+    "register": (register, "--data --run-date --registry"),
+    "backfill": (backfill_runs, "--data --first --last --source --column --registry --model"),
+    "train": (
+        train,
+        "--data --examples --test-share --folds --top-terms --hide-test-text --max-tokens --min-df --max-terms",
+    ),
+    "assess": (assess, "model_folder files"),
+    "import": (import_labels, "files"),
+    "watch": (watch, "--data folder --every"),
+    "query": (query, "--data name"),
 }
 
 
@@ -203,16 +239,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser("notetriage", description="Triage of clinical notes on Spark.")
     commands, options = parser.add_subparsers(required=True, metavar="COMMAND"), _options()
     for name, (run, accepted) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for option in ["--data", "--output", *accepted.split()]:
+        command = commands.add_parser(name, help=run.__doc__.partition("\n")[0], description=run.__doc__)
+        command.set_defaults(run=run, data="")
+        for option in ["--output", *accepted.split()]:
             command.add_argument(option, **options[option])
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(Warehouse(build_session(), args.data), args)
+        with scratch_scope():
+            args.run(Warehouse(build_session(), args.data), args)
     except TriageError as error:
         log.error("%s", error)
         return 1

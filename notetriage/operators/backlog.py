@@ -1,0 +1,68 @@
+"""Whether the people who read the notes keep up with them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from notetriage.operators.sampling import with_usable_label
+from notetriage.operators.selection import with_keywords
+from notetriage.sources.scratch import ScratchTable, materialize
+
+
+def daily_backlog(notes: DataFrame, registry: DataFrame, decisions: DataFrame) -> DataFrame:
+    """For each day on which a keyword document arrives or closes: the counts, and how long the open ones have waited.
+
+    Documents are first reduced to counts per pair of arrival and closing day. Everything after that,
+    the exact median included, grows with the calendar and not with the number of documents.
+    """
+    cohorts = materialize(_lifetimes(notes, registry, decisions).groupBy("arrived", "closed").count())
+    n, none = F.col("count"), F.lit(0)
+    events = cohorts.select("arrived", n, none).union(cohorts.dropna().select("closed", none, n))
+    so_far = Window.orderBy("backlog_day")
+    days = ScratchTable(
+        events.toDF("backlog_day", "in", "out")
+        .groupBy("backlog_day")
+        .agg(F.sum("in").alias("n_arrived"), F.sum("out").alias("n_closed"))
+        .withColumn("n_open", F.sum(F.col("n_arrived") - F.col("n_closed")).over(so_far))
+        .withColumn("turn", F.row_number().over(so_far)),
+        n_days=F.count("*"),
+    )
+    turns = days.rows.select("backlog_day", "turn")
+    wait = F.datediff("backlog_day", "arrived")
+    waits = (
+        _open_counts(cohorts, turns, days.totals["n_days"])
+        .join(turns, "turn")
+        .groupBy("backlog_day")
+        .agg(F.percentile(wait, 0.5, F.col("waiting")).alias("median_wait_days"), F.max(wait).alias("max_wait_days"))
+    )
+    return days.rows.drop("turn").join(waits, "backlog_day", "left")
+
+
+def _lifetimes(notes: DataFrame, registry: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Each keyword document's days of arrival and of closing. An undated registry entry closes it at once."""
+    arrivals = with_keywords(notes).select("doc_id", F.col("loaded_at").alias("arrival"))
+    recorded = registry.select("doc_id", F.col("recorded_at").alias("end"), F.isnull("recorded_at").alias("undated"))
+    decided = with_usable_label(decisions).select("doc_id", F.col("reviewed_at").alias("end"))
+    events = arrivals.unionByName(recorded, True).unionByName(decided, True).dropna(subset="doc_id")
+    arrived, ended = F.min("arrival").cast("date"), F.min("end").cast("date")
+    closed = F.when(F.bool_or("undated") | (ended < arrived), arrived).otherwise(ended)
+    return events.groupBy("doc_id").agg(arrived.alias("arrived"), closed.alias("closed")).dropna(subset="arrived")
+
+
+def _open_counts(cohorts: DataFrame, turns: DataFrame, n_days: int) -> DataFrame:
+    """``(arrived, turn, waiting)``: how many of a day's arrivals are still open at the end of each later day."""
+    spans = (
+        cohorts.join(turns.toDF("arrived", "first"), "arrived")
+        .join(turns.toDF("closed", "end"), "closed", "left")
+        .fillna({"end": n_days + 1})
+    )
+    by_closing = Window.partitionBy("arrived").orderBy("end")
+    stretches = spans.withColumns(
+        {
+            "start": F.nvl(F.lag("end").over(by_closing), "first"),
+            "waiting": F.sum("count").over(by_closing.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
+        }
+    )
+    every_turn = F.explode(F.sequence("start", F.col("end") - 1)).alias("turn")
+    return stretches.where(F.col("start") < F.col("end")).select("arrived", every_turn, "waiting")

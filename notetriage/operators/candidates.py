@@ -1,0 +1,60 @@
+"""Words that the notes use in the same way as the keywords, and that the extract might look for too."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from notetriage.functions.arrays import computed_once
+from notetriage.functions.keywords import has_keyword
+from notetriage.functions.sentences import sentences
+from notetriage.functions.weights import for_ranking
+from notetriage.functions.words import words
+from notetriage.operators.ordering import with_position
+from notetriage.session import concurrently
+from notetriage.settings import EXTRACT_KEYWORDS, Keywords
+from notetriage.sources.scratch import ScratchTable, materialize, scratch_scope
+
+_CONTEXT = ["before", "after"]
+
+
+def keyword_candidates(notes: DataFrame, keywords: Keywords = EXTRACT_KEYWORDS) -> DataFrame:
+    """Rank the words that share a context with a keyword and occur in notes that the extract misses.
+
+    A context is the pair of a word's neighbours in its sentence. ``similarity`` is the cosine between
+    a word's counts per context and those of all keywords together, so no pair of words is formed.
+    """
+    n, is_keyword = F.col("count").cast("double"), has_keyword(F.col("word"), keywords)
+    with scratch_scope() as scope:
+        uses, reach = concurrently(
+            notes.sparkSession, [lambda: materialize(_uses(notes)), lambda: materialize(_reach(notes, keywords))]
+        )
+        profile = ScratchTable(
+            uses.where(is_keyword).groupBy(_CONTEXT).agg(F.sum(n).alias("typical")),
+            length=F.sqrt(F.sum(F.col("typical") ** 2)),
+        )
+        cosine = F.sum(n * F.col("typical")) / (F.sqrt(F.sum(n * n)) * (profile.totals["length"] or 1))
+        others = uses.where(~is_keyword).join(profile.rows, _CONTEXT, "left")
+        similar = others.groupBy("word").agg(cosine.alias("similarity")).dropna()
+        found = scope.keep(ScratchTable(similar.join(reach, "word"))).rows
+    ranked = with_position(found, [for_ranking(F.col("similarity")).desc(), "word"])
+    return ranked.select("word", (F.col("position") + 1).alias("rank"), "similarity", "n_notes", "n_added")
+
+
+def _uses(notes: DataFrame) -> DataFrame:
+    """How often each word stands between each two others. The edge of a sentence is an empty word."""
+    split = notes.select(F.explode(sentences(F.col("text"))).alias("sentence"))
+    placed = split.select(words(F.col("sentence")).alias("words")).select("words", F.posexplode_outer("words"))
+    neighbours = (
+        F.lower(F.nvl(F.get("words", F.col("pos") + step), F.lit(""))).alias(name)
+        for name, step in zip(_CONTEXT, (-1, 1))
+    )
+    return placed.where(F.col("pos").isNotNull()).groupBy(F.lower("col").alias("word"), *neighbours).count()
+
+
+def _reach(notes: DataFrame, keywords: Keywords) -> DataFrame:
+    """For each word of a note that the extract misses: the notes that hold it, and how many of them it misses."""
+    flagged = notes.select("text", computed_once(~has_keyword(F.col("text"), keywords)).alias("missed"))
+    held = F.array_distinct(F.transform(words(F.col("text")), lambda word: F.lower(word)))
+    counts = flagged.select("missed", F.explode(held).alias("word")).groupBy("word")
+    return counts.agg(F.count("*").alias("n_notes"), F.count_if("missed").alias("n_added")).where("n_added > 0")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from notetriage.operators.ordering import with_position
 from notetriage.settings import LABELS
 
 SPLIT_SEED = 4
-TEST_PERCENT = 30
+TEST_SHARE = 0.3
 N_FOLDS = 5
 
 
@@ -18,15 +20,14 @@ def with_usable_label(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("label").isin(*LABELS))
 
 
-def with_split(
-    examples: DataFrame, test_percent: int = TEST_PERCENT, seed: int = SPLIT_SEED
-) -> DataFrame:
-    """Add ``split``: 'test' for exactly that share of the rows (at least), 'train' for the rest.
+def with_split(examples: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+    """Add ``split``: 'test' for that share of the rows, rounded up, 'train' for the rest.
 
     The rows are shuffled by a seeded hash of ``example_id``, without regard to their label.
     """
     shuffled = with_position(examples, [F.xxhash64(F.lit(seed), "example_id"), "example_id"])
-    is_test = F.col("position") * 100 < F.col("group_size") * test_percent
+    share = Fraction(test_share).limit_denominator(1_000_000)
+    is_test = F.col("position") * share.denominator < F.col("group_size") * share.numerator
     split = F.when(is_test, "test").otherwise("train")
     return shuffled.select(*examples.columns, split.alias("split"))
 

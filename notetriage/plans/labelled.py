@@ -1,0 +1,86 @@
+"""Jobs on labelled files that train nothing: importing them, and assessing a saved model on them."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from notetriage.errors import ConfigurationError
+from notetriage.functions.weights import label_above, probability
+from notetriage.operators import evaluation
+from notetriage.operators.quality import column_profile
+from notetriage.operators.sampling import with_usable_label
+from notetriage.operators.scoring import Classifier, Scorer
+from notetriage.plans.reporting import log, report_table
+from notetriage.session import concurrently, spread
+from notetriage.sources.examples import read_examples
+from notetriage.sources.models import load_model
+from notetriage.sources.scratch import ScratchTable, scratch_scope
+from notetriage.sources.tables import read_table, write_table
+
+
+@dataclass(frozen=True)
+class Metrics:
+    accuracy: Row
+    classification_report: list[Row]
+    confusion_matrix: list[Row]
+
+
+@scratch_scope()
+def import_examples(spark: SparkSession, source: str, usable: str, set_aside: str) -> DataFrame:
+    """Store the records of labelled files as two new tables: those fit for training, and the others.
+
+    Returns the records of both, each with its ``raw_label`` and ``status``.
+    """
+    records = read_examples(spark, source)
+    report_examples(records)
+    write_table(records.where("status = 'ok'"), usable, "errorifexists")
+    write_table(records.where("status != 'ok'"), set_aside, "errorifexists")
+    return read_table(spark, usable, records.schema).union(read_table(spark, set_aside, records.schema))
+
+
+def assess(spark: SparkSession, model_path: str, source: str) -> tuple[DataFrame, Metrics]:
+    """Try a saved model on labelled files, cleaning and scoring only with what was saved.
+
+    Returns ``(example_id, label, probability, predicted_label)`` for the usable records, and metrics.
+    """
+    classifier = Classifier.as_trained(Scorer(load_model(spark, model_path)))
+    likelihood = probability(F.col("margin"))
+    outcome = [likelihood.alias("probability"), label_above(likelihood, 0.5).alias("predicted_label")]
+    with scratch_scope() as scope:
+        records = read_examples(spark, source)
+        scored = classifier.classify(spread(with_usable_label(records))).select("example_id", "label", *outcome)
+        stored, _ = concurrently(spark, [lambda: ScratchTable(scored), lambda: report_examples(records)])
+        predictions = scope.keep(stored).rows
+    return predictions, report_metrics("Trial", predictions)
+
+
+def report_examples(records: DataFrame) -> None:
+    """Log the columns and the statuses of labelled records. Fails unless each has an id of its own."""
+    ids = records.agg(F.count("*") - F.count_distinct("example_id"))
+    _, statuses, (n_unnamed,) = concurrently(
+        records.sparkSession,
+        [
+            lambda: report_table("Columns of the labelled notes", column_profile(records.drop("status"))),
+            lambda: report_table("Labels by status", records.groupBy("status").count()),
+            ids.first,
+        ],
+    )
+    if n_unusable := sum(n for status, n in statuses if status != "ok"):
+        log.warning("Rows whose label is neither 0 nor 1, and which are no examples: %d", n_unusable)
+    if n_unnamed:
+        raise ConfigurationError(f"Records whose example_id is missing, repeated or no integer: {n_unnamed}")
+
+
+def report_metrics(title: str, predictions: DataFrame) -> Metrics:
+    (accuracy,), by_class, matrix = concurrently(
+        predictions.sparkSession,
+        [
+            lambda: report_table(f"{title} accuracy", evaluation.accuracy(predictions)),
+            lambda: report_table(f"{title} classification report", evaluation.classification_report(predictions)),
+            lambda: report_table(f"{title} confusion matrix", evaluation.confusion_matrix(predictions)),
+        ],
+    )
+    return Metrics(accuracy, by_class, matrix)

@@ -1,0 +1,67 @@
+"""Destroying the patient data in dated batches once it has been reviewed."""
+
+from __future__ import annotations
+
+import uuid
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from notetriage.functions import dates
+from notetriage.operators.sampling import with_usable_label
+from notetriage.plans.reporting import log
+from notetriage.sources.files import Folder
+from notetriage.sources.incremental import AppendTable
+from notetriage.sources.scratch import ScratchTable, materialize, scratch_scope
+
+_LOGGED = "batch_date date, doc_id long, revision_date timestamp_ntz, loaded_at timestamp_ntz"
+_STORED = f"{_LOGGED}, pt_id long, text string"
+
+
+class HeldNotes:
+    """Notes in one Parquet batch per ``batch_date``, with a log of the rows that have been purged.
+
+    The batches go into a new folder under ``parent``. A purge only ever rewrites that folder.
+    """
+
+    def __init__(self, dated_notes: DataFrame, parent: str):
+        self.spark = dated_notes.sparkSession
+        self.folder = Folder(self.spark, f"{parent}/held-{uuid.uuid4().hex}")
+        self.log = AppendTable(self.spark, self.folder / "purge_log", _LOGGED)
+        self._purges = 0
+        self._replace_batches(dated_notes.select(*self.log.schema.names, "pt_id", "text"))
+
+    def remaining(self) -> DataFrame:
+        return self.spark.read.schema(_STORED).parquet(self.folder / "batches")
+
+    @scratch_scope()
+    def purge(self, decisions: DataFrame, cutoff: date) -> int:
+        """Remove the rows that were decided on after they were loaded and before ``cutoff`` began.
+
+        Only the batches with such rows are rewritten. The log comes first and takes no row twice, so
+        a purge that fails halfway can be repeated. Returns the number of rows removed.
+        """
+        in_time = with_usable_label(decisions).where(F.col("reviewed_at") < dates.midnight(dates.day(cutoff)))
+        reviews = materialize(in_time.groupBy("doc_id").agg(F.max("reviewed_at").alias("last_review")))
+        stored = self.remaining().join(reviews, "doc_id", "left")
+        is_due = F.nvl(F.col("last_review") >= F.col("loaded_at"), F.lit(False))
+        entry = F.struct(*self.log.schema.names).alias("entry")
+        due = ScratchTable(stored.where(is_due).select(entry), n=F.count("*"), days=F.collect_set("entry.batch_date"))
+        if days := due.totals["days"]:
+            unlogged = due.rows.join(self.log.read().select(entry).distinct(), "entry", "left_anti")
+            self.log.append(self._purges, unlogged.select("entry.*"))
+            self._purges += 1
+
+            staying = stored.where(F.col("batch_date").isin(days) & ~is_due).drop("last_review")
+            kept = ScratchTable(staying, days=F.collect_set("batch_date"))
+            self._replace_batches(kept.rows)
+            for day in set(days).difference(kept.totals["days"]):
+                nothing = kept.rows.drop("batch_date").limit(0)
+                nothing.write.parquet(self.folder / f"batches/batch_date={day}", "overwrite")
+        log.info("Rows purged: %d", due.totals["n"])
+        return due.totals["n"]
+
+    def _replace_batches(self, rows: DataFrame) -> None:
+        writer = rows.hint("rebalance", "batch_date").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder / "batches", "overwrite", ["batch_date"])

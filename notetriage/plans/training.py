@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -10,22 +10,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from notetriage.errors import ConfigurationError
 from notetriage.learning import regression, search
-from notetriage.learning.objective import FULL_GRID, Setting
-from notetriage.learning.vectors import HASH_BUCKETS, vectorize
+from notetriage.learning.objective import FULL_GRID, MAX_DENSE_COEFFICIENTS, Setting
+from notetriage.learning.vectors import HASH_BUCKETS, Features, vectorize
 from notetriage.operators import evaluation
 from notetriage.operators.cleaning import Cleaner
-from notetriage.operators.quality import column_profile
-from notetriage.operators.sampling import with_folds, with_split, with_usable_label
+from notetriage.operators.sampling import N_FOLDS, TEST_SHARE, with_folds, with_split, with_usable_label
 from notetriage.operators.scoring import Model
-from notetriage.operators.selection import with_keywords
-from notetriage.operators.versions import current_versions, verdicts
+from notetriage.operators.versions import current_keyword_versions, verdicts
+from notetriage.plans.labelled import Metrics, report_examples, report_metrics
 from notetriage.plans.reporting import log, report_table
 from notetriage.session import concurrently, spread
-from notetriage.settings import LABELS, TextSettings
+from notetriage.settings import TextSettings
+from notetriage.sources.examples import read_examples
 from notetriage.sources.models import save_model
-from notetriage.sources.scratch import materialize
-from notetriage.sources.tables import read_examples
+from notetriage.sources.scratch import ScratchTable, materialize, scratch_scope
+
+N_TOP_TERMS = 10
 
 
 @dataclass(frozen=True)
@@ -35,9 +37,7 @@ class TrainingReport:
     scores: dict[Setting, float]
     best: Setting
     predictions: DataFrame
-    accuracy: Row
-    classification_report: list[Row]
-    confusion_matrix: list[Row]
+    metrics: Metrics
     top_features: list[Row]
 
 
@@ -63,47 +63,52 @@ def train_and_evaluate(
     hide_test_text: bool = False,
     min_df: int = 1,
     max_terms: int | None = None,
+    test_share: float = TEST_SHARE,
+    n_folds: int = N_FOLDS,
+    n_top_terms: int = N_TOP_TERMS,
 ) -> TrainingReport:
-    """Train from a labelled CSV file or table: split, search the grid, refit, evaluate and save.
+    """Train from labelled CSV files or a table: split, search the grid, refit, evaluate and save.
 
     By default the vocabulary and IDF come from every row's text. With ``hide_test_text`` they come
     from the training split alone. Test labels never influence the model.
     """
-    examples = read_examples(spark, source)
-    split, _ = concurrently(
-        spark, [lambda: materialize(_split(examples)), lambda: _report_examples(examples)]
-    )
-    in_training = F.col("split") == "train"
-    documents = cleaned_examples(examples, settings).join(
-        split.drop("label"), "example_id", "left"
-    )
-    learn_from = in_training if hide_test_text else None
-    features, folds = concurrently(
-        spark,
-        [
-            lambda: vectorize(documents, settings, learn_from, min_df, max_terms),
-            lambda: with_folds(split.where(in_training).drop("split")),
-        ],
-    )
-    vectors = replace(features.vectors, rows=materialize(with_usable_label(features.vectors.rows)))
-
-    scores = search.cross_validate(vectors, folds, grid)
-    best = search.best_setting(scores)
-    log.info("Best setting: %s, with cross-validation accuracy %.4f", best, scores[best])
-    fitted = regression.fit(vectors, best, in_training)
-    model = fitted.as_model(features, settings)
-    metrics, top_features, _ = concurrently(
-        spark,
-        [
-            lambda: _report_test_metrics(fitted.predictions),
-            lambda: report_table("Most important terms", evaluation.top_features(model.terms)),
-            lambda: save_model(model, model_path),
-        ],
-    )
+    if not 0 < test_share < 1 or n_folds < 2:
+        raise ConfigurationError("Training needs a test share between 0 and 1, and at least two folds")
+    with scratch_scope() as scope:
+        examples = read_examples(spark, source)
+        split, _ = concurrently(
+            spark, [lambda: materialize(_split(examples, test_share)), lambda: report_examples(examples)]
+        )
+        in_training = F.col("split") == "train"
+        documents = cleaned_examples(examples, settings).join(split.drop("label"), "example_id", "left")
+        learn_from = in_training if hide_test_text else None
+        features, folds = concurrently(
+            spark,
+            [
+                lambda: vectorize(documents, settings, learn_from, min_df, max_terms),
+                lambda: with_folds(split.where(in_training).drop("split"), n_folds),
+            ],
+        )
+        scores = search.cross_validate(features.vectors, folds, grid)
+        best = search.best_setting(scores)
+        log.info("Best setting: %s, with cross-validation accuracy %.4f", best, scores[best])
+
+        fitted = regression.fit(features.vectors, best, in_training)
+        predictions = scope.keep(ScratchTable(with_usable_label(fitted.predictions))).rows
+        model = fitted.as_model(features, settings)
+        metrics, top_features, _ = concurrently(
+            spark,
+            [
+                lambda: report_metrics("Test", predictions.where(~in_training)),
+                lambda: report_table("Most important terms", evaluation.top_features(model.terms, n_top_terms)),
+                lambda: save_model(model, model_path),
+            ],
+        )
     log.info("Saved a model of %d terms (min_df %d, max_terms %s)", features.n_terms, min_df, max_terms)
-    return TrainingReport(scores, best, fitted.predictions, *metrics, top_features)
+    return TrainingReport(scores, best, predictions, metrics, top_features)
 
 
+@scratch_scope()
 def grid_scores(
     examples: DataFrame, settings: TextSettings, grid: Sequence[Setting] = FULL_GRID
 ) -> DataFrame:
@@ -124,6 +129,43 @@ def grid_scores(
 
 def term_length_scores(examples: DataFrame, settings: TextSettings, setting: Setting) -> DataFrame:
     """Vocabulary size and cross-validated accuracy for each limit on the length of a term."""
+    lengths = range(1, settings.max_tokens + 1)
+    variants = [partial(vectorize, settings=replace(settings, max_tokens=length)) for length in lengths]
+    n_terms, accuracies = _compare_features(examples, settings, setting, variants)
+    columns = {"max_tokens": pa.array(lengths, pa.int32()), "n_terms": n_terms, "mean_accuracy": accuracies}
+    return examples.sparkSession.createDataFrame(pa.table(columns))
+
+
+def vocabulary_size_scores(
+    examples: DataFrame, settings: TextSettings, setting: Setting, sizes: Sequence[int], good_enough: float
+) -> DataFrame:
+    """Cross-validated accuracy with the vocabulary cut to each size, and uncut, where ``max_terms`` is null.
+
+    The lightest good model is the smallest that keeps the share ``good_enough`` of the uncut accuracy.
+    """
+    limits = [*sorted(set(sizes)), None]
+    variants = [partial(vectorize, settings=settings, max_terms=limit) for limit in limits]
+    n_terms, accuracies = _compare_features(examples, settings, setting, variants)
+    kept = [accuracy / accuracies[-1] if accuracies[-1] else None for accuracy in accuracies]
+    lightest = next((at for at, share in enumerate(kept) if share is not None and share >= good_enough), None)
+    columns = {
+        "max_terms": pa.array(limits, pa.int32()),
+        "n_terms": n_terms,
+        "mean_accuracy": accuracies,
+        "accuracy_kept": pa.array(kept, pa.float64()),
+        "is_lightest_good": [at == lightest for at in range(len(limits))],
+    }
+    return examples.sparkSession.createDataFrame(pa.table(columns))
+
+
+@scratch_scope()
+def _compare_features(
+    examples: DataFrame,
+    settings: TextSettings,
+    setting: Setting,
+    variants: Sequence[Callable[[DataFrame], Features]],
+) -> tuple[Sequence[int], Sequence[float]]:
+    """The numbers of terms and the accuracies, on the same folds, of several ways to make vectors."""
     spark = examples.sparkSession
     documents, folds = concurrently(
         spark,
@@ -133,14 +175,13 @@ def term_length_scores(examples: DataFrame, settings: TextSettings, setting: Set
         ],
     )
 
-    def score(max_tokens: int) -> dict:
-        features = vectorize(documents, replace(settings, max_tokens=max_tokens))
-        accuracy = search.cross_validate(features.vectors, folds, [setting])[setting]
-        return {"max_tokens": max_tokens, "n_terms": features.n_terms, "mean_accuracy": accuracy}
+    def score(variant: Callable[[DataFrame], Features]) -> tuple[int, float]:
+        features = variant(documents)
+        return features.n_terms, search.cross_validate(features.vectors, folds, [setting], max_dense)[setting]
 
-    rows = concurrently(spark, (partial(score, n) for n in range(1, settings.max_tokens + 1)))
-    schema = "max_tokens int, n_terms long, mean_accuracy double"
-    return spark.createDataFrame(pa.Table.from_pylist(rows), schema)
+    # The searches run side by side, so they share the room for arrays.
+    max_dense = MAX_DENSE_COEFFICIENTS // len(variants)
+    return tuple(zip(*concurrently(spark, (partial(score, variant) for variant in variants))))
 
 
 def evaluate_holdout(examples: DataFrame, settings: TextSettings, setting: Setting) -> DataFrame:
@@ -148,7 +189,7 @@ def evaluate_holdout(examples: DataFrame, settings: TextSettings, setting: Setti
     in_training = F.col("split") == "train"
     features = vectorize(_split_documents(examples, settings), settings, learn_from=in_training)
     predictions = with_usable_label(regression.fit(features.vectors, setting, in_training).predictions)
-    _report_test_metrics(predictions)
+    report_metrics("Test", predictions.where(~in_training))
     return predictions
 
 
@@ -172,20 +213,22 @@ def retrain_from_reviews(
     """Train on the human verdicts, save the model, and predict every current keyword document.
 
     Passing the serving ``cleaner`` gives a model whose training text looks like what it will see.
+    The model is saved with that whole cleaning.
     """
     settings = replace(settings, keywords=cleaner.keywords)
-    current = with_keywords(current_versions(notes)).join(verdicts(decisions), "doc_id", "left")
+    current = current_keyword_versions(notes).join(verdicts(decisions), "doc_id", "left")
     documents = cleaner.clean(current).select(
         F.col("doc_id").alias("example_id"), F.col("verdict").alias("label"), "parsed_text"
     )
     features = vectorize(documents, settings, learn_from=F.col("label").isNotNull())
     fitted = regression.fit(features.vectors, setting)
-    save_model(fitted.as_model(features, settings), model_path)
+    model = fitted.as_model(features, settings)
+    save_model(replace(model, rewriters=tuple(cleaner.rewriters), boundaries=cleaner.boundaries), model_path)
     return fitted.predictions.withColumnsRenamed({"example_id": "doc_id", "label": "verdict"})
 
 
-def _split(examples: DataFrame) -> DataFrame:
-    return with_split(with_usable_label(examples).select("example_id", "label"))
+def _split(examples: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
+    return with_split(with_usable_label(examples).select("example_id", "label"), test_share)
 
 
 def _folds(examples: DataFrame) -> DataFrame:
@@ -196,23 +239,3 @@ def _split_documents(examples: DataFrame, settings: TextSettings) -> DataFrame:
     """All the cleaned notes. Those that are no examples have a null ``split``."""
     split = _split(examples).drop("label")
     return cleaned_examples(examples, settings).join(split, "example_id", "left")
-
-
-def _report_examples(examples: DataFrame) -> None:
-    report_table("Columns of the labelled notes", column_profile(examples))
-    n_unusable = examples.where(~F.col("label").isin(*LABELS) | F.isnull("label")).count()
-    if n_unusable:
-        log.warning("Rows whose label is neither 0 nor 1, and which are no examples: %d", n_unusable)
-
-
-def _report_test_metrics(predictions: DataFrame) -> tuple[Row, list[Row], list[Row]]:
-    test = predictions.where(F.col("split") == "test")
-    (accuracy,), by_class, matrix = concurrently(
-        test.sparkSession,
-        [
-            lambda: report_table("Test accuracy", evaluation.accuracy(test)),
-            lambda: report_table("Test classification report", evaluation.classification_report(test)),
-            lambda: report_table("Test confusion matrix", evaluation.confusion_matrix(test)),
-        ],
-    )
-    return accuracy, by_class, matrix

@@ -14,6 +14,7 @@ from notetriage.operators import selection
 from notetriage.operators.scoring import Scorer, score_with_each
 from notetriage.operators.versions import reviewed_documents
 from notetriage.plans import maintenance
+from notetriage.plans.retention import HeldNotes
 from notetriage.queries.defaults import RUN_DATE, output_folder
 from notetriage.session import concurrently, spread
 from notetriage.sources.models import load_model, save_model, save_vocabulary
@@ -58,6 +59,20 @@ def merge_note_revisions(
     return current.read()
 
 
+def purge_reviewed_notes(
+    spark: SparkSession, data_dir: str, cutoff: date = RUN_DATE, output: str | None = None
+) -> DataFrame:
+    """Store the keyword notes by day, then purge the reviewed ones, twice. Gives the batches and the log."""
+    tables = Warehouse(spark, data_dir)
+    dated = selection.with_batch_date(selection.with_keywords(tables["clinical_notes"]))
+    held = HeldNotes(dated, output_folder(spark, output))
+    for _ in range(2):
+        held.purge(tables["review_decisions"], cutoff)
+    logged = held.log.read().withColumn("purged", F.lit(True))
+    both = held.remaining().withColumn("purged", F.lit(False)).unionByName(logged, allowMissingColumns=True)
+    return both.select("batch_date", "doc_id", "revision_date", "pt_id", "text", "purged")
+
+
 def vocabulary_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the training vocabulary, then merge in the documents that have a verdict."""
     tables = Warehouse(spark, data_dir)

@@ -4,6 +4,7 @@ from notetriage.queries.daily_sql import NEW_BATCH_SQL
 from notetriage.queries.shared_sql import (
     CLEANED_EXAMPLES,
     CURRENT_VERSIONS,
+    KEYWORD_ROWS,
     REVIEWED_ROWS,
     VERDICTS,
     cleaned_for_training,
@@ -40,3 +41,12 @@ FROM ({term_counts(_BOTH_CLEANED)}) GROUP BY term"""
 
 MARGINS_BY_MODEL_SQL = f"""
 SELECT model_name, example_id, margin, predicted_label FROM ({scored_by_all(CLEANED_EXAMPLES)})"""
+
+PURGED_NOTES_SQL = f"""
+SELECT doc_date::DATE + 1 AS batch_date, doc_id, revision_date,
+       if(purged, NULL, pt_id) AS pt_id, if(purged, NULL, text) AS text, purged
+FROM (SELECT *, EXISTS (
+          FROM review_decisions AS decision
+          WHERE decision.doc_id = clinical_notes.doc_id AND label IN (0, 1)
+            AND reviewed_at >= loaded_at AND reviewed_at < TIMESTAMP '2024-01-31') AS purged
+      {KEYWORD_ROWS} AND doc_date IS NOT NULL)"""

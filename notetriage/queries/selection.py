@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notetriage.operators import quality, selection
+from notetriage.operators import backlog, candidates, quality, selection
 from notetriage.session import spread
 from notetriage.sources.tables import read_table
 from notetriage.sources.warehouse import Warehouse
@@ -61,3 +61,14 @@ def late_note_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keyword documents that arrived after the only run that could extract them."""
     tables = Warehouse(spark, data_dir)
     return quality.late_documents(tables["clinical_notes"], tables["known_documents"])
+
+
+def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest words that notes use like the extract's keywords, with the notes that each would add."""
+    return candidates.keyword_candidates(spread(Warehouse(spark, data_dir)["clinical_notes"]))
+
+
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show day by day the documents that arrive, close and stay open, and how long those have waited."""
+    tables = Warehouse(spark, data_dir)
+    return backlog.daily_backlog(tables["clinical_notes"], tables["known_documents"], tables["review_decisions"])

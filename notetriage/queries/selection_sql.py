@@ -64,3 +64,41 @@ SELECT doc_id, run_date, first_loaded_at, (first_loaded_at::DATE - run_date)::IN
 FROM (SELECT doc_id, doc_date::DATE + 1 AS run_date, min(loaded_at) AS first_loaded_at
       {KEYWORD_ROWS} AND doc_id IS NOT NULL GROUP BY ALL)
 WHERE first_loaded_at::DATE > run_date"""
+
+KEYWORD_CANDIDATES_SQL = rf"""
+WITH placed AS (
+    SELECT unnest(words) AS word, unnest(([''] || words)[:-2]) AS before, unnest(words[2:] || ['']) AS after
+    FROM (SELECT list_transform(regexp_extract_all(sentence, '\p{{L}}+'), lambda w: lower(w)) AS words
+          FROM (SELECT unnest({SENTENCES}) AS sentence FROM clinical_notes))
+    WHERE len(words) > 0),
+uses AS (
+    SELECT *, regexp_matches(word, '^rt$|radiation|radiotherapy|brachy|radiosurgery') AS is_keyword, count(*) AS n
+    FROM placed GROUP BY ALL),
+profile AS (SELECT before, after, sum(n) AS typical FROM uses WHERE is_keyword GROUP BY ALL),
+alike AS (
+    SELECT word, sum(n * typical) / sqrt(sum(n * n) * (SELECT sum(typical * typical) FROM profile)) AS similarity
+    FROM uses LEFT JOIN profile USING (before, after) WHERE NOT is_keyword GROUP BY word),
+reach AS (
+    SELECT word, count(*) AS n_notes, count(*) FILTER (missed) AS n_added
+    FROM (SELECT NOT {IS_KEYWORD_NOTE} AS missed,
+                 unnest(list_distinct([lower(w) FOR w IN regexp_extract_all(text, '\p{{L}}+')])) AS word
+          FROM clinical_notes)
+    GROUP BY word)
+SELECT word, row_number() OVER (ORDER BY round(similarity, 9) DESC, word) AS rank, similarity, n_notes, n_added
+FROM alike JOIN reach USING (word) WHERE similarity > 0 AND n_added > 0"""
+
+DAILY_BACKLOG_SQL = f"""
+WITH arrivals AS (SELECT doc_id, min(loaded_at)::DATE AS arrived {KEYWORD_ROWS} AND doc_id IS NOT NULL GROUP BY 1),
+endings AS (
+    SELECT doc_id, reviewed_at::DATE AS ended FROM review_decisions WHERE label IN (0, 1)
+    UNION ALL SELECT doc_id, coalesce(recorded_at::DATE, '-infinity') FROM known_documents),
+lives AS (
+    SELECT arrived, CASE WHEN count(ended) > 0 THEN greatest(arrived, min(ended)) END AS closed
+    FROM arrivals LEFT JOIN endings USING (doc_id) GROUP BY doc_id, arrived),
+standing AS (
+    SELECT *, CASE WHEN closed IS NULL OR closed > backlog_day THEN backlog_day - arrived END AS wait
+    FROM (SELECT DISTINCT unnest([arrived, closed]) AS backlog_day FROM lives) JOIN lives ON arrived <= backlog_day)
+SELECT backlog_day, count(*) FILTER (arrived = backlog_day) AS n_arrived,
+       count(*) FILTER (closed = backlog_day) AS n_closed, count(wait) AS n_open,
+       median(wait) AS median_wait_days, max(wait)::INT AS max_wait_days
+FROM standing GROUP BY backlog_day"""

@@ -45,6 +45,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(""))]
 
+    def matching(self, pattern: str = "") -> list[str]:
+        """The names of the entries that match a glob. The folder's own path may be one too."""
+        return [entry.getPath().getName() for entry in self._fs.globStatus(self._resolve(pattern)) or []]
+
     def holding(self, marker: str, subfolders: str) -> list[str]:
         """The names of the subfolders that match a glob and hold the file ``marker``."""
         markers = self._fs.globStatus(self._resolve(f"{subfolders}/{marker}")) or []

@@ -134,6 +134,12 @@ def warehouse_rows() -> dict[str, list[tuple]]:
     def label() -> int | None:
         return dice.choice([0, 0, 0, 0, 1, 1, 1, None, 2])
 
+    def example(number: int) -> tuple:
+        """Most labels follow the text, so that a model has something to learn."""
+        patient, text, drawn = key(20), note_text(dice), label()
+        treated = any(sign in (text or "") for sign in ("Finished", "RADIOSURGERY", "remission"))
+        return number * 7 - 50, patient, text, int(treated) if drawn in (0, 1) and number % 6 else drawn
+
     def record() -> str:
         text = (note_text(dice) or "").replace('"', '""')
         return f'{key(20) or ""},{key(90) or ""},{moment()},,"{text}"'
@@ -149,7 +155,7 @@ def warehouse_rows() -> dict[str, list[tuple]]:
     return {
         "clinical_notes": notes + notes[:30],
         "known_documents": [(dice.choice([None, *range(60, 99)]), maybe(moment())) for _ in range(50)],
-        "labeled_notes": [(n * 7 - 50, key(20), note_text(dice), label()) for n in range(90)],
+        "labeled_notes": [example(n) for n in range(90)],
         "review_decisions": decisions + decisions[:9],
         "batch_records": [(n, *entry) for n, entry in enumerate(files)],
         "saved_models": [(name, intercept, moment()) for name, (intercept, _) in MODELS.items()],

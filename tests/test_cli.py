@@ -9,13 +9,13 @@ from notetriage import cli
 from notetriage.queries import daily_sql
 from notetriage.sources.batches import BatchStore
 from notetriage.sources.models import load_model
-from notetriage.sources.tables import read_examples, write_table
+from notetriage.sources.tables import write_table
 from tests.comparison import assert_same_table, run_sql
 
 EXAMPLES = [
-    (n, f'Seen "today",\nvisit {n}. {["Denies", "Finished"][n % 2]} pelvic radiation.', n % 2)
+    (n, f'Seen "today",\nvisit {n}. {["Denies", "Finished"][n % 2]} pelvic radiation.', float(n % 2))
     for n in range(30)
-]
+] + [(30, "Radiation?", "unknown")]
 
 
 @pytest.fixture
@@ -31,10 +31,6 @@ def labelled_csv(tmp_path):
     return str(tmp_path / "labelled.csv")
 
 
-def test_a_labelled_file_is_numbered_in_order(spark, labelled_csv):
-    assert sorted(read_examples(spark, labelled_csv).collect()) == [(row[0], *row) for row in EXAMPLES]
-
-
 def test_the_stages_one_by_one(run, spark, small_dir, tmp_path):
     assert run("clean") == 1
     assert [run(stage, "--run-date", "2024-01-31") for stage in ("extract", "filter")] == [0, 0]
@@ -55,9 +51,12 @@ def test_registering_a_batch_keeps_it_out_of_the_next_run(run, spark, small_dir,
     assert BatchStore(spark, str(tmp_path / "out")).read_all("new").dropna(subset="doc_id").count() == 0
 
 
-def test_training_from_csv_and_running_a_day_with_the_result(run, spark, labelled_csv, tmp_path):
+def test_training_from_csv_and_using_the_result(run, spark, labelled_csv, tmp_path, caplog):
     options = ["--hide-test-text", "--max-tokens", "1", "--min-df", "2", "--max-terms", "3"]
+    options += ["--test-share", "0.21", "--folds", "2", "--top-terms", "2"]
     assert run("train", "--examples", labelled_csv, *options, to="model") == 0
+    reports = {message.partition("\n")[0]: message.splitlines()[2:] for message in caplog.messages}
+    assert (reports["Test accuracy"][0].split()[0], len(reports["Most important terms"])) == ("7", 2)
     model = load_model(spark, str(tmp_path / "model"))
     coefficients = dict(model.terms.select("term", "coefficient").collect())
     assert len(coefficients) == 3
@@ -65,7 +64,23 @@ def test_training_from_csv_and_running_a_day_with_the_result(run, spark, labelle
     assert run("daily", "--run-date", "2024-01-31", "--model", str(tmp_path / "model"), "--pause", "0") == 0
     assert BatchStore(spark, str(tmp_path / "out")).read_all("classified").count() > 0
 
+    assert cli.main(["import", labelled_csv, "--output", str(tmp_path / "imported")]) == 0
+    assert spark.read.parquet(str(tmp_path / "imported/set_aside")).first().raw_label == "unknown"
+    for number, source in enumerate([labelled_csv, str(tmp_path / "imported/usable")]):
+        assessed = str(tmp_path / f"assessed{number}")
+        assert cli.main(["assess", str(tmp_path / "model"), source, "--output", assessed]) == 0
+        assert spark.read.parquet(assessed).where("predicted_label = label").count() == 30
+    assert "Trial confusion matrix" in caplog.text
+    assert cli.main(["assess", str(tmp_path / "imported"), labelled_csv, "--output", "unused"]) == 1
+
 
 def test_a_named_query_is_stored(run, spark, tmp_path):
     assert run("query", "top_features") == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10
+
+
+def test_a_stream_resumes_in_the_next_command(run, spark, tmp_path):
+    assert [run("query", "stream_keyword_extract") for _ in range(2)] == [0, 0]
+    first, second = (spark.read.parquet(str(tmp_path / "out/results" / number)).count() for number in "12")
+    assert first == second > 0
+    assert [path.name for path in (tmp_path / "out/notes").iterdir()] == ["load=0"]

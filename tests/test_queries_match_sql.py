@@ -42,6 +42,9 @@ STATEMENTS = {
     maintenance.model_save_load: maintenance_sql.MARGINS_BY_MODEL_SQL,
     maintenance.register_new_documents: maintenance_sql.EXTENDED_REGISTRY_SQL,
     maintenance.merge_review_verdicts: maintenance_sql.VERDICT_REGISTRY_SQL,
+    maintenance.purge_reviewed_notes: maintenance_sql.PURGED_NOTES_SQL,
+    selection.keyword_candidates: selection_sql.KEYWORD_CANDIDATES_SQL,
+    selection.review_backlog: selection_sql.DAILY_BACKLOG_SQL,
     maintenance.merge_note_revisions: maintenance_sql.CURRENT_NOTES_SQL,
     maintenance.vocabulary_update: maintenance_sql.MERGED_VOCABULARY_SQL,
     selection.keyword_notes: selection_sql.KEYWORD_NOTES_SQL,

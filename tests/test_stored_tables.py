@@ -1,18 +1,22 @@
 """Upserts, stored models and scratch tables."""
 
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from notetriage.errors import ConfigurationError, MissingInputError
 from notetriage.operators.scoring import Model
-from notetriage.plans.maintenance import CurrentNotes, VerdictRegistry
+from notetriage.plans.maintenance import CurrentNotes, VerdictRegistry, extend_vocabulary, learn_vocabulary
+from notetriage.plans.retention import HeldNotes
 from notetriage.queries import maintenance_sql
+from notetriage.session import concurrently
 from notetriage.settings import SERVING_KEYWORDS, TextSettings
 from notetriage.sources.incremental import AppendTable, KeyedTable
-from notetriage.sources.models import load_model, save_model
+from notetriage.sources.models import load_model, save_model, save_vocabulary
 from notetriage.sources.scratch import ScratchTable, scratch_scope, shared_folder
 from notetriage.sources.warehouse import Warehouse
 from tests import made_up
@@ -44,6 +48,39 @@ def test_a_load_is_appended_once_and_only_when_complete(spark, tmp_path):
     assert table.read().count() == 6
 
 
+def test_old_loads_are_read_from_one_compacted_copy(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id long", compact_every=2)
+    for load in range(5):
+        table.append(load, spark.range(load, load + 1))
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 4]
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"3", "load=4"}
+
+
+def test_a_load_counts_once_in_a_vocabulary(frame, tmp_path):
+    path, settings = str(tmp_path), TextSettings(max_tokens=1)
+    save_vocabulary(learn_vocabulary(frame([("radiation",)], "text string"), settings), path)
+    for texts in (["radiation", "cancer"], ["cancer", "radiation"], ["cancer"]):
+        merged = extend_vocabulary(path, frame([(text,) for text in texts], "text string"), settings)
+    assert merged.n_documents == 4
+    assert dict(merged.terms.select("term", "df").collect()) == {"radiation": 2, "cancer": 2}
+
+
+def test_a_purge_that_fails_halfway_can_be_repeated_and_leaves_no_trace(frame, tmp_path, monkeypatch):
+    monday, tuesday, loaded = date(2024, 1, 1), date(2024, 1, 2), datetime(2024, 1, 1)
+    schema = "batch_date date, doc_id long, revision_date timestamp_ntz, loaded_at timestamp_ntz"
+    schema += ", pt_id long, text string"
+    reviewed = [(day, 1, None, loaded, 7, "secret") for day in (monday, monday, tuesday)]
+    held = HeldNotes(frame([*reviewed, (tuesday, 2, None, loaded, 8, "open")], schema), str(tmp_path))
+    decisions = frame([(1, loaded, 0)], "doc_id long, reviewed_at timestamp_ntz, label int")
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(held, "_replace_batches", None)
+        held.purge(decisions, tuesday)
+    assert [held.purge(decisions, tuesday) for _ in range(2)] == [3, 0]
+    assert held.log.read().count() == 3
+    in_files = [row for file in tmp_path.rglob("*.parquet") for row in pq.ParquetFile(file).read().to_pylist()]
+    assert {(row.get("pt_id"), row.get("text")) for row in in_files} == {(8, "open"), (None, None)}
+
+
 def test_versions_merge_in_any_order_and_any_number_of_times(spark, tables, tmp_path):
     current, notes = CurrentNotes(spark, str(tmp_path)), tables["clinical_notes"]
     late = F.dayofmonth("loaded_at") >= 30
@@ -87,9 +124,9 @@ def test_a_model_in_the_tables_needs_its_intercept_and_its_terms(spark, tables,
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
-    lasting = ScratchTable(spark.range(3))
-    with scratch_scope():
-        passing = ScratchTable(spark.range(3), total=F.sum("id"))
+    with scratch_scope() as scope:
+        lasting = scope.keep(ScratchTable(spark.range(3)))
+        (passing,) = concurrently(spark, [lambda: ScratchTable(spark.range(3), total=F.sum("id"))])
         assert passing.totals == {"total": 3}
     assert Path(lasting.folder.path).parent == Path(spark.conf.get("spark.checkpoint.dir"))
     assert lasting.rows.count() == 3

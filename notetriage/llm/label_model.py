@@ -25,7 +25,10 @@ MAX_VOTERS = 18
 # own class and on the other one, and the share of class 1.
 _PRIOR_RATES = (0.3, 0.01)
 _PRIOR_SHARE = 0.1
-_MAX_PASSES = 100
+# While the classes are still rough, any two voters look dependent, and a dependency that is accepted
+# then tends to stay. So the information per row that one must carry starts high and falls each pass.
+_FIRST_INFORMATION, _INFORMATION_DECAY = 0.2, 0.85
+_MAX_PASSES = 300
 _TOLERANCE = 1e-6
 
 
@@ -67,22 +70,25 @@ def fit_label_model(rows: DataFrame, voters: Sequence[Voter], known: Column) ->
         raise ConfigurationError(f"A label model takes at most {MAX_VOTERS} voters")
     ballot = sum(F.shiftleft(voter.fires.cast("int"), place) for place, voter in enumerate(voters))
     tally = rows.groupBy(ballot.alias("ballot"), F.coalesce(known, F.lit(-1)).alias("known")).count()
-    ballots, given, counts = (column.to_numpy() for column in tally.toArrow().sort_by("ballot").columns)
+    in_order = tally.toArrow().sort_by([("ballot", "ascending"), ("known", "ascending")])
+    ballots, given, counts = (column.to_numpy() for column in in_order.columns)
     votes = ballots[:, None] >> np.arange(len(voters)) & 1
     labels = np.array([voter.label for voter in voters])
 
     majority = (votes @ labels + _PRIOR_SHARE) / (votes.sum(axis=1) + 1)
     belief = np.where(given < 0, majority, given)
-    for _ in range(_MAX_PASSES):
+    bayesian_criterion = np.log(counts.sum() + 2)
+    for passes in range(_MAX_PASSES):
+        least_gain = max(counts.sum() * _FIRST_INFORMATION * _INFORMATION_DECAY**passes, bayesian_criterion)
         weights = np.stack([1 - belief, belief]) * counts
         together = _joint_counts(votes, weights)
         share = (weights[1].sum() + _PRIOR_SHARE) / (counts.sum() + 1)
-        parents = _dependency_forest(together)
+        parents = _dependency_forest(together, least_gain)
         rates = _firing_rates(together, parents, labels)
         ratios = _log_ratios(rates)[np.arange(len(voters)), votes[:, parents] * (parents >= 0), votes]
         posterior = 1 / (1 + (1 - share) / share * np.exp(-ratios.sum(axis=1)))
         before, belief = belief, np.where(given < 0, posterior, given)
-        if np.abs(belief - before).max(initial=0) < _TOLERANCE:
+        if least_gain == bayesian_criterion and np.abs(belief - before).max(initial=0) < _TOLERANCE:
             break
 
     fired = weights @ votes
@@ -107,12 +113,12 @@ def _joint_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return counts.reshape(2, 2, voters, 2, voters).transpose(0, 2, 4, 1, 3)
 
 
-def _dependency_forest(together: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the heaviest forest of the dependencies that pass the Bayesian criterion."""
+def _dependency_forest(together: np.ndarray, least_gain: float) -> np.ndarray:
+    """Each voter's parent in the best forest of dependencies that each add that much log-likelihood."""
     apart = together.sum(axis=4, keepdims=True) * together.sum(axis=3, keepdims=True)
     observed = together * together.sum(axis=(3, 4), keepdims=True)
     ratio = np.divide(observed, apart, out=np.ones_like(apart), where=(observed > 0) & (apart > 0))
-    gain = (together * np.log(ratio)).sum(axis=(0, 3, 4)) - np.log(together[:, 0, 0].sum() + 2)
+    gain = (together * np.log(ratio)).sum(axis=(0, 3, 4)) - least_gain
 
     parents, best = np.full(len(gain), -1), np.zeros(len(gain))
     waiting = np.ones(len(gain), bool)

@@ -6,6 +6,8 @@ tables. It returns documents with the columns that it was given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from notetriage.llm.corpus import corpus_table
@@ -14,7 +16,7 @@ from notetriage.llm.exact_copies import drop_exact_copies
 from notetriage.llm.queries import SOURCE_MIX, training_labels
 from notetriage.llm.simhash import drop_near_copies
 from notetriage.llm.toxicity import drop_toxic
-from notetriage.session import spread
+from notetriage.session import build_session, spread
 from notetriage.sources.scratch import ScratchTable, scratch_scope
 
 
@@ -62,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.drop()
         docs = written.rows
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a table of documents into a training mix.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)

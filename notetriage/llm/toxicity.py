@@ -125,12 +125,18 @@ def _with_features(bags: DataFrame) -> DataFrame:
 
 def _fit_classifier(evidence: DataFrame, posterior: Column) -> LogisticRegressionModel | None:
     """Each distinct bag is an example of both classes, weighted by its expected number of documents."""
-    weights = F.array(F.sum(1 - F.col("posterior")), F.sum("posterior")).alias("weights")
-    distinct = evidence.select(_bag(evidence), posterior.alias("posterior")).groupBy("bag").agg(weights)
-    bags = ScratchTable(distinct, count=F.count("*"), documents=F.sum(F.col("weights")[0] + F.col("weights")[1]))
+    # Rounded sums and a fixed order of rows give the same model in every run.
+    weights = F.array(*(F.round(F.sum(share), 6) for share in (1 - F.col("posterior"), F.col("posterior"))))
+    distinct = evidence.select(_bag(evidence), posterior.alias("posterior")).groupBy("bag")
+    bags = ScratchTable(
+        distinct.agg(weights.alias("weights"), F.count("*").alias("documents")),
+        count=F.count("*"),
+        documents=F.sum("documents"),
+    )
     classifier = None
     if bags.totals["count"]:
-        vectors = _with_features(bags.rows.coalesce(math.ceil(bags.totals["count"] / _BAGS_PER_TASK)))
+        dealt = bags.rows.repartition(math.ceil(bags.totals["count"] / _BAGS_PER_TASK))
+        vectors = _with_features(dealt.sortWithinPartitions("bag"))
         examples = vectors.select("features", F.posexplode("weights").alias("label", "weight"))
         fitted = LogisticRegression(
             weightCol="weight",

@@ -15,8 +15,8 @@ from notetriage.llm.kernels import ragged
 # How SentencePiece writes a space.
 _SPACE_MARK = "▁"
 _NO_MERGE = np.iinfo(np.int32).max
-# A pre-token needs a round per merge, so the cost of the rounds is the square of its length.
-_LONGEST_IN_ROUNDS = 256
+# A pre-token needs a step per merge, so the cost of merging in step is the square of its length.
+_LONGEST_IN_STEP = 256
 
 
 def merge_tables(model: bytes) -> dict:
@@ -90,8 +90,8 @@ class TokenCounter:
         offsets = ragged.offsets_of(lengths)
 
         alive = np.ones(len(symbols), bool)
-        self._merge_in_rounds(symbols, owners, alive, np.flatnonzero(lengths[owners] <= _LONGEST_IN_ROUNDS))
-        for long in np.flatnonzero(lengths > _LONGEST_IN_ROUNDS):
+        self._merge_in_step(symbols, owners, alive, np.flatnonzero(lengths[owners] <= _LONGEST_IN_STEP))
+        for long in np.flatnonzero(lengths > _LONGEST_IN_STEP):
             span = slice(offsets[long], offsets[long + 1])
             self._merge_by_queue(symbols[span], alive[span])
 
@@ -109,10 +109,10 @@ class TokenCounter:
         rows = np.searchsorted(self._pairs, pairs)
         return np.where(self._pairs[rows] == pairs, rows, len(self._pairs) - 1)
 
-    def _merge_in_rounds(
+    def _merge_in_step(
         self, symbols: np.ndarray, owners: np.ndarray, alive: np.ndarray, places: np.ndarray
     ) -> None:
-        """In each round, every unfinished sequence merges its leftmost pair of the lowest rank.
+        """In each step, every unfinished sequence merges its leftmost pair of the lowest rank.
 
         ``places`` are the surviving symbols of those sequences, and ``rows`` says how each merges
         with the next. Only the two pairs beside a merge are looked up again.

@@ -18,9 +18,13 @@ from notetriage.learning.coefficients import Coefficients, coefficients_for
 from notetriage.learning.descent import Descent
 from notetriage.learning.objective import Objective
 from notetriage.learning.vectors import Vectors
+from notetriage.session import spread
 
 NO_FOLD = -1
 
+# With fewer examples than this, over all fits, further tasks cost a pass more time than they save.
+_EXAMPLES_WORTH_SPREADING = 100_000
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -47,6 +51,8 @@ def run_trials(vectors: Vectors, trials: Sequence[Trial], max_dense: int) -> tup
     ``max_dense`` only decides whether the coefficients are kept in an array or in a table.
     """
     examples = vectors.rows.select("label", "fold", "indices", "values")
+    if sum(trial.objective.n_examples for trial in trials) > _EXAMPLES_WORTH_SPREADING:
+        examples = spread(examples)
     coefficients = coefficients_for(examples, vectors.width, len(trials), max_dense)
     running = fits = [_Fit(trial) for trial in trials]
     try:

@@ -48,11 +48,12 @@ def lower_words(text: Column, word: str) -> Column:
 
 def shingles(words: Column, length: int) -> Column:
     """Every run of ``length`` words, joined by spaces. Fewer words, but not none, are one run."""
+
+    def run_from(word: Column, at: Column) -> Column:
+        return F.concat(word, *(part for step in range(1, length) for part in (F.lit(" "), words[at + step])))
+
     size = F.size(words)
-    runs = F.transform(
-        F.sequence(F.lit(0), size - length),
-        lambda first: F.concat_ws(" ", *(words[first + step] for step in range(length))),
-    )
+    runs = F.transform(F.slice(words, 1, size - length + 1), run_from)
     short = F.when(size > 0, F.array(F.array_join(words, " "))).otherwise(words)
     return F.when(size >= length, runs).otherwise(short)
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notetriage.errors import ConfigurationError
+from notetriage.functions.arrays import computed_once
 from notetriage.llm.corpus import ALPHANUMERIC_WORD, document_key, lower_words, shingles, whole_text
 from notetriage.llm.license_notices import NOTICES
 from notetriage.sources.scratch import ScratchTable, materialize
@@ -121,7 +122,7 @@ class LicenseScanner:
             {"skipped": skipped, "stretch": F.slice("words", skipped + 1, F.col("length") + 2 * slack)}
         )
         present = shingles(F.col("stretch"), self.shingle_words)
-        compared = stretches.drop("words").withColumn("present", F.explode(F.array(present)))
+        compared = stretches.drop("words").withColumn("present", computed_once(present))
 
         shared = F.array_intersect("present", "wanted")
         containment = F.size(shared) / F.size("wanted")
@@ -150,24 +151,29 @@ class LicenseScanner:
 
     def _band_keys(self, texts: DataFrame, stride: int) -> DataFrame:
         """A row per window and band of ``words``, with the window's ``start``, the ``band`` and its key."""
-        hashes = F.transform(
-            shingles(F.col("words"), self.shingle_words), lambda shingle: F.xxhash64(shingle).bitwiseAND(_HASH_MASK)
-        )
-        last_start = F.greatest(F.size("hashes") - self.window + stride - 1, F.lit(0))
+        words, start = F.col("words"), F.col("start")
+        last_shingle = F.greatest(F.size(words) - self.shingle_words, F.lit(0))
+        last_start = F.greatest(last_shingle - self.window + stride, F.lit(0))
         odd_numbers = random.Random(0).sample(range(1, _HASH_MASK, 2), self.bands + self.band_rows)
         multipliers = F.expr(f"array({', '.join(f'{number}L' for number in odd_numbers[: self.bands])})")
+        hashes = [f"hash{place}" for place in range(self.window)]
+
+        def shingle_hash(place: int) -> Column:
+            # A window that reaches past the end repeats the last shingle, which changes no minimum.
+            first = F.least(start + place, last_shingle)
+            shingle = (F.get(words, first + step) for step in range(self.shingle_words))
+            return F.xxhash64(*shingle).bitwiseAND(_HASH_MASK)
 
         def min_hash(row: int) -> Column:
             multiplier = F.col("multiplier")
             if row:
                 multiplier = (multiplier * odd_numbers[-row]).bitwiseAND(_HASH_MASK)
-            in_window = (F.get("hashes", F.col("start") + step) for step in range(self.window))
-            return F.least(*((value * multiplier).bitwiseAND(_HASH_MASK) for value in in_window))
+            return F.least(*((F.col(value) * multiplier).bitwiseAND(_HASH_MASK) for value in hashes))
 
-        rows = reduce(Column.bitwiseXOR, map(min_hash, range(self.band_rows)))
+        rows = reduce(lambda one, other: one.bitwiseXOR(other), map(min_hash, range(self.band_rows)))
         return (
-            texts.withColumn("hashes", hashes)
-            .withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
+            texts.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
+            .withColumns({name: shingle_hash(place) for place, name in enumerate(hashes)})
             .select("*", F.posexplode(multipliers).alias("band", "multiplier"))
             .withColumn("band_key", F.shiftleft("multiplier", _HASH_BITS).bitwiseOR(rows))
         )

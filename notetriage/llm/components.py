@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from notetriage.llm.hot_keys import look_up
 from notetriage.llm.kernels.graphs import star_rows
-from notetriage.sources.scratch import ScratchTable
+from notetriage.sources.scratch import ScratchTable, materialize
 
 
-def connected_components(edges: DataFrame, slice_edges: int = 1 << 20) -> DataFrame:
+def connected_components(edges: DataFrame, slice_edges: int = 1 << 20, max_broadcast_roots: int = 100_000) -> DataFrame:
     """``(node, component)`` for the nodes of an undirected graph given as two columns of longs.
 
     A component is named by one of its nodes. In each pass, every slice of the edges is contracted
     into stars, and only the roots of stars that share a node make up the next, smaller graph. A node
-    leaves a slice once however many edges it has, so no task gets all the edges of a hub.
+    leaves a slice once however many edges it has, so no task gets all the edges of a hub. At the end,
+    each graph passes its components down to the one before it.
     """
     levels: list[ScratchTable] = []
     joins_stars = F.col("root") != F.col("component")
@@ -27,18 +28,19 @@ def connected_components(edges: DataFrame, slice_edges: int = 1 << 20) -> DataFr
         stars = edges.mapInArrow(contract, "node long, root long").withColumns(
             {"component": F.first("root").over(roots), "chosen": F.row_number().over(roots) == 1}
         )
-        levels.append(ScratchTable(stars, edges_left=F.count_if(joins_stars)))
+        levels.append(ScratchTable(stars, nodes=F.count_if("chosen"), edges_left=F.count_if(joins_stars)))
         edges = levels[-1].rows.where(joins_stars).select("root", "component")
 
-    above = levels.pop()
-    for level in reversed(levels):
-        merged = _membership(above).toDF("component", "merged")
-        members = look_up(level.rows.where("chosen"), merged, "component", spread_by="node")
-        renamed = ScratchTable(members.select("node", "chosen", F.coalesce("merged", "component").alias("component")))
-        above.drop()
-        level.drop()
-        above = renamed
-    return _membership(above)
+    members, n_members = _membership(levels[-1]), levels[-1].totals["nodes"]
+    for level in reversed(levels[:-1]):
+        merged = members.toDF("component", "merged")
+        if n_members <= max_broadcast_roots:
+            renamed = _membership(level).join(F.broadcast(merged), "component", "left")
+        else:
+            renamed = look_up(_membership(level), materialize(merged), "component", spread_by="node")
+        members = renamed.select("node", F.coalesce("merged", "component").alias("component"))
+        n_members = level.totals["nodes"]
+    return members
 
 
 def _membership(level: ScratchTable) -> DataFrame:

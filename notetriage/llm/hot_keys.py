@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SALTS_PER_PARTITION = 4
@@ -31,9 +31,9 @@ def with_group_totals(
     """
     salted = _salted(rows, spread_by)
     parts = salted.groupBy(by, "salt").agg(*(add(value).alias(name) for name, (add, value) in totals.items()))
-    group = Window.partitionBy(by)
-    whole = parts.withColumns({name: add(name).over(group) for name, (add, _) in totals.items()})
-    return salted.join(whole, [by, "salt"])
+    combined = (add(name).alias(name) for name, (add, _) in totals.items())
+    whole = parts.groupBy(by).agg(F.collect_list("salt").alias("salt"), *combined)
+    return salted.join(whole.withColumn("salt", F.explode("salt")), [by, "salt"])
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: str, spread_by: str) -> DataFrame:

@@ -43,20 +43,20 @@ def find_near_copies(
     columns are ignored, and an empty table gives an empty result.
     """
     prints = materialize(fingerprints(docs, shingle_words))
-    seniority = F.struct(F.col("key.doc_id").isNull().alias("unknown"), "key")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
-    components = connected_components(close_pairs(distinct.select("fingerprint"), max_distance))
-    linked = materialize(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
-    leaders = with_group_totals(linked, "component", spread_by="fingerprint", leader=(F.min, "first"))
-    groups = distinct.join(leaders.select("fingerprint", "leader"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("leader", "first")["key"].alias("leader")
+    pairs = close_pairs(materialize(prints.select("fingerprint").distinct()), max_distance)
+    components = connected_components(pairs).toDF("fingerprint", "component")
+    members = look_up(prints, components, "fingerprint", spread_by="key").select(
+        F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key").alias("member"),
+        "fingerprint",
+        F.coalesce("component", "fingerprint").alias("component"),
     )
-    return look_up(prints, groups, "fingerprint", spread_by="key").select(
-        "key.doc_id",
+    led = with_group_totals(materialize(members), "component", spread_by="member", leader=(F.min, "member"))
+    return led.select(
+        "member.key.doc_id",
         "fingerprint",
-        F.col("leader.doc_id").alias("component_id"),
-        (F.col("key") == F.col("leader")).alias("representative"),
-        "key",
+        F.col("leader.key.doc_id").alias("component_id"),
+        (F.col("member") == F.col("leader")).alias("representative"),
+        "member.key",
     )
 
 

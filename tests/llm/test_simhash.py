@@ -49,7 +49,8 @@ def test_components_of_a_path_a_hub_and_loose_edges_in_small_slices(frame):
     edges = [*((n, n + 1) for n in range(150)), *((-1, -n) for n in range(1, 150))]
     edges += [(dice.randrange(500, 700), dice.randrange(500, 700)) for _ in range(100)]
     dice.shuffle(edges)
-    found = connected_components(frame(edges, "a long, b long").coalesce(1), slice_edges=70).collect()
+    graph = frame(edges, "a long, b long").coalesce(1)
+    found = connected_components(graph, slice_edges=70, max_broadcast_roots=100).collect()
     groups = {node: frozenset(other for other, same in found if same == name) for node, name in found}
     assert len(found) == len(groups)
     assert groups == brute_force.components(edges)

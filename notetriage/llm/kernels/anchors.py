@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,8 @@ _USE = np.dtype([("start", "<i4"), ("piece", "<i4"), ("windows", "i1")])
 _MAX_WINDOWS = 64
 _CACHED_WINDOWS = 1 << 15
 _PIECES_AT_ONCE = 1 << 16
+# Pieces are the largest shuffle, and scraps of text gain little from its own compression.
+_RAW_DEFLATE = -zlib.MAX_WBITS
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -126,7 +130,8 @@ class RepeatSearch:
         windows, per_parcel = ragged.flat_items(parcels["windows"])
         windows = windows.astype(np.int64)
         first_docs, _ = ragged.flat_items(parcels["first_docs"])
-        content, _ = ragged.flat_bytes(parcels["content"])
+        inflated = (zlib.decompress(packed, _RAW_DEFLATE) for packed in parcels["content"].to_pylist())
+        content = np.frombuffer(b"".join(inflated), np.uint8)
         pieces = ragged.binary_column(content, ragged.offsets_of(windows + self.length - 1)).dictionary_encode()
         piece_of = pieces.indices.to_numpy()
         ages = np.full(len(pieces.dictionary), _LAST_ID)
@@ -172,17 +177,19 @@ class RepeatSearch:
         share of chance matches, which only cost work, is the same for any corpus.
         """
         words = ragged.words_at(block.data, self.length)
-        least = np.empty(len(block.data), np.uint64)
-        for first in range(0, len(least), _CACHED_WINDOWS):
-            end = min(first + _CACHED_WINDOWS, len(least))
-            least[first:end] = self._least_hashes(words[first : end + self.length], end - first)
-        heads = ragged.run_heads(least)
-        heads[block.offsets[block.offsets < len(least)]] = True
-        starts = np.flatnonzero(heads)
+        begins_document = np.zeros(len(block.data) + 1, bool)
+        begins_document[block.offsets] = True
+        runs = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        for first in range(0, len(block.data), _CACHED_WINDOWS):
+            end = min(first + _CACHED_WINDOWS, len(block.data))
+            least = self._least_hashes(words[first : end + self.length], end - first)
+            heads = np.flatnonzero(ragged.run_heads(least) | begins_document[first:end])
+            runs.append((first + heads, least[heads]))
+        starts, least = map(np.concatenate, zip(*runs))
         no_window_from = block.offsets[block.document_at(starts) + 1] - self.length + 1
-        windows = np.minimum(np.append(starts[1:], len(least)), no_window_from) - starts
-        starts, windows = starts[windows > 0], windows[windows > 0]
-        mixed = (least[starts] ^ least[starts] >> np.uint64(29)) * ragged.GOLDEN
+        windows = np.minimum(np.diff(starts, append=len(block.data)), no_window_from - starts)
+        starts, windows, least = (values[windows > 0] for values in (starts, windows, least))
+        mixed = (least ^ least >> np.uint64(29)) * ragged.GOLDEN
         shards = (mixed >> np.uint64(32)).astype(np.int64) % self.shards
         return starts, windows, shards << 32 | mixed.astype(np.uint32)
 
@@ -225,7 +232,7 @@ class RepeatSearch:
             numbered + rows[:-1],
             ragged.list_column(uses["windows"][first_use[order]], rows),
             ragged.list_column(ages[first_use[order]], rows),
-            ragged.binary_column(data, offsets[rows]),
+            [zlib.compress(data[first:end], 1, _RAW_DEFLATE) for first, end in pairwise(offsets[rows])],
             pa.nulls(len(addressed)),
         ]
         return pa.table(columns, schema=PIECES)

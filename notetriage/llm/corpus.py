@@ -30,8 +30,8 @@ def document_key() -> Column:
     It is the same whenever a lost task runs again, and as a struct it joins to itself even where
     the id is null.
     """
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash")).alias("key")
+    # Only with exactly the type that it has when read from a table can a join and a window share a shuffle.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id long, text_hash long>").alias("key")
 
 
 def ascii_lower(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import defaultdict
 
 import pyarrow as pa
@@ -59,8 +60,12 @@ def test_on_awkward_rows_even_if_digests_collide(docs, rows, monkeypatch, digest
     assert bag(found) == bag(list(expected_groups(rows)))
 
 
-def test_one_whole_row_of_each_text_stays(docs, rows):
-    kept = bag(drop_exact_copies(docs))
+def test_one_whole_row_of_each_text_stays_and_moves_once(docs, rows, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = drop_exact_copies(docs)
+    result.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*row#", capsys.readouterr().out)) == 1
+    kept = bag(result)
     assert kept <= bag(rows)
     assert bag([row[:1] for row in kept.elements()]) == bag([row[:1] for row in expected_groups(rows) if row[3]])
     assert len({row[1] or "" for row in kept}) == kept.total()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -20,16 +21,12 @@ def connected_components(edges: DataFrame, slice_edges: int = 1 << 20, max_broad
     leaves a slice once however many edges it has, so no task gets all the edges of a hub. At the end,
     each graph passes its components down to the one before it.
     """
-    levels: list[ScratchTable] = []
     joins_stars = F.col("root") != F.col("component")
-    while not levels or levels[-1].totals["edges_left"]:
-        contract = partial(star_rows, slice_edges=slice_edges, seed=len(levels))
-        roots = Window.partitionBy("node").orderBy(F.xxhash64("root", F.lit(len(levels))), "root")
-        stars = edges.mapInArrow(contract, "node long, root long").withColumns(
-            {"component": F.first("root").over(roots), "chosen": F.row_number().over(roots) == 1}
-        )
-        levels.append(ScratchTable(stars, nodes=F.count_if("chosen"), edges_left=F.count_if(joins_stars)))
-        edges = levels[-1].rows.where(joins_stars).select("root", "component")
+    totals = {"nodes": F.count_if("chosen"), "edges_left": F.count_if(joins_stars)}
+    levels = [ScratchTable(_stars(edges, slice_edges, seed=0), **totals)]
+    while slices := math.ceil(levels[-1].totals["edges_left"] / slice_edges):
+        edges = levels[-1].rows.where(joins_stars).select("root", "component").coalesce(slices)
+        levels.append(ScratchTable(_stars(edges, slice_edges, seed=len(levels)).coalesce(slices), **totals))
 
     members, n_members = _membership(levels[-1]), levels[-1].totals["nodes"]
     for level in reversed(levels[:-1]):
@@ -43,5 +40,12 @@ def connected_components(edges: DataFrame, slice_edges: int = 1 << 20, max_broad
     return members
 
 
+def _stars(edges: DataFrame, slice_edges: int, seed: int) -> DataFrame:
+    """A row per node and slice, with its ``root`` there. One of its roots is ``chosen`` as its ``component``."""
+    stars = edges.mapInArrow(partial(star_rows, slice_edges=slice_edges, seed=seed), "node long, root long")
+    roots = Window.partitionBy("node").orderBy(F.xxhash64("root", F.lit(seed)), "root")
+    return stars.withColumns({"component": F.first("root").over(roots), "chosen": F.row_number().over(roots) == 1})
+
+
 def _membership(level: ScratchTable) -> DataFrame:
     return level.rows.where("chosen").select("node", "component")

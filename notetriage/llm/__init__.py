@@ -1,5 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
+Each module is one job. It begins with a report on a whole table, goes on with the operator and the
+steps that run inside its tasks, and ends with a command that writes the operator's real output.
+
 Nothing else in the package imports this one. Unless an operator says otherwise, it takes a frame
 with the columns ``doc_id`` (an integer) and ``text``, and follows these rules:
 
@@ -9,3 +12,10 @@ with the columns ``doc_id`` (an integer) and ``text``, and follows these rules:
 * Other columns play no part. Reports leave them out, and filters hand them back untouched.
 * An empty table gives an empty result with the usual columns.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The functions that run inside tasks travel with each job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

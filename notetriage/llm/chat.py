@@ -4,24 +4,30 @@ A legal conversation is an optional system message, then user and assistant in t
 assistant. A turn can be *merged* into the message before it or *relabelled*, and empty messages can
 be *inserted*. No text is ever dropped. Dynamic programming over the automaton of legal turns finds
 the cheapest such repair. Only the roles go to Python; the texts stay in the JVM.
+
+There, a *step* is a matrix of the costs of going from each state to each other. A conversation's steps
+are indexes into a stack of such matrices, and all conversations of a batch advance together.
 """
 
 from __future__ import annotations
 
+import argparse
 import json
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from notetriage.llm import ragged
 from notetriage.llm.corpus import whole_text
-from notetriage.llm.kernels.roles import chain_parts, cheapest_paths, through_costs
 from notetriage.operators.ordering import with_position
+from notetriage.session import SESSION_DEFAULTS
 from notetriage.sources.scratch import ScratchTable
 
 # A state is the role of the last message. State 0 is the start, and role 0 is an unknown role.
@@ -42,6 +48,13 @@ _TO_THE_END = -1
 _MAX_BROADCAST_CONVERSATIONS = 1_000_000
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as ChatML, with the repairs that its order of roles needed."""
+    conversations = spark.read.parquet(f"{data_dir}/conversations.parquet")
+    rendered = ChatFormatter().render(conversations)
+    return rendered.withColumn("roles", F.array_join("roles", ","))
+
+
 @dataclass(frozen=True)
 class RepairCosts:
     merge: float = 1.0
@@ -220,3 +233,65 @@ def _shortest_path(state: int, target: int) -> tuple[int, ...]:
 
 def _gather(turns: DataFrame) -> DataFrame:
     return turns.groupBy("conversation", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+
+
+def through_costs(matrices: np.ndarray, sequences: pa.Array) -> pa.Array:
+    """For each sequence, the matrix of one step that stands for all of its steps, as a flat list."""
+    steps, lengths = ragged.flat_items(sequences)
+    states = matrices.shape[1]
+    costs = np.tile(np.where(np.eye(states, dtype=bool), 0.0, np.inf), (len(lengths), 1, 1))
+    for rows, places in _in_step(lengths):
+        costs[rows] = (costs[rows, :, :, None] + matrices[steps[places], None]).min(axis=2)
+    return ragged.list_column(costs.ravel(), np.arange(len(lengths) + 1) * states * states)
+
+
+def cheapest_paths(matrices: np.ndarray, sequences: pa.Array, entries: np.ndarray, exits: np.ndarray) -> pa.Array:
+    """The state after each step, from the state in ``entries``; ``exits`` is the cost of ending in each.
+
+    Among equally cheap paths, lower states win from the end backwards.
+    """
+    steps, lengths = ragged.flat_items(sequences)
+    states = matrices.shape[1]
+    costs = np.where(np.arange(states) == entries[:, None], 0.0, np.inf)
+    came_from = np.empty((len(steps), states), np.int8)
+    schedule = list(_in_step(lengths))
+    for rows, places in schedule:
+        options = costs[rows, :, None] + matrices[steps[places]]
+        came_from[places], costs[rows] = options.argmin(axis=1), options.min(axis=1)
+
+    path, state = np.empty(len(steps), np.int32), (costs + exits).argmin(axis=1)
+    for rows, places in reversed(schedule):
+        path[places] = state[rows]
+        state[rows] = came_from[places, state[rows]]
+    return ragged.list_column(path, ragged.offsets_of(lengths))
+
+
+def chain_parts(parts: pa.Array, entry: int, exits: np.ndarray) -> pa.Array:
+    """``cheapest_paths`` where each sequence lists its own matrices, as ``through_costs`` gives them."""
+    lengths = parts.value_lengths().to_numpy()
+    matrices = np.asarray(parts.flatten().flatten()).reshape(-1, len(exits), len(exits))
+    sequences = ragged.list_column(np.arange(len(matrices)), ragged.offsets_of(lengths))
+    return cheapest_paths(matrices, sequences, np.full(len(lengths), entry), exits)
+
+
+def _in_step(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the first step, the second and so on: the sequences that have one, and where it is held."""
+    rows, firsts = np.arange(len(lengths)), ragged.offsets_of(lengths)
+    for step in range(lengths.max(initial=0)):
+        rows = rows[lengths[rows] > step]
+        yield rows, firsts[rows] + step
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Repair the roles of conversations and render them as ChatML.")
+    parser.add_argument("conversations", help="Parquet table with conv_id, turn, role and text")
+    parser.add_argument("output", help="new folder for the rendered conversations")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.builder.appName("chat").config(map=SESSION_DEFAULTS).getOrCreate()
+    turns = spark.read.parquet(args.conversations)
+    ChatFormatter().render(turns).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,23 +1,37 @@
-"""What the corpus operators share: a document's key, its words, and filtering by a report."""
+"""What the corpus operators share: a document's key, its words, and joins that survive hot keys.
+
+In those joins, each row gets a salt from a column that varies within its key. The small side is then
+made to hold exactly the (key, salt) pairs that occur, so a hot key is dealt over all tasks and a rare
+key is not replicated at all.
+"""
 
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from notetriage.sources.tables import read_table
-
 # Space, tab, line feed, vertical tab, form feed and carriage return separate these words.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # Every ASCII character but the letters and digits, as the inside of a character class.
 ASCII_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 ALPHANUMERIC_WORD = f"[^{ASCII_SEPARATORS}]+"
 
+_SALTS_PER_PARTITION = 4
+
 
-def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal a table over all cores if its rows lie in fewer splits. A large table is not shuffled.
+
+    A file of one row group has its rows in one split however many Spark cuts it into, so the splits
+    that hold rows are counted. That reads no column.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) >= cores or scan.select(F.spark_partition_id()).distinct().count() >= cores:
+        return scan
+    return scan.repartition(cores)
 
 
 def whole_text(name: str = "text") -> Column:
@@ -58,25 +72,39 @@ def shingles(words: Column, length: int) -> Column:
     return F.when(size >= length, runs).otherwise(short)
 
 
-def once_per_copy(report: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, numbered from 1 in ``copy``."""
-    return report.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-
-
-def keyed_rows(docs: DataFrame) -> DataFrame:
-    """``(key, row)``. Inside ``row`` the caller's column names cannot clash with an operator's."""
-    return docs.select(document_key(), F.struct("*").alias("row"))
-
-
-def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is not in ``rejected``."""
-    return keyed_rows(docs).join(rejected.select("key"), "key", "left_anti").select("row.*")
-
-
 def one_row_of_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each key in ``chosen``; the same one in every run."""
-    rows = keyed_rows(docs).join(chosen.select("key"), "key", "left_semi")
+    # Inside ``row``, the caller's column names cannot clash with those used here.
+    rows = docs.select(document_key(), F.struct("*").alias("row")).join(chosen.select("key"), "key", "left_semi")
     others = [name for name in docs.columns if name.lower() != "text"]
     tie_break = F.to_json(F.struct(*(F.col("row")[name] for name in others)))
     place = F.row_number().over(Window.partitionBy("key").orderBy(tie_break))
     return rows.withColumn("place", place).where(F.col("place") == 1).select("row.*")
+
+
+def salt_count(spark: SparkSession) -> int:
+    """Enough salts to deal one key about evenly over the partitions of a shuffle."""
+    return _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_group_totals(
+    rows: DataFrame, by: str, spread_by: str, **totals: tuple[Callable[[str], Column], str]
+) -> DataFrame:
+    """Add totals over each row's group, as a window by ``by`` would, but in many tasks.
+
+    A total is ``(function, column)``, where the function can also combine its own results, as
+    ``sum``, ``min`` and ``max`` can. ``by`` must not be null. ``rows`` is scanned twice. The result
+    is partitioned by ``by`` and the added column ``salt``.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salt_count(rows.sparkSession)))
+    parts = salted.groupBy(by, "salt").agg(*(add(value).alias(name) for name, (add, value) in totals.items()))
+    combined = (add(name).alias(name) for name, (add, _) in totals.items())
+    whole = parts.groupBy(by).agg(F.collect_list("salt").alias("salt"), *combined)
+    return salted.join(whole.withColumn("salt", F.explode("salt")), [by, "salt"])
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """A left join to a table that has at most one row per key. ``rows`` is scanned twice."""
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salt_count(rows.sparkSession)))
+    wanted = salted.select(on, "salt").distinct().join(table, on)
+    return salted.join(wanted, [on, "salt"], "left").drop("salt")

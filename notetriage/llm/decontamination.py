@@ -10,23 +10,24 @@ words, but not none, is one window.
 
 from __future__ import annotations
 
+import argparse
 import math
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notetriage.llm.corpus import (
     ALPHANUMERIC_WORD,
     ASCII_SEPARATORS,
     document_key,
-    keyed_rows,
     lower_words,
-    once_per_copy,
+    over_all_cores,
     shingles,
     whole_text,
-    without_documents,
 )
+from notetriage.session import SESSION_DEFAULTS
 from notetriage.sources.scratch import ScratchTable, materialize
 
 WINDOW_WORDS = 10
@@ -35,6 +36,51 @@ _ENTRY_OVERHEAD_BYTES = 64
 # Word positions count from 1, which leaves this one for the row that stands for the document itself.
 _WHOLE_DOCUMENT = 0
 
+_WORDS_SQL = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+# ``benchmark_overlap`` in DuckDB's SQL, which the tests compare it with.
+BENCHMARK_OVERLAP_SQL = f"""
+WITH items AS (SELECT item_id::VARCHAR AS item, {_WORDS_SQL} AS words, least(len(words), 10) AS n FROM benchmark),
+texts AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+windows AS (
+    SELECT item, n, unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS run
+    FROM items WHERE n > 0
+),
+numbered AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM texts),
+ahead AS (
+    SELECT doc_id, i, list(word) OVER (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM numbered
+),
+runs AS (
+    SELECT doc_id, i, array_to_string(words[1:n], ' ') AS run
+    FROM ahead JOIN (SELECT DISTINCT n FROM windows) ON n <= len(words)
+),
+hits AS (SELECT doc_id, item, unnest(range(i, i + n)) AS place FROM runs JOIN windows USING (run)),
+totals AS (
+    SELECT doc_id, count(DISTINCT place) AS places, list_sort(list(DISTINCT item)) AS found FROM hits GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_hit, coalesce(len(found), 0) AS n_items,
+       sha256(coalesce(array_to_string(found, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN totals USING (doc_id)
+"""
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document belong to passages of ``benchmark``, and of which items."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = find_contamination(over_all_cores(docs), benchmark)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
 
 def find_contamination(
     docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, max_broadcast_bytes: int = 128 << 20
@@ -67,7 +113,7 @@ def find_contamination(
         _distinct_in_order("hit").alias("hit"),
         _distinct_in_order("item_ids").alias("item_ids"),
     )
-    return once_per_copy(found).select(
+    return found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
         "key.doc_id",
         F.col("n_words").cast("long"),
         F.size("hit").cast("long").alias("n_hit"),
@@ -79,7 +125,9 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows, with all their columns, that hold no window of any test item."""
-    return without_documents(docs, find_contamination(docs, items, window_words).where(F.col("n_hit") > 0))
+    contaminated = find_contamination(docs, items, window_words).where(F.col("n_hit") > 0).select("key")
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    return rows.join(contaminated, "key", "left_anti").select("row.*")
 
 
 def cut_contaminated_spans(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -94,7 +142,7 @@ def cut_contaminated_spans(docs: DataFrame, items: DataFrame, window_words: int
     )
     clean = F.filter(pieces, lambda _, n: ~F.exists("spans", lambda span: n.between(span.first, span.last)))
     cut = F.when(F.col("spans").isNull(), text).otherwise(F.array_join(clean, ""))
-    rows = keyed_rows(docs).join(spans, "key", "left")
+    rows = docs.select(document_key(), F.struct("*").alias("row")).join(spans, "key", "left")
     return rows.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
 
 
@@ -145,3 +193,22 @@ def _runs(numbers: Column) -> Column:
     firsts = F.filter(numbers, lambda number, at: ~F.get(numbers, at - 1).eqNullSafe(number - 1))
     lasts = F.filter(numbers, lambda number, at: ~F.get(numbers, at + 1).eqNullSafe(number + 1))
     return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("first"), last.alias("last")))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Remove passages of test sets from a corpus.")
+    parser.add_argument("documents", help="Parquet table with doc_id and text")
+    parser.add_argument("items", help="Parquet table of test items, with item_id and text")
+    parser.add_argument("output", help="new folder for the clean documents")
+    parser.add_argument("--cut", action="store_true", help="cut the passages out instead of dropping documents")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.builder.appName("decontamination").config(map=SESSION_DEFAULTS).getOrCreate()
+    docs = over_all_cores(spark.read.parquet(args.documents))
+    items = spark.read.parquet(args.items)
+    clean = cut_contaminated_spans(docs, items) if args.cut else drop_contaminated(docs, items)
+    clean.write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

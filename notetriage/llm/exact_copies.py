@@ -8,21 +8,43 @@ their recipes are, so everything after that works on some 16 bytes per chunk.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType
 
-from notetriage.llm.corpus import document_key, once_per_copy, one_row_of_each, whole_text
-from notetriage.llm.hot_keys import with_group_totals
-from notetriage.llm.kernels.chunks import chunk_rows
+from notetriage.llm import ragged
+from notetriage.llm.corpus import document_key, one_row_of_each, over_all_cores, whole_text, with_group_totals
+from notetriage.session import SESSION_DEFAULTS
 from notetriage.sources.scratch import ScratchTable, materialize
 
 MEAN_CHUNK_BYTES = 2048
 
 _MAX_BROADCAST_BYTES = 32 << 20
 
+_CONTEXT = 16
+_LONGEST_IN_MEANS = 8
+
+# ``exact_copies`` in DuckDB's SQL, which the tests compare it with.
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, which of the documents with the same text stays."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    found = find_exact_copies(over_all_cores(docs))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
 
 def find_exact_copies(
     docs: DataFrame, mean_chunk_bytes: int = MEAN_CHUNK_BYTES, digest_bits: int = 64
@@ -39,15 +61,14 @@ def find_exact_copies(
     grouped = with_group_totals(
         recipes, "recipe", spread_by="key", keep_id=(F.max, "key.doc_id"), group_size=(F.sum, "copies")
     )
+    rows = grouped.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     kept = F.col("key.doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)
-    return once_per_copy(grouped).select(
-        "key.doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", "recipe", "key"
-    )
+    return rows.select("key.doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", "recipe", "key")
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns."""
-    return one_row_of_each(docs, find_exact_copies(docs).where("kept"))
+    return one_row_of_each(docs, find_exact_copies(docs).where(F.col("kept")))
 
 
 def chunk_recipes(
@@ -86,3 +107,55 @@ def _clashing_digests(chunks: DataFrame) -> DataFrame:
     clashes = ScratchTable(rivals.where(F.size("rivals") > 1), size=F.sum(size))
     small = (clashes.totals["size"] or 0) <= _MAX_BROADCAST_BYTES
     return F.broadcast(clashes.rows) if small else clashes.rows
+
+
+def chunk_rows(batches: Iterable[pa.RecordBatch], mean_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Replace ``text`` by ``position`` and ``chunk``, one row per chunk. An empty text is one chunk."""
+    for batch in ragged.in_portions(batches):
+        data, offsets = ragged.flat_bytes(batch["text"])
+        starts, counts = chunk_starts(data, offsets, mean_bytes)
+        rows = batch.drop_columns("text").take(np.repeat(np.arange(batch.num_rows), counts))
+        rows = rows.append_column("position", pa.array(ragged.ranges(0, counts), pa.int32()))
+        yield rows.append_column("chunk", ragged.binary_column(data, np.append(starts, len(data))))
+
+
+def chunk_starts(data: np.ndarray, offsets: np.ndarray, mean_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the chunks of all texts start in ``data``, and how many each text has."""
+    cuts = _marked_places(data, mean_bytes)
+    owners = np.searchsorted(offsets, cuts, side="right") - 1
+    cuts = cuts[cuts - offsets[owners] >= _CONTEXT]
+    marks = np.sort(np.concatenate([offsets[:-1], cuts]))
+    # In a text that repeats a short pattern, marks are either everywhere or nowhere.
+    apart = np.diff(marks, prepend=0) >= mean_bytes // _LONGEST_IN_MEANS
+    marks = marks[apart | np.isin(marks, offsets)]
+    longest = mean_bytes * _LONGEST_IN_MEANS
+    parts = np.maximum(-(-np.diff(marks, append=len(data)) // longest), 1)
+    starts = np.repeat(marks, parts) + ragged.ranges(0, parts) * longest
+    inner = np.searchsorted(starts, offsets[1:]) - np.searchsorted(starts, offsets[:-1], side="right")
+    return starts, np.maximum(inner, 0) + 1
+
+
+def _marked_places(data: np.ndarray, mean_bytes: int) -> np.ndarray:
+    """The places, one in ``mean_bytes``, where the hash of the preceding bytes is small."""
+    words = ragged.words_at(data)
+    found = [np.zeros(0, np.int64)]
+    for first in range(0, len(data) - _CONTEXT, ragged.PORTION_BYTES):
+        end = min(first + ragged.PORTION_BYTES, len(data) - _CONTEXT)
+        hashes = (words[first:end] * ragged.GOLDEN >> np.uint64(7) ^ words[first + 8 : end + 8]) * ragged.GOLDEN
+        found.append(np.flatnonzero(hashes <= np.uint64((2**64 - 1) // mean_bytes)) + first + _CONTEXT)
+    return np.concatenate(found)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Keep one document of each identical text.")
+    parser.add_argument("documents", help="Parquet table with doc_id and text")
+    parser.add_argument("output", help="new folder for the documents that stay")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.builder.appName("exact_copies").config(map=SESSION_DEFAULTS).getOrCreate()
+    docs = over_all_cores(spark.read.parquet(args.documents))
+    drop_exact_copies(docs).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -7,19 +7,20 @@ shingles that really occur there decides. Templates are broadcast, so only match
 
 from __future__ import annotations
 
+import argparse
 import math
 import random
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notetriage.errors import ConfigurationError
 from notetriage.functions.arrays import computed_once
-from notetriage.llm.corpus import ALPHANUMERIC_WORD, document_key, lower_words, shingles, whole_text
-from notetriage.llm.license_notices import NOTICES
+from notetriage.llm.corpus import ALPHANUMERIC_WORD, document_key, lower_words, over_all_cores, shingles, whole_text
+from notetriage.session import SESSION_DEFAULTS
 from notetriage.sources.scratch import ScratchTable, materialize
 
 # Hashes and multipliers have 31 bits, so that their products fit a long.
@@ -27,10 +28,111 @@ _HASH_BITS = 31
 _HASH_MASK = (1 << _HASH_BITS) - 1
 _MAX_BANDS = 1000
 
+# (licence, kind of notice, wording). Licences have their SPDX identifier where there is one. The
+# longer wordings are those that the licences themselves prescribe.
+NOTICES = (
+    ("AGPL-3.0", "line", "Licensed under the GNU Affero General Public License, version 3"),
+    ("Apache-2.0", "line", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "tag", "SPDX-License-Identifier: Apache-2.0"),
+    (
+        "Apache-2.0",
+        "header",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
+        except in compliance with the License. You may obtain a copy of the License at
+        http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
+        writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
+        WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+    ),
+    ("BSD-2-Clause", "tag", "SPDX-License-Identifier: BSD-2-Clause"),
+    (
+        "BSD-2-Clause",
+        "grant",
+        """Redistribution and use in source and binary forms, with or without modification, are
+        permitted provided that the following conditions are met: 1. Redistributions of source code
+        must retain the above copyright notice, this list of conditions and the following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of
+        conditions and the following disclaimer in the documentation and/or other materials provided
+        with the distribution. THIS SOFTWARE IS PROVIDED BY""",
+    ),
+    ("BSD-3-Clause", "tag", "SPDX-License-Identifier: BSD-3-Clause"),
+    (
+        "BSD-3-Clause",
+        "grant",
+        """Redistribution and use in source and binary forms, with or without modification, are
+        permitted provided that the following conditions are met: 1. Redistributions of source code
+        must retain the above copyright notice, this list of conditions and the following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of
+        conditions and the following disclaimer in the documentation and/or other materials provided
+        with the distribution. 3. Neither the name of""",
+    ),
+    ("CC-BY-4.0", "line", "Licensed under CC BY 4.0"),
+    ("CC-BY-4.0", "name", "Creative Commons Attribution 4.0 International"),
+    ("CC-BY-NC-4.0", "line", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "name", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    ("CC-BY-NC-SA-4.0", "line", "Licensed under CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-SA-4.0", "name", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"),
+    ("CC-BY-ND-4.0", "line", "Licensed under CC BY-ND 4.0"),
+    ("CC-BY-SA-4.0", "line", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "name", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("CC0-1.0", "name", "CC0 1.0 Universal"),
+    ("GPL-2.0", "line", "Licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "tag", "SPDX-License-Identifier: GPL-2.0"),
+    (
+        "GPL-2.0",
+        "header",
+        """is free software; you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation; either version 2 of the License,
+        or (at your option) any later version.""",
+    ),
+    ("GPL-3.0", "line", "Licensed under the GNU General Public License, version 3"),
+    ("GPL-3.0", "tag", "SPDX-License-Identifier: GPL-3.0"),
+    (
+        "GPL-3.0",
+        "header",
+        """is free software: you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation, either version 3 of the License,
+        or (at your option) any later version.""",
+    ),
+    (
+        "ISC",
+        "grant",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+        without fee is hereby granted, provided that the above copyright notice and this permission
+        notice appear in all copies.""",
+    ),
+    ("LGPL-3.0", "line", "Licensed under the GNU Lesser General Public License, version 3"),
+    ("MIT", "line", "under the MIT License"),
+    ("MIT", "tag", "SPDX-License-Identifier: MIT"),
+    (
+        "MIT",
+        "grant",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+        and associated documentation files (the "Software"), to deal in the Software without
+        restriction, including without limitation the rights to use, copy, modify, merge, publish,
+        distribute, sublicense, and/or sell copies of the Software""",
+    ),
+    ("MPL-2.0", "header", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("Unlicense", "grant", "This is free and unencumbered software released into the public domain"),
+    ("all-rights-reserved", "line", "All rights reserved"),
+)
+
+
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, joined by commas, and how well and where they match."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return LicenseScanner().scan(over_all_cores(docs)).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_max("notices.containment").alias("containment"),
+        F.array_min("notices.first_word").cast("long").alias("first_word"),
+    )
+
 
 def standard_templates(spark: SparkSession) -> DataFrame:
     """``(license, template, text)`` for the common licences."""
-    return spark.createDataFrame(pa.table(list(zip(*NOTICES)), names=["license", "template", "text"]))
+    notices = F.array(*(F.struct(*map(F.lit, notice)) for notice in NOTICES))
+    return spark.range(1, numPartitions=1).select(F.inline(notices).alias("license", "template", "text"))
 
 
 @dataclass(frozen=True)
@@ -155,7 +257,7 @@ class LicenseScanner:
         last_shingle = F.greatest(F.size(words) - self.shingle_words, F.lit(0))
         last_start = F.greatest(last_shingle - self.window + stride, F.lit(0))
         odd_numbers = random.Random(0).sample(range(1, _HASH_MASK, 2), self.bands + self.band_rows)
-        multipliers = F.expr(f"array({', '.join(f'{number}L' for number in odd_numbers[: self.bands])})")
+        multipliers = F.array(*(F.lit(number).cast("long") for number in odd_numbers[: self.bands]))
         hashes = [f"hash{place}" for place in range(self.window)]
 
         def shingle_hash(place: int) -> Column:
@@ -194,3 +296,20 @@ def _unbeaten(matches: Column) -> Column:
         return match.withField("containment", match.merit.containment).dropFields("merit")
 
     return F.sort_array(F.transform(F.filter(matches, lambda match: ~beaten(match)), notice))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Find the licence notices of every document.")
+    parser.add_argument("documents", help="Parquet table with doc_id and text")
+    parser.add_argument("output", help="new folder for each document's licences and notices")
+    parser.add_argument("--templates", help="Parquet table with license, template and text; default: common ones")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.builder.appName("licenses").config(map=SESSION_DEFAULTS).getOrCreate()
+    docs = over_all_cores(spark.read.parquet(args.documents))
+    templates = spark.read.parquet(args.templates) if args.templates else standard_templates(spark)
+    LicenseScanner().scan(docs, templates).drop("key").write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

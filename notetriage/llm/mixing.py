@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from notetriage.errors import ConfigurationError
-from notetriage.llm.corpus import SPACED_WORD, document_key, keyed_rows, whole_text
-from notetriage.llm.hot_keys import salt_count
+from notetriage.llm.corpus import SPACED_WORD, document_key, over_all_cores, salt_count, whole_text
 from notetriage.operators.ordering import with_position
+from notetriage.session import SESSION_DEFAULTS
 from notetriage.sources.scratch import materialize
 
 # Takes the table of sources, which may be of any size, and adds the column ``weight``.
 Weighting = Callable[[DataFrame], DataFrame]
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes from each document, and the target of its source."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    planned = SOURCE_MIX.plan(over_all_cores(docs))
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def repeating_weights(weights: Sequence[float]) -> Weighting:
     """Hand out ``weights`` in turn to the sources in order of code points, null last."""
 
@@ -64,7 +72,9 @@ class Mix:
         closer to its target, which it thus misses by at most half a document.
         """
         size = F.regexp_count(whole_text(), F.lit(SPACED_WORD)).cast("long")
-        sized = materialize(docs.select(document_key(), _origin("source"), size.alias("size")))
+        # As a struct, the null source joins to itself.
+        origin = F.struct(F.col("source").cast("string").alias("source"))
+        sized = materialize(docs.select(document_key(), origin.alias("origin"), size.alias("size")))
         # The random order is cut into ranges, so that no task sorts a whole source.
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "key"), 32)
         draws = sized.withColumns({"draw": draw, "range": F.shiftright(draw * salt_count(docs.sparkSession), 32)})
@@ -90,7 +100,7 @@ class Mix:
         others = [name for name in docs.columns if name.lower() != "text"]
         tie_break = F.to_json(F.struct(*(F.col("row")[name] for name in others)))
         # Rows that repeat an id and a text are paired off with their rows of the plan.
-        rows = keyed_rows(docs).withColumn(
+        rows = docs.select(document_key(), F.struct("*").alias("row")).withColumn(
             "copy", F.row_number().over(same_document.orderBy(F.col("row.source").cast("string"), tie_break))
         )
         counts = F.sort_array(F.collect_list(F.struct("source", "repetitions")))["repetitions"]
@@ -121,6 +131,24 @@ class Mix:
             level, clamped_before = max(level, totals.left / totals.open_weight), totals.clamped
 
 
-def _origin(source: str) -> Column:
-    """As a struct, the null source joins to itself."""
-    return F.struct(F.col(source).cast("string").alias("source")).alias("origin")
+SOURCE_MIX = Mix(repeating_weights([3, 1, 2]), budget=1.5, max_epochs=2, seed=42)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Repeat or leave out documents so that sources meet their weights.")
+    parser.add_argument("documents", help="Parquet table with doc_id, text and source")
+    parser.add_argument("output", help="new folder for the mix")
+    parser.add_argument("--weight", nargs=2, action="append", required=True, metavar=("SOURCE", "WEIGHT"))
+    parser.add_argument("--budget", type=float, default=1.0, help="size of the mix, as a multiple of the corpus")
+    parser.add_argument("--max-epochs", type=int, default=2, help="most repetitions of a document")
+    parser.add_argument("--seed", type=int, default=0)
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.builder.appName("mixing").config(map=SESSION_DEFAULTS).getOrCreate()
+    docs = over_all_cores(spark.read.parquet(args.documents))
+    weights = named_weights({source: float(weight) for source, weight in args.weight})
+    Mix(weights, args.budget, args.max_epochs, args.seed).sample(docs).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

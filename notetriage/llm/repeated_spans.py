@@ -17,17 +17,75 @@ Hashes only decide where a suffix is sorted, never whether it matches, so the re
 
 from __future__ import annotations
 
+import argparse
 import math
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from notetriage.errors import ConfigurationError
+from notetriage.llm import ragged
 from notetriage.llm.corpus import whole_text
-from notetriage.llm.kernels import anchors
+from notetriage.session import SESSION_DEFAULTS
+
+_INTS, _LONGS, _BYTES = pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int8())
+_ROUTE = [("shard", pa.int32()), ("block", pa.int32())]
+
+# Each row is all that one block and one shard have to tell each other, as parallel lists.
+ANCHOR_LOADS = pa.schema([*_ROUTE, ("anchors", _INTS), ("loads", _INTS)])
+SHARED_ANCHORS = pa.schema([*_ROUTE, ("anchors", _INTS), ("crowded", pa.list_(pa.bool_()))])
+PIECES = pa.schema(
+    [
+        *_ROUTE,
+        ("first_piece", pa.int32()),
+        ("windows", _BYTES),
+        ("first_docs", _LONGS),
+        ("content", pa.binary()),
+        ("uses", pa.binary()),
+    ]
+)
+FINDINGS = pa.schema([("block", pa.int32()), ("pieces", _INTS), ("masks", _LONGS), ("uses", pa.binary())])
+_SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+RESULT = pa.schema(
+    [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", pa.list_(_SPAN)), ("kept", pa.binary())]
+)
+
+# One place where a piece stands in its block. Piece -1: an earlier document of the block has it too.
+_USE = np.dtype([("start", "<i4"), ("piece", "<i4"), ("windows", "i1")])
+# The windows of a piece are reported in the bits of one number.
+_MAX_WINDOWS = 64
+_CACHED_WINDOWS = 1 << 15
+_PIECES_AT_ONCE = 1 << 16
+# Pieces are the largest shuffle, and scraps of text gain little from its own compression.
+_RAW_DEFLATE = -zlib.MAX_WBITS
+_LAST_ID = np.iinfo(np.int64).max
+
+# Every number modulo 32 is the difference of two of these seven.
+PERIOD = 32
+COVER = (0, 1, 2, 3, 7, 11, 19)
+
+_WORD = 8
+_SAMPLES_PER_BUCKET = 64
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return remove_repeated_spans(docs).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def remove_repeated_spans(
@@ -54,24 +112,366 @@ def remove_repeated_spans(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     count = max(math.ceil(total_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    search = anchors.RepeatSearch(min_length, count, crowded_load, bucket_size)
+    search = RepeatSearch(min_length, count, crowded_load, bucket_size)
 
     # All three readers of the blocks share one shuffle of the text.
     block = F.pmod(F.xxhash64("doc_id", "text"), count).cast("int")
     blocks = texts.withColumn("block", block).groupBy("block")
-    listed = _per_group(blocks, search.list_anchors, anchors.ANCHOR_LOADS)
-    shared = _per_group(listed.groupBy("shard"), search.find_shared, anchors.SHARED_ANCHORS)
-    pieces = _per_block(blocks, shared, search.cut_pieces, anchors.PIECES)
-    findings = _per_group(pieces.groupBy("shard"), search.find_repeats, anchors.FINDINGS)
-    return _per_block(blocks, findings, search.cut_repeats, anchors.RESULT)
+    listed = blocks.applyInArrow(lambda rows: search.list_anchors(rows), from_arrow_schema(ANCHOR_LOADS))
+    shared = listed.groupBy("shard").applyInArrow(
+        lambda rows: search.find_shared(rows), from_arrow_schema(SHARED_ANCHORS)
+    )
+    pieces = blocks.cogroup(shared.groupBy("block")).applyInArrow(
+        lambda rows, answers: search.cut_pieces(rows, answers), from_arrow_schema(PIECES)
+    )
+    findings = pieces.groupBy("shard").applyInArrow(
+        lambda rows: search.find_repeats(rows), from_arrow_schema(FINDINGS)
+    )
+    return blocks.cogroup(findings.groupBy("block")).applyInArrow(
+        lambda rows, answers: search.cut_repeats(rows, answers), from_arrow_schema(RESULT)
+    )
 
 
-def _per_group(groups: GroupedData, step: Callable[[pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
-    return groups.applyInArrow(lambda rows: step(rows), from_arrow_schema(schema))
+class _Block:
+    """The documents of one block, end to end, in an order that is the same in every pass."""
 
+    def __init__(self, docs: pa.Table):
+        docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.number = docs["block"][0].as_py()
+        self.doc_ids = docs["doc_id"]
+        self.ages = pc.fill_null(docs["doc_id"], _LAST_ID).to_numpy()
+        self.data, self.offsets = ragged.flat_bytes(docs["text"])
 
-def _per_block(
-    blocks: GroupedData, replies: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: pa.Schema
-) -> DataFrame:
-    paired = blocks.cogroup(replies.groupBy("block"))
-    return paired.applyInArrow(lambda docs, answers: step(docs, answers), from_arrow_schema(schema))
+    def document_at(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.offsets, positions, side="right") - 1
+
+
+@dataclass(frozen=True)
+class RepeatSearch:
+    """The steps that run inside the tasks, each on one block or one shard."""
+
+    length: int
+    shards: int
+    crowded_load: int
+    bucket_size: int
+
+    def list_anchors(self, docs: pa.Table) -> pa.Table:
+        """Block: each distinct anchor, with the number of its windows if several documents have it."""
+        block = _Block(docs)
+        starts, windows, anchors = self._anchored_runs(block)
+        order, distinct, offsets = ragged.grouping(anchors)
+        owners = block.document_at(starts)[order]
+        several = owners[offsets[:-1]] != owners[offsets[1:] - 1]
+        loads = np.diff(ragged.offsets_of(windows[order])[offsets]) * several
+        _, shards, rows = ragged.grouping(distinct >> 32)
+        lists = [ragged.list_column(items.astype(np.int32), rows) for items in (distinct, loads)]
+        return pa.table([shards, np.full(len(shards), block.number), *lists], schema=ANCHOR_LOADS)
+
+    def find_shared(self, listed: pa.Table) -> pa.Table:
+        """Shard: tell each block which of its anchors occur in more than one document."""
+        anchors, lengths = ragged.flat_items(listed["anchors"])
+        loads, _ = ragged.flat_items(listed["loads"])
+        _, anchor_of, blocks_with = np.unique(anchors, return_inverse=True, return_counts=True)
+        shared = (loads > 0) | (blocks_with[anchor_of] > 1)
+        crowded = np.bincount(anchor_of, np.maximum(loads, self.length))[anchor_of] > self.crowded_load
+        rows = ragged.offsets_of(shared)[ragged.offsets_of(lengths)]
+        lists = [ragged.list_column(items[shared], rows) for items in (anchors, crowded)]
+        return pa.table([listed["shard"], listed["block"], *lists], schema=SHARED_ANCHORS).filter(
+            np.diff(rows) > 0
+        )
+
+    def cut_pieces(self, docs: pa.Table, shared: pa.Table) -> pa.Table:
+        """Block: the distinct pieces around its shared anchors, and a note to itself of where they stand."""
+        if not shared.num_rows:
+            return PIECES.empty_table()
+        block = _Block(docs)
+        starts, windows, anchors = self._anchored_runs(block)
+        low_bits, lengths = ragged.flat_items(shared["anchors"])
+        wanted = np.repeat(shared["shard"].to_numpy().astype(np.int64), lengths) << 32 | low_bits.view(np.uint32)
+        found = pc.index_in(pa.array(anchors), pa.array(wanted)).fill_null(-1).to_numpy()
+        starts, windows, anchors = (values[found >= 0] for values in (starts, windows, anchors))
+        crowded = ragged.flat_items(shared["crowded"])[0][found[found >= 0]]
+
+        most = np.where(crowded, 1, _MAX_WINDOWS)
+        counts = -(-windows // most)
+        parcels, uses, numbered = [], [], 0
+        for part in ragged.portions(counts, _PIECES_AT_ONCE):
+            run = np.repeat(np.arange(part.start, part.stop), counts[part])
+            skipped = ragged.ranges(0, counts[part]) * most[run]
+            used = np.zeros(len(run), _USE)
+            used["start"], used["windows"] = starts[run] + skipped, np.minimum(windows[run] - skipped, most[run])
+            parcel = self._parcel(block, used, np.where(crowded[run], -1, anchors[run] >> 32), numbered)
+            numbered += len(pc.list_flatten(parcel["windows"]))
+            parcels.append(parcel)
+            uses.append(used.tobytes())
+        note = {"shard": block.number % self.shards, "block": block.number, "uses": b"".join(uses)}
+        return pa.concat_tables([*parcels, pa.Table.from_pylist([note], PIECES)])
+
+    def find_repeats(self, parcels: pa.Table) -> pa.Table:
+        """Shard: for each piece, the windows that some earlier document has too. Notes pass through."""
+        notes = parcels.filter(pc.is_valid(parcels["uses"]))
+        nothing = pa.nulls(notes.num_rows)
+        notes = pa.table([notes["block"], nothing, nothing, notes["uses"]], schema=FINDINGS)
+        parcels = parcels.filter(pc.is_null(parcels["uses"]))
+        if not parcels.num_rows:
+            return notes
+        windows, per_parcel = ragged.flat_items(parcels["windows"])
+        windows = windows.astype(np.int64)
+        first_docs, _ = ragged.flat_items(parcels["first_docs"])
+        inflated = (zlib.decompress(packed, _RAW_DEFLATE) for packed in parcels["content"].to_pylist())
+        content = np.frombuffer(b"".join(inflated), np.uint8)
+        pieces = ragged.binary_column(content, ragged.offsets_of(windows + self.length - 1)).dictionary_encode()
+        piece_of = pieces.indices.to_numpy()
+        ages = np.full(len(pieces.dictionary), _LAST_ID)
+        np.minimum.at(ages, piece_of, first_docs)
+        earliest, first_window = self._earliest_documents(pieces.dictionary, ages)
+
+        repeated = earliest[ragged.ranges(first_window[piece_of], windows)] < np.repeat(first_docs, windows)
+        masks = np.bitwise_or.reduceat(repeated << ragged.ranges(0, windows), ragged.offsets_of(windows)[:-1])
+        numbers = ragged.ranges(parcels["first_piece"].to_numpy(), per_parcel).astype(np.int32)
+        rows = ragged.offsets_of(masks != 0)[ragged.offsets_of(per_parcel)]
+        lists = [ragged.list_column(items[masks != 0], rows) for items in (numbers, masks)]
+        findings = pa.table([parcels["block"], *lists, pa.nulls(parcels.num_rows)], schema=FINDINGS)
+        return pa.concat_tables([notes, findings.filter(np.diff(rows) > 0)])
+
+    def cut_repeats(self, docs: pa.Table, findings: pa.Table) -> pa.Table:
+        """Block: turn the repeated windows into spans, and take those out of the texts."""
+        block = _Block(docs)
+        repeats = self._repeated_windows(findings)
+        owners = block.document_at(repeats)
+        opens = ragged.run_heads(owners)
+        opens[1:] |= np.diff(repeats) > self.length
+        closes = np.roll(opens, -1)
+        starts, ends, owners = repeats[opens], repeats[closes] + self.length, owners[opens]
+
+        edges = np.zeros(len(block.data) + 1, np.int8)
+        edges[starts] += 1
+        edges[ends] -= 1
+        kept = block.data[np.cumsum(edges[:-1], dtype=np.int8) == 0]
+        rows = np.searchsorted(owners, np.arange(len(block.offsets)))
+        bounds = [positions - block.offsets[owners] for positions in (starts, ends)]
+        columns = [
+            block.doc_ids,
+            np.diff(block.offsets),
+            ragged.list_column(pa.StructArray.from_arrays(bounds, fields=list(_SPAN)), rows),
+            ragged.binary_column(kept, block.offsets - ragged.offsets_of(ends - starts)[rows]),
+        ]
+        return pa.table(columns, schema=RESULT)
+
+    def _anchored_runs(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each run of windows with one anchor: its start, its number of windows, and the anchor.
+
+        An anchor is its shard times 2^32 plus 32 bits of hash. Shards have a bounded size, so the
+        share of chance matches, which only cost work, is the same for any corpus.
+        """
+        words = ragged.words_at(block.data, self.length)
+        begins_document = np.zeros(len(block.data) + 1, bool)
+        begins_document[block.offsets] = True
+        runs = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        for first in range(0, len(block.data), _CACHED_WINDOWS):
+            end = min(first + _CACHED_WINDOWS, len(block.data))
+            least = self._least_hashes(words[first : end + self.length], end - first)
+            heads = np.flatnonzero(ragged.run_heads(least) | begins_document[first:end])
+            runs.append((first + heads, least[heads]))
+        starts, least = map(np.concatenate, zip(*runs))
+        no_window_from = block.offsets[block.document_at(starts) + 1] - self.length + 1
+        windows = np.minimum(np.diff(starts, append=len(block.data)), no_window_from - starts)
+        starts, windows, least = (values[windows > 0] for values in (starts, windows, least))
+        mixed = (least ^ least >> np.uint64(29)) * ragged.GOLDEN
+        shards = (mixed >> np.uint64(32)).astype(np.int64) % self.shards
+        return starts, windows, shards << 32 | mixed.astype(np.uint32)
+
+    def _least_hashes(self, words: np.ndarray, count: int) -> np.ndarray:
+        """For ``count`` windows, the least hash of their substrings of two fifths of their length."""
+        gram = max(8, self.length * 2 // 5)
+        grams_per_window = self.length - gram + 1
+        hashes = np.zeros(count + grams_per_window - 1, np.uint64)
+        for offset in (*range(0, gram - 8, 8), gram - 8):
+            hashes ^= hashes >> np.uint64(32)
+            hashes += words[offset : offset + len(hashes)]
+            hashes *= ragged.GOLDEN
+        reach = 1
+        while reach < grams_per_window:
+            step = min(reach, grams_per_window - reach)
+            hashes = np.minimum(hashes[:-step], hashes[step:])
+            reach += step
+        return hashes
+
+    def _parcel(self, block: _Block, uses: np.ndarray, shards: np.ndarray, numbered: int) -> pa.Table:
+        """The distinct pieces among ``uses``, by shard. Their numbers are filled into ``uses``."""
+        sizes = uses["windows"].astype(np.int64) + self.length - 1
+        content = block.data[ragged.ranges(uses["start"], sizes)]
+        pieces = ragged.binary_column(content, ragged.offsets_of(sizes)).dictionary_encode()
+        piece_of = pieces.indices.to_numpy()
+        # Uses are in the order of their documents, so the first use of a piece is its earliest.
+        _, first_use = np.unique(piece_of, return_index=True)
+        ages = block.ages[block.document_at(uses["start"])]
+        shards = shards[first_use]
+        if (crowded := shards < 0).any():
+            shards[crowded] = self._shard_by_content(pieces.dictionary.filter(crowded))
+
+        order, addressed, rows = ragged.grouping(shards)
+        numbers = numbered + np.argsort(order)
+        uses["piece"] = np.where(ages > ages[first_use][piece_of], -1, numbers[piece_of])
+        data, offsets = ragged.flat_bytes(pieces.dictionary.take(order))
+        columns = [
+            addressed,
+            np.full(len(addressed), block.number),
+            numbered + rows[:-1],
+            ragged.list_column(uses["windows"][first_use[order]], rows),
+            ragged.list_column(ages[first_use[order]], rows),
+            [zlib.compress(data[first:end], 1, _RAW_DEFLATE) for first, end in pairwise(offsets[rows])],
+            pa.nulls(len(addressed)),
+        ]
+        return pa.table(columns, schema=PIECES)
+
+    def _shard_by_content(self, single_windows: pa.Array) -> np.ndarray:
+        hashes = np.zeros(len(single_windows), np.uint64)
+        for column in ragged.flat_bytes(single_windows)[0].reshape(-1, self.length).T:
+            hashes = (hashes + column) * ragged.GOLDEN
+        return (hashes >> np.uint64(32)).astype(np.int64) % self.shards
+
+    def _earliest_documents(self, pieces: pa.Array, ages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every window of every piece, the earliest document that holds the same bytes.
+
+        Equal windows are neighbours in the suffix array of the pieces.
+        """
+        text, offsets = ragged.flat_bytes(pieces)
+        windows = np.diff(offsets) - self.length + 1
+        starts, earliest = ragged.ranges(offsets[:-1], windows), np.repeat(ages, windows)
+        sorter = SuffixSorter(text)
+        for bucket in sorter.buckets(starts, self.bucket_size):
+            firsts = np.flatnonzero(~sorter.shares_prefix(starts[bucket], self.length))
+            least = np.minimum.reduceat(earliest[bucket], firsts)
+            earliest[bucket] = np.repeat(least, np.diff(firsts, append=len(bucket)))
+        return earliest, ragged.offsets_of(windows)
+
+    @staticmethod
+    def _repeated_windows(findings: pa.Table) -> np.ndarray:
+        """The ascending positions in a block of the windows to remove."""
+        uses = np.frombuffer(b"".join(findings["uses"].drop_null().to_pylist()), _USE)
+        masks = np.zeros(len(uses) + 1, np.int64)
+        masks[-1] = -1
+        masks[np.asarray(pc.list_flatten(findings["pieces"]))] = pc.list_flatten(findings["masks"])
+        uses = uses[masks[uses["piece"]] != 0]
+        places = ragged.ranges(0, uses["windows"])
+        repeated = np.repeat(masks[uses["piece"]], uses["windows"]) >> places & 1
+        return (np.repeat(uses["start"], uses["windows"]) + places)[repeated == 1]
+
+
+class _Sorting:
+    """Items in order so far, where ``heads`` marks the first of each run that is still tied."""
+
+    def __init__(self, items: np.ndarray):
+        self.items = items
+        self.heads = np.arange(len(items)) == 0
+
+    def tied(self) -> np.ndarray:
+        return np.flatnonzero(~(self.heads & np.append(self.heads[1:], True)))
+
+    def refine(self, tied: np.ndarray, keys: np.ndarray) -> None:
+        """Sort each tied run by ``keys``, and split it where they differ."""
+        by_key = np.argsort(keys)
+        run_and_place = np.cumsum(self.heads[tied])[by_key] << 32 | np.arange(len(tied))
+        order = by_key[np.sort(run_and_place) & 0xFFFFFFFF]
+        self.items[tied] = self.items[tied[order]]
+        keys = keys[order]
+        self.heads[tied[1:]] |= keys[1:] != keys[:-1]
+
+
+class SuffixSorter:
+    """Sorts chosen suffixes of a byte string blockwise (Kärkkäinen, "Fast BWT in small space", 2007).
+
+    Only the suffixes at cover positions are ranked in advance. Any two suffixes reach cover positions
+    together within ``PERIOD`` bytes, so once their first ``PERIOD`` bytes tie, one comparison of two
+    ranks orders them, however long their common prefix is. That lets each bucket of the suffix array be
+    sorted, used and dropped alone.
+    """
+
+    def __init__(self, text: np.ndarray):
+        self._words = ragged.words_at(text, 3 * PERIOD, ">")
+        covered = np.isin(np.arange(2 * PERIOD) % PERIOD, COVER)
+        ahead = np.lib.stride_tricks.sliding_window_view(covered, PERIOD)[:PERIOD]
+        self._shift_to_cover = (ahead[:, None] & ahead[None, :]).argmax(axis=2)
+        self._place_in_cover = np.cumsum(covered[:PERIOD]) - 1
+        self._ranks = self._rank_sample(len(text))
+
+    def buckets(self, starts: np.ndarray, bucket_size: int) -> Iterator[np.ndarray]:
+        """The suffix array of ``starts``, as indexes into it, in consecutive buckets of about that size.
+
+        Suffixes that agree in their first eight bytes share a bucket.
+        """
+        leads = self._word(starts)
+        stride = max(1, bucket_size // _SAMPLES_PER_BUCKET)
+        splitters = np.unique(np.sort(leads[::stride])[:: bucket_size // stride])
+        bucket_of = np.searchsorted(splitters[1:], leads, side="right")
+        for bucket in range(len(splitters)):
+            sorting = self._sort_by_prefix(np.flatnonzero(bucket_of == bucket), starts.__getitem__)
+            self._break_ties(sorting, starts)
+            yield sorting.items
+
+    def shares_prefix(self, suffixes: np.ndarray, length: int) -> np.ndarray:
+        """Whether each suffix begins with the same ``length`` bytes, 8 or more, as the one before it."""
+        alike = np.arange(1, len(suffixes))
+        for offset in (*range(0, length - _WORD, _WORD), length - _WORD):
+            alike = alike[self._words[suffixes[alike] + offset] == self._words[suffixes[alike - 1] + offset]]
+        shares = np.zeros(len(suffixes), bool)
+        shares[alike] = True
+        return shares
+
+    def _word(self, positions: np.ndarray) -> np.ndarray:
+        return self._words[positions].astype(np.uint64)
+
+    def _sort_by_prefix(self, items: np.ndarray, position: Callable[[np.ndarray], np.ndarray]) -> _Sorting:
+        sorting = _Sorting(items)
+        for offset in range(0, PERIOD, _WORD):
+            tied = sorting.tied()
+            sorting.refine(tied, self._word(position(sorting.items[tied]) + offset))
+        return sorting
+
+    def _rank_sample(self, length: int) -> np.ndarray:
+        """Rank the cover suffixes by their first period, then by twice as many periods each time."""
+        cover = np.array(COVER)
+        count = (length // PERIOD + 2) * len(cover)
+        sorting = self._sort_by_prefix(
+            np.arange(count), lambda slots: slots // len(cover) * PERIOD + cover[slots % len(cover)]
+        )
+        ranks = np.empty(count, np.int32)
+        changed, step = np.arange(count), len(cover)
+        while len(changed):
+            ranks[sorting.items[changed]] = np.maximum.accumulate(np.where(sorting.heads[changed], changed, 0))
+            changed = sorting.tied()
+            later = sorting.items[changed] + step
+            # Past the end, the shorter suffix comes first.
+            sorting.refine(changed, np.where(later < count, ranks[np.minimum(later, count - 1)], -later))
+            step *= 2
+        return ranks
+
+    def _rank(self, positions: np.ndarray) -> np.ndarray:
+        return self._ranks[positions // PERIOD * len(COVER) + self._place_in_cover[positions % PERIOD]]
+
+    def _break_ties(self, sorting: _Sorting, starts: np.ndarray) -> None:
+        """Quicksort all tied runs side by side, comparing each suffix with the middle one of its run."""
+        while len(tied := sorting.tied()):
+            suffixes = starts[sorting.items[tied]]
+            firsts = np.flatnonzero(sorting.heads[tied])
+            sizes = np.diff(firsts, append=len(tied))
+            pivots = np.repeat(suffixes[firsts + sizes // 2], sizes)
+            shift = self._shift_to_cover[suffixes % PERIOD, pivots % PERIOD]
+            sorting.refine(tied, np.sign(self._rank(suffixes + shift) - self._rank(pivots + shift)))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Cut out the passages that an earlier document holds too.")
+    parser.add_argument("documents", help="Parquet table with doc_id and text")
+    parser.add_argument("output", help="new folder for the removed spans and the bytes that stay")
+    parser.add_argument("--min-length", type=int, default=50, help="shortest passage, in bytes")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.builder.appName("repeated_spans").config(map=SESSION_DEFAULTS).getOrCreate()
+    docs = spark.read.parquet(args.documents)
+    remove_repeated_spans(docs, args.min_length).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -3,33 +3,50 @@
 Neighbours are found by multi-index hashing (Norouzi, Punjani and Fleet, 2012). Fingerprints within
 a few bits of each other are within even fewer bits in at least one segment. So each segment has a
 table of the distinct fingerprints, a small Hamming ball is looked up in it, and the whole distance
-of each match is checked.
+of each match is checked. The links are then contracted into connected components.
 """
 
 from __future__ import annotations
 
+import argparse
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import combinations
+from itertools import combinations, repeat
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from notetriage.errors import ConfigurationError
-from notetriage.llm.components import connected_components
-from notetriage.llm.corpus import document_key, one_row_of_each, whole_text
-from notetriage.llm.hot_keys import look_up, with_group_totals
-from notetriage.llm.kernels.bits import fingerprint_rows
+from notetriage.llm import ragged
+from notetriage.llm.corpus import document_key, look_up, one_row_of_each, over_all_cores, whole_text, with_group_totals
+from notetriage.session import SESSION_DEFAULTS
 from notetriage.sources.scratch import ScratchTable, materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 
 # Two tables of 32 bits keep buckets small up to tens of billions of fingerprints.
-_SEGMENTS = (range(0, 32), range(32, 64))
+_SEGMENT_BITS = 32
+_SEGMENT_MASKS = ((1 << _SEGMENT_BITS) - 1, -1 << _SEGMENT_BITS)
 _LARGEST_DISTANCE = 3
 _MAX_BROADCAST_BUCKETS = 1_000_000
 
+# With this seed, a shingle's hash is that of Spark's own ``xxhash64``.
+_SEED = 42
+_HASHES_AT_ONCE = 1 << 16
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id that close fingerprints lead to."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return find_near_copies(over_all_cores(docs)).select("doc_id", digits, "component_id")
+
 
 def find_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
@@ -64,7 +81,7 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row, with all its columns, of each group of ``find_near_copies``: that with the smallest id."""
-    return one_row_of_each(docs, find_near_copies(docs, shingle_words, max_distance).where("representative"))
+    return one_row_of_each(docs, find_near_copies(docs, shingle_words, max_distance).where(F.col("representative")))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -87,16 +104,16 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket:
     if not 0 <= max_distance <= _LARGEST_DISTANCE:
         raise ConfigurationError(f"The bit distance must lie between 0 and {_LARGEST_DISTANCE}")
     # If each segment were further apart than its radius, the whole would exceed the distance.
-    radii = [(max_distance - index) // len(_SEGMENTS) for index in range(len(_SEGMENTS))]
-    lookups = ", ".join(
-        f"struct({index} AS segment, {_long(bits)} AS mask, {_long(flipped)} AS flip)"
-        for index, (bits, radius) in enumerate(zip(_SEGMENTS, radii))
-        for flipped in _ball(bits, radius)
-    )
+    radii = [max_distance // 2, (max_distance - 1) // 2]
+    lookups = [
+        F.struct(F.lit(segment).alias("segment"), F.lit(mask).alias("mask"), F.lit(flip).cast("long").alias("flip"))
+        for segment, (mask, radius) in enumerate(zip(_SEGMENT_MASKS, radii))
+        for flip in (_ball(radius) << segment * _SEGMENT_BITS).tolist()
+    ]
     own = F.col("fingerprint")
     near = own.bitwiseXOR(F.col("flip"))
     probes = (
-        prints.select(own, F.inline(F.expr(f"array({lookups})")))
+        prints.select(own, F.inline(F.array(*lookups)))
         .withColumn("bucket", near.bitwiseAND(F.col("mask")))
         .where(F.col("bucket") <= own.bitwiseAND(F.col("mask")))
     )
@@ -106,15 +123,21 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket:
     table = probes.where(is_own_bucket).select(
         "segment", F.when(F.col("crowded"), own).otherwise(F.col("bucket")).alias("slot"), own.alias("neighbour")
     )
-    further = F.when(F.col("crowded"), _rest_of_ball(max_distance)).otherwise(F.expr("array(0L)"))
-    slots = probes.withColumn("further", F.explode(further)).select(
+    # A probe has flipped one bit of its own segment at most; the rest of the distance is for the other.
+    rest_of_ball = (
+        F.when(F.col("crowded").isNull(), F.lit(_ball(0)))
+        .when(is_own_bucket, F.lit(_ball(max_distance)))
+        .otherwise(F.lit(_ball(max_distance - 1)))
+    )
+    further = F.when(F.col("segment") == 0, F.shiftleft("further", _SEGMENT_BITS)).otherwise(F.col("further"))
+    slots = probes.withColumn("further", F.explode(rest_of_ball)).select(
         "segment",
-        F.when(F.col("crowded"), near.bitwiseXOR(F.col("further"))).otherwise(F.col("bucket")).alias("slot"),
+        F.when(F.col("crowded"), near.bitwiseXOR(further)).otherwise(F.col("bucket")).alias("slot"),
         is_own_bucket.alias("mutual"),
         own,
     )
     difference = own.bitwiseXOR(F.col("neighbour"))
-    in_first_table = F.bit_count(difference.bitwiseAND(F.expr(_long(_SEGMENTS[0])))) <= radii[0]
+    in_first_table = F.bit_count(difference.bitwiseAND(_SEGMENT_MASKS[0])) <= radii[0]
     found_once = (~F.col("mutual") | (F.col("neighbour") < own)) & ((F.col("segment") == 0) | ~in_first_table)
     matches = slots.join(table, ["segment", "slot"])
     return matches.where(found_once & (F.bit_count(difference) <= max_distance)).select(own, "neighbour")
@@ -122,29 +145,122 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket:
 
 def _crowded(entries: DataFrame, max_bucket: int) -> DataFrame:
     sizes = entries.groupBy("segment", "bucket").agg((F.count("*") > max_bucket).alias("crowded"))
-    crowded = ScratchTable(sizes.where("crowded"), buckets=F.count("*"))
+    crowded = ScratchTable(sizes.where(F.col("crowded")), buckets=F.count("*"))
     return F.broadcast(crowded.rows) if crowded.totals["buckets"] <= _MAX_BROADCAST_BUCKETS else crowded.rows
 
 
-def _rest_of_ball(max_distance: int) -> Column:
-    """The flips outside a probe's segment that its own flip leaves room for."""
+def _ball(radius: int) -> np.ndarray:
+    """Every value of one segment that has at most ``radius`` bits set."""
+    choices = (bits for count in range(radius + 1) for bits in combinations(range(_SEGMENT_BITS), count))
+    return np.array([sum(1 << bit for bit in bits) for bits in choices], np.int64)
 
-    def flips(segment: range, spent: int) -> str:
-        outside = [bit for bit in range(64) if bit not in segment]
-        return f"array({', '.join(map(_long, _ball(outside, max_distance - spent)))})"
 
-    choices = " ".join(
-        f"WHEN segment = {index} AND bit_count(flip) = {spent} THEN {flips(segment, spent)}"
-        for index, segment in enumerate(_SEGMENTS)
-        for spent in range(max_distance // len(_SEGMENTS) + 1)
-    )
-    return F.expr(f"CASE {choices} END")
+def fingerprint_rows(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    """Replace the binary column ``text`` by ``fingerprint``."""
+    for batch in ragged.in_portions(batches):
+        hashes = [_shingle_hashes(text, shingle_words) for text in batch["text"].to_pylist()]
+        lengths = np.array(list(map(len, hashes)))
+        parts = ragged.portions(lengths, _HASHES_AT_ONCE)
+        fingerprints = np.concatenate([_majorities(np.concatenate(hashes[part]), lengths[part]) for part in parts])
+        yield batch.drop_columns("text").append_column("fingerprint", pa.array(fingerprints))
+
+
+def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    # On bytes, both methods know only ASCII: the letters A to Z, and the six kinds of white space.
+    words = text.lower().split()
+    shingles = zip(*(words[step:] for step in range(min(shingle_words, len(words)))))
+    return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), np.uint64)
+
+
+def _majorities(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each of the consecutive lists, the bits that are set in over half its hashes."""
+    majorities, filled = np.zeros(len(lengths), np.int64), np.flatnonzero(lengths)
+    firsts, signed = ragged.offsets_of(lengths)[filled], hashes.view(np.int64)
+    for bit in range(64):
+        ones = np.add.reduceat(signed >> bit & 1, firsts)
+        majorities[filled] |= (2 * ones > lengths[filled]).astype(np.int64) << bit
+    return majorities
+
+
+def connected_components(edges: DataFrame, slice_edges: int = 1 << 20, max_broadcast_roots: int = 100_000) -> DataFrame:
+    """``(node, component)`` for the nodes of an undirected graph given as two columns of longs.
+
+    A component is named by one of its nodes. In each pass, every slice of the edges is contracted
+    into stars, and only the roots of stars that share a node make up the next, smaller graph. A node
+    leaves a slice once however many edges it has, so no task gets all the edges of a hub. At the end,
+    each graph passes its components down to the one before it.
+    """
+    joins_stars = F.col("root") != F.col("component")
+    totals = {"nodes": F.count_if("chosen"), "edges_left": F.count_if(joins_stars)}
+    levels = [ScratchTable(_stars(edges, slice_edges, seed=0), **totals)]
+    while slices := math.ceil(levels[-1].totals["edges_left"] / slice_edges):
+        edges = levels[-1].rows.where(joins_stars).select("root", "component").coalesce(slices)
+        levels.append(ScratchTable(_stars(edges, slice_edges, seed=len(levels)).coalesce(slices), **totals))
+
+    members, n_members = _membership(levels[-1]), levels[-1].totals["nodes"]
+    for level in reversed(levels[:-1]):
+        merged = members.toDF("component", "merged")
+        if n_members <= max_broadcast_roots:
+            renamed = _membership(level).join(F.broadcast(merged), "component", "left")
+        else:
+            renamed = look_up(_membership(level), materialize(merged), "component", spread_by="node")
+        members = renamed.select("node", F.coalesce("merged", "component").alias("component"))
+        n_members = level.totals["nodes"]
+    return members
+
+
+def _stars(edges: DataFrame, slice_edges: int, seed: int) -> DataFrame:
+    """A row per node and slice, with its ``root`` there. One of its roots is ``chosen`` as its ``component``."""
+    stars = edges.mapInArrow(partial(star_rows, slice_edges=slice_edges, seed=seed), "node long, root long")
+    roots = Window.partitionBy("node").orderBy(F.xxhash64("root", F.lit(seed)), "root")
+    return stars.withColumns({"component": F.first("root").over(roots), "chosen": F.row_number().over(roots) == 1})
+
+
+def _membership(level: ScratchTable) -> DataFrame:
+    return level.rows.where(F.col("chosen")).select("node", "component")
+
+
+def star_rows(batches: Iterable[pa.RecordBatch], slice_edges: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """For each slice of edges, ``(node, root)``: one node of its component within that slice."""
+    held, count = [], 0
+    for batch in batches:
+        for first in range(0, batch.num_rows, slice_edges):
+            held.append(np.stack([ends.to_numpy() for ends in batch.slice(first, slice_edges).columns]))
+            count += held[-1].shape[1]
+            if count >= slice_edges:
+                yield _contract(np.hstack(held), seed)
+                held, count = [], 0
+    if held:
+        yield _contract(np.hstack(held), seed)
+
+
+def _contract(edges: np.ndarray, seed: int) -> pa.RecordBatch:
+    # Roots are the least nodes in a shuffled order, so that no numbering makes a long path shrink slowly.
+    shuffled = (edges.view(np.uint64) + np.uint64(seed)) * ragged.GOLDEN
+    shuffled = (shuffled ^ shuffled >> np.uint64(32)) * ragged.GOLDEN
+    _, first_seen, (left, right) = np.unique(shuffled, return_index=True, return_inverse=True)
+    nodes = edges.ravel()[first_seen]
+    root = np.arange(len(nodes))
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return pa.record_batch({"node": nodes, "root": nodes[root]})
+
 
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Keep one document of each group of near copies.")
+    parser.add_argument("documents", help="Parquet table with doc_id and text")
+    parser.add_argument("output", help="new folder for the documents that stay")
+    parser.add_argument("--max-distance", type=int, default=MAX_DISTANCE, help="most differing bits of a link")
+    args = parser.parse_args(argv)
 
-def _ball(bits: range | list[int], radius: int) -> list[tuple[int, ...]]:
-    return [flipped for count in range(radius + 1) for flipped in combinations(bits, count)]
+    spark = SparkSession.builder.appName("simhash").config(map=SESSION_DEFAULTS).getOrCreate()
+    docs = over_all_cores(spark.read.parquet(args.documents))
+    drop_near_copies(docs, max_distance=args.max_distance).write.parquet(args.output)
 
 
-def _long(bits: range | tuple[int, ...]) -> str:
-    """The SQL literal of the signed 64-bit number with these bits set."""
-    return f"{sum(-(1 << bit) if bit == 63 else 1 << bit for bit in bits)}L"
+if __name__ == "__main__":
+    main()

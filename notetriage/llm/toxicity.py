@@ -5,27 +5,38 @@ and how correlated they are, and gives each document a probability of being toxi
 classifier is trained on those probabilities. It weighs each cue against the length of the text, so
 it also decides the cases that fall between the voters' thresholds.
 
+In the generative model the class is hidden. Given the class, each voter fires with a probability
+that may also depend on one other voter, so voters that repeat each other are not counted twice.
+Expectation-maximisation finds the probabilities, and the dependencies as a Chow-Liu forest on
+conditional mutual information. All that it needs from the corpus is how often each combination of
+votes occurs: one aggregation, with at most three rows per combination for any number of documents.
+
 Hand labels supply the corpus's own toxic vocabulary and fix the class of the documents that have
 one. A score depends on the text alone.
 """
 
 from __future__ import annotations
 
+import argparse
 import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from notetriage.llm.corpus import document_key, whole_text, without_documents
-from notetriage.llm.kernels.cues import find_evidence
-from notetriage.llm.label_model import LabelModel, fit_label_model
-from notetriage.llm.toxicity_voters import PATTERNS, learn_lexicons, voters
+from notetriage.errors import ConfigurationError
+from notetriage.llm import ragged
+from notetriage.llm.corpus import SPACED_WORD, document_key, over_all_cores, shingles, whole_text
+from notetriage.session import SESSION_DEFAULTS
 from notetriage.sources.scratch import ScratchTable, materialize
 
 THRESHOLD = 0.5
@@ -37,6 +48,86 @@ _WORDS_PER_LENGTH_MARK = 50
 _CONSTANT_MARKS = 4
 _BAGS_PER_TASK = 100_000
 
+# Everyday abuse in English, German, French and Spanish. A closing star stands for any ending.
+STOCK_LEXICONS = {
+    "insults": """
+        asshole bastard bitch clown coward cretin creep dimwit dumb dumbass fool freak halfwit idiot*
+        imbecile jerk liar loser losers lunatic moron* nitwit pathetic psycho stupid twit
+        arschloch depp dummkopf trottel versager vollidiot
+        abruti connard connasse crétin imbécile salaud
+        cabrón estúpido gilipollas imbécil pendejo
+    """.split(),
+    "contempt": """
+        degenerate despicable disgusting filth filthy garbage parasite parasites repulsive scum scumbag
+        subhuman trash vermin vile worthless
+        abschaum gesindel ungeziefer widerlich
+        ordure pourriture racaille vermine
+        asqueroso escoria
+    """.split(),
+    "profanity": """
+        bullshit crap cunt damn dickhead fuck* goddamn motherfucker piss shit shitty wanker
+        scheiße verdammt wichser
+        merde putain
+        joder mierda
+    """.split(),
+}
+
+# Forms of abuse that no single word gives away, in RE2 syntax.
+PATTERNS = {
+    "name_calling": r"(?i)\byou(?:'re| are)?(?: such| so| an?| absolute| complete)* (?:idiot|moron|loser|stupid|fool)",
+    "threat": r"(?i)\b(?:i|we)(?:'ll| will|(?:'m| am|'re| are) going to) (?:kill|hurt|beat|destroy|shoot) you",
+    "dismissal": r"(?i)\b(?:kill yourself|go to hell|drop dead|shut (?:the \w+ )?up|nobody (?:likes|wants) you)\b",
+    "masked_word": r"(?i)\b(?:f[*#@$%]{1,3}(?:c?k|ing)|sh[*#@$%!1]t|b[*#@$%!1]tch|a[*#@$%]{2}hole)",
+    "shouting": r"(?:\b[A-Z]{2,} ){3}[A-Z]{2,}!|[a-zA-Z]!{3}",
+}
+
+ALL_LEXICONS = "all_lexicons"
+
+_SKETCH_SIZE = 4
+_SKETCH_WORDS = 4
+# The standard deviations by which a cue's toxic share is discounted.
+_CAUTION = 2.0
+# How far from the usual toxic share towards 1 that discounted share must be, to be listed at all and
+# to be listed as sure.
+_LIKELY, _SURE = 0.25, 0.5
+
+# A stem is written with this mark after it, and stands for every word that begins with it.
+STEM_MARK = "*"
+STEM_LENGTHS = (3, 4, 5, 6, 7)
+
+# Abuse is repeated where a quotation is not, but one text that repeats a line must not make a cue.
+_MOST_USES_PER_EXAMPLE = 4
+_ASCII_SEPARATORS_AS_SPACES = np.array(
+    [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
+)
+_TYPOGRAPHIC_PUNCTUATION = "¡¿«»‘’‚“”„–—…"
+
+MAX_VOTERS = 18
+
+# What is assumed before any data, with the weight of one document: how often a voter fires on its
+# own class and on the other one, and the share of class 1.
+_PRIOR_RATES = (0.3, 0.01)
+_PRIOR_SHARE = 0.1
+# While the classes are still rough, any two voters look dependent, and a dependency that is accepted
+# then tends to stay. So the information per row that one must carry starts high and falls each pass.
+_FIRST_INFORMATION, _INFORMATION_DECAY = 0.2, 0.85
+_MAX_PASSES = 300
+_TOLERANCE = 1e-6
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen no label of the held-out ones."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    _, scores = fit_and_score(over_all_cores(docs), labels.where(~is_held_out()))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def is_held_out() -> Column:
+    """True for the fifth of the documents whose labels are kept back to measure a model."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
@@ -89,7 +180,9 @@ def fit_and_score(
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, that ``fit_and_score`` scores below ``threshold``."""
     _, scores = fit_and_score(docs, labels)
-    return without_documents(docs, scores.where(F.col("score") >= threshold))
+    rejected = scores.where(F.col("score") >= threshold).select("key")
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    return rows.join(rejected, "key", "left_anti").select("row.*")
 
 
 def _usable_labels(labels: DataFrame, docs: DataFrame) -> DataFrame:
@@ -149,3 +242,276 @@ def _fit_classifier(evidence: DataFrame, posterior: Column) -> LogisticRegressio
         classifier = LogisticRegressionModel.load(bags.folder / "_model")
     bags.drop()
     return classifier
+
+
+def voters() -> list[Voter]:
+    """The rules over a row's ``hits`` and ``n_words``. Long texts hold a few cues by chance."""
+
+    def hits(name: str) -> Column:
+        return F.col("hits")[name]
+
+    def dense(name: str, words_per_hit: int) -> Column:
+        return hits(name) > 1 + F.col("n_words") / words_per_hit
+
+    return [
+        *(Voter(name, 1, hits(name) > 0) for name in (*STOCK_LEXICONS, *PATTERNS)),
+        Voter("repeated_abuse", 1, sum(map(hits, STOCK_LEXICONS)) > 1),
+        Voter("sure_words", 1, dense("sure_words", 400)),
+        Voter("many_sure_words", 1, dense("sure_words", 150)),
+        Voter("likely_words", 1, dense("likely_words", 150)),
+        Voter("stems", 1, dense("stems", 150)),
+        Voter("many_cues", 1, dense(ALL_LEXICONS, 150)),
+        Voter("very_many_cues", 1, dense(ALL_LEXICONS, 75)),
+        Voter("few_cues", 0, ~dense(ALL_LEXICONS, 400)),
+        Voter("no_cue", 0, sum(map(hits, (ALL_LEXICONS, *PATTERNS))) == 0),
+    ]
+
+
+def learn_lexicons(examples: DataFrame, max_cues: int) -> dict[str, list[str]]:
+    """The stock lexicons, and the words and stems that mark the toxic ones of ``(key, text, toxic)``.
+
+    A cue is judged by the share of its uses that are in toxic examples: by the lower Wilson bound of
+    that share, for the number of examples that hold it.
+    """
+    per_batch = _one_per_family(examples).mapInArrow(
+        count_cues, "cue string, examples long, uses long, toxic_uses long"
+    )
+    counts = ScratchTable(
+        per_batch.groupBy("cue").agg(*(F.sum(name).alias(name) for name in per_batch.columns[1:])),
+        usual_share=F.try_divide(F.sum("toxic_uses"), F.sum("uses")),
+    )
+    share, n, z = F.col("toxic_uses") / F.col("uses"), F.col("examples"), _CAUTION
+    bound = (share * n + z * z / 2 - z * F.sqrt(share * (1 - share) * n + z * z / 4)) / (n + z * z)
+    usual = counts.totals["usual_share"] or 0.0
+    ranked = counts.rows.select("cue", F.try_divide(bound - usual, F.lit(1 - usual)).alias("strength"))
+    cues = ranked.where(F.col("strength") >= _LIKELY).orderBy(F.desc("strength"), "cue").limit(max_cues).collect()
+    counts.drop()
+
+    lexicons = {**STOCK_LEXICONS, "sure_words": [], "likely_words": [], "stems": []}
+    for cue, strength in cues:
+        kind = "stems" if cue.endswith(STEM_MARK) else "sure_words" if strength >= _SURE else "likely_words"
+        lexicons[kind].append(cue)
+    return {**lexicons, ALL_LEXICONS: sorted({cue for lexicon in lexicons.values() for cue in lexicon})}
+
+
+def _one_per_family(examples: DataFrame) -> DataFrame:
+    """``(text, toxic)`` without near copies, which would make every word of a much-copied text a cue.
+
+    An example stays if it is the first to have each of its few least shingle hashes.
+    """
+    words = examples.select("key", F.regexp_extract_all("text", F.lit(SPACED_WORD), 0).alias("words"))
+    hashes = F.transform(shingles(F.col("words"), _SKETCH_WORDS), lambda shingle: F.xxhash64(shingle))
+    sketches = words.select("key", F.explode(F.slice(F.sort_array(hashes), 1, _SKETCH_SIZE)).alias("hash"))
+    placed = sketches.withColumn("first", F.min("key").over(Window.partitionBy("hash")))
+    later = placed.where(F.col("key") != F.col("first"))
+    return examples.join(later, "key", "left_anti").select("text", "toxic")
+
+
+def count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From ``(text, toxic)``, partial counts for each word and stem: ``cue, examples, uses, toxic_uses``."""
+    for batch in ragged.in_portions(batches):
+        owners, word_of, words = _split(batch["text"])
+        toxic = batch["toxic"].to_numpy()
+        for form in (words, *_stems(words)):
+            cues = form.dictionary_encode(null_encoding="encode")
+            cue_of = cues.indices.to_numpy().astype(np.int64)[word_of]
+            pairs, uses = np.unique(cue_of << 32 | owners, return_counts=True)
+            uses = np.minimum(uses, _MOST_USES_PER_EXAMPLE)
+            weights = {"examples": None, "uses": uses, "toxic_uses": uses * toxic[pairs & 0xFFFFFFFF]}
+            counts = {
+                name: np.bincount(pairs >> 32, weight, len(cues.dictionary)).astype(np.int64)
+                for name, weight in weights.items()
+            }
+            yield pa.record_batch({"cue": cues.dictionary, **counts}).filter(counts["uses"] > 0).drop_null()
+
+
+def find_evidence(
+    batches: Iterable[pa.RecordBatch], lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str]
+) -> Iterator[pa.RecordBatch]:
+    """Replace ``text`` by ``n_words``, ``cues`` and ``hits``, the matches of each lexicon and pattern.
+
+    ``cues`` are the words that any lexicon matched, with repeats.
+    """
+    entries = {name: pa.array(lexicon, pa.string()) for name, lexicon in lexicons.items()}
+    has_stems = {name: any(entry.endswith(STEM_MARK) for entry in lexicon) for name, lexicon in lexicons.items()}
+    for batch in ragged.in_portions(batches):
+        owners, word_of, words = _split(batch["text"])
+        stems = _stems(words)
+        matched = {
+            name: np.any([pc.is_in(form, listed) for form in ([words, *stems] if has_stems[name] else [words])], 0)
+            for name, listed in entries.items()
+        }
+        cues = np.flatnonzero(np.any(list(matched.values()), axis=0)[word_of])
+        hits = {
+            name: np.bincount(owners[cues[found[word_of[cues]]]], minlength=batch.num_rows)
+            for name, found in matched.items()
+        }
+        for name, pattern in patterns.items():
+            hits[name] = pc.count_substring_regex(batch["text"], pattern).cast(pa.int64())
+        rows = np.searchsorted(owners[cues], np.arange(batch.num_rows + 1))
+        yield (
+            batch.drop_columns("text")
+            .append_column("n_words", pa.array(np.bincount(owners, minlength=batch.num_rows)))
+            .append_column("cues", ragged.list_column(words.take(word_of[cues]), rows))
+            .append_column("hits", pa.StructArray.from_arrays(list(hits.values()), list(hits)))
+        )
+
+
+def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For each word of the texts, its row and its index in the list of lower-case words; and that list."""
+    data, offsets = ragged.flat_bytes(pc.utf8_lower(texts))
+    spaced = ragged.binary_column(_ASCII_SEPARATORS_AS_SPACES[data], offsets).view(pa.string())
+    lists = pc.utf8_split_whitespace(spaced)
+    encoded = lists.flatten().dictionary_encode()
+    words = pc.utf8_trim(encoded.dictionary, _TYPOGRAPHIC_PUNCTUATION)
+    word_of = encoded.indices.to_numpy()
+    real = (pc.binary_length(words).to_numpy() > 0)[word_of]
+    return pc.list_parent_indices(lists).to_numpy()[real], word_of[real], words
+
+
+def _stems(words: pa.Array) -> list[pa.Array]:
+    """The words' stems of each length; null for a word that is too short."""
+    lengths = pc.utf8_length(words)
+    marked = (pc.utf8_replace_slice(words, length, 1 << 30, STEM_MARK) for length in STEM_LENGTHS)
+    return [pc.if_else(pc.greater_equal(lengths, length), stem, None) for length, stem in zip(STEM_LENGTHS, marked)]
+
+
+@dataclass(frozen=True, eq=False)
+class Voter:
+    """Votes for ``label`` where ``fires`` holds, and abstains elsewhere."""
+
+    name: str
+    label: int
+    fires: Column
+
+
+@dataclass(frozen=True, eq=False)
+class LabelModel:
+    voters: Sequence[Voter]
+    # The share of class 1.
+    share: float
+    # The voter on which each depends, or -1.
+    parents: np.ndarray
+    # The probability of firing, by voter, class and whether its parent fires.
+    rates: np.ndarray
+    # For each voter that ever fires, the share of its votes that are right.
+    accuracies: dict[str, float]
+    # For each dependent pair, how their votes correlate within a class.
+    correlations: dict[tuple[str, str], float]
+
+    def posterior(self) -> Column:
+        """The probability of class 1, given a row's votes."""
+        fired = [voter.fires.cast("int") for voter in self.voters]
+        log_odds = F.lit(float(np.log(self.share / (1 - self.share))))
+        for own, parent, ratios in zip(fired, self.parents, _log_ratios(self.rates)):
+            log_odds += F.lit(ratios.ravel().tolist())[own + 2 * fired[parent] if parent >= 0 else own]
+        return 1 / (1 + F.exp(-log_odds))
+
+
+def fit_label_model(rows: DataFrame, voters: Sequence[Voter], known: Column) -> LabelModel:
+    """Fit to the votes on all rows. ``known`` is a row's class where that is given, and else null."""
+    if len(voters) > MAX_VOTERS:
+        raise ConfigurationError(f"A label model takes at most {MAX_VOTERS} voters")
+    ballot = sum(F.shiftleft(voter.fires.cast("int"), place) for place, voter in enumerate(voters))
+    tally = rows.groupBy(ballot.alias("ballot"), F.coalesce(known, F.lit(-1)).alias("known")).count()
+    in_order = tally.toArrow().sort_by([("ballot", "ascending"), ("known", "ascending")])
+    ballots, given, counts = (column.to_numpy() for column in in_order.columns)
+    votes = ballots[:, None] >> np.arange(len(voters)) & 1
+    labels = np.array([voter.label for voter in voters])
+
+    majority = (votes @ labels + _PRIOR_SHARE) / (votes.sum(axis=1) + 1)
+    belief = np.where(given < 0, majority, given)
+    bayesian_criterion = np.log(counts.sum() + 2)
+    for passes in range(_MAX_PASSES):
+        least_gain = max(counts.sum() * _FIRST_INFORMATION * _INFORMATION_DECAY**passes, bayesian_criterion)
+        weights = np.stack([1 - belief, belief]) * counts
+        together = _joint_counts(votes, weights)
+        share = (weights[1].sum() + _PRIOR_SHARE) / (counts.sum() + 1)
+        parents = _dependency_forest(together, least_gain)
+        rates = _firing_rates(together, parents, labels)
+        ratios = _log_ratios(rates)[np.arange(len(voters)), votes[:, parents] * (parents >= 0), votes]
+        posterior = 1 / (1 + (1 - share) / share * np.exp(-ratios.sum(axis=1)))
+        before, belief = belief, np.where(given < 0, posterior, given)
+        if least_gain == bayesian_criterion and np.abs(belief - before).max(initial=0) < _TOLERANCE:
+            break
+
+    fired = weights @ votes
+    accuracies = {
+        voter.name: float(fired[voter.label, place] / fired[:, place].sum())
+        for place, voter in enumerate(voters)
+        if votes[:, place].any()
+    }
+    correlations = {
+        (voters[parent].name, voters[child].name): _correlation(together[:, parent, child])
+        for child, parent in enumerate(parents)
+        if parent >= 0
+    }
+    return LabelModel(voters, float(share), parents, rates, accuracies, correlations)
+
+
+def _joint_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Expected numbers of rows, indexed by class, two voters, and whether each of the two fires."""
+    states = np.hstack([1 - votes, votes]).astype(float)
+    counts = np.stack([(states.T * of_class) @ states for of_class in weights])
+    voters = votes.shape[1]
+    return counts.reshape(2, 2, voters, 2, voters).transpose(0, 2, 4, 1, 3)
+
+
+def _dependency_forest(together: np.ndarray, least_gain: float) -> np.ndarray:
+    """Each voter's parent in the best forest of dependencies that each add that much log-likelihood."""
+    apart = together.sum(axis=4, keepdims=True) * together.sum(axis=3, keepdims=True)
+    observed = together * together.sum(axis=(3, 4), keepdims=True)
+    ratio = np.divide(observed, apart, out=np.ones_like(apart), where=(observed > 0) & (apart > 0))
+    gain = (together * np.log(ratio)).sum(axis=(0, 3, 4)) - least_gain
+
+    parents, best = np.full(len(gain), -1), np.zeros(len(gain))
+    waiting = np.ones(len(gain), bool)
+    while waiting.any():
+        joined = np.argmax(np.where(waiting, best, -1))
+        waiting[joined] = False
+        closer = waiting & (gain[joined] > best)
+        parents[closer], best[closer] = joined, gain[joined, closer]
+    return parents
+
+
+def _firing_rates(together: np.ndarray, parents: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    rates = np.empty((len(parents), 2, 2))
+    for child, parent in enumerate(parents):
+        alone = together[:, child, child].sum(axis=1, keepdims=True)
+        prior = np.where(np.arange(2)[:, None] == labels[child], *_PRIOR_RATES)
+        rates[child] = overall = (alone[..., 1] + prior) / (alone.sum(axis=2) + 1)
+        if parent >= 0:
+            counts = together[:, parent, child]
+            rates[child] = (counts[..., 1] + overall) / (counts.sum(axis=2) + 1)
+    return np.clip(rates, 1e-12, 1 - 1e-12)
+
+
+def _log_ratios(rates: np.ndarray) -> np.ndarray:
+    """What a voter adds to the log odds of class 1, by whether its parent fires and whether it does."""
+    likelihoods = np.log(np.stack([1 - rates, rates], axis=-1))
+    return likelihoods[:, 1] - likelihoods[:, 0]
+
+
+def _correlation(counts: np.ndarray) -> float:
+    """The pooled correlation of two voters within classes, from a 2 by 2 table per class."""
+    total = np.maximum(counts.sum(axis=(1, 2)), 1e-12)
+    first, second = (counts.sum(axis=axis).prod(axis=1) / total for axis in (2, 1))
+    return float((np.linalg.det(counts) / total).sum() / np.sqrt(first.sum() * second.sum()))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Drop the documents that a weakly supervised model finds toxic.")
+    parser.add_argument("documents", help="Parquet table with doc_id and text")
+    parser.add_argument("labels", help="Parquet table with doc_id and toxic, for some of the documents")
+    parser.add_argument("output", help="new folder for the documents that stay")
+    parser.add_argument("--threshold", type=float, default=THRESHOLD, help="lowest score that is dropped")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.builder.appName("toxicity").config(map=SESSION_DEFAULTS).getOrCreate()
+    docs = over_all_cores(spark.read.parquet(args.documents))
+    labels = spark.read.parquet(args.labels)
+    drop_toxic(docs, labels, args.threshold).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,30 +1,85 @@
 """Writing web pages as WARC archives, and reading compressed archives in many splits.
 
-Executors open the files through PyArrow, so the folder must be one that it reaches from all of
-them: a shared mount, HDFS, S3, Google Cloud Storage or Azure.
+Records follow WARC 1.1, each in a gzip member of its own. Executors open the files through PyArrow,
+so the folder must be one that it reaches from all of them: a shared mount, HDFS, S3, Google Cloud
+Storage or Azure.
 """
 
 from __future__ import annotations
 
+import argparse
+import base64
+import gzip
+import hashlib
 import math
+import re
+import uuid
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from itertools import count
+from typing import NamedTuple
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from notetriage.errors import ConfigurationError
-from notetriage.llm.corpus import whole_text
-from notetriage.llm.hot_keys import look_up, with_group_totals
-from notetriage.llm.kernels import warc_records
+from notetriage.llm.corpus import look_up, whole_text, with_group_totals
+from notetriage.session import SESSION_DEFAULTS
 from notetriage.sources.files import SUCCESS_MARKER, Folder
-from notetriage.sources.scratch import ScratchTable, materialize
+from notetriage.sources.scratch import ScratchTable, materialize, scratch_folder
 
 MIN_REVISIT_BYTES = 1000
 
 _LEAST_BYTES_PER_TASK = 1 << 20
 
+RECORDS = pa.schema(
+    [
+        ("path", pa.string()),
+        ("offset", pa.int64()),
+        ("headers", pa.map_(pa.string(), pa.string())),
+        ("payload", pa.binary()),
+    ]
+)
+PAGE_ID_FIELD = "Page-ID"
+
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_VERSION_PREFIX = b"WARC/"
+_BLANK_LINE = b"\r\n\r\n"
+_REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Deflate copies at most this many bytes in a row without a block header of its own.
+_LONGEST_STORED_RUN = 1 << 16
+_READ_BYTES = 1 << 20
+_INFLATE_BYTES = 1 << 13
+_BATCH_BYTES = 4 << 20
+
+# ``archived_pages`` in DuckDB's SQL, which the tests compare it with.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload,
+           max(page_id) OVER (PARTITION BY coalesce(html, '')) AS original
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       if(payload_bytes >= 1000 AND page_id < original, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', original, NULL) AS refers_to
+FROM payloads
+"""
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write ``pages`` as WARC archives, read those back, and describe each page's record."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    folder = folder or scratch_folder(spark, "archives").path
+    write_archives(pages, folder)
+    return describe_captures(read_archives(spark, folder))
+
 
 def write_archives(
     pages: DataFrame,
@@ -60,7 +115,7 @@ def write_archives(
         F.when(is_revisit, _record_id(F.col("original"), F.lit(1))).alias("refers_to"),
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(warc_records.write_files, folder=target.uri(), date=date, file_bytes=file_bytes)
+    write = partial(write_files, folder=target.uri(), date=date, file_bytes=file_bytes)
     files = materialize(records.mapInArrow(write, "path string, records long, bytes long"))
     target.touch(SUCCESS_MARKER)
     return files
@@ -85,7 +140,7 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 16 << 20) -
     records = (
         starts.withColumn("end", F.col("start") + range_bytes)
         .repartition(max(tasks, spark.sparkContext.defaultParallelism))
-        .mapInArrow(warc_records.read_ranges, from_arrow_schema(warc_records.RECORDS))
+        .mapInArrow(read_ranges, from_arrow_schema(RECORDS))
     )
     headers = F.col("headers")
     return records.select(
@@ -95,7 +150,7 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 16 << 20) -
         headers["warc-record-id"].alias("record_id"),
         headers["warc-refers-to"].alias("refers_to"),
         headers["warc-target-uri"].alias("url"),
-        headers[warc_records.PAGE_ID_FIELD.lower()].try_cast("long").alias("page_id"),
+        headers[PAGE_ID_FIELD.lower()].try_cast("long").alias("page_id"),
         "headers",
         "payload",
     )
@@ -125,3 +180,201 @@ def _record_id(page: Column, copy: Column) -> Column:
     """A name-based UUID, so that a revisit knows its response's id without a further join."""
     name = F.md5(F.concat_ws(" ", F.to_json(page), F.hex("digest"), copy))
     return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+
+
+def write_files(
+    batches: Iterable[pa.RecordBatch], folder: str, date: str, file_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Write one partition's pages, and give ``(path, records, bytes)`` for each file.
+
+    A file gets its name only when it is whole, and a task that runs again gives the same names to
+    the same bytes. What a lost attempt leaves behind is hidden from readers.
+    """
+    store, directory = _locate(folder)
+    members = (_encode(page, date) for batch in batches for page in _pages(batch))
+    member = next(members, None)
+    for number in count():
+        if member is None:
+            return
+        name = f"part-{TaskContext.get().partitionId():05d}-{number:03d}.warc.gz"
+        unfinished = f"{directory}/.{uuid.uuid4().hex}.open"
+        records = size = 0
+        with store.open_output_stream(unfinished, compression=None, buffer_size=_READ_BYTES) as file:
+            while member is not None and size < file_bytes:
+                file.write(member)
+                records, size, member = records + 1, size + len(member), next(members, None)
+        store.move(unfinished, f"{directory}/{name}")
+        yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [records], "bytes": [size]})
+
+
+def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records that start in each ``(path, start, end)``. Damage gives a row without headers."""
+    rows, held = [], 0
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        store, path = _locate(split["path"])
+        with store.open_input_file(path) as file:
+            for offset, headers, payload in Archive(file).records(split["start"], split["end"]):
+                rows.append({"path": split["path"], "offset": offset, "headers": headers, "payload": payload})
+                held += len(payload or b"") + 1000
+                if held >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, RECORDS)
+                    rows, held = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, RECORDS)
+
+
+class _Member(NamedTuple):
+    start: int
+    end: int
+    records: list[tuple[dict[str, str], bytes]]
+
+
+class Archive:
+    """One compressed archive, readable from any byte."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size = file, file.size()
+        self._buffer, self._buffer_start = b"", 0
+
+    def records(self, start: int, end: int) -> Iterator[tuple[int, dict | None, bytes | None]]:
+        """``(offset, headers, payload)`` as a reading from the first byte would find them in the range.
+
+        Where no valid member follows a record, or begins the file, the range that owns that record
+        gives ``(offset, None, None)`` and goes on at the next valid member.
+        """
+        expected = 0 if start == 0 else None
+        for member in self._members(self._safe_start(start, end), end):
+            if expected not in (None, member.start):
+                yield expected, None, None
+            if member.start >= start:
+                yield from ((member.start, *record) for record in member.records)
+                expected = member.end
+        if expected not in (None, self._size) and self._member_at(expected) is None:
+            yield expected, None, None
+
+    def _safe_start(self, start: int, end: int) -> int:
+        """Where a member of this file starts, not later than the first one of the range.
+
+        An archive that is some record's payload may be stored byte for byte, and its members then
+        look valid. But they cannot follow each other for longer than a stored run. If the first
+        candidate's successors break off sooner, the search begins further back.
+        """
+        back = 0
+        while back < start:
+            first = member = next(self._members(start - back, end), None)
+            if first is None:
+                return end
+            while member and member.end < self._size and member.end - first.start <= _LONGEST_STORED_RUN:
+                member = self._member_at(member.end)
+            if member:
+                return first.start
+            back = max(2 * back, _LONGEST_STORED_RUN)
+        return 0
+
+    def _members(self, start: int, end: int) -> Iterator[_Member]:
+        while (candidate := self._find_magic(start, end)) is not None:
+            member = self._member_at(candidate)
+            start = member.end if member else candidate + 1
+            if member:
+                yield member
+
+    def _find_magic(self, start: int, end: int) -> int | None:
+        for first in range(start, min(end, self._size), _INFLATE_BYTES):
+            found = self._read(first, min(_INFLATE_BYTES, end - first) + len(_GZIP_MAGIC) - 1).find(_GZIP_MAGIC)
+            if found >= 0:
+                return first + found
+        return None
+
+    def _member_at(self, start: int) -> _Member | None:
+        """The member at ``start``, if it inflates, passes its checksum and holds whole records."""
+        inflater, content, position = zlib.decompressobj(wbits=31), bytearray(), start
+        while not inflater.eof:
+            data = self._read(position, _INFLATE_BYTES)
+            position += len(data)
+            try:
+                content += inflater.decompress(data)
+            except zlib.error:
+                return None
+            if not data or not _VERSION_PREFIX.startswith(content[: len(_VERSION_PREFIX)]):
+                return None
+        records = _decode(bytes(content))
+        return _Member(start, position - len(inflater.unused_data), records) if records else None
+
+    def _read(self, start: int, length: int) -> bytes:
+        end = min(start + length, self._size)
+        if not self._buffer_start <= start <= end <= self._buffer_start + len(self._buffer):
+            self._buffer, self._buffer_start = self._file.read_at(_READ_BYTES, start), start
+        return self._buffer[start - self._buffer_start : end - self._buffer_start]
+
+
+def _decode(content: bytes) -> list[tuple[dict[str, str], bytes]]:
+    """A member's records, with lower-case field names and without HTTP headers; none if one is unsound."""
+    records, position = [], 0
+    while position < len(content):
+        head_end = content.find(_BLANK_LINE, position)
+        if head_end < 0 or not content.startswith(_VERSION_PREFIX, position):
+            return []
+        lines = re.sub(r"\r\n[ \t]+", " ", content[position:head_end].decode(errors="replace")).split("\r\n")
+        headers = {name.lower(): value.strip(" \t") for name, _, value in (x.partition(":") for x in lines[1:])}
+        if "warc-type" not in headers or not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
+            return []
+        block_start = head_end + len(_BLANK_LINE)
+        block_end = block_start + int(headers["content-length"])
+        if not content.startswith(_BLANK_LINE, block_end):
+            return []
+        block = content[block_start:block_end]
+        is_http = headers.get("content-type", "").startswith("application/http")
+        records.append((headers, block.partition(_BLANK_LINE)[2] if is_http else block))
+        position = block_end + len(_BLANK_LINE)
+    return records
+
+
+def _encode(page: dict, date: str) -> bytes:
+    payload, is_revisit = page["payload"], page["refers_to"] is not None
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    block = http.encode() + (b"" if is_revisit else payload)
+    fields = {
+        "WARC-Type": "revisit" if is_revisit else "response",
+        "WARC-Record-ID": page["record_id"],
+        "WARC-Date": date,
+        "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), page["url"] or "about:blank"),
+        "WARC-Payload-Digest": "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+        "WARC-Profile": _REVISIT_PROFILE if is_revisit else None,
+        "WARC-Refers-To": page["refers_to"],
+        PAGE_ID_FIELD: page["page_id"],
+        "Content-Type": "application/http;msgtype=response",
+        "Content-Length": len(block),
+    }
+    head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)])
+    return gzip.compress(head.encode() + _BLANK_LINE + block + _BLANK_LINE, compresslevel=3, mtime=0)
+
+
+def _pages(batch: pa.RecordBatch) -> Iterator[dict]:
+    for first in range(0, batch.num_rows, 256):
+        yield from batch.slice(first, 256).to_pylist()
+
+
+def _locate(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a location as Spark spells it: with a scheme, and not escaped."""
+    scheme, _, rest = location.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{quote(rest, safe='/:@')}")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Write pages as WARC archives, or read archives into a table.")
+    parser.add_argument("action", choices=["write", "read"])
+    parser.add_argument("source", help="Parquet table with page_id, url and html; or the archives to read")
+    parser.add_argument("output", help="new folder for the archives, or for their records")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.builder.appName("warc").config(map=SESSION_DEFAULTS).getOrCreate()
+    if args.action == "write":
+        write_archives(spark.read.parquet(args.source), args.output)
+    else:
+        read_archives(spark, args.source).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -11,8 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from notetriage.llm import exact_copies
-from notetriage.llm.exact_copies import drop_exact_copies, find_exact_copies
-from notetriage.llm.kernels.chunks import chunk_rows
+from notetriage.llm.exact_copies import chunk_rows, drop_exact_copies, find_exact_copies
 from tests.llm import made_up
 from tests.llm.brute_force import bag
 from tests.test_kernels import repeatable

@@ -5,8 +5,7 @@ import random
 import pytest
 
 from notetriage.errors import ConfigurationError
-from notetriage.llm.license_notices import NOTICES
-from notetriage.llm.licenses import LicenseScanner
+from notetriage.llm.licenses import NOTICES, LicenseScanner
 from tests.llm import made_up
 from tests.llm.brute_force import bag
 

@@ -1,6 +1,7 @@
 """The reports and the pipeline on the sample tables."""
 
 import hashlib
+import re
 from collections import Counter
 
 import duckdb
@@ -9,15 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from notetriage.llm import queries, queries_sql
+from notetriage.llm import decontamination, exact_copies, licenses, repeated_spans, simhash, toxicity, warc
+from notetriage.llm.corpus import over_all_cores
 from tests.comparison import assert_same_table
 from tests.llm import brute_force
 from tests.llm.brute_force import bag
 
 STATEMENTS = {
-    queries.archived_pages: queries_sql.ARCHIVED_PAGES_SQL,
-    queries.exact_copies: queries_sql.EXACT_COPIES_SQL,
-    queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP_SQL,
+    warc.archived_pages: warc.ARCHIVED_PAGES_SQL,
+    exact_copies.exact_copies: exact_copies.EXACT_COPIES_SQL,
+    decontamination.benchmark_overlap: decontamination.BENCHMARK_OVERLAP_SQL,
 }
 
 
@@ -44,19 +46,36 @@ def test_repeated_spans(spark, data_dir):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force.repeated_spans(table_rows(data_dir, "documents"), 50)
     ]
-    assert bag(queries.repeated_spans(spark, data_dir)) == bag(expected)
+    assert bag(repeated_spans.repeated_spans(spark, data_dir)) == bag(expected)
 
 
 def test_near_copies(spark, data_dir):
     expected = brute_force.near_copies(table_rows(data_dir, "documents"))
-    assert bag(queries.near_copies(spark, data_dir)) == bag([(n, f"{value:016x}", to) for n, value, to in expected])
+    assert bag(simhash.near_copies(spark, data_dir)) == bag([(n, f"{value:016x}", to) for n, value, to in expected])
+
+
+@pytest.mark.parametrize("query", [licenses.stated_licenses, decontamination.benchmark_overlap])
+def test_the_scans_never_leave_the_jvm(spark, small_dir, query, monkeypatch, capsys):
+    writer = type(spark.range(1)).write
+    monkeypatch.setattr(type(spark.range(1)), "write", property(lambda rows: rows.explain() or writer.fget(rows)))
+    query(spark, small_dir).explain()
+    plans = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plans
+    assert not re.search("Python|Pandas|Arrow|RDD|NestedLoop|Cartesian", plans)
+
+
+def test_only_a_table_with_few_splits_is_dealt_out(spark, docs, small_dir):
+    assert over_all_cores(docs) is docs
+    dealt = over_all_cores(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    assert dealt.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
 
 
 @pytest.mark.thorough
 def test_toxicity_on_held_out_labels(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
-    judged = queries.toxicity_scores(spark, medium_dir).join(labels, "doc_id")
-    assert judged.where("held_out").agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.95
+    judged = toxicity.toxicity_scores(spark, medium_dir).join(labels, "doc_id")
+    accuracy = F.avg((F.col("predicted") == F.col("toxic")).cast("int"))
+    assert judged.where(F.col("held_out")).agg(accuracy).first()[0] > 0.95
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, data_dir, monkeypatch):

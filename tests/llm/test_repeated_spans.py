@@ -10,9 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from notetriage.errors import ConfigurationError
-from notetriage.llm.kernels.anchors import RepeatSearch
-from notetriage.llm.kernels.suffixes import COVER, PERIOD, SuffixSorter
-from notetriage.llm.repeated_spans import remove_repeated_spans
+from notetriage.llm.repeated_spans import COVER, PERIOD, RepeatSearch, SuffixSorter, remove_repeated_spans
 from tests.llm import brute_force
 from tests.llm.brute_force import bag
 from tests.test_kernels import repeatable

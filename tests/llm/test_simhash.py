@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from notetriage.errors import ConfigurationError
-from notetriage.llm.components import connected_components
-from notetriage.llm.hot_keys import look_up, with_group_totals
-from notetriage.llm.simhash import close_pairs, drop_near_copies, find_near_copies
+from notetriage.llm.corpus import look_up, with_group_totals
+from notetriage.llm.simhash import close_pairs, connected_components, drop_near_copies, find_near_copies
 from tests.llm import brute_force
 from tests.llm.brute_force import bag
 

@@ -8,13 +8,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from notetriage.errors import ConfigurationError, MissingInputError
-from notetriage.llm.kernels.merges import TokenCounter, merge_tables
-from notetriage.llm.queries import TOKENIZER
-from notetriage.llm.token_counts import count_tokens, tokenizer_file
+from notetriage.llm.token_counts import TOKENIZER, TokenCounter, count_tokens, merge_tables, tokenizer_file
 from tests.llm.brute_force import bag
 from tests.test_kernels import repeatable
 
 TRICKY = [" ", "  ", " " * 37, "▁", "\n", "\r\n", "\t", "<s>", "</s>", "<unk>", "<0x41>", "the", "ing", "12", "=" * 9]
+
+
 TRICKY += ["ﬁ", "é", "é", "🙂", "放射線", "\0", "�", "\U0010ffff", "a" * 300, " " * 300, "international" * 25]
 
 

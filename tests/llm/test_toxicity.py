@@ -8,8 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from notetriage.llm.label_model import Voter, fit_label_model
-from notetriage.llm.toxicity import drop_toxic, fit_and_score
+from notetriage.llm.toxicity import Voter, drop_toxic, fit_and_score, fit_label_model
 from tests.llm import made_up
 from tests.llm.brute_force import bag
 

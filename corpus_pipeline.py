@@ -10,39 +10,41 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notetriage.llm.corpus import corpus_table
+from notetriage.llm.corpus import over_all_cores
 from notetriage.llm.decontamination import drop_contaminated
 from notetriage.llm.exact_copies import drop_exact_copies
-from notetriage.llm.queries import SOURCE_MIX, training_labels
+from notetriage.llm.mixing import SOURCE_MIX
 from notetriage.llm.simhash import drop_near_copies
-from notetriage.llm.toxicity import drop_toxic
-from notetriage.session import build_session, spread
+from notetriage.llm.toxicity import drop_toxic, is_held_out
+from notetriage.session import SESSION_DEFAULTS
 from notetriage.sources.scratch import ScratchTable, scratch_scope
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the toxicity classifier rejects."""
-    return drop_toxic(spread(docs), training_labels(spark, sf_dir))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return drop_toxic(over_all_cores(docs), labels.where(~is_held_out()))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, keep the one with the largest id."""
-    return drop_exact_copies(spread(docs))
+    return drop_exact_copies(over_all_cores(docs))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts whose fingerprints link, keep the one with the smallest id."""
-    return drop_near_copies(spread(docs), shingle_words=3, max_distance=2)
+    return drop_near_copies(over_all_cores(docs), shingle_words=3, max_distance=2)
 
 
 def without_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item."""
-    return drop_contaminated(spread(docs), corpus_table(spark, sf_dir, "benchmark"))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return drop_contaminated(over_all_cores(docs), benchmark)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents, so that the sources meet their targets."""
-    return SOURCE_MIX.sample(spread(docs))
+    return SOURCE_MIX.sample(over_all_cores(docs))
 
 
 STAGES = [
@@ -56,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs, written = corpus_table(spark, sf_dir, "documents"), None
+    docs, written = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for _, stage in STAGES:
         with scratch_scope() as scope:
             earlier, written = written, scope.keep(ScratchTable(stage(spark, docs, sf_dir)))
@@ -71,4 +73,5 @@ if __name__ == "__main__":
     parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the mix")
     args = parser.parse_args()
-    run(build_session(), args.data).write.parquet(args.output)
+    session = SparkSession.builder.appName("corpus_pipeline").config(map=SESSION_DEFAULTS).getOrCreate()
+    run(session, args.data).write.parquet(args.output)

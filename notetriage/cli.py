@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from notetriage import queries
@@ -18,9 +19,9 @@ from notetriage.errors import TriageError
 from notetriage.operators.sampling import N_FOLDS, TEST_SHARE
 from notetriage.operators.scoring import Classifier, Scorer
 from notetriage.operators.selection import staged_columns
-from notetriage.plans import labelled, maintenance, stages, training
-from notetriage.plans.daily import DailyRun, backfill
+from notetriage.plans import maintenance, stages, training
 from notetriage.plans.reporting import log, report_count
+from notetriage.plans.stages import DailyRun, backfill
 from notetriage.session import build_session, spread
 from notetriage.sources.batches import BatchSource, BatchStore
 from notetriage.sources.deliveries import DropFolder
@@ -116,13 +117,13 @@ def train(tables: Warehouse, args: Arguments) -> None:
 
 def assess(tables: Warehouse, args: Arguments) -> None:
     """Try a saved model on labelled files, and store its predictions as a new table."""
-    predictions, _ = labelled.assess(tables.spark, args.model_folder, args.files)
+    predictions, _ = training.assess(tables.spark, args.model_folder, args.files)
     write_table(predictions, args.output, "errorifexists")
 
 
 def import_labels(tables: Warehouse, args: Arguments) -> None:
     """Store labelled CSV files as a table for training, setting unusable labels aside."""
-    labelled.import_examples(tables.spark, args.files, f"{args.output}/usable", f"{args.output}/set_aside")
+    training.import_examples(tables.spark, args.files, f"{args.output}/usable", f"{args.output}/set_aside")
 
 
 def watch(tables: Warehouse, args: Arguments) -> None:
@@ -253,4 +254,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except TriageError as error:
         log.error("%s", error)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        log.error("%s", error.getMessage())
+        return 1
     return 0

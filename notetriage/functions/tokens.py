@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from notetriage.functions.patterns import WHITE_SPACE
+from notetriage.functions.text import WHITE_SPACE
 from notetriage.kernels.ngrams import Occurrences
 from notetriage.settings import TextSettings
 

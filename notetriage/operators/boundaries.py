@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notetriage.functions.arrays import bind
-from notetriage.functions.patterns import WHITE_SPACE
+from notetriage.functions.text import WHITE_SPACE
 from notetriage.operators.dictionaries import fetch_if_small, per_distinct_text
 from notetriage.sources.scratch import ScratchTable, materialize, scratch_scope
 
@@ -86,7 +86,7 @@ def learn_boundaries(notes: DataFrame) -> BoundaryModel:
         stops = F.sum(F.when(F.col("has_stop"), F.col("n")))
         clings = stops >= F.greatest(_MIN_STOP_RATE * F.sum("n"), F.lit(_MIN_STOPS))
         alphabetic = counts.where(F.col("word").rlike(r"\A[\p{L}.]{2,}\z"))
-        suspects = alphabetic.groupBy("word").agg(clings.alias("suspect")).where("suspect")
+        suspects = alphabetic.groupBy("word").agg(clings.alias("suspect")).where(F.col("suspect"))
         marked = materialize(counts.join(suspects, "word", "left").fillna({"suspect": False}))
         starters = _starters(marked).select("word", F.lit("starter").alias("kind"))
         words = scope.keep(ScratchTable(_abbreviations(marked, starters).unionByName(starters)))
@@ -141,8 +141,8 @@ def _starters(counts: DataFrame) -> DataFrame:
     """The words that are capitalised after certain boundaries but hardly ever inside a sentence."""
     n, starts = F.col("n"), F.col("starts")
     certain = ~(F.col("has_stop") & (F.col("suspect") | F.col("word").rlike(r"\A\p{L}\z")))
-    anywhere = counts.where("is_capitalised").select("word", F.lit(0).alias("starts"), n.alias("inside"))
-    after_mark = counts.where("next_is_capitalised").select("next_word", F.when(certain, n), -n)
+    anywhere = counts.where(F.col("is_capitalised")).select("word", F.lit(0).alias("starts"), n.alias("inside"))
+    after_mark = counts.where(F.col("next_is_capitalised")).select("next_word", F.when(certain, n), -n)
     return (
         anywhere.union(after_mark)
         .groupBy("word")
@@ -157,7 +157,8 @@ def _abbreviations(counts: DataFrame, starters: DataFrame) -> DataFrame:
     An ordinary word that happens to close most of its sentences is followed by starters instead. A
     follower in capitals throughout shows nothing.
     """
-    telling = counts.where("suspect AND has_stop AND (next_is_small OR next_is_capitalised)")
+    shows_case = F.col("next_is_small") | F.col("next_is_capitalised")
+    telling = counts.where(F.col("suspect") & F.col("has_stop") & shows_case)
     ended = F.col("next_is_capitalised") & F.col("kind").isNotNull()
     uses, endings = F.col("uses"), F.col("endings")
     letters = F.length(F.replace("word", F.lit(".")))

@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notetriage.functions.sentences import join_matching, sentences
-from notetriage.functions.words import normalize
+from notetriage.functions.text import join_matching, normalize, sentences
 from notetriage.operators.boundaries import BoundaryModel
 from notetriage.operators.lexicon import Rewriter
 from notetriage.settings import TRAINING_KEYWORDS, Keywords

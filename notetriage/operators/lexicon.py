@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notetriage.functions.arrays import unpack
-from notetriage.functions.words import deletion_variants
+from notetriage.functions.text import deletion_variants
 from notetriage.kernels.words import (
     Substitute,
     count_words,
@@ -21,12 +21,7 @@ from notetriage.kernels.words import (
     one_edit_corrector,
     replace_words,
 )
-from notetriage.operators.dictionaries import (
-    MAX_BROADCAST_WORDS,
-    as_mapping,
-    fetch_if_small,
-    per_distinct_text,
-)
+from notetriage.operators.dictionaries import MAX_BROADCAST_WORDS, as_mapping, fetch_if_small, per_distinct_text
 from notetriage.sources.scratch import materialize
 
 # Shorter words are one edit away from too many others to be corrected.

@@ -35,7 +35,7 @@ def with_split(examples: DataFrame, test_share: float = TEST_SHARE, seed: int =
 def with_folds(examples: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """Add ``fold``: each label's rows, in ``example_id`` order, cut into equal blocks."""
     ranked = with_position(examples, ["example_id"], by=["label"])
-    fold = F.expr(f"position * {n_folds:d} div group_size").cast("int")
+    fold = F.floor(F.col("position") * n_folds / F.col("group_size")).cast("int")
     return ranked.select(*examples.columns, fold.alias("fold"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from notetriage.functions import dates
-from notetriage.functions.keywords import has_keyword
+from notetriage.functions.text import has_keyword
 from notetriage.operators.dictionaries import fetch_if_small
 from notetriage.settings import EXTRACT_KEYWORDS, Keywords
 from notetriage.sources.schemas import STAGED_NOTE
@@ -55,10 +55,6 @@ def with_batch_date(notes: DataFrame) -> DataFrame:
     return dated.select(dates.run_date_of(F.col("doc_date")).alias("batch_date"), "*")
 
 
-def known_ids(registry: DataFrame) -> DataFrame:
-    return registry.select("doc_id").distinct()
-
-
 def known_among(notes: DataFrame, registry: DataFrame, counted: Observation | None = None) -> DataFrame:
     """The distinct ``doc_id`` of the notes that the registry holds too; null is an id like any other.
 
@@ -68,7 +64,7 @@ def known_among(notes: DataFrame, registry: DataFrame, counted: Observation | No
     ids = reduce(DataFrame.union, sides).groupBy("doc_id").agg(F.min("side").alias("low"), F.max("side").alias("high"))
     if counted:
         ids = ids.observe(counted, F.count_if(F.col("high") == 1).alias("n_known_ids"))
-    return ids.where("low < high").select("doc_id")
+    return ids.where(F.col("low") < F.col("high")).select("doc_id")
 
 
 def without_ids(notes: DataFrame, ids: DataFrame) -> DataFrame:

@@ -1,32 +1,31 @@
-"""The four stages of a day: extract, filter, clean and classify. Each can be run on its own."""
+"""From the live notes to the file for human review: extract, filter, clean and classify.
+
+Each stage can be run on its own. ``DailyRun`` runs one whole day, and ``backfill`` many days at once.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import time
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from notetriage.errors import (
-    ConfigurationError,
-    EmptyBatchError,
-    MalformedRecordsError,
-    MissingInputError,
-)
+from notetriage.errors import ConfigurationError, EmptyBatchError, MalformedRecordsError, MissingInputError
 from notetriage.operators import selection
 from notetriage.operators.cleaning import Cleaner
 from notetriage.operators.dictionaries import counted_keys
-from notetriage.operators.quality import profile_of
-from notetriage.operators.scoring import Scorer
-from notetriage.plans.reporting import log, report_count, report_rows
+from notetriage.operators.scoring import Classifier, Scorer
+from notetriage.plans.reporting import log, profile_of, report_count, report_rows
 from notetriage.session import concurrently
 from notetriage.settings import EXTRACT_KEYWORDS, Keywords
 from notetriage.sources.batches import BatchSource, BatchStore
-from notetriage.sources.schemas import STAGED_NOTE
+from notetriage.sources.schemas import BATCHES, STAGED_NOTE
 from notetriage.sources.scratch import scratch_scope
-from notetriage.sources.tables import overlap, read_table, write_table
+from notetriage.sources.tables import empty_table, overlap, read_table, write_table
 
 
 @dataclass(frozen=True)
@@ -107,7 +106,7 @@ def classify_batch(
 ) -> BatchReport:
     """Label the processed batch of ``day``, by default the newest, and write it for review."""
     day, records = _open_batch(source, "processed", day, strict)
-    if records.where("well_formed").isEmpty():
+    if records.where(F.col("well_formed")).isEmpty():
         store.withdraw_later_stages("processed", day)
         raise EmptyBatchError(f"The processed batch of {day} holds no well-formed record")
     tally, profile = RecordTally(records), Observation()
@@ -124,7 +123,7 @@ class RecordTally:
     def __init__(self, records: DataFrame):
         self._seen = Observation()
         counted = records.observe(self._seen, F.count_if(~F.col("well_formed")).alias("malformed"))
-        self.notes = counted.where("well_formed").drop("well_formed")
+        self.notes = counted.where(F.col("well_formed")).drop("well_formed")
 
     def report_malformed(self, name: str) -> int:
         """Warn about the malformed records. This waits until ``notes`` has been read."""
@@ -139,6 +138,107 @@ def _open_batch(source: BatchSource, stage: str, day: date | None, strict: bool)
     if day is None:
         raise MissingInputError(f"There is no {stage} batch to read")
     records = source.records(stage, day)
-    if strict and (n_malformed := records.where("NOT well_formed").count()):
+    if strict and (n_malformed := records.where(~F.col("well_formed")).count()):
         raise MalformedRecordsError(f"Malformed records in the {stage} batch of {day}: {n_malformed}")
     return day, records
+
+
+@dataclass(frozen=True)
+class DailyRun:
+    """One run date with its tables, model and output folder.
+
+    ``source``, ``registry`` and ``staging`` are table locations. A stage that fails is tried up to
+    ``attempts`` times, ``pause`` seconds apart; its last error then ends the run.
+    """
+
+    run_date: date
+    source: str
+    registry: str
+    staging: str
+    store: BatchStore
+    classifier: Classifier
+    column_names: Mapping[str, str] | None = None
+    attempts: int = 3
+    pause: float = 0.0
+
+    def run(self, resume: bool = False) -> dict[str, int]:
+        """Run the stages in order and return the row count of each that ran.
+
+        With ``resume``, the run picks up after the last batch that an earlier run completed.
+        """
+        store, day = self.store, self.run_date
+        cleaner, scorer = self.classifier.cleaner, self.classifier.scorer
+        steps = {
+            "staged": lambda: extract(
+                store.spark, self.source, self.staging, day, self.column_names
+            ),
+            "new": lambda: filter_new(self.staging, self.registry, store, day).n_new,
+            "processed": lambda: clean_batch(store, store, cleaner, day).n_rows,
+            "classified": lambda: classify_batch(store, store, scorer, day).n_rows,
+        }
+        finished = self.finished_stages() if resume else []
+        if finished:
+            log.info("Already complete for %s: %s", day, ", ".join(finished))
+        return {name: self._with_retries(name, step) for name, step in steps.items() if name not in finished}
+
+    def finished_stages(self) -> list[str]:
+        """The leading stages that need no rerun. A batch older than its input is out of date."""
+        finished, input_time = [], 0
+        for stage in BATCHES:
+            completed_at = self.store.completed_at(stage, self.run_date)
+            if completed_at is None or completed_at < input_time:
+                break
+            finished.append(stage)
+            input_time = completed_at
+        return ["staged", *finished] if finished else []
+
+    def reconcile(self) -> DataFrame:
+        """What each stage holds in storage. A stage without a complete batch has zeros."""
+        spark = self.store.spark
+        stored = {"staged": read_table(spark, self.staging, STAGED_NOTE)}
+        for stage, schema in BATCHES.items():
+            complete = self.store.completed_at(stage, self.run_date) is not None
+            stored[stage] = self.store.read(stage, self.run_date) if complete else empty_table(spark, schema)
+        return reduce(DataFrame.unionByName, (_figures(*stage) for stage in stored.items()))
+
+    def _with_retries(self, stage: str, step: Callable[[], int]) -> int:
+        for attempt in range(1, self.attempts):
+            try:
+                return step()
+            except Exception as error:
+                log.warning("Stage %r failed (attempt %d of %d): %s", stage, attempt, self.attempts, error)
+                time.sleep(self.pause)
+        return step()
+
+
+def _figures(stage: str, rows: DataFrame) -> DataFrame:
+    labelled = "predicted_label" in rows.columns
+    n_positive = F.count_if(F.col("predicted_label") == 1) if labelled else F.lit(None).cast("long")
+    return rows.agg(
+        F.lit(stage).alias("stage"),
+        F.count("*").alias("n_rows"),
+        F.count_distinct("doc_id").alias("n_documents"),
+        F.zeroifnull(F.sum(F.length("text"))).alias("n_chars"),
+        n_positive.alias("n_positive"),
+    )
+
+
+@scratch_scope()
+def backfill(
+    notes: DataFrame,
+    registry: DataFrame,
+    classifier: Classifier,
+    store: BatchStore,
+    first: date = date.min,
+    last: date = date.max,
+) -> list[date]:
+    """Rebuild the classified batches of all run dates from ``first`` to ``last`` in one job.
+
+    A daily run never sees a note that arrives after it; a backfill does. Returns the dates that
+    have notes. A stored batch in the range that no longer has any is emptied.
+    """
+    dated = selection.with_batch_date(selection.created_for_runs(notes, first, last))
+    due = selection.due_for_review(dated, registry)
+    days = store.write_days("classified", classifier.classify(due), lambda day: first <= day <= last)
+    report_count("Batches rebuilt", len(days))
+    return days

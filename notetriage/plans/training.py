@@ -1,4 +1,4 @@
-"""Jobs that train a classifier from labelled notes, evaluate it and store it."""
+"""Jobs on labelled notes: training, evaluating and storing a classifier, and importing or assessing files."""
 
 from __future__ import annotations
 
@@ -11,25 +11,32 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from notetriage.errors import ConfigurationError
-from notetriage.learning import regression, search
-from notetriage.learning.objective import FULL_GRID, MAX_DENSE_COEFFICIENTS, Setting
+from notetriage.functions.weights import label_above, probability
+from notetriage.learning import regression
+from notetriage.learning.optimizer import FULL_GRID, MAX_DENSE_COEFFICIENTS, Setting
 from notetriage.learning.vectors import HASH_BUCKETS, Features, vectorize
 from notetriage.operators import evaluation
 from notetriage.operators.cleaning import Cleaner
 from notetriage.operators.sampling import N_FOLDS, TEST_SHARE, with_folds, with_split, with_usable_label
-from notetriage.operators.scoring import Model
+from notetriage.operators.scoring import Classifier, Model, Scorer
 from notetriage.operators.versions import current_keyword_versions, verdicts
-from notetriage.plans.labelled import Metrics, report_examples, report_metrics
-from notetriage.plans.reporting import log, report_table
+from notetriage.plans.reporting import column_profile, log, report_table
 from notetriage.session import concurrently, spread
 from notetriage.settings import TextSettings
 from notetriage.sources.examples import read_examples
-from notetriage.sources.models import save_model
+from notetriage.sources.models import load_model, save_model
 from notetriage.sources.scratch import ScratchTable, materialize, scratch_scope
 
 N_TOP_TERMS = 10
 
 
+@dataclass(frozen=True)
+class Metrics:
+    accuracy: Row
+    classification_report: list[Row]
+    confusion_matrix: list[Row]
+
+
 @dataclass(frozen=True)
 class TrainingReport:
     """The outcome of ``train_and_evaluate``. The metrics describe the test split."""
@@ -89,8 +96,8 @@ def train_and_evaluate(
                 lambda: with_folds(split.where(in_training).drop("split"), n_folds),
             ],
         )
-        scores = search.cross_validate(features.vectors, folds, grid)
-        best = search.best_setting(scores)
+        scores = regression.cross_validate(features.vectors, folds, grid)
+        best = regression.best_setting(scores)
         log.info("Best setting: %s, with cross-validation accuracy %.4f", best, scores[best])
 
         fitted = regression.fit(features.vectors, best, in_training)
@@ -118,8 +125,8 @@ def grid_scores(
         spark,
         [lambda: vectorize(cleaned_examples(examples, settings), settings), lambda: _folds(examples)],
     )
-    scores = search.cross_validate(features.vectors, folds, grid)
-    best = search.best_setting(scores)
+    scores = regression.cross_validate(features.vectors, folds, grid)
+    best = regression.best_setting(scores)
     rows = [
         {"c": float(s.c), "class_weight": s.class_weight, "mean_accuracy": score, "is_best": s == best}
         for s, score in scores.items()
@@ -177,7 +184,7 @@ def _compare_features(
 
     def score(variant: Callable[[DataFrame], Features]) -> tuple[int, float]:
         features = variant(documents)
-        return features.n_terms, search.cross_validate(features.vectors, folds, [setting], max_dense)[setting]
+        return features.n_terms, regression.cross_validate(features.vectors, folds, [setting], max_dense)[setting]
 
     # The searches run side by side, so they share the room for arrays.
     max_dense = MAX_DENSE_COEFFICIENTS // len(variants)
@@ -239,3 +246,61 @@ def _split_documents(examples: DataFrame, settings: TextSettings) -> DataFrame:
     """All the cleaned notes. Those that are no examples have a null ``split``."""
     split = _split(examples).drop("label")
     return cleaned_examples(examples, settings).join(split, "example_id", "left")
+
+
+@scratch_scope()
+def import_examples(spark: SparkSession, source: str, usable: str, set_aside: str) -> DataFrame:
+    """Store the records of labelled files in two new folders: those fit for training, and the others.
+
+    Returns the records of both, each with its ``raw_label`` and ``status``.
+    """
+    records = read_examples(spark, source)
+    report_examples(records)
+    records.where(F.col("status") == "ok").write.parquet(usable)
+    records.where(F.col("status") != "ok").write.parquet(set_aside)
+    return spark.read.schema(records.schema).parquet(usable, set_aside)
+
+
+def assess(spark: SparkSession, model_path: str, source: str) -> tuple[DataFrame, Metrics]:
+    """Try a saved model on labelled files, cleaning and scoring only with what was saved.
+
+    Returns ``(example_id, label, probability, predicted_label)`` for the usable records, and metrics.
+    """
+    classifier = Classifier.as_trained(Scorer(load_model(spark, model_path)))
+    likelihood = probability(F.col("margin"))
+    outcome = [likelihood.alias("probability"), label_above(likelihood, 0.5).alias("predicted_label")]
+    with scratch_scope() as scope:
+        records = read_examples(spark, source)
+        scored = classifier.classify(spread(with_usable_label(records))).select("example_id", "label", *outcome)
+        stored, _ = concurrently(spark, [lambda: ScratchTable(scored), lambda: report_examples(records)])
+        predictions = scope.keep(stored).rows
+    return predictions, report_metrics("Trial", predictions)
+
+
+def report_examples(records: DataFrame) -> None:
+    """Log the columns and the statuses of labelled records. Fails unless each has an id of its own."""
+    ids = records.agg(F.count("*") - F.count_distinct("example_id"))
+    _, statuses, (n_unnamed,) = concurrently(
+        records.sparkSession,
+        [
+            lambda: report_table("Columns of the labelled notes", column_profile(records.drop("status"))),
+            lambda: report_table("Labels by status", records.groupBy("status").count()),
+            ids.first,
+        ],
+    )
+    if n_unusable := sum(n for status, n in statuses if status != "ok"):
+        log.warning("Rows whose label is neither 0 nor 1, and which are no examples: %d", n_unusable)
+    if n_unnamed:
+        raise ConfigurationError(f"Records whose example_id is missing, repeated or no integer: {n_unnamed}")
+
+
+def report_metrics(title: str, predictions: DataFrame) -> Metrics:
+    (accuracy,), by_class, matrix = concurrently(
+        predictions.sparkSession,
+        [
+            lambda: report_table(f"{title} accuracy", evaluation.accuracy(predictions)),
+            lambda: report_table(f"{title} classification report", evaluation.classification_report(predictions)),
+            lambda: report_table(f"{title} confusion matrix", evaluation.confusion_matrix(predictions)),
+        ],
+    )
+    return Metrics(accuracy, by_class, matrix)

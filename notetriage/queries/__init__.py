@@ -1,6 +1,6 @@
 """Named queries over a warehouse folder: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 A query that stores something takes an ``output`` folder. Without one it works in a new folder under
-``spark.checkpoint.dir``, which is removed when the application ends. The ``*_sql`` modules state
-the same results in DuckDB's SQL, and the tests compare the two.
+``spark.checkpoint.dir``, which is removed when the application ends. A module ends with
+the same results in DuckDB's SQL, where that can state them, and the tests compare the two.
 """

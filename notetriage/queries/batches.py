@@ -4,33 +4,111 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from notetriage.operators import quality, selection
-from notetriage.queries.defaults import RUN_DATE, output_folder
+from notetriage.functions.records import FILE_NAMES, file_date
+from notetriage.operators import selection
+from notetriage.queries.shared_sql import IS_KEYWORD_NOTE
 from notetriage.session import spread
+from notetriage.settings import RUN_DATE
 from notetriage.sources.batches import BatchStore
 from notetriage.sources.deliveries import parse_records
-from notetriage.sources.schemas import STAGED_NOTE
+from notetriage.sources.schemas import BATCH_RECORDS, CLINICAL_NOTES, STAGED_NOTE
+from notetriage.sources.scratch import scratch_folder
 from notetriage.sources.tables import empty_table
-from notetriage.sources.warehouse import Warehouse
 
 
 def read_batch_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every delivered CSV record, telling well-formed ones from malformed ones."""
-    return parse_records(spread(Warehouse(spark, data_dir)["batch_records"]))
+    records = spark.read.schema(BATCH_RECORDS).parquet(f"{data_dir}/batch_records.parquet")
+    return parse_records(spread(records))
 
 
 def validate_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delivered files with their stage, date and counts, and which are read next."""
-    return quality.file_summary(read_batch_records(spark, data_dir))
+    well_formed = F.col("well_formed")
+    counts = read_batch_records(spark, data_dir).groupBy("file_name").agg(
+        F.count("*").alias("n_records"),
+        F.count_if(~well_formed).alias("n_malformed"),
+        F.count_if(well_formed & F.col("text").isNull()).alias("n_null_text"),
+    )
+    dated_as = {stage: file_date(F.col("file_name"), stage) for stage in FILE_NAMES}
+    stages = (F.when(day.isNotNull(), stage) for stage, day in dated_as.items())
+    files = counts.select(
+        "file_name",
+        F.coalesce(*stages, F.lit("stray")).alias("stage"),
+        F.coalesce(*dated_as.values()).alias("batch_date"),
+        *counts.columns[1:],
+    )
+    # A stage has at most one file a day. Strays have no such bound, so each is a group of its own.
+    rivals = Window.partitionBy("stage", F.when(F.col("stage") == "stray", F.col("file_name")))
+    is_newest = F.col("batch_date") == F.max("batch_date").over(rivals)
+    return files.withColumn("is_newest", F.coalesce(is_newest, F.lit(False)))
 
 
 def dated_batch_rerun(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Rehearse reruns: store all notes by day, redo one day by keyword and empty the one before."""
-    notes = selection.staged_columns(Warehouse(spark, data_dir)["clinical_notes"])
-    store = BatchStore(spark, output_folder(spark, None))
-    store.write_days("new", selection.with_batch_date(notes))
-    store.write("new", run_date, selection.with_keywords(selection.created_yesterday(notes, run_date)))
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    staged = selection.staged_columns(notes)
+    store = BatchStore(spark, scratch_folder(spark, "output").path)
+    store.write_days("new", selection.with_batch_date(staged))
+    store.write("new", run_date, selection.with_keywords(selection.created_yesterday(staged, run_date)))
     store.write("new", run_date - timedelta(days=1), empty_table(spark, STAGED_NOTE))
     return store.read_all("new")
+
+
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
+_FIELD = r'("(?:[^"]|"")*"|[^",\r\n]*)'
+_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
+
+PARSED_RECORDS_SQL = f"""
+WITH split AS (
+    SELECT record_id, file_name,
+           regexp_full_match(csv_record, '{",".join([_FIELD] * 5)}') AS has_five_fields,
+           regexp_extract(csv_record, '^{",".join([_FIELD] * 5)}$', ['a', 'b', 'c', 'd', 'e']) AS raw
+    FROM batch_records),
+unquoted AS (
+    SELECT *, list_transform(
+        [raw.a, raw.b, raw.c, raw.d, raw.e],
+        lambda f: nullif(if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f), '')) AS field
+    FROM split),
+typed AS (
+    SELECT *, field[5] AS text,
+           try_cast(regexp_extract(field[1], '^-?[0-9]+$') AS BIGINT) AS pt_id,
+           try_cast(regexp_extract(field[2], '^-?[0-9]+$') AS BIGINT) AS doc_id,
+           try_cast(regexp_extract(field[3], '^{_TIME}$') AS TIMESTAMP) AS doc_date,
+           try_cast(regexp_extract(field[4], '^{_TIME}$') AS TIMESTAMP) AS revision_date
+    FROM unquoted),
+judged AS (
+    SELECT *, has_five_fields
+          AND (field[1] IS NULL) = (pt_id IS NULL) AND (field[2] IS NULL) = (doc_id IS NULL)
+          AND (field[3] IS NULL) = (doc_date IS NULL)
+          AND (field[4] IS NULL) = (revision_date IS NULL) AS well_formed
+    FROM typed)
+SELECT record_id, file_name, well_formed,
+       if(well_formed, pt_id, NULL) AS pt_id, if(well_formed, doc_id, NULL) AS doc_id,
+       if(well_formed, doc_date, NULL) AS doc_date,
+       if(well_formed, revision_date, NULL) AS revision_date, if(well_formed, text, NULL) AS text
+FROM judged"""
+
+DATED_RECORDS_SQL = rf"""
+SELECT *, CASE WHEN batch_date IS NULL THEN 'stray'
+               WHEN contains(file_name, 'PROCESSED') THEN 'processed' ELSE 'new' END AS stage
+FROM (SELECT *, try_strptime(regexp_extract(
+          file_name, '^new_docs_([0-9]{{4}}_[0-9]{{2}}_[0-9]{{2}})(_PROCESSED)?\.csv$', 1),
+          '%Y_%m_%d')::DATE AS batch_date
+      FROM ({PARSED_RECORDS_SQL}))"""
+
+FILE_SUMMARY_SQL = f"""
+SELECT file_name, stage, batch_date, count(*) AS n_records,
+       count(*) FILTER (NOT well_formed) AS n_malformed,
+       count(*) FILTER (well_formed AND text IS NULL) AS n_null_text,
+       coalesce(batch_date = max(batch_date) OVER (PARTITION BY stage), false) AS is_newest
+FROM ({DATED_RECORDS_SQL}) GROUP BY file_name, stage, batch_date"""
+
+BATCHES_AFTER_RERUN_SQL = f"""
+SELECT doc_date::DATE + 1 AS batch_date, pt_id, doc_id, doc_date, revision_date, text
+FROM clinical_notes
+WHERE batch_date <> DATE '2024-01-30' AND (batch_date <> DATE '2024-01-31' OR {IS_KEYWORD_NOTE})"""

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from notetriage.errors import EmptyBatchError
 from notetriage.functions import dates
 from notetriage.plans import stages
-from notetriage.plans.daily import DailyRun, backfill
-from notetriage.queries.defaults import RUN_DATE, output_folder
+from notetriage.plans.stages import DailyRun, backfill
+from notetriage.queries.batches import DATED_RECORDS_SQL
+from notetriage.queries.shared_sql import IS_UNKNOWN, KEYWORD_ROWS, cleaned_for_serving, scored
 from notetriage.session import spread
-from notetriage.sources.batches import BatchStore
-from notetriage.sources.csv_files import csv_writer
+from notetriage.settings import RUN_DATE
+from notetriage.sources.batches import CSV_WRITE_OPTIONS, BatchStore
 from notetriage.sources.deliveries import RecordTable
-from notetriage.sources.schemas import STAGED_NOTE
-from notetriage.sources.tables import read_table
+from notetriage.sources.schemas import BATCH_RECORDS, CLINICAL_NOTES, KNOWN_DOCUMENTS, STAGED_NOTE
+from notetriage.sources.scratch import scratch_folder
 from notetriage.sources.warehouse import Warehouse
 
 
@@ -26,35 +27,40 @@ def daily_extract(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Stage yesterday's notes that mention radiation therapy."""
-    staging = f"{output_folder(spark, output)}/staging"
-    stages.extract(spark, Warehouse(spark, data_dir).path("clinical_notes"), staging, run_date)
-    return read_table(spark, staging, STAGED_NOTE)
+    output = output or scratch_folder(spark, "output").path
+    staging = f"{output}/staging"
+    stages.extract(spark, f"{data_dir}/clinical_notes.parquet", staging, run_date)
+    return spark.read.schema(STAGED_NOTE).parquet(staging)
 
 
 def daily_filter_new(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Export the staged notes that are recent and not yet known as the day's CSV batch."""
-    tables = Warehouse(spark, data_dir)
-    store = BatchStore(spark, output_folder(spark, output))
-    stages.extract(spark, tables.path("clinical_notes"), store.folder / "staging", run_date)
-    stages.filter_new(store.folder / "staging", tables.path("known_documents"), store, run_date)
+    output = output or scratch_folder(spark, "output").path
+    store = BatchStore(spark, output)
+    stages.extract(spark, f"{data_dir}/clinical_notes.parquet", store.folder / "staging", run_date)
+    stages.filter_new(store.folder / "staging", f"{data_dir}/known_documents.parquet", store, run_date)
     return _stored(store, "new", run_date)
 
 
 def clean_newest_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reduce the notes of the newest delivered raw batch to their cleaned key sentences."""
+    records = spark.read.schema(BATCH_RECORDS).parquet(f"{data_dir}/batch_records.parquet")
+    output = output or scratch_folder(spark, "output").path
     tables = Warehouse(spark, data_dir)
-    store = BatchStore(spark, output_folder(spark, output))
-    report = stages.clean_batch(RecordTable(tables["batch_records"]), store, tables.serving_cleaner())
+    store = BatchStore(spark, output)
+    report = stages.clean_batch(RecordTable(records), store, tables.serving_cleaner())
     return _stored(store, "processed", report.batch_date)
 
 
 def classify_newest_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Label the notes of the newest delivered processed batch for human review."""
+    records = spark.read.schema(BATCH_RECORDS).parquet(f"{data_dir}/batch_records.parquet")
+    output = output or scratch_folder(spark, "output").path
     tables = Warehouse(spark, data_dir)
-    store = BatchStore(spark, output_folder(spark, output))
-    report = stages.classify_batch(RecordTable(tables["batch_records"]), store, tables.scorer())
+    store = BatchStore(spark, output)
+    report = stages.classify_batch(RecordTable(records), store, tables.scorer())
     return _stored(store, "classified", report.batch_date)
 
 
@@ -80,19 +86,23 @@ def daily_run_restart(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 
 def backfill_daily_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the review batch of every past run date at once, late notes included."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    registry = spark.read.schema(KNOWN_DOCUMENTS).parquet(f"{data_dir}/known_documents.parquet")
+    output = output or scratch_folder(spark, "output").path
     tables = Warehouse(spark, data_dir)
-    store = BatchStore(spark, output_folder(spark, output))
-    backfill(spread(tables["clinical_notes"]), tables["known_documents"], tables.classifier(), store)
+    store = BatchStore(spark, output)
+    backfill(spread(notes), registry, tables.classifier(), store)
     return store.read_all("classified").drop("doc_date", "text")
 
 
 def _daily_run(spark: SparkSession, data_dir: str, run_date: date, output: str | None) -> DailyRun:
+    output = output or scratch_folder(spark, "output").path
     tables = Warehouse(spark, data_dir)
-    store = BatchStore(spark, output_folder(spark, output))
+    store = BatchStore(spark, output)
     return DailyRun(
         run_date,
-        source=tables.path("clinical_notes"),
-        registry=tables.path("known_documents"),
+        source=f"{data_dir}/clinical_notes.parquet",
+        registry=f"{data_dir}/known_documents.parquet",
         staging=store.folder / "staging",
         store=store,
         classifier=tables.classifier(),
@@ -114,5 +124,53 @@ class _StoreThatIsCutOff(BatchStore):
         if stage != "processed":
             return super().write(stage, day, rows)
         unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-        csv_writer(rows).options(**unmarked).save(self.path(stage, day))
+        rows.write.options(**CSV_WRITE_OPTIONS, **unmarked).csv(self.path(stage, day), mode="overwrite")
         raise _CutOff
+
+
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
+_NOTE = "batch_date, pt_id, doc_id, doc_date, revision_date"
+
+
+def _newest(stage: str) -> str:
+    return f"""
+    FROM (FROM ({DATED_RECORDS_SQL}) WHERE stage = '{stage}'
+          QUALIFY batch_date = max(batch_date) OVER ())
+    WHERE well_formed"""
+
+
+STAGED_NOTES_SQL = f"""
+SELECT pt_id, doc_id, doc_date, revision_date, text {KEYWORD_ROWS}
+AND doc_date::DATE = DATE '2024-01-30'"""
+
+NEW_BATCH_SQL = f"""
+SELECT DATE '2024-01-31' AS batch_date, * FROM ({STAGED_NOTES_SQL})
+WHERE revision_date::DATE >= DATE '2024-01-24' AND {IS_UNKNOWN}"""
+
+CLEANED_NEWEST_BATCH_SQL = f"""
+SELECT {_NOTE}, parsed_text AS text, parsed_text IS NOT NULL AS parse_ok
+FROM ({cleaned_for_serving(_newest("new"))})"""
+
+_ALREADY_CLEANED = f"SELECT *, text AS parsed_text FROM ({_newest('processed')})"
+CLASSIFIED_NEWEST_BATCH_SQL = f"SELECT {_NOTE}, text, predicted_label FROM ({scored(_ALREADY_CLEANED)})"
+
+REVIEW_BATCH_SQL = f"""
+SELECT {_NOTE}, parsed_text AS text, predicted_label
+FROM ({scored(cleaned_for_serving(NEW_BATCH_SQL))})"""
+
+_FIGURES = """count(*) AS n_rows, count(DISTINCT doc_id) AS n_documents,
+    coalesce(sum(length(text)), 0)::BIGINT AS n_chars"""
+STAGE_FIGURES_SQL = f"""
+WITH review AS MATERIALIZED ({REVIEW_BATCH_SQL})
+SELECT 'staged' AS stage, {_FIGURES}, NULL::BIGINT AS n_positive FROM ({STAGED_NOTES_SQL})
+UNION ALL SELECT 'new', {_FIGURES}, NULL FROM ({NEW_BATCH_SQL})
+UNION ALL SELECT 'processed', {_FIGURES}, NULL FROM review
+UNION ALL SELECT 'classified', {_FIGURES}, count(*) FILTER (predicted_label = 1) FROM review"""
+
+_DUE_ON_ANY_DATE = f"""
+SELECT doc_date::DATE + 1 AS batch_date, * {KEYWORD_ROWS}
+AND revision_date::DATE >= doc_date::DATE - 6 AND {IS_UNKNOWN}"""
+BACKFILLED_BATCHES_SQL = f"""
+SELECT batch_date, pt_id, doc_id, revision_date, predicted_label
+FROM ({scored(cleaned_for_serving(_DUE_ON_ANY_DATE))})"""

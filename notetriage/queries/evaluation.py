@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from notetriage.functions.weights import for_ranking, probability, ratio
 from notetriage.operators import evaluation
+from notetriage.operators.ordering import with_position, with_preceding
 from notetriage.operators.sampling import with_usable_label
 from notetriage.operators.scoring import Classifier, Scorer, score_with_each
 from notetriage.operators.versions import reviewed_documents
+from notetriage.queries import shared_sql as sql
 from notetriage.session import concurrently, spread
+from notetriage.sources.schemas import CLINICAL_NOTES, LABELED_NOTES, REVIEW_DECISIONS, SAVED_MODELS
+from notetriage.sources.scratch import materialize
 from notetriage.sources.warehouse import Warehouse
 
 
@@ -36,48 +43,233 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how precision, recall and the review load change with the decision threshold."""
-    return evaluation.threshold_sweep(_scored_examples(spark, data_dir))
+    return sweep_thresholds(_scored_examples(spark, data_dir))
+
+
+def sweep_thresholds(scored: DataFrame, percents: Sequence[int] = range(5, 100, 5)) -> DataFrame:
+    """Workload, precision and recall if notes were flagged above each probability threshold."""
+    rows = scored.select(probability(F.col("margin")).alias("p"), (F.col("label") == 1).alias("treated"))
+    tallies = [
+        F.struct(
+            F.lit(percent).alias("threshold_pct"),
+            F.count_if(F.col("p") > percent / 100).alias("n_flagged"),
+            F.count_if((F.col("p") > percent / 100) & F.col("treated")).alias("n_true_positive"),
+        )
+        for percent in percents
+    ]
+    counted = rows.agg(F.count_if("treated").alias("n_treated"), F.array(*tallies).alias("all"))
+    found = F.col("n_true_positive")
+    return counted.select("n_treated", F.inline("all")).select(
+        "threshold_pct",
+        "n_flagged",
+        found,
+        (F.col("n_treated") - found).alias("n_missed"),
+        ratio(found, F.col("n_flagged")).alias("precision"),
+        ratio(found, F.col("n_treated")).alias("recall"),
+    )
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, in ten bands, whether predicted probabilities match the share of treated examples."""
-    return evaluation.calibration(_scored_examples(spark, data_dir))
+    return calibration(_scored_examples(spark, data_dir))
+
+
+def calibration(scored: DataFrame, n_bands: int = 10) -> DataFrame:
+    """Per band of predicted probability that has examples: that probability against the truth."""
+    likelihood = probability(F.col("margin"))
+    band = F.least(F.floor(likelihood * n_bands), F.lit(n_bands - 1)).cast("int")
+    return scored.groupBy(band.alias("band")).agg(
+        F.count("*").alias("n_examples"),
+        F.avg(likelihood).alias("mean_probability"),
+        F.avg("label").alias("treated_share"),
+    )
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how well each saved model ranks treated above untreated examples."""
+    examples = spark.read.schema(LABELED_NOTES).parquet(f"{data_dir}/labeled_notes.parquet")
+    models = spark.read.schema(SAVED_MODELS).parquet(f"{data_dir}/saved_models.parquet")
     tables = Warehouse(spark, data_dir)
     names = list(tables.intercepts)
     scorers = concurrently(spark, [partial(Scorer, tables.model(name)) for name in names])
-    examples = with_usable_label(spread(tables["labeled_notes"]))
-    areas = evaluation.roc_auc(score_with_each(examples, dict(zip(names, scorers))), ["model_name"])
-    every_model = tables["saved_models"].select("model_name")
+    usable = with_usable_label(spread(examples))
+    areas = area_under_roc(score_with_each(usable, dict(zip(names, scorers))), ["model_name"])
+    every_model = models.select("model_name")
     return every_model.join(areas, "model_name", "left").fillna(0, ["n_positive", "n_negative"])
 
 
+def area_under_roc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The exact share of (treated, untreated) pairs ranked the right way; a tie counts a half.
+
+    No pair is formed: each distinct margin only needs the number of negatives below it.
+    """
+    levels = scored.groupBy(*by, for_ranking(F.col("margin")).alias("level")).agg(
+        F.count_if(F.col("label") == 1).alias("positives"),
+        F.count_if(F.col("label") == 0).alias("negatives"),
+    )
+    ranked = with_preceding(levels, ["level"], by, {"negatives_below": F.col("negatives")})
+    # Pair counts outgrow a 64-bit integer at a few billion examples.
+    half_wins = F.col("positives").cast("decimal(18, 0)") * (
+        2 * F.col("negatives_below") + F.col("negatives")
+    )
+    n_positive, n_negative = F.sum("positives"), F.sum("negatives")
+    auc = F.try_divide(F.sum(half_wins).cast("double"), 2.0 * n_positive * n_negative)
+    return ranked.groupBy(*by).agg(
+        n_positive.alias("n_positive"), n_negative.alias("n_negative"), auc.alias("auc")
+    )
+
+
 def misclassified_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the labelled notes that fool the classifier, most confident mistakes first."""
-    mistakes = evaluation.ranked_mistakes(_scored_examples(spark, data_dir))
-    return mistakes.select("example_id", "error_type", "rank", "margin", "parsed_text")
+    """List the labelled notes that fool the classifier, ranked by confidence within each type of error."""
+    wrong = _scored_examples(spark, data_dir).where(F.col("predicted_label") != F.col("label"))
+    error_type = F.when(F.col("label") == 0, "false_positive").otherwise("false_negative")
+    mistakes = materialize(wrong.withColumn("error_type", error_type))
+    most_confident_first = [for_ranking(F.abs("margin")).desc(), "example_id"]
+    ranked = with_position(mistakes, most_confident_first, by=["error_type"])
+    return ranked.select("example_id", "error_type", (F.col("position") + 1).alias("rank"), "margin", "parsed_text")
 
 
 def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the classifier with the human verdicts, department by department."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    decisions = spark.read.schema(REVIEW_DECISIONS).parquet(f"{data_dir}/review_decisions.parquet")
     tables = Warehouse(spark, data_dir)
-    reviewed = reviewed_documents(tables["clinical_notes"], tables["review_decisions"])
-    return evaluation.agreement(tables.classifier().classify(reviewed), "department")
+    reviewed = reviewed_documents(notes, decisions)
+    judged = tables.classifier().classify(reviewed)
+    by_model, by_person = F.col("predicted_label") == 1, F.col("verdict") == 1
+    return judged.groupBy("department").agg(
+        F.count("*").alias("n_documents"),
+        F.count_if(by_model & by_person).alias("n_both"),
+        F.count_if(by_model & ~by_person).alias("n_model_only"),
+        F.count_if(~by_model & by_person).alias("n_reviewer_only"),
+        (F.count_if(by_model == by_person) / F.count("*")).alias("agreement"),
+    )
 
 
 def peer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often people agree with each other, the yardstick for the model's agreement."""
-    return evaluation.peer_agreement(with_usable_label(Warehouse(spark, data_dir)["review_decisions"]))
+    decisions = spark.read.schema(REVIEW_DECISIONS).parquet(f"{data_dir}/review_decisions.parquet")
+    return agreement_among_peers(with_usable_label(decisions))
+
+
+def agreement_among_peers(decisions: DataFrame) -> DataFrame:
+    """Per ``reviewer_id``: how often their last word on a document matches that of each colleague.
+
+    No pair of decisions is formed: a document's counts of opinions say how many agree with each.
+    """
+    label = F.col("label")
+    opinions = (
+        decisions.dropna(subset="reviewer_id")
+        .groupBy("doc_id", "reviewer_id")
+        .agg(F.max(F.struct("reviewed_at", "review_id", "label"))["label"].alias("label"))
+    )
+    # However many decisions a document has, at most one per member of staff is left.
+    document = Window.partitionBy("doc_id")
+    n_opinions, n_positive = F.count("*").over(document), F.sum(label).over(document)
+    n_alike = F.when(label == 1, n_positive).otherwise(n_opinions - n_positive)
+    compared = opinions.withColumns({"others": n_opinions - 1, "alike": n_alike - 1})
+    return compared.groupBy("reviewer_id").agg(
+        F.count("*").alias("n_documents"),
+        F.sum("others").alias("n_comparisons"),
+        F.try_divide(F.sum("alike"), F.sum("others")).alias("agreement"),
+    )
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    examples = spark.read.schema(LABELED_NOTES).parquet(f"{data_dir}/labeled_notes.parquet")
     tables = Warehouse(spark, data_dir)
     classifier = Classifier.as_trained(tables.scorer())
-    return classifier.classify(spread(tables["labeled_notes"]), "parsed_text").drop("pt_id", "text")
+    return classifier.classify(spread(examples), "parsed_text").drop("pt_id", "text")
 
 
 def _scored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_usable_label(_scored(spark, data_dir))
+
+
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
+_SCORED = sql.scored(sql.CLEANED_EXAMPLES)
+_EXAMPLES = f"(FROM ({_SCORED}) WHERE label IN (0, 1))"
+
+EXAMPLE_SCORES_SQL = f"SELECT example_id, label, margin, predicted_label FROM ({_SCORED})"
+
+ACCURACY_SQL = f"""
+SELECT count(*) AS n_examples, count(*) FILTER (label = predicted_label) AS n_correct,
+       avg((label = predicted_label)::INT) AS accuracy,
+       greatest(avg(label), avg(1 - label)) AS baseline_accuracy
+FROM {_EXAMPLES}"""
+
+CONFUSION_MATRIX_SQL = f"""
+SELECT label, predicted_label, count(example_id) AS n_examples
+FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS cells(label, predicted_label)
+LEFT JOIN {_EXAMPLES} USING (label, predicted_label) GROUP BY ALL"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH classes AS MATERIALIZED (
+    SELECT class::VARCHAR AS row_name,
+           coalesce(avg((label = class)::INT) FILTER (predicted_label = class), 0) AS "precision",
+           coalesce(avg((predicted_label = class)::INT) FILTER (label = class), 0) AS recall,
+           coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1,
+           count(*) FILTER (label = class) AS support
+    FROM (VALUES (0), (1)) AS labels(class) LEFT JOIN {_EXAMPLES} ON true GROUP BY class),
+shares AS (SELECT *, coalesce(support / nullif(sum(support) OVER (), 0), 0) AS part FROM classes)
+FROM classes
+UNION ALL SELECT 'accuracy', NULL, NULL, sum(part * recall), sum(support)::BIGINT FROM shares
+UNION ALL SELECT 'macro avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT
+          FROM shares
+UNION ALL SELECT 'weighted avg', sum(part * "precision"), sum(part * recall), sum(part * f1),
+                 sum(support)::BIGINT FROM shares"""
+
+THRESHOLD_SWEEP_SQL = f"""
+SELECT threshold_pct, count(*) FILTER (flagged) AS n_flagged,
+       count(*) FILTER (flagged AND label = 1) AS n_true_positive,
+       count(*) FILTER (NOT flagged AND label = 1) AS n_missed,
+       coalesce(avg(label) FILTER (flagged), 0) AS "precision",
+       coalesce(avg(flagged::INT) FILTER (label = 1), 0) AS recall
+FROM (SELECT pct::INT AS threshold_pct, label, 1 / (1 + exp(-margin)) > pct / 100 AS flagged
+      FROM range(5, 100, 5) AS thresholds(pct) LEFT JOIN {_EXAMPLES} ON true)
+GROUP BY threshold_pct"""
+
+CALIBRATION_SQL = f"""
+SELECT least(floor(likelihood * 10), 9)::INT AS band, count(*) AS n_examples,
+       avg(likelihood) AS mean_probability, avg(label) AS treated_share
+FROM (SELECT label, 1 / (1 + exp(-margin)) AS likelihood FROM {_EXAMPLES}) GROUP BY band"""
+
+ROC_AUC_SQL = f"""
+WITH levels AS MATERIALIZED (
+    SELECT model_name, label, round(margin, 9) AS level
+    FROM ({sql.scored_by_all(sql.CLEANED_EXAMPLES)})),
+areas AS (
+    SELECT model_name, avg((sign(treated.level - untreated.level) + 1) / 2) AS auc
+    FROM levels AS treated JOIN levels AS untreated USING (model_name)
+    WHERE treated.label = 1 AND untreated.label = 0 GROUP BY model_name)
+SELECT model_name, count(*) FILTER (label = 1) AS n_positive,
+       count(*) FILTER (label = 0) AS n_negative, any_value(auc) AS auc
+FROM saved_models LEFT JOIN levels USING (model_name) LEFT JOIN areas USING (model_name)
+GROUP BY model_name"""
+
+RANKED_MISTAKES_SQL = f"""
+SELECT example_id, if(label = 0, 'false_positive', 'false_negative') AS error_type,
+       row_number() OVER (PARTITION BY label
+                          ORDER BY round(abs(margin), 9) DESC, example_id) AS rank,
+       margin, parsed_text
+FROM {_EXAMPLES} WHERE label <> predicted_label"""
+
+AGREEMENT_SQL = f"""
+SELECT department, count(*) AS n_documents,
+       count(*) FILTER (predicted_label + verdict = 2) AS n_both,
+       count(*) FILTER (predicted_label > verdict) AS n_model_only,
+       count(*) FILTER (predicted_label < verdict) AS n_reviewer_only,
+       avg((predicted_label = verdict)::INT) AS agreement
+FROM ({sql.scored(sql.cleaned_for_serving(sql.REVIEWED_ROWS))}) GROUP BY department"""
+
+PEER_AGREEMENT_SQL = """
+WITH opinions AS (
+    FROM review_decisions WHERE label IN (0, 1) AND reviewer_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY doc_id, reviewer_id
+                               ORDER BY reviewed_at DESC, review_id DESC) = 1)
+SELECT own.reviewer_id, count(DISTINCT own.doc_id) AS n_documents, count(other.label) AS n_comparisons,
+       avg((own.label = other.label)::INT) AS agreement
+FROM opinions AS own
+LEFT JOIN opinions AS other ON own.doc_id = other.doc_id AND own.reviewer_id <> other.reviewer_id
+GROUP BY own.reviewer_id"""

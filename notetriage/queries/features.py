@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from notetriage.operators import sampling, vocabulary
 from notetriage.plans.maintenance import learn_vocabulary
+from notetriage.queries.shared_sql import CLEANED_EXAMPLES, term_counts
 from notetriage.queries.text import clean_for_training
 from notetriage.session import spread
+from notetriage.sources.schemas import LABELED_NOTES
 from notetriage.sources.scratch import ScratchTable, materialize
 from notetriage.sources.warehouse import Warehouse
 
@@ -44,24 +46,61 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = sampling.SPLIT_SEED) -> DataFrame:
     """Split the examples, at random but repeatably, into 70% for training and 30% for testing."""
-    return sampling.with_split(_labels(spark, data_dir), seed=seed)
+    examples = spark.read.schema(LABELED_NOTES).parquet(f"{data_dir}/labeled_notes.parquet")
+    labels = sampling.with_usable_label(examples).select("example_id", "label")
+    return sampling.with_split(labels, seed=seed)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the class weights that offset the uneven labels."""
-    return sampling.balanced_class_weights(_labels(spark, data_dir))
+    examples = spark.read.schema(LABELED_NOTES).parquet(f"{data_dir}/labeled_notes.parquet")
+    labels = sampling.with_usable_label(examples).select("example_id", "label")
+    return sampling.balanced_class_weights(labels)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, n_folds: int = sampling.N_FOLDS) -> DataFrame:
     """Assign the examples to cross-validation folds that keep the class shares."""
-    return sampling.with_folds(_labels(spark, data_dir), n_folds)
+    examples = spark.read.schema(LABELED_NOTES).parquet(f"{data_dir}/labeled_notes.parquet")
+    labels = sampling.with_usable_label(examples).select("example_id", "label")
+    return sampling.with_folds(labels, n_folds)
 
 
 def _all_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    examples = spark.read.schema(LABELED_NOTES).parquet(f"{data_dir}/labeled_notes.parquet")
     tables = Warehouse(spark, data_dir)
-    return learn_vocabulary(spread(tables["labeled_notes"]), tables.text_settings).terms
+    return learn_vocabulary(spread(examples), tables.text_settings).terms
 
 
-def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    examples = Warehouse(spark, data_dir)["labeled_notes"]
-    return sampling.with_usable_label(examples).select("example_id", "label")
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
+TERM_COUNTS_SQL = f"SELECT example_id, term, n_tokens, term_count FROM ({term_counts(CLEANED_EXAMPLES)})"
+
+_N_DOCUMENTS = "(SELECT count(*) FROM labeled_notes)"
+_TERMS = f"""
+SELECT term, sum(term_count)::BIGINT AS total_count, count(*) AS df,
+       ln((1 + {_N_DOCUMENTS}) / (1 + count(*))) + 1 AS idf
+FROM ({TERM_COUNTS_SQL}) GROUP BY term"""
+
+VOCABULARY_SQL = f"""
+SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_index, df, idf FROM ({_TERMS})"""
+
+PRUNED_VOCABULARY_SQL = f"""
+SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_index, total_count, df, idf
+FROM (FROM ({_TERMS}) WHERE df >= 2 ORDER BY total_count DESC, term LIMIT 5000)"""
+
+TFIDF_WEIGHTS_SQL = f"""
+SELECT example_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY example_id)) AS weight
+FROM (SELECT *, term_count
+                * (ln((1 + {_N_DOCUMENTS}) / (1 + count(*) OVER (PARTITION BY term))) + 1) AS raw
+      FROM ({TERM_COUNTS_SQL}))"""
+
+CLASS_WEIGHTS_SQL = """
+SELECT label, count(*) AS n_examples,
+       sum(count(*)) OVER () / (count(*) * count(*) OVER ()) AS weight
+FROM labeled_notes WHERE label IN (0, 1) GROUP BY label"""
+
+STRATIFIED_FOLDS_SQL = """
+SELECT example_id, label,
+       (5 * (row_number() OVER (PARTITION BY label ORDER BY example_id) - 1)
+        // count(*) OVER (PARTITION BY label))::INT AS fold
+FROM labeled_notes WHERE label IN (0, 1)"""

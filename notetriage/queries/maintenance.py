@@ -14,34 +14,49 @@ from notetriage.operators import selection
 from notetriage.operators.scoring import Scorer, score_with_each
 from notetriage.operators.versions import reviewed_documents
 from notetriage.plans import maintenance
-from notetriage.plans.retention import HeldNotes
-from notetriage.queries.defaults import RUN_DATE, output_folder
+from notetriage.plans.maintenance import HeldNotes
+from notetriage.queries.daily import NEW_BATCH_SQL
+from notetriage.queries.shared_sql import (
+    CLEANED_EXAMPLES,
+    CURRENT_VERSIONS,
+    KEYWORD_ROWS,
+    REVIEWED_ROWS,
+    VERDICTS,
+    cleaned_for_training,
+    scored_by_all,
+    term_counts,
+)
 from notetriage.session import concurrently, spread
+from notetriage.settings import RUN_DATE
 from notetriage.sources.models import load_model, save_model, save_vocabulary
-from notetriage.sources.tables import read_table, write_table
+from notetriage.sources.schemas import CLINICAL_NOTES, KNOWN_DOCUMENTS, LABELED_NOTES, REVIEW_DECISIONS
+from notetriage.sources.scratch import scratch_folder
 from notetriage.sources.warehouse import Warehouse
 
 
 def register_new_documents(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Add the day's documents to a copy of the registry, twice, to no further effect."""
-    tables = Warehouse(spark, data_dir)
-    registry = f"{output_folder(spark, None)}/registry"
-    original = tables["known_documents"].withColumn("inserted", F.lit(False))
-    write_table(original, registry)
-    created = selection.created_yesterday(tables["clinical_notes"], run_date)
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    registry = spark.read.schema(KNOWN_DOCUMENTS).parquet(f"{data_dir}/known_documents.parquet")
+    copy = scratch_folder(spark, "output") / "registry"
+    original = registry.withColumn("inserted", F.lit(False))
+    original.write.parquet(copy)
+    created = selection.created_yesterday(notes, run_date)
     batch = selection.with_keywords(selection.recently_revised(created, run_date))
     for _ in range(2):
-        maintenance.register_documents(batch, registry, run_date)
-    return read_table(spark, registry, original.schema)
+        maintenance.register_documents(batch, copy, run_date)
+    return spark.read.schema(original.schema).parquet(copy)
 
 
 def merge_review_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the human decisions into the registry: one row per document, latest verdict."""
-    tables = Warehouse(spark, data_dir)
-    registry = maintenance.VerdictRegistry(spark, f"{output_folder(spark, output)}/verdicts")
-    registry.merge_known(tables["known_documents"])
-    registry.merge_decisions(tables["review_decisions"])
-    return registry.read()
+    registry = spark.read.schema(KNOWN_DOCUMENTS).parquet(f"{data_dir}/known_documents.parquet")
+    decisions = spark.read.schema(REVIEW_DECISIONS).parquet(f"{data_dir}/review_decisions.parquet")
+    output = output or scratch_folder(spark, "output").path
+    stored = maintenance.VerdictRegistry(spark, f"{output}/verdicts")
+    stored.merge_known(registry)
+    stored.merge_decisions(decisions)
+    return stored.read()
 
 
 def merge_note_revisions(
@@ -51,8 +66,9 @@ def merge_note_revisions(
     output: str | None = None,
 ) -> DataFrame:
     """Build the table of each document's current version from two successive loads."""
-    notes = Warehouse(spark, data_dir)["clinical_notes"]
-    current = maintenance.CurrentNotes(spark, f"{output_folder(spark, output)}/current_notes")
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    output = output or scratch_folder(spark, "output").path
+    current = maintenance.CurrentNotes(spark, f"{output}/current_notes")
     early = F.col("loaded_at") < dates.midnight(dates.day(second_load_from))
     current.merge(notes.where(early))
     current.merge(notes.where(~early))
@@ -63,11 +79,13 @@ def purge_reviewed_notes(
     spark: SparkSession, data_dir: str, cutoff: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Store the keyword notes by day, then purge the reviewed ones, twice. Gives the batches and the log."""
-    tables = Warehouse(spark, data_dir)
-    dated = selection.with_batch_date(selection.with_keywords(tables["clinical_notes"]))
-    held = HeldNotes(dated, output_folder(spark, output))
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    decisions = spark.read.schema(REVIEW_DECISIONS).parquet(f"{data_dir}/review_decisions.parquet")
+    output = output or scratch_folder(spark, "output").path
+    dated = selection.with_batch_date(selection.with_keywords(notes))
+    held = HeldNotes(dated, output)
     for _ in range(2):
-        held.purge(tables["review_decisions"], cutoff)
+        held.purge(decisions, cutoff)
     logged = held.log.read().withColumn("purged", F.lit(True))
     both = held.remaining().withColumn("purged", F.lit(False)).unionByName(logged, allowMissingColumns=True)
     return both.select("batch_date", "doc_id", "revision_date", "pt_id", "text", "purged")
@@ -75,17 +93,23 @@ def purge_reviewed_notes(
 
 def vocabulary_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the training vocabulary, then merge in the documents that have a verdict."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    examples = spark.read.schema(LABELED_NOTES).parquet(f"{data_dir}/labeled_notes.parquet")
+    decisions = spark.read.schema(REVIEW_DECISIONS).parquet(f"{data_dir}/review_decisions.parquet")
+    output = output or scratch_folder(spark, "output").path
     tables = Warehouse(spark, data_dir)
-    path, settings = f"{output_folder(spark, output)}/vocabulary", tables.text_settings
-    save_vocabulary(maintenance.learn_vocabulary(spread(tables["labeled_notes"]), settings), path)
-    reviewed = reviewed_documents(tables["clinical_notes"], tables["review_decisions"])
+    path, settings = f"{output}/vocabulary", tables.text_settings
+    save_vocabulary(maintenance.learn_vocabulary(spread(examples), settings), path)
+    reviewed = reviewed_documents(notes, decisions)
     return maintenance.extend_vocabulary(path, reviewed, settings).terms
 
 
 def model_save_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every saved model as files and score the labelled notes with what is loaded back."""
+    examples = spark.read.schema(LABELED_NOTES).parquet(f"{data_dir}/labeled_notes.parquet")
+    output = output or scratch_folder(spark, "output").path
     tables = Warehouse(spark, data_dir)
-    folder = output_folder(spark, output)
+    folder = output
 
     def reloaded(name: str) -> Scorer:
         path = f"{folder}/model={quote(name, safe='')}"
@@ -94,5 +118,47 @@ def model_save_load(spark: SparkSession, data_dir: str, output: str | None = Non
 
     names = list(tables.intercepts)
     scorers = concurrently(spark, (partial(reloaded, name) for name in names))
-    scored = score_with_each(spread(tables["labeled_notes"]), dict(zip(names, scorers)))
+    scored = score_with_each(spread(examples), dict(zip(names, scorers)))
     return scored.select("model_name", "example_id", "margin", "predicted_label")
+
+
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
+EXTENDED_REGISTRY_SQL = f"""
+SELECT doc_id, recorded_at, false AS inserted FROM known_documents
+UNION ALL
+SELECT DISTINCT doc_id, TIMESTAMP '2024-01-31', true FROM ({NEW_BATCH_SQL})
+WHERE doc_id IS NOT NULL"""
+
+VERDICT_REGISTRY_SQL = f"""
+WITH known AS (
+    SELECT doc_id, min(recorded_at) AS recorded_at, true AS was_known
+    FROM known_documents WHERE doc_id IS NOT NULL GROUP BY doc_id)
+SELECT doc_id, recorded_at, verdict, reviewed_at,
+       CASE WHEN was_known IS NULL THEN 'inserted'
+            WHEN verdict IS NULL THEN 'unchanged' ELSE 'updated' END AS action
+FROM known FULL JOIN ({VERDICTS}) USING (doc_id)"""
+
+CURRENT_NOTES_SQL = f"""
+SELECT doc_id, pt_id, doc_date, revision_date, text, department, loaded_at
+FROM ({CURRENT_VERSIONS})"""
+
+_BOTH_SOURCES = f"""
+SELECT text, true AS is_old FROM labeled_notes UNION ALL SELECT text, false FROM ({REVIEWED_ROWS})"""
+_BOTH_CLEANED = f"SELECT is_old, parsed_text FROM ({cleaned_for_training(_BOTH_SOURCES)})"
+MERGED_VOCABULARY_SQL = f"""
+SELECT term, count(*) FILTER (is_old) AS old_df, count(*) AS df,
+       ln((1 + (SELECT count(*) FROM ({_BOTH_SOURCES}))) / (1 + count(*))) + 1 AS idf
+FROM ({term_counts(_BOTH_CLEANED)}) GROUP BY term"""
+
+MARGINS_BY_MODEL_SQL = f"""
+SELECT model_name, example_id, margin, predicted_label FROM ({scored_by_all(CLEANED_EXAMPLES)})"""
+
+PURGED_NOTES_SQL = f"""
+SELECT doc_date::DATE + 1 AS batch_date, doc_id, revision_date,
+       if(purged, NULL, pt_id) AS pt_id, if(purged, NULL, text) AS text, purged
+FROM (SELECT *, EXISTS (
+          FROM review_decisions AS decision
+          WHERE decision.doc_id = clinical_notes.doc_id AND label IN (0, 1)
+            AND reviewed_at >= loaded_at AND reviewed_at < TIMESTAMP '2024-01-31') AS purged
+      {KEYWORD_ROWS} AND doc_date IS NOT NULL)"""

@@ -1,69 +1,230 @@
-"""Signs that the model or its input has changed, exact and estimated."""
+"""Signs that the model or its input has changed: drifting wording, and labels that flip.
+
+The ``approx_`` queries read every row but shuffle only small summaries.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from notetriage.operators import monitoring, sketches, versions
 from notetriage.operators.cleaning import TRAINING_CLEANER
+from notetriage.operators.evaluation import label_grid
+from notetriage.operators.ordering import with_preceding
+from notetriage.operators.scoring import Classifier
 from notetriage.operators.selection import with_keywords
+from notetriage.operators.versions import revised_versions
+from notetriage.operators.vocabulary import partial_frequencies
+from notetriage.queries import shared_sql as sql
 from notetriage.session import concurrently, spread
+from notetriage.sources.schemas import CLINICAL_NOTES
+from notetriage.sources.scratch import ScratchTable, materialize, scratch_scope
 from notetriage.sources.warehouse import Warehouse
 
+# 2**14 registers give a HyperLogLog sketch a relative standard error of 0.8%.
+_SKETCH_BITS = 14
+# A quantile's rank is off by at most one part in this many.
+_QUANTILE_ACCURACY = 2_000
+
 
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often labels differ because serving cleans text differently from training."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
     tables = Warehouse(spark, data_dir)
-    return monitoring.cleaning_skew(_keyword_notes(tables), tables.classifier())
+    serving = tables.classifier()
+    rows = with_keywords(spread(notes))
+    scorer = serving.scorer
+    for name, cleaner in (("train", Classifier.as_trained(scorer).cleaner), ("serve", serving.cleaner)):
+        scored = scorer.score(cleaner.clean(rows, f"{name}_text"), f"{name}_text", f"{name}_")
+        rows = scored.withColumnRenamed(f"{name}_predicted_label", f"{name}_label")
+    counts = {"n_notes": F.lit(True), "n_same_text": F.col("train_text") == F.col("serve_text")}
+    return label_grid(rows, "train_label", "serve_label", counts)
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch for drift: how much of each day's wording the model knows, and what it predicts."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
     tables = Warehouse(spark, data_dir)
-    return monitoring.daily_coverage(_keyword_notes(tables), tables.classifier())
+    classifier = tables.classifier()
+    dated = with_keywords(spread(notes)).where(F.col("doc_date").isNotNull())
+    cleaned = classifier.cleaner.clean(dated, "text")
+    scored = classifier.scorer.score_with_coverage(cleaned, "text")
+    return scored.groupBy(F.col("doc_date").cast("date").alias("doc_day")).agg(
+        F.count("*").alias("n_notes"),
+        F.sum("n_terms").alias("n_terms"),
+        F.sum("n_known").alias("n_known"),
+        F.try_divide(F.sum("n_known"), F.sum("n_terms")).alias("coverage"),
+        F.count_if(F.col("n_known") == 0).alias("n_without_known"),
+        F.avg("predicted_label").alias("positive_share"),
+    )
 
 
 def model_label_changes(spark: SparkSession, data_dir: str, earlier_model: str = "previous") -> DataFrame:
     """List the keyword notes whose label flips between an earlier model and the current one."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
     tables = Warehouse(spark, data_dir)
-    parts = concurrently(spark, [tables.serving_cleaner, lambda: tables.scorer(earlier_model), tables.scorer])
-    return monitoring.flipped_labels(_keyword_notes(tables), *parts).select(
-        "pt_id", "doc_id", "revision_date", "previous_margin", "current_margin", "current_label"
+    cleaner, previous, current = concurrently(
+        spark, [tables.serving_cleaner, lambda: tables.scorer(earlier_model), tables.scorer]
+    )
+    cleaned = cleaner.clean(with_keywords(spread(notes)), "text")
+    scored = current.score(previous.score(cleaned, "text", "previous_"), "text", "current_")
+    return scored.where(F.col("previous_predicted_label") != F.col("current_predicted_label")).select(
+        "pt_id",
+        "doc_id",
+        "revision_date",
+        "previous_margin",
+        "current_margin",
+        F.col("current_predicted_label").alias("current_label"),
     )
 
 
 def revision_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the revisions that change a document's label, which no daily run looks at again."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
     tables = Warehouse(spark, data_dir)
-    return versions.label_changes(tables["clinical_notes"], tables.classifier())
+    classifier = tables.classifier()
+    with scratch_scope() as scope:
+        scored = classifier.classify(revised_versions(notes), "parsed_text")
+        # Text only orders the versions that share a date, so no other text is kept.
+        tie_break = F.when(F.col("has_ties"), F.col("text")).alias("text")
+        history = with_preceding(
+            materialize(scored.select("doc_id", "revision_date", tie_break, "predicted_label")),
+            order=["revision_date", "text"],
+            by=["doc_id"],
+            totals={"n_before": F.lit(1)},
+            latest={"previous": F.struct("revision_date", "predicted_label")},
+        )
+        changes = history.where(F.col("predicted_label") != F.col("previous.predicted_label")).select(
+            "doc_id",
+            (F.col("n_before") + 1).cast("int").alias("version"),
+            "revision_date",
+            F.col("previous.revision_date").alias("previous_revision_date"),
+            "predicted_label",
+        )
+        return scope.keep(ScratchTable(changes)).rows
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, by term length, the vocabulary that training on the whole archive would give."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
     tables = Warehouse(spark, data_dir)
-    cleaned = TRAINING_CLEANER.clean(spread(tables["clinical_notes"]))
-    return sketches.vocabulary_size(cleaned, tables.text_settings)
+    cleaned = TRAINING_CLEANER.clean(spread(notes))
+    settings = tables.text_settings
+    every_length = spark.range(1, settings.max_tokens + 1, numPartitions=1).select(
+        F.col("id").cast("int").alias("n_tokens")
+    )
+    sketch = F.hll_sketch_agg(F.col("term").cast("binary"), _SKETCH_BITS)
+    return (
+        partial_frequencies(cleaned, settings)
+        .unionByName(every_length, allowMissingColumns=True)
+        .groupBy("n_tokens")
+        .agg(
+            F.zeroifnull(F.sum("total_count")).alias("n_occurrences"),
+            F.hll_sketch_estimate(sketch).alias("approx_terms"),
+        )
+    )
 
 
-def approx_unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the terms that are frequent in keyword notes but unknown to the model."""
+def approx_unknown_terms(spark: SparkSession, data_dir: str, support: float = 0.01, error: float = 0.0025) -> DataFrame:
+    """Find the terms that are frequent in keyword notes but unknown to the model.
+
+    Every such term held by a share ``support`` of the notes is found, and none below ``support - error``.
+    This is lossy counting (Manku and Motwani, 2002). Each batch of notes forgets the terms held by
+    at most a share ``error`` of them, so the long tail never reaches the shuffle, and a count is
+    too low by at most that share of all notes. The bound is certain, however the rows are divided.
+    """
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
     tables = Warehouse(spark, data_dir)
-    notes = _keyword_notes(tables)
-    cleaner, n_notes = concurrently(spark, [tables.serving_cleaner, notes.count])
-    frequent = sketches.frequent_terms(cleaner.clean(notes), tables.text_settings, n_notes)
-    return frequent.join(tables.model_terms(), "term", "left_anti")
+    mentioning = with_keywords(spread(notes))
+    cleaner, n_notes = concurrently(spark, [tables.serving_cleaner, mentioning.count])
+    return (
+        partial_frequencies(cleaner.clean(mentioning), tables.text_settings)
+        .where(F.col("df") > error * F.col("batch_size"))
+        .groupBy("term")
+        .agg(F.sum("df").alias("approx_notes"))
+        .where(F.col("approx_notes") >= (support - error) * n_notes)
+        .join(tables.model_terms(), "term", "left_anti")
+    )
 
 
-def approx_daily_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_patients(spark: SparkSession, data_dir: str, window_days: int = 7) -> DataFrame:
     """Estimate the patients with keyword notes per day and per trailing week."""
-    return sketches.daily_patients(with_keywords(Warehouse(spark, data_dir)["clinical_notes"]))
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    days = (
+        with_keywords(notes)
+        .dropna(subset=["pt_id", "doc_date"])
+        .groupBy(F.col("doc_date").cast("date").alias("day"))
+        .agg(F.count("*").alias("n"), F.hll_sketch_agg("pt_id", _SKETCH_BITS).alias("patients"))
+    )
+    own_day = F.col("age") == 0
+    return (
+        days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
+        .groupBy(F.date_add("day", "age").alias("doc_day"))
+        .agg(
+            F.max(F.when(own_day, F.col("n"))).alias("n_notes"),
+            F.max(F.when(own_day, F.hll_sketch_estimate("patients"))).alias("approx_patients"),
+            F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("approx_patients_week"),
+        )
+        .where(F.col("n_notes").isNotNull())
+    )
 
 
-def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_quantiles(
+    spark: SparkSession, data_dir: str, by: str = "department", percentiles: Sequence[int] = (5, 25, 50, 75, 95)
+) -> DataFrame:
     """Summarise the spread of scores in each department, to see where the model is unsure."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
     tables = Warehouse(spark, data_dir)
-    return sketches.score_quantiles(tables.classifier().classify(_keyword_notes(tables)), "department")
-
-
-def _keyword_notes(tables: Warehouse) -> DataFrame:
-    return with_keywords(spread(tables["clinical_notes"]))
+    scored = tables.classifier().classify(with_keywords(spread(notes)))
+    shares = [percentile / 100 for percentile in percentiles]
+    summary = scored.groupBy(by).agg(
+        F.count("*").alias("n_notes"),
+        F.percentile_approx("margin", shares, _QUANTILE_ACCURACY).alias("approx_margin"),
+        F.lit(list(percentiles)).alias("percentile"),
+    )
+    rows = summary.select(by, "n_notes", F.inline(F.arrays_zip("percentile", "approx_margin")))
+    return rows.select(by, "percentile", "n_notes", "approx_margin")
+
+
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
+_SERVED = f"""
+SELECT text, parsed_text AS serve_text, predicted_label AS serve_label
+FROM ({sql.SCORED_KEYWORD_ROWS})"""
+CLEANING_SKEW_SQL = f"""
+SELECT train_label, serve_label, count(text) AS n_notes,
+       count(*) FILTER (parsed_text = serve_text) AS n_same_text
+FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS cells(train_label, serve_label)
+LEFT JOIN (SELECT *, predicted_label AS train_label
+           FROM ({sql.scored(sql.cleaned_for_training(_SERVED))})) USING (train_label, serve_label)
+GROUP BY ALL"""
+
+DAILY_COVERAGE_SQL = f"""
+WITH notes AS MATERIALIZED (FROM ({sql.SCORED_KEYWORD_ROWS}) WHERE doc_date IS NOT NULL),
+wording AS (
+    SELECT text_id, sum(term_count) AS total,
+           sum(term_count) FILTER (
+               term IN (SELECT term FROM model_terms WHERE model_name = 'current')) AS known
+    FROM ({sql.term_counts("SELECT DISTINCT parsed_text FROM notes")}) GROUP BY text_id)
+SELECT doc_date::DATE AS doc_day, count(*) AS n_notes, coalesce(sum(total), 0)::BIGINT AS n_terms,
+       coalesce(sum(known), 0)::BIGINT AS n_known, n_known / nullif(n_terms, 0) AS coverage,
+       count(*) - count(known) AS n_without_known, avg(predicted_label) AS positive_share
+FROM notes LEFT JOIN wording ON text_id = md5(parsed_text) GROUP BY doc_day"""
+
+_BY_PREVIOUS_MODEL = f"""
+SELECT pt_id, doc_id, revision_date, parsed_text, margin AS previous_margin
+FROM ({sql.scored(sql.CLEANED_KEYWORD_ROWS, "previous")})"""
+FLIPPED_LABELS_SQL = f"""
+SELECT pt_id, doc_id, revision_date, previous_margin, margin AS current_margin,
+       predicted_label AS current_label
+FROM ({sql.scored(_BY_PREVIOUS_MODEL)}) WHERE (previous_margin > 0) <> (margin > 0)"""
+
+_VERSIONS = "SELECT DISTINCT doc_id, revision_date, text FROM clinical_notes WHERE doc_id IS NOT NULL"
+REVISION_LABEL_CHANGES_SQL = f"""
+SELECT doc_id, (row_number() OVER history)::INT AS version, revision_date,
+       lag(revision_date) OVER history AS previous_revision_date, predicted_label
+FROM ({sql.scored(sql.cleaned_for_serving(_VERSIONS))})
+WINDOW history AS (PARTITION BY doc_id ORDER BY revision_date NULLS FIRST, text NULLS FIRST)
+QUALIFY predicted_label <> lag(predicted_label) OVER history"""

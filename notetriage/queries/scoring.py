@@ -2,35 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from notetriage.functions.weights import for_ranking
 from notetriage.operators import evaluation, patients
 from notetriage.operators.cleaning import Cleaner
+from notetriage.operators.ordering import with_position
+from notetriage.operators.sampling import with_usable_label
 from notetriage.operators.scoring import Scorer
 from notetriage.operators.selection import with_keywords
 from notetriage.operators.versions import current_keyword_versions
-from notetriage.plans.review import publish_queue
-from notetriage.queries.defaults import output_folder
+from notetriage.plans.reporting import report_count
+from notetriage.queries import shared_sql as sql
 from notetriage.session import concurrently, spread
+from notetriage.sources.batches import CSV_WRITE_OPTIONS
+from notetriage.sources.schemas import CLINICAL_NOTES, KNOWN_DOCUMENTS, REVIEW_DECISIONS
+from notetriage.sources.scratch import materialize, scratch_folder
 from notetriage.sources.warehouse import Warehouse
 
 
 def score_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every keyword note in the archive."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
     tables = Warehouse(spark, data_dir)
-    scored = tables.classifier().classify(with_keywords(spread(tables["clinical_notes"])))
+    scored = tables.classifier().classify(with_keywords(spread(notes)))
     return scored.select("pt_id", "doc_id", "doc_date", "revision_date", "margin", "predicted_label")
 
 
 def tfidf_saved_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the keyword notes' terms with the saved vocabulary and IDF, as the model sees them."""
-    return _term_weights(Warehouse(spark, data_dir)).select("doc_id", "revision_date", "term", "weight")
+    return _term_weights(spark, data_dir).select("doc_id", "revision_date", "term", "weight")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every model term's importance, and how far it really moves the archive's scores."""
     tables = Warehouse(spark, data_dir)
-    return evaluation.feature_importance(tables.model_terms(), _term_weights(tables))
+    return evaluation.feature_importance(tables.model_terms(), _term_weights(spark, data_dir))
 
 
 def top_features(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -40,9 +48,10 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def prediction_explanations(spark: SparkSession, data_dir: str, n_terms: int = 3) -> DataFrame:
     """Explain each document's prediction by the terms that moved its score most."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
     tables = Warehouse(spark, data_dir)
     cleaner, scorer = _term_weighing(tables)
-    cleaned = cleaner.clean(current_keyword_versions(tables["clinical_notes"]))
+    cleaned = cleaner.clean(current_keyword_versions(notes))
     return scorer.explain(cleaned, "doc_id", n_terms)
 
 
@@ -57,21 +66,85 @@ def patient_earlier_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_queue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the documents that await human review as CSV, likeliest prior treatment first."""
+    """Write the keyword documents that are neither known nor decided as CSV, likeliest prior treatment first.
+
+    The part files, taken by name, are in queue order.
+    """
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    registry = spark.read.schema(KNOWN_DOCUMENTS).parquet(f"{data_dir}/known_documents.parquet")
+    decisions = spark.read.schema(REVIEW_DECISIONS).parquet(f"{data_dir}/review_decisions.parquet")
+    output = output or scratch_folder(spark, "output").path
     tables = Warehouse(spark, data_dir)
-    return publish_queue(
-        tables["clinical_notes"],
-        tables["known_documents"],
-        tables["review_decisions"],
-        tables.classifier(),
-        f"{output_folder(spark, output)}/review_queue",
-    )
+    settled = registry.select("doc_id").union(with_usable_label(decisions).select("doc_id"))
+    waiting = current_keyword_versions(notes, settled)
+    scored = tables.classifier().classify(waiting).select("doc_id", "pt_id", "margin", "predicted_label")
+    ranked = with_position(materialize(scored), [for_ranking(F.col("margin")).desc(), "doc_id"])
+    queue = ranked.select("doc_id", "pt_id", (F.col("position") + 1).alias("position"), "margin", "predicted_label")
+
+    written = Observation()
+    in_order = queue.orderBy("position").observe(written, F.count("*").alias("rows"))
+    in_order.write.options(**CSV_WRITE_OPTIONS).csv(f"{output}/review_queue", mode="overwrite")
+    report_count("Documents awaiting review", written.get["rows"])
+    return queue
 
 
 def _term_weighing(tables: Warehouse) -> tuple[Cleaner, Scorer]:
     return tuple(concurrently(tables.spark, [tables.serving_cleaner, lambda: Scorer(tables.weights_of())]))
 
 
-def _term_weights(tables: Warehouse) -> DataFrame:
-    cleaner, scorer = _term_weighing(tables)
-    return scorer.weights(cleaner.clean(with_keywords(spread(tables["clinical_notes"]))))
+def _term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    cleaner, scorer = _term_weighing(Warehouse(spark, data_dir))
+    return scorer.weights(cleaner.clean(with_keywords(spread(notes))))
+
+
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
+_WEIGHTS = sql.term_weights(sql.CLEANED_KEYWORD_ROWS)
+
+NOTE_SCORES_SQL = f"""
+SELECT pt_id, doc_id, doc_date, revision_date, margin, predicted_label
+FROM ({sql.SCORED_KEYWORD_ROWS})"""
+
+SAVED_VOCABULARY_WEIGHTS_SQL = f"SELECT doc_id, revision_date, term, weight FROM ({_WEIGHTS})"
+
+FEATURE_IMPORTANCE_SQL = f"""
+SELECT term AS feature, abs(coefficient) AS importance, count(weight) AS n_notes,
+       coalesce(sum(weight), 0) * coefficient AS total_contribution
+FROM model_terms LEFT JOIN ({_WEIGHTS}) USING (term, coefficient)
+WHERE model_name = 'current' GROUP BY term, coefficient"""
+
+TOP_FEATURES_SQL = """
+SELECT (row_number() OVER (ORDER BY abs(coefficient) DESC, term))::INT AS rank, term AS feature,
+       coefficient, abs(coefficient) AS importance
+FROM model_terms WHERE model_name = 'current' QUALIFY rank <= 10"""
+
+EXPLANATIONS_SQL = f"""
+SELECT doc_id,
+       (row_number() OVER (PARTITION BY doc_id
+                           ORDER BY round(abs(weight * coefficient), 9) DESC, term))::INT AS rank,
+       term, weight * coefficient AS contribution
+FROM ({sql.term_weights(sql.cleaned_for_serving(sql.CURRENT_KEYWORD_ROWS))}) QUALIFY rank <= 3"""
+
+PRIOR_TREATMENT_SQL = f"""
+SELECT pt_id, max(predicted_label) AS prior_rt, count(DISTINCT doc_id) AS n_documents,
+       count(DISTINCT doc_id) FILTER (predicted_label = 1) AS n_positive_documents,
+       min(doc_date) FILTER (predicted_label = 1) AS evidence_date,
+       first(doc_id ORDER BY doc_date NULLS LAST, doc_id NULLS LAST)
+           FILTER (predicted_label = 1) AS evidence_doc_id
+FROM ({NOTE_SCORES_SQL}) WHERE pt_id IS NOT NULL GROUP BY pt_id"""
+
+EARLIER_EVIDENCE_SQL = f"""
+SELECT pt_id, doc_id, doc_date, predicted_label,
+       count(*) FILTER (predicted_label = 1) OVER earlier AS n_earlier_positive,
+       max(doc_date) FILTER (predicted_label = 1) OVER earlier AS last_positive_date
+FROM ({NOTE_SCORES_SQL}) WHERE pt_id IS NOT NULL AND doc_date IS NOT NULL
+WINDOW earlier AS (PARTITION BY pt_id ORDER BY doc_date
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"""
+
+_WAITING = f"""{sql.CURRENT_KEYWORD_ROWS} AND {sql.IS_UNKNOWN}
+AND doc_id NOT IN (SELECT doc_id FROM ({sql.VERDICTS}))"""
+REVIEW_QUEUE_SQL = f"""
+SELECT doc_id, pt_id, row_number() OVER (ORDER BY round(margin, 9) DESC, doc_id) AS position,
+       margin, predicted_label
+FROM ({sql.scored(sql.cleaned_for_serving(_WAITING))})"""

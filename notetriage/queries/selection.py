@@ -2,73 +2,370 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from notetriage.operators import backlog, candidates, quality, selection
-from notetriage.session import spread
-from notetriage.sources.tables import read_table
+from notetriage.functions import dates
+from notetriage.functions.arrays import computed_once
+from notetriage.functions.text import count_mentions, has_keyword, join_matching, mentions, sentences, words
+from notetriage.functions.weights import for_ranking
+from notetriage.operators.lexicon import Rewriter
+from notetriage.operators.ordering import with_position
+from notetriage.operators.sampling import with_usable_label
+from notetriage.operators.selection import not_yet_known, staged_columns, with_batch_date, with_keywords
+from notetriage.plans.reporting import profile_of
+from notetriage.queries.shared_sql import IS_KEYWORD_NOTE, IS_UNKNOWN, KEYWORD_ROWS, SENTENCES, spell_checked
+from notetriage.session import concurrently, spread
+from notetriage.settings import EXTRACT_KEYWORDS, Keywords
+from notetriage.sources.schemas import CLINICAL_NOTES, KNOWN_DOCUMENTS, REVIEW_DECISIONS
+from notetriage.sources.scratch import ScratchTable, materialize, scratch_scope
 from notetriage.sources.warehouse import Warehouse
 
+_CONTEXT = ["before", "after"]
+
 
 def keyword_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the notes of any date that mention radiation therapy."""
-    return selection.with_keywords(selection.staged_columns(Warehouse(spark, data_dir)["clinical_notes"]))
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    return with_keywords(staged_columns(notes))
 
 
 def unknown_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the backlog: keyword notes of any date that the registry does not hold."""
-    registry = Warehouse(spark, data_dir)["known_documents"]
-    return selection.not_yet_known(keyword_notes(spark, data_dir).drop("text"), registry)
+    registry = spark.read.schema(KNOWN_DOCUMENTS).parquet(f"{data_dir}/known_documents.parquet")
+    return not_yet_known(keyword_notes(spark, data_dir).drop("text"), registry)
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for every run date, the notes that survive each selection stage."""
-    tables = Warehouse(spark, data_dir)
-    return quality.stage_counts(tables["clinical_notes"], tables["known_documents"])
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    registry = spark.read.schema(KNOWN_DOCUMENTS).parquet(f"{data_dir}/known_documents.parquet")
+    return count_stages(notes, registry)
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the stored type and the nulls of each column of the notes and the labelled notes."""
-    tables = Warehouse(spark, data_dir)
+def count_stages(notes: DataFrame, registry: DataFrame) -> DataFrame:
+    """For every run date, the rows left after each selection stage, and the first empty stage."""
+    extracted = has_keyword(F.col("text"), EXTRACT_KEYWORDS)
+    recent = dates.revised_recently(F.col("revision_date"), F.col("batch_date"))
+    reached = F.when(extracted, F.when(recent, "recent").otherwise("extracted")).otherwise("created")
+    is_recent = F.col("reached") == "recent"
+    # Only recent rows need their id; all others collapse to two rows a day ahead of the join.
+    tallies = (
+        with_batch_date(notes)
+        .withColumn("reached", reached)
+        .groupBy("batch_date", "reached", F.when(is_recent, F.col("doc_id")).alias("doc_id"))
+        .count()
+    )
+    known = registry.select(F.col("doc_id").alias("known_id")).distinct().withColumn("known", F.lit(1))
 
-    def profile(name: str) -> DataFrame:
-        as_stored = read_table(spark, tables.path(name))
-        return quality.column_profile(as_stored).select(F.lit(name).alias("table_name"), "*")
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    return profile("clinical_notes").unionByName(profile("labeled_notes"))
+    counts = (
+        tallies.join(known, F.col("doc_id").eqNullSafe(F.col("known_id")), "left")
+        .groupBy(F.col("batch_date").alias("run_date"))
+        .agg(
+            F.sum("count").alias("n_created"),
+            rows_where(F.col("reached") != "created").alias("n_extracted"),
+            rows_where(is_recent).alias("n_recent"),
+            rows_where(is_recent & F.col("known").isNull()).alias("n_new"),
+        )
+    )
+    empty = (F.when(F.col(f"n_{s}") == 0, f"none_{s}") for s in ("extracted", "recent", "new"))
+    return counts.withColumn("status", F.coalesce(*empty, F.lit("ok")))
 
 
-def keyword_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the stored type and the nulls of each column of the notes and the labelled notes."""
+    profiles = []
+    for name in ("clinical_notes", "labeled_notes"):
+        as_stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+        columns = as_stored.agg(profile_of(as_stored.schema).alias("columns"))
+        profiles.append(columns.select(F.lit(name).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def keyword_hit_counts(spark: SparkSession, data_dir: str, keywords: Keywords = EXTRACT_KEYWORDS) -> DataFrame:
     """Show what each extract keyword finds, and what would be lost without it."""
-    return quality.keyword_hit_counts(spread(Warehouse(spark, data_dir)["clinical_notes"]))
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    rules = keywords.one_by_one()
+    found = (F.when(has_keyword(F.col("excerpts"), rule), term) for term, rule in rules.items())
+    hits = (
+        with_keywords(spread(notes), keywords)
+        .select("pt_id", computed_once(mentions(F.col("text"), keywords)).alias("excerpts"))
+        .select("pt_id", computed_once(F.array_compact(F.array(*found))).alias("found"))
+        .select("pt_id", F.size("found").alias("n_found"), F.explode("found").alias("keyword"))
+    )
+    every_keyword = spark.range(1).select(F.explode(F.lit(list(rules))).alias("keyword"))
+    return (
+        hits.unionByName(every_keyword, allowMissingColumns=True)
+        .groupBy("keyword")
+        .agg(
+            F.count("n_found").alias("n_notes"),
+            F.count_distinct("pt_id").alias("n_patients"),
+            F.count_if(F.col("n_found") == 1).alias("n_only"),
+        )
+    )
 
 
-def missed_rt_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_rt_mentions(spark: SparkSession, data_dir: str, keywords: Keywords = EXTRACT_KEYWORDS) -> DataFrame:
     """List the notes that say RT but escape the extract because no plain space is beside it."""
-    missed = quality.missed_mentions(Warehouse(spark, data_dir)["clinical_notes"])
-    return missed.select("pt_id", "doc_id", "revision_date", "n_mentions")
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    as_words = Keywords(whole_words=keywords.between_spaces)
+    text = F.col("text")
+    missed = notes.where(has_keyword(text, as_words) & ~has_keyword(text, keywords))
+    return missed.select("pt_id", "doc_id", "revision_date", count_mentions(text, as_words).alias("n_mentions"))
 
 
 def misspelled_keyword_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the notes that escape the extract only because their keyword is misspelled."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
     tables = Warehouse(spark, data_dir)
-    missed = quality.misspelled_mentions(spread(tables["clinical_notes"]), tables.speller())
+    missed = misspelled_mentions(spread(notes), tables.speller())
     return missed.select("pt_id", "doc_id", "revision_date", "evidence")
 
 
+def misspelled_mentions(notes: DataFrame, speller: Rewriter) -> DataFrame:
+    """The notes that the extract misses but would find after spelling correction.
+
+    ``evidence`` holds their corrected sentences with a keyword.
+    """
+    corrected = speller.rewrite(notes.where(~has_keyword(F.col("text"), EXTRACT_KEYWORDS)), count_as="_n")
+    evidence = join_matching(sentences(F.col("text")), EXTRACT_KEYWORDS)
+    return with_keywords(corrected.where(F.col("_n") > 0)).withColumn("evidence", evidence).drop("text", "_n")
+
+
 def late_note_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keyword documents that arrived after the only run that could extract them."""
-    tables = Warehouse(spark, data_dir)
-    return quality.late_documents(tables["clinical_notes"], tables["known_documents"])
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    registry = spark.read.schema(KNOWN_DOCUMENTS).parquet(f"{data_dir}/known_documents.parquet")
+    arrivals = (
+        with_batch_date(with_keywords(notes.where(F.col("doc_id").isNotNull())))
+        .groupBy("doc_id", F.col("batch_date").alias("run_date"))
+        .agg(F.min("loaded_at").alias("first_loaded_at"))
+        .withColumn("days_late", F.datediff(F.col("first_loaded_at").cast("date"), "run_date"))
+    )
+    known = registry.select("doc_id").distinct().withColumn("is_known", F.lit(True))
+    late = arrivals.where(F.col("days_late") > 0)
+    return late.join(known, "doc_id", "left").fillna({"is_known": False})
 
 
 def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest words that notes use like the extract's keywords, with the notes that each would add."""
-    return candidates.keyword_candidates(spread(Warehouse(spark, data_dir)["clinical_notes"]))
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    return rank_candidates(spread(notes))
+
+
+def rank_candidates(notes: DataFrame, keywords: Keywords = EXTRACT_KEYWORDS) -> DataFrame:
+    """Rank the words that share a context with a keyword and occur in notes that the extract misses.
+
+    A context is the pair of a word's neighbours in its sentence. ``similarity`` is the cosine between
+    a word's counts per context and those of all keywords together, so no pair of words is formed.
+    """
+    n, is_keyword = F.col("count").cast("double"), has_keyword(F.col("word"), keywords)
+    with scratch_scope() as scope:
+        uses, reach = concurrently(
+            notes.sparkSession, [lambda: materialize(_uses(notes)), lambda: materialize(_reach(notes, keywords))]
+        )
+        profile = ScratchTable(
+            uses.where(is_keyword).groupBy(_CONTEXT).agg(F.sum(n).alias("typical")),
+            length=F.sqrt(F.sum(F.col("typical") ** 2)),
+        )
+        cosine = F.sum(n * F.col("typical")) / (F.sqrt(F.sum(n * n)) * (profile.totals["length"] or 1))
+        others = uses.where(~is_keyword).join(profile.rows, _CONTEXT, "left")
+        similar = others.groupBy("word").agg(cosine.alias("similarity")).dropna()
+        found = scope.keep(ScratchTable(similar.join(reach, "word"))).rows
+    ranked = with_position(found, [for_ranking(F.col("similarity")).desc(), "word"])
+    return ranked.select("word", (F.col("position") + 1).alias("rank"), "similarity", "n_notes", "n_added")
+
+
+def _uses(notes: DataFrame) -> DataFrame:
+    """How often each word stands between each two others. The edge of a sentence is an empty word."""
+    split = notes.select(F.explode(sentences(F.col("text"))).alias("sentence"))
+    placed = split.select(words(F.col("sentence")).alias("words")).select("words", F.posexplode_outer("words"))
+    neighbours = (
+        F.lower(F.nvl(F.get("words", F.col("pos") + step), F.lit(""))).alias(name)
+        for name, step in zip(_CONTEXT, (-1, 1))
+    )
+    return placed.where(F.col("pos").isNotNull()).groupBy(F.lower("col").alias("word"), *neighbours).count()
+
+
+def _reach(notes: DataFrame, keywords: Keywords) -> DataFrame:
+    """For each word of a note that the extract misses: the notes that hold it, and how many of them it misses."""
+    flagged = notes.select("text", computed_once(~has_keyword(F.col("text"), keywords)).alias("missed"))
+    held = F.array_distinct(F.transform(words(F.col("text")), lambda word: F.lower(word)))
+    counts = flagged.select("missed", F.explode(held).alias("word")).groupBy("word")
+    reach = counts.agg(F.count("*").alias("n_notes"), F.count_if("missed").alias("n_added"))
+    return reach.where(F.col("n_added") > 0)
 
 
 def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show day by day the documents that arrive, close and stay open, and how long those have waited."""
-    tables = Warehouse(spark, data_dir)
-    return backlog.daily_backlog(tables["clinical_notes"], tables["known_documents"], tables["review_decisions"])
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    registry = spark.read.schema(KNOWN_DOCUMENTS).parquet(f"{data_dir}/known_documents.parquet")
+    decisions = spark.read.schema(REVIEW_DECISIONS).parquet(f"{data_dir}/review_decisions.parquet")
+    return daily_backlog(notes, registry, decisions)
+
+
+def daily_backlog(notes: DataFrame, registry: DataFrame, decisions: DataFrame) -> DataFrame:
+    """For each day on which a keyword document arrives or closes: the counts, and how long the open ones have waited.
+
+    Documents are first reduced to counts per pair of arrival and closing day. Everything after that,
+    the exact median included, grows with the calendar and not with the number of documents.
+    """
+    cohorts = materialize(_lifetimes(notes, registry, decisions).groupBy("arrived", "closed").count())
+    n, none = F.col("count"), F.lit(0)
+    events = cohorts.select("arrived", n, none).union(cohorts.dropna().select("closed", none, n))
+    so_far = Window.orderBy("backlog_day")
+    days = ScratchTable(
+        events.toDF("backlog_day", "in", "out")
+        .groupBy("backlog_day")
+        .agg(F.sum("in").alias("n_arrived"), F.sum("out").alias("n_closed"))
+        .withColumn("n_open", F.sum(F.col("n_arrived") - F.col("n_closed")).over(so_far))
+        .withColumn("turn", F.row_number().over(so_far)),
+        n_days=F.count("*"),
+    )
+    turns = days.rows.select("backlog_day", "turn")
+    wait = F.datediff("backlog_day", "arrived")
+    waits = (
+        _open_counts(cohorts, turns, days.totals["n_days"])
+        .join(turns, "turn")
+        .groupBy("backlog_day")
+        .agg(F.percentile(wait, 0.5, F.col("waiting")).alias("median_wait_days"), F.max(wait).alias("max_wait_days"))
+    )
+    return days.rows.drop("turn").join(waits, "backlog_day", "left")
+
+
+def _lifetimes(notes: DataFrame, registry: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Each keyword document's days of arrival and of closing. An undated registry entry closes it at once."""
+    arrivals = with_keywords(notes).select("doc_id", F.col("loaded_at").alias("arrival"))
+    recorded = registry.select("doc_id", F.col("recorded_at").alias("end"), F.isnull("recorded_at").alias("undated"))
+    decided = with_usable_label(decisions).select("doc_id", F.col("reviewed_at").alias("end"))
+    events = arrivals.unionByName(recorded, True).unionByName(decided, True).dropna(subset="doc_id")
+    arrived, ended = F.min("arrival").cast("date"), F.min("end").cast("date")
+    closed = F.when(F.bool_or("undated") | (ended < arrived), arrived).otherwise(ended)
+    return events.groupBy("doc_id").agg(arrived.alias("arrived"), closed.alias("closed")).dropna(subset="arrived")
+
+
+def _open_counts(cohorts: DataFrame, turns: DataFrame, n_days: int) -> DataFrame:
+    """``(arrived, turn, waiting)``: how many of a day's arrivals are still open at the end of each later day."""
+    spans = (
+        cohorts.join(turns.toDF("arrived", "first"), "arrived")
+        .join(turns.toDF("closed", "end"), "closed", "left")
+        .fillna({"end": n_days + 1})
+    )
+    by_closing = Window.partitionBy("arrived").orderBy("end")
+    stretches = spans.withColumns(
+        {
+            "start": F.nvl(F.lag("end").over(by_closing), "first"),
+            "waiting": F.sum("count").over(by_closing.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
+        }
+    )
+    every_turn = F.explode(F.sequence("start", F.col("end") - 1)).alias("turn")
+    return stretches.where(F.col("start") < F.col("end")).select("arrived", every_turn, "waiting")
+
+
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
+KEYWORD_NOTES_SQL = f"SELECT pt_id, doc_id, doc_date, revision_date, text {KEYWORD_ROWS}"
+
+UNKNOWN_NOTES_SQL = f"SELECT pt_id, doc_id, doc_date, revision_date {KEYWORD_ROWS} AND {IS_UNKNOWN}"
+
+STAGE_COUNTS_SQL = f"""
+WITH flags AS (
+    SELECT doc_date::DATE + 1 AS run_date, {IS_KEYWORD_NOTE} AS extracted,
+           revision_date::DATE >= doc_date::DATE - 6 AS recent, {IS_UNKNOWN} AS unseen
+    FROM clinical_notes WHERE doc_date IS NOT NULL)
+SELECT run_date, count(*) AS n_created, count(*) FILTER (extracted) AS n_extracted,
+       count(*) FILTER (extracted AND recent) AS n_recent,
+       count(*) FILTER (extracted AND recent AND unseen) AS n_new,
+       CASE WHEN n_extracted = 0 THEN 'none_extracted' WHEN n_recent = 0 THEN 'none_recent'
+            WHEN n_new = 0 THEN 'none_new' ELSE 'ok' END AS status
+FROM flags GROUP BY run_date"""
+
+
+def _profile(table: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, column_name,
+           CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END AS data_type,
+           n_rows, n_rows - n_filled AS n_null,
+           floor(10000 * (n_rows - n_filled) / nullif(n_rows, 0) + 0.5) / 100 AS null_pct
+    FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM {table}) ON COLUMNS(*)
+          INTO NAME column_name VALUE n_filled)
+    JOIN (DESCRIBE {table}) USING (column_name), (SELECT count(*) AS n_rows FROM {table})"""
+
+
+COLUMN_PROFILE_SQL = f"{_profile('clinical_notes')} UNION ALL {_profile('labeled_notes')}"
+
+KEYWORD_HIT_COUNTS_SQL = """
+WITH keywords AS (
+    SELECT unnest(['radiation', 'irradiation', 're-irradiation', 'radiotherapy', 'brachy',
+                   'radiosurgery', 'chemoradiation', 'rt']) AS keyword),
+hits AS (
+    SELECT keyword, pt_id, count(*) OVER (PARTITION BY note) AS n_found
+    FROM (SELECT *, row_number() OVER () AS note FROM clinical_notes)
+    JOIN keywords ON contains(' ' || lower(text) || ' ', if(keyword = 'rt', ' rt ', keyword)))
+SELECT keyword, count(n_found) AS n_notes, count(DISTINCT pt_id) AS n_patients,
+       count(*) FILTER (n_found = 1) AS n_only
+FROM keywords LEFT JOIN hits USING (keyword) GROUP BY keyword"""
+
+MISSED_MENTIONS_SQL = rf"""
+SELECT pt_id, doc_id, revision_date,
+       len(list_filter(regexp_extract_all(lower(text), '[\p{{L}}0-9]+'),
+                       lambda word: word = 'rt'))::INT AS n_mentions
+FROM clinical_notes WHERE n_mentions > 0 AND NOT {IS_KEYWORD_NOTE}"""
+
+MISSPELLED_MENTIONS_SQL = f"""
+SELECT pt_id, doc_id, revision_date,
+       array_to_string(list_filter(pieces, lambda text: {IS_KEYWORD_NOTE}), ' ') AS evidence
+FROM (SELECT * EXCLUDE (text), {SENTENCES} AS pieces
+      FROM ({spell_checked(f"FROM clinical_notes WHERE NOT {IS_KEYWORD_NOTE}")})
+      WHERE {IS_KEYWORD_NOTE})"""
+
+LATE_DOCUMENTS_SQL = f"""
+SELECT doc_id, run_date, first_loaded_at, (first_loaded_at::DATE - run_date)::INT AS days_late,
+       NOT ({IS_UNKNOWN}) AS is_known
+FROM (SELECT doc_id, doc_date::DATE + 1 AS run_date, min(loaded_at) AS first_loaded_at
+      {KEYWORD_ROWS} AND doc_id IS NOT NULL GROUP BY ALL)
+WHERE first_loaded_at::DATE > run_date"""
+
+KEYWORD_CANDIDATES_SQL = rf"""
+WITH placed AS (
+    SELECT unnest(words) AS word, unnest(([''] || words)[:-2]) AS before, unnest(words[2:] || ['']) AS after
+    FROM (SELECT list_transform(regexp_extract_all(sentence, '\p{{L}}+'), lambda w: lower(w)) AS words
+          FROM (SELECT unnest({SENTENCES}) AS sentence FROM clinical_notes))
+    WHERE len(words) > 0),
+uses AS (
+    SELECT *, regexp_matches(word, '^rt$|radiation|radiotherapy|brachy|radiosurgery') AS is_keyword, count(*) AS n
+    FROM placed GROUP BY ALL),
+profile AS (SELECT before, after, sum(n) AS typical FROM uses WHERE is_keyword GROUP BY ALL),
+alike AS (
+    SELECT word, sum(n * typical) / sqrt(sum(n * n) * (SELECT sum(typical * typical) FROM profile)) AS similarity
+    FROM uses LEFT JOIN profile USING (before, after) WHERE NOT is_keyword GROUP BY word),
+reach AS (
+    SELECT word, count(*) AS n_notes, count(*) FILTER (missed) AS n_added
+    FROM (SELECT NOT {IS_KEYWORD_NOTE} AS missed,
+                 unnest(list_distinct([lower(w) FOR w IN regexp_extract_all(text, '\p{{L}}+')])) AS word
+          FROM clinical_notes)
+    GROUP BY word)
+SELECT word, row_number() OVER (ORDER BY round(similarity, 9) DESC, word) AS rank, similarity, n_notes, n_added
+FROM alike JOIN reach USING (word) WHERE similarity > 0 AND n_added > 0"""
+
+DAILY_BACKLOG_SQL = f"""
+WITH arrivals AS (SELECT doc_id, min(loaded_at)::DATE AS arrived {KEYWORD_ROWS} AND doc_id IS NOT NULL GROUP BY 1),
+endings AS (
+    SELECT doc_id, reviewed_at::DATE AS ended FROM review_decisions WHERE label IN (0, 1)
+    UNION ALL SELECT doc_id, coalesce(recorded_at::DATE, '-infinity') FROM known_documents),
+lives AS (
+    SELECT arrived, CASE WHEN count(ended) > 0 THEN greatest(arrived, min(ended)) END AS closed
+    FROM arrivals LEFT JOIN endings USING (doc_id) GROUP BY doc_id, arrived),
+standing AS (
+    SELECT *, CASE WHEN closed IS NULL OR closed > backlog_day THEN backlog_day - arrived END AS wait
+    FROM (SELECT DISTINCT unnest([arrived, closed]) AS backlog_day FROM lives) JOIN lives ON arrived <= backlog_day)
+SELECT backlog_day, count(*) FILTER (arrived = backlog_day) AS n_arrived,
+       count(*) FILTER (closed = backlog_day) AS n_closed, count(wait) AS n_open,
+       median(wait) AS median_wait_days, max(wait)::INT AS max_wait_days
+FROM standing GROUP BY backlog_day"""

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notetriage.queries.defaults import output_folder
-from notetriage.sources.schemas import TABLES
+from notetriage.queries import shared_sql as sql
+from notetriage.queries.batches import DATED_RECORDS_SQL
+from notetriage.sources.schemas import BATCH_RECORDS, CLINICAL_NOTES, KNOWN_DOCUMENTS, REVIEW_DECISIONS
+from notetriage.sources.scratch import scratch_folder
 from notetriage.sources.warehouse import Warehouse
 from notetriage.streaming import intake, predictions
 from notetriage.streaming.runtime import arriving_table
@@ -19,53 +21,99 @@ FILES_PER_LOAD = 1_000
 
 def stream_keyword_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Extract keyword notes into dated batches as they arrive, so that late ones are not missed."""
-    notes = _arriving(Warehouse(spark, data_dir), "clinical_notes")
-    return intake.keyword_extract(notes, output_folder(spark, output)).catch_up()
+    output = output or scratch_folder(spark, "output").path
+    notes = arriving_table(spark, f"{data_dir}/clinical_notes.parquet", CLINICAL_NOTES, FILES_PER_LOAD)
+    return intake.keyword_extract(notes, output).catch_up()
 
 
 def stream_new_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Announce each unknown keyword document exactly once."""
-    tables = Warehouse(spark, data_dir)
-    notes, registry = _arriving(tables, "clinical_notes"), tables["known_documents"]
-    return intake.new_documents(notes, registry, output_folder(spark, output)).catch_up()
+    registry = spark.read.schema(KNOWN_DOCUMENTS).parquet(f"{data_dir}/known_documents.parquet")
+    output = output or scratch_folder(spark, "output").path
+    notes = arriving_table(spark, f"{data_dir}/clinical_notes.parquet", CLINICAL_NOTES, FILES_PER_LOAD)
+    return intake.new_documents(notes, registry, output).catch_up()
 
 
 def stream_classify_notes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Select, clean and classify notes as they arrive, without a daily schedule."""
+    registry = spark.read.schema(KNOWN_DOCUMENTS).parquet(f"{data_dir}/known_documents.parquet")
+    output = output or scratch_folder(spark, "output").path
     tables = Warehouse(spark, data_dir)
-    notes, registry = _arriving(tables, "clinical_notes"), tables["known_documents"]
-    folder = output_folder(spark, output)
-    return predictions.classify_notes(notes, registry, tables.classifier(), folder).catch_up()
+    notes = arriving_table(spark, f"{data_dir}/clinical_notes.parquet", CLINICAL_NOTES, FILES_PER_LOAD)
+    return predictions.classify_notes(notes, registry, tables.classifier(), output).catch_up()
 
 
 def stream_clean_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean every delivered raw batch once as it lands, not only the newest."""
+    output = output or scratch_folder(spark, "output").path
     tables = Warehouse(spark, data_dir)
-    records = _arriving(tables, "batch_records")
-    job = intake.clean_batches(records, tables.serving_cleaner(), output_folder(spark, output))
+    records = arriving_table(spark, f"{data_dir}/batch_records.parquet", BATCH_RECORDS, FILES_PER_LOAD)
+    job = intake.clean_batches(records, tables.serving_cleaner(), output)
     return job.catch_up().select("batch_date", "pt_id", "doc_id", "text")
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep live note counts per day and department, so that a silent feed shows at once."""
-    notes = _arriving(Warehouse(spark, data_dir), "clinical_notes")
-    return intake.daily_counts(notes, output_folder(spark, output)).catch_up()
+    output = output or scratch_folder(spark, "output").path
+    notes = arriving_table(spark, f"{data_dir}/clinical_notes.parquet", CLINICAL_NOTES, FILES_PER_LOAD)
+    return intake.daily_counts(notes, output).catch_up()
 
 
 def stream_patient_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each patient's prior-treatment flag up to date as their notes arrive."""
+    output = output or scratch_folder(spark, "output").path
     tables = Warehouse(spark, data_dir)
-    notes, folder = _arriving(tables, "clinical_notes"), output_folder(spark, output)
-    return predictions.patient_status(notes, tables.classifier(), folder).catch_up()
+    notes = arriving_table(spark, f"{data_dir}/clinical_notes.parquet", CLINICAL_NOTES, FILES_PER_LOAD)
+    return predictions.patient_status(notes, tables.classifier(), output).catch_up()
 
 
 def stream_review_feedback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pair arriving human decisions with the predictions that they judge."""
+    output = output or scratch_folder(spark, "output").path
     tables = Warehouse(spark, data_dir)
-    notes, decisions = _arriving(tables, "clinical_notes"), _arriving(tables, "review_decisions")
-    folder = output_folder(spark, output)
-    return predictions.review_feedback(notes, decisions, tables.classifier(), folder).catch_up()
-
-
-def _arriving(tables: Warehouse, name: str) -> DataFrame:
-    return arriving_table(tables.spark, tables.path(name), TABLES[name], FILES_PER_LOAD)
+    notes = arriving_table(spark, f"{data_dir}/clinical_notes.parquet", CLINICAL_NOTES, FILES_PER_LOAD)
+    decisions = arriving_table(spark, f"{data_dir}/review_decisions.parquet", REVIEW_DECISIONS, FILES_PER_LOAD)
+    return predictions.review_feedback(notes, decisions, tables.classifier(), output).catch_up()
+
+
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
+DATED_KEYWORD_NOTES_SQL = f"""
+SELECT doc_date::DATE + 1 AS batch_date, pt_id, doc_id, doc_date, revision_date, text
+{sql.KEYWORD_ROWS} AND doc_date IS NOT NULL"""
+
+# When all rows come in one load, a document is announced with its earliest revision.
+ANNOUNCED_DOCUMENTS_SQL = f"""
+SELECT doc_id, pt_id, revision_date {sql.KEYWORD_ROWS} AND doc_id IS NOT NULL AND {sql.IS_UNKNOWN}
+QUALIFY row_number() OVER (
+    PARTITION BY doc_id ORDER BY revision_date NULLS FIRST, pt_id NULLS FIRST) = 1"""
+
+_DUE_ON_ARRIVAL = f"""{sql.KEYWORD_ROWS}
+AND revision_date::DATE >= loaded_at::DATE - 7 AND {sql.IS_UNKNOWN}"""
+REVIEW_TABLE_SQL = f"""
+SELECT loaded_at::DATE AS batch_date, pt_id, doc_id, revision_date, parsed_text AS text,
+       predicted_label
+FROM ({sql.scored(sql.cleaned_for_serving(_DUE_ON_ARRIVAL))})"""
+
+_RAW_RECORDS = f"FROM ({DATED_RECORDS_SQL}) WHERE stage = 'new' AND well_formed"
+CLEANED_BATCHES_SQL = f"""
+SELECT batch_date, pt_id, doc_id, parsed_text AS text
+FROM ({sql.cleaned_for_serving(_RAW_RECORDS)})"""
+
+DAILY_COUNTS_SQL = f"""
+SELECT doc_date::DATE AS doc_day, department, count(*) AS n_created,
+       count(*) FILTER (extracted) AS n_extracted,
+       count(*) FILTER (extracted AND loaded_at::DATE - doc_date::DATE >= 2) AS n_late
+FROM (SELECT *, {sql.IS_KEYWORD_NOTE} AS extracted FROM clinical_notes)
+WHERE doc_date IS NOT NULL GROUP BY ALL"""
+
+PATIENT_STATUS_SQL = f"""
+SELECT pt_id, count(*) AS n_notes, count(*) FILTER (predicted_label = 1) AS n_positive,
+       max(predicted_label) AS prior_rt,
+       min(doc_date) FILTER (predicted_label = 1) AS first_positive_date
+FROM ({sql.SCORED_KEYWORD_ROWS}) WHERE pt_id IS NOT NULL GROUP BY pt_id"""
+
+FEEDBACK_PAIRS_SQL = f"""
+SELECT doc_id, revision_date, review_id, predicted_label, label, predicted_label = label AS agrees
+FROM ({sql.SCORED_KEYWORD_ROWS}) JOIN review_decisions USING (doc_id)
+WHERE label IN (0, 1) AND reviewed_at BETWEEN loaded_at AND loaded_at + INTERVAL 168 HOUR"""

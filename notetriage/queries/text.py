@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notetriage.functions import sentences, tokens, words
+from notetriage.functions import tokens
+from notetriage.functions.text import join_matching, normalize, sentences
 from notetriage.operators import lexicon
 from notetriage.operators.boundaries import learn_boundaries
 from notetriage.operators.cleaning import TRAINING_CLEANER
 from notetriage.operators.senses import SenseExpander
+from notetriage.queries import shared_sql as sql
 from notetriage.session import spread
 from notetriage.settings import SERVING_KEYWORDS, TRAINING_KEYWORDS
+from notetriage.sources.schemas import ABBREVIATIONS, CLINICAL_NOTES, LABELED_NOTES, SPELLING_LEXICON
 from notetriage.sources.warehouse import Warehouse
 
 _VERSION = ("doc_id", "revision_date")
@@ -19,53 +22,67 @@ _VERSION = ("doc_id", "revision_date")
 
 def note_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every note into its sentences, in order."""
-    pieces = F.posexplode(sentences.sentences(F.col("text"))).alias("position", "sentence")
-    return _notes(spark, data_dir).select(*_VERSION, pieces)
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    texts = spread(notes).select(*_VERSION, "text")
+    pieces = F.posexplode(sentences(F.col("text"))).alias("position", "sentence")
+    return texts.select(*_VERSION, pieces)
 
 
 def key_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce every note to its keyword sentences, under the serving and the training list."""
-    split = _notes(spark, data_dir).withColumn("pieces", sentences.sentences(F.col("text")))
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    texts = spread(notes).select(*_VERSION, "text")
+    split = texts.withColumn("pieces", sentences(F.col("text")))
     return split.select(
         *_VERSION,
-        sentences.join_matching(F.col("pieces"), SERVING_KEYWORDS).alias("serve_text"),
-        sentences.join_matching(F.col("pieces"), TRAINING_KEYWORDS).alias("train_text"),
+        join_matching(F.col("pieces"), SERVING_KEYWORDS).alias("serve_text"),
+        join_matching(F.col("pieces"), TRAINING_KEYWORDS).alias("train_text"),
     )
 
 
 def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the archive's unknown words with their counts and their best correction."""
-    accepted = Warehouse(spark, data_dir)["spelling_lexicon"]
-    counts = lexicon.word_counts(_notes(spark, data_dir))
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    accepted = spark.read.schema(SPELLING_LEXICON).parquet(f"{data_dir}/spelling_lexicon.parquet")
+    texts = spread(notes).select(*_VERSION, "text")
+    counts = lexicon.word_counts(texts)
     return lexicon.with_corrections(lexicon.unknown_words(counts, accepted), accepted)
 
 
 def spell_checked_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the misspelled words of every note against the clinical lexicon."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    texts = spread(notes).select(*_VERSION, "text")
     speller = Warehouse(spark, data_dir).speller()
-    return speller.rewrite(_notes(spark, data_dir), count_as="n_corrected")
+    return speller.rewrite(texts, count_as="n_corrected")
 
 
 def expand_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write out the medical abbreviations in every note."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    texts = spread(notes).select(*_VERSION, "text")
     expander = Warehouse(spark, data_dir).expander()
-    return expander.rewrite(_notes(spark, data_dir), count_as="n_expanded")
+    return expander.rewrite(texts, count_as="n_expanded")
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-case every note, strip its special characters and mask its numbers."""
-    return _notes(spark, data_dir).withColumn("text", words.normalize(F.col("text")))
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    texts = spread(notes).select(*_VERSION, "text")
+    return texts.withColumn("text", normalize(F.col("text")))
 
 
 def clean_for_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the labelled notes to their normalised key sentences."""
-    examples = spread(Warehouse(spark, data_dir)["labeled_notes"])
-    return TRAINING_CLEANER.clean(examples).select("example_id", "label", "parsed_text")
+    examples = spark.read.schema(LABELED_NOTES).parquet(f"{data_dir}/labeled_notes.parquet")
+    return TRAINING_CLEANER.clean(spread(examples)).select("example_id", "label", "parsed_text")
 
 
 def clean_for_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every note for scoring: key sentences, spelling, abbreviations, then normalising."""
-    cleaned = Warehouse(spark, data_dir).serving_cleaner().clean_and_flag(_notes(spark, data_dir))
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    texts = spread(notes).select(*_VERSION, "text")
+    cleaned = Warehouse(spark, data_dir).serving_cleaner().clean_and_flag(texts)
     return cleaned.select(*_VERSION, "parsed_text", "parse_ok")
 
 
@@ -84,18 +101,64 @@ def content_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_sentence_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every note into sentences with a boundary model learned from the archive itself."""
-    notes = _notes(spark, data_dir)
-    split = learn_boundaries(notes).with_sentences(notes, "sentences")
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    texts = spread(notes).select(*_VERSION, "text")
+    split = learn_boundaries(texts).with_sentences(texts, "sentences")
     pieces = split.select(*_VERSION, F.posexplode_outer("sentences").alias("position", "sentence"))
     return pieces.where(F.col("position").isNotNull())
 
 
 def abbreviation_senses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write out every note's abbreviations, choosing each ambiguous one's sense by its context."""
-    notes = _notes(spark, data_dir)
-    expander = SenseExpander.learn(notes, Warehouse(spark, data_dir)["abbreviations"])
-    return expander.rewrite(notes, count_as="n_expanded")
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    abbreviations = spark.read.schema(ABBREVIATIONS).parquet(f"{data_dir}/abbreviations.parquet")
+    texts = spread(notes).select(*_VERSION, "text")
+    expander = SenseExpander.learn(texts, abbreviations)
+    return expander.rewrite(texts, count_as="n_expanded")
 
 
-def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(Warehouse(spark, data_dir)["clinical_notes"]).select(*_VERSION, "text")
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
+_NOTES = "SELECT doc_id, revision_date, text FROM clinical_notes"
+
+SENTENCES_SQL = f"""
+SELECT doc_id, revision_date, (generate_subscripts(pieces, 1) - 1)::INT AS position,
+       unnest(pieces) AS sentence
+FROM (SELECT *, {sql.SENTENCES} AS pieces FROM clinical_notes)"""
+
+KEY_SENTENCES_SQL = f"""
+SELECT doc_id, revision_date, {sql.key_text(sql.SERVING_WORDS)} AS serve_text,
+       {sql.key_text(sql.TRAINING_WORDS)} AS train_text
+FROM clinical_notes"""
+
+UNKNOWN_WORDS_SQL = rf"""
+WITH counted AS MATERIALIZED (
+    SELECT lower(written) AS word, count(*) AS n_occurrences
+    FROM (SELECT unnest(regexp_extract_all(text, '\p{{L}}+')) AS written FROM clinical_notes)
+    GROUP BY ALL)
+SELECT word, n_occurrences, replacement AS correction
+FROM counted LEFT JOIN ({sql.corrections("counted")}) USING (word)
+WHERE length(word) >= 4 AND word NOT IN (SELECT word FROM spelling_lexicon)"""
+
+SPELL_CHECKED_NOTES_SQL = f"""
+SELECT doc_id, revision_date, text, n_replaced AS n_corrected FROM ({sql.spell_checked(_NOTES)})"""
+
+EXPANDED_NOTES_SQL = f"""
+SELECT doc_id, revision_date, text, n_replaced AS n_expanded FROM ({sql.expanded(_NOTES)})"""
+
+NORMALIZED_NOTES_SQL = f"""
+SELECT doc_id, revision_date, {sql.normalized("text")} AS text FROM clinical_notes"""
+
+TRAINING_TEXT_SQL = sql.CLEANED_EXAMPLES
+
+SERVING_TEXT_SQL = f"""
+SELECT doc_id, revision_date, parsed_text, text IS NOT NULL AS parse_ok
+FROM ({sql.cleaned_for_serving(_NOTES)})"""
+
+_TOKEN_ROWS = """
+SELECT example_id, (generate_subscripts(tokens, 1) - 1)::INT AS position, unnest(tokens) AS token"""
+
+WORD_TOKENS_SQL = f"""{_TOKEN_ROWS}
+FROM (SELECT example_id, {sql.TOKENS} AS tokens FROM ({sql.CLEANED_EXAMPLES}))"""
+
+CONTENT_TOKENS_SQL = f"{_TOKEN_ROWS} FROM ({sql.with_content_tokens(sql.CLEANED_EXAMPLES)})"

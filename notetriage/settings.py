@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,9 @@ NEGATIONS = ("no", "not", "without", "never", "denies")
 # A note counts as recent if it was revised at most this many days before the run.
 RECENT_DAYS = 7
 
+# The run date that the named queries assume when the caller gives none.
+RUN_DATE = date(2024, 1, 31)
+
 # 1 means prior radiation therapy and 0 means none. Any other code is not a usable label.
 LABELS = (0, 1)
 

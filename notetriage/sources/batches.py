@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -14,10 +15,25 @@ from pyspark.sql.types import DateType, StructField, StructType
 from notetriage.errors import MissingInputError
 from notetriage.functions import dates
 from notetriage.session import MAX_CONCURRENT_JOBS, concurrently, spread
-from notetriage.sources.csv_files import csv_writer, read_written_csv
 from notetriage.sources.files import SUCCESS_MARKER, Folder
 from notetriage.sources.schemas import BATCHES, NOTE_COLUMNS
-from notetriage.sources.tables import counting, empty_table
+from notetriage.sources.tables import empty_table
+
+# CSV settings under which any note survives being written and read back.
+_CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    # Left unset, this is the NUL character, which the parser then drops from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    # A fixed separator stops the parser from rewriting line breaks inside quoted text.
+    "lineSep": "\n",
+}
+# Null is written as an empty field, and empty text as "".
+CSV_WRITE_OPTIONS = {**_CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# By default "" is read as null too. A marker that no text can equal keeps the two apart.
+CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
 
 # Marks a batch whose input has been replaced since it was written.
 _STALE_MARKER = "_STALE"
@@ -66,7 +82,7 @@ class BatchStore:
     def read(self, stage: str, day: date) -> DataFrame:
         if self.completed_at(stage, day) is None:
             raise MissingInputError(f"There is no complete batch at {self.path(stage, day)}")
-        return read_written_csv(self.spark, self.path(stage, day), BATCHES[stage])
+        return self.spark.read.options(**CSV_READ_OPTIONS).csv(self.path(stage, day), BATCHES[stage])
 
     def records(self, stage: str, day: date) -> DataFrame:
         return spread(self.read(stage, day)).select(F.lit(True).alias("well_formed"), *NOTE_COLUMNS)
@@ -77,15 +93,17 @@ class BatchStore:
         days = self.days(stage)
         if not days:
             return empty_table(self.spark, schema)
-        complete = F.expr("batch_date IN ({})".format(", ".join(f"DATE '{day}'" for day in days)))
-        rows = read_written_csv(self.spark, self.folder / f"stage={stage}", schema)
+        complete = F.col("batch_date").cast("string").isin([day.isoformat() for day in days])
+        rows = self.spark.read.options(**CSV_READ_OPTIONS).csv(self.folder / f"stage={stage}", schema)
         return rows.where(complete).select(*schema.fieldNames())
 
     def write(self, stage: str, day: date, rows: DataFrame) -> int:
         """Replace one batch, with a bare header if there are no rows. Returns the row count."""
-        batch = rows.select(*BATCHES[stage].fieldNames())
+        written = Observation()
+        batch = rows.select(*BATCHES[stage].fieldNames()).observe(written, F.count("*").alias("rows"))
         self.withdraw_later_stages(stage, day)
-        return counting(batch, lambda observed: csv_writer(observed).save(self.path(stage, day)))
+        batch.write.options(**CSV_WRITE_OPTIONS).csv(self.path(stage, day), mode="overwrite")
+        return written.get["rows"]
 
     def write_days(
         self, stage: str, rows: DataFrame, covers: Callable[[date], bool] = lambda day: False
@@ -103,8 +121,8 @@ class BatchStore:
             .hint("rebalance", "batch_date")
             .observe(seen, F.collect_set("batch_date").alias("days"))
         )
-        writer = csv_writer(by_day).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("batch_date").save(self.folder / f"stage={stage}")
+        writer = by_day.write.options(**CSV_WRITE_OPTIONS, partitionOverwriteMode="dynamic")
+        writer.partitionBy("batch_date").csv(self.folder / f"stage={stage}", mode="overwrite")
         written = sorted(seen.get["days"])
         shares = (written[first::MAX_CONCURRENT_JOBS] for first in range(MAX_CONCURRENT_JOBS))
         concurrently(self.spark, (partial(self._mark_complete, stage, days) for days in shares))

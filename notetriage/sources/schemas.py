@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType,
-    DataType,
     DoubleType,
     IntegerType,
     LongType,
@@ -14,45 +13,117 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-_ID = LongType()
-_TEXT = StringType()
-_TIME = TimestampNTZType()
+CLINICAL_NOTES = StructType(
+    [
+        StructField("doc_id", LongType()),
+        StructField("pt_id", LongType()),
+        StructField("doc_date", TimestampNTZType()),
+        StructField("revision_date", TimestampNTZType()),
+        StructField("text", StringType()),
+        StructField("note_type", StringType()),
+        StructField("department", StringType()),
+        StructField("loaded_at", TimestampNTZType()),
+    ]
+)
+
+KNOWN_DOCUMENTS = StructType(
+    [
+        StructField("doc_id", LongType()),
+        StructField("recorded_at", TimestampNTZType()),
+    ]
+)
+
+LABELED_NOTES = StructType(
+    [
+        StructField("example_id", LongType()),
+        StructField("pt_id", LongType()),
+        StructField("text", StringType()),
+        StructField("label", IntegerType()),
+    ]
+)
+
+REVIEW_DECISIONS = StructType(
+    [
+        StructField("review_id", LongType()),
+        StructField("doc_id", LongType()),
+        StructField("reviewer_id", LongType()),
+        StructField("reviewed_at", TimestampNTZType()),
+        StructField("label", IntegerType()),
+    ]
+)
+
+BATCH_RECORDS = StructType(
+    [
+        StructField("record_id", LongType()),
+        StructField("file_name", StringType()),
+        StructField("csv_record", StringType()),
+    ]
+)
 
+SAVED_MODELS = StructType(
+    [
+        StructField("model_name", StringType()),
+        StructField("intercept", DoubleType()),
+        StructField("saved_at", TimestampNTZType()),
+    ]
+)
 
-def _table(*inherited: StructField, **columns: DataType) -> StructType:
-    return StructType([*inherited, *(StructField(*column) for column in columns.items())])
+MODEL_TERMS = StructType(
+    [
+        StructField("model_name", StringType()),
+        StructField("term", StringType()),
+        StructField("idf", DoubleType()),
+        StructField("coefficient", DoubleType()),
+    ]
+)
 
+SPELLING_LEXICON = StructType(
+    [
+        StructField("word", StringType()),
+        StructField("frequency", LongType()),
+    ]
+)
 
-STAGED_NOTE = _table(pt_id=_ID, doc_id=_ID, doc_date=_TIME, revision_date=_TIME, text=_TEXT)
+ABBREVIATIONS = StructType(
+    [
+        StructField("abbreviation", StringType()),
+        StructField("expansion", StringType()),
+    ]
+)
+
+STOP_WORDS = StructType(
+    [
+        StructField("word", StringType()),
+    ]
+)
+
+TABLES = {
+    "clinical_notes": CLINICAL_NOTES,
+    "known_documents": KNOWN_DOCUMENTS,
+    "labeled_notes": LABELED_NOTES,
+    "review_decisions": REVIEW_DECISIONS,
+    "batch_records": BATCH_RECORDS,
+    "saved_models": SAVED_MODELS,
+    "model_terms": MODEL_TERMS,
+    "spelling_lexicon": SPELLING_LEXICON,
+    "abbreviations": ABBREVIATIONS,
+    "stop_words": STOP_WORDS,
+}
+
+STAGED_NOTE = StructType(
+    [
+        StructField("pt_id", LongType()),
+        StructField("doc_id", LongType()),
+        StructField("doc_date", TimestampNTZType()),
+        StructField("revision_date", TimestampNTZType()),
+        StructField("text", StringType()),
+    ]
+)
 NOTE_COLUMNS = tuple(STAGED_NOTE.fieldNames())
 
 # The dated batches of the daily run, in the order in which they are written.
 BATCHES = {
     "new": STAGED_NOTE,
-    "processed": _table(*STAGED_NOTE, parse_ok=BooleanType()),
-    "classified": _table(*STAGED_NOTE, predicted_label=IntegerType()),
-}
-
-TABLES = {
-    "clinical_notes": _table(
-        doc_id=_ID,
-        pt_id=_ID,
-        doc_date=_TIME,
-        revision_date=_TIME,
-        text=_TEXT,
-        note_type=_TEXT,
-        department=_TEXT,
-        loaded_at=_TIME,
-    ),
-    "known_documents": _table(doc_id=_ID, recorded_at=_TIME),
-    "labeled_notes": _table(example_id=_ID, pt_id=_ID, text=_TEXT, label=IntegerType()),
-    "review_decisions": _table(
-        review_id=_ID, doc_id=_ID, reviewer_id=_ID, reviewed_at=_TIME, label=IntegerType()
-    ),
-    "batch_records": _table(record_id=_ID, file_name=_TEXT, csv_record=_TEXT),
-    "saved_models": _table(model_name=_TEXT, intercept=DoubleType(), saved_at=_TIME),
-    "model_terms": _table(model_name=_TEXT, term=_TEXT, idf=DoubleType(), coefficient=DoubleType()),
-    "spelling_lexicon": _table(word=_TEXT, frequency=LongType()),
-    "abbreviations": _table(abbreviation=_TEXT, expansion=_TEXT),
-    "stop_words": _table(word=_TEXT),
+    "processed": StructType([*STAGED_NOTE, StructField("parse_ok", BooleanType())]),
+    "classified": StructType([*STAGED_NOTE, StructField("predicted_label", IntegerType())]),
 }

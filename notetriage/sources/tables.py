@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,18 +41,10 @@ def write_table(rows: DataFrame, location: str, mode: str = "overwrite") -> int:
     """Replace or extend a table and return the number of rows written."""
     if is_path(location) and Folder(rows.sparkSession, location).is_file():
         raise ConfigurationError(f"{location} is a single file; a table that is written must be a folder")
-
-    def write(observed: DataFrame) -> None:
-        if is_path(location):
-            observed.write.mode(mode).parquet(location)
-        else:
-            observed.write.mode(mode).saveAsTable(location)
-
-    return counting(rows, write)
-
-
-def counting(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
-    """Run a write and count its rows on the way, without a second pass."""
     written = Observation()
-    write(rows.observe(written, F.count("*").alias("rows")))
+    writer = rows.observe(written, F.count("*").alias("rows")).write.mode(mode)
+    if is_path(location):
+        writer.parquet(location)
+    else:
+        writer.saveAsTable(location)
     return written.get["rows"]

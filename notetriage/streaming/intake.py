@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notetriage.functions.keywords import has_keyword
 from notetriage.functions.records import file_date
+from notetriage.functions.text import has_keyword
 from notetriage.operators import selection
 from notetriage.operators.cleaning import Cleaner
 from notetriage.plans.stages import RecordTally

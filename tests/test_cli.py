@@ -4,9 +4,10 @@ import csv
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from notetriage import cli
-from notetriage.queries import daily_sql
+from notetriage.queries import daily
 from notetriage.sources.batches import BatchStore
 from notetriage.sources.models import load_model
 from notetriage.sources.tables import write_table
@@ -38,7 +39,7 @@ def test_the_stages_one_by_one(run, spark, small_dir, tmp_path):
     assert run("backfill", "--first", "2024-01-31", "--last", "2024-01-31", to="again") == 0
     for folder in ("out", "again"):
         stored = BatchStore(spark, str(tmp_path / folder)).read_all("classified")
-        assert_same_table(stored, run_sql(daily_sql.REVIEW_BATCH_SQL, small_dir))
+        assert_same_table(stored, run_sql(daily.REVIEW_BATCH_SQL, small_dir))
 
 
 def test_registering_a_batch_keeps_it_out_of_the_next_run(run, spark, small_dir, tmp_path):
@@ -69,7 +70,7 @@ def test_training_from_csv_and_using_the_result(run, spark, labelled_csv, tmp_pa
     for number, source in enumerate([labelled_csv, str(tmp_path / "imported/usable")]):
         assessed = str(tmp_path / f"assessed{number}")
         assert cli.main(["assess", str(tmp_path / "model"), source, "--output", assessed]) == 0
-        assert spark.read.parquet(assessed).where("predicted_label = label").count() == 30
+        assert spark.read.parquet(assessed).where(F.col("predicted_label") == F.col("label")).count() == 30
     assert "Trial confusion matrix" in caplog.text
     assert cli.main(["assess", str(tmp_path / "imported"), labelled_csv, "--output", "unused"]) == 1
 
@@ -79,6 +80,12 @@ def test_a_named_query_is_stored(run, spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10
 
 
+def test_a_missing_table_or_a_used_output_is_reported(run, tmp_path, caplog):
+    assert cli.main(["query", "keyword_notes", "--data", str(tmp_path), "--output", str(tmp_path / "out")]) == 1
+    assert "clinical_notes.parquet" in caplog.text
+    assert [run("query", "keyword_notes") for _ in range(2)] == [0, 1]
+
+
 def test_a_stream_resumes_in_the_next_command(run, spark, tmp_path):
     assert [run("query", "stream_keyword_extract") for _ in range(2)] == [0, 0]
     first, second = (spark.read.parquet(str(tmp_path / "out/results" / number)).count() for number in "12")

@@ -5,12 +5,13 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from notetriage.errors import ConfigurationError, EmptyBatchError, MissingInputError
 from notetriage.plans import maintenance, stages
-from notetriage.plans.daily import DailyRun, backfill
-from notetriage.queries import daily_sql, scoring
-from notetriage.queries.defaults import RUN_DATE
+from notetriage.plans.stages import DailyRun, backfill
+from notetriage.queries import daily, scoring
+from notetriage.settings import RUN_DATE
 from notetriage.sources.batches import BatchStore
 from notetriage.sources.tables import read_table, write_table
 from tests.comparison import assert_same_table, run_sql
@@ -76,7 +77,7 @@ def test_filter_needs_both_tables(day):
 
 def test_a_stage_may_fail_twice(day, awkward_dir):
     day.store.n_failures = 2
-    expected = run_sql(daily_sql.STAGE_FIGURES_SQL, awkward_dir)
+    expected = run_sql(daily.STAGE_FIGURES_SQL, awkward_dir)
     assert day.run() == {row["stage"]: row["n_rows"] for row in expected.to_pylist()}
     assert day.store.attempts == ["new", "processed", "processed", "processed", "classified"]
     assert_same_table(day.reconcile(), expected)
@@ -119,7 +120,7 @@ def test_the_filter_counts_the_known_ids_whatever_is_staged(spark, day, tables):
 
 def test_a_repeated_backfill_drops_what_has_since_been_registered(spark, day, tables, classifier, tmp_path):
     registry = str(tmp_path / "registry")
-    write_table(tables["known_documents"].union(spark.sql("SELECT NULL, NULL")), registry)
+    write_table(tables["known_documents"].union(spark.range(1).select(F.lit(None), F.lit(None))), registry)
 
     def rebuild():
         backfill(tables["clinical_notes"], read_table(spark, registry), classifier, day.store)

@@ -72,7 +72,8 @@ def test_abbreviations_are_learned_with_their_habits(boundaries):
 
 def test_words_that_merely_end_their_sentences_are_no_abbreviations(spark, medium_dir):
     learned = learn_boundaries(Warehouse(spark, medium_dir)["clinical_notes"]).words
-    assert {row.word for row in learned.where("kind != 'starter'").collect()} == {"dr", "mr", "mrs", "ms", "vs", "e.g"}
+    abbreviations = learned.where(F.col("kind") != "starter")
+    assert {row.word for row in abbreviations.collect()} == {"dr", "mr", "mrs", "ms", "vs", "e.g"}
 
 
 def test_nothing_is_forgotten_beside_many_unrelated_notes(spark, frame):

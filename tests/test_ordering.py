@@ -59,7 +59,7 @@ def test_ordered_queries_across_slices(spark, awkward_dir, query):
 @pytest.mark.parametrize(("n_examples", "n_test"), [(20, 6), (11, 4), (1, 1)])
 def test_the_test_split_has_an_exact_size(spark, n_examples, n_test):
     split = with_split(spark.range(n_examples).toDF("example_id"))
-    assert split.where("split = 'test'").count() == n_test
+    assert split.where(F.col("split") == "test").count() == n_test
 
 
 def test_the_split_depends_on_the_seed_and_not_on_storage(spark, medium_dir):

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from notetriage.operators import selection, versions, vocabulary
 from notetriage.queries import features, scoring
-from notetriage.queries.defaults import RUN_DATE
 from notetriage.session import spread
+from notetriage.settings import RUN_DATE
 
 
 @pytest.fixture
@@ -29,7 +29,7 @@ def test_the_run_date_and_the_columns_reach_the_scan(tables, plan_of):
 
 def test_classifying_needs_no_shuffle_and_does_no_step_twice(tables, classifier, plan_of):
     scored = classifier.classify(selection.with_keywords(tables["clinical_notes"]))
-    plan = plan_of(scored.where("predicted_label = 1"))
+    plan = plan_of(scored.where(F.col("predicted_label") == 1))
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan
     assert plan.count(") ArrowEvalPython") == 2
@@ -96,7 +96,7 @@ def test_explanations_are_ranked_inside_the_row(tables, classifier, plan_of):
 
 def test_the_registry_is_shuffled_once_and_a_hot_document_is_split(spark, tables, executed_steps, small_skew_limits):
     notes = spark.range(0, 20_000, numPartitions=4).withColumn("doc_id", F.greatest(F.col("id"), F.lit(19_900)))
-    registry = tables["known_documents"].union(spark.sql("SELECT 19999, NULL"))
+    registry = tables["known_documents"].union(spark.range(1).select(F.lit(19999), F.lit(None)))
     steps = executed_steps(selection.not_yet_known(notes, registry))
     assert sum("FileScan" in step for step in steps) == sum("hashpartitioning(doc_id" in step for step in steps) == 1
     assert any("skew=true" in step for step in steps)

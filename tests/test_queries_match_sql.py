@@ -5,101 +5,91 @@ import pytest
 from notetriage.errors import EmptyBatchError, MissingInputError
 from notetriage.queries import (
     batches,
-    batches_sql,
     daily,
-    daily_sql,
     evaluation,
-    evaluation_sql,
     features,
-    features_sql,
     maintenance,
-    maintenance_sql,
     monitoring,
-    monitoring_sql,
     scoring,
-    scoring_sql,
     selection,
-    selection_sql,
     streams,
-    streams_sql,
     text,
-    text_sql,
 )
 from tests import made_up
 from tests.comparison import assert_same_table, run_sql
 
 STATEMENTS = {
-    daily.daily_extract: daily_sql.STAGED_NOTES_SQL,
-    daily.daily_filter_new: daily_sql.NEW_BATCH_SQL,
-    daily.clean_newest_batch: daily_sql.CLEANED_NEWEST_BATCH_SQL,
-    daily.classify_newest_batch: daily_sql.CLASSIFIED_NEWEST_BATCH_SQL,
-    daily.daily_triage_run: daily_sql.REVIEW_BATCH_SQL,
-    daily.daily_run_restart: daily_sql.STAGE_FIGURES_SQL,
-    daily.backfill_daily_runs: daily_sql.BACKFILLED_BATCHES_SQL,
-    batches.read_batch_records: batches_sql.PARSED_RECORDS_SQL,
-    batches.validate_batch_files: batches_sql.FILE_SUMMARY_SQL,
-    batches.dated_batch_rerun: batches_sql.BATCHES_AFTER_RERUN_SQL,
-    maintenance.model_save_load: maintenance_sql.MARGINS_BY_MODEL_SQL,
-    maintenance.register_new_documents: maintenance_sql.EXTENDED_REGISTRY_SQL,
-    maintenance.merge_review_verdicts: maintenance_sql.VERDICT_REGISTRY_SQL,
-    maintenance.purge_reviewed_notes: maintenance_sql.PURGED_NOTES_SQL,
-    selection.keyword_candidates: selection_sql.KEYWORD_CANDIDATES_SQL,
-    selection.review_backlog: selection_sql.DAILY_BACKLOG_SQL,
-    maintenance.merge_note_revisions: maintenance_sql.CURRENT_NOTES_SQL,
-    maintenance.vocabulary_update: maintenance_sql.MERGED_VOCABULARY_SQL,
-    selection.keyword_notes: selection_sql.KEYWORD_NOTES_SQL,
-    selection.unknown_notes: selection_sql.UNKNOWN_NOTES_SQL,
-    selection.stage_counts: selection_sql.STAGE_COUNTS_SQL,
-    selection.column_profile: selection_sql.COLUMN_PROFILE_SQL,
-    selection.keyword_hit_counts: selection_sql.KEYWORD_HIT_COUNTS_SQL,
-    selection.missed_rt_mentions: selection_sql.MISSED_MENTIONS_SQL,
-    selection.misspelled_keyword_notes: selection_sql.MISSPELLED_MENTIONS_SQL,
-    selection.late_note_audit: selection_sql.LATE_DOCUMENTS_SQL,
-    text.note_sentences: text_sql.SENTENCES_SQL,
-    text.key_sentences: text_sql.KEY_SENTENCES_SQL,
-    text.spelling_corrections: text_sql.UNKNOWN_WORDS_SQL,
-    text.spell_checked_notes: text_sql.SPELL_CHECKED_NOTES_SQL,
-    text.expand_abbreviations: text_sql.EXPANDED_NOTES_SQL,
-    text.normalize_text: text_sql.NORMALIZED_NOTES_SQL,
-    text.clean_for_training: text_sql.TRAINING_TEXT_SQL,
-    text.clean_for_serving: text_sql.SERVING_TEXT_SQL,
-    text.word_tokens: text_sql.WORD_TOKENS_SQL,
-    text.content_tokens: text_sql.CONTENT_TOKENS_SQL,
-    features.note_ngrams: features_sql.TERM_COUNTS_SQL,
-    features.vocabulary_idf: features_sql.VOCABULARY_SQL,
-    features.pruned_vocabulary: features_sql.PRUNED_VOCABULARY_SQL,
-    features.tfidf_weights: features_sql.TFIDF_WEIGHTS_SQL,
-    features.class_weights: features_sql.CLASS_WEIGHTS_SQL,
-    features.stratified_folds: features_sql.STRATIFIED_FOLDS_SQL,
-    scoring.score_notes: scoring_sql.NOTE_SCORES_SQL,
-    scoring.tfidf_saved_vocabulary: scoring_sql.SAVED_VOCABULARY_WEIGHTS_SQL,
-    scoring.feature_importance: scoring_sql.FEATURE_IMPORTANCE_SQL,
-    scoring.top_features: scoring_sql.TOP_FEATURES_SQL,
-    scoring.prediction_explanations: scoring_sql.EXPLANATIONS_SQL,
-    scoring.patient_prior_rt: scoring_sql.PRIOR_TREATMENT_SQL,
-    scoring.patient_earlier_evidence: scoring_sql.EARLIER_EVIDENCE_SQL,
-    scoring.review_queue: scoring_sql.REVIEW_QUEUE_SQL,
-    evaluation.score_labeled_notes: evaluation_sql.EXAMPLE_SCORES_SQL,
-    evaluation.model_accuracy: evaluation_sql.ACCURACY_SQL,
-    evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX_SQL,
-    evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT_SQL,
-    evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP_SQL,
-    evaluation.score_calibration: evaluation_sql.CALIBRATION_SQL,
-    evaluation.roc_auc: evaluation_sql.ROC_AUC_SQL,
-    evaluation.misclassified_examples: evaluation_sql.RANKED_MISTAKES_SQL,
-    evaluation.reviewer_agreement: evaluation_sql.AGREEMENT_SQL,
-    evaluation.peer_agreement: evaluation_sql.PEER_AGREEMENT_SQL,
-    monitoring.train_serve_skew: monitoring_sql.CLEANING_SKEW_SQL,
-    monitoring.vocabulary_coverage: monitoring_sql.DAILY_COVERAGE_SQL,
-    monitoring.model_label_changes: monitoring_sql.FLIPPED_LABELS_SQL,
-    monitoring.revision_label_changes: monitoring_sql.REVISION_LABEL_CHANGES_SQL,
-    streams.stream_keyword_extract: streams_sql.DATED_KEYWORD_NOTES_SQL,
-    streams.stream_new_documents: streams_sql.ANNOUNCED_DOCUMENTS_SQL,
-    streams.stream_classify_notes: streams_sql.REVIEW_TABLE_SQL,
-    streams.stream_clean_batches: streams_sql.CLEANED_BATCHES_SQL,
-    streams.stream_daily_counts: streams_sql.DAILY_COUNTS_SQL,
-    streams.stream_patient_status: streams_sql.PATIENT_STATUS_SQL,
-    streams.stream_review_feedback: streams_sql.FEEDBACK_PAIRS_SQL,
+    daily.daily_extract: daily.STAGED_NOTES_SQL,
+    daily.daily_filter_new: daily.NEW_BATCH_SQL,
+    daily.clean_newest_batch: daily.CLEANED_NEWEST_BATCH_SQL,
+    daily.classify_newest_batch: daily.CLASSIFIED_NEWEST_BATCH_SQL,
+    daily.daily_triage_run: daily.REVIEW_BATCH_SQL,
+    daily.daily_run_restart: daily.STAGE_FIGURES_SQL,
+    daily.backfill_daily_runs: daily.BACKFILLED_BATCHES_SQL,
+    batches.read_batch_records: batches.PARSED_RECORDS_SQL,
+    batches.validate_batch_files: batches.FILE_SUMMARY_SQL,
+    batches.dated_batch_rerun: batches.BATCHES_AFTER_RERUN_SQL,
+    maintenance.model_save_load: maintenance.MARGINS_BY_MODEL_SQL,
+    maintenance.register_new_documents: maintenance.EXTENDED_REGISTRY_SQL,
+    maintenance.merge_review_verdicts: maintenance.VERDICT_REGISTRY_SQL,
+    maintenance.purge_reviewed_notes: maintenance.PURGED_NOTES_SQL,
+    selection.keyword_candidates: selection.KEYWORD_CANDIDATES_SQL,
+    selection.review_backlog: selection.DAILY_BACKLOG_SQL,
+    maintenance.merge_note_revisions: maintenance.CURRENT_NOTES_SQL,
+    maintenance.vocabulary_update: maintenance.MERGED_VOCABULARY_SQL,
+    selection.keyword_notes: selection.KEYWORD_NOTES_SQL,
+    selection.unknown_notes: selection.UNKNOWN_NOTES_SQL,
+    selection.stage_counts: selection.STAGE_COUNTS_SQL,
+    selection.column_profile: selection.COLUMN_PROFILE_SQL,
+    selection.keyword_hit_counts: selection.KEYWORD_HIT_COUNTS_SQL,
+    selection.missed_rt_mentions: selection.MISSED_MENTIONS_SQL,
+    selection.misspelled_keyword_notes: selection.MISSPELLED_MENTIONS_SQL,
+    selection.late_note_audit: selection.LATE_DOCUMENTS_SQL,
+    text.note_sentences: text.SENTENCES_SQL,
+    text.key_sentences: text.KEY_SENTENCES_SQL,
+    text.spelling_corrections: text.UNKNOWN_WORDS_SQL,
+    text.spell_checked_notes: text.SPELL_CHECKED_NOTES_SQL,
+    text.expand_abbreviations: text.EXPANDED_NOTES_SQL,
+    text.normalize_text: text.NORMALIZED_NOTES_SQL,
+    text.clean_for_training: text.TRAINING_TEXT_SQL,
+    text.clean_for_serving: text.SERVING_TEXT_SQL,
+    text.word_tokens: text.WORD_TOKENS_SQL,
+    text.content_tokens: text.CONTENT_TOKENS_SQL,
+    features.note_ngrams: features.TERM_COUNTS_SQL,
+    features.vocabulary_idf: features.VOCABULARY_SQL,
+    features.pruned_vocabulary: features.PRUNED_VOCABULARY_SQL,
+    features.tfidf_weights: features.TFIDF_WEIGHTS_SQL,
+    features.class_weights: features.CLASS_WEIGHTS_SQL,
+    features.stratified_folds: features.STRATIFIED_FOLDS_SQL,
+    scoring.score_notes: scoring.NOTE_SCORES_SQL,
+    scoring.tfidf_saved_vocabulary: scoring.SAVED_VOCABULARY_WEIGHTS_SQL,
+    scoring.feature_importance: scoring.FEATURE_IMPORTANCE_SQL,
+    scoring.top_features: scoring.TOP_FEATURES_SQL,
+    scoring.prediction_explanations: scoring.EXPLANATIONS_SQL,
+    scoring.patient_prior_rt: scoring.PRIOR_TREATMENT_SQL,
+    scoring.patient_earlier_evidence: scoring.EARLIER_EVIDENCE_SQL,
+    scoring.review_queue: scoring.REVIEW_QUEUE_SQL,
+    evaluation.score_labeled_notes: evaluation.EXAMPLE_SCORES_SQL,
+    evaluation.model_accuracy: evaluation.ACCURACY_SQL,
+    evaluation.confusion_matrix: evaluation.CONFUSION_MATRIX_SQL,
+    evaluation.classification_report: evaluation.CLASSIFICATION_REPORT_SQL,
+    evaluation.threshold_sweep: evaluation.THRESHOLD_SWEEP_SQL,
+    evaluation.score_calibration: evaluation.CALIBRATION_SQL,
+    evaluation.roc_auc: evaluation.ROC_AUC_SQL,
+    evaluation.misclassified_examples: evaluation.RANKED_MISTAKES_SQL,
+    evaluation.reviewer_agreement: evaluation.AGREEMENT_SQL,
+    evaluation.peer_agreement: evaluation.PEER_AGREEMENT_SQL,
+    monitoring.train_serve_skew: monitoring.CLEANING_SKEW_SQL,
+    monitoring.vocabulary_coverage: monitoring.DAILY_COVERAGE_SQL,
+    monitoring.model_label_changes: monitoring.FLIPPED_LABELS_SQL,
+    monitoring.revision_label_changes: monitoring.REVISION_LABEL_CHANGES_SQL,
+    streams.stream_keyword_extract: streams.DATED_KEYWORD_NOTES_SQL,
+    streams.stream_new_documents: streams.ANNOUNCED_DOCUMENTS_SQL,
+    streams.stream_classify_notes: streams.REVIEW_TABLE_SQL,
+    streams.stream_clean_batches: streams.CLEANED_BATCHES_SQL,
+    streams.stream_daily_counts: streams.DAILY_COUNTS_SQL,
+    streams.stream_patient_status: streams.PATIENT_STATUS_SQL,
+    streams.stream_review_feedback: streams.FEEDBACK_PAIRS_SQL,
 }
 
 NEED_RECORDS = {

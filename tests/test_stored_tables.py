@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from notetriage.errors import ConfigurationError, MissingInputError
 from notetriage.operators.scoring import Model
-from notetriage.plans.maintenance import CurrentNotes, VerdictRegistry, extend_vocabulary, learn_vocabulary
-from notetriage.plans.retention import HeldNotes
-from notetriage.queries import maintenance_sql
+from notetriage.plans.maintenance import CurrentNotes, HeldNotes, VerdictRegistry, extend_vocabulary, learn_vocabulary
+from notetriage.queries import maintenance
 from notetriage.session import concurrently
 from notetriage.settings import SERVING_KEYWORDS, TextSettings
 from notetriage.sources.incremental import AppendTable, KeyedTable
@@ -86,7 +85,7 @@ def test_versions_merge_in_any_order_and_any_number_of_times(spark, tables, tmp_
     late = F.dayofmonth("loaded_at") >= 30
     for load in (notes.where(late), notes.where(~late), notes.where(~late)):
         current.merge(load)
-    assert_same_table(current.read(), run_sql(maintenance_sql.CURRENT_NOTES_SQL, tables.folder))
+    assert_same_table(current.read(), run_sql(maintenance.CURRENT_NOTES_SQL, tables.folder))
 
 
 def test_an_older_decision_never_replaces_a_newer_one(spark, tables, tmp_path):
@@ -94,17 +93,17 @@ def test_an_older_decision_never_replaces_a_newer_one(spark, tables, tmp_path):
     registry.merge_decisions(decisions)
     registry.merge_known(tables["known_documents"])
     registry.merge_decisions(decisions.where(F.dayofmonth("reviewed_at") < 30))
-    assert_same_table(registry.read(), run_sql(maintenance_sql.VERDICT_REGISTRY_SQL, tables.folder))
+    assert_same_table(registry.read(), run_sql(maintenance.VERDICT_REGISTRY_SQL, tables.folder))
 
 
 def test_saving_again_replaces_a_model_even_from_its_own_files(spark, tables, tmp_path):
     save_model(tables.model(), str(tmp_path))
     first = load_model(spark, str(tmp_path))
     settings = TextSettings(("é", "the"), 2, SERVING_KEYWORDS)
-    save_model(Model(first.terms.where("idf > 2"), 0.1 + 0.2, settings), str(tmp_path))
+    save_model(Model(first.terms.where(F.col("idf") > 2), 0.1 + 0.2, settings), str(tmp_path))
     second = load_model(spark, str(tmp_path))
     assert (second.intercept, second.settings) == (0.1 + 0.2, settings)
-    assert_same_table(second.terms, tables.model_terms().where("idf > 2").toArrow())
+    assert_same_table(second.terms, tables.model_terms().where(F.col("idf") > 2).toArrow())
 
 
 @pytest.mark.parametrize("lost", ["classifier.json", "vocabulary/_SUCCESS", "_SUCCESS"])

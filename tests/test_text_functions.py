@@ -7,7 +7,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from notetriage.functions import keywords, sentences, tokens, words
+from notetriage.functions import tokens
+from notetriage.functions.text import has_keyword, join_matching, normalize, sentences
 from notetriage.operators import selection
 from notetriage.settings import (
     EXTRACT_KEYWORDS,
@@ -37,15 +38,15 @@ def test_the_extract_needs_plain_spaces_around_rt(evaluate):
     found = ["Prior IRRADIATION", "RT", "rt done", "had rt", "had rt twice"]
     missed = ["radio therapy", "had RT.", "(RT)", "heart", "had rt\n", "had\xa0rt", "radıation", ""]
     expected = {**dict.fromkeys(found, True), **dict.fromkeys(missed, False), None: None}
-    assert evaluate(lambda text: keywords.has_keyword(text, EXTRACT_KEYWORDS), expected) == expected
+    assert evaluate(lambda text: has_keyword(text, EXTRACT_KEYWORDS), expected) == expected
 
 
 def test_keywords_are_plain_text_in_any_script(evaluate):
     rule = Keywords(anywhere=("c++", "Лучев", "k"), whole_words=("a.b",))
     found, missed = ["C++", "ЛУЧЕВАЯ", "\N{KELVIN SIGN}", "(A.B)"], ["cc", "axb", "𝒜a.b"]
     expected = {**dict.fromkeys(found, True), **dict.fromkeys(missed, False)}
-    assert evaluate(lambda text: keywords.has_keyword(text, rule), expected) == expected
-    assert evaluate(lambda text: keywords.has_keyword(text, Keywords()), ["rt"]) == {"rt": False}
+    assert evaluate(lambda text: has_keyword(text, rule), expected) == expected
+    assert evaluate(lambda text: has_keyword(text, Keywords()), ["rt"]) == {"rt": False}
 
 
 def test_sentences_agree_with_a_scan_word_by_word(evaluate):
@@ -58,12 +59,12 @@ def test_sentences_agree_with_a_scan_word_by_word(evaluate):
         return [piece.strip() for piece in pieces if piece]
 
     texts = scrambles(["Dr", "MRS", "e.g", *'x3🙂..!?  \n\xa0\x1f"'])
-    assert evaluate(sentences.sentences, texts) == {text: scan(text) for text in texts}
+    assert evaluate(sentences, texts) == {text: scan(text) for text in texts}
 
 
 def test_a_very_long_sentence_does_not_overflow_the_stack(evaluate):
     text = "Dr. Ode 1.5 " * 50_000 + "end"
-    assert evaluate(sentences.sentences, [text]) == {text: [text]}
+    assert evaluate(sentences, [text]) == {text: [text]}
 
 
 @pytest.mark.parametrize(
@@ -71,7 +72,7 @@ def test_a_very_long_sentence_does_not_overflow_the_stack(evaluate):
 )
 def test_key_sentences_depend_on_the_list(evaluate, rule, kept):
     expected = {"Heart fine. Knee sore.\nHad RT.": kept, None: None}
-    found = evaluate(lambda text: sentences.join_matching(sentences.sentences(text), rule), expected)
+    found = evaluate(lambda text: join_matching(sentences(text), rule), expected)
     assert found == expected
 
 
@@ -82,12 +83,12 @@ def test_normalising_strips_punctuation_before_masking_numbers(evaluate):
         " it’s it's\r\n<３> ": " its it's\r\n ",
         None: None,
     }
-    assert evaluate(words.normalize, expected) == expected
+    assert evaluate(normalize, expected) == expected
 
 
 def test_white_space_is_what_python_calls_white_space(evaluate):
     others = "".join(chr(code) for code in range(0xD800) if not re.match("[a-z0-9'-]", chr(code).lower()))
-    assert evaluate(words.normalize, [others]) == {others: "".join(filter(str.isspace, others))}
+    assert evaluate(normalize, [others]) == {others: "".join(filter(str.isspace, others))}
 
 
 def test_tokens_agree_with_splitting_in_three_steps(evaluate):

@@ -1,7 +1,11 @@
 """From raw documents to a training mix: toxicity, exact copies, near copies, test sets, mixing.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the
-tables. It returns documents with the columns that it was given.
+tables. It returns documents with the columns that it was given, whatever their names.
+
+In every stage a null text counts as empty, a long text is read whole, and no documents give none.
+Texts without words are copies of each other, so at most one reaches the mix. A repeated row is a
+copy too. Among copies a null id loses to any other, and a null source is a source of its own.
 """
 
 from __future__ import annotations

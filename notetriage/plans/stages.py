@@ -90,10 +90,16 @@ def clean_batch(
 ) -> BatchReport:
     """Clean the new batch of ``day``, by default the newest, into that day's processed batch."""
     day, records = _open_batch(source, "new", day, strict)
-    tally = RecordTally(records)
-    written = store.write("processed", day, cleaner.clean_and_flag(tally.notes, "text"))
+    notes = records.where(F.col("well_formed")).drop("well_formed")
+    written, n_malformed = concurrently(
+        store.spark,
+        [
+            lambda: store.write("processed", day, cleaner.clean_and_flag(notes, "text")),
+            lambda: report_malformed(records, f"the new batch of {day}"),
+        ],
+    )
     report_count(f"Notes cleaned for {day}", written)
-    return BatchReport(day, written, tally.report_malformed(f"the new batch of {day}"))
+    return BatchReport(day, written, n_malformed)
 
 
 @scratch_scope()
@@ -109,28 +115,31 @@ def classify_batch(
     if records.where(F.col("well_formed")).isEmpty():
         store.withdraw_later_stages("processed", day)
         raise EmptyBatchError(f"The processed batch of {day} holds no well-formed record")
-    tally, profile = RecordTally(records), Observation()
-    notes = tally.notes.observe(profile, profile_of(tally.notes.schema).alias("columns"))
-    written = store.write("classified", day, scorer.score(notes, "text"))
+    notes = records.where(F.col("well_formed")).drop("well_formed")
+    profile = Observation()
+    profiled = notes.observe(profile, profile_of(notes.schema).alias("columns"))
+    written, n_malformed = concurrently(
+        store.spark,
+        [
+            lambda: store.write("classified", day, scorer.score(profiled, "text")),
+            lambda: report_malformed(records, f"the processed batch of {day}"),
+        ],
+    )
     report_rows("Columns of the processed batch", profile.get["columns"])
     report_count(f"Notes classified for {day}", written)
-    return BatchReport(day, written, tally.report_malformed(f"the processed batch of {day}"))
+    return BatchReport(day, written, n_malformed)
 
 
-class RecordTally:
-    """Gives the well-formed records as ``notes``, and counts the others while those are written."""
+def report_malformed(records: DataFrame, name: str) -> int:
+    """Count the malformed records, and warn if there are any.
 
-    def __init__(self, records: DataFrame):
-        self._seen = Observation()
-        counted = records.observe(self._seen, F.count_if(~F.col("well_formed")).alias("malformed"))
-        self.notes = counted.where(F.col("well_formed")).drop("well_formed")
-
-    def report_malformed(self, name: str) -> int:
-        """Warn about the malformed records. This waits until ``notes`` has been read."""
-        n_malformed = self._seen.get["malformed"]
-        if n_malformed:
-            log.warning("Malformed records left out of %s: %d", name, n_malformed)
-        return n_malformed
+    This is a job of its own. Observed on the way to the write, the count would be lost whenever no
+    record is well formed, because Spark drops an empty shuffle from the plan with all that feeds it.
+    """
+    n_malformed = records.where(~F.col("well_formed")).count()
+    if n_malformed:
+        log.warning("Malformed records left out of %s: %d", name, n_malformed)
+    return n_malformed
 
 
 def _open_batch(source: BatchSource, stage: str, day: date | None, strict: bool) -> tuple[date, DataFrame]:

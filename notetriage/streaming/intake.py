@@ -12,7 +12,7 @@ from notetriage.functions.records import file_date
 from notetriage.functions.text import has_keyword
 from notetriage.operators import selection
 from notetriage.operators.cleaning import Cleaner
-from notetriage.plans.stages import RecordTally
+from notetriage.plans.stages import report_malformed
 from notetriage.session import spread
 from notetriage.settings import EXTRACT_KEYWORDS
 from notetriage.sources.deliveries import parse_records, records_from_lines
@@ -96,8 +96,9 @@ def clean_batches(arrivals: DataFrame, cleaner: Cleaner, folder: str) -> StreamJ
         if table.has(number):
             return
         written = spread(load) if "csv_record" in load.columns else records_from_lines(load)
-        tally = RecordTally(parse_records(written).withColumn("batch_date", batch_date))
-        table.append(number, cleaner.clean_and_flag(tally.notes, "text"))
-        tally.report_malformed(f"load {number}")
+        records = parse_records(written).withColumn("batch_date", batch_date)
+        notes = records.where(F.col("well_formed")).drop("well_formed")
+        table.append(number, cleaner.clean_and_flag(notes, "text"))
+        report_malformed(records, f"load {number}")
 
     return StreamJob(arrivals.where(batch_date.isNotNull()), clean, folder, table.read)

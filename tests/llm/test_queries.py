@@ -101,3 +101,16 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, data_dir, monkeyp
     assert set(mixed) <= set(clean) and max(Counter(mixed).values()) == 2
     n_mixed, n_clean = (sum(len(row.text.split()) for row in rows) for rows in (mixed, clean))
     assert n_mixed == pytest.approx(1.5 * n_clean, rel=0.05)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_hands_on_awkward_rows_unchanged(spark, small_dir, docs, no_docs, name):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result, nothing = stage(spark, docs, small_dir), stage(spark, no_docs, small_dir)
+    assert result.dtypes == nothing.dtypes == docs.dtypes
+    assert nothing.isEmpty()
+
+    given, kept = Counter(docs.collect()), Counter(result.collect())
+    assert kept and kept <= (given + given if name == "source_mixing" else given)
+    if name.endswith("dedup"):
+        assert len({row.text or "" for row in kept}) == kept.total()

@@ -6,6 +6,7 @@ import pytest
 import sentencepiece
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from notetriage.errors import ConfigurationError, MissingInputError
 from notetriage.llm.token_counts import TOKENIZER, TokenCounter, count_tokens, merge_tables, tokenizer_file
@@ -47,7 +48,7 @@ def test_on_awkward_rows(docs, rows, model_file, library):
 
 def test_bytes_that_are_no_text(spark, model_file, library):
     # The broken text is made up for the test.
-    broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    broken = spark.range(1).select(F.lit(1).alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))
     assert count_tokens(broken, model_file).collect() == [(1, 3, len(library.encode("a�b")))]
 
 

@@ -28,7 +28,7 @@ from notetriage.llm.corpus import (
     whole_text,
 )
 from notetriage.session import SESSION_DEFAULTS
-from notetriage.sources.scratch import ScratchTable, materialize
+from notetriage.sources.scratch import ScratchTable
 
 WINDOW_WORDS = 10
 
@@ -104,7 +104,7 @@ def find_contamination(
     part_of_window = F.pmod(F.xxhash64("window", "item_id"), parts)
     lengths = sorted(windows.totals["lengths"]) or [window_words]
     scans = [
-        materialize(_scan(docs, windows.rows.where(part_of_window == part), lengths)) for part in range(parts)
+        ScratchTable(_scan(docs, windows.rows.where(part_of_window == part), lengths)).rows for part in range(parts)
     ]
     windows.drop()
     found = reduce(DataFrame.unionByName, scans).groupBy("key").agg(

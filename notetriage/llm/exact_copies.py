@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, IntegerType
 from notetriage.llm import ragged
 from notetriage.llm.corpus import document_key, one_row_of_each, over_all_cores, whole_text, with_group_totals
 from notetriage.session import SESSION_DEFAULTS
-from notetriage.sources.scratch import ScratchTable, materialize
+from notetriage.sources.scratch import ScratchTable
 
 MEAN_CHUNK_BYTES = 2048
 
@@ -57,7 +57,7 @@ def find_exact_copies(
     the group has no other. Other columns are ignored, and an empty table gives an empty result.
     Neither the chunk size nor the digest's width changes the groups.
     """
-    recipes = materialize(chunk_recipes(docs, mean_chunk_bytes, digest_bits))
+    recipes = ScratchTable(chunk_recipes(docs, mean_chunk_bytes, digest_bits)).rows
     grouped = with_group_totals(
         recipes, "recipe", spread_by="key", keep_id=(F.max, "key.doc_id"), group_size=(F.sum, "copies")
     )

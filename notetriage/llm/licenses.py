@@ -21,7 +21,7 @@ from notetriage.errors import ConfigurationError
 from notetriage.functions.arrays import computed_once
 from notetriage.llm.corpus import ALPHANUMERIC_WORD, document_key, lower_words, over_all_cores, shingles, whole_text
 from notetriage.session import SESSION_DEFAULTS
-from notetriage.sources.scratch import ScratchTable, materialize
+from notetriage.sources.scratch import ScratchTable
 
 # Hashes and multipliers have 31 bits, so that their products fit a long.
 _HASH_BITS = 31
@@ -183,7 +183,7 @@ class LicenseScanner:
         )
         parts = max(1, math.ceil((catalogue.totals["words"] or 0) / self.max_broadcast_words))
         scans = [
-            materialize(self._matches(docs, catalogue.rows.where(F.pmod("number", parts) == part)))
+            ScratchTable(self._matches(docs, catalogue.rows.where(F.pmod("number", parts) == part))).rows
             for part in range(parts)
         ]
         catalogue.drop()

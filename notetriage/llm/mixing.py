@@ -13,7 +13,7 @@ from notetriage.errors import ConfigurationError
 from notetriage.llm.corpus import SPACED_WORD, document_key, over_all_cores, salt_count, whole_text
 from notetriage.operators.ordering import with_position
 from notetriage.session import SESSION_DEFAULTS
-from notetriage.sources.scratch import materialize
+from notetriage.sources.scratch import ScratchTable
 
 # Takes the table of sources, which may be of any size, and adds the column ``weight``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -74,11 +74,11 @@ class Mix:
         size = F.regexp_count(whole_text(), F.lit(SPACED_WORD)).cast("long")
         # As a struct, the null source joins to itself.
         origin = F.struct(F.col("source").cast("string").alias("source"))
-        sized = materialize(docs.select(document_key(), origin.alias("origin"), size.alias("size")))
+        sized = ScratchTable(docs.select(document_key(), origin.alias("origin"), size.alias("size"))).rows
         # The random order is cut into ranges, so that no task sorts a whole source.
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "key"), 32)
         draws = sized.withColumns({"draw": draw, "range": F.shiftright(draw * salt_count(docs.sparkSession), 32)})
-        ranges = materialize(draws.groupBy("origin", "range").agg(F.sum("size").alias("range_size")))
+        ranges = ScratchTable(draws.groupBy("origin", "range").agg(F.sum("size").alias("range_size"))).rows
         sources = ranges.groupBy("origin").agg(F.sum("range_size").alias("source_size"))
         targets = self.targets(sources.withColumn("source", F.col("origin.source")))
 
@@ -115,7 +115,7 @@ class Mix:
         limit are clamped there, and the rest of the budget sets a new level for the others. The level
         only rises, and it is final once a pass clamps no further source.
         """
-        weighted = materialize(self.weighting(sources))
+        weighted = ScratchTable(self.weighting(sources)).rows
         weight = F.greatest(F.col("weight"), F.lit(0.0))
         limit = F.col("source_size") * self.max_epochs
         level, clamped_before = 0.0, None

@@ -25,7 +25,7 @@ from notetriage.errors import ConfigurationError
 from notetriage.llm import ragged
 from notetriage.llm.corpus import document_key, look_up, one_row_of_each, over_all_cores, whole_text, with_group_totals
 from notetriage.session import SESSION_DEFAULTS
-from notetriage.sources.scratch import ScratchTable, materialize
+from notetriage.sources.scratch import ScratchTable
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -59,15 +59,15 @@ def find_near_copies(
     an id are grouped by their own texts. A null id names a group only if it has no other. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    prints = materialize(fingerprints(docs, shingle_words))
-    pairs = close_pairs(materialize(prints.select("fingerprint").distinct()), max_distance)
+    prints = ScratchTable(fingerprints(docs, shingle_words)).rows
+    pairs = close_pairs(ScratchTable(prints.select("fingerprint").distinct()).rows, max_distance)
     components = connected_components(pairs).toDF("fingerprint", "component")
     members = look_up(prints, components, "fingerprint", spread_by="key").select(
         F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key").alias("member"),
         "fingerprint",
         F.coalesce("component", "fingerprint").alias("component"),
     )
-    led = with_group_totals(materialize(members), "component", spread_by="member", leader=(F.min, "member"))
+    led = with_group_totals(ScratchTable(members).rows, "component", spread_by="member", leader=(F.min, "member"))
     return led.select(
         "member.key.doc_id",
         "fingerprint",
@@ -203,7 +203,7 @@ def connected_components(edges: DataFrame, slice_edges: int = 1 << 20, max_broad
         if n_members <= max_broadcast_roots:
             renamed = _membership(level).join(F.broadcast(merged), "component", "left")
         else:
-            renamed = look_up(_membership(level), materialize(merged), "component", spread_by="node")
+            renamed = look_up(_membership(level), ScratchTable(merged).rows, "component", spread_by="node")
         members = renamed.select("node", F.coalesce("merged", "component").alias("component"))
         n_members = level.totals["nodes"]
     return members

@@ -37,7 +37,7 @@ from notetriage.errors import ConfigurationError
 from notetriage.llm import ragged
 from notetriage.llm.corpus import SPACED_WORD, document_key, over_all_cores, shingles, whole_text
 from notetriage.session import SESSION_DEFAULTS
-from notetriage.sources.scratch import ScratchTable, materialize
+from notetriage.sources.scratch import ScratchTable
 
 THRESHOLD = 0.5
 
@@ -160,7 +160,7 @@ def fit_and_score(
     none left, the stock lexicons and patterns decide. Other columns are ignored, and an empty table
     gives no scores.
     """
-    known = materialize(_usable_labels(labels, docs))
+    known = ScratchTable(_usable_labels(labels, docs)).rows
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = _texts(docs)
     labelled = texts.join(F.broadcast(sample), texts["key.doc_id"] == sample["doc_id"])
@@ -168,7 +168,7 @@ def fit_and_score(
     lexicons = learn_lexicons(examples.rows, max_cues)
     examples.drop()
 
-    evidence = materialize(_evidence(docs, lexicons))
+    evidence = ScratchTable(_evidence(docs, lexicons)).rows
     judged = ScratchTable(evidence.withColumn("doc_id", F.col("key.doc_id")).join(known, "doc_id", "left"))
     label_model = fit_label_model(judged.rows, voters(), F.col("toxic"))
     classifier = _fit_classifier(judged.rows, F.coalesce("toxic", label_model.posterior()))

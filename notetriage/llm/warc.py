@@ -33,7 +33,7 @@ from notetriage.errors import ConfigurationError
 from notetriage.llm.corpus import look_up, whole_text, with_group_totals
 from notetriage.session import SESSION_DEFAULTS
 from notetriage.sources.files import SUCCESS_MARKER, Folder
-from notetriage.sources.scratch import ScratchTable, materialize, scratch_folder
+from notetriage.sources.scratch import ScratchTable, scratch_folder
 
 MIN_REVISIT_BYTES = 1000
 
@@ -116,7 +116,7 @@ def write_archives(
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(write_files, folder=target.uri(), date=date, file_bytes=file_bytes)
-    files = materialize(records.mapInArrow(write, "path string, records long, bytes long"))
+    files = ScratchTable(records.mapInArrow(write, "path string, records long, bytes long")).rows
     target.touch(SUCCESS_MARKER)
     return files
 
@@ -163,7 +163,7 @@ def describe_captures(records: DataFrame) -> DataFrame:
     ``refers_to`` is that response's ``page_id``. All three are null if the response is missing.
     """
     facts = F.struct("page_id", F.length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("digest"))
-    captures = materialize(records.select("record_type", "record_id", "refers_to", facts.alias("own")))
+    captures = ScratchTable(records.select("record_type", "record_id", "refers_to", facts.alias("own"))).rows
     responses = captures.where(F.col("record_type") == "response")
     originals = responses.groupBy(F.col("record_id").alias("refers_to")).agg(F.max("own").alias("stored"))
     revisits = look_up(captures.where(F.col("record_type") == "revisit"), originals, "refers_to", "record_id")

@@ -3,6 +3,9 @@
 In those joins, each row gets a salt from a column that varies within its key. The small side is then
 made to hold exactly the (key, salt) pairs that occur, so a hot key is dealt over all tasks and a rare
 key is not replicated at all.
+
+Rows that repeat both id and text have no such column. They are reduced to one row and a number of
+``copies`` before any shuffle, and only the result is multiplied out again.
 """
 
 from __future__ import annotations
@@ -10,9 +13,11 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from notetriage.sources.scratch import ScratchTable
+
 # Space, tab, line feed, vertical tab, form feed and carriage return separate these words.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # Every ASCII character but the letters and digits, as the inside of a character class.
@@ -20,6 +25,11 @@ ASCII_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 ALPHANUMERIC_WORD = f"[^{ASCII_SEPARATORS}]+"
 
 _SALTS_PER_PARTITION = 4
+_COPIES_AT_ONCE = 100_000
+_WITH_MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def over_all_cores(scan: DataFrame) -> DataFrame:
@@ -44,10 +54,17 @@ def document_key() -> Column:
     It is the same whenever a lost task runs again, and as a struct it joins to itself even where
     the id is null.
     """
-    # Only with exactly the type that it has when read from a table can a join and a window share a shuffle.
+    # Only with exactly the type that it has when read from a table can a join and a grouping share a shuffle.
     return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id long, text_hash long>").alias("key")
 
 
+def row_key() -> Column:
+    """``key``: a ``document_key`` that also tells apart rows that differ in any other column."""
+    others = F.to_json(F.struct("*").dropFields("text"), _WITH_MICROSECONDS)
+    key = F.struct("doc_id", F.xxhash64(whole_text()), F.xxhash64(others))
+    return key.cast("struct<doc_id long, text_hash long, others_hash long>").alias("key")
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -72,14 +89,33 @@ def shingles(words: Column, length: int) -> Column:
     return F.when(size >= length, runs).otherwise(short)
 
 
-def one_row_of_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each key in ``chosen``; the same one in every run."""
+def take_rows(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+    """Carry out ``(key, copies, repetitions)``: one row of ``docs`` with each key, ``repetitions`` times.
+
+    ``copies`` is the number of rows that have the key, and the same one of them is taken in every
+    run. The texts are shuffled once at most, and not at all if no key repeats and Spark finds the
+    decisions small enough to broadcast.
+    """
+    decided = ScratchTable(decisions.select("key", "copies", "repetitions"), most_copies=F.max("copies"))
+    most_copies = decided.totals["most_copies"] or 0
     # Inside ``row``, the caller's column names cannot clash with those used here.
-    rows = docs.select(document_key(), F.struct("*").alias("row")).join(chosen.select("key"), "key", "left_semi")
-    others = [name for name in docs.columns if name.lower() != "text"]
-    tie_break = F.to_json(F.struct(*(F.col("row")[name] for name in others)))
-    place = F.row_number().over(Window.partitionBy("key").orderBy(tie_break))
-    return rows.withColumn("place", place).where(F.col("place") == 1).select("row.*")
+    rows = docs.select(key, F.struct("*").alias("row"))
+    if most_copies > 1:
+        tie_break = F.to_json(F.col("row").dropFields("text"), _WITH_MICROSECONDS)
+        rows = rows.groupBy("key").agg(F.min_by("row", tie_break).alias("row"))
+
+    wanted = decided.rows.where(F.col("repetitions") > 0).select("key", F.col("repetitions").alias("copies"))
+    taken = rows.join(wanted, "key")
+    if most_copies > _COPIES_AT_ONCE:
+        return each_copy(taken, spread_by="key").select("row.*")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def each_copy(rows: DataFrame, spread_by: Column | str) -> DataFrame:
+    """Each row ``copies`` times, numbered from 1 in ``copy``. Many copies of one row are made in many tasks."""
+    firsts = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_AT_ONCE))))
+    last = F.least("copies", F.col("copy") + _COPIES_AT_ONCE - 1)
+    return firsts.repartition(spread_by, "copy").withColumn("copy", F.explode(F.sequence("copy", last)))
 
 
 def salt_count(spark: SparkSession) -> int:

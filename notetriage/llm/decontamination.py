@@ -22,6 +22,7 @@ from notetriage.llm.corpus import (
     ALPHANUMERIC_WORD,
     ASCII_SEPARATORS,
     document_key,
+    each_copy,
     lower_words,
     over_all_cores,
     shingles,
@@ -113,7 +114,7 @@ def find_contamination(
         _distinct_in_order("hit").alias("hit"),
         _distinct_in_order("item_ids").alias("item_ids"),
     )
-    return found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
+    return each_copy(found, spread_by="key").select(
         "key.doc_id",
         F.col("n_words").cast("long"),
         F.size("hit").cast("long").alias("n_hit"),

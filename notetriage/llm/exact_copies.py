@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType
 
 from notetriage.llm import ragged
-from notetriage.llm.corpus import document_key, one_row_of_each, over_all_cores, whole_text, with_group_totals
+from notetriage.llm.corpus import document_key, each_copy, over_all_cores, take_rows, whole_text, with_group_totals
 from notetriage.session import SESSION_DEFAULTS
 from notetriage.sources.scratch import ScratchTable
 
@@ -57,18 +57,24 @@ def find_exact_copies(
     the group has no other. Other columns are ignored, and an empty table gives an empty result.
     Neither the chunk size nor the digest's width changes the groups.
     """
-    recipes = ScratchTable(chunk_recipes(docs, mean_chunk_bytes, digest_bits)).rows
-    grouped = with_group_totals(
-        recipes, "recipe", spread_by="key", keep_id=(F.max, "key.doc_id"), group_size=(F.sum, "copies")
-    )
-    rows = grouped.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    kept = F.col("key.doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)
+    rows = each_copy(_groups(chunk_recipes(docs, mean_chunk_bytes, digest_bits)), spread_by="key")
+    kept = F.col("stays") & (F.col("copy") == 1)
     return rows.select("key.doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", "recipe", "key")
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns."""
-    return one_row_of_each(docs, find_exact_copies(docs).where(F.col("kept")))
+    decisions = _groups(chunk_recipes(docs)).withColumn("repetitions", F.col("stays").cast("int"))
+    return take_rows(docs, document_key(), decisions)
+
+
+def _groups(recipes: DataFrame) -> DataFrame:
+    """Add ``keep_id`` and ``group_size`` of the documents with the same recipe, and whether this one ``stays``."""
+    stored = ScratchTable(recipes).rows
+    grouped = with_group_totals(
+        stored, "recipe", spread_by="key", keep_id=(F.max, "key.doc_id"), group_size=(F.sum, "copies")
+    )
+    return grouped.withColumn("stays", F.col("key.doc_id").eqNullSafe(F.col("keep_id")))
 
 
 def chunk_recipes(

@@ -6,11 +6,20 @@ import argparse
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from notetriage.errors import ConfigurationError
-from notetriage.llm.corpus import SPACED_WORD, document_key, over_all_cores, salt_count, whole_text
+from notetriage.llm.corpus import (
+    SPACED_WORD,
+    document_key,
+    each_copy,
+    over_all_cores,
+    row_key,
+    salt_count,
+    take_rows,
+    whole_text,
+)
 from notetriage.operators.ordering import with_position
 from notetriage.session import SESSION_DEFAULTS
 from notetriage.sources.scratch import ScratchTable
@@ -71,42 +80,44 @@ class Mix:
         remains, documents are taken in a seeded random order for as long as each brings the source
         closer to its target, which it thus misses by at most half a document.
         """
+        rows = each_copy(self._shares(docs, document_key()), spread_by="key")
+        once_more = F.col("copy") <= F.col("extra")
+        planned = rows.withColumn("repetitions", (F.col("epochs") + once_more.cast("int")).cast("int"))
+        taken = (F.col("repetitions") * F.col("size")).alias("taken")
+        return planned.select("key.doc_id", "source", "size", "source_size", "target", "repetitions", taken, "key")
+
+    def sample(self, docs: DataFrame) -> DataFrame:
+        """The mixed corpus: each row, with all its columns, as often as ``plan`` takes it."""
+        repetitions = F.col("epochs") * F.col("copies") + F.col("extra")
+        return take_rows(docs, row_key(), self._shares(docs, row_key()).withColumn("repetitions", repetitions))
+
+    def _shares(self, docs: DataFrame, key: Column) -> DataFrame:
+        """Per distinct key and source: all its ``copies`` are taken ``epochs`` times, and ``extra`` of them again."""
         size = F.regexp_count(whole_text(), F.lit(SPACED_WORD)).cast("long")
         # As a struct, the null source joins to itself.
         origin = F.struct(F.col("source").cast("string").alias("source"))
-        sized = ScratchTable(docs.select(document_key(), origin.alias("origin"), size.alias("size"))).rows
+        sizes = docs.select(key, origin.alias("origin"), size.alias("size"))
+        sized = ScratchTable(sizes.groupBy("key", "origin", "size").agg(F.count("*").alias("copies"))).rows
+        words = F.col("size") * F.col("copies")
+
         # The random order is cut into ranges, so that no task sorts a whole source.
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "key"), 32)
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "key.doc_id", "key.text_hash"), 32)
         draws = sized.withColumns({"draw": draw, "range": F.shiftright(draw * salt_count(docs.sparkSession), 32)})
-        ranges = ScratchTable(draws.groupBy("origin", "range").agg(F.sum("size").alias("range_size"))).rows
+        ranges = ScratchTable(draws.groupBy("origin", "range").agg(F.sum(words).alias("range_size"))).rows
         sources = ranges.groupBy("origin").agg(F.sum("range_size").alias("source_size"))
         targets = self.targets(sources.withColumn("source", F.col("origin.source")))
 
         through_range = F.sum("range_size").over(Window.partitionBy("origin").orderBy("range"))
         starts = ranges.withColumn("before", through_range - F.col("range_size")).join(targets, "origin")
         in_range = Window.partitionBy("origin", "range").orderBy("draw", "key")
-        through = F.col("before") + F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+        earlier = F.col("before") + F.sum(words).over(in_range.rowsBetween(Window.unboundedPreceding, 0)) - words
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-        once_more = through - F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
-        planned = draws.join(starts, ["origin", "range"]).withColumn(
-            "repetitions", (epochs + once_more.cast("int")).cast("int")
-        )
-        taken = (F.col("repetitions") * F.col("size")).alias("taken")
-        return planned.select("key.doc_id", "source", "size", "source_size", "target", "repetitions", taken, "key")
-
-    def sample(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus: each row, with all its columns, as often as ``plan`` takes it."""
-        same_document = Window.partitionBy("key")
-        others = [name for name in docs.columns if name.lower() != "text"]
-        tie_break = F.to_json(F.struct(*(F.col("row")[name] for name in others)))
-        # Rows that repeat an id and a text are paired off with their rows of the plan.
-        rows = docs.select(document_key(), F.struct("*").alias("row")).withColumn(
-            "copy", F.row_number().over(same_document.orderBy(F.col("row.source").cast("string"), tie_break))
+        placed = draws.join(starts, ["origin", "range"]).withColumns(
+            {"epochs": epochs, "missing": F.col("target") - epochs * F.col("source_size") - earlier}
         )
-        counts = F.sort_array(F.collect_list(F.struct("source", "repetitions")))["repetitions"]
-        planned = self.plan(docs).groupBy("key").agg(counts.alias("repetitions"))
-        repeats = F.array_repeat(F.lit(0), F.element_at("repetitions", F.col("copy")))
-        return rows.join(planned, "key").select("row", F.explode(repeats)).select("row.*")
+        nearest = F.ceil(F.col("missing") / F.col("size") - 0.5)
+        helpful = F.when(F.col("missing") <= 0, 0).when(F.col("size") == 0, F.col("copies")).otherwise(nearest)
+        return placed.withColumn("extra", F.least(helpful, "copies"))
 
     def targets(self, sources: DataFrame) -> DataFrame:
         """Add ``weight`` and ``target`` to ``(source, source_size)``, by capped water-filling.

@@ -33,7 +33,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from notetriage.errors import ConfigurationError
 from notetriage.llm import ragged
-from notetriage.llm.corpus import whole_text
+from notetriage.llm.corpus import each_copy, whole_text
 from notetriage.session import SESSION_DEFAULTS
 
 _INTS, _LONGS, _BYTES = pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int8())
@@ -55,7 +55,13 @@ PIECES = pa.schema(
 FINDINGS = pa.schema([("block", pa.int32()), ("pieces", _INTS), ("masks", _LONGS), ("uses", pa.binary())])
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 RESULT = pa.schema(
-    [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", pa.list_(_SPAN)), ("kept", pa.binary())]
+    [
+        ("doc_id", pa.int64()),
+        ("copies", pa.int64()),
+        ("n_bytes", pa.int64()),
+        ("spans", pa.list_(_SPAN)),
+        ("kept", pa.binary()),
+    ]
 )
 
 # One place where a piece stands in its block. Piece -1: an earlier document of the block has it too.
@@ -67,6 +73,8 @@ _PIECES_AT_ONCE = 1 << 16
 # Pieces are the largest shuffle, and scraps of text gain little from its own compression.
 _RAW_DEFLATE = -zlib.MAX_WBITS
 _LAST_ID = np.iinfo(np.int64).max
+# What a row takes in a block besides its text.
+_ROW_BYTES = 32
 
 # Every number modulo 32 is the difference of two of these seven.
 PERIOD = 32
@@ -110,7 +118,18 @@ def remove_repeated_spans(
     if min_length < 8:
         raise ConfigurationError("A repeated span must be at least 8 bytes long")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    loads = texts.groupBy(F.xxhash64("doc_id", "text")).agg(
+        F.count("*").alias("copies"), F.max(F.length("text")).cast("long").alias("bytes")
+    )
+    repeated_bytes = (F.col("copies") - 1) * (F.col("bytes") + _ROW_BYTES)
+    total_bytes, overflows = loads.agg(
+        F.zeroifnull(F.sum(F.col("copies") * F.col("bytes"))), F.max(repeated_bytes) > block_bytes
+    ).first()
+    # The repeats of a row land in one block. If they would overfill it, they are worth a shuffle to count them.
+    if overflows:
+        texts = texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    else:
+        texts = texts.withColumn("copies", F.lit(1).cast("long"))
     count = max(math.ceil(total_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     search = RepeatSearch(min_length, count, crowded_load, bucket_size)
 
@@ -127,9 +146,12 @@ def remove_repeated_spans(
     findings = pieces.groupBy("shard").applyInArrow(
         lambda rows: search.find_repeats(rows), from_arrow_schema(FINDINGS)
     )
-    return blocks.cogroup(findings.groupBy("block")).applyInArrow(
+    cut = blocks.cogroup(findings.groupBy("block")).applyInArrow(
         lambda rows, answers: search.cut_repeats(rows, answers), from_arrow_schema(RESULT)
     )
+    if overflows:
+        cut = each_copy(cut, spread_by=F.xxhash64("doc_id", "n_bytes", "kept"))
+    return cut.select("doc_id", "n_bytes", "spans", "kept")
 
 
 class _Block:
@@ -138,7 +160,7 @@ class _Block:
     def __init__(self, docs: pa.Table):
         docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = docs["block"][0].as_py()
-        self.doc_ids = docs["doc_id"]
+        self.doc_ids, self.copies = docs["doc_id"], docs["copies"]
         self.ages = pc.fill_null(docs["doc_id"], _LAST_ID).to_numpy()
         self.data, self.offsets = ragged.flat_bytes(docs["text"])
 
@@ -252,6 +274,7 @@ class RepeatSearch:
         bounds = [positions - block.offsets[owners] for positions in (starts, ends)]
         columns = [
             block.doc_ids,
+            block.copies,
             np.diff(block.offsets),
             ragged.list_column(pa.StructArray.from_arrays(bounds, fields=list(_SPAN)), rows),
             ragged.binary_column(kept, block.offsets - ragged.offsets_of(ends - starts)[rows]),

@@ -23,7 +23,15 @@ from pyspark.sql.types import LongType
 
 from notetriage.errors import ConfigurationError
 from notetriage.llm import ragged
-from notetriage.llm.corpus import document_key, look_up, one_row_of_each, over_all_cores, whole_text, with_group_totals
+from notetriage.llm.corpus import (
+    document_key,
+    each_copy,
+    look_up,
+    over_all_cores,
+    take_rows,
+    whole_text,
+    with_group_totals,
+)
 from notetriage.session import SESSION_DEFAULTS
 from notetriage.sources.scratch import ScratchTable
 
@@ -59,31 +67,40 @@ def find_near_copies(
     an id are grouped by their own texts. A null id names a group only if it has no other. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    prints = ScratchTable(fingerprints(docs, shingle_words)).rows
+    rows = each_copy(_groups(docs, shingle_words, max_distance), spread_by="key")
+    return rows.select("key.doc_id", "fingerprint", "component_id", "representative", "key")
+
+
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """One row, with all its columns, of each group of ``find_near_copies``: that with the smallest id."""
+    groups = _groups(docs, shingle_words, max_distance)
+    return take_rows(docs, document_key(), groups.withColumn("repetitions", F.col("representative").cast("int")))
+
+
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """``(key, copies, fingerprint, component_id, representative)`` for each distinct pair of id and text."""
+    counted = fingerprints(docs, shingle_words).groupBy("key", "fingerprint").agg(F.count("*").alias("copies"))
+    prints = ScratchTable(counted).rows
     pairs = close_pairs(ScratchTable(prints.select("fingerprint").distinct()).rows, max_distance)
     components = connected_components(pairs).toDF("fingerprint", "component")
     members = look_up(prints, components, "fingerprint", spread_by="key").select(
         F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key").alias("member"),
+        "copies",
         "fingerprint",
         F.coalesce("component", "fingerprint").alias("component"),
     )
     led = with_group_totals(ScratchTable(members).rows, "component", spread_by="member", leader=(F.min, "member"))
     return led.select(
-        "member.key.doc_id",
+        "member.key",
+        "copies",
         "fingerprint",
         F.col("leader.key.doc_id").alias("component_id"),
         (F.col("member") == F.col("leader")).alias("representative"),
-        "member.key",
     )
 
 
-def drop_near_copies(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
-) -> DataFrame:
-    """One row, with all its columns, of each group of ``find_near_copies``: that with the smallest id."""
-    return one_row_of_each(docs, find_near_copies(docs, shingle_words, max_distance).where(F.col("representative")))
-
-
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``(key, fingerprint)``. A bit is 1 if it is set in the XXH64 of over half the text's shingles.
 

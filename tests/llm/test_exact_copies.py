@@ -63,7 +63,8 @@ def test_one_whole_row_of_each_text_stays_and_moves_once(docs, rows, configure,
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     result = drop_exact_copies(docs)
     result.explain("formatted")
-    assert len(re.findall(r"\) Exchange\nInput .*row#", capsys.readouterr().out)) == 1
+    # Whole rows travel as the column ``row``, or in the buffer of ``min_by``.
+    assert len(re.findall(r"\) Exchange\nInput .*(?:row|valueWithExtremumOrdering)#", capsys.readouterr().out)) == 1
     kept = bag(result)
     assert kept <= bag(rows)
     assert bag([row[:1] for row in kept.elements()]) == bag([row[:1] for row in expected_groups(rows) if row[3]])

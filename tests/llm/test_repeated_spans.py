@@ -28,8 +28,8 @@ def step_by_step(search, rows):
     def each(step, *sides):
         return pa.concat_tables([step(*group) for group in zip(*sides) if group[0].num_rows] or [sides[0][0]])
 
-    schema = pa.schema({"doc_id": "int64", "text": "binary", "block": "int32"})
-    columns = [*zip(*rows), np.arange(len(rows)) % search.shards]
+    schema = pa.schema({"doc_id": "int64", "text": "binary", "copies": "int64", "block": "int32"})
+    columns = [*zip(*rows), [1] * len(rows), np.arange(len(rows)) % search.shards]
     blocks = groups(pa.table(columns, schema=schema), "block")
     shared = each(search.find_shared, groups(each(search.list_anchors, blocks), "shard"))
     pieces = groups(each(search.cut_pieces, blocks, groups(shared, "block")), "shard")

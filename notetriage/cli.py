@@ -12,7 +12,8 @@ from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from notetriage import queries
 from notetriage.errors import TriageError
@@ -22,13 +23,12 @@ from notetriage.operators.selection import staged_columns
 from notetriage.plans import maintenance, stages, training
 from notetriage.plans.reporting import log, report_count
 from notetriage.plans.stages import DailyRun, backfill
-from notetriage.session import build_session, spread
+from notetriage.session import SESSION_DEFAULTS, spread
 from notetriage.sources.batches import BatchSource, BatchStore
 from notetriage.sources.deliveries import DropFolder
 from notetriage.sources.files import Folder
 from notetriage.sources.models import load_model
 from notetriage.sources.scratch import scratch_scope
-from notetriage.sources.tables import read_table, write_table
 from notetriage.sources.warehouse import Warehouse
 from notetriage.streaming import intake
 from notetriage.streaming.runtime import arriving_lines
@@ -93,10 +93,12 @@ def register(tables: Warehouse, args: Arguments) -> None:
 
 def backfill_runs(tables: Warehouse, args: Arguments) -> None:
     """Rebuild the review batches of a range of past run dates."""
-    registry = read_table(tables.spark, _registry(tables, args))
-    notes = staged_columns(spread(read_table(tables.spark, _source(tables, args))), dict(args.column))
-    store = BatchStore(tables.spark, args.output)
-    backfill(notes, registry, _classifier(tables, args), store, args.first, args.last)
+    spark, source, registry = tables.spark, _source(tables, args), _registry(tables, args)
+    live = spark.read.parquet(source) if "/" in source else spark.read.table(source)
+    known = spark.read.parquet(registry) if "/" in registry else spark.read.table(registry)
+    notes = staged_columns(spread(live), dict(args.column))
+    store = BatchStore(spark, args.output)
+    backfill(notes, known, _classifier(tables, args), store, args.first, args.last)
 
 
 def train(tables: Warehouse, args: Arguments) -> None:
@@ -118,7 +120,7 @@ def train(tables: Warehouse, args: Arguments) -> None:
 def assess(tables: Warehouse, args: Arguments) -> None:
     """Try a saved model on labelled files, and store its predictions as a new table."""
     predictions, _ = training.assess(tables.spark, args.model_folder, args.files)
-    write_table(predictions, args.output, "errorifexists")
+    predictions.write.parquet(args.output)
 
 
 def import_labels(tables: Warehouse, args: Arguments) -> None:
@@ -143,8 +145,9 @@ def query(tables: Warehouse, args: Arguments) -> None:
         results = Folder(tables.spark, f"{args.output}/results")
         earlier = [int(name) for name in results.names() if name.isdigit()]
         destination, options = results / str(max(earlier, default=0) + 1), {"output": args.output}
-    n_rows = write_table(run(tables.spark, tables.folder, **options), destination, "errorifexists")
-    report_count(f"Rows of {args.name} in {destination}", n_rows)
+    result, written = run(tables.spark, tables.folder, **options), Observation()
+    result.observe(written, F.count("*").alias("n_rows")).write.parquet(destination)
+    report_count(f"Rows of {args.name} in {destination}", written.get["n_rows"])
 
 
 def _source(tables: Warehouse, args: Arguments) -> str:
@@ -248,14 +251,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("notetriage").config(map=SESSION_DEFAULTS).getOrCreate()
     try:
         with scratch_scope():
-            args.run(Warehouse(build_session(), args.data), args)
+            args.run(Warehouse(spark, args.data), args)
     except TriageError as error:
         log.error("%s", error)
         return 1
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS", "TABLE_OR_VIEW_NOT_FOUND"):
             raise
         log.error("%s", error.getMessage())
         return 1

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from notetriage.functions.arrays import bind
 from notetriage.functions.text import WHITE_SPACE
 from notetriage.operators.dictionaries import fetch_if_small, per_distinct_text
-from notetriage.sources.scratch import ScratchTable, materialize, scratch_scope
+from notetriage.sources.scratch import ScratchTable, scratch_scope
 
 _KINDS = ("leading", "closing", "starter")
 
@@ -82,12 +82,12 @@ class BoundaryModel:
 def learn_boundaries(notes: DataFrame) -> BoundaryModel:
     """Learn a boundary model from one pass over the notes' ``text``."""
     with scratch_scope() as scope:
-        counts = materialize(_count_tokens(notes))
+        counts = ScratchTable(_count_tokens(notes)).rows
         stops = F.sum(F.when(F.col("has_stop"), F.col("n")))
         clings = stops >= F.greatest(_MIN_STOP_RATE * F.sum("n"), F.lit(_MIN_STOPS))
         alphabetic = counts.where(F.col("word").rlike(r"\A[\p{L}.]{2,}\z"))
         suspects = alphabetic.groupBy("word").agg(clings.alias("suspect")).where(F.col("suspect"))
-        marked = materialize(counts.join(suspects, "word", "left").fillna({"suspect": False}))
+        marked = ScratchTable(counts.join(suspects, "word", "left").fillna({"suspect": False})).rows
         starters = _starters(marked).select("word", F.lit("starter").alias("kind"))
         words = scope.keep(ScratchTable(_abbreviations(marked, starters).unionByName(starters)))
     return BoundaryModel(words.rows)

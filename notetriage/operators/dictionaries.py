@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notetriage.sources.scratch import ScratchTable, materialize
+from notetriage.sources.scratch import ScratchTable
 
 # The most entries that every Python worker is asked to hold; either is roughly 100 MB there.
 MAX_BROADCAST_WORDS = 100_000
@@ -55,7 +55,7 @@ def per_distinct_text(
     generated row number, is the same when a lost task is run again. Both sides of the final join
     are plain scans, the shape in which adaptive execution can split a much-copied text.
     """
-    keyed = materialize(notes.withColumn("_digest", F.unhex(F.sha2(column, 256))))
+    keyed = ScratchTable(notes.withColumn("_digest", F.unhex(F.sha2(column, 256)))).rows
     texts = keyed.select(F.col("_digest").alias("digest"), F.col(column).alias("text")).distinct()
-    results = materialize(compute(texts).withColumnRenamed("digest", "_digest"))
+    results = ScratchTable(compute(texts).withColumnRenamed("digest", "_digest")).rows
     return keyed.join(results, "_digest", "left").drop("_digest")

@@ -22,7 +22,7 @@ from notetriage.kernels.words import (
     replace_words,
 )
 from notetriage.operators.dictionaries import MAX_BROADCAST_WORDS, as_mapping, fetch_if_small, per_distinct_text
-from notetriage.sources.scratch import materialize
+from notetriage.sources.scratch import ScratchTable
 
 # Shorter words are one edit away from too many others to be corrected.
 MIN_CORRECTED_LENGTH = 4
@@ -133,7 +133,7 @@ class Speller(_WordReplacer):
     def _replacements(self, found: DataFrame) -> DataFrame:
         unknown = unknown_words(found.distinct(), self.table)
         corrected = with_corrections(unknown, self.table, self.max_distance)
-        return materialize(corrected.dropna(subset="correction").toDF("word", "replacement"))
+        return ScratchTable(corrected.dropna(subset="correction").toDF("word", "replacement")).rows
 
 
 def word_counts(notes: DataFrame) -> DataFrame:

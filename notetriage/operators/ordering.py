@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notetriage.operators.dictionaries import broadcast_if_small
-from notetriage.sources.scratch import materialize
+from notetriage.sources.scratch import ScratchTable
 
 _MAX_BROADCAST_OFFSETS = 500_000
 
@@ -27,11 +27,11 @@ def with_position(
 
     ``order`` must leave no ties. The frame is scanned twice, so materialize a costly one first.
     """
-    sliced = materialize(
+    sliced = ScratchTable(
         _sliced(frame, by, order)
         .sortWithinPartitions(*by, *order)
         .withColumn("_row", F.monotonically_increasing_id())
-    )
+    ).rows
     group = Window.partitionBy("_group")
     through_slice = F.sum("_rows").over(group.orderBy("_slice"))
     offsets = (
@@ -64,7 +64,7 @@ def with_preceding(
     """
     latest = latest or {}
     inputs = {**totals, **latest}
-    sliced = materialize(_sliced(frame, by, order).withColumns(inputs))
+    sliced = ScratchTable(_sliced(frame, by, order).withColumns(inputs)).rows
 
     def before(window: Window) -> dict[str, Column]:
         rows = window.rowsBetween(Window.unboundedPreceding, -1)

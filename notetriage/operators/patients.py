@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notetriage.operators.ordering import with_preceding
-from notetriage.sources.scratch import materialize
+from notetriage.sources.scratch import ScratchTable
 
 
 def prior_treatment(scored: DataFrame) -> DataFrame:
@@ -39,11 +39,11 @@ def with_earlier_evidence(scored: DataFrame) -> DataFrame:
     """
     columns = ["pt_id", "doc_id", "doc_date", "predicted_label"]
     is_evidence = F.col("is_evidence")
-    timeline = materialize(
+    timeline = ScratchTable(
         scored.dropna(subset=["pt_id", "doc_date"])
         .select(*columns, F.explode(F.sequence(F.lit(0), "predicted_label")).alias("is_evidence"))
         .withColumn("entry", F.monotonically_increasing_id())
-    )
+    ).rows
     answered = with_preceding(
         timeline,
         order=["doc_date", "is_evidence", "entry"],

@@ -67,18 +67,14 @@ def known_among(notes: DataFrame, registry: DataFrame, counted: Observation | No
     return ids.where(F.col("low") < F.col("high")).select("doc_id")
 
 
-def without_ids(notes: DataFrame, ids: DataFrame) -> DataFrame:
-    """The notes whose ``doc_id``, null or not, is not among the distinct ``ids``."""
-    return notes.join(ids.toDF("_known_id"), F.col("doc_id").eqNullSafe(F.col("_known_id")), "left_anti")
-
-
 def not_yet_known(notes: DataFrame, registry: DataFrame) -> DataFrame:
     """The notes whose ``doc_id`` the registry lacks. A null id is known if it holds a null too.
 
     The notes only meet the ids that match some of them, so Spark chooses the join from that size
     and can split a document with very many rows. They are scanned twice.
     """
-    return without_ids(notes, known_among(notes, registry))
+    known = known_among(notes, registry).toDF("_known_id")
+    return notes.join(known, F.col("doc_id").eqNullSafe(F.col("_known_id")), "left_anti")
 
 
 def within_reach(history: DataFrame, load: DataFrame, key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from notetriage.functions.weights import smoothed_idf
 from notetriage.kernels.ngrams import Occurrences
 from notetriage.operators.ordering import with_position
 from notetriage.settings import TextSettings
-from notetriage.sources.scratch import materialize
+from notetriage.sources.scratch import ScratchTable
 
 # Up to this size the most frequent terms are picked with a heap; beyond it they are ranked.
 _MAX_HEAP_SIZE = 100_000
@@ -97,7 +97,7 @@ def with_term_index(terms_table: DataFrame) -> DataFrame:
 
 def tfidf_weights(counts: DataFrame, vocabulary: Vocabulary, key: str) -> DataFrame:
     """``(key, term, weight)``, with each document scaled to unit length over its known terms."""
-    idf = materialize(vocabulary.terms.select("term", "idf"))
+    idf = ScratchTable(vocabulary.terms.select("term", "idf")).rows
     raw = F.col("term_count") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
     return counts.join(idf, "term").select(key, "term", (raw / length).alias("weight"))

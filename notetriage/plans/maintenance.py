@@ -6,9 +6,10 @@ import uuid
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from notetriage.errors import ConfigurationError
 from notetriage.functions import dates
 from notetriage.operators.cleaning import Cleaner
 from notetriage.operators.sampling import with_usable_label
@@ -20,8 +21,7 @@ from notetriage.settings import TextSettings
 from notetriage.sources.files import Folder
 from notetriage.sources.incremental import AppendTable, KeyedTable
 from notetriage.sources.models import load_vocabulary, save_vocabulary
-from notetriage.sources.scratch import ScratchTable, materialize, scratch_scope
-from notetriage.sources.tables import read_table, write_table
+from notetriage.sources.scratch import ScratchTable, scratch_scope
 
 _LOGGED = "batch_date date, doc_id long, revision_date timestamp_ntz, loaded_at timestamp_ntz"
 _STORED = f"{_LOGGED}, pt_id long, text string"
@@ -30,10 +30,13 @@ _STORED = f"{_LOGGED}, pt_id long, text string"
 def register_documents(batch: DataFrame, registry: str, run_date: date) -> int:
     """Append the batch's ids that the registry lacks, so that no later run exports them again.
 
-    The new rows fill ``recorded_at`` and ``inserted`` if the registry has those columns, and leave
-    any others null. Returns their number.
+    The registry is a Parquet folder, or a name in the catalog. The new rows fill ``recorded_at`` and
+    ``inserted`` if it has those columns, and leave any others null. Returns their number.
     """
-    stored = read_table(batch.sparkSession, registry)
+    spark, is_path = batch.sparkSession, "/" in registry
+    if is_path and Folder(spark, registry).is_file():
+        raise ConfigurationError(f"{registry} is a single file; a registry that grows must be a folder")
+    stored = spark.read.parquet(registry) if is_path else spark.read.table(registry)
     missing = not_yet_known(batch.select("doc_id").dropna().distinct(), stored)
     values = {
         "doc_id": F.col("doc_id"),
@@ -44,7 +47,13 @@ def register_documents(batch: DataFrame, registry: str, run_date: date) -> int:
         values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
         for field in stored.schema
     )
-    n_inserted = write_table(missing.select(*columns), registry, "append")
+    inserted = Observation()
+    writer = missing.select(*columns).observe(inserted, F.count("*").alias("n_rows")).write.mode("append")
+    if is_path:
+        writer.parquet(registry)
+    else:
+        writer.saveAsTable(registry)
+    n_inserted = inserted.get["n_rows"]
     log.info("Documents registered for %s: %d", run_date, n_inserted)
     return n_inserted
 
@@ -148,32 +157,33 @@ class HeldNotes:
     def remaining(self) -> DataFrame:
         return self.spark.read.schema(_STORED).parquet(self.folder / "batches")
 
-    @scratch_scope()
     def purge(self, decisions: DataFrame, cutoff: date) -> int:
         """Remove the rows that were decided on after they were loaded and before ``cutoff`` began.
 
         Only the batches with such rows are rewritten. The log comes first and takes no row twice, so
         a purge that fails halfway can be repeated. Returns the number of rows removed.
         """
-        in_time = with_usable_label(decisions).where(F.col("reviewed_at") < dates.midnight(dates.day(cutoff)))
-        reviews = materialize(in_time.groupBy("doc_id").agg(F.max("reviewed_at").alias("last_review")))
-        stored = self.remaining().join(reviews, "doc_id", "left")
-        is_due = F.nvl(F.col("last_review") >= F.col("loaded_at"), F.lit(False))
-        entry = F.struct(*self.log.schema.names).alias("entry")
-        due = ScratchTable(stored.where(is_due).select(entry), n=F.count("*"), days=F.collect_set("entry.batch_date"))
-        if days := due.totals["days"]:
-            unlogged = due.rows.join(self.log.read().select(entry).distinct(), "entry", "left_anti")
-            self.log.append(self._purges, unlogged.select("entry.*"))
-            self._purges += 1
-
-            staying = stored.where(F.col("batch_date").isin(days) & ~is_due).drop("last_review")
-            kept = ScratchTable(staying, days=F.collect_set("batch_date"))
-            self._replace_batches(kept.rows)
-            for day in set(days).difference(kept.totals["days"]):
-                nothing = kept.rows.drop("batch_date").limit(0)
-                nothing.write.parquet(self.folder / f"batches/batch_date={day}", "overwrite")
-        log.info("Rows purged: %d", due.totals["n"])
-        return due.totals["n"]
+        with scratch_scope():
+            in_time = with_usable_label(decisions).where(F.col("reviewed_at") < dates.midnight(dates.day(cutoff)))
+            reviews = ScratchTable(in_time.groupBy("doc_id").agg(F.max("reviewed_at").alias("last_review"))).rows
+            stored = self.remaining().join(reviews, "doc_id", "left")
+            is_due = F.nvl(F.col("last_review") >= F.col("loaded_at"), F.lit(False))
+            entry = F.struct(*self.log.schema.names).alias("entry")
+            entries = stored.where(is_due).select(entry)
+            due = ScratchTable(entries, n=F.count("*"), days=F.collect_set("entry.batch_date"))
+            if days := due.totals["days"]:
+                unlogged = due.rows.join(self.log.read().select(entry).distinct(), "entry", "left_anti")
+                self.log.append(self._purges, unlogged.select("entry.*"))
+                self._purges += 1
+
+                staying = stored.where(F.col("batch_date").isin(days) & ~is_due).drop("last_review")
+                kept = ScratchTable(staying, days=F.collect_set("batch_date"))
+                self._replace_batches(kept.rows)
+                for day in set(days).difference(kept.totals["days"]):
+                    nothing = kept.rows.drop("batch_date").limit(0)
+                    nothing.write.parquet(self.folder / f"batches/batch_date={day}", "overwrite")
+            log.info("Rows purged: %d", due.totals["n"])
+            return due.totals["n"]
 
     def _replace_batches(self, rows: DataFrame) -> None:
         writer = rows.hint("rebalance", "batch_date").write.option("partitionOverwriteMode", "dynamic")

@@ -1,6 +1,7 @@
 """From the live notes to the file for human review: extract, filter, clean and classify.
 
 Each stage can be run on its own. ``DailyRun`` runs one whole day, and ``backfill`` many days at once.
+A table's location is a Parquet path if it holds a slash, and otherwise a name in the catalog.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from notetriage.plans.reporting import log, profile_of, report_count, report_row
 from notetriage.session import concurrently
 from notetriage.settings import EXTRACT_KEYWORDS, Keywords
 from notetriage.sources.batches import BatchSource, BatchStore
+from notetriage.sources.files import Folder
 from notetriage.sources.schemas import BATCHES, STAGED_NOTE
 from notetriage.sources.scratch import scratch_scope
-from notetriage.sources.tables import empty_table, overlap, read_table, write_table
 
 
 @dataclass(frozen=True)
@@ -54,25 +55,55 @@ def extract(
 
     ``column_names`` gives the source's own name for any of the five staged columns.
     """
-    if overlap(spark, source, staging):
-        raise ConfigurationError(f"Replacing {staging} would change the source {source}")
-    notes = selection.staged_columns(read_table(spark, source), column_names)
+    _check_replaceable(spark, staging, source)
+    _check_present(spark, source)
+    live = spark.read.parquet(source) if "/" in source else spark.read.table(source)
+    notes = selection.staged_columns(live, column_names)
     chosen = selection.with_keywords(selection.created_yesterday(notes, run_date), keywords)
-    return report_count(f"Notes staged for {run_date}", write_table(chosen, staging))
+
+    staged = Observation()
+    writer = chosen.observe(staged, F.count("*").alias("n_rows")).write.mode("overwrite")
+    if "/" in staging:
+        writer.parquet(staging)
+    else:
+        writer.saveAsTable(staging)
+    return report_count(f"Notes staged for {run_date}", staged.get["n_rows"])
+
+
+def _check_replaceable(spark: SparkSession, staging: str, source: str) -> None:
+    """Refuse a staging table that is the source, holds it or lies inside it, or is a single file."""
+    if "/" in staging and "/" in source:
+        one, other = Folder(spark, staging), Folder(spark, source)
+        overlapping = one.contains(other) or other.contains(one)
+    else:
+        overlapping = staging.lower() == source.lower()
+    if overlapping:
+        raise ConfigurationError(f"Replacing {staging} would change the source {source}")
+    if "/" in staging and Folder(spark, staging).is_file():
+        raise ConfigurationError(f"{staging} is a single file; the staging table must be a folder")
+
+
+def _check_present(spark: SparkSession, *locations: str) -> None:
+    for location in locations:
+        if not (Folder(spark, location).exists() if "/" in location else spark.catalog.tableExists(location)):
+            raise MissingInputError(f"There is no table at {location}")
 
 
-@scratch_scope()
 def filter_new(staging: str, registry: str, store: BatchStore, run_date: date) -> FilterReport:
     """Write the staged notes that are recent and not yet known as the day's new batch."""
     spark = store.spark
-    recent = selection.recently_revised(read_table(spark, staging, STAGED_NOTE), run_date)
-    known, counted = read_table(spark, registry), Observation()
+    _check_present(spark, staging, registry)
+    staged = spark.read.schema(STAGED_NOTE).parquet(staging) if "/" in staging else spark.read.table(staging)
+    known = spark.read.parquet(registry) if "/" in registry else spark.read.table(registry)
+    recent, counted = selection.recently_revised(staged, run_date), Observation()
 
     def write_new() -> int:
-        matched = counted_keys(selection.known_among(recent, known, counted))
-        return store.write("new", run_date, selection.without_ids(recent, matched))
+        matched = counted_keys(selection.known_among(recent, known, counted)).toDF("known_id")
+        new = recent.join(matched, F.col("doc_id").eqNullSafe(F.col("known_id")), "left_anti")
+        return store.write("new", run_date, new)
 
-    n_recent, n_new = concurrently(spark, [recent.count, write_new])
+    with scratch_scope():
+        n_recent, n_new = concurrently(spark, [recent.count, write_new])
     return FilterReport(
         report_count("Staged notes revised within a week", n_recent),
         report_count("Distinct known document ids", counted.get["n_known_ids"]),
@@ -80,7 +111,6 @@ def filter_new(staging: str, registry: str, store: BatchStore, run_date: date) -
     )
 
 
-@scratch_scope()
 def clean_batch(
     source: BatchSource,
     store: BatchStore,
@@ -89,20 +119,20 @@ def clean_batch(
     strict: bool = False,
 ) -> BatchReport:
     """Clean the new batch of ``day``, by default the newest, into that day's processed batch."""
-    day, records = _open_batch(source, "new", day, strict)
-    notes = records.where(F.col("well_formed")).drop("well_formed")
-    written, n_malformed = concurrently(
-        store.spark,
-        [
-            lambda: store.write("processed", day, cleaner.clean_and_flag(notes, "text")),
-            lambda: report_malformed(records, f"the new batch of {day}"),
-        ],
-    )
-    report_count(f"Notes cleaned for {day}", written)
-    return BatchReport(day, written, n_malformed)
+    with scratch_scope():
+        day, records = _open_batch(source, "new", day, strict)
+        notes = records.where(F.col("well_formed")).drop("well_formed")
+        written, n_malformed = concurrently(
+            store.spark,
+            [
+                lambda: store.write("processed", day, cleaner.clean_and_flag(notes, "text")),
+                lambda: report_malformed(records, f"the new batch of {day}"),
+            ],
+        )
+        report_count(f"Notes cleaned for {day}", written)
+        return BatchReport(day, written, n_malformed)
 
 
-@scratch_scope()
 def classify_batch(
     source: BatchSource,
     store: BatchStore,
@@ -111,23 +141,24 @@ def classify_batch(
     strict: bool = False,
 ) -> BatchReport:
     """Label the processed batch of ``day``, by default the newest, and write it for review."""
-    day, records = _open_batch(source, "processed", day, strict)
-    if records.where(F.col("well_formed")).isEmpty():
-        store.withdraw_later_stages("processed", day)
-        raise EmptyBatchError(f"The processed batch of {day} holds no well-formed record")
-    notes = records.where(F.col("well_formed")).drop("well_formed")
-    profile = Observation()
-    profiled = notes.observe(profile, profile_of(notes.schema).alias("columns"))
-    written, n_malformed = concurrently(
-        store.spark,
-        [
-            lambda: store.write("classified", day, scorer.score(profiled, "text")),
-            lambda: report_malformed(records, f"the processed batch of {day}"),
-        ],
-    )
-    report_rows("Columns of the processed batch", profile.get["columns"])
-    report_count(f"Notes classified for {day}", written)
-    return BatchReport(day, written, n_malformed)
+    with scratch_scope():
+        day, records = _open_batch(source, "processed", day, strict)
+        if records.where(F.col("well_formed")).isEmpty():
+            store.withdraw_later_stages("processed", day)
+            raise EmptyBatchError(f"The processed batch of {day} holds no well-formed record")
+        notes = records.where(F.col("well_formed")).drop("well_formed")
+        profile = Observation()
+        profiled = notes.observe(profile, profile_of(notes.schema).alias("columns"))
+        written, n_malformed = concurrently(
+            store.spark,
+            [
+                lambda: store.write("classified", day, scorer.score(profiled, "text")),
+                lambda: report_malformed(records, f"the processed batch of {day}"),
+            ],
+        )
+        report_rows("Columns of the processed batch", profile.get["columns"])
+        report_count(f"Notes classified for {day}", written)
+        return BatchReport(day, written, n_malformed)
 
 
 def report_malformed(records: DataFrame, name: str) -> int:
@@ -203,11 +234,15 @@ class DailyRun:
 
     def reconcile(self) -> DataFrame:
         """What each stage holds in storage. A stage without a complete batch has zeros."""
-        spark = self.store.spark
-        stored = {"staged": read_table(spark, self.staging, STAGED_NOTE)}
+        spark, staging = self.store.spark, self.staging
+        _check_present(spark, staging)
+        staged = spark.read.schema(STAGED_NOTE).parquet(staging) if "/" in staging else spark.read.table(staging)
+        stored = {"staged": staged}
         for stage, schema in BATCHES.items():
-            complete = self.store.completed_at(stage, self.run_date) is not None
-            stored[stage] = self.store.read(stage, self.run_date) if complete else empty_table(spark, schema)
+            if self.store.completed_at(stage, self.run_date) is None:
+                stored[stage] = spark.createDataFrame([], schema)
+            else:
+                stored[stage] = self.store.read(stage, self.run_date)
         return reduce(DataFrame.unionByName, (_figures(*stage) for stage in stored.items()))
 
     def _with_retries(self, stage: str, step: Callable[[], int]) -> int:
@@ -232,7 +267,6 @@ def _figures(stage: str, rows: DataFrame) -> DataFrame:
     )
 
 
-@scratch_scope()
 def backfill(
     notes: DataFrame,
     registry: DataFrame,
@@ -246,8 +280,9 @@ def backfill(
     A daily run never sees a note that arrives after it; a backfill does. Returns the dates that
     have notes. A stored batch in the range that no longer has any is emptied.
     """
-    dated = selection.with_batch_date(selection.created_for_runs(notes, first, last))
-    due = selection.due_for_review(dated, registry)
-    days = store.write_days("classified", classifier.classify(due), lambda day: first <= day <= last)
-    report_count("Batches rebuilt", len(days))
-    return days
+    with scratch_scope():
+        dated = selection.with_batch_date(selection.created_for_runs(notes, first, last))
+        due = selection.due_for_review(dated, registry)
+        days = store.write_days("classified", classifier.classify(due), lambda day: first <= day <= last)
+        report_count("Batches rebuilt", len(days))
+        return days

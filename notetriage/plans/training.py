@@ -25,7 +25,7 @@ from notetriage.session import concurrently, spread
 from notetriage.settings import TextSettings
 from notetriage.sources.examples import read_examples
 from notetriage.sources.models import load_model, save_model
-from notetriage.sources.scratch import ScratchTable, materialize, scratch_scope
+from notetriage.sources.scratch import ScratchTable, scratch_scope
 
 N_TOP_TERMS = 10
 
@@ -84,7 +84,7 @@ def train_and_evaluate(
     with scratch_scope() as scope:
         examples = read_examples(spark, source)
         split, _ = concurrently(
-            spark, [lambda: materialize(_split(examples, test_share)), lambda: report_examples(examples)]
+            spark, [lambda: ScratchTable(_split(examples, test_share)).rows, lambda: report_examples(examples)]
         )
         in_training = F.col("split") == "train"
         documents = cleaned_examples(examples, settings).join(split.drop("label"), "example_id", "left")
@@ -115,23 +115,23 @@ def train_and_evaluate(
     return TrainingReport(scores, best, predictions, metrics, top_features)
 
 
-@scratch_scope()
 def grid_scores(
     examples: DataFrame, settings: TextSettings, grid: Sequence[Setting] = FULL_GRID
 ) -> DataFrame:
     """Every setting's cross-validated accuracy over all usable examples, with the best marked."""
-    spark = examples.sparkSession
-    features, folds = concurrently(
-        spark,
-        [lambda: vectorize(cleaned_examples(examples, settings), settings), lambda: _folds(examples)],
-    )
-    scores = regression.cross_validate(features.vectors, folds, grid)
-    best = regression.best_setting(scores)
-    rows = [
-        {"c": float(s.c), "class_weight": s.class_weight, "mean_accuracy": score, "is_best": s == best}
-        for s, score in scores.items()
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    with scratch_scope():
+        spark = examples.sparkSession
+        features, folds = concurrently(
+            spark,
+            [lambda: vectorize(cleaned_examples(examples, settings), settings), lambda: _folds(examples)],
+        )
+        scores = regression.cross_validate(features.vectors, folds, grid)
+        best = regression.best_setting(scores)
+        rows = [
+            {"c": float(s.c), "class_weight": s.class_weight, "mean_accuracy": score, "is_best": s == best}
+            for s, score in scores.items()
+        ]
+        return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def term_length_scores(examples: DataFrame, settings: TextSettings, setting: Setting) -> DataFrame:
@@ -165,7 +165,6 @@ def vocabulary_size_scores(
     return examples.sparkSession.createDataFrame(pa.table(columns))
 
 
-@scratch_scope()
 def _compare_features(
     examples: DataFrame,
     settings: TextSettings,
@@ -173,22 +172,23 @@ def _compare_features(
     variants: Sequence[Callable[[DataFrame], Features]],
 ) -> tuple[Sequence[int], Sequence[float]]:
     """The numbers of terms and the accuracies, on the same folds, of several ways to make vectors."""
-    spark = examples.sparkSession
-    documents, folds = concurrently(
-        spark,
-        [
-            lambda: materialize(cleaned_examples(examples, settings)),
-            lambda: materialize(_folds(examples)),
-        ],
-    )
+    with scratch_scope():
+        spark = examples.sparkSession
+        documents, folds = concurrently(
+            spark,
+            [
+                lambda: ScratchTable(cleaned_examples(examples, settings)).rows,
+                lambda: ScratchTable(_folds(examples)).rows,
+            ],
+        )
 
-    def score(variant: Callable[[DataFrame], Features]) -> tuple[int, float]:
-        features = variant(documents)
-        return features.n_terms, regression.cross_validate(features.vectors, folds, [setting], max_dense)[setting]
+        def score(variant: Callable[[DataFrame], Features]) -> tuple[int, float]:
+            features = variant(documents)
+            return features.n_terms, regression.cross_validate(features.vectors, folds, [setting], max_dense)[setting]
 
-    # The searches run side by side, so they share the room for arrays.
-    max_dense = MAX_DENSE_COEFFICIENTS // len(variants)
-    return tuple(zip(*concurrently(spark, (partial(score, variant) for variant in variants))))
+        # The searches run side by side, so they share the room for arrays.
+        max_dense = MAX_DENSE_COEFFICIENTS // len(variants)
+        return tuple(zip(*concurrently(spark, (partial(score, variant) for variant in variants))))
 
 
 def evaluate_holdout(examples: DataFrame, settings: TextSettings, setting: Setting) -> DataFrame:
@@ -248,17 +248,17 @@ def _split_documents(examples: DataFrame, settings: TextSettings) -> DataFrame:
     return cleaned_examples(examples, settings).join(split, "example_id", "left")
 
 
-@scratch_scope()
 def import_examples(spark: SparkSession, source: str, usable: str, set_aside: str) -> DataFrame:
     """Store the records of labelled files in two new folders: those fit for training, and the others.
 
     Returns the records of both, each with its ``raw_label`` and ``status``.
     """
-    records = read_examples(spark, source)
-    report_examples(records)
-    records.where(F.col("status") == "ok").write.parquet(usable)
-    records.where(F.col("status") != "ok").write.parquet(set_aside)
-    return spark.read.schema(records.schema).parquet(usable, set_aside)
+    with scratch_scope():
+        records = read_examples(spark, source)
+        report_examples(records)
+        records.where(F.col("status") == "ok").write.parquet(usable)
+        records.where(F.col("status") != "ok").write.parquet(set_aside)
+        return spark.read.schema(records.schema).parquet(usable, set_aside)
 
 
 def assess(spark: SparkSession, model_path: str, source: str) -> tuple[DataFrame, Metrics]:

@@ -16,7 +16,6 @@ from notetriage.sources.batches import BatchStore
 from notetriage.sources.deliveries import parse_records
 from notetriage.sources.schemas import BATCH_RECORDS, CLINICAL_NOTES, STAGED_NOTE
 from notetriage.sources.scratch import scratch_folder
-from notetriage.sources.tables import empty_table
 
 
 def read_batch_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ def dated_batch_rerun(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     store = BatchStore(spark, scratch_folder(spark, "output").path)
     store.write_days("new", selection.with_batch_date(staged))
     store.write("new", run_date, selection.with_keywords(selection.created_yesterday(staged, run_date)))
-    store.write("new", run_date - timedelta(days=1), empty_table(spark, STAGED_NOTE))
+    store.write("new", run_date - timedelta(days=1), spark.createDataFrame([], STAGED_NOTE).limit(0))
     return store.read_all("new")
 
 

@@ -17,7 +17,7 @@ from notetriage.operators.versions import reviewed_documents
 from notetriage.queries import shared_sql as sql
 from notetriage.session import concurrently, spread
 from notetriage.sources.schemas import CLINICAL_NOTES, LABELED_NOTES, REVIEW_DECISIONS, SAVED_MODELS
-from notetriage.sources.scratch import materialize
+from notetriage.sources.scratch import ScratchTable
 from notetriage.sources.warehouse import Warehouse
 
 
@@ -123,7 +123,7 @@ def misclassified_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the labelled notes that fool the classifier, ranked by confidence within each type of error."""
     wrong = _scored_examples(spark, data_dir).where(F.col("predicted_label") != F.col("label"))
     error_type = F.when(F.col("label") == 0, "false_positive").otherwise("false_negative")
-    mistakes = materialize(wrong.withColumn("error_type", error_type))
+    mistakes = ScratchTable(wrong.withColumn("error_type", error_type)).rows
     most_confident_first = [for_ranking(F.abs("margin")).desc(), "example_id"]
     ranked = with_position(mistakes, most_confident_first, by=["error_type"])
     return ranked.select("example_id", "error_type", (F.col("position") + 1).alias("rank"), "margin", "parsed_text")

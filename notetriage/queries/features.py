@@ -11,7 +11,7 @@ from notetriage.queries.shared_sql import CLEANED_EXAMPLES, term_counts
 from notetriage.queries.text import clean_for_training
 from notetriage.session import spread
 from notetriage.sources.schemas import LABELED_NOTES
-from notetriage.sources.scratch import ScratchTable, materialize
+from notetriage.sources.scratch import ScratchTable
 from notetriage.sources.warehouse import Warehouse
 
 
@@ -23,7 +23,7 @@ def note_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn every term of the labelled notes, with its index, document frequency and IDF."""
-    terms = materialize(_all_terms(spark, data_dir).drop("total_count"))
+    terms = ScratchTable(_all_terms(spark, data_dir).drop("total_count")).rows
     return vocabulary.with_term_index(terms).select("term", "term_index", "df", "idf")
 
 
@@ -31,7 +31,7 @@ def pruned_vocabulary(
     spark: SparkSession, data_dir: str, min_df: int = 2, max_terms: int = 5_000
 ) -> DataFrame:
     """Build a lighter vocabulary: no rare terms, and only the most frequent of the rest."""
-    kept = materialize(vocabulary.prune(_all_terms(spark, data_dir), min_df, max_terms))
+    kept = ScratchTable(vocabulary.prune(_all_terms(spark, data_dir), min_df, max_terms)).rows
     return vocabulary.with_term_index(kept).select("term", "term_index", "total_count", "df", "idf")
 
 

@@ -20,7 +20,7 @@ from notetriage.operators.vocabulary import partial_frequencies
 from notetriage.queries import shared_sql as sql
 from notetriage.session import concurrently, spread
 from notetriage.sources.schemas import CLINICAL_NOTES
-from notetriage.sources.scratch import ScratchTable, materialize, scratch_scope
+from notetriage.sources.scratch import ScratchTable, scratch_scope
 from notetriage.sources.warehouse import Warehouse
 
 # 2**14 registers give a HyperLogLog sketch a relative standard error of 0.8%.
@@ -90,7 +90,7 @@ def revision_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         # Text only orders the versions that share a date, so no other text is kept.
         tie_break = F.when(F.col("has_ties"), F.col("text")).alias("text")
         history = with_preceding(
-            materialize(scored.select("doc_id", "revision_date", tie_break, "predicted_label")),
+            ScratchTable(scored.select("doc_id", "revision_date", tie_break, "predicted_label")).rows,
             order=["revision_date", "text"],
             by=["doc_id"],
             totals={"n_before": F.lit(1)},

@@ -18,7 +18,7 @@ from notetriage.queries import shared_sql as sql
 from notetriage.session import concurrently, spread
 from notetriage.sources.batches import CSV_WRITE_OPTIONS
 from notetriage.sources.schemas import CLINICAL_NOTES, KNOWN_DOCUMENTS, REVIEW_DECISIONS
-from notetriage.sources.scratch import materialize, scratch_folder
+from notetriage.sources.scratch import ScratchTable, scratch_folder
 from notetriage.sources.warehouse import Warehouse
 
 
@@ -78,7 +78,7 @@ def review_queue(spark: SparkSession, data_dir: str, output: str | None = None)
     settled = registry.select("doc_id").union(with_usable_label(decisions).select("doc_id"))
     waiting = current_keyword_versions(notes, settled)
     scored = tables.classifier().classify(waiting).select("doc_id", "pt_id", "margin", "predicted_label")
-    ranked = with_position(materialize(scored), [for_ranking(F.col("margin")).desc(), "doc_id"])
+    ranked = with_position(ScratchTable(scored).rows, [for_ranking(F.col("margin")).desc(), "doc_id"])
     queue = ranked.select("doc_id", "pt_id", (F.col("position") + 1).alias("position"), "margin", "predicted_label")
 
     written = Observation()

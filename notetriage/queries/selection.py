@@ -20,7 +20,7 @@ from notetriage.queries.shared_sql import IS_KEYWORD_NOTE, IS_UNKNOWN, KEYWORD_R
 from notetriage.session import concurrently, spread
 from notetriage.settings import EXTRACT_KEYWORDS, Keywords
 from notetriage.sources.schemas import CLINICAL_NOTES, KNOWN_DOCUMENTS, REVIEW_DECISIONS
-from notetriage.sources.scratch import ScratchTable, materialize, scratch_scope
+from notetriage.sources.scratch import ScratchTable, scratch_scope
 from notetriage.sources.warehouse import Warehouse
 
 _CONTEXT = ["before", "after"]
@@ -167,7 +167,8 @@ def rank_candidates(notes: DataFrame, keywords: Keywords = EXTRACT_KEYWORDS) ->
     n, is_keyword = F.col("count").cast("double"), has_keyword(F.col("word"), keywords)
     with scratch_scope() as scope:
         uses, reach = concurrently(
-            notes.sparkSession, [lambda: materialize(_uses(notes)), lambda: materialize(_reach(notes, keywords))]
+            notes.sparkSession,
+            [lambda: ScratchTable(_uses(notes)).rows, lambda: ScratchTable(_reach(notes, keywords)).rows],
         )
         profile = ScratchTable(
             uses.where(is_keyword).groupBy(_CONTEXT).agg(F.sum(n).alias("typical")),
@@ -215,7 +216,7 @@ def daily_backlog(notes: DataFrame, registry: DataFrame, decisions: DataFrame) -
     Documents are first reduced to counts per pair of arrival and closing day. Everything after that,
     the exact median included, grows with the calendar and not with the number of documents.
     """
-    cohorts = materialize(_lifetimes(notes, registry, decisions).groupBy("arrived", "closed").count())
+    cohorts = ScratchTable(_lifetimes(notes, registry, decisions).groupBy("arrived", "closed").count()).rows
     n, none = F.col("count"), F.lit(0)
     events = cohorts.select("arrived", n, none).union(cohorts.dropna().select("closed", none, n))
     so_far = Window.orderBy("backlog_day")

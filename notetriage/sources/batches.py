@@ -17,7 +17,6 @@ from notetriage.functions import dates
 from notetriage.session import MAX_CONCURRENT_JOBS, concurrently, spread
 from notetriage.sources.files import SUCCESS_MARKER, Folder
 from notetriage.sources.schemas import BATCHES, NOTE_COLUMNS
-from notetriage.sources.tables import empty_table
 
 # CSV settings under which any note survives being written and read back.
 _CSV_DIALECT = {
@@ -92,7 +91,7 @@ class BatchStore:
         schema = StructType([StructField("batch_date", DateType()), *BATCHES[stage]])
         days = self.days(stage)
         if not days:
-            return empty_table(self.spark, schema)
+            return self.spark.createDataFrame([], schema).limit(0)
         complete = F.col("batch_date").cast("string").isin([day.isoformat() for day in days])
         rows = self.spark.read.options(**CSV_READ_OPTIONS).csv(self.folder / f"stage={stage}", schema)
         return rows.where(complete).select(*schema.fieldNames())

@@ -20,7 +20,7 @@ from notetriage.functions.arrays import unpack
 from notetriage.operators.ordering import with_preceding
 from notetriage.session import spread
 from notetriage.sources.files import Folder
-from notetriage.sources.scratch import materialize
+from notetriage.sources.scratch import ScratchTable
 
 
 class DropFolder:
@@ -84,7 +84,7 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     place = F.struct("block", "number")
     quote = F.struct(records.opens_text(line).alias("opens"), place.alias("place"))
     placed = with_preceding(
-        materialize(lines.withColumn("number", F.monotonically_increasing_id())),
+        ScratchTable(lines.withColumn("number", F.monotonically_increasing_id())).rows,
         order=["block", "number"],
         by=["file_name"],
         totals={},

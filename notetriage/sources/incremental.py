@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 from notetriage.errors import ConfigurationError
 from notetriage.operators.selection import within_reach
 from notetriage.sources.files import SUCCESS_MARKER, Folder
-from notetriage.sources.tables import empty_table
 
 
 class AppendTable:
@@ -70,7 +69,8 @@ class AppendTable:
     def _read_loads(self, loads: Iterable[int]) -> DataFrame:
         paths = [self.folder / f"load={load}" for load in loads]
         if not paths:
-            return empty_table(self.spark, self.schema)
+            # The limit tells the optimiser that there are no rows, so joins with them cost nothing.
+            return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self.schema.fieldNames())
 
@@ -140,7 +140,7 @@ class KeyedTable:
 
     def _read(self, commits: list[str]) -> DataFrame:
         if not commits:
-            return empty_table(self.spark, self.schema)
+            return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema)
         snapshot, *changes = (reader.parquet(self.folder / name) for name in commits)
         return self._overlay(snapshot, self._latest(changes)) if changes else snapshot

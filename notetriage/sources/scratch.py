@@ -38,7 +38,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
 
 
 class ScratchTable:
-    """A frame computed once into a Parquet table, with totals measured during that write."""
+    """A frame computed once into a Parquet table, with totals measured during that write.
+
+    ``rows`` scans the result. Besides cutting the lineage, a written table gives later joins a measured
+    size instead of an estimate, and lets each reader scan only the columns that it needs.
+    """
 
     def __init__(self, frame: DataFrame, read_as: StructType | None = None, **totals: Column):
         spark = frame.sparkSession
@@ -56,15 +60,6 @@ class ScratchTable:
         self.folder.remove()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and return a scan of the result.
-
-    Besides cutting the lineage, a written table gives later joins a measured size instead of an
-    estimate, and lets each reader scan only the columns that it needs.
-    """
-    return ScratchTable(frame).rows
-
-
 class ScratchScope:
     """The tables made so far inside one ``scratch_scope``."""
 

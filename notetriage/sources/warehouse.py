@@ -16,14 +16,13 @@ from notetriage.operators.lexicon import Expander, Speller
 from notetriage.operators.scoring import Classifier, Model, Scorer
 from notetriage.session import concurrently
 from notetriage.settings import SERVING_KEYWORDS, TextSettings, clinical_stop_list
-from notetriage.sources.schemas import TABLES
-from notetriage.sources.tables import read_table
+from notetriage.sources.schemas import ABBREVIATIONS, MODEL_TERMS, SAVED_MODELS, SPELLING_LEXICON, STOP_WORDS
 
 CURRENT_MODEL = "current"
 
 
 class Warehouse:
-    """Declared scans of the tables, and the cleaners and models that the small ones describe."""
+    """The cleaners and models that the folder's dictionaries and model tables describe."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -32,21 +31,21 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name), TABLES[name])
-
     @cached_property
     def text_settings(self) -> TextSettings:
-        words = _fetch_settings(self["stop_words"])["word"].to_pylist()
+        stop_words = self.spark.read.schema(STOP_WORDS).parquet(self.path("stop_words"))
+        words = _fetch_settings(stop_words)["word"].to_pylist()
         return TextSettings(clinical_stop_list(words))
 
     @cached_property
     def intercepts(self) -> dict[str, float]:
         """The intercept of every saved model, by name."""
-        return as_mapping(_fetch_settings(self["saved_models"].select("model_name", "intercept")))
+        models = self.spark.read.schema(SAVED_MODELS).parquet(self.path("saved_models"))
+        return as_mapping(_fetch_settings(models.select("model_name", "intercept")))
 
     def model_terms(self, name: str = CURRENT_MODEL) -> DataFrame:
-        return self["model_terms"].where(F.col("model_name") == name).drop("model_name")
+        terms = self.spark.read.schema(MODEL_TERMS).parquet(self.path("model_terms"))
+        return terms.where(F.col("model_name") == name).drop("model_name")
 
     def weights_of(self, name: str = CURRENT_MODEL) -> Model:
         """A saved model without its intercept, for jobs that weigh terms but predict nothing."""
@@ -68,10 +67,10 @@ class Warehouse:
         return scorer
 
     def speller(self) -> Speller:
-        return Speller(self["spelling_lexicon"])
+        return Speller(self.spark.read.schema(SPELLING_LEXICON).parquet(self.path("spelling_lexicon")))
 
     def expander(self) -> Expander:
-        return Expander(self["abbreviations"])
+        return Expander(self.spark.read.schema(ABBREVIATIONS).parquet(self.path("abbreviations")))
 
     def serving_cleaner(self) -> Cleaner:
         """The cleaning that comes before scoring: key sentences, spelling, then abbreviations."""

@@ -17,7 +17,7 @@ from notetriage.session import spread
 from notetriage.settings import EXTRACT_KEYWORDS
 from notetriage.sources.deliveries import parse_records, records_from_lines
 from notetriage.sources.incremental import AppendTable, KeyedTable
-from notetriage.sources.scratch import materialize
+from notetriage.sources.scratch import ScratchTable
 from notetriage.streaming.runtime import StreamJob
 
 # The running counts are one row per day and department, however many notes there are.
@@ -48,7 +48,7 @@ def new_documents(notes: DataFrame, registry: DataFrame, folder: str) -> StreamJ
 
     def announce(load: DataFrame, number: int) -> None:
         earliest = F.min(F.struct("revision_date", "pt_id")).alias("first")
-        documents = materialize(load.groupBy("doc_id").agg(earliest).select("doc_id", "first.*"))
+        documents = ScratchTable(load.groupBy("doc_id").agg(earliest).select("doc_id", "first.*")).rows
         seen = registry.select("doc_id").union(announced.read().select("doc_id"))
         nearby = selection.within_reach(seen, documents, "doc_id")
         announced.append(number, documents.join(nearby.distinct(), "doc_id", "left_anti"))
@@ -77,7 +77,7 @@ def daily_counts(notes: DataFrame, folder: str) -> StreamJob:
 
     def store(changed: DataFrame, number: int) -> None:
         # Spark saves its state only when the load is read to the end, even if it is a replay.
-        table.upsert(materialize(changed), commit=number)
+        table.upsert(ScratchTable(changed).rows, commit=number)
 
     return StreamJob(counts, store, folder, table.read, _COUNT_PARTITIONS)
 

@@ -12,7 +12,7 @@ from notetriage.operators.sampling import with_usable_label
 from notetriage.operators.scoring import Classifier
 from notetriage.session import spread
 from notetriage.sources.incremental import AppendTable, KeyedTable
-from notetriage.sources.scratch import materialize
+from notetriage.sources.scratch import ScratchTable
 from notetriage.streaming.runtime import StreamJob
 
 # A decision judges a prediction if it is made within this time of the note's arrival.
@@ -32,7 +32,7 @@ def classify_notes(
     def classify(load: DataFrame, number: int) -> None:
         if table.has(number):
             return
-        load = materialize(load)
+        load = ScratchTable(load).rows
         new = selection.not_yet_known(load, selection.within_reach(registry, load, "doc_id"))
         table.append(number, classifier.classify(spread(new)))
 
@@ -49,7 +49,7 @@ def patient_status(notes: DataFrame, classifier: Classifier, folder: str) -> Str
     table = KeyedTable(notes.sparkSession, f"{folder}/patients", schema, ["pt_id"])
 
     def update(load: DataFrame, number: int) -> None:
-        news = materialize(patients.status_of_notes(classifier.classify(spread(load))))
+        news = ScratchTable(patients.status_of_notes(classifier.classify(spread(load)))).rows
         table.upsert(news, patients.combine_status, commit=number)
 
     stream = selection.with_keywords(notes.dropna(subset="pt_id")).select("pt_id", "doc_date", "text")

@@ -9,7 +9,8 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from notetriage.session import build_session
+from notetriage.session import SESSION_DEFAULTS
+from notetriage.sources.schemas import TABLES
 from notetriage.sources.warehouse import Warehouse
 from tests import made_up
 
@@ -31,7 +32,7 @@ def spark(tmp_path_factory) -> SparkSession:
     }
     # Started elsewhere, the workers cannot import the package, just as on a cluster.
     with contextlib.chdir(tmp_path_factory.mktemp("elsewhere")):
-        session = build_session("local[2]", settings)
+        session = SparkSession.builder.master("local[2]").config(map=SESSION_DEFAULTS | settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -65,6 +66,11 @@ def tables(spark, awkward_dir) -> Warehouse:
     return Warehouse(spark, awkward_dir)
 
 
+@pytest.fixture(scope="session")
+def scans(spark, tables) -> dict[str, DataFrame]:
+    return {name: spark.read.schema(schema).parquet(tables.path(name)) for name, schema in TABLES.items()}
+
+
 @pytest.fixture(scope="session")
 def classifier(tables):
     return tables.classifier()

@@ -10,7 +10,6 @@ from notetriage import cli
 from notetriage.queries import daily
 from notetriage.sources.batches import BatchStore
 from notetriage.sources.models import load_model
-from notetriage.sources.tables import write_table
 from tests.comparison import assert_same_table, run_sql
 
 EXAMPLES = [
@@ -21,7 +20,7 @@ EXAMPLES = [
 
 @pytest.fixture
 def run(spark, small_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "SESSION_DEFAULTS", {})
     return lambda *words, to="out": cli.main([*words, "--data", small_dir, "--output", str(tmp_path / to)])
 
 
@@ -44,7 +43,7 @@ def test_the_stages_one_by_one(run, spark, small_dir, tmp_path):
 
 def test_registering_a_batch_keeps_it_out_of_the_next_run(run, spark, small_dir, tmp_path):
     single_file = shutil.copyfile(f"{small_dir}/known_documents.parquet", tmp_path / "known.parquet")
-    write_table(spark.read.parquet(str(single_file)), "registry")
+    spark.read.parquet(str(single_file)).write.saveAsTable("registry")
     day = ["--run-date", "2024-01-31"]
     assert [run("extract", *day), run("filter", *day)] == [0, 0]
     assert run("register", *day, "--registry", str(single_file)) == 1
@@ -84,6 +83,8 @@ def test_a_missing_table_or_a_used_output_is_reported(run, tmp_path, caplog):
     assert cli.main(["query", "keyword_notes", "--data", str(tmp_path), "--output", str(tmp_path / "out")]) == 1
     assert "clinical_notes.parquet" in caplog.text
     assert [run("query", "keyword_notes") for _ in range(2)] == [0, 1]
+    assert run("backfill", "--registry", "no_such_registry", to="again") == 1
+    assert "no_such_registry" in caplog.text
 
 
 def test_a_stream_resumes_in_the_next_command(run, spark, tmp_path):

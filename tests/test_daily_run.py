@@ -13,7 +13,6 @@ from notetriage.plans.stages import DailyRun, backfill
 from notetriage.queries import daily, scoring
 from notetriage.settings import RUN_DATE
 from notetriage.sources.batches import BatchStore
-from notetriage.sources.tables import read_table, write_table
 from tests.comparison import assert_same_table, run_sql
 
 
@@ -49,15 +48,15 @@ def test_extract_maps_columns_and_replaces_a_catalog_table(spark, frame, caplog)
         [(1, 2, created, None, "had rt"), (3, 4, created, None, "heart")],
         "patient int, doc_id long, doc_date timestamp_ntz, revision_date timestamp_ntz, body string",
     )
-    write_table(live, "live_notes")
+    live.write.saveAsTable("live_notes")
     names = {"pt_id": "patient", "text": "body"}
     for _ in range(2):
         assert stages.extract(spark, "live_notes", "staged_notes", RUN_DATE, names) == 1
-    assert read_table(spark, "staged_notes").collect() == [(1, 2, created, None, "had rt")]
+    assert spark.read.table("staged_notes").collect() == [(1, 2, created, None, "had rt")]
 
     assert stages.extract(spark, "live_notes", "staged_notes", date(2024, 2, 1), names) == 0
     assert "Notes staged for 2024-02-01: 0" in caplog.text
-    assert (read_table(spark, "staged_notes").count(), read_table(spark, "live_notes").count()) == (0, 2)
+    assert (spark.read.table("staged_notes").count(), spark.read.table("live_notes").count()) == (0, 2)
 
 
 def test_extract_refuses_a_missing_source_and_never_overwrites_its_source(spark, day, tables):
@@ -111,19 +110,19 @@ def test_an_empty_rerun_withdraws_the_earlier_review_batch(day):
     assert day.run()["classified"] == day.store.read_all("classified").count() == n_classified
 
 
-def test_the_filter_counts_the_known_ids_whatever_is_staged(spark, day, tables):
-    n_known = tables["known_documents"].select("doc_id").distinct().count()
+def test_the_filter_counts_the_known_ids_whatever_is_staged(spark, day, scans):
+    n_known = scans["known_documents"].select("doc_id").distinct().count()
     stages.extract(spark, day.source, day.staging, date(2020, 1, 1))
     assert stages.filter_new(day.staging, day.registry, day.store, RUN_DATE) == stages.FilterReport(0, n_known, 0)
     assert stages.filter_new(day.staging, day.staging, day.store, RUN_DATE) == stages.FilterReport(0, 0, 0)
 
 
-def test_a_repeated_backfill_drops_what_has_since_been_registered(spark, day, tables, classifier, tmp_path):
+def test_a_repeated_backfill_drops_what_has_since_been_registered(spark, day, scans, classifier, tmp_path):
     registry = str(tmp_path / "registry")
-    write_table(tables["known_documents"].union(spark.range(1).select(F.lit(None), F.lit(None))), registry)
+    scans["known_documents"].union(spark.range(1).select(F.lit(None), F.lit(None))).write.parquet(registry)
 
     def rebuild():
-        backfill(tables["clinical_notes"], read_table(spark, registry), classifier, day.store)
+        backfill(scans["clinical_notes"], spark.read.parquet(registry), classifier, day.store)
         return dict(day.store.read_all("classified").groupBy("batch_date").count().collect())
 
     before = rebuild()

@@ -9,7 +9,7 @@ from notetriage.operators.dictionaries import fetch_if_small
 from notetriage.operators.lexicon import Expander, Speller
 from notetriage.operators.scoring import Classifier, Scorer
 from notetriage.settings import SERVING_KEYWORDS
-from notetriage.sources.scratch import materialize
+from notetriage.sources.scratch import ScratchTable
 from tests import brute_force, made_up
 from tests.comparison import assert_same_table
 
@@ -20,36 +20,36 @@ def test_the_size_check(spark):
 
 
 @pytest.mark.parametrize(("kind", "table"), [(Speller, "spelling_lexicon"), (Expander, "abbreviations")])
-def test_rewriting_by_join(tables, kind, table):
-    notes = tables["clinical_notes"]
-    joined = kind(tables[table], max_broadcast=1).rewrite(notes, count_as="n")
-    assert_same_table(joined, kind(tables[table]).rewrite(notes, count_as="n").toArrow())
+def test_rewriting_by_join(scans, kind, table):
+    notes = scans["clinical_notes"]
+    joined = kind(scans[table], max_broadcast=1).rewrite(notes, count_as="n")
+    assert_same_table(joined, kind(scans[table]).rewrite(notes, count_as="n").toArrow())
 
 
 @pytest.mark.parametrize("max_broadcast", [100, 1])
-def test_letters_newer_than_the_jvm_are_letters_on_both_paths(tables, frame, max_broadcast):
+def test_letters_newer_than_the_jvm_are_letters_on_both_paths(scans, frame, max_broadcast):
     notes = frame([("rt\ua7c1 \U00031350rt RT\u00b2",)], "text string")
-    expanded = Expander(tables["abbreviations"], max_broadcast).rewrite(notes, count_as="n")
+    expanded = Expander(scans["abbreviations"], max_broadcast).rewrite(notes, count_as="n")
     assert expanded.collect() == [("rt\ua7c1 \U00031350rt radiation therapy\u00b2", 1)]
 
 
-def test_spelling_at_two_edits(tables, frame):
+def test_spelling_at_two_edits(scans, frame):
     text = "Raditaion, radtion or rdtn; HERDS fnie; radiation."
-    speller = Speller(tables["spelling_lexicon"], max_distance=2)
+    speller = Speller(scans["spelling_lexicon"], max_distance=2)
     expected = brute_force.rewrite(text, lambda word: brute_force.correction(word, made_up.LEXICON, 2))
     assert tuple(speller.rewrite(frame([(text,)], "text string"), count_as="n").first()) == expected
     assert expected[1] == 4
 
 
 @pytest.mark.parametrize("method", [Scorer.score, Scorer.score_with_coverage, Scorer.weights])
-def test_scoring_by_join(tables, classifier, method):
-    cleaned = materialize(classifier.cleaner.clean(tables["clinical_notes"]))
+def test_scoring_by_join(tables, scans, classifier, method):
+    cleaned = ScratchTable(classifier.cleaner.clean(scans["clinical_notes"])).rows
     joined = method(Scorer(tables.model(), max_broadcast=1), cleaned)
     assert_same_table(joined, method(classifier.scorer, cleaned).toArrow())
 
 
-def test_empty_dictionaries_change_nothing(tables, frame):
-    rewriters = [Speller(tables["spelling_lexicon"].limit(0)), Expander(tables["abbreviations"].limit(0))]
+def test_empty_dictionaries_change_nothing(tables, scans, frame):
+    rewriters = [Speller(scans["spelling_lexicon"].limit(0)), Expander(scans["abbreviations"].limit(0))]
     model = replace(tables.model(), terms=tables.model_terms("absent"))
     classifier = Classifier(Cleaner(SERVING_KEYWORDS, rewriters), Scorer(model))
     notes = frame([("Radiaton (RT).",)], "text string")

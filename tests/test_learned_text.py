@@ -11,7 +11,6 @@ from notetriage.operators.senses import SenseExpander
 from notetriage.queries import text
 from notetriage.settings import SERVING_KEYWORDS, TextSettings
 from notetriage.sources.models import load_model, save_model
-from notetriage.sources.warehouse import Warehouse
 
 
 def true_sentences(dice, names):
@@ -71,7 +70,7 @@ def test_abbreviations_are_learned_with_their_habits(boundaries):
 
 
 def test_words_that_merely_end_their_sentences_are_no_abbreviations(spark, medium_dir):
-    learned = learn_boundaries(Warehouse(spark, medium_dir)["clinical_notes"]).words
+    learned = learn_boundaries(spark.read.parquet(f"{medium_dir}/clinical_notes.parquet")).words
     abbreviations = learned.where(F.col("kind") != "starter")
     assert {row.word for row in abbreviations.collect()} == {"dr", "mr", "mrs", "ms", "vs", "e.g"}
 
@@ -96,9 +95,9 @@ def test_boundaries_in_held_out_notes(boundaries, frame, max_inlined):
     assert sentences_of(BoundaryModel(boundaries.words, max_inlined), written) == expected
 
 
-def test_learned_splitting_loses_nothing(spark, tables):
+def test_learned_splitting_loses_nothing(spark, tables, scans):
     pieces = text.learned_sentence_boundaries(spark, tables.folder).collect()
-    texts = (row.text or "" for row in tables["clinical_notes"].collect())
+    texts = (row.text or "" for row in scans["clinical_notes"].collect())
     assert all(row.sentence == row.sentence.strip() != "" for row in pieces)
     assert sorted(" ".join(row.sentence for row in pieces).split()) == sorted(" ".join(texts).split())
 
@@ -117,9 +116,9 @@ def test_senses_of_held_out_mentions_without_a_cue(expander, frame):
     assert {row[0]: row[1:] for row in expander.rewrite(notes, count_as="n").collect()} == expected
 
 
-def test_every_note_keeps_its_row(spark, tables):
+def test_every_note_keeps_its_row(spark, tables, scans):
     rows = text.abbreviation_senses(spark, tables.folder).collect()
-    assert len(rows) == tables["clinical_notes"].count()
+    assert len(rows) == scans["clinical_notes"].count()
     assert all(row.n_expanded == 0 for row in rows if not row.text)
 
 
@@ -131,8 +130,8 @@ def test_both_models_fit_into_the_cleaner_and_are_saved_with_it(spark, tables, b
     assert cleaner.clean(notes).first().parsed_text == "prof quill saw a tender right knee"
 
 
-def test_learning_from_nothing(tables, frame):
+def test_learning_from_nothing(scans, frame):
     nothing, note = frame([(None,)], "text string"), frame([("Had RT. Fine.",)], "text string")
     assert sentences_of(learn_boundaries(nothing), note) == {"Had RT. Fine.": ["Had RT.", "Fine."]}
-    untaught = SenseExpander.learn(nothing, tables["abbreviations"])
+    untaught = SenseExpander.learn(nothing, scans["abbreviations"])
     assert untaught.rewrite(note).first().text == "Had radiation therapy. Fine."

@@ -21,14 +21,14 @@ def plan_of(capsys):
     return explain
 
 
-def test_the_run_date_and_the_columns_reach_the_scan(tables, plan_of):
-    plan = plan_of(selection.created_yesterday(selection.staged_columns(tables["clinical_notes"]), RUN_DATE))
+def test_the_run_date_and_the_columns_reach_the_scan(scans, plan_of):
+    plan = plan_of(selection.created_yesterday(selection.staged_columns(scans["clinical_notes"]), RUN_DATE))
     assert "GreaterThanOrEqual(doc_date,2024-01-30T00:00), LessThan(doc_date,2024-01-31T00:00)" in plan
     assert "department" not in plan
 
 
-def test_classifying_needs_no_shuffle_and_does_no_step_twice(tables, classifier, plan_of):
-    scored = classifier.classify(selection.with_keywords(tables["clinical_notes"]))
+def test_classifying_needs_no_shuffle_and_does_no_step_twice(scans, classifier, plan_of):
+    scored = classifier.classify(selection.with_keywords(scans["clinical_notes"]))
     plan = plan_of(scored.where(F.col("predicted_label") == 1))
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan
@@ -36,9 +36,9 @@ def test_classifying_needs_no_shuffle_and_does_no_step_twice(tables, classifier,
     assert plan.count("regexp_extract_all(") == 2
 
 
-def test_the_registry_is_never_forced_into_a_broadcast(tables, configure, plan_of):
+def test_the_registry_is_never_forced_into_a_broadcast(scans, configure, plan_of):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    unknown = selection.not_yet_known(tables["clinical_notes"], tables["known_documents"])
+    unknown = selection.not_yet_known(scans["clinical_notes"], scans["known_documents"])
     assert "Broadcast" not in plan_of(unknown)
 
 
@@ -74,14 +74,14 @@ def small_skew_limits(configure):
 @pytest.mark.parametrize(
     "narrowed",
     [
-        lambda tables: versions.reviewed_documents(tables["clinical_notes"], tables["review_decisions"]),
-        lambda tables: versions.current_keyword_versions(tables["clinical_notes"], tables["known_documents"]),
-        lambda tables: versions.revised_versions(tables["clinical_notes"]),
+        lambda scans: versions.reviewed_documents(scans["clinical_notes"], scans["review_decisions"]),
+        lambda scans: versions.current_keyword_versions(scans["clinical_notes"], scans["known_documents"]),
+        lambda scans: versions.revised_versions(scans["clinical_notes"]),
     ],
     ids=["reviewed", "unsettled", "revised"],
 )
-def test_text_is_filtered_by_id_and_reduced_before_it_moves(tables, executed_steps, narrowed):
-    steps = executed_steps(narrowed(tables))
+def test_text_is_filtered_by_id_and_reduced_before_it_moves(scans, executed_steps, narrowed):
+    steps = executed_steps(narrowed(scans))
     scan = next(at for at, step in enumerate(steps) if step.startswith("FileScan") and "text#" in step)
     after_scan = [step for step in reversed(steps[:scan]) if re.search("Join|Sort|Aggregate|Exchange", step)]
     assert re.search("BroadcastHashJoin.*LeftSemi", after_scan[0])
@@ -89,14 +89,14 @@ def test_text_is_filtered_by_id_and_reduced_before_it_moves(tables, executed_ste
     assert not any("Window" in step for step in steps)
 
 
-def test_explanations_are_ranked_inside_the_row(tables, classifier, plan_of):
-    plan = plan_of(classifier.scorer.explain(classifier.cleaner.clean(tables["clinical_notes"]), "doc_id"))
+def test_explanations_are_ranked_inside_the_row(scans, classifier, plan_of):
+    plan = plan_of(classifier.scorer.explain(classifier.cleaner.clean(scans["clinical_notes"]), "doc_id"))
     assert not re.search("Window|Exchange", plan)
 
 
-def test_the_registry_is_shuffled_once_and_a_hot_document_is_split(spark, tables, executed_steps, small_skew_limits):
+def test_the_registry_is_shuffled_once_and_a_hot_document_is_split(spark, scans, executed_steps, small_skew_limits):
     notes = spark.range(0, 20_000, numPartitions=4).withColumn("doc_id", F.greatest(F.col("id"), F.lit(19_900)))
-    registry = tables["known_documents"].union(spark.range(1).select(F.lit(19999), F.lit(None)))
+    registry = scans["known_documents"].union(spark.range(1).select(F.lit(19999), F.lit(None)))
     steps = executed_steps(selection.not_yet_known(notes, registry))
     assert sum("FileScan" in step for step in steps) == sum("hashpartitioning(doc_id" in step for step in steps) == 1
     assert any("skew=true" in step for step in steps)
@@ -110,8 +110,8 @@ def test_a_hot_term_is_split(spark, executed_steps, small_skew_limits):
 
 
 @pytest.mark.parametrize(("n_keys", "pushed"), [(2, "In(doc_id, [70,71])"), (300, "GreaterThanOrEqual(doc_id,70)")])
-def test_a_load_skips_the_history_that_it_cannot_match(spark, tables, plan_of, n_keys, pushed):
-    registry, load = tables["known_documents"], spark.range(70, 70 + n_keys).toDF("doc_id")
+def test_a_load_skips_the_history_that_it_cannot_match(spark, scans, plan_of, n_keys, pushed):
+    registry, load = scans["known_documents"], spark.range(70, 70 + n_keys).toDF("doc_id")
     nearby = selection.within_reach(registry, load, "doc_id")
     assert pushed in plan_of(nearby)
     assert nearby.count() == registry.join(load, "doc_id").count()

@@ -80,18 +80,18 @@ def test_a_purge_that_fails_halfway_can_be_repeated_and_leaves_no_trace(frame, t
     assert {(row.get("pt_id"), row.get("text")) for row in in_files} == {(8, "open"), (None, None)}
 
 
-def test_versions_merge_in_any_order_and_any_number_of_times(spark, tables, tmp_path):
-    current, notes = CurrentNotes(spark, str(tmp_path)), tables["clinical_notes"]
+def test_versions_merge_in_any_order_and_any_number_of_times(spark, tables, scans, tmp_path):
+    current, notes = CurrentNotes(spark, str(tmp_path)), scans["clinical_notes"]
     late = F.dayofmonth("loaded_at") >= 30
     for load in (notes.where(late), notes.where(~late), notes.where(~late)):
         current.merge(load)
     assert_same_table(current.read(), run_sql(maintenance.CURRENT_NOTES_SQL, tables.folder))
 
 
-def test_an_older_decision_never_replaces_a_newer_one(spark, tables, tmp_path):
-    registry, decisions = VerdictRegistry(spark, str(tmp_path)), tables["review_decisions"]
+def test_an_older_decision_never_replaces_a_newer_one(spark, tables, scans, tmp_path):
+    registry, decisions = VerdictRegistry(spark, str(tmp_path)), scans["review_decisions"]
     registry.merge_decisions(decisions)
-    registry.merge_known(tables["known_documents"])
+    registry.merge_known(scans["known_documents"])
     registry.merge_decisions(decisions.where(F.dayofmonth("reviewed_at") < 30))
     assert_same_table(registry.read(), run_sql(maintenance.VERDICT_REGISTRY_SQL, tables.folder))
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from notetriage.errors import ConfigurationError
-from notetriage.llm.corpus import look_up, whole_text, with_group_totals
+from notetriage.llm.corpus import each_copy, look_up, whole_text, with_group_totals
 from notetriage.session import SESSION_DEFAULTS
 from notetriage.sources.files import SUCCESS_MARKER, Folder
 from notetriage.sources.scratch import ScratchTable, scratch_folder
@@ -38,6 +38,7 @@ from notetriage.sources.scratch import ScratchTable, scratch_folder
 MIN_REVISIT_BYTES = 1000
 
 _LEAST_BYTES_PER_TASK = 1 << 20
+_MOST_REPEATS_PER_TASK = 10_000
 
 RECORDS = pa.schema(
     [
@@ -102,9 +103,18 @@ def write_archives(
     payload = whole_text("html").cast("binary")
     page = F.struct(F.col("page_id").cast("long").alias("id"), F.make_valid_utf8(whole_text("url")).alias("url"))
     keyed = pages.select(page.alias("page"), payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("digest"))
-    grouped = with_group_totals(keyed, "digest", spread_by="page", original=(F.max, "page"))
 
-    copy = F.row_number().over(Window.partitionBy("digest", "salt", "page").orderBy("page"))
+    # Repeats of a row get the same salt. If there are many, they are counted and numbered apart first.
+    if keyed.groupBy("page").count().where(F.col("count") > _MOST_REPEATS_PER_TASK).isEmpty():
+        numbered = keyed.withColumn("copy", F.lit(1))
+    else:
+        counted = keyed.groupBy("page", "digest", "payload").agg(F.count("*").alias("copies"))
+        numbered = each_copy(counted, spread_by=F.xxhash64("page", "digest"))
+    captures = numbered.withColumn("capture", F.struct("page", "copy"))
+    grouped = with_group_totals(captures, "digest", spread_by="capture", original=(F.max, "page"))
+
+    still_alike = Window.partitionBy("digest", "salt", "capture").orderBy("capture")
+    copy = F.col("copy") + F.row_number().over(still_alike) - 1
     is_original = (F.col("page") == F.col("original")) & (F.col("copy") == 1)
     is_revisit = ~is_original & (F.length("payload") >= min_revisit_bytes)
     records = grouped.withColumn("copy", copy).select(

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from notetriage.llm import corpus
+from notetriage.llm import corpus, warc
 from notetriage.llm.exact_copies import drop_exact_copies
 from notetriage.llm.mixing import Mix, repeating_weights
 from notetriage.llm.repeated_spans import remove_repeated_spans
@@ -72,3 +72,16 @@ def test_a_mix_keeps_rows_apart_that_differ_only_in_another_column(frame):
     rows = [(1, "same words", "web", datetime(2024, 1, 1, microsecond=n)) for n in (1, 2, 2)]
     docs = frame(rows, "doc_id long, text string, source string, seen_at timestamp_ntz")
     assert bag(Mix(repeating_weights([1]), budget=2).sample(docs)) == bag(rows * 2)
+
+
+def test_the_repeats_of_a_page_are_written_by_several_tasks(spark, frame, tmp_path, monkeypatch, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(warc, "_MOST_REPEATS_PER_TASK", 7)
+    monkeypatch.setattr(corpus, "_COPIES_AT_ONCE", 7)
+    pages = frame([(7, None, "x" * 1000)] * 40, "page_id long, url string, html string")
+    assert warc.write_archives(pages, str(tmp_path)).count() > 1
+
+    records = warc.read_archives(spark, str(tmp_path)).collect()
+    (response,) = (record for record in records if record.record_type == "response")
+    assert len({record.record_id for record in records}) == 40
+    assert Counter(record.refers_to for record in records) == {None: 1, response.record_id: 39}

@@ -31,6 +31,13 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def broken_utf8(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The places of the bytes that are part of no valid character of their text."""
+    texts = binary_column(data, offsets).to_pylist()
+    marked = b"".join(text.decode(errors="surrogateescape").encode(errors="replace") for text in texts)
+    return np.flatnonzero(np.frombuffer(marked, np.uint8) != data)
+
+
 def flat_items(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in a list column, and the length of each list."""
     return np.asarray(pc.list_flatten(lists)), np.asarray(pc.list_value_length(lists))

@@ -3,50 +3,31 @@
 from __future__ import annotations
 
 import argparse
-import heapq
-import os
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notetriage.errors import ConfigurationError, MissingInputError
 from notetriage.llm import ragged
 from notetriage.llm.corpus import over_all_cores, whole_text
+from notetriage.llm.merging import PairMerger
+from notetriage.llm.vocabularies import NORMAL, PIECE_MODEL, SPACE_MARK, piece_model, read_tokenizer, tokenizer_file
 from notetriage.session import SESSION_DEFAULTS
 
-TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 
-_PIECES_PER_PROBE = 20
-
-# How SentencePiece writes a space.
-_SPACE_MARK = "▁"
-_NO_MERGE = np.iinfo(np.int32).max
-# A pre-token needs a step per merge, so the cost of merging in step is the square of its length.
-_LONGEST_IN_STEP = 256
-
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's length in bytes and tokens, and whether it exceeds the model's context."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    counts = count_tokens(over_all_cores(docs), tokenizer_file(TOKENIZER, tokenizer_dir))
+    counts = count_tokens(over_all_cores(docs), tokenizer_file(PIECE_MODEL, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
-    folder = folder or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ConfigurationError("Name the folder of the tokenizer files, or set TOKENIZER_DIR")
-    return os.path.join(folder, name)
-
-
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` per input row, as the sentencepiece library would count.
 
@@ -55,12 +36,10 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     shuffled. ``model_file`` is read on the machine that starts the job, and sent to the executors.
 
     A null or empty text has no tokens, and bytes that are not UTF-8 count as replacement characters.
-    Ids play no part, other columns are ignored, and an empty table gives an empty result.
+    A text or word of any length is counted whole, by the same steps. Ids play no part, other columns
+    are ignored, and an empty table gives an empty result.
     """
-    if not os.path.isfile(model_file):
-        raise MissingInputError(f"There is no tokenizer model at {model_file}")
-    with open(model_file, "rb") as model:
-        tables = docs.sparkSession.sparkContext.broadcast(_checked_tables(model.read()))
+    tables = docs.sparkSession.sparkContext.broadcast(counting_tables(read_tokenizer(model_file)))
     texts = docs.select(
         F.col("doc_id").cast("long"),
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
@@ -69,53 +48,19 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     return texts.mapInArrow(partial(count_rows, tables=tables), "doc_id long, n_bytes long, n_tokens long")
 
 
-@lru_cache(maxsize=2)
-def _checked_tables(model: bytes) -> dict:
-    """The merge tables, once they have counted the model's own pieces as its library does.
-
-    That turns away unigram models and those with user-defined symbols, which split text otherwise.
-    """
-    tables = merge_tables(model)
-    library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    pieces = library.id_to_piece(list(range(len(library))))
-    probes = ["".join(pieces[at : at + _PIECES_PER_PROBE]) for at in range(0, len(pieces), _PIECES_PER_PROBE)]
-    if TokenCounter(**tables).count(probes).tolist() != list(map(len, library.encode(probes, num_threads=1))):
-        raise ConfigurationError("Only plain BPE models can be counted by merging pairs")
-    return tables
-
-
-def merge_tables(model: bytes) -> dict:
-    """The arguments of a ``TokenCounter`` for a SentencePiece model, as plain data to broadcast.
-
-    Symbols are the pieces, and any character that occurs only inside pieces. Two symbols merge if
-    together they spell a piece, and pieces with equal scores have equal ranks.
-    """
-    library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    special = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
-    ids = [index for index in range(len(library)) if not any(test(index) for test in special)]
-    pieces = library.id_to_piece(ids)
-    _, ranks = np.unique(-np.array(library.get_score(ids)), return_inverse=True)
-    alphabet = sorted({character for piece in pieces for character in piece})
-    symbols = {text: index for index, text in enumerate(dict.fromkeys([*pieces, *alphabet]))}
-    merges = sorted(
-        (symbols[piece[:cut]] << 32 | symbols[piece[cut:]], rank, symbols[piece])
-        for piece, rank in zip(pieces, ranks.tolist())
-        for cut in range(1, len(piece))
-        if piece[:cut] in symbols and piece[cut:] in symbols
-    )
+def counting_tables(serialized: bytes) -> dict:
+    """The arguments of a ``TokenCounter`` for a SentencePiece model, as plain data to broadcast."""
+    model = piece_model(serialized)
     return {
-        "model": model,
-        "merges": np.array([*merges, (np.iinfo(np.int64).max, _NO_MERGE, 0)]).T.copy(),
-        "alphabet": {ord(character): symbols[character] for character in alphabet},
-        "piece_count": len(pieces),
-        "symbol_count": len(symbols),
-        "byte_fallback": any(map(library.is_byte, range(len(library)))),
-        "splits_at_spaces": not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces),
+        "serialized": serialized,
+        "merges": model.merges,
+        "piece_count": np.count_nonzero(model.kinds == NORMAL),
+        "byte_fallback": model.byte_fallback,
     }
 
 
 def count_rows(batches: Iterable[pa.RecordBatch], tables) -> Iterator[pa.RecordBatch]:
-    """Replace ``text`` by ``n_tokens``. ``tables`` is the broadcast result of ``merge_tables``."""
+    """Replace ``text`` by ``n_tokens``. ``tables`` is the broadcast result of ``counting_tables``."""
     counter = None
     for batch in ragged.in_portions(batches):
         counter = counter or TokenCounter(**tables.value)
@@ -124,108 +69,34 @@ def count_rows(batches: Iterable[pa.RecordBatch], tables) -> Iterator[pa.RecordB
 
 
 class TokenCounter:
-    """Byte-pair encoding of many pre-tokens at once, as one ragged array of symbols."""
+    """Counts the symbols that survive when all pre-tokens of a batch merge their best pairs in step."""
 
-    def __init__(self, model, merges, alphabet, piece_count, symbol_count, byte_fallback, splits_at_spaces):
-        self._normalize = sentencepiece.SentencePieceProcessor(model_proto=model).normalize
-        self._pairs, self._ranks, self._merged = merges
-        self._symbol_of = np.full(max(alphabet) + 2, symbol_count)
-        self._symbol_of[list(alphabet)] = list(alphabet.values())
+    def __init__(self, serialized: bytes, merges: dict, piece_count: int, byte_fallback: bool):
+        self._normalize = sentencepiece.SentencePieceProcessor(model_proto=serialized).normalize
+        self._merger = PairMerger(**merges)
         self._piece_count = piece_count
         self._byte_fallback = byte_fallback
-        self._splits_at_spaces = splits_at_spaces
 
     def count(self, texts: list[str]) -> np.ndarray:
         """The number of tokens in each text. Each distinct pre-token is merged only once."""
-        normalized = [self._normalize(text).replace(_SPACE_MARK, " ") for text in texts]
+        normalized = [self._normalize(text).replace(SPACE_MARK, " ") for text in texts]
         data, offsets = ragged.flat_bytes(pa.array(normalized, pa.large_string()))
-        # No piece holds a space after another character, so no merge can cross such a place.
-        spaces = data == ord(" ")
-        heads = spaces & ~np.roll(spaces, 1) & self._splits_at_spaces
-        heads[offsets[offsets < len(data)]] = True
-        starts = np.flatnonzero(heads)
+        starts = self._merger.word_starts(data, offsets)
         pre_tokens = ragged.binary_column(data, np.append(starts, len(data))).dictionary_encode()
         tokens = self._count_distinct(pre_tokens.dictionary)[pre_tokens.indices.to_numpy()]
         return np.diff(ragged.offsets_of(tokens)[np.searchsorted(starts, offsets)])
 
     def _count_distinct(self, pre_tokens: pa.Array) -> np.ndarray:
-        lengths = pc.utf8_length(pre_tokens.cast(pa.string())).to_numpy()
-        text = ragged.flat_bytes(pre_tokens)[0].tobytes().decode().replace(" ", _SPACE_MARK)
-        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        symbols = self._symbol_of[np.minimum(points, len(self._symbol_of) - 1)]
-        owners = np.repeat(np.arange(len(lengths)), lengths)
-        offsets = ragged.offsets_of(lengths)
-
-        alive = np.ones(len(symbols), bool)
-        self._merge_in_step(symbols, owners, alive, np.flatnonzero(lengths[owners] <= _LONGEST_IN_STEP))
-        for long in np.flatnonzero(lengths > _LONGEST_IN_STEP):
-            span = slice(offsets[long], offsets[long + 1])
-            self._merge_by_queue(symbols[span], alive[span])
-
+        symbols, bounds, offsets = self._merger.merge(pre_tokens)
         # A character that is no piece becomes its UTF-8 bytes, or else one token per run of such.
-        unknown = alive & (symbols >= self._piece_count)
+        unknown = symbols >= self._piece_count
         if self._byte_fallback:
-            tokens = alive + unknown * np.searchsorted([0x80, 0x800, 0x10000], points, side="right")
+            tokens = np.where(unknown, np.diff(bounds), 1)
         else:
-            tokens = alive & ~(unknown & np.roll(unknown, 1) & ~ragged.run_heads(owners))
+            tokens = ~(unknown & np.roll(unknown, 1))
+            tokens[offsets[:-1]] = True
         return np.diff(ragged.offsets_of(tokens)[offsets])
 
-    def _look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The row of the merge table for each pair; the last row where the two do not merge."""
-        pairs = left << 32 | right
-        rows = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[rows] == pairs, rows, len(self._pairs) - 1)
-
-    def _merge_in_step(
-        self, symbols: np.ndarray, owners: np.ndarray, alive: np.ndarray, places: np.ndarray
-    ) -> None:
-        """In each step, every unfinished sequence merges its leftmost pair of the lowest rank.
-
-        ``places`` are the surviving symbols of those sequences, and ``rows`` says how each merges
-        with the next. Only the two pairs beside a merge are looked up again.
-        """
-        none = len(self._pairs) - 1
-        rows = np.full(len(places), none)
-        stale = np.arange(len(places))
-        while len(places):
-            heads = ragged.run_heads(owners[places])
-            rows[stale] = none
-            stale = stale[~np.roll(heads, -1)[stale]]
-            rows[stale] = self._look_up(symbols[places[stale]], symbols[places[stale + 1]])
-
-            firsts = np.flatnonzero(heads)
-            best = np.minimum.reduceat(self._ranks[rows] << 32 | np.arange(len(places)), firsts)
-            merging = best >> 32 != _NO_MERGE
-            chosen = best[merging] & 0xFFFFFFFF
-            symbols[places[chosen]] = self._merged[rows[chosen]]
-            alive[places[chosen + 1]] = False
-
-            staying = np.repeat(merging, np.diff(firsts, append=len(places)))
-            staying[chosen + 1] = False
-            changed = np.zeros(len(places), bool)
-            changed[chosen] = changed[chosen - 1] = True
-            places, rows, stale = places[staying], rows[staying], np.flatnonzero(changed[staying])
-
-    def _merge_by_queue(self, symbols: np.ndarray, alive: np.ndarray) -> None:
-        """The same merges in the same order for one very long sequence, such as a run of one letter."""
-        end = len(symbols)
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-        rows = [*self._look_up(symbols[:-1], symbols[1:]).tolist(), -1]
-        queue = [(rank, place) for place, rank in enumerate(self._ranks[rows].tolist()) if rank != _NO_MERGE]
-        heapq.heapify(queue)
-        while queue:
-            rank, place = heapq.heappop(queue)
-            if not alive[place] or self._ranks[rows[place]] != rank:
-                continue
-            symbols[place] = self._merged[rows[place]]
-            alive[after[place]] = False
-            after[place] = after[after[place]]
-            before[after[place]] = place
-            for left in (place, before[place]) if place else (place,):
-                rows[left] = int(self._look_up(symbols[left], symbols[after[left]])) if after[left] < end else -1
-                if (rank := int(self._ranks[rows[left]])) != _NO_MERGE:
-                    heapq.heappush(queue, (rank, left))
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Count the tokens of every document.")

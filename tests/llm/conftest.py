@@ -1,5 +1,6 @@
 """The corpus that the operator tests share."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
@@ -24,3 +25,16 @@ def docs(spark, rows, tmp_path_factory):
 @pytest.fixture(scope="session")
 def no_docs(frame):
     return frame([], made_up.SCHEMA)
+
+
+@pytest.fixture(scope="session")
+def corpus_dir(tmp_path_factory):
+    """Writes tables, each given as its columns, into a new folder and gives its path."""
+
+    def write(**tables):
+        folder = tmp_path_factory.mktemp("corpus")
+        for name, columns in tables.items():
+            pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+        return str(folder)
+
+    return write

@@ -82,7 +82,7 @@ def test_the_first_near_copy_stays(stored, output):
 
 
 def test_tokens_are_counted(stored, output):
-    model = token_counts.tokenizer_file(token_counts.TOKENIZER)
+    model = token_counts.tokenizer_file(token_counts.PIECE_MODEL)
     token_counts.main([stored("docs", doc_id=[1, 2], text=[FIRST, None]), model, output])
     expected = len(sentencepiece.SentencePieceProcessor(model_file=model).encode(FIRST))
     assert written(output, "doc_id", "n_tokens") == [(1, expected), (2, 0)]

@@ -1,7 +1,12 @@
 """Token counts against the sentencepiece library."""
 
+import base64
+import random
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given
@@ -9,19 +14,21 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from notetriage.errors import ConfigurationError, MissingInputError
-from notetriage.llm.token_counts import TOKENIZER, TokenCounter, count_tokens, merge_tables, tokenizer_file
+from notetriage.llm import ragged
+from notetriage.llm.merging import PairMerger, merge_tables
+from notetriage.llm.token_counts import TokenCounter, count_tokens, counting_tables, token_counts
+from notetriage.llm.vocabularies import PIECE_MODEL, tokenizer_file
+from tests.llm import made_up
 from tests.llm.brute_force import bag
 from tests.test_kernels import repeatable
 
 TRICKY = [" ", "  ", " " * 37, "▁", "\n", "\r\n", "\t", "<s>", "</s>", "<unk>", "<0x41>", "the", "ing", "12", "=" * 9]
-
-
 TRICKY += ["ﬁ", "é", "é", "🙂", "放射線", "\0", "�", "\U0010ffff", "a" * 300, " " * 300, "international" * 25]
 
 
 @pytest.fixture(scope="module")
 def model_file():
-    return tokenizer_file(TOKENIZER)
+    return tokenizer_file(PIECE_MODEL)
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +38,7 @@ def library(model_file):
 
 @pytest.fixture(scope="module")
 def counter(model_file):
-    return TokenCounter(**merge_tables(Path(model_file).read_bytes()))
+    return TokenCounter(**counting_tables(Path(model_file).read_bytes()))
 
 
 @repeatable
@@ -55,7 +62,49 @@ def test_bytes_that_are_no_text(spark, model_file, library):
 def test_an_empty_table_and_a_missing_model(no_docs, model_file, tmp_path, monkeypatch):
     assert count_tokens(no_docs, model_file).collect() == []
     with pytest.raises(MissingInputError):
-        count_tokens(no_docs, tokenizer_file(TOKENIZER, str(tmp_path)))
+        count_tokens(no_docs, tokenizer_file(PIECE_MODEL, str(tmp_path)))
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(ConfigurationError):
-        tokenizer_file(TOKENIZER)
+        tokenizer_file(PIECE_MODEL)
+
+
+@repeatable
+@given(
+    st.dictionaries(st.text("ab ", min_size=1, max_size=4), st.integers(0, 4), min_size=1, max_size=30),
+    st.lists(st.tuples(st.text("abc ", min_size=1, max_size=3), st.integers(1, 20)), min_size=1, max_size=5),
+)
+def test_any_vocabulary_merges_as_it_would_one_pair_at_a_time(ranks, runs):
+    text = "".join(unit * repeats for unit, repeats in runs)
+    expected = list(text)
+    while options := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(expected)) if a + b in ranks]:
+        _, at = min(options)
+        expected[at : at + 2] = [expected[at] + expected[at + 1]]
+
+    merger, (data, offsets) = PairMerger(**merge_tables(ranks)), ragged.flat_bytes(pa.array([text]))
+    _, bounds, _ = merger.merge(ragged.binary_column(data, np.append(merger.word_starts(data, offsets), len(data))))
+    assert [text[start:end] for start, end in pairwise(bounds)] == expected
+
+
+WITHOUT_SPACES = {
+    "chinese": lambda dice: "".join(chr(0x4E00 + dice.randrange(3000)) for _ in range(30_000)),
+    "base64": lambda dice: base64.b64encode(dice.randbytes(30_000)).decode(),
+    "letters": lambda dice: "".join(filter(str.isalpha, made_up.prose(dice, 8_000))).lower(),
+    "genome": lambda dice: "".join(dice.choices("acgt", k=30_000)),
+    "one letter": lambda dice: "a" * 30_001,
+    "only spaces": lambda dice: " " * 30_001 + "x",
+}
+
+
+@pytest.mark.parametrize("kind", WITHOUT_SPACES)
+def test_a_very_long_word_takes_few_steps(counter, library, kind, monkeypatch):
+    text, steps, step = WITHOUT_SPACES[kind](random.Random(3)), [], PairMerger._step
+    monkeypatch.setattr(PairMerger, "_step", lambda *arguments: steps.append(1) or step(*arguments))
+    assert counter.count([text]).tolist() == [len(library.encode(text))]
+    assert len(steps) < 80
+
+
+def test_the_report_marks_what_exceeds_the_context(spark, corpus_dir, library):
+    texts = [" ".join(["the"] * n) for n in (4096, 4097)]
+    assert [len(library.encode(text)) for text in texts] == [4096, 4097]
+    found = token_counts(spark, corpus_dir(documents={"doc_id": [1, 2, 3], "text": [*texts, None]}))
+    assert bag(found) == bag([(1, 16383, 4096, False), (2, 16387, 4097, True), (3, 0, 0, False)])

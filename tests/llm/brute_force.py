@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections import Counter
@@ -105,3 +106,33 @@ def water_filling(sizes: dict, weights: dict, budget: float, epochs: int) -> dic
             raised = targets[source] + excess * weights[source] / open_weight
             targets[source] = epochs * sizes[source] if source in full else raised
     return targets
+
+
+def conversations(turns: list[tuple]) -> dict:
+    """The ``(role, text)`` of each conversation's turns, in order."""
+    found = {}
+    for conv_id, turn, role, text, *_ in turns:
+        found.setdefault(conv_id, []).append((-math.inf if turn is None else turn, role or "", text or ""))
+    return {conv_id: [turn[1:] for turn in sorted(said)] for conv_id, said in found.items()}
+
+
+def trie_nodes(said: dict) -> list[tuple]:
+    rows = []
+
+    def visit(members: list, depth: int, parent: int | None, text: str) -> tuple[int, int]:
+        children = {}
+        for member in members:
+            if len(said[member]) > depth:
+                children.setdefault(said[member][depth], []).append(member)
+        named = sorted(member for member in members if member is not None)
+        smallest = min(named, default=None)
+        below = [visit(group, depth + 1, smallest, turn[1]) for turn, group in children.items()]
+        totals = sum(n for n, _ in below) or 1, sum(n for _, n in below) + (len(members) - 1) * len(text)
+        ending = ",".join(str(member) for member in named if len(said[member]) == depth)
+        digest = hashlib.sha256(ending.encode()).hexdigest()
+        rows.append((smallest, depth, parent, len(members), len(children), *totals, digest))
+        return totals
+
+    if said:
+        visit(list(said), 0, None, "")
+    return rows

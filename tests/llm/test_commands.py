@@ -10,17 +10,21 @@ import sentencepiece
 from pyspark.errors import AnalysisException
 
 from notetriage.llm import (
+    alignment,
     chat,
     decontamination,
     exact_copies,
     licenses,
     mixing,
+    pieces,
+    prefix_trie,
     repeated_spans,
     simhash,
     token_counts,
     toxicity,
     warc,
 )
+from notetriage.llm.vocabularies import PIECE_MODEL, tokenizer_file
 from tests.llm.made_up import prose
 
 FIRST, SECOND = (prose(random.Random(seed), 40) for seed in (1, 2))
@@ -82,7 +86,7 @@ def test_the_first_near_copy_stays(stored, output):
 
 
 def test_tokens_are_counted(stored, output):
-    model = token_counts.tokenizer_file(token_counts.PIECE_MODEL)
+    model = tokenizer_file(PIECE_MODEL)
     token_counts.main([stored("docs", doc_id=[1, 2], text=[FIRST, None]), model, output])
     expected = len(sentencepiece.SentencePieceProcessor(model_file=model).encode(FIRST))
     assert written(output, "doc_id", "n_tokens") == [(1, expected), (2, 0)]
@@ -114,3 +118,22 @@ def test_a_conversation_is_repaired_and_rendered(stored, output):
     turns = stored("turns", conv_id=[1] * 3, turn=[0, 1, 2], role=["human", "user", "bot"], text=["a", "b", "c"])
     chat.main([turns, output])
     assert written(output, "text") == [("<|im_start|>user\na\n\nb<|im_end|>\n<|im_start|>assistant\nc<|im_end|>\n",)]
+
+
+def test_texts_survive_encoding_and_decoding(stored, output):
+    docs, model = stored("docs", doc_id=[1, 2], text=[FIRST, None]), tokenizer_file(PIECE_MODEL)
+    pieces.main(["encode", docs, model, f"{output}/ids", "--add-begin"])
+    pieces.main(["decode", f"{output}/ids", model, f"{output}/texts"])
+    assert written(f"{output}/texts", "doc_id", "text") == [(1, FIRST), (2, "")]
+
+
+def test_linked_ids_are_counted(stored, output):
+    files = map(tokenizer_file, [alignment.BYTE_TOKENIZER, PIECE_MODEL])
+    alignment.main([stored("docs", doc_id=[1, 2], text=["the the", "the"]), *files, output])
+    assert written(f"{output}/pairs", "n_documents", "is_best") == [(2, True)]
+
+
+def test_a_shared_first_turn_is_one_node(stored, output):
+    turns = stored("turns", conv_id=[1, 2, 2], turn=[0, 0, 1], role=["user"] * 3, text=["Hello", "Hello", "Bye"])
+    prefix_trie.main([turns, output])
+    assert written(f"{output}/nodes", "depth", "n_convs", "saved_tokens") == [(0, 2, 5), (1, 2, 5), (2, 1, 0)]

@@ -96,9 +96,10 @@ class ChatFormatter:
     def render(self, turns: DataFrame) -> DataFrame:
         """From ``(conv_id, turn, role, text)``, a row per conversation.
 
-        Returns ``conv_id, part, text, roles, n_turns, n_merged, n_relabelled, n_inserted, cost``. A
-        conversation of more than ``part_turns`` turns never meets in one task. It comes back in
-        parts, numbered from 0, whose texts in order are its cheapest repair as a whole.
+        Returns ``conv_id, text, roles, n_turns, n_merged, n_relabelled, n_inserted, cost``. A
+        conversation of more than ``part_turns`` turns is sorted, repaired and rendered in many tasks,
+        and only its finished parts meet. The result is the same for any ``part_turns``. Like any
+        value in Spark, a rendered conversation must stay under 2 GB.
 
         Turns are ordered by ``turn`` with nulls last, and ties by role and text. A null text is
         empty, a null role is unknown, and the rows without ``conv_id`` are one conversation. A
@@ -110,9 +111,11 @@ class ChatFormatter:
         names = F.broadcast(long.rows) if long.totals["found"] <= _MAX_BROADCAST_CONVERSATIONS else long.rows
         whole = keyed.join(names, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long"))
         parts = _gather(whole).withColumns({"entry": F.lit(START), "exit": F.lit(_TO_THE_END)})
+        rendered = self._write_out(parts).drop("part")
         if long.totals["found"]:
-            parts = parts.unionByName(self._split(keyed.join(names, "conversation", "left_semi")))
-        return self._write_out(parts.withColumn("states", self._states()))
+            split = self._split(keyed.join(names, "conversation", "left_semi"))
+            rendered = rendered.unionByName(_assemble(self._write_out(split)))
+        return rendered
 
     def _turn(self) -> Column:
         name, role = F.lower(F.trim(F.col("role").cast("string"))), F.lit(UNKNOWN)
@@ -174,7 +177,7 @@ class ChatFormatter:
         def total(field: str, kind: str) -> Column:
             return F.aggregate("steps", F.lit(0).cast(kind), lambda so_far, one: so_far + one.move[field])
 
-        return parts.withColumn("steps", steps).select(
+        return parts.withColumn("states", self._states()).withColumn("steps", steps).select(
             "conversation.conv_id",
             "part",
             F.array_join(F.transform("steps", lambda one: F.concat(one.move.lead, one.text)), "").alias("text"),
@@ -235,6 +238,14 @@ def _gather(turns: DataFrame) -> DataFrame:
     return turns.groupBy("conversation", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
 
+def _assemble(parts: DataFrame) -> DataFrame:
+    counts = ("n_turns", "n_merged", "n_relabelled", "n_inserted", "cost")
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text", "roles"))).alias("parts")
+    whole = parts.groupBy("conv_id").agg(in_order, *(F.sum(name).alias(name) for name in counts))
+    text, roles = F.array_join("parts.text", ""), F.flatten("parts.roles")
+    return whole.select("conv_id", text.alias("text"), roles.alias("roles"), *counts)
+
+
 def through_costs(matrices: np.ndarray, sequences: pa.Array) -> pa.Array:
     """For each sequence, the matrix of one step that stands for all of its steps, as a flat list."""
     steps, lengths = ragged.flat_items(sequences)

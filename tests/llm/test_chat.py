@@ -7,7 +7,8 @@ from itertools import product
 
 import pytest
 
-from notetriage.llm.chat import ChatFormatter, ChatTemplate, RepairCosts
+from notetriage.llm.chat import ChatFormatter, ChatTemplate, RepairCosts, formatted_chats
+from tests.llm.brute_force import bag
 
 TURN = "conv_id long, turn long, role string, text string, part int, states int"
 OBSERVED = ("system", "user", "assistant", None)
@@ -35,15 +36,14 @@ def turn_rows(conversations):
     return random.Random(1).sample(rows, len(rows))
 
 
-def assert_cheapest_repair(roles, parts):
-    text = "".join(part.text for part in parts)
-    messages = MESSAGE.findall(text)
-    assert MESSAGE.sub("", text) == ""
+def assert_cheapest_repair(roles, row):
+    messages = MESSAGE.findall(row.text)
+    assert MESSAGE.sub("", row.text) == ""
     assert re.fullmatch("s?(ua)+", "".join(role[0] for role, _ in messages))
-    assert [role for role, _ in messages] == [role for part in parts for role in part.roles]
+    assert [role for role, _ in messages] == row.roles
     assert " ".join(content for _, content in messages).split() == [f"t{at}" for at in range(len(roles))]
-    assert sum(part.n_turns + part.n_inserted - part.n_merged for part in parts) == len(messages)
-    assert sum(part.cost for part in parts) == cheapest(roles)
+    assert row.n_turns + row.n_inserted - row.n_merged == len(messages)
+    assert row.cost == cheapest(roles)
 
 
 def test_every_short_conversation_gets_its_cheapest_repair(frame):
@@ -51,16 +51,29 @@ def test_every_short_conversation_gets_its_cheapest_repair(frame):
     found = ChatFormatter().render(frame(turn_rows(conversations), TURN).coalesce(2)).collect()
     assert sorted(row.conv_id for row in found) == list(range(len(conversations)))
     for row in found:
-        assert_cheapest_repair(conversations[row.conv_id], [row])
+        assert_cheapest_repair(conversations[row.conv_id], row)
 
 
 def test_long_conversations_in_parts_are_repaired_as_a_whole(frame):
     dice = random.Random(6)
     conversations = [tuple(dice.choices(OBSERVED, k=n)) for n in (2, 3, 4, 9, 16, 20)] + [(None,) * 11]
-    found = ChatFormatter(part_turns=3).render(frame(turn_rows(conversations), TURN)).collect()
-    assert max(row.n_turns for row in found) == 3
-    for n, roles in enumerate(conversations):
-        assert_cheapest_repair(roles, sorted(row for row in found if row.conv_id == n))
+    turns = frame(turn_rows(conversations), TURN)
+    found = ChatFormatter(part_turns=3).render(turns).collect()
+    assert bag(found) == bag(ChatFormatter().render(turns)) == bag(ChatFormatter(part_turns=7).render(turns))
+    assert sorted(row.conv_id for row in found) == list(range(len(conversations)))
+    for row in found:
+        assert_cheapest_repair(conversations[row.conv_id], row)
+
+
+def test_the_report_has_one_row_for_a_conversation_of_any_length(spark, corpus_dir):
+    conversations = [("user", "assistant") * n for n in (1, 1000, 1001, 5000)]
+    columns = dict(zip(["conv_id", "turn", "role", "text"], zip(*turn_rows(conversations))))
+
+    def as_chat(roles):
+        return "".join(f"<|im_start|>{role}\nt{at}<|im_end|>\n" for at, role in enumerate(roles))
+
+    expected = [(n, as_chat(roles), ",".join(roles), len(roles), 0, 0, 0, 0) for n, roles in enumerate(conversations)]
+    assert bag(formatted_chats(spark, corpus_dir(conversations=columns))) == bag(expected)
 
 
 def test_awkward_turns(frame):

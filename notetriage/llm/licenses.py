@@ -2,14 +2,17 @@
 
 Overlapping windows of each text are MinHashed. A band that collides with the same band of a
 template's window retrieves that template and says where it would stand. The share of the template's
-shingles that really occur there decides. Templates are broadcast, so only matches are shuffled.
+shingles that really occur there decides, except for its name and version, which must be there word
+for word. Templates are broadcast, so only matches are shuffled.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import math
 import random
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from notetriage.errors import ConfigurationError
 from notetriage.functions.arrays import computed_once
-from notetriage.llm.corpus import ALPHANUMERIC_WORD, document_key, lower_words, over_all_cores, shingles, whole_text
+from notetriage.llm.corpus import ALPHANUMERIC_WORD, ascii_lower, document_key, over_all_cores, shingles, whole_text
 from notetriage.session import SESSION_DEFAULTS
 from notetriage.sources.scratch import ScratchTable
 
@@ -28,90 +31,95 @@ _HASH_BITS = 31
 _HASH_MASK = (1 << _HASH_BITS) - 1
 _MAX_BANDS = 1000
 
-# (licence, kind of notice, wording). Licences have their SPDX identifier where there is one. The
-# longer wordings are those that the licences themselves prescribe.
+# A version number is one word, and its final ".0" is left out: "2.0" is "2", and neither is "2.1".
+_WORD = rf"({ALPHANUMERIC_WORD}+(?:(?<=[0-9])\.0*+[1-9][0-9]*+)*+)(?:(?<=[0-9])\.0++)?"
+
+# The GNU licences and the Creative Commons conditions, as their notices name them.
+_GNU_NAMES = {
+    "AGPL-3.0": "GNU Affero General Public License",
+    "GPL-1.0": "GNU General Public License",
+    "GPL-2.0": "GNU General Public License",
+    "GPL-3.0": "GNU General Public License",
+    "LGPL-2.0": "GNU Library General Public License",
+    "LGPL-2.1": "GNU Lesser General Public License",
+    "LGPL-3.0": "GNU Lesser General Public License",
+}
+_COMMONS_NAMES = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
+_TAGGED = (
+    *_GNU_NAMES,
+    *"Apache-2.0 BSD-2-Clause BSD-2-Clause-Patent BSD-3-Clause BSD-3-Clause-Clear BSD-4-Clause".split(),
+    *"CC0-1.0 ISC MIT MIT-0 MPL-2.0 Unlicense".split(),
+)
+
+# Passages that several licences prescribe alike.
+_GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the [{} as]
+    published by the Free Software Foundation, either [version {}] of the License, or (at your option)
+    any later version."""
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met: 1. Redistributions of source code
+    must retain the above copyright notice, this list of conditions and the following disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided
+    with the"""
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+    and associated documentation files (the "Software"), to deal in the Software without
+    restriction, including without limitation the rights to use, copy, modify, merge, publish,
+    distribute, sublicense, and/or sell copies of the Software"""
+
+# (licence, kind of notice, wording). Licences have their SPDX identifier where there is one. Brackets
+# hold the phrases that tell a licence from its relatives.
 NOTICES = (
-    ("AGPL-3.0", "line", "Licensed under the GNU Affero General Public License, version 3"),
-    ("Apache-2.0", "line", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "tag", "SPDX-License-Identifier: Apache-2.0"),
+    *((name, "tag", f"[SPDX-License-Identifier: {name}]") for name in _TAGGED),
+    *(
+        (name, kind, wording.format(spelled, name.partition("-")[2]))
+        for name, spelled in _GNU_NAMES.items()
+        for kind, wording in (("name", "[{}, version {}]"), ("name", "[{} v{}]"), ("header", _GNU_HEADER))
+    ),
+    *(
+        (f"CC-{terms}-{version}", "name", f"[{wording} {version}]")
+        for terms, spelled in _COMMONS_NAMES.items()
+        for version in _COMMONS_VERSIONS
+        for wording in (
+            f"CC {terms}",
+            f"Creative Commons {spelled if version == '4.0' else spelled.replace('Derivatives', 'Derivs')}",
+        )
+    ),
+    ("Apache-2.0", "name", "[Apache License, Version 2.0]"),
+    ("Apache-2.0", "name", "[Apache License 2.0]"),
     (
         "Apache-2.0",
         "header",
-        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
+        """Licensed under the [Apache License, Version 2.0] (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
         writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
         WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
     ),
-    ("BSD-2-Clause", "tag", "SPDX-License-Identifier: BSD-2-Clause"),
-    (
-        "BSD-2-Clause",
-        "grant",
-        """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met: 1. Redistributions of source code
-        must retain the above copyright notice, this list of conditions and the following disclaimer.
-        2. Redistributions in binary form must reproduce the above copyright notice, this list of
-        conditions and the following disclaimer in the documentation and/or other materials provided
-        with the distribution. THIS SOFTWARE IS PROVIDED BY""",
-    ),
-    ("BSD-3-Clause", "tag", "SPDX-License-Identifier: BSD-3-Clause"),
-    (
-        "BSD-3-Clause",
-        "grant",
-        """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met: 1. Redistributions of source code
-        must retain the above copyright notice, this list of conditions and the following disclaimer.
-        2. Redistributions in binary form must reproduce the above copyright notice, this list of
-        conditions and the following disclaimer in the documentation and/or other materials provided
-        with the distribution. 3. Neither the name of""",
-    ),
-    ("CC-BY-4.0", "line", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "name", "Creative Commons Attribution 4.0 International"),
-    ("CC-BY-NC-4.0", "line", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "name", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    ("CC-BY-NC-SA-4.0", "line", "Licensed under CC BY-NC-SA 4.0"),
-    ("CC-BY-NC-SA-4.0", "name", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"),
-    ("CC-BY-ND-4.0", "line", "Licensed under CC BY-ND 4.0"),
-    ("CC-BY-SA-4.0", "line", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "name", "Creative Commons Attribution-ShareAlike 4.0 International"),
-    ("CC0-1.0", "name", "CC0 1.0 Universal"),
-    ("GPL-2.0", "line", "Licensed under the GNU General Public License, version 2"),
-    ("GPL-2.0", "tag", "SPDX-License-Identifier: GPL-2.0"),
-    (
-        "GPL-2.0",
-        "header",
-        """is free software; you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation; either version 2 of the License,
-        or (at your option) any later version.""",
-    ),
-    ("GPL-3.0", "line", "Licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "tag", "SPDX-License-Identifier: GPL-3.0"),
-    (
-        "GPL-3.0",
-        "header",
-        """is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation, either version 3 of the License,
-        or (at your option) any later version.""",
-    ),
+    ("BSD-2-Clause", "grant", f"{_BSD_GRANT} [distribution. THIS SOFTWARE] IS PROVIDED BY"),
+    ("BSD-3-Clause", "grant", f"{_BSD_GRANT} distribution. 3. [Neither the] name of"),
+    ("BSD-4-Clause", "grant", f"{_BSD_GRANT} distribution. 3. [All advertising materials] mentioning features"),
+    ("CC0-1.0", "name", "[CC0 1.0 Universal]"),
     (
         "ISC",
         "grant",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
-        without fee is hereby granted, provided that the above copyright notice and this permission
+        without fee is hereby granted, [provided that] the above copyright notice and this permission
         notice appear in all copies.""",
     ),
-    ("LGPL-3.0", "line", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("MIT", "line", "under the MIT License"),
-    ("MIT", "tag", "SPDX-License-Identifier: MIT"),
-    (
-        "MIT",
-        "grant",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
-        and associated documentation files (the "Software"), to deal in the Software without
-        restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the Software""",
-    ),
-    ("MPL-2.0", "header", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MIT", "line", "under the [MIT License]"),
+    ("MIT", "grant", _MIT_GRANT),
+    ("MIT-0", "grant", f"{_MIT_GRANT}, and to permit persons to whom the Software is furnished [to do so. THE]"),
+    ("MPL-2.0", "name", "[Mozilla Public License, Version 2.0]"),
+    ("MPL-2.0", "name", "[Mozilla Public License 2.0]"),
+    ("MPL-2.0", "header", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]"),
     ("Unlicense", "grant", "This is free and unencumbered software released into the public domain"),
     ("all-rights-reserved", "line", "All rights reserved"),
 )
@@ -130,9 +138,13 @@ def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """``(license, template, text)`` for the common licences."""
-    notices = F.array(*(F.struct(*map(F.lit, notice)) for notice in NOTICES))
-    return spark.range(1, numPartitions=1).select(F.inline(notices).alias("license", "template", "text"))
+    """``(license, template, text, required)`` for the common licences."""
+    rows = [
+        {"license": name, "template": kind, "text": text, "required": re.findall(r"\[([^]]+)]", text)}
+        for name, kind, text in NOTICES
+    ]
+    schema = "array<struct<license string, template string, text string, required array<string>>>"
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), schema)))
 
 
 @dataclass(frozen=True)
@@ -173,6 +185,10 @@ class LicenseScanner:
         licence do, only those with the highest containment, and then the most shingles, are listed.
         Case and punctuation are ignored.
 
+        Templates are ``(license, template, text)``, and may list ``required`` phrases. Unless all of
+        those stand in the same place, a template does not match, so a version that the catalogue
+        lacks is not taken for its nearest relative.
+
         A null text has no notices, and a template shorter than a shingle, or null, matches nothing.
         Repeated templates count once. Other columns are ignored, and an empty table gives an empty
         result. A catalogue beyond ``max_broadcast_words`` is broadcast in parts, one for each scan.
@@ -199,17 +215,19 @@ class LicenseScanner:
 
     def _catalogue(self, templates: DataFrame) -> DataFrame:
         names = [F.col(name).cast("string") for name in ("license", "template")]
-        worded = templates.select(*names, lower_words(whole_text(), ALPHANUMERIC_WORD).alias("words"))
+        phrases = F.col("required") if "required" in templates.columns else F.lit(None).cast("array<string>")
+        required = F.transform(F.array_compact(F.coalesce(phrases, F.array())), lambda phrase: _spaced(_words(phrase)))
+        worded = templates.select(*names, _words(whole_text()).alias("words"), required.alias("required"))
         return worded.where(F.size("words") >= self.shingle_words).distinct().withColumns(
             {
-                "number": F.xxhash64(F.to_json(F.struct("license", "template", "words"))),
+                "number": F.xxhash64(F.to_json(F.struct("license", "template", "words", "required"))),
                 "wanted": F.array_distinct(shingles(F.col("words"), self.shingle_words)),
             }
         )
 
     def _matches(self, docs: DataFrame, catalogue: DataFrame) -> DataFrame:
         """``(key, match)``: the best verified place of each template in each document."""
-        texts = docs.select(document_key(), lower_words(whole_text(), ALPHANUMERIC_WORD).alias("words"))
+        texts = docs.select(document_key(), _words(whole_text()).alias("words"))
         details = catalogue.withColumn("length", F.size("words")).drop("words")
         candidates = (
             self._band_keys(texts, self.stride)
@@ -224,7 +242,8 @@ class LicenseScanner:
             {"skipped": skipped, "stretch": F.slice("words", skipped + 1, F.col("length") + 2 * slack)}
         )
         present = shingles(F.col("stretch"), self.shingle_words)
-        compared = stretches.drop("words").withColumn("present", computed_once(present))
+        named = stretches.where(F.forall("required", lambda phrase: _spaced(F.col("stretch")).contains(phrase)))
+        compared = named.drop("words").withColumn("present", computed_once(present))
 
         shared = F.array_intersect("present", "wanted")
         containment = F.size(shared) / F.size("wanted")
@@ -281,6 +300,14 @@ class LicenseScanner:
         )
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 1)
+
+
+def _spaced(words: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+
 def _unbeaten(matches: Column) -> Column:
     """The matches that no better one overlaps, as notices in the order of the text."""
 

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from notetriage.errors import ConfigurationError
-from notetriage.llm.licenses import NOTICES, LicenseScanner
+from notetriage.llm.licenses import NOTICES, LicenseScanner, stated_licenses
 from tests.llm import made_up
 from tests.llm.brute_force import bag
 
@@ -71,3 +71,50 @@ def test_an_empty_table_and_the_band_settings(no_docs):
     for hopeless in ({"stride": 4}, {"band_rows": 3}):
         with pytest.raises(ConfigurationError):
             LicenseScanner(**hopeless)
+
+
+HEADER = """This library is free software; you can redistribute it and/or modify it under the terms of the GNU {0}General
+Public License as published by the Free Software Foundation; either version {1} of the License, or (at your option) any
+later version. This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY. See the GNU
+{0}General Public License for more details."""
+
+# Notices as projects write them, which is not always as the catalogue does, with what each states.
+IN_THE_WILD = {
+    HEADER.format("Affero ", "3"): "AGPL-3.0",
+    HEADER.format("Lesser ", "2.1"): "LGPL-2.1",
+    HEADER.format("Lesser ", "3"): "LGPL-3.0",
+    HEADER.format("Library ", "2"): "LGPL-2.0",
+    HEADER.format("", "2").replace("\n", "\n * "): "GPL-2.0",
+    HEADER.format("", "3").replace("you can", "you may"): "GPL-3.0",
+    HEADER.format("", "2").replace(" of the License", ""): "GPL-2.0",
+    "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+    "Licensed under the GNU General Public License, version 1": "GPL-1.0",
+    "Distributed under the terms of the GNU General Public License version 2.0 only.": "GPL-2.0",
+    "License: GNU General Public License v3 or later": "GPL-3.0",
+    "// SPDX-License-Identifier: AGPL-3.0-only": "AGPL-3.0",
+    "# SPDX-License-Identifier: LGPL-3.0-or-later": "LGPL-3.0",
+    "/* SPDX-License-Identifier: MPL-2.0 */": "MPL-2.0",
+    "SPDX-License-Identifier: MIT-0": "MIT-0",
+    "SPDX-License-Identifier: CC-BY-SA-4.0": "CC-BY-SA-4.0",
+    "Licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
+    "This work has a Creative Commons Attribution-NoDerivs 3.0 Unported License.": "CC-BY-ND-3.0",
+    "Released under the Apache License 2.0.": "Apache-2.0",
+    HEADER.format("", "4"): "",
+    HEADER.format("", "2.1"): "",
+    HEADER.format("Affero ", "1"): "",
+    HEADER.format("Lesser ", "2"): "",
+    "Licensed under the Apache License, Version 1.1": "",
+    "SPDX-License-Identifier: MPL-1.1": "",
+    "Licensed under CC BY-SA 2.5": "",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1": "",
+    "This Source Code Form is subject to the terms of the Eclipse Public License, v. 2.0": "",
+}
+
+
+def test_the_report_names_the_stated_version_or_none(spark, corpus_dir):
+    dice = random.Random(3)
+    texts = [f"{made_up.prose(dice, 7)} {notice} {made_up.prose(dice, 20)}" for notice in IN_THE_WILD]
+    rows = sorted(stated_licenses(spark, corpus_dir(documents={"doc_id": range(len(texts)), "text": texts})).collect())
+    assert [row.licenses for row in rows] == list(IN_THE_WILD.values())
+    for row in rows:
+        assert (row.n_notices == 1 and row.containment >= 0.8 and row.first_word > 7) or row[1:] == ("", 0, None, None)

@@ -132,19 +132,31 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = WIN
 
 
 def cut_contaminated_spans(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """All rows, with each hit word and the separators after it cut out of ``text``. Nulls stay null."""
-    found = find_contamination(docs, items, window_words).where(F.col("n_hit") > 0)
-    spans = found.select("key", "spans").distinct()
-    text = F.col("row.text")
+    """All rows, with each hit word and the separators after it cut out of ``text``. Nulls stay null.
+
+    A cut can bring the two halves of another window together, so the texts that changed are scanned
+    again until none has a hit.
+    """
+    finished = []
+    while True:
+        found = find_contamination(docs, items, window_words).where(F.col("n_hit") > 0)
+        spans = ScratchTable(found.select("key", "spans").distinct(), texts=F.count("*"))
+        if not spans.totals["texts"]:
+            return reduce(DataFrame.union, finished, docs)
+        rows = docs.select(document_key(), F.struct("*").alias("row"))
+        finished.append(rows.join(spans.rows, "key", "left_anti").select("row.*"))
+        cut = F.col("row").withField("text", _without_spans(F.col("row.text"))).alias("row")
+        docs = ScratchTable(rows.join(spans.rows, "key").select(cut)).rows.select("row.*")
+
+
+def _without_spans(text: Column) -> Column:
     # Piece 0 is whatever precedes the first word, so piece n begins with word n.
     pieces = F.concat(
         F.array(F.regexp_extract(text, f"^[{ASCII_SEPARATORS}]*", 0)),
         F.regexp_extract_all(text, F.lit(f"{ALPHANUMERIC_WORD}[{ASCII_SEPARATORS}]*"), 0),
     )
     clean = F.filter(pieces, lambda _, n: ~F.exists("spans", lambda span: n.between(span.first, span.last)))
-    cut = F.when(F.col("spans").isNull(), text).otherwise(F.array_join(clean, ""))
-    rows = docs.select(document_key(), F.struct("*").alias("row")).join(spans, "key", "left")
-    return rows.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
+    return F.array_join(clean, "")
 
 
 def _test_windows(items: DataFrame, window_words: int) -> DataFrame:

@@ -42,3 +42,11 @@ def test_cutting_takes_out_the_hit_words_alone(docs, rows, items, expected):
 def test_no_items_and_no_documents(docs, rows, no_docs, items, frame):
     assert bag(find_contamination(docs, frame([], ITEM)).drop("key")) == bag(brute_force.contamination(rows, []))
     assert drop_contaminated(no_docs, items).collect() == []
+
+
+def test_a_cut_that_joins_two_halves_of_a_passage_is_cut_again(frame):
+    # The test items are made up for the test.
+    items = frame([(1, "one two three four"), (2, "red green blue black")], "item_id long, text string")
+    texts = [(1, "Keep one two red green blue black three four this."), (2, "one two three")]
+    cut = cut_contaminated_spans(frame(texts, "doc_id long, text string"), items, window_words=4)
+    assert sorted(cut.collect()) == [(1, "Keep this."), (2, "one two three")]

@@ -1,4 +1,4 @@
-"""The optimiser of every fit: conjugate gradients with exact curvature (Daniel, 1967).
+"""The optimiser of every fit: preconditioned conjugate gradients with exact curvature (Daniel, 1967).
 
 It minimises ``|w|^2 / 2 + C * sum(class weight * log loss)``, with a free intercept. A pass over the
 examples gives the gradient at a point, and the Hessian times the search direction. Their dot products
@@ -22,6 +22,7 @@ from notetriage.errors import ConfigurationError, TrainingError
 from notetriage.kernels import gradients
 from notetriage.kernels.gradients import CURVATURE, DIRECTION, GRADIENT, POINT
 from notetriage.learning.coefficients import Coefficients, coefficients_for
+from notetriage.learning.preconditioner import HEAD_FEATURES, Head, Preconditioner
 from notetriage.learning.vectors import Vectors
 from notetriage.session import spread
 
@@ -40,8 +41,6 @@ _EXAMPLES_WORTH_SPREADING = 100_000
 # The objective curves by at least 1 and notes have unit length, so the length of the gradient
 # limits how far any margin can be from its optimum.
 _MARGIN_TOLERANCE = 0.01
-# Curvature changes on the way. The search starts afresh when the gradient has shrunk by this factor.
-_RESTART_FACTOR = 10
 _MAX_PASSES = 10_000
 
 _VECTOR = np.eye(4)
@@ -115,84 +114,109 @@ class Outcome:
     passes: int
 
 
-def run_trials(vectors: Vectors, trials: Sequence[Trial], max_dense: int) -> tuple[list[Outcome], Coefficients]:
+def run_trials(
+    vectors: Vectors, trials: Sequence[Trial], max_dense: int, head_size: int = HEAD_FEATURES
+) -> tuple[list[Outcome], Coefficients]:
     """Fit every trial on vectors that have a ``label`` and a ``fold``.
 
-    ``max_dense`` only decides whether the coefficients are kept in an array or in a table.
+    ``max_dense`` only decides whether the coefficients are kept in an array or in a table, and
+    ``head_size`` only how many passes it takes.
     """
     examples = vectors.rows.select("label", "fold", "indices", "values")
+    head = Head.of(examples, head_size)
     if sum(trial.objective.n_examples for trial in trials) > _EXAMPLES_WORTH_SPREADING:
         examples = spread(examples)
     coefficients = coefficients_for(examples, vectors.width, len(trials), max_dense)
-    running = fits = [_Fit(trial) for trial in trials]
     try:
-        while places := [place for place, fit in enumerate(running) if not fit.descent.done]:
-            running = [running[place] for place in places]
-            step = gradients.Step(*map(np.array, (places, *zip(*(fit.next_step() for fit in running)))))
-            for fit, sums, products in zip(running, *coefficients.advance(step)):
-                fit.learn(sums, products)
+        return _descend(coefficients, trials, head), coefficients
     finally:
         coefficients.release()
-    return [fit.outcome for fit in fits], coefficients
+
+
+def _descend(coefficients: Coefficients, trials: Sequence[Trial], head: Head) -> list[Outcome]:
+    objectives = {trial.objective.setting: trial.objective for trial in trials}
+    shared = {
+        setting: Preconditioner(head, objective.n_examples, objective.constant_feature)
+        for setting, objective in objectives.items()
+    }
+    running = fits = [_Fit(trial, shared[trial.objective.setting], len(head.features)) for trial in trials]
+    while places := [place for place, fit in enumerate(running) if not fit.done]:
+        running = [running[place] for place in places]
+        users = {fit.guide: np.array([other.guide is fit.guide for other in running]) for fit in running}
+        stale = [guide for guide in users if guide.wants_survey]
+        surveys = [users[guide] for guide in stale]
+        moves = zip(*(fit.next_step() for fit in running))
+        readings = coefficients.advance(gradients.Step(*map(np.array, (places, *moves, head.features, surveys))))
+
+        surveyed = dict(zip(stale, readings.surveys))
+        for guide, uses_it in users.items():
+            guide.learn(readings.sums[uses_it, gradients.OWN_CURVATURE].mean(), surveyed.get(guide))
+        for fit, *own in zip(running, readings.sums, readings.products, readings.heads):
+            fit.learn(*own, restart=fit.guide in stale)
+    return [fit.outcome for fit in fits]
 
 
 class _Fit:
-    """The few numbers of a fit that are not per feature, such as the intercept's place in its four vectors."""
+    """Chooses one fit's steps, until it is ``done``, and holds the intercept's place in its four vectors.
+
+    A step is ``weights``, which make a new point and direction from those vectors, and a ``nudge``
+    to that direction at the head and the intercept.
+    """
 
-    def __init__(self, trial: Trial):
-        self.trial, self.descent = trial, Descent()
-        self.scale = trial.objective.constant_feature
-        self.intercept = np.array([trial.objective.base_log_odds / self.scale, 0.0, 0.0, 0.0])
+    def __init__(self, trial: Trial, guide: Preconditioner, head_size: int):
+        self.trial, self.guide = trial, guide
+        self.done = False
         self.outcome: Outcome | None = None
+        self._scale = trial.objective.constant_feature
+        self._intercept = np.array([trial.objective.base_log_odds / self._scale, 0.0, 0.0, 0.0])
+        self._weights, self._nudge = _VECTOR[[POINT, DIRECTION]], np.zeros(head_size + 1)
+        self._passes = 0
+        self._tolerance = math.inf
 
     def next_step(self) -> tuple:
-        objective, weights = self.trial.objective, self.descent.weights
+        objective = self.trial.objective
         costs = objective.setting.c * np.array(objective.class_weights)
-        return weights, self.scale * weights @ self.intercept, costs, self.trial.held_out_fold
-
-    def learn(self, sums: np.ndarray, products: np.ndarray) -> None:
-        cost, hits, slope, curvature, largest_drift = sums.tolist()
-        self.intercept = np.array([*self.descent.weights @ self.intercept, self.scale * slope, self.scale * curvature])
-        self.descent.advance(products + gradients.products(self.intercept[None, :, None])[0], largest_drift)
+        intercepts = self._scale * self._moved_intercept()
+        return self._weights, intercepts, costs, self.trial.held_out_fold, self._nudge[:-1]
+
+    def learn(self, sums: np.ndarray, products: np.ndarray, head: np.ndarray, restart: bool) -> None:
+        cost, hits, slope, curvature, _, largest_drift = sums.tolist()
+        self._intercept = np.array([*self._moved_intercept(), self._scale * slope, self._scale * curvature])
+        with_intercept = products + gradients.products(self._intercept[None, :, None])[0]
+        self._plan(with_intercept, np.column_stack([head, self._intercept]), largest_drift, restart)
         self.outcome = Outcome(
             total_loss=cost / self.trial.objective.setting.c,
             coefficient_norm=math.sqrt(products[0]),
-            intercept=float(self.scale * self.intercept[gradients.POINT]),
+            intercept=float(self._scale * self._intercept[POINT]),
             held_out_hits=int(hits),
-            passes=self.descent.passes,
+            passes=self._passes,
         )
 
+    def _moved_intercept(self) -> np.ndarray:
+        return self._weights @ self._intercept + [0.0, self._nudge[-1]]
 
-class Descent:
-    """Proposes ``weights``, which make a new point and direction from a fit's four vectors, until ``done``."""
-
-    def __init__(self) -> None:
-        self.weights = _VECTOR[[POINT, DIRECTION]]
-        self.done = False
-        self.passes = 0
-        self._tolerance = self._restart_below = math.inf
+    def _plan(self, products: np.ndarray, head: np.ndarray, largest_drift: float, restart: bool) -> None:
+        """Plan the next pass from the dot products, and from how far the direction moves any margin.
 
-    def advance(self, products: np.ndarray, largest_drift: float) -> None:
-        """Plan the next pass from the dot products, and from how far the direction moves any margin."""
+        After a survey the directions so far fit neither the curvature nor its inverse, hence the ``restart``.
+        """
         _, gradient_square, slope, curvature, gradient_by_curvature, curvature_square = products
         steepness = math.sqrt(gradient_square)
-        if not self.passes:
+        if not self._passes:
             self._tolerance = max(min(_MARGIN_TOLERANCE, 1e-3 * steepness), 1e-9 * (1 + steepness))
         self.done = steepness <= self._tolerance
-        self.passes += 1
-        if self.passes > _MAX_PASSES:
+        self._passes += 1
+        if self._passes > _MAX_PASSES:
             raise TrainingError(f"The fit did not converge in {_MAX_PASSES} passes")
 
-        length = carry = 0.0
-        if curvature > 0:
-            length = -slope / curvature
-            # Log loss changes its curvature by at most a factor e per unit of margin, which proves
-            # that a Newton step shortened like this lowers the objective.
-            if (reach := abs(length) * largest_drift) > 1:
-                length *= (1 + math.log(reach)) / reach
-            carry = (gradient_by_curvature + length * curvature_square) / curvature
-        if steepness < self._restart_below:
-            carry, self._restart_below = 0.0, steepness / _RESTART_FACTOR
+        length = -slope / curvature if curvature > 0 else 0.0
+        # Log loss changes its curvature by at most a factor e per unit of margin, which proves
+        # that a Newton step shortened like this lowers the objective.
+        if (reach := abs(length) * largest_drift) > 1:
+            length *= (1 + math.log(reach)) / reach
         point = _VECTOR[POINT] + length * _VECTOR[DIRECTION]
         gradient_there = _VECTOR[GRADIENT] + length * _VECTOR[CURVATURE]
-        self.weights = np.stack([point, carry * _VECTOR[DIRECTION] - gradient_there])
+        self._nudge = gradient_there @ head - self.guide.apply(gradient_there @ head)
+        conflict = gradient_by_curvature + length * curvature_square - self._nudge @ head[CURVATURE]
+        carry = conflict / curvature if curvature > 0 and not restart else 0.0
+        self._weights = np.stack([point, carry * _VECTOR[DIRECTION] - gradient_there])

@@ -9,7 +9,7 @@ must therefore import nothing else from it.
 
 from pyspark import cloudpickle
 
-from notetriage.kernels import gradients, ngrams, words
+from notetriage.kernels import faults, gradients, ngrams, phrases, words
 
-for _module in (gradients, ngrams, words):
+for _module in (faults, gradients, ngrams, phrases, words):
     cloudpickle.register_pickle_by_value(_module)

@@ -87,7 +87,7 @@ def _cut_at_word_edges(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     Every non-ASCII byte is put with the words for now, so no character is cut in two.
     """
-    filled = texts.fill_null("").cast(pa.large_string())
+    filled = _as_utf8(texts.fill_null("")).cast(pa.large_string())
     _, offset_buffer, data = filled.buffers()
     starts = np.frombuffer(offset_buffer, np.int64)[filled.offset :][: len(filled) + 1]
     may_be_letter = np.array([byte >= 0x80 or chr(byte).isalpha() for byte in range(256)])
@@ -99,6 +99,15 @@ def _cut_at_word_edges(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(edges, starts)
 
 
+def _as_utf8(texts: pa.Array) -> pa.Array:
+    """Spark lets a string hold any bytes. Those that are not UTF-8 become replacement characters."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([raw.decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()])
+    return texts
+
+
 def _runs(piece: str) -> list[str]:
     """A piece cut exactly into letters and other characters."""
     return [piece] if piece.isascii() else ["".join(run) for _, run in groupby(piece, str.isalpha)]

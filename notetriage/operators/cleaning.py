@@ -13,6 +13,17 @@ from notetriage.operators.boundaries import BoundaryModel
 from notetriage.operators.lexicon import Rewriter
 from notetriage.settings import TRAINING_KEYWORDS, Keywords
 
+STATUSES = ("cleaned", "failed", "missing")
+
+# The byte sequences that are UTF-8 (RFC 3629), for a text that shows each byte as one character.
+_TAIL = r"[\x80-\xbf]"
+_UTF8_FORMS = (
+    r"[\x00-\x7f]++",
+    rf"[\xc2-\xdf]{_TAIL}",
+    rf"(?:\xe0[\xa0-\xbf]|[\xe1-\xec\xee\xef]{_TAIL}|\xed[\x80-\x9f]){_TAIL}",
+    rf"(?:\xf0[\x90-\xbf]|[\xf1-\xf3]{_TAIL}|\xf4[\x80-\x8f]){_TAIL}{_TAIL}",
+)
+
 
 @dataclass(frozen=True)
 class Cleaner:
@@ -29,10 +40,7 @@ class Cleaner:
 
     def clean(self, notes: DataFrame, into: str = "parsed_text") -> DataFrame:
         """Clean ``text`` into the column ``into``. No row is lost, and null text stays null."""
-        pieces = sentences(F.col("text"))
-        if self.boundaries:
-            notes, pieces = self.boundaries.with_sentences(notes, into), F.col(into)
-        notes = notes.withColumn(into, join_matching(pieces, self.keywords))
+        notes = self._with_key_sentences(notes, into)
         for rewriter in self.rewriters:
             notes = rewriter.rewrite(notes, into)
         return notes.withColumn(into, normalize(F.col(into)))
@@ -41,5 +49,37 @@ class Cleaner:
         """Like ``clean``, with ``parse_ok`` false for the notes that have no text to clean."""
         return self.clean(notes.withColumn("parse_ok", F.col("text").isNotNull()), into)
 
+    def clean_or_pass(self, notes: DataFrame) -> DataFrame:
+        """Clean ``text``, which may be any bytes, and add ``status``, ``reason`` and ``error_offset``.
+
+        A note that is not UTF-8, or on which any step fails, is never half cleaned and affects no other.
+        It has the status 'failed' and keeps its whole text. If that is not UTF-8, each byte is shown as
+        its ISO 8859-1 character, and ``error_offset`` counts the sound bytes before the first fault. Null
+        text stays null and is 'missing'. All other notes are 'cleaned'.
+        """
+        raw, text, reason = F.col("_raw"), F.col("text"), F.col("reason")
+        decoded = notes.withColumns({"_raw": text.cast("binary"), "text": F.try_validate_utf8(text.cast("string"))})
+        unreadable = raw.isNotNull() & text.isNull()
+        steps = self._with_key_sentences(decoded.withColumn("reason", F.when(unreadable, "not UTF-8")), "_cleaned")
+        for rewriter in self.rewriters:
+            fault = F.concat(F.col("_error"), F.lit(f" in {type(rewriter).__name__}"))
+            steps = rewriter.rewrite(steps, "_cleaned", fault_as="_error")
+            steps = steps.withColumn("reason", F.coalesce(reason, fault)).drop("_error")
+
+        byte_by_byte = F.decode(raw, "ISO-8859-1")
+        sound_beginning = F.regexp_extract(byte_by_byte, rf"\A(?:{'|'.join(_UTF8_FORMS)})*+", 0)
+        outcome = {
+            "text": F.when(reason.isNull(), normalize(F.col("_cleaned"))).otherwise(F.coalesce(text, byte_by_byte)),
+            "status": F.when(raw.isNull(), "missing").when(reason.isNull(), "cleaned").otherwise("failed"),
+            "error_offset": F.when(unreadable, F.length(sound_beginning)),
+        }
+        return steps.withColumns(outcome).drop("_raw", "_cleaned")
+
+    def _with_key_sentences(self, notes: DataFrame, into: str) -> DataFrame:
+        pieces = sentences(F.col("text"))
+        if self.boundaries:
+            notes, pieces = self.boundaries.with_sentences(notes, into), F.col(into)
+        return notes.withColumn(into, join_matching(pieces, self.keywords))
+
 
 TRAINING_CLEANER = Cleaner(TRAINING_KEYWORDS)

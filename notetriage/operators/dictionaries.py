@@ -1,14 +1,17 @@
 """The two ways of applying a dictionary to notes, and the size check that chooses between them.
 
 A small dictionary is broadcast, and the notes are never shuffled. A large one stays a table and is
-joined to the words or terms of each distinct text.
+joined to the words or terms of each distinct text, or, where no join can match its entries, is
+broadcast part by part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,3 +62,20 @@ def per_distinct_text(
     texts = keyed.select(F.col("_digest").alias("digest"), F.col(column).alias("text")).distinct()
     results = ScratchTable(compute(texts).withColumnRenamed("digest", "_digest")).rows
     return keyed.join(results, "_digest", "left").drop("_digest")
+
+
+def scan_in_parts(
+    table: DataFrame, n_parts: int, prepare: Callable[[pa.Table], object], scan: Callable[[Broadcast], DataFrame]
+) -> DataFrame:
+    """Deal distinct rows into parts, and unite the results of a ``scan`` with each prepared part.
+
+    Each result is stored before the next part is fetched, so no machine ever holds more than one.
+    """
+    results, part_of_row = [], F.pmod(F.xxhash64(*table.columns), n_parts)
+    for part in range(n_parts):
+        sent = table.sparkSession.sparkContext.broadcast(prepare(table.where(part_of_row == part).toArrow()))
+        try:
+            results.append(ScratchTable(scan(sent)).rows)
+        finally:
+            sent.destroy()
+    return reduce(DataFrame.union, results)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from notetriage.functions.arrays import unpack
 from notetriage.functions.text import deletion_variants
+from notetriage.kernels.faults import with_faults
 from notetriage.kernels.words import (
     Substitute,
     count_words,
@@ -27,17 +28,35 @@ from notetriage.sources.scratch import ScratchTable
 # Shorter words are one edit away from too many others to be corrected.
 MIN_CORRECTED_LENGTH = 4
 
+_OUTCOME = "struct<text string, n_replaced int, fault string>"
+_OUTCOME_COLUMNS = ("_text", "_count", "_fault")
+
 
 class Rewriter(Protocol):
     """A cleaning step that replaces some words and leaves all other characters untouched."""
 
-    def rewrite(self, notes: DataFrame, column: str = "text", count_as: str | None = None) -> DataFrame:
-        """Rewrite ``column`` in every row, optionally adding the number of replaced words."""
+    def rewrite(
+        self, notes: DataFrame, column: str = "text", count_as: str | None = None, fault_as: str | None = None
+    ) -> DataFrame:
+        """Rewrite ``column`` in every row, optionally adding the number of replaced words.
+
+        With ``fault_as``, a text on which the step fails stays as it is, and that column names the error.
+        """
 
     def parts(self) -> dict:
         """The arguments that build this step again, as tables or plain values. A model is saved with them."""
 
 
+def with_outcome(
+    notes: DataFrame, changed: DataFrame, column: str, count_as: str | None, fault_as: str | None, *others: Column
+) -> DataFrame:
+    """A rewriter's result, from notes that have ``_text``, ``_count`` and ``_fault``, or nulls if unchanged."""
+    optional = ((count_as, F.zeroifnull("_count")), (fault_as, F.col("_fault")))
+    wanted = (value.alias(name) for name, value in optional if name)
+    text = F.coalesce("_text", F.make_valid_utf8(column))
+    return changed.withColumn(column, text).select(*notes.columns, *wanted, *others)
+
+
 class _WordReplacer(ABC):
     """Replaces words, matched in lower case, as a dictionary table of two columns decides."""
 
@@ -52,42 +71,43 @@ class _WordReplacer(ABC):
     def _replacements(self, found: DataFrame) -> DataFrame:
         """A table ``(word, replacement)`` that covers those of the ``found`` words that change."""
 
-    def rewrite(self, notes: DataFrame, column: str = "text", count_as: str | None = None) -> DataFrame:
-        """Rewrite ``column``, optionally counting the replaced words. Null stays null, with 0."""
-        text = F.col(column)
+    def rewrite(
+        self, notes: DataFrame, column: str = "text", count_as: str | None = None, fault_as: str | None = None
+    ) -> DataFrame:
+        """Null stays null, with a count of 0. Bytes that are not UTF-8 become replacement characters."""
+        text, tolerant = F.col(column), bool(fault_as)
         if self._broadcast is None:
-            changed = per_distinct_text(notes, column, self._by_join)
-        elif count_as:
-            changed = notes.select("*", unpack(self._in_task(text, True)).alias("_text", "_count"))
+            changed = per_distinct_text(notes, column, partial(self._by_join, tolerant=tolerant))
+        elif count_as or fault_as:
+            changed = notes.select("*", unpack(self._in_task(text, True, tolerant)).alias(*_OUTCOME_COLUMNS))
         else:
-            return notes.withColumn(column, self._in_task(text, False))
-        counted = [F.zeroifnull("_count").alias(count_as)] if count_as else []
-        return changed.withColumn(column, F.coalesce("_text", text)).select(*notes.columns, *counted)
+            return notes.withColumn(column, self._in_task(text, False, tolerant))
+        return with_outcome(notes, changed, column, count_as, fault_as)
 
-    def _in_task(self, text: Column, with_count: bool) -> Column:
-        """Without the count, successive rewriters are chained inside one Python worker."""
+    def _in_task(self, text: Column, in_full: bool, tolerant: bool) -> Column:
+        """Where only the text is wanted, successive rewriters are chained inside one Python worker."""
         entries, prepare = self._broadcast, self._prepare
 
-        @F.arrow_udf("struct<text string, n_replaced int>" if with_count else "string")
+        @F.arrow_udf(_OUTCOME if in_full else "string")
         def rewritten(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            substitute = prepare(entries.value)
+            step = partial(replace_words, substitute=prepare(entries.value))
             for texts in batches:
-                result = replace_words(texts, substitute)
-                yield result if with_count else result.field("text")
+                yield with_faults(step, texts, tolerant) if in_full else step(texts).field("text")
 
         return rewritten(text)
 
-    def _by_join(self, texts: DataFrame) -> DataFrame:
+    def _by_join(self, texts: DataFrame, tolerant: bool) -> DataFrame:
         """Each text fetches the entries that it needs, and is then rewritten just as with a broadcast."""
 
         @F.arrow_udf("array<string>")
         def words_of(batch: pa.Array) -> pa.Array:
             return distinct_words(batch)
 
-        @F.arrow_udf("struct<text string, n_replaced int>")
+        @F.arrow_udf(_OUTCOME)
         def rewritten(batch: pa.Array, changes: pa.Array) -> pa.Array:
             words, replacements = (column.to_pylist() for column in changes.flatten().flatten())
-            return replace_words(batch, exact_matcher(dict(zip(words, replacements))))
+            substitute = exact_matcher(dict(zip(words, replacements)))
+            return with_faults(partial(replace_words, substitute=substitute), batch, tolerant)
 
         found = texts.select("digest", F.explode(words_of("text")).alias("word"))
         changes = (
@@ -95,7 +115,7 @@ class _WordReplacer(ABC):
             .groupBy("digest")
             .agg(F.collect_set(F.struct("word", "replacement")).alias("changes"))
         )
-        result = unpack(rewritten("text", "changes")).alias("_text", "_count")
+        result = unpack(rewritten("text", "changes")).alias(*_OUTCOME_COLUMNS)
         return texts.join(changes, "digest").select("digest", result)
 
 

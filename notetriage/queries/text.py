@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,11 @@ from notetriage.functions.text import join_matching, normalize, sentences
 from notetriage.operators import lexicon
 from notetriage.operators.boundaries import learn_boundaries
 from notetriage.operators.cleaning import TRAINING_CLEANER
+from notetriage.operators.phrases import PhraseExpander
 from notetriage.operators.senses import SenseExpander
 from notetriage.queries import shared_sql as sql
 from notetriage.session import spread
-from notetriage.settings import SERVING_KEYWORDS, TRAINING_KEYWORDS
+from notetriage.settings import COMPOUND_ABBREVIATIONS, SERVING_KEYWORDS, TRAINING_KEYWORDS
 from notetriage.sources.schemas import ABBREVIATIONS, CLINICAL_NOTES, LABELED_NOTES, SPELLING_LEXICON
 from notetriage.sources.warehouse import Warehouse
 
@@ -65,6 +68,15 @@ def expand_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
     return expander.rewrite(texts, count_as="n_expanded")
 
 
+def expand_compound_abbreviations(
+    spark: SparkSession, data_dir: str, overrides: Mapping[str, str] = COMPOUND_ABBREVIATIONS
+) -> DataFrame:
+    """Write out abbreviations, also those with punctuation or several words, preferring the longest."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    abbreviations = spark.read.schema(ABBREVIATIONS).parquet(f"{data_dir}/abbreviations.parquet")
+    return PhraseExpander(abbreviations, overrides).expand(spread(notes).select(*_VERSION, "text"))
+
+
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-case every note, strip its special characters and mask its numbers."""
     notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")

@@ -19,6 +19,11 @@ class Keywords:
     between_spaces: tuple[str, ...] = ()
     whole_words: tuple[str, ...] = ()
 
+    @classmethod
+    def from_dict(cls, stored: dict) -> Keywords:
+        """Rebuild keywords from the JSON form of ``dataclasses.asdict``."""
+        return cls(**{rule: tuple(terms) for rule, terms in stored.items()})
+
     def one_by_one(self) -> dict[str, Keywords]:
         """Each term with a rule that matches that term alone."""
         rules = (self.anywhere, self.between_spaces, self.whole_words)
@@ -49,6 +54,18 @@ TRAINING_KEYWORDS = Keywords(RADIATION_TERMS + DISEASE_TERMS)
 # Abbreviations whose full stop does not end a sentence.
 SENTENCE_ABBREVIATIONS = ("dr.", "mr.", "mrs.", "ms.", "vs.", "e.g.", "i.e.")
 
+# Clinical shorthand that holds punctuation or several words, and what it stands for.
+COMPOUND_ABBREVIATIONS = {
+    "s/p": "status post",
+    "f/u": "follow-up",
+    "y/o": "year-old",
+    "e.g.": "for example",
+    "chemo/rt": "chemoradiation",
+    "rt-pcr": "reverse transcription PCR",
+    "hdr brachy": "high-dose-rate brachytherapy",
+    "radiotherapy (rt)": "radiotherapy",
+}
+
 # Changes to a general stop list: a word found in every note, and the negations that flip a label.
 CLINICAL_STOP_WORDS = ("patient",)
 NEGATIONS = ("no", "not", "without", "never", "denies")
@@ -79,5 +96,4 @@ class TextSettings:
     @classmethod
     def from_dict(cls, stored: dict) -> TextSettings:
         """Rebuild settings from the JSON form of ``dataclasses.asdict``."""
-        keywords = Keywords(**{rule: tuple(terms) for rule, terms in stored["keywords"].items()})
-        return cls(tuple(stored["stop_words"]), stored["max_tokens"], keywords)
+        return cls(tuple(stored["stop_words"]), stored["max_tokens"], Keywords.from_dict(stored["keywords"]))

@@ -32,3 +32,9 @@ def for_ranking(score: Column) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """A quotient that is 0 where it would be undefined."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+
+
+def percentage(part: Column, whole: Column) -> Column:
+    """One count as a percentage of another, to two decimals; null where the whole is 0."""
+    # In whole hundredths of a percent, so that an exact half always goes up.
+    return F.floor(F.try_divide(20_000 * part + whole, 2 * whole)) / 100

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
+from notetriage.functions.weights import percentage
+
 log = logging.getLogger("notetriage")
 
 
@@ -52,14 +54,12 @@ def profile_of(schema: StructType) -> Column:
         if isinstance(field.dataType, (FloatType, DoubleType)):
             missing = missing | F.isnan(column)
         n_rows, n_null = F.count("*"), F.count_if(missing)
-        # In whole hundredths of a percent, so that an exact half always goes up.
-        hundredths = F.floor(F.try_divide(20_000 * n_null + n_rows, 2 * n_rows))
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
             n_rows.alias("n_rows"),
             n_null.alias("n_null"),
-            (hundredths / 100).alias("null_pct"),
+            percentage(n_null, n_rows).alias("null_pct"),
         )
 
     return F.array(*map(describe, schema))

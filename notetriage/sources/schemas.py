@@ -1,4 +1,4 @@
-"""Declared schemas. No job guesses a type from a CSV file."""
+"""The declared schemas of the tables, and of the batches that the stages hand on."""
 
 from __future__ import annotations
 

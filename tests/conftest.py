@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from notetriage.session import SESSION_DEFAULTS
+from notetriage.sources import csv_files
 from notetriage.sources.schemas import TABLES
 from notetriage.sources.warehouse import Warehouse
 from tests import made_up
@@ -40,7 +41,7 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_root() -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -94,3 +95,12 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def split_text(configure, monkeypatch) -> Callable[[int], None]:
+    """Cuts the next CSV files into splits of a few bytes, but not the tables that are made from them."""
+    size, after_the_scan = "spark.sql.files.maxPartitionBytes", csv_files._entries
+    monkeypatch.setattr(csv_files, "_entries", lambda runs: configure(size, "128m") or after_the_scan(runs))
+    configure("spark.sql.files.openCostInBytes", "1")
+    return lambda n_bytes: configure(size, str(n_bytes))

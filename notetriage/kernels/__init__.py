@@ -9,7 +9,7 @@ must therefore import nothing else from it.
 
 from pyspark import cloudpickle
 
-from notetriage.kernels import faults, gradients, lines, ngrams, phrases, words
+from notetriage.kernels import faults, gradients, keywords, lines, ngrams, phrases, words
 
-for _module in (faults, gradients, lines, ngrams, phrases, words):
+for _module in (faults, gradients, keywords, lines, ngrams, phrases, words):
     cloudpickle.register_pickle_by_value(_module)

@@ -11,15 +11,19 @@ from notetriage.functions import dates
 from notetriage.functions.arrays import computed_once
 from notetriage.functions.text import count_mentions, has_keyword, join_matching, mentions, sentences, words
 from notetriage.functions.weights import for_ranking
+from notetriage.operators.cleaning import TRAINING_CLEANER
 from notetriage.operators.lexicon import Rewriter
 from notetriage.operators.ordering import with_position
 from notetriage.operators.sampling import with_usable_label
 from notetriage.operators.selection import not_yet_known, staged_columns, with_batch_date, with_keywords
+from notetriage.operators.terminology import Terminology
+from notetriage.operators.vocabulary import partial_frequencies
 from notetriage.plans.reporting import profile_of
+from notetriage.queries.features import VOCABULARY_SQL
 from notetriage.queries.shared_sql import IS_KEYWORD_NOTE, IS_UNKNOWN, KEYWORD_ROWS, SENTENCES, spell_checked
 from notetriage.session import concurrently, spread
 from notetriage.settings import EXTRACT_KEYWORDS, Keywords
-from notetriage.sources.schemas import CLINICAL_NOTES, KNOWN_DOCUMENTS, REVIEW_DECISIONS
+from notetriage.sources.schemas import CLINICAL_NOTES, KNOWN_DOCUMENTS, LABELED_NOTES, REVIEW_DECISIONS
 from notetriage.sources.scratch import ScratchTable, scratch_scope
 from notetriage.sources.warehouse import Warehouse
 
@@ -32,6 +36,15 @@ def keyword_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_keywords(staged_columns(notes))
 
 
+def terminology_search(spark: SparkSession, data_dir: str, min_tokens: int = 3) -> DataFrame:
+    """Search the archive for every longer term of the training notes, and give each hit's key sentences."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    examples = spark.read.schema(LABELED_NOTES).parquet(f"{data_dir}/labeled_notes.parquet")
+    terms = partial_frequencies(TRAINING_CLEANER.clean(spread(examples)), Warehouse(spark, data_dir).text_settings)
+    terminology = Terminology(terms.where(F.col("n_tokens") >= min_tokens).select("term"))
+    return terminology.search(spread(notes).select("pt_id", "doc_id", "revision_date", "text")).drop("text")
+
+
 def unknown_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the backlog: keyword notes of any date that the registry does not hold."""
     registry = spark.read.schema(KNOWN_DOCUMENTS).parquet(f"{data_dir}/known_documents.parquet")
@@ -370,3 +383,25 @@ SELECT backlog_day, count(*) FILTER (arrived = backlog_day) AS n_arrived,
        count(*) FILTER (closed = backlog_day) AS n_closed, count(wait) AS n_open,
        median(wait) AS median_wait_days, max(wait)::INT AS max_wait_days
 FROM standing GROUP BY backlog_day"""
+
+TERMINOLOGY_HITS_SQL = f"""
+WITH keywords AS MATERIALIZED (
+    SELECT term, string_split(term, ' ')[2] AS inner_word FROM ({VOCABULARY_SQL})
+    WHERE len(string_split(term, ' ')) >= 3),
+texts AS MATERIALIZED (SELECT DISTINCT md5(text) AS text_id, lower(text) AS folded FROM clinical_notes),
+spaced_words AS (
+    SELECT text_id, word, string_agg(word, ' ') OVER (
+        PARTITION BY text_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS from_here,
+        lag(word) OVER (PARTITION BY text_id ORDER BY place) AS word_before
+    FROM (SELECT text_id, unnest(parts) AS word, generate_subscripts(parts, 1) AS place
+          FROM (SELECT text_id, string_split(folded, ' ') AS parts FROM texts))),
+hits AS (
+    SELECT text_id, list(DISTINCT term) AS terms, count(*) AS n_occurrences,
+           first(term ORDER BY length(term) DESC, term) AS longest_keyword
+    FROM spaced_words JOIN keywords ON word = inner_word
+    WHERE ends_with(word_before, split_part(term, ' ', 1)) AND starts_with(from_here, term[strpos(term, ' ') + 1:])
+    GROUP BY text_id)
+SELECT pt_id, doc_id, revision_date, len(terms) AS n_keywords, n_occurrences, longest_keyword,
+       coalesce(array_to_string(list_filter({SENTENCES}, lambda sentence: list_bool_or(
+           list_transform(terms, lambda term: contains(lower(sentence), term)))), ' '), '') AS key_text
+FROM clinical_notes JOIN hits ON text_id = md5(text)"""

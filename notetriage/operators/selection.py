@@ -6,12 +6,13 @@ from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notetriage.functions import dates
 from notetriage.functions.text import has_keyword
 from notetriage.operators.dictionaries import fetch_if_small
+from notetriage.operators.terminology import Terminology
 from notetriage.settings import EXTRACT_KEYWORDS, Keywords
 from notetriage.sources.schemas import STAGED_NOTE
 
@@ -29,8 +30,10 @@ def staged_columns(source: DataFrame, names: Mapping[str, str] | None = None) ->
     return source.select(*columns)
 
 
-def with_keywords(notes: DataFrame, keywords: Keywords = EXTRACT_KEYWORDS) -> DataFrame:
+def with_keywords(notes: DataFrame, keywords: Keywords | Terminology = EXTRACT_KEYWORDS) -> DataFrame:
     """The notes that mention radiation therapy."""
+    if isinstance(keywords, Terminology):
+        return keywords.mentioned_in(notes)
     return notes.where(has_keyword(F.col("text"), keywords))
 
 
@@ -55,15 +58,13 @@ def with_batch_date(notes: DataFrame) -> DataFrame:
     return dated.select(dates.run_date_of(F.col("doc_date")).alias("batch_date"), "*")
 
 
-def known_among(notes: DataFrame, registry: DataFrame, counted: Observation | None = None) -> DataFrame:
+def known_among(notes: DataFrame, registry: DataFrame) -> DataFrame:
     """The distinct ``doc_id`` of the notes that the registry holds too; null is an id like any other.
 
-    The registry's ids are reduced and shuffled once. On that pass, ``counted`` learns their number.
+    The registry's ids are reduced and shuffled once.
     """
     sides = (side.select("doc_id", F.lit(n).alias("side")) for n, side in enumerate([notes, registry]))
     ids = reduce(DataFrame.union, sides).groupBy("doc_id").agg(F.min("side").alias("low"), F.max("side").alias("high"))
-    if counted:
-        ids = ids.observe(counted, F.count_if(F.col("high") == 1).alias("n_known_ids"))
     return ids.where(F.col("low") < F.col("high")).select("doc_id")
 
 

@@ -6,14 +6,12 @@ import uuid
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notetriage.errors import ConfigurationError
 from notetriage.functions import dates
 from notetriage.operators.cleaning import Cleaner
 from notetriage.operators.sampling import with_usable_label
-from notetriage.operators.selection import not_yet_known
 from notetriage.operators.versions import current_versions, verdicts
 from notetriage.operators.vocabulary import Vocabulary, fit_vocabulary, merge_vocabularies
 from notetriage.plans.reporting import log
@@ -21,6 +19,7 @@ from notetriage.settings import TextSettings
 from notetriage.sources.files import Folder
 from notetriage.sources.incremental import AppendTable, KeyedTable
 from notetriage.sources.models import load_vocabulary, save_vocabulary
+from notetriage.sources.registry import IdRange, Registry
 from notetriage.sources.scratch import ScratchTable, scratch_scope
 
 _LOGGED = "batch_date date, doc_id long, revision_date timestamp_ntz, loaded_at timestamp_ntz"
@@ -30,14 +29,12 @@ _STORED = f"{_LOGGED}, pt_id long, text string"
 def register_documents(batch: DataFrame, registry: str, run_date: date) -> int:
     """Append the batch's ids that the registry lacks, so that no later run exports them again.
 
-    The registry is a Parquet folder, or a name in the catalog. The new rows fill ``recorded_at`` and
-    ``inserted`` if it has those columns, and leave any others null. Returns their number.
+    The registry is a Parquet folder or a name in the catalog, and keeps its buckets if it has any. The
+    new rows fill ``recorded_at`` and ``inserted`` if it has those columns, and leave any others null.
+    Returns their number.
     """
-    spark, is_path = batch.sparkSession, "/" in registry
-    if is_path and Folder(spark, registry).is_file():
-        raise ConfigurationError(f"{registry} is a single file; a registry that grows must be a folder")
-    stored = spark.read.parquet(registry) if is_path else spark.read.table(registry)
-    missing = not_yet_known(batch.select("doc_id").dropna().distinct(), stored)
+    known, ids = Registry(batch.sparkSession, registry), batch.select("doc_id").dropna()
+    missing = known.unknown(ids, IdRange.of(ids)).distinct()
     values = {
         "doc_id": F.col("doc_id"),
         "recorded_at": dates.midnight(dates.day(run_date)),
@@ -45,15 +42,12 @@ def register_documents(batch: DataFrame, registry: str, run_date: date) -> int:
     }
     columns = (
         values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
-        for field in stored.schema
+        for field in known.read().schema
     )
-    inserted = Observation()
-    writer = missing.select(*columns).observe(inserted, F.count("*").alias("n_rows")).write.mode("append")
-    if is_path:
-        writer.parquet(registry)
-    else:
-        writer.saveAsTable(registry)
-    n_inserted = inserted.get["n_rows"]
+    with scratch_scope():
+        new = ScratchTable(missing.select(*columns), n_rows=F.count("*"))
+        known.append(new.rows)
+    n_inserted = new.totals["n_rows"]
     log.info("Documents registered for %s: %d", run_date, n_inserted)
     return n_inserted
 

@@ -7,7 +7,7 @@ A table's location is a Parquet path if it holds a slash, and otherwise a name i
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from notetriage.errors import ConfigurationError, EmptyBatchError, MalformedRecordsError, MissingInputError
 from notetriage.operators import selection
 from notetriage.operators.cleaning import Cleaner
-from notetriage.operators.dictionaries import counted_keys
 from notetriage.operators.scoring import Classifier, Scorer
+from notetriage.operators.terminology import Terminology
 from notetriage.plans.reporting import log, profile_of, report_count, report_rows
 from notetriage.session import concurrently
 from notetriage.settings import EXTRACT_KEYWORDS, Keywords
+from notetriage.sources.archive import partitions_for_runs
 from notetriage.sources.batches import BatchSource, BatchStore
 from notetriage.sources.files import Folder
+from notetriage.sources.registry import IdRange, Registry
 from notetriage.sources.schemas import BATCHES, STAGED_NOTE
 from notetriage.sources.scratch import scratch_scope
 
@@ -49,16 +51,18 @@ def extract(
     staging: str,
     run_date: date,
     column_names: Mapping[str, str] | None = None,
-    keywords: Keywords = EXTRACT_KEYWORDS,
+    keywords: Keywords | Terminology = EXTRACT_KEYWORDS,
+    partitioned_by: Sequence[str] = (),
 ) -> int:
     """Replace the staging table by the keyword notes created the day before ``run_date``.
 
-    ``column_names`` gives the source's own name for any of the five staged columns.
+    ``column_names`` gives the source's own name for any of the five staged columns. If the source is
+    partitioned by the day of creation, as ``partitions_for_runs`` describes, only that day is read.
     """
     _check_replaceable(spark, staging, source)
     _check_present(spark, source)
     live = spark.read.parquet(source) if "/" in source else spark.read.table(source)
-    notes = selection.staged_columns(live, column_names)
+    notes = selection.staged_columns(partitions_for_runs(live, run_date, run_date, partitioned_by), column_names)
     chosen = selection.with_keywords(selection.created_yesterday(notes, run_date), keywords)
 
     staged = Observation()
@@ -92,21 +96,18 @@ def _check_present(spark: SparkSession, *locations: str) -> None:
 def filter_new(staging: str, registry: str, store: BatchStore, run_date: date) -> FilterReport:
     """Write the staged notes that are recent and not yet known as the day's new batch."""
     spark = store.spark
-    _check_present(spark, staging, registry)
+    _check_present(spark, staging)
     staged = spark.read.schema(STAGED_NOTE).parquet(staging) if "/" in staging else spark.read.table(staging)
-    known = spark.read.parquet(registry) if "/" in registry else spark.read.table(registry)
-    recent, counted = selection.recently_revised(staged, run_date), Observation()
+    recent, known = selection.recently_revised(staged, run_date), Registry(spark, registry)
 
-    def write_new() -> int:
-        matched = counted_keys(selection.known_among(recent, known, counted)).toDF("known_id")
-        new = recent.join(matched, F.col("doc_id").eqNullSafe(F.col("known_id")), "left_anti")
-        return store.write("new", run_date, new)
+    def write_new() -> tuple[int, int]:
+        ids = IdRange.of(recent)
+        return ids.n_rows, store.write("new", run_date, known.unknown(recent, ids))
 
-    with scratch_scope():
-        n_recent, n_new = concurrently(spark, [recent.count, write_new])
+    (n_recent, n_new), (n_known_ids,) = concurrently(spark, [write_new, lambda: known.id_count().first()])
     return FilterReport(
         report_count("Staged notes revised within a week", n_recent),
-        report_count("Distinct known document ids", counted.get["n_known_ids"]),
+        report_count("Distinct known document ids", n_known_ids),
         report_count(f"New notes for {run_date}", n_new),
     )
 
@@ -200,6 +201,8 @@ class DailyRun:
     column_names: Mapping[str, str] | None = None
     attempts: int = 3
     pause: float = 0.0
+    keywords: Keywords | Terminology = EXTRACT_KEYWORDS
+    partitioned_by: Sequence[str] = ()
 
     def run(self, resume: bool = False) -> dict[str, int]:
         """Run the stages in order and return the row count of each that ran.
@@ -210,7 +213,7 @@ class DailyRun:
         cleaner, scorer = self.classifier.cleaner, self.classifier.scorer
         steps = {
             "staged": lambda: extract(
-                store.spark, self.source, self.staging, day, self.column_names
+                store.spark, self.source, self.staging, day, self.column_names, self.keywords, self.partitioned_by
             ),
             "new": lambda: filter_new(self.staging, self.registry, store, day).n_new,
             "processed": lambda: clean_batch(store, store, cleaner, day).n_rows,

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from contextlib import suppress
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from notetriage.errors import EmptyBatchError
 from notetriage.functions import dates
 from notetriage.plans import stages
+from notetriage.plans.maintenance import register_documents
 from notetriage.plans.stages import DailyRun, backfill
 from notetriage.queries.batches import DATED_RECORDS_SQL
 from notetriage.queries.shared_sql import IS_UNKNOWN, KEYWORD_ROWS, cleaned_for_serving, scored
 from notetriage.session import spread
 from notetriage.settings import RUN_DATE
+from notetriage.sources.archive import partition_by_day
 from notetriage.sources.batches import CSV_WRITE_OPTIONS, BatchStore
 from notetriage.sources.deliveries import RecordTable
+from notetriage.sources.registry import Registry
 from notetriage.sources.schemas import BATCH_RECORDS, CLINICAL_NOTES, KNOWN_DOCUMENTS, STAGED_NOTE
 from notetriage.sources.scratch import scratch_folder
 from notetriage.sources.warehouse import Warehouse
@@ -95,6 +98,29 @@ def backfill_daily_runs(spark: SparkSession, data_dir: str, output: str | None =
     return store.read_all("classified").drop("doc_date", "text")
 
 
+def partitioned_extract(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Lay the archive out by the day of creation, then stage yesterday's keyword notes from that day's files."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    folder = scratch_folder(spark, "output")
+    partition_by_day(notes, folder / "archive")
+    stages.extract(spark, folder / "archive", folder / "staging", run_date)
+    return spark.read.schema(STAGED_NOTE).parquet(folder / "staging")
+
+
+def bucketed_registry_runs(
+    spark: SparkSession, data_dir: str, last: date = RUN_DATE, n_days: int = 2, n_buckets: int | None = None
+) -> DataFrame:
+    """Move the registry into buckets, then export and register the new notes of several days in a row."""
+    known = spark.read.schema(KNOWN_DOCUMENTS).parquet(f"{data_dir}/known_documents.parquet")
+    store = BatchStore(spark, scratch_folder(spark, "output").path)
+    registry, staging = Registry.in_buckets(known, store.folder / "registry", n_buckets), store.folder / "staging"
+    for run_date in (last - timedelta(days) for days in reversed(range(n_days))):
+        stages.extract(spark, f"{data_dir}/clinical_notes.parquet", staging, run_date)
+        stages.filter_new(staging, registry.location, store, run_date)
+        register_documents(store.read("new", run_date), registry.location, run_date)
+    return store.read_all("new")
+
+
 def _daily_run(spark: SparkSession, data_dir: str, run_date: date, output: str | None) -> DailyRun:
     output = output or scratch_folder(spark, "output").path
     tables = Warehouse(spark, data_dir)
@@ -148,6 +174,11 @@ NEW_BATCH_SQL = f"""
 SELECT DATE '2024-01-31' AS batch_date, * FROM ({STAGED_NOTES_SQL})
 WHERE revision_date::DATE >= DATE '2024-01-24' AND {IS_UNKNOWN}"""
 
+SUCCESSIVE_BATCHES_SQL = f"""
+SELECT doc_date::DATE + 1 AS batch_date, pt_id, doc_id, doc_date, revision_date, text {KEYWORD_ROWS}
+AND batch_date IN (DATE '2024-01-30', DATE '2024-01-31') AND revision_date::DATE >= batch_date - 7 AND {IS_UNKNOWN}
+QUALIFY doc_id IS NULL OR batch_date = min(batch_date) OVER (PARTITION BY doc_id)"""
+
 CLEANED_NEWEST_BATCH_SQL = f"""
 SELECT {_NOTE}, parsed_text AS text, parsed_text IS NOT NULL AS parse_ok
 FROM ({cleaned_for_serving(_newest("new"))})"""

@@ -26,6 +26,8 @@ STATEMENTS = {
     daily.daily_triage_run: daily.REVIEW_BATCH_SQL,
     daily.daily_run_restart: daily.STAGE_FIGURES_SQL,
     daily.backfill_daily_runs: daily.BACKFILLED_BATCHES_SQL,
+    daily.partitioned_extract: daily.STAGED_NOTES_SQL,
+    daily.bucketed_registry_runs: daily.SUCCESSIVE_BATCHES_SQL,
     batches.read_batch_records: batches.PARSED_RECORDS_SQL,
     batches.validate_batch_files: batches.FILE_SUMMARY_SQL,
     batches.dated_batch_rerun: batches.BATCHES_AFTER_RERUN_SQL,
@@ -38,6 +40,7 @@ STATEMENTS = {
     maintenance.merge_note_revisions: maintenance.CURRENT_NOTES_SQL,
     maintenance.vocabulary_update: maintenance.MERGED_VOCABULARY_SQL,
     selection.keyword_notes: selection.KEYWORD_NOTES_SQL,
+    selection.terminology_search: selection.TERMINOLOGY_HITS_SQL,
     selection.unknown_notes: selection.UNKNOWN_NOTES_SQL,
     selection.stage_counts: selection.STAGE_COUNTS_SQL,
     selection.column_profile: selection.COLUMN_PROFILE_SQL,
@@ -98,6 +101,17 @@ NEED_RECORDS = {
     daily.daily_triage_run: EmptyBatchError,
 }
 
+# One query for each way of storing or streaming. The others meet empty tables in the thorough run.
+ALWAYS_ON_EMPTY_TABLES = (
+    daily.daily_triage_run,
+    daily.partitioned_extract,
+    daily.bucketed_registry_runs,
+    maintenance.merge_note_revisions,
+    selection.terminology_search,
+    features.vocabulary_idf,
+    streams.stream_clean_batches,
+)
+
 every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
@@ -122,8 +136,11 @@ def test_on_the_sample_tables(spark, medium_dir, query):
     assert_same_table(query(spark, medium_dir), run_sql(STATEMENTS[query], medium_dir))
 
 
-@pytest.mark.thorough
-@every_query
+@pytest.mark.parametrize(
+    "query",
+    [pytest.param(query, marks=[pytest.mark.thorough] * (query not in ALWAYS_ON_EMPTY_TABLES)) for query in STATEMENTS],
+    ids=lambda query: query.__name__,
+)
 def test_on_empty_tables(spark, empty_dir, query):
     if query in NEED_RECORDS:
         with pytest.raises(NEED_RECORDS[query]):

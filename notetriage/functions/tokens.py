@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from notetriage.functions.text import WHITE_SPACE
 from notetriage.kernels.ngrams import Occurrences
@@ -59,7 +60,7 @@ def term_counts(cleaned: Column, settings: TextSettings) -> Column:
 
 
 def from_terms(
-    cleaned: Column, settings: TextSettings, summarize: Callable[[Occurrences], pa.Array], result_type: str
+    cleaned: Column, settings: TextSettings, summarize: Callable[[Occurrences], pa.Array], result_type: str | DataType
 ) -> Column:
     """A column computed, for a batch of notes at a time, from the terms of their cleaned text."""
     stop_words, max_tokens = settings.stop_words, settings.max_tokens

@@ -75,6 +75,15 @@ class Occurrences:
         ]
         return pa.StructArray.from_arrays(sums, ["pull", "n_terms", "n_known"])
 
+    def vectors(self, vocabulary: pa.Table, width: int) -> pa.StructArray:
+        """For each note, the vector to whose ``feature`` each known term adds its ``share`` of its weight."""
+        notes, rows, _, weights = self._unit_weights(vocabulary)
+        entries, places = np.unique(notes << 32 | vocabulary["feature"].to_numpy()[rows], return_inverse=True)
+        values = np.bincount(places, weights * vocabulary["share"].to_numpy()[rows])
+        offsets = np.searchsorted(entries >> 32, np.arange(self.n_notes + 1))
+        indices, values = (pa.ListArray.from_arrays(offsets, flat) for flat in (entries & 0xFFFFFFFF, values))
+        return sparse_vectors(indices, values, width)
+
     def _unit_weights(self, model: pa.Table) -> tuple[np.ndarray, ...]:
         # Entries come in the model's order, so a note's sums do not depend on the rest of its batch.
         row_of = pc.index_in(self.terms, model["term"]).fill_null(-1).to_numpy()[self.term_ids]
@@ -88,6 +97,14 @@ class Occurrences:
         return pa.ListArray.from_arrays(np.searchsorted(notes, np.arange(self.n_notes + 1)), entries)
 
 
+def sparse_vectors(indices: pa.ListArray, values: pa.ListArray, width: int) -> pa.StructArray:
+    """Vectors as ``pyspark.ml`` stores them, where type 0 means sparse."""
+    lists = {"indices": pa.list_(pa.int32()), "values": pa.list_(pa.float64())}
+    fields = [pa.field("type", pa.int8(), nullable=False), pa.field("size", pa.int32()), *pa.struct(lists)]
+    columns = np.zeros(len(indices), np.int8), np.full(len(indices), width, np.int32)
+    return pa.StructArray.from_arrays([*columns, *map(pc.cast, (indices, values), lists.values())], fields=fields)
+
+
 def _tally(notes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of note and id in ascending order, and how often each occurs."""
     pairs, counts = np.unique(notes << 32 | ids, return_counts=True)

@@ -7,12 +7,14 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from notetriage.errors import ConfigurationError
 from notetriage.functions.weights import label_above, probability
 from notetriage.learning import regression
+from notetriage.learning.chain import note_pipeline
 from notetriage.learning.optimizer import FULL_GRID, MAX_DENSE_COEFFICIENTS, Setting
 from notetriage.learning.vectors import HASH_BUCKETS, Features, vectorize
 from notetriage.operators import evaluation
@@ -24,6 +26,7 @@ from notetriage.plans.reporting import column_profile, log, report_table
 from notetriage.session import concurrently, spread
 from notetriage.settings import TextSettings
 from notetriage.sources.examples import read_examples
+from notetriage.sources.files import Folder
 from notetriage.sources.models import load_model, save_model
 from notetriage.sources.scratch import ScratchTable, scratch_scope
 
@@ -115,6 +118,23 @@ def train_and_evaluate(
     return TrainingReport(scores, best, predictions, metrics, top_features)
 
 
+def train_chain(
+    examples: DataFrame, cleaner: Cleaner, settings: TextSettings, setting: Setting, model_path: str
+) -> None:
+    """Fit cleaning, TF-IDF and classifier on raw labelled notes, and save them as one new ``PipelineModel``."""
+    if Folder(examples.sparkSession, model_path).exists():
+        raise ConfigurationError(f"{model_path} already exists")
+    with scratch_scope():
+        note_pipeline(cleaner, settings, setting).fit(spread(examples).select("text", "label")).save(model_path)
+
+
+def apply_chain(chain: PipelineModel, notes: DataFrame) -> DataFrame:
+    """Add ``parsed_text``, ``probability`` and ``predicted_label`` to any table of raw notes."""
+    scored = chain.transform(notes.select(F.struct("*").alias("note"), "text"))
+    label = F.col("prediction").cast("int").alias("predicted_label")
+    return scored.select("note.*", "parsed_text", probability(F.col("margin")).alias("probability"), label)
+
+
 def grid_scores(
     examples: DataFrame, settings: TextSettings, grid: Sequence[Setting] = FULL_GRID
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from notetriage.operators.ordering import with_position, with_preceding
 from notetriage.operators.sampling import with_usable_label
 from notetriage.operators.scoring import Classifier, Scorer, score_with_each
 from notetriage.operators.versions import reviewed_documents
+from notetriage.operators.voters import ROUNDS, rate_voters
 from notetriage.queries import shared_sql as sql
 from notetriage.session import concurrently, spread
 from notetriage.sources.schemas import CLINICAL_NOTES, LABELED_NOTES, REVIEW_DECISIONS, SAVED_MODELS
@@ -146,6 +147,22 @@ def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reviewer_error_rates(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """Estimate, without true labels, how accurate each person is, and under a null id the classifier.
+
+    A person's vote on a document is their latest definite decision. The classifier votes on the current
+    version of each document that has one.
+    """
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    decisions = spark.read.schema(REVIEW_DECISIONS).parquet(f"{data_dir}/review_decisions.parquet")
+    signed = with_usable_label(decisions).where(F.col("reviewer_id").isNotNull())
+    latest = F.max(F.struct("reviewed_at", "review_id", "label"))["label"]
+    human = signed.groupBy("doc_id", "reviewer_id").agg(latest)
+    scored = Warehouse(spark, data_dir).classifier().classify(reviewed_documents(notes, signed))
+    votes = human.union(scored.select("doc_id", F.lit(None), "predicted_label")).toDF("item", "voter", "vote")
+    return rate_voters(votes, rounds).withColumnRenamed("voter", "reviewer_id")
+
+
 def peer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often people agree with each other, the yardstick for the model's agreement."""
     decisions = spark.read.schema(REVIEW_DECISIONS).parquet(f"{data_dir}/review_decisions.parquet")
@@ -273,3 +290,11 @@ SELECT own.reviewer_id, count(DISTINCT own.doc_id) AS n_documents, count(other.l
 FROM opinions AS own
 LEFT JOIN opinions AS other ON own.doc_id = other.doc_id AND own.reviewer_id <> other.reviewer_id
 GROUP BY own.reviewer_id"""
+
+_SIGNED_VOTES = """
+SELECT doc_id, reviewer_id, label FROM review_decisions WHERE reviewer_id IS NOT NULL AND label IN (0, 1)
+QUALIFY row_number() OVER (PARTITION BY doc_id, reviewer_id ORDER BY reviewed_at DESC, review_id DESC) = 1"""
+_VOTED_ON = f"FROM ({sql.CURRENT_VERSIONS}) SEMI JOIN ({_SIGNED_VOTES}) USING (doc_id)"
+VOTES_SQL = f"""
+FROM ({_SIGNED_VOTES})
+UNION ALL SELECT doc_id, NULL, predicted_label FROM ({sql.scored(sql.cleaned_for_serving(_VOTED_ON))})"""

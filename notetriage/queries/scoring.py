@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from notetriage.functions.weights import for_ranking
 from notetriage.operators import evaluation, patients
 from notetriage.operators.cleaning import Cleaner
+from notetriage.operators.doses import dose_history
 from notetriage.operators.ordering import with_position
 from notetriage.operators.sampling import with_usable_label
 from notetriage.operators.scoring import Scorer
@@ -65,6 +66,12 @@ def patient_earlier_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.with_earlier_evidence(score_notes(spark, data_dir))
 
 
+def patient_dose_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the radiation doses that each patient's notes report as received, with their source and total."""
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
+    return dose_history(spread(notes), Warehouse(spark, data_dir).classifier())
+
+
 def review_queue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the keyword documents that are neither known nor decided as CSV, likeliest prior treatment first.
 
@@ -148,3 +155,22 @@ REVIEW_QUEUE_SQL = f"""
 SELECT doc_id, pt_id, row_number() OVER (ORDER BY round(margin, 9) DESC, doc_id) AS position,
        margin, predicted_label
 FROM ({sql.scored(sql.cleaned_for_serving(_WAITING))})"""
+
+_DOSED_SENTENCES = f"""
+FROM (SELECT pt_id, doc_id, doc_date, unnest({sql.SENTENCES}) AS text FROM ({sql.CURRENT_VERSIONS}))
+WHERE pt_id IS NOT NULL AND contains(lower(text), 'gy')"""
+DOSE_HISTORY_SQL = rf"""
+WITH around AS (
+    SELECT pt_id, doc_id, doc_date, unnest(parts[:-2]) AS before, unnest(parts[2:]) AS after
+    FROM (SELECT *, string_split(lower(text), 'gy') AS parts
+          FROM ({sql.scored(sql.cleaned_for_serving(_DOSED_SENTENCES))}) WHERE predicted_label = 1)),
+doses AS (
+    SELECT pt_id, doc_id, doc_date, round(100 * try_cast(number AS DOUBLE))::INT AS dose_cgy,
+           coalesce(try_cast(regexp_extract(after, '^ in (\d\d?) fx', 1) AS INT),
+                    try_cast(regexp_extract(after, '^/(\d\d?) fractions', 1) AS INT)) AS fractions
+    FROM (SELECT *, regexp_extract(before, '([0-9.]+) ?$', 1) AS number FROM around)
+    WHERE regexp_full_match(number, '\d\d?\d?(\.\d\d?)?') AND NOT regexp_matches(after, '^\pL'))
+SELECT pt_id, dose_cgy, fractions, count(DISTINCT doc_id) AS n_documents,
+       first(doc_id ORDER BY doc_date NULLS LAST, doc_id) AS first_doc_id,
+       (sum(dose_cgy) OVER (PARTITION BY pt_id))::BIGINT AS total_cgy
+FROM doses GROUP BY pt_id, dose_cgy, fractions"""

@@ -17,17 +17,25 @@ from pyspark.sql import functions as F
 
 from notetriage import queries
 from notetriage.errors import TriageError
+from notetriage.learning.chain import load_pipeline
+from notetriage.learning.optimizer import CLASS_WEIGHTS, Setting
+from notetriage.operators.phrases import PhraseExpander
 from notetriage.operators.sampling import N_FOLDS, TEST_SHARE
 from notetriage.operators.scoring import Classifier, Scorer
 from notetriage.operators.selection import staged_columns
-from notetriage.plans import maintenance, stages, training
+from notetriage.operators.terminology import Terminology
+from notetriage.plans import maintenance, stages, training, untrusted
 from notetriage.plans.reporting import log, report_count
 from notetriage.plans.stages import DailyRun, backfill
 from notetriage.session import SESSION_DEFAULTS, spread
+from notetriage.settings import EXTRACT_KEYWORDS, Keywords
+from notetriage.sources.archive import partition_by_day, partitions_for_runs
 from notetriage.sources.batches import BatchSource, BatchStore
 from notetriage.sources.deliveries import DropFolder
+from notetriage.sources.examples import read_examples
 from notetriage.sources.files import Folder
 from notetriage.sources.models import load_model
+from notetriage.sources.registry import Registry
 from notetriage.sources.scratch import scratch_scope
 from notetriage.sources.warehouse import Warehouse
 from notetriage.streaming import intake
@@ -59,12 +67,15 @@ def daily(tables: Warehouse, args: Arguments) -> None:
         classifier=_classifier(tables, args),
         column_names=dict(args.column),
         pause=args.pause,
+        keywords=_keywords(tables, args),
+        partitioned_by=args.partitioned_by,
     ).run(args.resume)
 
 
 def extract(tables: Warehouse, args: Arguments) -> None:
     """Replace the staging table by yesterday's keyword notes."""
-    stages.extract(tables.spark, _source(tables, args), _staging(args), args.run_date, dict(args.column))
+    options = dict(args.column), _keywords(tables, args), args.partitioned_by
+    stages.extract(tables.spark, _source(tables, args), _staging(args), args.run_date, *options)
 
 
 def filter_new(tables: Warehouse, args: Arguments) -> None:
@@ -93,14 +104,39 @@ def register(tables: Warehouse, args: Arguments) -> None:
 
 def backfill_runs(tables: Warehouse, args: Arguments) -> None:
     """Rebuild the review batches of a range of past run dates."""
-    spark, source, registry = tables.spark, _source(tables, args), _registry(tables, args)
-    live = spark.read.parquet(source) if "/" in source else spark.read.table(source)
-    known = spark.read.parquet(registry) if "/" in registry else spark.read.table(registry)
-    notes = staged_columns(spread(live), dict(args.column))
-    store = BatchStore(spark, args.output)
+    live = partitions_for_runs(_table(tables, _source(tables, args)), args.first, args.last, args.partitioned_by)
+    notes, known = staged_columns(spread(live), dict(args.column)), _table(tables, _registry(tables, args))
+    store = BatchStore(tables.spark, args.output)
     backfill(notes, known, _classifier(tables, args), store, args.first, args.last)
 
 
+def partition(tables: Warehouse, args: Arguments) -> None:
+    """Copy notes into a new folder with a partition per day of creation, of which an extract reads only one."""
+    partition_by_day(_table(tables, args.notes), args.output, dict(args.column).get("doc_date", "doc_date"))
+
+
+def bucket_registry(tables: Warehouse, args: Arguments) -> None:
+    """Copy the registry into a new, bucketed folder, which no later run has to shuffle."""
+    Registry.in_buckets(_table(tables, _registry(tables, args)), args.output, args.buckets)
+
+
+def clean_damaged(tables: Warehouse, args: Arguments) -> None:
+    """Clean staged notes whose text may be any bytes, passing on and listing those that fail."""
+    notes, store = spread(_table(tables, args.notes)), BatchStore(tables.spark, args.output)
+    untrusted.clean_delivery(notes, tables.serving_cleaner(), store, args.run_date)
+
+
+def search(tables: Warehouse, args: Arguments) -> None:
+    """Store the notes that hold any keyword of a table, with their counts and key sentences."""
+    Terminology(_table(tables, args.keywords)).search(spread(_table(tables, args.notes))).write.parquet(args.output)
+
+
+def expand(tables: Warehouse, args: Arguments) -> None:
+    """Store notes with the abbreviations of a dictionary written out, the longest first."""
+    expander = PhraseExpander(_table(tables, args.dictionary))
+    expander.expand(spread(_table(tables, args.notes))).write.parquet(args.output)
+
+
 def train(tables: Warehouse, args: Arguments) -> None:
     """Tune, evaluate and save a classifier."""
     training.train_and_evaluate(
@@ -117,6 +153,19 @@ def train(tables: Warehouse, args: Arguments) -> None:
     )
 
 
+def train_chain(tables: Warehouse, args: Arguments) -> None:
+    """Fit the serving cleaning, TF-IDF and the classifier, and save them as one PipelineModel."""
+    examples = read_examples(tables.spark, args.examples or tables.path("labeled_notes"))
+    setting = Setting(args.c, args.class_weight)
+    training.train_chain(examples, tables.serving_cleaner(), tables.text_settings, setting, args.output)
+
+
+def apply_chain(tables: Warehouse, args: Arguments) -> None:
+    """Score any table of raw notes with a saved PipelineModel."""
+    chain = load_pipeline(args.model_folder)
+    training.apply_chain(chain, spread(_table(tables, args.notes))).write.parquet(args.output)
+
+
 def assess(tables: Warehouse, args: Arguments) -> None:
     """Try a saved model on labelled files, and store its predictions as a new table."""
     predictions, _ = training.assess(tables.spark, args.model_folder, args.files)
@@ -128,6 +177,18 @@ def import_labels(tables: Warehouse, args: Arguments) -> None:
     training.import_examples(tables.spark, args.files, f"{args.output}/usable", f"{args.output}/set_aside")
 
 
+def import_edited(tables: Warehouse, args: Arguments) -> None:
+    """Store hand-edited CSV files as a table for training, setting aside the records that fit no header."""
+    untrusted.import_edited(tables.spark, args.files, f"{args.output}/usable", f"{args.output}/set_aside", args.strict)
+
+
+def profile(tables: Warehouse, args: Arguments) -> None:
+    """Infer the type of every column of any CSV files, and list the records that had to be ignored."""
+    found = untrusted.profile_files(tables.spark, args.files)
+    found.columns.write.parquet(f"{args.output}/columns")
+    found.ignored.write.parquet(f"{args.output}/ignored")
+
+
 def watch(tables: Warehouse, args: Arguments) -> None:
     """Clean every raw CSV file that lands in a folder, once."""
     lines = arriving_lines(tables.spark, args.folder)
@@ -150,6 +211,14 @@ def query(tables: Warehouse, args: Arguments) -> None:
     report_count(f"Rows of {args.name} in {destination}", written.get["n_rows"])
 
 
+def _table(tables: Warehouse, location: str) -> DataFrame:
+    return tables.spark.read.parquet(location) if "/" in location else tables.spark.read.table(location)
+
+
+def _keywords(tables: Warehouse, args: Arguments) -> Keywords | Terminology:
+    return Terminology(_table(tables, args.terminology)) if args.terminology else EXTRACT_KEYWORDS
+
+
 def _source(tables: Warehouse, args: Arguments) -> str:
     return args.source or tables.path("clinical_notes")
 
@@ -196,6 +265,14 @@ def _options() -> dict[str, dict]:
             "metavar": "STAGED=SOURCE",
             "help": "the source's own name for a staged column",
         },
+        "--partitioned-by": {
+            "type": lambda names: names.split(","),
+            "default": (),
+            "metavar": "COLUMNS",
+            "help": "the source's partition columns that spell the day of creation, such as year,month,day",
+        },
+        "--terminology": {"help": "path or catalog name of keywords to extract by, instead of the built-in ones"},
+        "--buckets": {"type": int, "help": "default: one for each shuffle partition"},
         "--registry": {"help": "path or catalog name of the known documents"},
         "--staging": {"help": "path or catalog name of the staging table"},
         "--model": {"help": "folder of a trained model, instead of the tables' current one"},
@@ -211,28 +288,43 @@ def _options() -> dict[str, dict]:
         "--max-tokens": {"type": int, "default": 5, "help": "longest term"},
         "--min-df": {"type": int, "default": 1, "help": "fewest documents that must hold a term"},
         "--max-terms": {"type": int, "help": "largest vocabulary"},
+        "--c": {"type": float, "default": 10.0, "help": "inverse strength of the penalty"},
+        "--class-weight": {"choices": CLASS_WEIGHTS, "default": "none", "help": "weighting of the two labels"},
         "--every": {"help": "keep polling at an interval such as '5 minutes'"},
         "model_folder": {"help": "folder of a trained model"},
-        "files": {"help": "labelled CSV file, folder or pattern"},
+        "files": {"help": "CSV file, folder or pattern"},
+        "notes": {"help": "path or catalog name of a table of notes"},
+        "keywords": {"help": "path or catalog name of a table whose first column holds keywords"},
+        "dictionary": {"help": "path or catalog name of a table with abbreviation and expansion"},
         "folder": {"help": "folder to watch"},
         "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
     }
 
 
+_SOURCE = "--source --column --partitioned-by"
 _COMMANDS = {
-    "daily": (daily, "--data --run-date --source --column --registry --staging --model --resume --pause"),
-    "extract": (extract, "--data --run-date --source --column --staging"),
+    "daily": (daily, f"--data --run-date {_SOURCE} --terminology --registry --staging --model --resume --pause"),
+    "extract": (extract, f"--data --run-date {_SOURCE} --terminology --staging"),
     "filter": (filter_new, "--data --run-date --registry --staging"),
     "clean": (clean, "--data --delivered --strict"),
     "classify": (classify, "--data --delivered --strict --model"),
     "register": (register, "--data --run-date --registry"),
-    "backfill": (backfill_runs, "--data --first --last --source --column --registry --model"),
+    "backfill": (backfill_runs, f"--data --first --last {_SOURCE} --registry --model"),
+    "partition": (partition, "notes --column"),
+    "bucket-registry": (bucket_registry, "--data --registry --buckets"),
+    "clean-damaged": (clean_damaged, "--data notes --run-date"),
+    "search": (search, "notes keywords"),
+    "expand": (expand, "notes dictionary"),
     "train": (
         train,
         "--data --examples --test-share --folds --top-terms --hide-test-text --max-tokens --min-df --max-terms",
     ),
+    "train-chain": (train_chain, "--data --examples --c --class-weight"),
+    "apply-chain": (apply_chain, "model_folder notes"),
     "assess": (assess, "model_folder files"),
     "import": (import_labels, "files"),
+    "import-edited": (import_edited, "files --strict"),
+    "profile": (profile, "files"),
     "watch": (watch, "--data folder --every"),
     "query": (query, "--data name"),
 }

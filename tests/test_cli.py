@@ -92,3 +92,41 @@ def test_a_stream_resumes_in_the_next_command(run, spark, tmp_path):
     first, second = (spark.read.parquet(str(tmp_path / "out/results" / number)).count() for number in "12")
     assert first == second > 0
     assert [path.name for path in (tmp_path / "out/notes").iterdir()] == ["load=0"]
+
+
+@pytest.fixture
+def run_alone(run, tmp_path):
+    """Runs a command that needs no folder of tables."""
+    return lambda *words, to: cli.main([*words, "--output", str(tmp_path / to)])
+
+
+def test_a_day_on_a_partitioned_archive_and_a_bucketed_registry(run, run_alone, spark, small_dir, tmp_path):
+    assert run_alone("partition", f"{small_dir}/clinical_notes.parquet", to="archive") == 0
+    assert [run("bucket-registry", "--buckets", "3", to="registry") for _ in range(2)] == [0, 1]
+    stored = ["--source", str(tmp_path / "archive"), "--registry", str(tmp_path / "registry")]
+    assert run("daily", "--run-date", "2024-01-31", "--pause", "0", *stored) == 0
+    batch = BatchStore(spark, str(tmp_path / "out")).read_all("classified")
+    assert_same_table(batch, run_sql(daily.REVIEW_BATCH_SQL, small_dir))
+
+
+def test_from_an_edited_file_to_a_chain_that_scores_any_table(run, run_alone, spark, labelled_csv, tmp_path):
+    assert run_alone("profile", labelled_csv, to="profile") == run_alone("import-edited", labelled_csv, to="in") == 0
+    types = spark.read.parquet(str(tmp_path / "profile/columns")).select("column_name", "usual_type")
+    assert dict(types.collect()) == {"pt_id": "integer", "text": "string", "label": "double"}
+    assert run("train-chain", "--examples", str(tmp_path / "in/usable"), to="chain") == 0
+    assert run_alone("apply-chain", str(tmp_path / "chain"), str(tmp_path / "in/usable"), to="scores") == 0
+    scores = spark.read.parquet(str(tmp_path / "scores")).where(F.col("pt_id") < 30)
+    assert dict(scores.select("pt_id", "predicted_label").collect()) == {n: n % 2 for n in range(30)}
+
+
+def test_the_commands_that_take_a_dictionary(run, run_alone, spark, frame, small_dir, tmp_path):
+    terms, staged = str(tmp_path / "terms"), str(tmp_path / "out/staging")
+    frame([("Radiation", "rays")], "abbreviation string, expansion string").write.parquet(terms)
+    assert run("extract", "--run-date", "2024-01-31", "--terminology", terms) == 0
+    assert [run_alone(command, staged, terms, to=command) for command in ("search", "expand")] == [0, 0]
+    assert run("clean-damaged", staged, "--run-date", "2024-01-31") == 0
+
+    n_notes = run_sql(f"{daily.STAGED_NOTES_SQL} AND text ILIKE '%radiation%'", small_dir).num_rows
+    assert spark.read.parquet(str(tmp_path / "search")).count() == n_notes > 0
+    assert spark.read.parquet(str(tmp_path / "expand")).where(F.col("text").contains("rays")).count() > 0
+    assert BatchStore(spark, str(tmp_path / "out")).read_all("processed").count() == n_notes

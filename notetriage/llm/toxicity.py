@@ -18,89 +18,28 @@ one. A score depends on the text alone.
 from __future__ import annotations
 
 import argparse
-import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from notetriage.errors import ConfigurationError
-from notetriage.llm import ragged
-from notetriage.llm.corpus import SPACED_WORD, document_key, over_all_cores, shingles, whole_text
+from notetriage.llm.bag_classifier import BagClassifier
+from notetriage.llm.corpus import document_key, over_all_cores, whole_text
+from notetriage.llm.cues import ALL_LEXICONS, LEXICONS, PATTERNS, STOCK_LEXICONS, Lexicons
+from notetriage.operators.dictionaries import counted_keys
 from notetriage.session import SESSION_DEFAULTS
 from notetriage.sources.scratch import ScratchTable
 
 THRESHOLD = 0.5
 
-_FEATURES = 1 << 14
+# The classifier has a feature for each kind of mark, and the cue words are hashed to the others.
+_FEATURES = 1 << 10
 _PENALTY = 0.01
-_MAX_ITERATIONS = 40
 _WORDS_PER_LENGTH_MARK = 50
 _CONSTANT_MARKS = 4
-_BAGS_PER_TASK = 100_000
-
-# Everyday abuse in English, German, French and Spanish. A closing star stands for any ending.
-STOCK_LEXICONS = {
-    "insults": """
-        asshole bastard bitch clown coward cretin creep dimwit dumb dumbass fool freak halfwit idiot*
-        imbecile jerk liar loser losers lunatic moron* nitwit pathetic psycho stupid twit
-        arschloch depp dummkopf trottel versager vollidiot
-        abruti connard connasse crétin imbécile salaud
-        cabrón estúpido gilipollas imbécil pendejo
-    """.split(),
-    "contempt": """
-        degenerate despicable disgusting filth filthy garbage parasite parasites repulsive scum scumbag
-        subhuman trash vermin vile worthless
-        abschaum gesindel ungeziefer widerlich
-        ordure pourriture racaille vermine
-        asqueroso escoria
-    """.split(),
-    "profanity": """
-        bullshit crap cunt damn dickhead fuck* goddamn motherfucker piss shit shitty wanker
-        scheiße verdammt wichser
-        merde putain
-        joder mierda
-    """.split(),
-}
-
-# Forms of abuse that no single word gives away, in RE2 syntax.
-PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are)?(?: such| so| an?| absolute| complete)* (?:idiot|moron|loser|stupid|fool)",
-    "threat": r"(?i)\b(?:i|we)(?:'ll| will|(?:'m| am|'re| are) going to) (?:kill|hurt|beat|destroy|shoot) you",
-    "dismissal": r"(?i)\b(?:kill yourself|go to hell|drop dead|shut (?:the \w+ )?up|nobody (?:likes|wants) you)\b",
-    "masked_word": r"(?i)\b(?:f[*#@$%]{1,3}(?:c?k|ing)|sh[*#@$%!1]t|b[*#@$%!1]tch|a[*#@$%]{2}hole)",
-    "shouting": r"(?:\b[A-Z]{2,} ){3}[A-Z]{2,}!|[a-zA-Z]!{3}",
-}
-
-ALL_LEXICONS = "all_lexicons"
-
-_SKETCH_SIZE = 4
-_SKETCH_WORDS = 4
-# The standard deviations by which a cue's toxic share is discounted.
-_CAUTION = 2.0
-# How far from the usual toxic share towards 1 that discounted share must be, to be listed at all and
-# to be listed as sure.
-_LIKELY, _SURE = 0.25, 0.5
-
-# A stem is written with this mark after it, and stands for every word that begins with it.
-STEM_MARK = "*"
-STEM_LENGTHS = (3, 4, 5, 6, 7)
-
-# Abuse is repeated where a quotation is not, but one text that repeats a line must not make a cue.
-_MOST_USES_PER_EXAMPLE = 4
-_ASCII_SEPARATORS_AS_SPACES = np.array(
-    [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
-)
-_TYPOGRAPHIC_PUNCTUATION = "¡¿«»‘’‚“”„–—…"
 
 MAX_VOTERS = 18
 
@@ -131,56 +70,51 @@ def is_held_out() -> Column:
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    lexicons: dict[str, list[str]]
+    lexicons: Lexicons
     label_model: LabelModel
     # None if the corpus was empty; the label model then scores on its own.
-    classifier: LogisticRegressionModel | None
+    classifier: BagClassifier | None
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``(doc_id, score, key)`` for each row of any table of documents, without a shuffle."""
-        return self.score_evidence(_evidence(docs, self.lexicons))
+        """``(doc_id, score, key)`` for each row of any table of documents."""
+        return self.score_evidence(self.lexicons.evidence(_texts(docs)))
 
     def score_evidence(self, evidence: DataFrame) -> DataFrame:
-        if self.classifier is None:
-            return evidence.select("key.doc_id", self.label_model.posterior().alias("score"), "key")
-        scored = self.classifier.transform(_with_features(evidence.select("key", _bag(evidence))))
-        return scored.select("key.doc_id", vector_to_array(F.col("probability"))[1].alias("score"), "key")
+        score = self.classifier.probability(_bag()) if self.classifier else self.label_model.posterior()
+        return evidence.select("key.doc_id", score.alias("score"), "key")
 
 
-def fit_and_score(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_cues: int = 10_000
-) -> tuple[ToxicityModel, DataFrame]:
+def fit_and_score(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> tuple[ToxicityModel, DataFrame]:
     """Train on ``docs`` and ``labels (doc_id, toxic)``; give the model and its scores of those documents.
 
-    Lexicons of up to ``max_cues`` entries are learned from a fixed sample of at most
-    ``max_examples`` labelled documents. The label model and the classifier see all documents.
+    The lexicons are learned from a fixed sample of at most ``max_examples`` labelled documents. The
+    label model and the classifier see all documents.
 
-    Every row gets a score from 0 to 1, and equal texts get equal scores. A null text is empty.
-    Labels other than 0 and 1, without an id, or contradicted by another label are ignored; with
-    none left, the stock lexicons and patterns decide. Other columns are ignored, and an empty table
-    gives no scores.
+    Every row gets a score from 0 to 1, and equal texts get equal scores. A null text is empty, and a
+    text of any length is read whole. Labels other than 0 and 1, without an id, or contradicted by
+    another label are ignored; with none left, the stock lexicons and patterns decide. Other columns
+    are ignored, and an empty table gives no scores.
     """
-    known = ScratchTable(_usable_labels(labels, docs)).rows
+    known = counted_keys(_usable_labels(labels, docs))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = _texts(docs)
     labelled = texts.join(F.broadcast(sample), texts["key.doc_id"] == sample["doc_id"])
     examples = ScratchTable(labelled.select("key", "text", "toxic").distinct())
-    lexicons = learn_lexicons(examples.rows, max_cues)
+    lexicons = Lexicons(examples.rows)
     examples.drop()
 
-    evidence = ScratchTable(_evidence(docs, lexicons)).rows
-    judged = ScratchTable(evidence.withColumn("doc_id", F.col("key.doc_id")).join(known, "doc_id", "left"))
-    label_model = fit_label_model(judged.rows, voters(), F.col("toxic"))
-    classifier = _fit_classifier(judged.rows, F.coalesce("toxic", label_model.posterior()))
-    judged.drop()
-    model = ToxicityModel(lexicons, label_model, classifier)
+    found = lexicons.evidence(texts).withColumn("doc_id", F.col("key.doc_id"))
+    evidence = ScratchTable(found.join(known, "doc_id", "left").drop("doc_id")).rows
+    label_model = fit_label_model(evidence, voters(), F.col("toxic"))
+    bags = evidence.select(_bag(), F.coalesce("toxic", label_model.posterior())).toDF("bag", "probability")
+    model = ToxicityModel(lexicons, label_model, BagClassifier.fit(bags, _FEATURES, _PENALTY))
     return model, model.score_evidence(evidence)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, that ``fit_and_score`` scores below ``threshold``."""
     _, scores = fit_and_score(docs, labels)
-    rejected = scores.where(F.col("score") >= threshold).select("key")
+    rejected = counted_keys(scores.where(F.col("score") >= threshold).select("key").distinct())
     rows = docs.select(document_key(), F.struct("*").alias("row"))
     return rows.join(rejected, "key", "left_anti").select("row.*")
 
@@ -196,52 +130,13 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.make_valid_utf8(whole_text()).alias("text"))
 
 
-def _evidence(docs: DataFrame, lexicons: dict[str, list[str]]) -> DataFrame:
-    texts = _texts(docs)
-    hits = StructType([StructField(name, LongType()) for name in (*lexicons, *PATTERNS)])
-    schema = texts.select("key").schema.add("n_words", LongType()).add("cues", ArrayType(StringType()))
-    return texts.mapInArrow(partial(find_evidence, lexicons=lexicons, patterns=PATTERNS), schema.add("hits", hits))
-
-
-def _bag(evidence: DataFrame) -> Column:
-    """A text as the classifier sees it: its cues, a mark for each hit, and marks for its length."""
-    counts = {name: F.col("hits")[name] for name in evidence.schema["hits"].dataType.names}
-    counts |= {"length": F.col("n_words") / _WORDS_PER_LENGTH_MARK, "constant": F.lit(_CONSTANT_MARKS)}
-    marks = (F.array_repeat(F.lit(f"<{name}>"), count.cast("int")) for name, count in counts.items())
-    return F.concat(F.sort_array("cues"), *marks).alias("bag")
-
-
-def _with_features(bags: DataFrame) -> DataFrame:
-    counts = HashingTF(inputCol="bag", outputCol="counts", numFeatures=_FEATURES).transform(bags)
-    return Normalizer(inputCol="counts", outputCol="features").transform(counts)
-
-
-def _fit_classifier(evidence: DataFrame, posterior: Column) -> LogisticRegressionModel | None:
-    """Each distinct bag is an example of both classes, weighted by its expected number of documents."""
-    # Rounded sums and a fixed order of rows give the same model in every run.
-    weights = F.array(*(F.round(F.sum(share), 6) for share in (1 - F.col("posterior"), F.col("posterior"))))
-    distinct = evidence.select(_bag(evidence), posterior.alias("posterior")).groupBy("bag")
-    bags = ScratchTable(
-        distinct.agg(weights.alias("weights"), F.count("*").alias("documents")),
-        count=F.count("*"),
-        documents=F.sum("documents"),
-    )
-    classifier = None
-    if bags.totals["count"]:
-        dealt = bags.rows.repartition(math.ceil(bags.totals["count"] / _BAGS_PER_TASK))
-        vectors = _with_features(dealt.sortWithinPartitions("bag"))
-        examples = vectors.select("features", F.posexplode("weights").alias("label", "weight"))
-        fitted = LogisticRegression(
-            weightCol="weight",
-            regParam=_PENALTY / bags.totals["documents"],
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-        ).fit(examples)
-        # A fresh model holds its training summary and thus the session, which tasks cannot be sent.
-        fitted.save(bags.folder / "_model")
-        classifier = LogisticRegressionModel.load(bags.folder / "_model")
-    bags.drop()
-    return classifier
+def _bag() -> Column:
+    """A text as the classifier sees it: a mark for each hit, marks for its length, and its cues."""
+    hits = (F.col("hits")[name] for name in (*LEXICONS, *PATTERNS))
+    counts = [*hits, F.col("n_words") / _WORDS_PER_LENGTH_MARK, F.lit(_CONSTANT_MARKS)]
+    marks = (F.array_repeat(F.lit(feature), count.cast("int")) for feature, count in enumerate(counts))
+    cues = F.transform("cues", lambda cue: (len(counts) + F.pmod(F.xxhash64(cue), _FEATURES - len(counts))).cast("int"))
+    return F.concat(*marks, F.sort_array(cues))
 
 
 def voters() -> list[Voter]:
@@ -267,115 +162,6 @@ def voters() -> list[Voter]:
     ]
 
 
-def learn_lexicons(examples: DataFrame, max_cues: int) -> dict[str, list[str]]:
-    """The stock lexicons, and the words and stems that mark the toxic ones of ``(key, text, toxic)``.
-
-    A cue is judged by the share of its uses that are in toxic examples: by the lower Wilson bound of
-    that share, for the number of examples that hold it.
-    """
-    per_batch = _one_per_family(examples).mapInArrow(
-        count_cues, "cue string, examples long, uses long, toxic_uses long"
-    )
-    counts = ScratchTable(
-        per_batch.groupBy("cue").agg(*(F.sum(name).alias(name) for name in per_batch.columns[1:])),
-        usual_share=F.try_divide(F.sum("toxic_uses"), F.sum("uses")),
-    )
-    share, n, z = F.col("toxic_uses") / F.col("uses"), F.col("examples"), _CAUTION
-    bound = (share * n + z * z / 2 - z * F.sqrt(share * (1 - share) * n + z * z / 4)) / (n + z * z)
-    usual = counts.totals["usual_share"] or 0.0
-    ranked = counts.rows.select("cue", F.try_divide(bound - usual, F.lit(1 - usual)).alias("strength"))
-    cues = ranked.where(F.col("strength") >= _LIKELY).orderBy(F.desc("strength"), "cue").limit(max_cues).collect()
-    counts.drop()
-
-    lexicons = {**STOCK_LEXICONS, "sure_words": [], "likely_words": [], "stems": []}
-    for cue, strength in cues:
-        kind = "stems" if cue.endswith(STEM_MARK) else "sure_words" if strength >= _SURE else "likely_words"
-        lexicons[kind].append(cue)
-    return {**lexicons, ALL_LEXICONS: sorted({cue for lexicon in lexicons.values() for cue in lexicon})}
-
-
-def _one_per_family(examples: DataFrame) -> DataFrame:
-    """``(text, toxic)`` without near copies, which would make every word of a much-copied text a cue.
-
-    An example stays if it is the first to have each of its few least shingle hashes.
-    """
-    words = examples.select("key", F.regexp_extract_all("text", F.lit(SPACED_WORD), 0).alias("words"))
-    hashes = F.transform(shingles(F.col("words"), _SKETCH_WORDS), lambda shingle: F.xxhash64(shingle))
-    sketches = words.select("key", F.explode(F.slice(F.sort_array(hashes), 1, _SKETCH_SIZE)).alias("hash"))
-    placed = sketches.withColumn("first", F.min("key").over(Window.partitionBy("hash")))
-    later = placed.where(F.col("key") != F.col("first"))
-    return examples.join(later, "key", "left_anti").select("text", "toxic")
-
-
-def count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From ``(text, toxic)``, partial counts for each word and stem: ``cue, examples, uses, toxic_uses``."""
-    for batch in ragged.in_portions(batches):
-        owners, word_of, words = _split(batch["text"])
-        toxic = batch["toxic"].to_numpy()
-        for form in (words, *_stems(words)):
-            cues = form.dictionary_encode(null_encoding="encode")
-            cue_of = cues.indices.to_numpy().astype(np.int64)[word_of]
-            pairs, uses = np.unique(cue_of << 32 | owners, return_counts=True)
-            uses = np.minimum(uses, _MOST_USES_PER_EXAMPLE)
-            weights = {"examples": None, "uses": uses, "toxic_uses": uses * toxic[pairs & 0xFFFFFFFF]}
-            counts = {
-                name: np.bincount(pairs >> 32, weight, len(cues.dictionary)).astype(np.int64)
-                for name, weight in weights.items()
-            }
-            yield pa.record_batch({"cue": cues.dictionary, **counts}).filter(counts["uses"] > 0).drop_null()
-
-
-def find_evidence(
-    batches: Iterable[pa.RecordBatch], lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str]
-) -> Iterator[pa.RecordBatch]:
-    """Replace ``text`` by ``n_words``, ``cues`` and ``hits``, the matches of each lexicon and pattern.
-
-    ``cues`` are the words that any lexicon matched, with repeats.
-    """
-    entries = {name: pa.array(lexicon, pa.string()) for name, lexicon in lexicons.items()}
-    has_stems = {name: any(entry.endswith(STEM_MARK) for entry in lexicon) for name, lexicon in lexicons.items()}
-    for batch in ragged.in_portions(batches):
-        owners, word_of, words = _split(batch["text"])
-        stems = _stems(words)
-        matched = {
-            name: np.any([pc.is_in(form, listed) for form in ([words, *stems] if has_stems[name] else [words])], 0)
-            for name, listed in entries.items()
-        }
-        cues = np.flatnonzero(np.any(list(matched.values()), axis=0)[word_of])
-        hits = {
-            name: np.bincount(owners[cues[found[word_of[cues]]]], minlength=batch.num_rows)
-            for name, found in matched.items()
-        }
-        for name, pattern in patterns.items():
-            hits[name] = pc.count_substring_regex(batch["text"], pattern).cast(pa.int64())
-        rows = np.searchsorted(owners[cues], np.arange(batch.num_rows + 1))
-        yield (
-            batch.drop_columns("text")
-            .append_column("n_words", pa.array(np.bincount(owners, minlength=batch.num_rows)))
-            .append_column("cues", ragged.list_column(words.take(word_of[cues]), rows))
-            .append_column("hits", pa.StructArray.from_arrays(list(hits.values()), list(hits)))
-        )
-
-
-def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """For each word of the texts, its row and its index in the list of lower-case words; and that list."""
-    data, offsets = ragged.flat_bytes(pc.utf8_lower(texts))
-    spaced = ragged.binary_column(_ASCII_SEPARATORS_AS_SPACES[data], offsets).view(pa.string())
-    lists = pc.utf8_split_whitespace(spaced)
-    encoded = lists.flatten().dictionary_encode()
-    words = pc.utf8_trim(encoded.dictionary, _TYPOGRAPHIC_PUNCTUATION)
-    word_of = encoded.indices.to_numpy()
-    real = (pc.binary_length(words).to_numpy() > 0)[word_of]
-    return pc.list_parent_indices(lists).to_numpy()[real], word_of[real], words
-
-
-def _stems(words: pa.Array) -> list[pa.Array]:
-    """The words' stems of each length; null for a word that is too short."""
-    lengths = pc.utf8_length(words)
-    marked = (pc.utf8_replace_slice(words, length, 1 << 30, STEM_MARK) for length in STEM_LENGTHS)
-    return [pc.if_else(pc.greater_equal(lengths, length), stem, None) for length, stem in zip(STEM_LENGTHS, marked)]
-
-
 @dataclass(frozen=True, eq=False)
 class Voter:
     """Votes for ``label`` where ``fires`` holds, and abstains elsewhere."""

@@ -1,15 +1,23 @@
 """The label model on simulated votes, and the classifier on held-out texts that are made up for the tests."""
 
+import math
 import random
+import re
+import zlib
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from notetriage.llm.toxicity import Voter, drop_toxic, fit_and_score, fit_label_model
-from tests.llm import made_up
+from notetriage.llm.corpus import document_key, whole_text
+from notetriage.llm.cues import Lexicons, with_copy_weights
+from notetriage.llm.toxicity import Voter, drop_toxic, fit_and_score, fit_label_model, toxicity_scores
+from tests.llm import brute_force, made_up
 from tests.llm.brute_force import bag
 
 LABEL = "doc_id long, toxic int"
@@ -67,7 +75,7 @@ def test_held_out_documents(fitted, corpus):
 
 
 def test_slurs_are_learned_but_not_the_other_words_of_a_copied_text(fitted):
-    learned = set(fitted[0].lexicons["all_lexicons"])
+    learned = {row.cue for row in fitted[0].lexicons.learned.collect()}
     assert {"grawl*", "zib", "quorp"} <= learned
     assert not {"harmless", "bystander"} & learned
 
@@ -92,3 +100,101 @@ def test_without_labels_the_stock_voters_decide(docs, rows, frame):
 def test_an_empty_table(no_docs, frame):
     kept = drop_toxic(no_docs, frame([(1, 1)], LABEL))
     assert (kept.columns, kept.collect()) == (no_docs.columns, [])
+
+
+def words_of(text):
+    return re.findall(r"\w+", text.lower())
+
+
+def copy_weights(corpus):
+    """One over the size of each text's group, from the similarities of all pairs."""
+    words = {n: words_of(text) for n, text, _ in corpus}
+    sets = {n: {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))} for n, own in words.items()}
+    shared = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
+    groups = brute_force.components((a, b) for a, b, n in shared if n / (len(sets[a]) + len(sets[b]) - n) >= 0.8)
+    return {n: 1 / len(groups.get(n, [n])) for n in sets}
+
+
+def as_examples(frame, corpus):
+    return frame(corpus, "doc_id long, text string, toxic int").select(document_key(), "text", "toxic")
+
+
+def test_near_copies_share_a_weight_and_a_common_footer_makes_no_copies(frame, corpus):
+    footer = "This site uses cookies, and by reading on you agree to that."
+    signed = [(n, f"{text} {footer}", toxic) for n, text, toxic in corpus[60:200]]
+    weights = dict(with_copy_weights(as_examples(frame, signed)).select("key.doc_id", "weight").collect())
+    assert weights == copy_weights(signed)
+    assert Counter(weights.values()) == {1: 100, 1 / 40: 40}
+
+
+def test_every_qualifying_cue_is_learned(frame, corpus):
+    weights, totals = copy_weights(corpus), {}
+    for n, text, toxic in corpus:
+        words = words_of(text)
+        stems = [f"{word[:length]}*" for word in words for length in range(3, 8) if len(word) >= length]
+        for cue, repeats in Counter(words + stems).items():
+            uses = 1 + math.log2(repeats)
+            totals[cue] = totals.get(cue, 0) + weights[n] * np.array([1, uses, uses * toxic])
+    examples, uses, toxic_uses = np.array(list(totals.values())).T
+    share, usual = toxic_uses / uses, toxic_uses.sum() / uses.sum()
+    bounds = (share + 2 / examples - 2 * np.sqrt(share * (1 - share) / examples + 1 / examples**2)) / (1 + 4 / examples)
+    expected = [cue for cue, bound in zip(totals, bounds) if bound >= usual + (1 - usual) / 4]
+    assert sorted(row.cue for row in Lexicons(as_examples(frame, corpus)).learned.collect()) == sorted(expected)
+
+
+def test_lexicons_too_large_to_broadcast_find_the_same_evidence(fitted, frame, corpus, docs):
+    texts = docs.select(document_key(), whole_text().alias("text")).union(as_examples(frame, corpus[:90]).drop("toxic"))
+    broadcast, joined = (
+        fitted[0].lexicons.evidence(texts, limit).withColumn("cues", F.sort_array("cues")) for limit in (1 << 20, 0)
+    )
+    assert broadcast.dtypes == joined.dtypes
+    assert bag(joined) == bag(broadcast)
+
+
+def test_the_label_model_of_independent_voters_is_plain_expectation_maximisation(spark, tmp_path):
+    dice = np.random.default_rng(2)
+    truth = dice.random((5_000, 1)) < 0.25
+    votes = dice.random((len(truth), 4)) < np.where(truth, [0.8, 0.6, 0.7, 0.5], [0.05, 0.1, 0.2, 0.02])
+    belief = votes.mean(axis=1)
+    for _ in range(500):
+        classes = np.stack([1 - belief, belief])
+        rates = classes @ votes / classes.sum(axis=1, keepdims=True)
+        joint = classes.mean(axis=1) * np.where(votes[:, None], rates, 1 - rates).prod(axis=2)
+        belief = joint[:, 1] / joint.sum(axis=1)
+    pq.write_table(pa.table(list(votes.T), list("abcd")), tmp_path / "votes.parquet")
+    rows = spark.read.parquet(str(tmp_path))
+    model = fit_label_model(rows, [Voter(name, 1, F.col(name)) for name in "abcd"], F.lit(None).cast("int"))
+    assert [row[0] for row in rows.select(model.posterior()).collect()] == pytest.approx(belief, abs=0.005)
+
+
+def test_the_classifier_is_the_optimum_for_the_posterior_labels(frame, corpus):
+    examples, known = as_examples(frame, corpus), {n: toxic for n, _, toxic in corpus[::2]}
+    model, scores = fit_and_score(examples.select("key.doc_id", "text"), frame(list(known.items()), LABEL))
+    evidence = model.lexicons.evidence(examples.drop("toxic")).withColumn("posterior", model.label_model.posterior())
+    found = sorted(evidence.collect())
+    marks = np.array([[*row.hits, row.n_words // 50, 4] for row in found])
+    slots = len(model.classifier.weights) - 1 - marks.shape[1]
+    hashes = (np.array([xxhash.xxh64_intdigest(cue.encode(), 42) for cue in row.cues], np.uint64) for row in found)
+    counts = np.hstack([marks, [np.bincount(own.view(np.int64) % slots, minlength=slots) for own in hashes]])
+    counts = counts[:, counts.any(axis=0)]
+    x = np.column_stack([counts / np.linalg.norm(counts, axis=1, keepdims=True), np.ones(len(counts))])
+    y = np.array([known.get(row.key.doc_id, row.posterior) for row in found])
+    weights, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], 0.01)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ weights))
+        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + np.diag(penalty), x.T @ (p - y) + penalty * weights)
+    assert [row.score for row in sorted(scores.collect())] == pytest.approx(p, abs=0.001)
+    assert model.classifier.passes < 20
+
+
+def test_the_report_learns_nothing_from_held_out_labels(spark, corpus_dir, corpus):
+    ids, texts, toxic = zip(*corpus)
+    held_out = [zlib.crc32(str(n).encode()) % 5 == 0 for n in ids]
+    report, after_flipping = (
+        sorted(toxicity_scores(spark, corpus_dir(documents={"doc_id": ids, "text": texts}, labels=labels)).collect())
+        for labels in ({"doc_id": ids, "toxic": toxic}, {"doc_id": ids, "toxic": np.bitwise_xor(toxic, held_out)})
+    )
+    assert report == after_flipping
+    assert [(row.doc_id, row.held_out) for row in report] == list(zip(ids, held_out))
+    assert all(row.predicted == (row.score >= 0.5) for row in report)
+    assert np.mean([row.predicted == toxic[row.doc_id] for row in report if row.held_out]) > 0.97

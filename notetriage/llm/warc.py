@@ -59,6 +59,8 @@ _LONGEST_STORED_RUN = 1 << 16
 _READ_BYTES = 1 << 20
 _INFLATE_BYTES = 1 << 13
 _BATCH_BYTES = 4 << 20
+# What a record takes in memory besides its payload.
+_RECORD_BYTES = 1000
 
 # ``archived_pages`` in DuckDB's SQL, which the tests compare it with.
 ARCHIVED_PAGES_SQL = """
@@ -99,6 +101,7 @@ def write_archives(
     target = Folder(pages.sparkSession, folder)
     if target.names():
         raise ConfigurationError(f"{folder} is not empty")
+    _require_reachable(target.uri())
     target.create()
     payload = whole_text("html").cast("binary")
     page = F.struct(F.col("page_id").cast("long").alias("id"), F.make_valid_utf8(whole_text("url")).alias("url"))
@@ -136,14 +139,17 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 16 << 20) -
 
     Files are cut into ranges. A task scans its range for the gzip magic, validates each candidate
     by inflating it and decoding the record's header, and owns the records that start in the range.
-    The result is the same for any ``range_bytes``.
+    The result is the same for any ``range_bytes``. A file compressed as a single member cannot be
+    split, but its task still holds only a few records at a time.
 
     Returns ``path, offset, record_type, record_id, refers_to, url, page_id, headers, payload``. A
     payload lacks the HTTP headers and is otherwise as it was sent. Each stretch of bytes that is no
     valid record gives one row of type ``damaged``. A folder without archives gives no rows.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    files = ScratchTable(listing.load(path).select("path", "length"), size=F.sum("length"))
+    files = ScratchTable(listing.load(path).select("path", "length"), size=F.sum("length"), first=F.min("path"))
+    if files.totals["first"]:
+        _require_reachable(files.totals["first"])
     start = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))).alias("start")
     starts = files.rows.where(F.col("length") > 0).select("path", start)
     tasks = math.ceil((files.totals["size"] or 0) / max(range_bytes, _LEAST_BYTES_PER_TASK))
@@ -225,7 +231,7 @@ def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with store.open_input_file(path) as file:
             for offset, headers, payload in Archive(file).records(split["start"], split["end"]):
                 rows.append({"path": split["path"], "offset": offset, "headers": headers, "payload": payload})
-                held += len(payload or b"") + 1000
+                held += len(payload or b"") + _RECORD_BYTES
                 if held >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, RECORDS)
                     rows, held = [], 0
@@ -236,7 +242,11 @@ def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Member(NamedTuple):
     start: int
     end: int
-    records: list[tuple[dict[str, str], bytes]]
+    records: Iterable[tuple[dict[str, str], bytes]]
+
+
+class _UnsoundMember(Exception):
+    """The bytes at a candidate are no gzip member that holds whole records."""
 
 
 class Archive:
@@ -296,19 +306,34 @@ class Archive:
         return None
 
     def _member_at(self, start: int) -> _Member | None:
-        """The member at ``start``, if it inflates, passes its checksum and holds whole records."""
+        """The member at ``start``, if it inflates, passes its checksum and holds whole records.
+
+        A large member of many records is not kept. It is inflated again when its records are wanted.
+        """
+        records, n_records, held = [], 0, 0
+        try:
+            for end, finished in self._inflate(start):
+                n_records += len(finished)
+                if held < _BATCH_BYTES:
+                    records += finished
+                    held += sum(len(payload) + _RECORD_BYTES for _, payload in finished)
+        except (zlib.error, _UnsoundMember):
+            return None
+        if len(records) < n_records:
+            return _Member(start, end, (record for _, finished in self._inflate(start) for record in finished))
+        return _Member(start, end, records) if records else None
+
+    def _inflate(self, start: int) -> Iterator[tuple[int, list[tuple[dict[str, str], bytes]]]]:
+        """Step through a member: how far it has been read, and the records that this step finished."""
         inflater, content, position = zlib.decompressobj(wbits=31), bytearray(), start
         while not inflater.eof:
             data = self._read(position, _INFLATE_BYTES)
             position += len(data)
-            try:
-                content += inflater.decompress(data)
-            except zlib.error:
-                return None
-            if not data or not _VERSION_PREFIX.startswith(content[: len(_VERSION_PREFIX)]):
-                return None
-        records = _decode(bytes(content))
-        return _Member(start, position - len(inflater.unused_data), records) if records else None
+            content += inflater.decompress(data)
+            finished = list(iter(partial(_take_record, content), None))
+            if not data or inflater.eof and content:
+                raise _UnsoundMember
+            yield position - len(inflater.unused_data), finished
 
     def _read(self, start: int, length: int) -> bytes:
         end = min(start + length, self._size)
@@ -317,26 +342,26 @@ class Archive:
         return self._buffer[start - self._buffer_start : end - self._buffer_start]
 
 
-def _decode(content: bytes) -> list[tuple[dict[str, str], bytes]]:
-    """A member's records, with lower-case field names and without HTTP headers; none if one is unsound."""
-    records, position = [], 0
-    while position < len(content):
-        head_end = content.find(_BLANK_LINE, position)
-        if head_end < 0 or not content.startswith(_VERSION_PREFIX, position):
-            return []
-        lines = re.sub(r"\r\n[ \t]+", " ", content[position:head_end].decode(errors="replace")).split("\r\n")
-        headers = {name.lower(): value.strip(" \t") for name, _, value in (x.partition(":") for x in lines[1:])}
-        if "warc-type" not in headers or not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
-            return []
-        block_start = head_end + len(_BLANK_LINE)
-        block_end = block_start + int(headers["content-length"])
-        if not content.startswith(_BLANK_LINE, block_end):
-            return []
-        block = content[block_start:block_end]
-        is_http = headers.get("content-type", "").startswith("application/http")
-        records.append((headers, block.partition(_BLANK_LINE)[2] if is_http else block))
-        position = block_end + len(_BLANK_LINE)
-    return records
+def _take_record(content: bytearray) -> tuple[dict[str, str], bytes] | None:
+    """Take the first record off ``content`` if it is whole, with lower-case field names and without HTTP headers."""
+    if not _VERSION_PREFIX.startswith(content[: len(_VERSION_PREFIX)]):
+        raise _UnsoundMember
+    if (head_end := content.find(_BLANK_LINE)) < 0:
+        return None
+    lines = re.sub(r"\r\n[ \t]+", " ", content[:head_end].decode(errors="replace")).split("\r\n")
+    headers = {name.lower(): value.strip(" \t") for name, _, value in (x.partition(":") for x in lines[1:])}
+    if "warc-type" not in headers or not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
+        raise _UnsoundMember
+    block_start = head_end + len(_BLANK_LINE)
+    block_end = block_start + int(headers["content-length"])
+    if len(content) < block_end + len(_BLANK_LINE):
+        return None
+    if not content.startswith(_BLANK_LINE, block_end):
+        raise _UnsoundMember
+    block = bytes(content[block_start:block_end])
+    del content[: block_end + len(_BLANK_LINE)]
+    is_http = headers.get("content-type", "").startswith("application/http")
+    return headers, block.partition(_BLANK_LINE)[2] if is_http else block
 
 
 def _encode(page: dict, date: str) -> bytes:
@@ -372,6 +397,15 @@ def _locate(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{quote(rest, safe='/:@')}")
 
 
+def _require_reachable(location: str) -> None:
+    """Fail before any task starts if only Spark's own file systems or credentials open a location."""
+    try:
+        store, path = _locate(location)
+        store.get_file_info(path)
+    except (OSError, pa.ArrowException) as error:
+        raise ConfigurationError(f"Archives are opened through PyArrow, which cannot reach {location}") from error
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Write pages as WARC archives, or read archives into a table.")
     parser.add_argument("action", choices=["write", "read"])

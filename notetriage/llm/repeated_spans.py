@@ -119,9 +119,9 @@ def remove_repeated_spans(
         raise ConfigurationError("A repeated span must be at least 8 bytes long")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     loads = texts.groupBy(F.xxhash64("doc_id", "text")).agg(
-        F.count("*").alias("copies"), F.max(F.length("text")).cast("long").alias("bytes")
+        F.count("*").alias("copies"), (F.max(F.length("text")).cast("long") + _ROW_BYTES).alias("bytes")
     )
-    repeated_bytes = (F.col("copies") - 1) * (F.col("bytes") + _ROW_BYTES)
+    repeated_bytes = (F.col("copies") - 1) * F.col("bytes")
     total_bytes, overflows = loads.agg(
         F.zeroifnull(F.sum(F.col("copies") * F.col("bytes"))), F.max(repeated_bytes) > block_bytes
     ).first()

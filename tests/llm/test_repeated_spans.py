@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from notetriage.errors import ConfigurationError
+from notetriage.llm import repeated_spans
 from notetriage.llm.repeated_spans import COVER, PERIOD, RepeatSearch, SuffixSorter, remove_repeated_spans
 from tests.llm import brute_force
 from tests.llm.brute_force import bag
@@ -93,3 +94,10 @@ def test_an_empty_table_and_too_short_a_span(no_docs):
     assert remove_repeated_spans(no_docs).collect() == []
     with pytest.raises(ConfigurationError):
         remove_repeated_spans(no_docs, min_length=7)
+
+
+def test_empty_texts_take_room_in_a_block_too(spark, monkeypatch):
+    counts = []
+    monkeypatch.setattr(repeated_spans, "RepeatSearch", lambda length, count, *limits: counts.append(count))
+    remove_repeated_spans(spark.range(10_000).selectExpr("id AS doc_id", "'' AS text"), block_bytes=3_200)
+    assert counts == [100]

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from notetriage.errors import ConfigurationError
-from notetriage.llm.mixing import Mix, named_weights, repeating_weights
+from notetriage.llm.mixing import Mix, named_weights, repeating_weights, source_mix
 from tests.llm import brute_force
 from tests.llm.brute_force import bag
 
@@ -62,3 +62,20 @@ def test_an_empty_table_and_impossible_settings(no_docs):
     assert (mixed.columns, mixed.collect()) == (no_docs.columns, [])
     with pytest.raises(ConfigurationError):
         Mix(repeating_weights([1]), max_epochs=1.5)
+
+
+def test_the_report_against_water_filling(spark, corpus_dir, rows):
+    _, texts, sources, *_ = zip(*rows)
+    folder = corpus_dir(documents={"doc_id": list(range(len(rows))), "text": texts, "source": sources})
+    sizes = words_by_source(rows)
+    in_order = sorted(sizes, key=lambda source: (source is None, source or ""))
+    targets = brute_force.water_filling(sizes, {s: [3, 1, 2][n % 3] for n, s in enumerate(in_order)}, 1.5, 2)
+    report = sorted(source_mix(spark, folder).collect())
+    assert [row[:4] for row in report] == [
+        (n, len((text or "").encode().split()), sizes[source], pytest.approx(targets[source]))
+        for n, (text, source) in enumerate(zip(texts, sources))
+    ]
+    assert all(row.taken in (0, row.size, 2 * row.size) for row in report)
+    for source, target in targets.items():
+        own = [row for row in report if row.source == source]
+        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2

@@ -30,8 +30,11 @@ from notetriage.session import spread
 C_VALUES = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 CLASS_WEIGHTS = ("none", "balanced")
 
-# The most coefficients, of all fits together, that are kept as arrays of 32 MB. More go into a table.
+# The most coefficients, of the fits that advance together, that are kept as arrays of 32 MB.
 MAX_DENSE_COEFFICIENTS = 2**22
+# More go into a table, where a pass costs about as much as this many on arrays. So a search that fits
+# the arrays in up to this many waves runs in waves instead.
+_MOST_WAVES = 12
 
 NO_FOLD = -1
 
@@ -119,18 +122,29 @@ def run_trials(
 ) -> tuple[list[Outcome], Coefficients]:
     """Fit every trial on vectors that have a ``label`` and a ``fold``.
 
-    ``max_dense`` only decides whether the coefficients are kept in an array or in a table, and
-    ``head_size`` only how many passes it takes.
+    ``max_dense`` only decides whether the coefficients are kept in an array, in arrays one after another
+    or in a table, and ``head_size`` only how many passes it takes. The coefficients are those of the last wave.
     """
     examples = vectors.rows.select("label", "fold", "indices", "values")
     head = Head.of(examples, head_size)
     if sum(trial.objective.n_examples for trial in trials) > _EXAMPLES_WORTH_SPREADING:
         examples = spread(examples)
-    coefficients = coefficients_for(examples, vectors.width, len(trials), max_dense)
-    try:
-        return _descend(coefficients, trials, head), coefficients
-    finally:
-        coefficients.release()
+    outcomes = []
+    for wave in waves(trials, vectors.width, max_dense):
+        coefficients = coefficients_for(examples, vectors.width, len(wave), max_dense)
+        try:
+            outcomes += _descend(coefficients, wave, head)
+        finally:
+            coefficients.release()
+    return outcomes, coefficients
+
+
+def waves(trials: Sequence[Trial], width: int, max_dense: int) -> list[Sequence[Trial]]:
+    """The trials in a few groups that each fit an array; or all together, if it would take too many."""
+    size = max_dense // max(width, 1)
+    if not size < len(trials) <= size * _MOST_WAVES:
+        return [trials]
+    return [trials[first : first + size] for first in range(0, len(trials), size)]
 
 
 def _descend(coefficients: Coefficients, trials: Sequence[Trial], head: Head) -> list[Outcome]:

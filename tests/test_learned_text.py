@@ -135,3 +135,13 @@ def test_learning_from_nothing(scans, frame):
     assert sentences_of(learn_boundaries(nothing), note) == {"Had RT. Fine.": ["Had RT.", "Fine."]}
     untaught = SenseExpander.learn(nothing, scans["abbreviations"])
     assert untaught.rewrite(note).first().text == "Had radiation therapy. Fine."
+
+
+def test_senses_too_many_to_broadcast_give_the_same_texts(scans, monkeypatch):
+    notes = scans["clinical_notes"].select("doc_id", "text")
+    expander = SenseExpander.learn(notes, scans["abbreviations"])
+    broadcast = expander.rewrite(notes, count_as="n_expanded").collect()
+    monkeypatch.setattr("notetriage.operators.senses.MAX_BROADCAST_WORDS", 0)
+    joined = expander.rewrite(notes, count_as="n_expanded").collect()
+    assert sorted(map(repr, joined)) == sorted(map(repr, broadcast))
+    assert len(joined) == notes.count() and any(row.n_expanded for row in joined)

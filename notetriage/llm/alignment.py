@@ -30,7 +30,14 @@ from notetriage.errors import ConfigurationError
 from notetriage.llm import ragged
 from notetriage.llm.corpus import over_all_cores, whole_text
 from notetriage.llm.pieces import PieceEncoder
-from notetriage.llm.vocabularies import PIECE_MODEL, PieceModel, WordMemory, piece_model, read_tokenizer, tokenizer_file
+from notetriage.llm.vocabularies import (
+    PIECE_MODEL,
+    PieceModel,
+    WordMemory,
+    any_piece_model,
+    read_tokenizer,
+    tokenizer_file,
+)
 from notetriage.session import SESSION_DEFAULTS
 from notetriage.sources.scratch import ScratchTable
 
@@ -74,7 +81,8 @@ def align(docs: DataFrame, byte_tokenizer_file: str, piece_model_file: str) -> D
     Ids play no part, so null and repeated ones stay. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    sides = byte_vocabulary(read_tokenizer(byte_tokenizer_file)), vars(piece_model(read_tokenizer(piece_model_file)))
+    side_a, side_b = read_tokenizer(byte_tokenizer_file), read_tokenizer(piece_model_file)
+    sides = byte_vocabulary(side_a), vars(any_piece_model(side_b))
     if max(len(side["surfaces"]) for side in sides) > 1 << _ID_BITS:
         raise ConfigurationError(f"A vocabulary may have {1 << _ID_BITS} entries at most")
     sent = docs.sparkSession.sparkContext.broadcast(sides)
@@ -316,7 +324,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Align two tokenizers on a corpus, and count the ids that they link.")
     parser.add_argument("documents", help="Parquet table with doc_id and text")
     parser.add_argument("byte_tokenizer", help="JSON file of a byte-level BPE tokenizer")
-    parser.add_argument("piece_model", help="file of a SentencePiece BPE model")
+    parser.add_argument("piece_model", help="file of a SentencePiece model")
     parser.add_argument("output", help="folder for the new tables alignments and pairs")
     args = parser.parse_args(argv)
 

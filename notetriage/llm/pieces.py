@@ -1,9 +1,13 @@
-"""Encoding texts with a SentencePiece BPE model, keeping each piece's place in the original, and decoding ids.
+"""Encoding texts with a SentencePiece model, keeping each piece's place in the original, and decoding ids.
 
 A model normalises a text before it splits it. At each position the longest rule of its compiled
 character map applies, spaces may be squeezed, and one is put in front. Here every normalised byte
 records the source byte at which its rule began. A piece's span is then the sources of its two ends,
 so a label on the original text can be carried over to the tokens and back.
+
+That holds however the normalised text is split. A plain BPE model merges pairs, once for each distinct
+word. Unigram models add up scores along a whole text, and user-defined pieces may reach across words,
+so those texts are split whole by the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import sentencepiece
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +34,11 @@ from notetriage.llm.vocabularies import (
     NORMAL,
     PIECE_MODEL,
     SPACE_MARK,
+    TEXT_KINDS,
     UNKNOWN,
     PieceModel,
     WordMemory,
-    piece_model,
+    any_piece_model,
     read_tokenizer,
     tokenizer_file,
 )
@@ -40,6 +47,8 @@ from notetriage.session import SESSION_DEFAULTS
 _SPACE = ord(" ")
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 _PORTION_TOKENS = 1 << 20
+# Appended to a model's file, this protocol buffer field turns off its character map, added space and squeezing.
+_NO_NORMALIZER = bytes([0x1A, 6, 0x12, 0, 0x18, 0, 0x20, 0])
 
 
 def round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -59,7 +68,7 @@ class PieceCodec:
     """Gives the ids, spans and texts that the sentencepiece library gives. Nothing is shuffled."""
 
     def __init__(self, spark: SparkSession, model_file: str):
-        self._model = piece_model(read_tokenizer(model_file))
+        self._model = any_piece_model(read_tokenizer(model_file))
         self._sent = spark.sparkContext.broadcast(vars(self._model))
 
     def encode(self, docs: DataFrame, add_begin: bool = False, add_end: bool = False) -> DataFrame:
@@ -146,9 +155,15 @@ class Aligned(NamedTuple):
 
 
 class CharacterMap:
-    """Normalisation rules as a model stores them: a double-array trie (Aoe, 1989), then the replacements."""
+    """Normalisation rules as a model stores them: a double-array trie (Aoe, 1989), then the replacements.
+
+    Each of ``symbols`` is a further rule. It leaves its text as it is, and goes before the others.
+    """
 
-    def __init__(self, compiled: bytes):
+    def __init__(self, compiled: bytes, symbols: Sequence[bytes] = ()):
+        self._symbols = pa.array(symbols, pa.binary())
+        # No map is a trie of size zero and one empty replacement.
+        compiled = compiled or bytes(5)
         size = int.from_bytes(compiled[:4], "little")
         units = np.frombuffer(compiled, "<u4", size // 4, 4).astype(np.int64)
         # A unit packs the byte that leads to it, a flag for a rule that ends there, and the way to its
@@ -164,7 +179,7 @@ class CharacterMap:
         inside = np.ones(len(data) + 1, bool)
         inside[offsets] = False
         starts, nodes, length = np.flatnonzero(data & 0xC0 != 0x80), 0, 0
-        while len(starts):
+        while len(starts) and len(self._labels):
             nodes = self._children[nodes] ^ data[starts + length]
             fits = self._labels[nodes] == data[starts + length]
             starts, nodes, length = starts[fits], nodes[fits], length + 1
@@ -173,11 +188,27 @@ class CharacterMap:
             goes_on = inside[starts + length]
             starts, nodes = starts[goes_on], nodes[goes_on]
 
+        kept = self._symbol_lengths(data, inside)
+        longest = np.where(kept > 0, kept, longest)
         starts = np.flatnonzero(longest)
         starts = starts[_reached_from_first(np.searchsorted(starts, starts + longest[starts]))]
         sizes = self._terminators[np.searchsorted(self._terminators, rules[starts])] - rules[starts]
         new = ragged.binary_column(self._replacements[ragged.ranges(rules[starts], sizes)], ragged.offsets_of(sizes))
-        return starts, longest[starts], new
+        own = ragged.binary_column(data[ragged.ranges(starts, kept[starts])], ragged.offsets_of(kept[starts]))
+        return starts, longest[starts], pc.if_else(kept[starts] > 0, own, new)
+
+    def _symbol_lengths(self, data: np.ndarray, inside: np.ndarray) -> np.ndarray:
+        """For each byte, the length of the longest symbol that begins there and ends within its text."""
+        longest, length = np.zeros(len(data), np.int32), 0
+        starts = np.arange(len(data) if len(self._symbols) else 0)
+        while len(starts):
+            length += 1
+            read = sliding_window_view(data, length)[starts].ravel()
+            seen = ragged.binary_column(read, length * np.arange(len(starts) + 1))
+            longest[starts[np.asarray(pc.is_in(seen, self._symbols))]] = length
+            promising = np.asarray(pc.is_in(seen, pc.binary_slice(self._symbols, 0, length)))
+            starts = starts[promising & inside[starts + length]]
+        return longest
 
 
 def _reached_from_first(successors: np.ndarray) -> np.ndarray:
@@ -193,16 +224,18 @@ def _reached_from_first(successors: np.ndarray) -> np.ndarray:
 class PieceEncoder:
     def __init__(self, model: PieceModel):
         self._model = model
-        self._rules = CharacterMap(model.character_map) if model.character_map else None
-        self._merger = PairMerger(**model.merges)
-        self._memory = WordMemory(self._split)
+        self._rules = CharacterMap(model.character_map, model.symbols) if model.character_map or model.symbols else None
+        if model.merges:
+            self._merger, self._memory = PairMerger(**model.merges), WordMemory(self._split)
+        else:
+            self._library = sentencepiece.SentencePieceProcessor(model_proto=model.serialized + _NO_NORMALIZER)
         self._unknown_id = np.argmax(model.kinds == UNKNOWN)
         self._normal_ids = np.flatnonzero(model.kinds == NORMAL).astype(np.int32)
         self._byte_ids = np.full(256, self._unknown_id, np.int32)
         if model.byte_fallback:
             of_bytes = np.flatnonzero(model.kinds == BYTE)
             self._byte_ids[ragged.flat_bytes(model.surfaces.take(of_bytes))[0]] = of_bytes
-        self._sizes = np.where(model.kinds == NORMAL, pc.binary_length(model.surfaces), 1)
+        self._sizes = np.where(np.isin(model.kinds, TEXT_KINDS), pc.binary_length(model.surfaces), 1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all pieces, their starts and ends in their own text, and each text's offsets in them."""
@@ -223,7 +256,11 @@ class PieceEncoder:
 
     def ids(self, normal: Aligned) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of normalised texts and the texts' offsets in them. What is unknown has an id per byte."""
-        return self._memory.tokens(normal.data, self._merger.word_starts(normal.data, normal.offsets), normal.offsets)
+        data, offsets = normal.data, normal.offsets
+        if self._model.merges:
+            return self._memory.tokens(data, self._merger.word_starts(data, offsets), offsets)
+        lists = pa.array(map(self._split_whole, ragged.binary_column(data, offsets).to_pylist()), pa.list_(pa.int32()))
+        return lists.values.to_numpy(), lists.offsets.to_numpy()
 
     def normalize(self, data: np.ndarray, offsets: np.ndarray) -> Aligned:
         """The texts as the model splits them, with plain spaces in the place of its space marks."""
@@ -247,6 +284,14 @@ class PieceEncoder:
             beginnings = offsets[:-1][filled]
         return _with_space_in_front(text, filled, beginnings) if self._model.adds_space else text
 
+    def _split_whole(self, text: bytes) -> np.ndarray:
+        ids = np.array(self._library.encode(text), np.int32)
+        if not len(unknown := np.flatnonzero(ids == self._unknown_id)):
+            return ids
+        pieces, repeats = self._library.encode(text.decode(), out_type=str), np.ones(len(ids), np.int64)
+        repeats[unknown] = [len(pieces[at].encode()) for at in unknown]
+        return np.repeat(ids, repeats)
+
     def _split(self, words: pa.Array) -> pa.Array:
         symbols, bounds, offsets = self._merger.merge(words)
         strange = symbols >= len(self._normal_ids)
@@ -287,7 +332,7 @@ def _with_space_in_front(text: Aligned, wanted: np.ndarray, beginnings: np.ndarr
 class PieceDecoder:
     def __init__(self, model: PieceModel):
         self._model = model
-        spaced = pc.and_(pc.starts_with(model.surfaces, " "), model.kinds == NORMAL)
+        spaced = pc.and_(pc.starts_with(model.surfaces, " "), np.isin(model.kinds, TEXT_KINDS))
         strips = pc.and_(spaced, model.adds_space or model.squeezes_spaces)
         opening = pc.if_else(strips, pc.binary_replace_slice(model.surfaces, 0, 1, ""), model.surfaces)
         # Each piece as it is written inside a text, and then each as it is written at the start of one.
@@ -314,7 +359,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn texts into SentencePiece ids with byte spans, or ids into texts.")
     parser.add_argument("direction", choices=["encode", "decode"])
     parser.add_argument("table", help="Parquet table with doc_id, and text to encode or ids to decode")
-    parser.add_argument("model", help="file of a SentencePiece BPE model")
+    parser.add_argument("model", help="file of a SentencePiece model")
     parser.add_argument("output", help="new folder for the result")
     parser.add_argument("--add-begin", action="store_true", help="start each text with the begin id")
     parser.add_argument("--add-end", action="store_true", help="close each text with the end id")

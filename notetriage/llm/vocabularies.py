@@ -24,6 +24,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 # The kinds of piece, as a SentencePiece model numbers them.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
+# The pieces of these kinds stand for their own text.
+TEXT_KINDS = (NORMAL, USER_DEFINED, UNUSED)
 
 # The numbers of the fields that are read in each protocol buffer message of such a model.
 _MODEL = {1: "pieces", 2: "trainer_spec", 3: "normalizer_spec", 5: "denormalizer_spec"}
@@ -37,7 +39,7 @@ _TRAINER = {
     47: "eos_piece",
 }
 _NORMALIZER = {2: "precompiled_charsmap", 3: "add_dummy_prefix", 4: "remove_extra_whitespaces", 5: "escape_whitespaces"}
-_BPE = 2
+_BPE, _WHOLE_WORDS = 2, 3
 
 _REMEMBERED_BYTES = 32 << 20
 
@@ -60,14 +62,18 @@ def read_tokenizer(path: str) -> bytes:
 
 @dataclass(frozen=True, eq=False)
 class PieceModel:
-    """A SentencePiece BPE model. Its ``vars`` are plain data to broadcast."""
+    """A SentencePiece model. Its ``vars`` are plain data to broadcast."""
 
     # By id: the bytes that a piece stands for, with real spaces, and its kind.
     surfaces: pa.Array
     kinds: np.ndarray
     # The arguments of a ``PairMerger``, whose first symbols are the normal pieces in the order of their ids.
-    merges: dict
+    merges: dict | None
+    # A model that merging pairs cannot apply has no ``merges``, and keeps its whole file instead.
+    serialized: bytes | None
     character_map: bytes
+    # The user-defined pieces, which no rule of the character map may change.
+    symbols: list[bytes]
     adds_space: bool
     squeezes_spaces: bool
     byte_fallback: bool
@@ -75,9 +81,16 @@ class PieceModel:
     end_id: int | None
 
 
-@lru_cache(maxsize=2)
 def piece_model(serialized: bytes) -> PieceModel:
     """Unpack a model. Unigram models, user-defined symbols and the like split text otherwise, and are refused."""
+    if (model := any_piece_model(serialized)).merges is None:
+        raise ConfigurationError("Only plain BPE models can be applied by merging pairs")
+    return model
+
+
+@lru_cache(maxsize=2)
+def any_piece_model(serialized: bytes) -> PieceModel:
+    """Unpack a BPE, unigram or character model that writes spaces as usual and has no rules for decoding."""
     model = defaultdict(list)
     for name, value in _fields(serialized, _MODEL):
         model[name].append(value)
@@ -87,12 +100,15 @@ def piece_model(serialized: bytes) -> PieceModel:
     denormalizer = dict(_fields(b"".join(model["denormalizer_spec"]), _NORMALIZER))
     names, kinds = [piece["piece"].decode() for piece in pieces], [piece.get("type", NORMAL) for piece in pieces]
     spaces_as_usual = normalizer.get("escape_whitespaces", True) and not trainer.get("treat_whitespace_as_suffix")
-    plain = spaces_as_usual and SPACE_MARK in names and not denormalizer.get("precompiled_charsmap")
-    if trainer.get("model_type") != _BPE or not plain or {USER_DEFINED, UNUSED} & set(kinds):
-        raise ConfigurationError("Only plain BPE models can be applied by merging pairs")
+    symbols = [name.encode() for name, kind in zip(names, kinds) if kind == USER_DEFINED]
+    if not spaces_as_usual or SPACE_MARK not in names or any(b" " in symbol for symbol in symbols):
+        raise ConfigurationError(f"The model must write every space as a piece {SPACE_MARK} before its word")
+    if trainer.get("model_type") == _WHOLE_WORDS or denormalizer.get("precompiled_charsmap"):
+        raise ConfigurationError("Models of whole words, and models with rules for decoding, are not supported")
+    plain = trainer.get("model_type") == _BPE and not {USER_DEFINED, UNUSED} & set(kinds)
 
     def surface(name: str, kind: int) -> bytes:
-        if kind == NORMAL:
+        if kind in TEXT_KINDS:
             return name.replace(SPACE_MARK, " ").encode()
         if kind == BYTE:
             return bytes([int(name.strip("<>"), 16)])
@@ -106,8 +122,10 @@ def piece_model(serialized: bytes) -> PieceModel:
     return PieceModel(
         surfaces=pa.array(surfaces, pa.binary()),
         kinds=np.array(kinds, np.int8),
-        merges=merge_tables({surfaces[index].decode(): rank for index, rank in zip(normal, ranks)}),
+        merges=merge_tables({surfaces[index].decode(): rank for index, rank in zip(normal, ranks)}) if plain else None,
+        serialized=None if plain else serialized,
         character_map=normalizer.get("precompiled_charsmap", b""),
+        symbols=symbols,
         adds_space=bool(normalizer.get("add_dummy_prefix", True)),
         squeezes_spaces=bool(normalizer.get("remove_extra_whitespaces", True)),
         byte_fallback=bool(trainer.get("byte_fallback")),

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from notetriage.errors import ConfigurationError, TrainingError
 from notetriage.kernels import gradients
@@ -106,6 +107,14 @@ class Trial:
     held_out_fold: int = NO_FOLD
 
 
+@dataclass(frozen=True)
+class Start:
+    """Where fits begin instead of at zero. ``coefficients`` is ``(feature, coefficient)``, unique in feature."""
+
+    coefficients: DataFrame
+    intercept: float
+
+
 @dataclass(frozen=True)
 class Outcome:
     """A trial at its optimum. ``total_loss`` carries the class weights but not the factor C."""
@@ -118,12 +127,17 @@ class Outcome:
 
 
 def run_trials(
-    vectors: Vectors, trials: Sequence[Trial], max_dense: int, head_size: int = HEAD_FEATURES
+    vectors: Vectors,
+    trials: Sequence[Trial],
+    max_dense: int,
+    head_size: int = HEAD_FEATURES,
+    start: Start | None = None,
 ) -> tuple[list[Outcome], Coefficients]:
     """Fit every trial on vectors that have a ``label`` and a ``fold``.
 
     ``max_dense`` only decides whether the coefficients are kept in an array, in arrays one after another
-    or in a table, and ``head_size`` only how many passes it takes. The coefficients are those of the last wave.
+    or in a table. ``head_size`` and ``start`` only decide how many passes it takes, since the optimum is unique.
+    The coefficients are those of the last wave.
     """
     examples = vectors.rows.select("label", "fold", "indices", "values")
     head = Head.of(examples, head_size)
@@ -133,7 +147,7 @@ def run_trials(
     for wave in waves(trials, vectors.width, max_dense):
         coefficients = coefficients_for(examples, vectors.width, len(wave), max_dense)
         try:
-            outcomes += _descend(coefficients, wave, head)
+            outcomes += _descend(coefficients, wave, head, start)
         finally:
             coefficients.release()
     return outcomes, coefficients
@@ -147,13 +161,15 @@ def waves(trials: Sequence[Trial], width: int, max_dense: int) -> list[Sequence[
     return [trials[first : first + size] for first in range(0, len(trials), size)]
 
 
-def _descend(coefficients: Coefficients, trials: Sequence[Trial], head: Head) -> list[Outcome]:
+def _descend(coefficients: Coefficients, trials: Sequence[Trial], head: Head, start: Start | None) -> list[Outcome]:
+    if start:
+        coefficients.begin_at(start.coefficients)
     objectives = {trial.objective.setting: trial.objective for trial in trials}
     shared = {
-        setting: Preconditioner(head, objective.n_examples, objective.constant_feature)
+        setting: Preconditioner(head, objective.n_examples, objective.constant_feature, near_optimum=bool(start))
         for setting, objective in objectives.items()
     }
-    running = fits = [_Fit(trial, shared[trial.objective.setting], len(head.features)) for trial in trials]
+    running = fits = [_Fit(trial, shared[trial.objective.setting], len(head.features), start) for trial in trials]
     while places := [place for place, fit in enumerate(running) if not fit.done]:
         running = [running[place] for place in places]
         users = {fit.guide: np.array([other.guide is fit.guide for other in running]) for fit in running}
@@ -170,6 +186,10 @@ def _descend(coefficients: Coefficients, trials: Sequence[Trial], head: Head) ->
     return [fit.outcome for fit in fits]
 
 
+def _tolerance(steepness_at_zero: float) -> float:
+    return max(min(_MARGIN_TOLERANCE, 1e-3 * steepness_at_zero), 1e-9 * (1 + steepness_at_zero))
+
+
 class _Fit:
     """Chooses one fit's steps, until it is ``done``, and holds the intercept's place in its four vectors.
 
@@ -177,12 +197,14 @@ class _Fit:
     to that direction at the head and the intercept.
     """
 
-    def __init__(self, trial: Trial, guide: Preconditioner, head_size: int):
+    def __init__(self, trial: Trial, guide: Preconditioner, head_size: int, start: Start | None):
         self.trial, self.guide = trial, guide
         self.done = False
         self.outcome: Outcome | None = None
         self._scale = trial.objective.constant_feature
-        self._intercept = np.array([trial.objective.base_log_odds / self._scale, 0.0, 0.0, 0.0])
+        self._from_zero = start is None
+        intercept = start.intercept if start else trial.objective.base_log_odds
+        self._intercept = np.array([intercept / self._scale, 0.0, 0.0, 0.0])
         self._weights, self._nudge = _VECTOR[[POINT, DIRECTION]], np.zeros(head_size + 1)
         self._passes = 0
         self._tolerance = math.inf
@@ -197,6 +219,9 @@ class _Fit:
         cost, hits, slope, curvature, _, largest_drift = sums.tolist()
         self._intercept = np.array([*self._moved_intercept(), self._scale * slope, self._scale * curvature])
         with_intercept = products + gradients.products(self._intercept[None, :, None])[0]
+        if not self._from_zero:
+            # The gradient at zero is never seen, but it is at least as long as the optimum's coefficients.
+            self._tolerance = _tolerance(math.sqrt(products[0]))
         self._plan(with_intercept, np.column_stack([head, self._intercept]), largest_drift, restart)
         self.outcome = Outcome(
             total_loss=cost / self.trial.objective.setting.c,
@@ -216,8 +241,8 @@ class _Fit:
         """
         _, gradient_square, slope, curvature, gradient_by_curvature, curvature_square = products
         steepness = math.sqrt(gradient_square)
-        if not self._passes:
-            self._tolerance = max(min(_MARGIN_TOLERANCE, 1e-3 * steepness), 1e-9 * (1 + steepness))
+        if self._from_zero and not self._passes:
+            self._tolerance = _tolerance(steepness)
         self.done = steepness <= self._tolerance
         self._passes += 1
         if self._passes > _MAX_PASSES:

@@ -64,6 +64,30 @@ def train(examples: DataFrame, settings: TextSettings, setting: Setting) -> tupl
     return fitted.as_model(features, settings), fitted.predictions
 
 
+def refresh(
+    earlier: Model,
+    examples: DataFrame,
+    setting: Setting,
+    model_path: str,
+    min_df: int = 1,
+    max_terms: int | None = None,
+) -> int:
+    """Bring a model up to date with all the labelled notes, old and new, and save it. Returns the passes made.
+
+    The model keeps its cleaning. Its vocabulary, IDF and coefficients become those that training from
+    nothing would give, so removed and relabelled examples leave no trace. But the fit begins at the
+    earlier coefficients, and the less has changed, the fewer passes it makes.
+    """
+    with scratch_scope():
+        documents = earlier.cleaner.clean(spread(examples)).select("example_id", "label", "parsed_text")
+        features = vectorize(documents, earlier.settings, min_df=min_df, max_terms=max_terms)
+        fitted = regression.fit(features.vectors, setting, start=regression.start_from(earlier, features))
+        model = fitted.as_model(features, earlier.settings)
+        save_model(replace(earlier, terms=model.terms, intercept=model.intercept), model_path)
+    log.info("Refreshed a model of %d terms in %d passes", features.n_terms, fitted.passes)
+    return fitted.passes
+
+
 def train_and_evaluate(
     spark: SparkSession,
     source: str,
@@ -236,11 +260,12 @@ def retrain_from_reviews(
     settings: TextSettings,
     setting: Setting,
     model_path: str,
+    earlier: Model | None = None,
 ) -> DataFrame:
     """Train on the human verdicts, save the model, and predict every current keyword document.
 
     Passing the serving ``cleaner`` gives a model whose training text looks like what it will see.
-    The model is saved with that whole cleaning.
+    The model is saved with that whole cleaning. Beginning at an ``earlier`` model only saves passes.
     """
     settings = replace(settings, keywords=cleaner.keywords)
     current = current_keyword_versions(notes).join(verdicts(decisions), "doc_id", "left")
@@ -248,7 +273,8 @@ def retrain_from_reviews(
         F.col("doc_id").alias("example_id"), F.col("verdict").alias("label"), "parsed_text"
     )
     features = vectorize(documents, settings, learn_from=F.col("label").isNotNull())
-    fitted = regression.fit(features.vectors, setting)
+    fitted = regression.fit(features.vectors, setting, start=earlier and regression.start_from(earlier, features))
+    log.info("Fitted %d terms to the verdicts in %d passes", features.n_terms, fitted.passes)
     model = fitted.as_model(features, settings)
     save_model(replace(model, rewriters=tuple(cleaner.rewriters), boundaries=cleaner.boundaries), model_path)
     return fitted.predictions.withColumnsRenamed({"example_id": "doc_id", "label": "verdict"})

@@ -47,6 +47,17 @@ def created_for_runs(notes: DataFrame, first: date, last: date) -> DataFrame:
     return notes.where((F.col("doc_date") >= opens) & (F.col("doc_date") < closes))
 
 
+def created_before_yesterday(notes: DataFrame, run_date: date) -> DataFrame:
+    """The notes that belong to earlier runs."""
+    return notes.where(F.col("doc_date") < dates.midnight(F.date_sub(dates.day(run_date), 1)))
+
+
+def loaded_yesterday(notes: DataFrame, run_date: date) -> DataFrame:
+    """The rows that arrived the day before the run, as a range by which a scan skips files."""
+    opens, closes = (dates.midnight(F.date_sub(dates.day(run_date), days)) for days in (1, 0))
+    return notes.where((F.col("loaded_at") >= opens) & (F.col("loaded_at") < closes))
+
+
 def recently_revised(notes: DataFrame, run_date: date | Column) -> DataFrame:
     """The notes revised within a week of the run. A note that has no revision date is dropped."""
     return notes.where(dates.revised_recently(F.col("revision_date"), dates.day(run_date)))

@@ -9,13 +9,14 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from notetriage.errors import ConfigurationError, EmptyBatchError, MalformedRecordsError, MissingInputError
+from notetriage.functions import dates
 from notetriage.operators import selection
 from notetriage.operators.cleaning import Cleaner
 from notetriage.operators.scoring import Classifier, Scorer
@@ -23,7 +24,7 @@ from notetriage.operators.terminology import Terminology
 from notetriage.plans.reporting import log, profile_of, report_count, report_rows
 from notetriage.session import concurrently
 from notetriage.settings import EXTRACT_KEYWORDS, Keywords
-from notetriage.sources.archive import partitions_for_runs
+from notetriage.sources.archive import Archive, partitions_for_runs
 from notetriage.sources.batches import BatchSource, BatchStore
 from notetriage.sources.files import Folder
 from notetriage.sources.registry import IdRange, Registry
@@ -53,17 +54,28 @@ def extract(
     column_names: Mapping[str, str] | None = None,
     keywords: Keywords | Terminology = EXTRACT_KEYWORDS,
     partitioned_by: Sequence[str] = (),
+    feed: str | None = None,
 ) -> int:
     """Replace the staging table by the keyword notes created the day before ``run_date``.
 
     ``column_names`` gives the source's own name for any of the five staged columns. If the source is
     partitioned by the day of creation, as ``partitions_for_runs`` describes, only that day is read.
+
+    With ``feed``, the table in which notes arrive, the source must be an ``Archive``. The rows loaded the
+    day before ``run_date`` are first added to it, and those that came too late for their own run are staged too.
     """
-    _check_replaceable(spark, staging, source)
-    _check_present(spark, source)
-    live = spark.read.parquet(source) if "/" in source else spark.read.table(source)
-    notes = selection.staged_columns(partitions_for_runs(live, run_date, run_date, partitioned_by), column_names)
-    chosen = selection.with_keywords(selection.created_yesterday(notes, run_date), keywords)
+    for location in filter(None, [source, feed]):
+        _check_replaceable(spark, staging, location)
+        _check_present(spark, location)
+    late = []
+    if feed:
+        load = selection.loaded_yesterday(_table(spark, feed), run_date)
+        Archive(spark, source).add(load)
+        late = [selection.created_before_yesterday(selection.staged_columns(load, column_names), run_date)]
+    created = (column_names or {}).get("doc_date", "doc_date")
+    notes = selection.staged_columns(_files_of_run(spark, source, run_date, created, partitioned_by), column_names)
+    due = reduce(DataFrame.union, late, selection.created_yesterday(notes, run_date))
+    chosen = selection.with_keywords(due, keywords)
 
     staged = Observation()
     writer = chosen.observe(staged, F.count("*").alias("n_rows")).write.mode("overwrite")
@@ -74,6 +86,18 @@ def extract(
     return report_count(f"Notes staged for {run_date}", staged.get["n_rows"])
 
 
+def _table(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.parquet(location) if "/" in location else spark.read.table(location)
+
+
+def _files_of_run(
+    spark: SparkSession, source: str, run_date: date, created: str, partitioned_by: Sequence[str]
+) -> DataFrame:
+    if Archive.is_at(spark, source) and (archive := Archive(spark, source)).created == created:
+        return archive.created_on(run_date - timedelta(1))
+    return partitions_for_runs(_table(spark, source), run_date, run_date, partitioned_by)
+
+
 def _check_replaceable(spark: SparkSession, staging: str, source: str) -> None:
     """Refuse a staging table that is the source, holds it or lies inside it, or is a single file."""
     if "/" in staging and "/" in source:
@@ -93,12 +117,18 @@ def _check_present(spark: SparkSession, *locations: str) -> None:
             raise MissingInputError(f"There is no table at {location}")
 
 
-def filter_new(staging: str, registry: str, store: BatchStore, run_date: date) -> FilterReport:
-    """Write the staged notes that are recent and not yet known as the day's new batch."""
+def filter_new(
+    staging: str, registry: str, store: BatchStore, run_date: date, with_late: bool = False
+) -> FilterReport:
+    """Write the staged notes that are recent and not yet known as the day's new batch.
+
+    ``with_late`` judges each note's revision as its own run would have, so that a delay loses none.
+    """
     spark = store.spark
     _check_present(spark, staging)
     staged = spark.read.schema(STAGED_NOTE).parquet(staging) if "/" in staging else spark.read.table(staging)
-    recent, known = selection.recently_revised(staged, run_date), Registry(spark, registry)
+    as_of = dates.run_date_of(F.col("doc_date")) if with_late else run_date
+    recent, known = selection.recently_revised(staged, as_of), Registry(spark, registry)
 
     def write_new() -> tuple[int, int]:
         ids = IdRange.of(recent)
@@ -188,8 +218,8 @@ def _open_batch(source: BatchSource, stage: str, day: date | None, strict: bool)
 class DailyRun:
     """One run date with its tables, model and output folder.
 
-    ``source``, ``registry`` and ``staging`` are table locations. A stage that fails is tried up to
-    ``attempts`` times, ``pause`` seconds apart; its last error then ends the run.
+    ``source``, ``registry`` and ``staging`` are table locations, and so is the ``feed`` of ``extract``. A stage
+    that fails is tried up to ``attempts`` times, ``pause`` seconds apart; its last error then ends the run.
     """
 
     run_date: date
@@ -203,6 +233,7 @@ class DailyRun:
     pause: float = 0.0
     keywords: Keywords | Terminology = EXTRACT_KEYWORDS
     partitioned_by: Sequence[str] = ()
+    feed: str | None = None
 
     def run(self, resume: bool = False) -> dict[str, int]:
         """Run the stages in order and return the row count of each that ran.
@@ -211,11 +242,10 @@ class DailyRun:
         """
         store, day = self.store, self.run_date
         cleaner, scorer = self.classifier.cleaner, self.classifier.scorer
+        options = self.column_names, self.keywords, self.partitioned_by, self.feed
         steps = {
-            "staged": lambda: extract(
-                store.spark, self.source, self.staging, day, self.column_names, self.keywords, self.partitioned_by
-            ),
-            "new": lambda: filter_new(self.staging, self.registry, store, day).n_new,
+            "staged": lambda: extract(store.spark, self.source, self.staging, day, *options),
+            "new": lambda: filter_new(self.staging, self.registry, store, day, with_late=bool(self.feed)).n_new,
             "processed": lambda: clean_batch(store, store, cleaner, day).n_rows,
             "classified": lambda: classify_batch(store, store, scorer, day).n_rows,
         }

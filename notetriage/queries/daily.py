@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from notetriage.errors import EmptyBatchError
 from notetriage.functions import dates
@@ -121,6 +122,26 @@ def bucketed_registry_runs(
     return store.read_all("new")
 
 
+def fed_archive_runs(spark: SparkSession, data_dir: str, last: date = RUN_DATE, n_days: int = 2) -> DataFrame:
+    """Move to an archive and a bucketed registry, then run several days that miss no late note.
+
+    Each day adds its arrivals to the archive, exports yesterday's new notes together with those that
+    came too late for their own run, and registers them.
+    """
+    feed = f"{data_dir}/clinical_notes.parquet"
+    notes = spark.read.schema(CLINICAL_NOTES).parquet(feed)
+    known = spark.read.schema(KNOWN_DOCUMENTS).parquet(f"{data_dir}/known_documents.parquet")
+    store = BatchStore(spark, scratch_folder(spark, "output").path)
+    archive, registry, staging = (store.folder / name for name in ("archive", "registry", "staging"))
+    partition_by_day(notes.where(F.col("loaded_at") < dates.midnight(dates.day(last - timedelta(n_days)))), archive)
+    Registry.in_buckets(known, registry)
+    for run_date in (last - timedelta(days) for days in reversed(range(n_days))):
+        stages.extract(spark, archive, staging, run_date, feed=feed)
+        stages.filter_new(staging, registry, store, run_date, with_late=True)
+        register_documents(store.read("new", run_date), registry, run_date)
+    return store.read_all("new")
+
+
 def _daily_run(spark: SparkSession, data_dir: str, run_date: date, output: str | None) -> DailyRun:
     output = output or scratch_folder(spark, "output").path
     tables = Warehouse(spark, data_dir)
@@ -179,6 +200,12 @@ SELECT doc_date::DATE + 1 AS batch_date, pt_id, doc_id, doc_date, revision_date,
 AND batch_date IN (DATE '2024-01-30', DATE '2024-01-31') AND revision_date::DATE >= batch_date - 7 AND {IS_UNKNOWN}
 QUALIFY doc_id IS NULL OR batch_date = min(batch_date) OVER (PARTITION BY doc_id)"""
 
+BATCHES_WITH_LATE_NOTES_SQL = f"""
+SELECT greatest(doc_date, loaded_at)::DATE + 1 AS batch_date, pt_id, doc_id, doc_date, revision_date, text
+{KEYWORD_ROWS} AND batch_date IN (DATE '2024-01-30', DATE '2024-01-31')
+AND revision_date::DATE >= doc_date::DATE - 6 AND {IS_UNKNOWN}
+QUALIFY doc_id IS NULL OR batch_date = min(batch_date) OVER (PARTITION BY doc_id)"""
+
 CLEANED_NEWEST_BATCH_SQL = f"""
 SELECT {_NOTE}, parsed_text AS text, parsed_text IS NOT NULL AS parse_ok
 FROM ({cleaned_for_serving(_newest("new"))})"""

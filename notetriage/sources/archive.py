@@ -1,35 +1,93 @@
 """Live notes that are partitioned by the day of their creation, so that one day's run reads one day's files.
 
 Spark cannot know that a partition column follows from ``doc_date``, so a filter on that timestamp opens
-every file. Here the same days are also stated in terms of the partition columns.
+every file. Here the same days are also stated in terms of the partition columns. Spark still lists all
+the files of a folder before it prunes any, so an ``Archive`` of this package's own goes straight to a day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from notetriage.errors import ConfigurationError
+from notetriage.errors import ConfigurationError, MissingInputError
 from notetriage.functions import dates
 from notetriage.sources.files import Folder
 
 CREATED_DAY = "created_day"
 
+# A file in an archive that names its columns. It is written last.
+_LAYOUT = "_LAYOUT"
+# What Spark calls the partition of a null.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 # A year, a month or a day, largest unit first. Anything finer, such as an hour, may follow the day.
 _PERIOD = r"\A([0-9]{4})(?:[-_]?(0[1-9]|1[0-2])(?:[-_]?([0-3][0-9]).*)?)?\z"
 
 
 def partition_by_day(notes: DataFrame, path: str, created: str = "doc_date") -> None:
     """Write notes to a new folder with a partition for each ``created_day``, which the extract recognises."""
-    dated = notes.withColumn(CREATED_DAY, F.col(created).cast("timestamp_ntz").cast("date"))
-    # Rebalancing gives a quiet day one file and still splits a busy day over many tasks.
-    dated.hint("rebalance", CREATED_DAY).write.partitionBy(CREATED_DAY).parquet(path)
-    if not Folder(notes.sparkSession, path).matching(f"{CREATED_DAY}=*"):
+    folder = Folder(notes.sparkSession, path)
+    _writer_by_day(notes, created).parquet(path)
+    if not folder.matching(f"{CREATED_DAY}=*"):
         # No notes give no partition, and a reader needs one file to learn the columns.
-        dated.limit(0).write.parquet(path, "append")
+        notes.withColumn(CREATED_DAY, _day_of(created)).limit(0).write.parquet(path, "append")
+    columns = notes.drop(CREATED_DAY).schema.toNullable().jsonValue()
+    folder.write_text(_LAYOUT, json.dumps({"created": created, "columns": columns}))
+
+
+class Archive:
+    """A folder that ``partition_by_day`` made. Reading a day or adding a load touches no other day's files."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        if not self.is_at(spark, path):
+            raise MissingInputError(f"There is no archive at {path}; make one with the command partition")
+        self._folder = Folder(spark, path)
+        layout = json.loads(self._folder.read_text(_LAYOUT))
+        self.created, self._schema = layout["created"], StructType.fromJson(layout["columns"])
+
+    @staticmethod
+    def is_at(spark: SparkSession, location: str) -> bool:
+        return "/" in location and not (folder := Folder(spark, location)).is_file() and folder.exists(_LAYOUT)
+
+    def created_on(self, day: date) -> DataFrame:
+        return self._read([day.isoformat()])
+
+    def add(self, load: DataFrame) -> None:
+        """Append notes, however old, each to the partition of its day. Nothing stored is rewritten.
+
+        A row is added only as often as the load has it more than the archive. So a load may be given
+        again after a crash, and still keeps its own repeated rows. Its ``loaded_at`` lets that
+        comparison skip the files of other loads. Only one job may add at a time.
+        """
+        if missing := {"loaded_at", *self._schema.names} - {*load.columns}.intersection(self._schema.names):
+            raise ConfigurationError(f"The archive and the load must both have the columns {sorted(missing)}")
+        load, arrival = load.to(self._schema), F.col("loaded_at")
+        # The days are as many as a calendar has, whatever the size of the load.
+        day = F.coalesce(_day_of(self.created).cast("string"), F.lit(_NO_DAY))
+        days, *ends = load.agg(F.collect_set(day), *(end(arrival).cast("string") for end in (F.min, F.max))).first()
+        in_its_time = arrival.between(*(F.lit(end).cast(self._schema["loaded_at"].dataType) for end in ends))
+        held = self._read(days).where(in_its_time | arrival.isNull())
+        new = load if held.isEmpty() else load.exceptAll(held)
+        _writer_by_day(new, self.created).parquet(self._folder.path, "append")
+
+    def _read(self, days: Iterable[str]) -> DataFrame:
+        present = filter(self._folder.exists, (f"{CREATED_DAY}={day}" for day in days))
+        return self._folder.spark.read.schema(self._schema).parquet(*(self._folder / name for name in present))
+
+
+def _day_of(created: str) -> Column:
+    return F.col(created).cast("timestamp_ntz").cast("date")
+
+
+def _writer_by_day(notes: DataFrame, created: str) -> DataFrameWriter:
+    # Rebalancing gives a quiet day one file and still splits a busy day over many tasks.
+    return notes.withColumn(CREATED_DAY, _day_of(created)).hint("rebalance", CREATED_DAY).write.partitionBy(CREATED_DAY)
 
 
 def partitions_for_runs(source: DataFrame, first: date, last: date, partitioned_by: Sequence[str] = ()) -> DataFrame:

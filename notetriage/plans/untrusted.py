@@ -8,19 +8,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from notetriage.errors import ConfigurationError
 from notetriage.functions.arrays import computed_once
 from notetriage.functions.records import split_fields
 from notetriage.operators.cleaning import STATUSES, Cleaner
-from notetriage.operators.column_types import infer_types
+from notetriage.operators.column_types import common_types, converted, infer_types, odd_values, with_usual_types
 from notetriage.plans.reporting import log, report_table
 from notetriage.session import concurrently
 from notetriage.sources.batches import BatchStore
 from notetriage.sources.csv_files import is_sound, read_csv
 from notetriage.sources.examples import example_columns
+from notetriage.sources.files import Folder
 from notetriage.sources.scratch import ScratchTable, scratch_scope
 
 _ORIGIN = ("file", "line_number", "n_fields", "status")
@@ -55,6 +58,45 @@ def import_edited(spark: SparkSession, source: str, usable: str, set_aside: str,
     return spark.read.schema(sound.unionByName(unsound, allowMissingColumns=True).schema).parquet(usable, set_aside)
 
 
+def import_typed(spark: SparkSession, source: str, output: str, widen: bool = False) -> DataFrame:
+    """Store CSV files of unknown schema, which share a header, as a typed table in a new folder; returns it.
+
+    ``table`` has each record's ``file`` and ``line_number``, and every column in the type that fits over
+    half of its values. A value that does not fit is null there, and is kept as written in ``odd_values``.
+    With ``widen`` a column takes the type that fits all its values instead. A short record lacks its last
+    fields, and one that fits no header is in ``set_aside``. A column whose name is empty or taken gets its number.
+    """
+    if Folder(spark, output).exists():
+        raise ConfigurationError(f"{output} already exists")
+    with scratch_scope():
+        files, origin = read_csv(spark, source), ["file", "line_number"]
+        names = _distinct_names(files.common_header(), origin)
+        sound = files.records.where(is_sound()).select(*origin, "fields")
+        types = common_types(sound, len(names), widen)
+        values = (converted(F.get("fields", place), name) for place, name in enumerate(types))
+        parts = {
+            "table": sound.select(*origin, *values).toDF(*origin, *names),
+            "odd_values": odd_values(sound.withColumn("types", F.lit(types)), names),
+            "set_aside": files.records.where(~is_sound()).select(*origin, "status", "raw"),
+        }
+        concurrently(spark, (partial(rows.write.parquet, f"{output}/{name}") for name, rows in parts.items()))
+    table, odd, set_aside = (spark.read.schema(rows.schema).parquet(f"{output}/{name}") for name, rows in parts.items())
+    log.info("Column types: %s", ", ".join(map(" ".join, zip(names, types))))
+    if any(faults := concurrently(spark, [odd.count, set_aside.count])):
+        log.warning("Left out of the table in %s: %d odd values and %d records", output, *faults)
+    return table
+
+
+def _distinct_names(header: Sequence[str | None], reserved: Sequence[str]) -> list[str]:
+    names, taken = [], set(reserved)
+    for number, name in enumerate(header, 1):
+        while not name or name.lower() in taken:
+            name = f"{name or 'column'}_{number}"
+        names.append(name)
+        taken.add(name.lower())
+    return names
+
+
 @dataclass(frozen=True)
 class FileProfile:
     """``columns`` is the result of ``infer_types``. ``ignored`` holds the records that it does not cover."""
@@ -77,10 +119,22 @@ def profile_files(spark: SparkSession, location: str, as_one: str | None = None)
 def profile_records(landed: DataFrame, header: Sequence[str]) -> FileProfile:
     """The same for files that were landed as rows of ``(file_name, csv_record)``. Quoting must be exact."""
     files = landed.withColumnRenamed("file_name", "file")
-    split = files.withColumn("fields", computed_once(split_fields(F.col("csv_record"))))
-    fits = F.array_size("fields").eqNullSafe(len(header))
+    records, ignored = _split_landed(files, header)
     headers = files.select("file").distinct().withColumn("header", F.lit(list(header)))
-    return _profile(split.where(fits), headers, split.where(~fits).drop("fields"))
+    return _profile(records, headers, ignored)
+
+
+def odd_values_of_records(landed: DataFrame, header: Sequence[str]) -> DataFrame:
+    """The values that ``profile_records`` counts as odd, each with the other columns of its landed record."""
+    records, _ = _split_landed(landed.withColumnRenamed("file_name", "file"), header)
+    return odd_values(with_usual_types(records.drop("csv_record")), header).withColumnRenamed("file", "file_name")
+
+
+def _split_landed(landed: DataFrame, header: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The records that have the header's ``fields``, and the others."""
+    split = landed.withColumn("fields", computed_once(split_fields(F.col("csv_record"))))
+    fits = F.array_size("fields").eqNullSafe(len(header))
+    return split.where(fits), split.where(~fits).drop("fields")
 
 
 def _profile(records: DataFrame, headers: DataFrame, ignored: DataFrame) -> FileProfile:

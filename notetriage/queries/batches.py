@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from notetriage.functions.records import FILE_NAMES, file_date
 from notetriage.operators import selection
+from notetriage.plans.untrusted import odd_values_of_records
 from notetriage.queries.shared_sql import IS_KEYWORD_NOTE
 from notetriage.session import spread
 from notetriage.settings import RUN_DATE
 from notetriage.sources.batches import BatchStore
 from notetriage.sources.deliveries import parse_records
-from notetriage.sources.schemas import BATCH_RECORDS, CLINICAL_NOTES, STAGED_NOTE
+from notetriage.sources.schemas import BATCH_RECORDS, CLINICAL_NOTES, NOTE_COLUMNS, STAGED_NOTE
 from notetriage.sources.scratch import scratch_folder
 
 
@@ -46,6 +47,12 @@ def validate_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.withColumn("is_newest", F.coalesce(is_newest, F.lit(False)))
 
 
+def odd_csv_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the delivered values that keep a column from the type that it usually has in their file."""
+    records = spark.read.schema(BATCH_RECORDS).parquet(f"{data_dir}/batch_records.parquet")
+    return odd_values_of_records(spread(records), NOTE_COLUMNS)
+
+
 def dated_batch_rerun(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Rehearse reruns: store all notes by day, redo one day by keyword and empty the one before."""
     notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
@@ -107,6 +114,30 @@ SELECT file_name, stage, batch_date, count(*) AS n_records,
        coalesce(batch_date = max(batch_date) OVER (PARTITION BY stage), false) AS is_newest
 FROM ({DATED_RECORDS_SQL}) GROUP BY file_name, stage, batch_date"""
 
+ODD_VALUES_SQL = rf"""
+WITH cells AS (
+    SELECT file_name, record_id, unnest(['pt_id', 'doc_id', 'doc_date', 'revision_date', 'text']) AS column_name,
+           unnest([raw.a, raw.b, raw.c, raw.d, raw.e]) AS written
+    FROM (SELECT *, regexp_extract(csv_record, '^{",".join([_FIELD] * 5)}$', ['a', 'b', 'c', 'd', 'e']) AS raw
+          FROM batch_records)),
+typed AS (
+    SELECT *, if(starts_with(written, '"'), replace(written[2:-2], '""', '"'), written) AS value,
+           regexp_full_match(value, '-?\d+') AND try_cast(value AS BIGINT) IS NOT NULL AS is_integer,
+           regexp_full_match(value, '-?\d+(\.\d+)?([eE][+-]?\d+)?') AS is_double,
+           regexp_full_match(value, '\d\d\d\d-\d\d-\d\d') AND try_cast(value AS DATE) IS NOT NULL AS is_date,
+           regexp_full_match(value, '{_TIME}') AND try_cast(value AS TIMESTAMP) IS NOT NULL AS is_time
+    FROM cells WHERE written NOT IN ('', '""')),
+tried AS (
+    SELECT file_name, record_id, column_name, value, unnest(range(4)) AS width,
+           unnest(['integer', 'double', 'date', 'timestamp']) AS usual_type,
+           unnest([is_integer, is_double, is_date, is_date OR is_time]) AS fits
+    FROM typed),
+usual AS (
+    SELECT file_name, column_name, min(width) AS width
+    FROM (SELECT file_name, column_name, width FROM tried GROUP BY ALL HAVING avg(fits::INT) > 0.5) GROUP BY ALL)
+SELECT file_name, record_id, column_name, usual_type, value
+FROM tried JOIN usual USING (file_name, column_name, width) WHERE NOT fits"""
+
 BATCHES_AFTER_RERUN_SQL = f"""
 SELECT doc_date::DATE + 1 AS batch_date, pt_id, doc_id, doc_date, revision_date, text
 FROM clinical_notes

@@ -69,19 +69,20 @@ def daily(tables: Warehouse, args: Arguments) -> None:
         pause=args.pause,
         keywords=_keywords(tables, args),
         partitioned_by=args.partitioned_by,
+        feed=args.feed,
     ).run(args.resume)
 
 
 def extract(tables: Warehouse, args: Arguments) -> None:
     """Replace the staging table by yesterday's keyword notes."""
-    options = dict(args.column), _keywords(tables, args), args.partitioned_by
+    options = dict(args.column), _keywords(tables, args), args.partitioned_by, args.feed
     stages.extract(tables.spark, _source(tables, args), _staging(args), args.run_date, *options)
 
 
 def filter_new(tables: Warehouse, args: Arguments) -> None:
     """Write the recent, unknown staged notes as the day's new batch."""
     store = BatchStore(tables.spark, args.output)
-    stages.filter_new(_staging(args), _registry(tables, args), store, args.run_date)
+    stages.filter_new(_staging(args), _registry(tables, args), store, args.run_date, args.with_late)
 
 
 def clean(tables: Warehouse, args: Arguments) -> None:
@@ -153,6 +154,14 @@ def train(tables: Warehouse, args: Arguments) -> None:
     )
 
 
+def refresh(tables: Warehouse, args: Arguments) -> None:
+    """Fit a saved model anew to all the labelled notes, in fewer passes than training from nothing."""
+    earlier = load_model(tables.spark, args.model_folder)
+    examples = read_examples(tables.spark, args.examples or tables.path("labeled_notes"))
+    training.report_examples(examples)
+    training.refresh(earlier, examples, Setting(args.c, args.class_weight), args.output, args.min_df, args.max_terms)
+
+
 def train_chain(tables: Warehouse, args: Arguments) -> None:
     """Fit the serving cleaning, TF-IDF and the classifier, and save them as one PipelineModel."""
     examples = read_examples(tables.spark, args.examples or tables.path("labeled_notes"))
@@ -182,6 +191,11 @@ def import_edited(tables: Warehouse, args: Arguments) -> None:
     untrusted.import_edited(tables.spark, args.files, f"{args.output}/usable", f"{args.output}/set_aside", args.strict)
 
 
+def import_typed(tables: Warehouse, args: Arguments) -> None:
+    """Store any CSV files as a table with inferred types, listing the values and records that do not fit."""
+    untrusted.import_typed(tables.spark, args.files, args.output, args.widen)
+
+
 def profile(tables: Warehouse, args: Arguments) -> None:
     """Infer the type of every column of any CSV files, and list the records that had to be ignored."""
     found = untrusted.profile_files(tables.spark, args.files)
@@ -271,6 +285,9 @@ def _options() -> dict[str, dict]:
             "metavar": "COLUMNS",
             "help": "the source's partition columns that spell the day of creation, such as year,month,day",
         },
+        "--feed": {"help": "table whose arrivals of yesterday go into the archive --source; late ones are staged too"},
+        "--with-late": {**flag, "help": "judge each note's revision as of its own run date, as --feed needs"},
+        "--widen": {**flag, "help": "give a column the type that fits all its values, not the usual one"},
         "--terminology": {"help": "path or catalog name of keywords to extract by, instead of the built-in ones"},
         "--buckets": {"type": int, "help": "default: one for each shuffle partition"},
         "--registry": {"help": "path or catalog name of the known documents"},
@@ -303,9 +320,9 @@ def _options() -> dict[str, dict]:
 
 _SOURCE = "--source --column --partitioned-by"
 _COMMANDS = {
-    "daily": (daily, f"--data --run-date {_SOURCE} --terminology --registry --staging --model --resume --pause"),
-    "extract": (extract, f"--data --run-date {_SOURCE} --terminology --staging"),
-    "filter": (filter_new, "--data --run-date --registry --staging"),
+    "daily": (daily, f"--data --run-date {_SOURCE} --feed --terminology --registry --staging --model --resume --pause"),
+    "extract": (extract, f"--data --run-date {_SOURCE} --feed --terminology --staging"),
+    "filter": (filter_new, "--data --run-date --registry --staging --with-late"),
     "clean": (clean, "--data --delivered --strict"),
     "classify": (classify, "--data --delivered --strict --model"),
     "register": (register, "--data --run-date --registry"),
@@ -319,11 +336,13 @@ _COMMANDS = {
         train,
         "--data --examples --test-share --folds --top-terms --hide-test-text --max-tokens --min-df --max-terms",
     ),
+    "refresh": (refresh, "--data model_folder --examples --c --class-weight --min-df --max-terms"),
     "train-chain": (train_chain, "--data --examples --c --class-weight"),
     "apply-chain": (apply_chain, "model_folder notes"),
     "assess": (assess, "model_folder files"),
     "import": (import_labels, "files"),
     "import-edited": (import_edited, "files --strict"),
+    "import-typed": (import_typed, "files --widen"),
     "profile": (profile, "files"),
     "watch": (watch, "--data folder --every"),
     "query": (query, "--data name"),

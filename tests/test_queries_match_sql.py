@@ -28,8 +28,10 @@ STATEMENTS = {
     daily.backfill_daily_runs: daily.BACKFILLED_BATCHES_SQL,
     daily.partitioned_extract: daily.STAGED_NOTES_SQL,
     daily.bucketed_registry_runs: daily.SUCCESSIVE_BATCHES_SQL,
+    daily.fed_archive_runs: daily.BATCHES_WITH_LATE_NOTES_SQL,
     batches.read_batch_records: batches.PARSED_RECORDS_SQL,
     batches.validate_batch_files: batches.FILE_SUMMARY_SQL,
+    batches.odd_csv_values: batches.ODD_VALUES_SQL,
     batches.dated_batch_rerun: batches.BATCHES_AFTER_RERUN_SQL,
     maintenance.model_save_load: maintenance.MARGINS_BY_MODEL_SQL,
     maintenance.register_new_documents: maintenance.EXTENDED_REGISTRY_SQL,
@@ -106,6 +108,7 @@ ALWAYS_ON_EMPTY_TABLES = (
     daily.daily_triage_run,
     daily.partitioned_extract,
     daily.bucketed_registry_runs,
+    daily.fed_archive_runs,
     maintenance.merge_note_revisions,
     selection.terminology_search,
     features.vocabulary_idf,

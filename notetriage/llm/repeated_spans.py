@@ -13,6 +13,7 @@ short substrings. Equal windows have equal anchors, so the suffix array can be s
 4. Blocks learn which of their windows an earlier document has, and cut them out.
 
 Hashes only decide where a suffix is sorted, never whether it matches, so the result is exact.
+Where there are very many blocks and shards, what they tell each other goes through relays.
 """
 
 from __future__ import annotations
@@ -22,18 +23,20 @@ import math
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from notetriage.errors import ConfigurationError
 from notetriage.llm import ragged
 from notetriage.llm.corpus import each_copy, whole_text
+from notetriage.llm.routes import Direct, Relayed
 from notetriage.session import SESSION_DEFAULTS
 
 _INTS, _LONGS, _BYTES = pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int8())
@@ -75,6 +78,8 @@ _RAW_DEFLATE = -zlib.MAX_WBITS
 _LAST_ID = np.iinfo(np.int64).max
 # What a row takes in a block besides its text.
 _ROW_BYTES = 32
+# With more shards than this, a block has under 512 bytes of text for each, too little to compress.
+MAX_DIRECT_SHARDS = 1 << 13
 
 # Every number modulo 32 is the difference of two of these seven.
 PERIOD = 32
@@ -102,6 +107,7 @@ def remove_repeated_spans(
     block_bytes: int = 4 << 20,
     bucket_size: int = 1 << 16,
     crowded_load: int = 1 << 19,
+    max_direct_shards: int = MAX_DIRECT_SHARDS,
 ) -> DataFrame:
     """Remove each byte covered by ``min_length`` bytes that also start in a document with a smaller id.
 
@@ -112,8 +118,9 @@ def remove_repeated_spans(
     A null text is empty. Rows with equal ids remove nothing from each other, and a null id comes
     after all others. Other columns are ignored, and an empty table gives an empty result.
 
-    The last three arguments bound a task's memory and never change the result: the text in a block,
-    the suffixes sorted at once, and the windows of one anchor that may meet in a shard.
+    The last four arguments bound a task's work and never change the result: the text in a block, the
+    suffixes sorted at once, the windows of one anchor that may meet in a shard, and the shards that a
+    block may address without relays.
     """
     if min_length < 8:
         raise ConfigurationError("A repeated span must be at least 8 bytes long")
@@ -131,29 +138,42 @@ def remove_repeated_spans(
     else:
         texts = texts.withColumn("copies", F.lit(1).cast("long"))
     count = max(math.ceil(total_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    search = RepeatSearch(min_length, count, crowded_load, bucket_size)
-
-    # All three readers of the blocks share one shuffle of the text.
-    block = F.pmod(F.xxhash64("doc_id", "text"), count).cast("int")
-    blocks = texts.withColumn("block", block).groupBy("block")
-    listed = blocks.applyInArrow(lambda rows: search.list_anchors(rows), from_arrow_schema(ANCHOR_LOADS))
-    shared = listed.groupBy("shard").applyInArrow(
-        lambda rows: search.find_shared(rows), from_arrow_schema(SHARED_ANCHORS)
-    )
-    pieces = blocks.cogroup(shared.groupBy("block")).applyInArrow(
-        lambda rows, answers: search.cut_pieces(rows, answers), from_arrow_schema(PIECES)
-    )
-    findings = pieces.groupBy("shard").applyInArrow(
-        lambda rows: search.find_repeats(rows), from_arrow_schema(FINDINGS)
-    )
-    cut = blocks.cogroup(findings.groupBy("block")).applyInArrow(
-        lambda rows, answers: search.cut_repeats(rows, answers), from_arrow_schema(RESULT)
-    )
+    relayed = count > max_direct_shards
+    search = RepeatSearch(min_length, count, crowded_load, bucket_size, not relayed)
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count).cast("int")).groupBy("block")
+    cut = _searched(blocks, search, partial(Relayed, n_addresses=count) if relayed else Direct)
     if overflows:
         cut = each_copy(cut, spread_by=F.xxhash64("doc_id", "n_bytes", "kept"))
     return cut.select("doc_id", "n_bytes", "spans", "kept")
 
 
+def _searched(blocks: GroupedData, search: RepeatSearch, route: Callable[..., Direct | Relayed]) -> DataFrame:
+    """The steps of the search, and the four messages between them. The text is shuffled once for all of them."""
+    loads, answers = route(ANCHOR_LOADS, "shard"), route(SHARED_ANCHORS, "block")
+    pieces, findings = route(PIECES, "shard"), route(FINDINGS, "block")
+
+    def list_anchors(key, docs):
+        return loads.send(search.list_anchors(docs), key[0].as_py())
+
+    def find_shared(key, arrived):
+        return answers.send(search.find_shared(loads.receive(arrived)), key[0].as_py())
+
+    def cut_pieces(key, docs, arrived):
+        return pieces.send(search.cut_pieces(docs, answers.receive(arrived)), key[0].as_py())
+
+    def find_repeats(key, arrived):
+        return findings.send(search.find_repeats(pieces.receive(arrived)), key[0].as_py())
+
+    def cut_repeats(docs, arrived):
+        return search.cut_repeats(docs, findings.receive(arrived))
+
+    listed = blocks.applyInArrow(list_anchors, loads.sent_as)
+    shared = loads.deliver(listed).applyInArrow(find_shared, answers.sent_as)
+    cut_out = blocks.cogroup(answers.deliver(shared)).applyInArrow(cut_pieces, pieces.sent_as)
+    found = pieces.deliver(cut_out).applyInArrow(find_repeats, findings.sent_as)
+    return blocks.cogroup(findings.deliver(found)).applyInArrow(cut_repeats, from_arrow_schema(RESULT))
+
+
 class _Block:
     """The documents of one block, end to end, in an order that is the same in every pass."""
 
@@ -176,6 +196,8 @@ class RepeatSearch:
     shards: int
     crowded_load: int
     bucket_size: int
+    # Whether the pieces for each shard are compressed. Relays compress whole parcels instead.
+    deflates: bool = True
 
     def list_anchors(self, docs: pa.Table) -> pa.Table:
         """Block: each distinct anchor, with the number of its windows if several documents have it."""
@@ -240,8 +262,7 @@ class RepeatSearch:
         windows, per_parcel = ragged.flat_items(parcels["windows"])
         windows = windows.astype(np.int64)
         first_docs, _ = ragged.flat_items(parcels["first_docs"])
-        inflated = (zlib.decompress(packed, _RAW_DEFLATE) for packed in parcels["content"].to_pylist())
-        content = np.frombuffer(b"".join(inflated), np.uint8)
+        content = self._unpacked(parcels["content"])
         pieces = ragged.binary_column(content, ragged.offsets_of(windows + self.length - 1)).dictionary_encode()
         piece_of = pieces.indices.to_numpy()
         ages = np.full(len(pieces.dictionary), _LAST_ID)
@@ -343,11 +364,21 @@ class RepeatSearch:
             numbered + rows[:-1],
             ragged.list_column(uses["windows"][first_use[order]], rows),
             ragged.list_column(ages[first_use[order]], rows),
-            [zlib.compress(data[first:end], 1, _RAW_DEFLATE) for first, end in pairwise(offsets[rows])],
+            self._packed(data, offsets[rows]),
             pa.nulls(len(addressed)),
         ]
         return pa.table(columns, schema=PIECES)
 
+    def _packed(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        if not self.deflates:
+            return ragged.binary_column(data, offsets)
+        return pa.array([zlib.compress(data[first:end], 1, _RAW_DEFLATE) for first, end in pairwise(offsets)])
+
+    def _unpacked(self, contents: pa.ChunkedArray) -> np.ndarray:
+        if not self.deflates:
+            return ragged.flat_bytes(contents)[0]
+        return np.frombuffer(b"".join(zlib.decompress(one, _RAW_DEFLATE) for one in contents.to_pylist()), np.uint8)
+
     def _shard_by_content(self, single_windows: pa.Array) -> np.ndarray:
         hashes = np.zeros(len(single_windows), np.uint64)
         for column in ragged.flat_bytes(single_windows)[0].reshape(-1, self.length).T:

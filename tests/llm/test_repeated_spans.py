@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 
 from notetriage.errors import ConfigurationError
 from notetriage.llm import repeated_spans
-from notetriage.llm.repeated_spans import COVER, PERIOD, RepeatSearch, SuffixSorter, remove_repeated_spans
+from notetriage.llm.repeated_spans import COVER, PERIOD, PIECES, RepeatSearch, SuffixSorter, remove_repeated_spans
+from notetriage.llm.routes import Relayed
 from tests.llm import brute_force
 from tests.llm.brute_force import bag
 from tests.test_kernels import repeatable
@@ -82,8 +83,24 @@ def test_on_awkward_rows(docs, rows):
     assert bag(found) == bag(brute_force.repeated_spans(rows, 50))
 
 
-def test_the_text_is_shuffled_once(docs, capsys):
-    found = remove_repeated_spans(docs)
+def test_relays_change_nothing(docs, rows, no_docs):
+    found = remove_repeated_spans(docs, block_bytes=20_000, crowded_load=10_000, max_direct_shards=1)
+    assert bag(found) == bag(brute_force.repeated_spans(rows, 50))
+    assert remove_repeated_spans(no_docs, max_direct_shards=1).collect() == []
+
+
+def test_a_block_sends_few_rows_to_very_many_shards():
+    shards, dice = 250_000, random.Random(3)
+    texts = [dice.randbytes(500) for _ in range(400)] * 2
+    block = pa.table({"doc_id": range(800), "text": texts, "copies": [1] * 800, "block": [7] * 800})
+    search = RepeatSearch(50, shards, 10**6, 1000, deflates=False)
+    pieces = search.cut_pieces(block, search.find_shared(search.list_anchors(block)))
+    assert Relayed(PIECES, "shard", shards).send(pieces, 7).num_rows <= 500 < 10_000 < pieces.num_rows
+
+
+@pytest.mark.parametrize("max_direct_shards", [1, 100])
+def test_the_text_is_shuffled_once(docs, capsys, max_direct_shards):
+    found = remove_repeated_spans(docs, max_direct_shards=max_direct_shards)
     found.collect()
     found.explain()
     final_plan = capsys.readouterr().out.partition("Initial Plan")[0]

@@ -85,6 +85,8 @@ def align(docs: DataFrame, byte_tokenizer_file: str, piece_model_file: str) -> D
     sides = byte_vocabulary(side_a), vars(any_piece_model(side_b))
     if max(len(side["surfaces"]) for side in sides) > 1 << _ID_BITS:
         raise ConfigurationError(f"A vocabulary may have {1 << _ID_BITS} entries at most")
+    if sides[1]["space_follows"]:
+        raise ConfigurationError("Side B must put its added space in front of a text, as side A does")
     sent = docs.sparkSession.sparkContext.broadcast(sides)
 
     @F.arrow_udf(_ALIGNMENT)

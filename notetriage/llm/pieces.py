@@ -1,7 +1,7 @@
 """Encoding texts with a SentencePiece model, keeping each piece's place in the original, and decoding ids.
 
 A model normalises a text before it splits it. At each position the longest rule of its compiled
-character map applies, spaces may be squeezed, and one is put in front. Here every normalised byte
+character map applies, spaces may be squeezed, and one is added. Here every normalised byte
 records the source byte at which its rule began. A piece's span is then the sources of its two ends,
 so a label on the original text can be carried over to the tokens and back.
 
@@ -282,7 +282,13 @@ class PieceEncoder:
         else:
             text, filled = _with_plain_spaces(text), np.diff(offsets) > 0
             beginnings = offsets[:-1][filled]
-        return _with_space_in_front(text, filled, beginnings) if self._model.adds_space else text
+        if not self._model.adds_space:
+            return text
+        if not self._model.space_follows:
+            return _with_space_in_front(text, filled, beginnings)
+        # This space comes after the squeezing, so it stays even where the rules have deleted all else.
+        not_blank = np.diff(ragged.offsets_of(~blank)[offsets]) > 0
+        return _with_space_behind(text, not_blank if self._model.squeezes_spaces else filled)
 
     def _split_whole(self, text: bytes) -> np.ndarray:
         ids = np.array(self._library.encode(text), np.int32)
@@ -329,9 +335,16 @@ def _with_space_in_front(text: Aligned, wanted: np.ndarray, beginnings: np.ndarr
     return Aligned(data, text.offsets + ragged.offsets_of(wanted), sources, text.limits)
 
 
+def _with_space_behind(text: Aligned, wanted: np.ndarray) -> Aligned:
+    ends = text.offsets[1:][wanted]
+    data, sources = np.insert(text.data, ends, _SPACE), np.insert(text.sources, ends, text.limits[wanted])
+    return Aligned(data, text.offsets + ragged.offsets_of(wanted), sources, text.limits)
+
+
 class PieceDecoder:
     def __init__(self, model: PieceModel):
         self._model = model
+        self._rules = CharacterMap(model.decoding_map) if model.decoding_map else None
         spaced = pc.and_(pc.starts_with(model.surfaces, " "), np.isin(model.kinds, TEXT_KINDS))
         strips = pc.and_(spaced, model.adds_space or model.squeezes_spaces)
         opening = pc.if_else(strips, pc.binary_replace_slice(model.surfaces, 0, 1, ""), model.surfaces)
@@ -352,6 +365,8 @@ class PieceDecoder:
         # Byte pieces form a character only if no other piece, however invisible, stands between them.
         broken = ragged.broken_utf8(data, np.union1d(bounds[offsets], bounds[:-1][~visible]))
         text = Aligned.unchanged(data, bounds[offsets]).replace(broken, 1, _REPLACEMENT)
+        if self._rules:
+            text = text.replace(*self._rules.matches(text.data, text.offsets))
         return ragged.binary_column(text.data, text.offsets).view(pa.string())
 
 

@@ -38,7 +38,8 @@ _TRAINER = {
     46: "bos_piece",
     47: "eos_piece",
 }
-_NORMALIZER = {2: "precompiled_charsmap", 3: "add_dummy_prefix", 4: "remove_extra_whitespaces", 5: "escape_whitespaces"}
+_SPACE_OPTIONS = {3: "add_dummy_prefix", 4: "remove_extra_whitespaces", 5: "escape_whitespaces"}
+_NORMALIZER = {2: "precompiled_charsmap", **_SPACE_OPTIONS}
 _BPE, _WHOLE_WORDS = 2, 3
 
 _REMEMBERED_BYTES = 32 << 20
@@ -71,10 +72,14 @@ class PieceModel:
     merges: dict | None
     # A model that merging pairs cannot apply has no ``merges``, and keeps its whole file instead.
     serialized: bytes | None
+    # The rules for a text before it is split, and for one that has been decoded.
     character_map: bytes
+    decoding_map: bytes
     # The user-defined pieces, which no rule of the character map may change.
     symbols: list[bytes]
     adds_space: bool
+    # Whether a piece holds the space after its word, so that the added one comes last.
+    space_follows: bool
     squeezes_spaces: bool
     byte_fallback: bool
     begin_id: int | None
@@ -83,14 +88,14 @@ class PieceModel:
 
 def piece_model(serialized: bytes) -> PieceModel:
     """Unpack a model. Unigram models, user-defined symbols and the like split text otherwise, and are refused."""
-    if (model := any_piece_model(serialized)).merges is None:
+    if (model := any_piece_model(serialized)).merges is None or model.space_follows:
         raise ConfigurationError("Only plain BPE models can be applied by merging pairs")
     return model
 
 
 @lru_cache(maxsize=2)
 def any_piece_model(serialized: bytes) -> PieceModel:
-    """Unpack a BPE, unigram or character model that writes spaces as usual and has no rules for decoding."""
+    """Unpack a BPE, unigram or character model that writes its spaces as marks."""
     model = defaultdict(list)
     for name, value in _fields(serialized, _MODEL):
         model[name].append(value)
@@ -99,12 +104,15 @@ def any_piece_model(serialized: bytes) -> PieceModel:
     normalizer = dict(_fields(b"".join(model["normalizer_spec"]), _NORMALIZER))
     denormalizer = dict(_fields(b"".join(model["denormalizer_spec"]), _NORMALIZER))
     names, kinds = [piece["piece"].decode() for piece in pieces], [piece.get("type", NORMAL) for piece in pieces]
-    spaces_as_usual = normalizer.get("escape_whitespaces", True) and not trainer.get("treat_whitespace_as_suffix")
+    marks_spaces = normalizer.get("escape_whitespaces", True) and SPACE_MARK in names
     symbols = [name.encode() for name, kind in zip(names, kinds) if kind == USER_DEFINED]
-    if not spaces_as_usual or SPACE_MARK not in names or any(b" " in symbol for symbol in symbols):
-        raise ConfigurationError(f"The model must write every space as a piece {SPACE_MARK} before its word")
-    if trainer.get("model_type") == _WHOLE_WORDS or denormalizer.get("precompiled_charsmap"):
-        raise ConfigurationError("Models of whole words, and models with rules for decoding, are not supported")
+    if not marks_spaces or any(b" " in symbol for symbol in symbols):
+        raise ConfigurationError(f"The model must write every space as {SPACE_MARK}, and have that as a piece")
+    if trainer.get("model_type") == _WHOLE_WORDS:
+        raise ConfigurationError("Models of whole words are not supported")
+    decoding_map = denormalizer.get("precompiled_charsmap", b"")
+    if decoding_map and any(denormalizer.get(option, True) for option in _SPACE_OPTIONS.values()):
+        raise ConfigurationError("The rules for decoding must leave spaces alone")
     plain = trainer.get("model_type") == _BPE and not {USER_DEFINED, UNUSED} & set(kinds)
 
     def surface(name: str, kind: int) -> bytes:
@@ -125,8 +133,10 @@ def any_piece_model(serialized: bytes) -> PieceModel:
         merges=merge_tables({surfaces[index].decode(): rank for index, rank in zip(normal, ranks)}) if plain else None,
         serialized=None if plain else serialized,
         character_map=normalizer.get("precompiled_charsmap", b""),
+        decoding_map=decoding_map,
         symbols=symbols,
         adds_space=bool(normalizer.get("add_dummy_prefix", True)),
+        space_follows=bool(trainer.get("treat_whitespace_as_suffix")),
         squeezes_spaces=bool(normalizer.get("remove_extra_whitespaces", True)),
         byte_fallback=bool(trainer.get("byte_fallback")),
         begin_id=controls.get(trainer.get("bos_piece", b"<s>")),

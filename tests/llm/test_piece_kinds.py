@@ -1,4 +1,4 @@
-"""Unigram and character models, and user-defined pieces, against the sentencepiece library.
+"""Other kinds of model, user-defined pieces and rules for decoding, against the sentencepiece library.
 
 The models are made up for the tests: the published one with fields overridden, and a tiny one by hand.
 """
@@ -23,6 +23,7 @@ from notetriage.llm.vocabularies import (
     UNUSED,
     USER_DEFINED,
     any_piece_model,
+    piece_model,
     read_tokenizer,
     tokenizer_file,
 )
@@ -31,6 +32,8 @@ from tests.llm.test_pieces import field, fragments, rules
 from tests.test_kernels import repeatable
 
 UNIGRAM, BPE, WORDS, CHARACTERS = (field(2, field(3, kind)) for kind in range(1, 5))
+SPACES_AFTER_WORDS = field(2, field(24, 1))
+SPACES_LEFT_ALONE = field(3, 0) + field(4, 0) + field(5, 0)
 # Symbols that begin each other, overlap, reach across words, or that a character map would rewrite.
 SYMBOLS = ["<turn>", "<turn>>", "n><t", "\n\n", "\n\n\n", "▁of▁the", "ﬁＡ", "\u0301e", "<MASK>"]
 
@@ -60,6 +63,9 @@ MODELS = {
     "symbols before rules": lambda: published() + symbols() + field(3, rules("nmt_nfkc_cf") + field(4, 1)),
     "unigram without bytes": lambda: tiny() + symbols() + UNIGRAM + field(3, rules("nmt_nfkc")),
     "pairs with an unused piece": lambda: tiny() + BPE,
+    "spaces after words": lambda: published() + SPACES_AFTER_WORDS,
+    "squeezed spaces after words": lambda: tiny() + UNIGRAM + SPACES_AFTER_WORDS + field(3, rules("nmt_nfkc")),
+    "rules for decoding": lambda: published() + field(5, rules("nmt_nfkc_cf") + SPACES_LEFT_ALONE),
 }
 
 parts = fragments | st.sampled_from([*SYMBOLS, " of the", "<tur", "e"]).map(str.encode)
@@ -123,10 +129,25 @@ def test_such_a_model_can_be_aligned(frame, tmp_path):
     assert found[2] == found[3] == ([], [], [], [])
 
 
+@pytest.mark.parametrize("text", ["", "  ", "\x01", " \x01 ", "▁", "a  ", " the\u3000"])
+def test_the_space_behind_texts_that_shrink_to_little_or_nothing(text):
+    library, encoder, _ = variant("squeezed spaces after words")
+    *columns, _ = encoder.encode(pa.array([text]))
+    assert list(zip(*columns)) == library_pieces(library, text.encode())
+
+
+def test_spaces_after_words_can_be_neither_aligned_nor_counted_by_word(no_docs, tmp_path):
+    (tmp_path / "model").write_bytes(MODELS["spaces after words"]())
+    with pytest.raises(ConfigurationError):
+        align(no_docs, tokenizer_file(BYTE_TOKENIZER), str(tmp_path / "model"))
+    with pytest.raises(ConfigurationError):
+        piece_model(MODELS["spaces after words"]())
+
+
 REFUSED = {
     "whole words": WORDS,
-    "spaces after words": field(2, field(24, 1)),
-    "rules for decoding": field(5, field(2, b"x")),
+    "unmarked spaces": field(3, field(5, 0)),
+    "rules for decoding that add a space": field(5, field(2, b"x")),
     "a plain space in a symbol": piece("a b", USER_DEFINED),
 }
 

@@ -39,8 +39,8 @@ _MOST_WAVES = 12
 
 NO_FOLD = -1
 
-# With fewer examples than this, over all fits, further tasks cost a pass more time than they save.
-_EXAMPLES_WORTH_SPREADING = 100_000
+# Every task is sent all the vectors and sends its own back, which only pays for this many examples or more.
+_EXAMPLES_PER_TASK = 4_000
 
 # The objective curves by at least 1 and notes have unit length, so the length of the gradient
 # limits how far any margin can be from its optimum.
@@ -141,8 +141,7 @@ def run_trials(
     """
     examples = vectors.rows.select("label", "fold", "indices", "values")
     head = Head.of(examples, head_size)
-    if sum(trial.objective.n_examples for trial in trials) > _EXAMPLES_WORTH_SPREADING:
-        examples = spread(examples)
+    examples = _in_worthwhile_tasks(examples, max(trial.objective.n_examples for trial in trials))
     outcomes = []
     for wave in waves(trials, vectors.width, max_dense):
         coefficients = coefficients_for(examples, vectors.width, len(wave), max_dense)
@@ -161,6 +160,13 @@ def waves(trials: Sequence[Trial], width: int, max_dense: int) -> list[Sequence[
     return [trials[first : first + size] for first in range(0, len(trials), size)]
 
 
+def _in_worthwhile_tasks(examples: DataFrame, n_examples: int) -> DataFrame:
+    n_tasks = math.ceil(n_examples / _EXAMPLES_PER_TASK)
+    if n_tasks >= examples.sparkSession.sparkContext.defaultParallelism:
+        return spread(examples)
+    return examples.repartition(n_tasks)
+
+
 def _descend(coefficients: Coefficients, trials: Sequence[Trial], head: Head, start: Start | None) -> list[Outcome]:
     if start:
         coefficients.begin_at(start.coefficients)

@@ -19,6 +19,7 @@ from notetriage import queries
 from notetriage.errors import TriageError
 from notetriage.learning.chain import load_pipeline
 from notetriage.learning.optimizer import CLASS_WEIGHTS, Setting
+from notetriage.operators.cleaning import Cleaner
 from notetriage.operators.phrases import PhraseExpander
 from notetriage.operators.sampling import N_FOLDS, TEST_SHARE
 from notetriage.operators.scoring import Classifier, Scorer
@@ -28,7 +29,7 @@ from notetriage.plans import maintenance, stages, training, untrusted
 from notetriage.plans.reporting import log, report_count
 from notetriage.plans.stages import DailyRun, backfill
 from notetriage.session import SESSION_DEFAULTS, spread
-from notetriage.settings import EXTRACT_KEYWORDS, Keywords
+from notetriage.settings import EXTRACT_KEYWORDS
 from notetriage.sources.archive import partition_by_day, partitions_for_runs
 from notetriage.sources.batches import BatchSource, BatchStore
 from notetriage.sources.deliveries import DropFolder
@@ -57,17 +58,17 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def daily(tables: Warehouse, args: Arguments) -> None:
     """Run a whole day: extract, filter, clean and classify."""
-    store = BatchStore(tables.spark, args.output)
+    store, classifier = BatchStore(tables.spark, args.output), _classifier(tables, args)
     DailyRun(
         args.run_date,
         source=_source(tables, args),
         registry=_registry(tables, args),
         staging=_staging(args),
         store=store,
-        classifier=_classifier(tables, args),
+        classifier=classifier,
         column_names=dict(args.column),
         pause=args.pause,
-        keywords=_keywords(tables, args),
+        keywords=classifier.cleaner.terminology or EXTRACT_KEYWORDS,
         partitioned_by=args.partitioned_by,
         feed=args.feed,
     ).run(args.resume)
@@ -75,7 +76,7 @@ def daily(tables: Warehouse, args: Arguments) -> None:
 
 def extract(tables: Warehouse, args: Arguments) -> None:
     """Replace the staging table by yesterday's keyword notes."""
-    options = dict(args.column), _keywords(tables, args), args.partitioned_by, args.feed
+    options = dict(args.column), _terminology(tables, args) or EXTRACT_KEYWORDS, args.partitioned_by, args.feed
     stages.extract(tables.spark, _source(tables, args), _staging(args), args.run_date, *options)
 
 
@@ -88,7 +89,7 @@ def filter_new(tables: Warehouse, args: Arguments) -> None:
 def clean(tables: Warehouse, args: Arguments) -> None:
     """Clean the newest new batch."""
     store = BatchStore(tables.spark, args.output)
-    stages.clean_batch(_batches(store, args), store, tables.serving_cleaner(), strict=args.strict)
+    stages.clean_batch(_batches(store, args), store, _cleaner(tables, args), strict=args.strict)
 
 
 def classify(tables: Warehouse, args: Arguments) -> None:
@@ -106,9 +107,9 @@ def register(tables: Warehouse, args: Arguments) -> None:
 def backfill_runs(tables: Warehouse, args: Arguments) -> None:
     """Rebuild the review batches of a range of past run dates."""
     live = partitions_for_runs(_table(tables, _source(tables, args)), args.first, args.last, args.partitioned_by)
-    notes, known = staged_columns(spread(live), dict(args.column)), _table(tables, _registry(tables, args))
-    store = BatchStore(tables.spark, args.output)
-    backfill(notes, known, _classifier(tables, args), store, args.first, args.last)
+    notes, known = staged_columns(spread(live), dict(args.column)), Registry(tables.spark, _registry(tables, args))
+    store, classifier = BatchStore(tables.spark, args.output), _classifier(tables, args)
+    backfill(notes, known, classifier, store, args.first, args.last, classifier.cleaner.terminology or EXTRACT_KEYWORDS)
 
 
 def partition(tables: Warehouse, args: Arguments) -> None:
@@ -124,7 +125,7 @@ def bucket_registry(tables: Warehouse, args: Arguments) -> None:
 def clean_damaged(tables: Warehouse, args: Arguments) -> None:
     """Clean staged notes whose text may be any bytes, passing on and listing those that fail."""
     notes, store = spread(_table(tables, args.notes)), BatchStore(tables.spark, args.output)
-    untrusted.clean_delivery(notes, tables.serving_cleaner(), store, args.run_date)
+    untrusted.clean_delivery(notes, _cleaner(tables, args), store, args.run_date)
 
 
 def search(tables: Warehouse, args: Arguments) -> None:
@@ -165,8 +166,8 @@ def refresh(tables: Warehouse, args: Arguments) -> None:
 def train_chain(tables: Warehouse, args: Arguments) -> None:
     """Fit the serving cleaning, TF-IDF and the classifier, and save them as one PipelineModel."""
     examples = read_examples(tables.spark, args.examples or tables.path("labeled_notes"))
-    setting = Setting(args.c, args.class_weight)
-    training.train_chain(examples, tables.serving_cleaner(), tables.text_settings, setting, args.output)
+    setting = None if args.tune else Setting(args.c, args.class_weight)
+    training.train_chain(examples, _cleaner(tables, args), tables.text_settings, setting, args.output)
 
 
 def apply_chain(tables: Warehouse, args: Arguments) -> None:
@@ -229,8 +230,12 @@ def _table(tables: Warehouse, location: str) -> DataFrame:
     return tables.spark.read.parquet(location) if "/" in location else tables.spark.read.table(location)
 
 
-def _keywords(tables: Warehouse, args: Arguments) -> Keywords | Terminology:
-    return Terminology(_table(tables, args.terminology)) if args.terminology else EXTRACT_KEYWORDS
+def _terminology(tables: Warehouse, args: Arguments) -> Terminology | None:
+    return Terminology(_table(tables, args.terminology)) if args.terminology else None
+
+
+def _cleaner(tables: Warehouse, args: Arguments) -> Cleaner:
+    return tables.serving_cleaner(_terminology(tables, args), _table(tables, args.phrases) if args.phrases else None)
 
 
 def _source(tables: Warehouse, args: Arguments) -> str:
@@ -254,7 +259,7 @@ def _scorer(tables: Warehouse, args: Arguments) -> Scorer:
 
 
 def _classifier(tables: Warehouse, args: Arguments) -> Classifier:
-    return Classifier(tables.serving_cleaner(), _scorer(tables, args))
+    return Classifier(_cleaner(tables, args), _scorer(tables, args))
 
 
 def _column_pair(text: str) -> tuple[str, str]:
@@ -288,7 +293,9 @@ def _options() -> dict[str, dict]:
         "--feed": {"help": "table whose arrivals of yesterday go into the archive --source; late ones are staged too"},
         "--with-late": {**flag, "help": "judge each note's revision as of its own run date, as --feed needs"},
         "--widen": {**flag, "help": "give a column the type that fits all its values, not the usual one"},
-        "--terminology": {"help": "path or catalog name of keywords to extract by, instead of the built-in ones"},
+        "--terminology": {"help": "table of keywords that alone choose the notes, and that keep further sentences"},
+        "--phrases": {"help": "table with abbreviation and expansion, whose entries may hold punctuation or spaces"},
+        "--tune": {**flag, "help": "choose --c and --class-weight by cross-validation"},
         "--buckets": {"type": int, "help": "default: one for each shuffle partition"},
         "--registry": {"help": "path or catalog name of the known documents"},
         "--staging": {"help": "path or catalog name of the staging table"},
@@ -319,17 +326,18 @@ def _options() -> dict[str, dict]:
 
 
 _SOURCE = "--source --column --partitioned-by"
+_CLEANING = "--terminology --phrases"
 _COMMANDS = {
-    "daily": (daily, f"--data --run-date {_SOURCE} --feed --terminology --registry --staging --model --resume --pause"),
+    "daily": (daily, f"--data --run-date {_SOURCE} --feed {_CLEANING} --registry --staging --model --resume --pause"),
     "extract": (extract, f"--data --run-date {_SOURCE} --feed --terminology --staging"),
     "filter": (filter_new, "--data --run-date --registry --staging --with-late"),
-    "clean": (clean, "--data --delivered --strict"),
+    "clean": (clean, f"--data --delivered --strict {_CLEANING}"),
     "classify": (classify, "--data --delivered --strict --model"),
     "register": (register, "--data --run-date --registry"),
-    "backfill": (backfill_runs, f"--data --first --last {_SOURCE} --registry --model"),
+    "backfill": (backfill_runs, f"--data --first --last {_SOURCE} {_CLEANING} --registry --model"),
     "partition": (partition, "notes --column"),
     "bucket-registry": (bucket_registry, "--data --registry --buckets"),
-    "clean-damaged": (clean_damaged, "--data notes --run-date"),
+    "clean-damaged": (clean_damaged, f"--data notes --run-date {_CLEANING}"),
     "search": (search, "notes keywords"),
     "expand": (expand, "notes dictionary"),
     "train": (
@@ -337,7 +345,7 @@ _COMMANDS = {
         "--data --examples --test-share --folds --top-terms --hide-test-text --max-tokens --min-df --max-terms",
     ),
     "refresh": (refresh, "--data model_folder --examples --c --class-weight --min-df --max-terms"),
-    "train-chain": (train_chain, "--data --examples --c --class-weight"),
+    "train-chain": (train_chain, f"--data --examples {_CLEANING} --c --class-weight --tune"),
     "apply-chain": (apply_chain, "model_folder notes"),
     "assess": (assess, "model_folder files"),
     "import": (import_labels, "files"),

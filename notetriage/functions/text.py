@@ -80,9 +80,17 @@ def sentences(text: Column, abbreviations: Sequence[str] = SENTENCE_ABBREVIATION
     return F.regexp_extract_all(text, F.lit(f"(?=[^{WHITE_SPACE}]){body}{ending}"), 0)
 
 
-def join_matching(pieces: Column, keywords: Keywords) -> Column:
-    """The sentences that hold a keyword, joined by a space in their order; empty if none does."""
-    return F.array_join(F.filter(pieces, lambda piece: has_keyword(piece, keywords)), " ")
+def join_matching(pieces: Column, keywords: Keywords, flagged: Column | None = None) -> Column:
+    """The sentences that hold a keyword, joined by a space in their order; empty if none does.
+
+    A sentence also counts if the array ``flagged`` is true at its place.
+    """
+
+    def counts(piece: Column, place: Column) -> Column:
+        found = has_keyword(piece, keywords)
+        return found if flagged is None else F.get(flagged, place) | found
+
+    return F.array_join(F.filter(pieces, counts), " ")
 
 
 def normalize(text: Column) -> Column:

@@ -6,6 +6,7 @@ from collections import Counter
 from operator import itemgetter
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 
 HITS = pa.struct(
@@ -37,3 +38,11 @@ def find_keywords(index: Index, texts: pa.Array, sentences: pa.Array) -> pa.Stru
         return len(counts), counts.total(), ranked[min(counts)].as_py(), places
 
     return pa.array(map(hits, texts.to_pylist(), sentences), HITS)
+
+
+def flag_sentences(index: Index, sentences: pa.Array) -> pa.Array:
+    """For each list of sentences, whether each holds a keyword. A null list gives an empty one."""
+    automaton, ranked = index
+    flags = [len(ranked) > 0 and any(automaton.iter(sentence)) for sentence in sentences.flatten().to_pylist()]
+    offsets = np.append(0, np.cumsum(sentences.value_lengths().fill_null(0).to_numpy()))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flags, pa.bool_()))

@@ -8,9 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notetriage.functions.arrays import computed_once
 from notetriage.functions.text import join_matching, normalize, sentences
 from notetriage.operators.boundaries import BoundaryModel
 from notetriage.operators.lexicon import Rewriter
+from notetriage.operators.terminology import Terminology
 from notetriage.settings import TRAINING_KEYWORDS, Keywords
 
 STATUSES = ("cleaned", "failed", "missing")
@@ -37,6 +39,8 @@ class Cleaner:
     rewriters: Sequence[Rewriter] = ()
     # Without a learned model, sentences are split by the fixed rule.
     boundaries: BoundaryModel | None = None
+    # Further keywords, from a table of any size. A sentence counts if it holds one of either kind.
+    terminology: Terminology | None = None
 
     def clean(self, notes: DataFrame, into: str = "parsed_text") -> DataFrame:
         """Clean ``text`` into the column ``into``. No row is lost, and null text stays null."""
@@ -79,6 +83,10 @@ class Cleaner:
         pieces = sentences(F.col("text"))
         if self.boundaries:
             notes, pieces = self.boundaries.with_sentences(notes, into), F.col(into)
+        if self.terminology:
+            notes = self.terminology.with_flags(notes.withColumn("_pieces", computed_once(pieces)), "_pieces", "_flags")
+            key_text = join_matching(F.col("_pieces"), self.keywords, F.col("_flags"))
+            return notes.withColumn(into, key_text).drop("_pieces", "_flags")
         return notes.withColumn(into, join_matching(pieces, self.keywords))
 
 

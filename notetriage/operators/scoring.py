@@ -15,6 +15,7 @@ from notetriage.operators.boundaries import BoundaryModel
 from notetriage.operators.cleaning import Cleaner
 from notetriage.operators.dictionaries import MAX_BROADCAST_TERMS, fetch_if_small, per_distinct_text
 from notetriage.operators.lexicon import Rewriter
+from notetriage.operators.terminology import Terminology
 from notetriage.settings import TextSettings
 
 _TOTALS = "struct<pull double, n_terms long, n_known long>"
@@ -30,11 +31,12 @@ class Model:
     settings: TextSettings
     rewriters: tuple[Rewriter, ...] = ()
     boundaries: BoundaryModel | None = None
+    terminology: Terminology | None = None
 
     @property
     def cleaner(self) -> Cleaner:
         """The cleaning that the training text went through."""
-        return Cleaner(self.settings.keywords, self.rewriters, self.boundaries)
+        return Cleaner(self.settings.keywords, self.rewriters, self.boundaries, self.terminology)
 
 
 class Scorer:

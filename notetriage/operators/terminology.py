@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from notetriage.functions.arrays import computed_once
 from notetriage.functions.text import sentences
-from notetriage.kernels.keywords import HITS, build_index, find_keywords
+from notetriage.kernels.keywords import HITS, build_index, find_keywords, flag_sentences
 from notetriage.operators.dictionaries import per_distinct_text, scan_in_parts
 from notetriage.sources.scratch import ScratchTable
 
@@ -37,8 +37,12 @@ class Terminology:
 
     def __init__(self, keywords: DataFrame, max_characters: int = MAX_AUTOMATON_CHARACTERS):
         folded = keywords.select(_folded(keywords[0]).alias("keyword")).where(F.col("keyword") != "")
-        self._keywords = ScratchTable(folded.distinct(), characters=F.zeroifnull(F.sum(F.length("keyword"))))
-        self._n_parts = math.ceil(self._keywords.totals["characters"] / max_characters)
+        self._keywords, self._max_characters = ScratchTable(folded.distinct()), max_characters
+        (characters,) = self._keywords.rows.agg(F.zeroifnull(F.sum(F.length("keyword")))).first()
+        self._n_parts = math.ceil(characters / max_characters)
+
+    def parts(self) -> dict:
+        return {"keywords": self._keywords.rows, "max_characters": self._max_characters}
 
     def mentioned_in(self, notes: DataFrame) -> DataFrame:
         """The notes whose ``text`` holds a keyword."""
@@ -59,6 +63,14 @@ class Terminology:
             F.array_join(key_sentences, " ").alias("key_text"),
         )
 
+    def with_flags(self, notes: DataFrame, pieces: str, into: str) -> DataFrame:
+        """Add the array ``into``, which is true at just those places of the array ``pieces`` that hold a keyword."""
+        folded = F.transform(pieces, _folded)
+        if self._n_parts <= 1:
+            return notes.withColumn(into, _flags(self._whole_index, folded))
+        listed = notes.withColumn("_listed", F.to_json(folded))
+        return per_distinct_text(listed, "_listed", partial(self._flags_in_parts, into=into)).drop("_listed")
+
     @cached_property
     def _whole_index(self) -> Broadcast:
         keywords = self._keywords.rows
@@ -86,6 +98,26 @@ class Terminology:
         by_part = scan_in_parts(self._keywords.rows, self._n_parts, build_index, scan)
         return by_part.groupBy("digest").agg(combined.alias("_hits"))
 
+    def _flags_in_parts(self, distinct: DataFrame, into: str) -> DataFrame:
+        lists = ScratchTable(distinct.select("digest", F.from_json("text", "array<string>").alias("pieces"))).rows
+
+        def scan(index: Broadcast) -> DataFrame:
+            return lists.select("digest", _flags(index, F.col("pieces")).alias(into)).where(F.array_max(into))
+
+        def either(some: Column, others: Column) -> Column:
+            return F.zip_with(some, others, lambda one, other: one | other)
+
+        by_text = scan_in_parts(self._keywords.rows, self._n_parts, build_index, scan).groupBy("digest")
+        return by_text.agg(F.aggregate(F.collect_list(into), F.array().cast("array<boolean>"), either).alias(into))
+
+
+def _flags(index: Broadcast, folded: Column) -> Column:
+    @F.arrow_udf("array<boolean>")
+    def flags(pieces: pa.Array) -> pa.Array:
+        return flag_sentences(index.value, pieces)
+
+    return computed_once(flags(folded))
+
 
 def _hits(index: Broadcast) -> Column:
     @F.arrow_udf(from_arrow_type(HITS))

@@ -302,20 +302,23 @@ def _figures(stage: str, rows: DataFrame) -> DataFrame:
 
 def backfill(
     notes: DataFrame,
-    registry: DataFrame,
+    registry: Registry,
     classifier: Classifier,
     store: BatchStore,
     first: date = date.min,
     last: date = date.max,
+    keywords: Keywords | Terminology = EXTRACT_KEYWORDS,
 ) -> list[date]:
     """Rebuild the classified batches of all run dates from ``first`` to ``last`` in one job.
 
     A daily run never sees a note that arrives after it; a backfill does. Returns the dates that
-    have notes. A stored batch in the range that no longer has any is emptied.
+    have notes. A stored batch in the range that no longer has any is emptied. As in a daily run,
+    the notes' ids go to the registry.
     """
     with scratch_scope():
         dated = selection.with_batch_date(selection.created_for_runs(notes, first, last))
-        due = selection.due_for_review(dated, registry)
+        recent = selection.recently_revised(dated, F.col("batch_date"))
+        due = selection.with_keywords(registry.unknown(recent, IdRange.of(recent)), keywords)
         days = store.write_days("classified", classifier.classify(due), lambda day: first <= day <= last)
         report_count("Batches rebuilt", len(days))
         return days

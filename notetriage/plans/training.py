@@ -143,9 +143,12 @@ def train_and_evaluate(
 
 
 def train_chain(
-    examples: DataFrame, cleaner: Cleaner, settings: TextSettings, setting: Setting, model_path: str
+    examples: DataFrame, cleaner: Cleaner, settings: TextSettings, setting: Setting | None, model_path: str
 ) -> None:
-    """Fit cleaning, TF-IDF and classifier on raw labelled notes, and save them as one new ``PipelineModel``."""
+    """Fit cleaning, TF-IDF and classifier on raw labelled notes, and save them as one new ``PipelineModel``.
+
+    Without a setting, the best of the full grid is found by cross-validation.
+    """
     if Folder(examples.sparkSession, model_path).exists():
         raise ConfigurationError(f"{model_path} already exists")
     with scratch_scope():
@@ -275,8 +278,8 @@ def retrain_from_reviews(
     features = vectorize(documents, settings, learn_from=F.col("label").isNotNull())
     fitted = regression.fit(features.vectors, setting, start=earlier and regression.start_from(earlier, features))
     log.info("Fitted %d terms to the verdicts in %d passes", features.n_terms, fitted.passes)
-    model = fitted.as_model(features, settings)
-    save_model(replace(model, rewriters=tuple(cleaner.rewriters), boundaries=cleaner.boundaries), model_path)
+    model = replace(fitted.as_model(features, settings), rewriters=tuple(cleaner.rewriters))
+    save_model(replace(model, boundaries=cleaner.boundaries, terminology=cleaner.terminology), model_path)
     return fitted.predictions.withColumnsRenamed({"example_id": "doc_id", "label": "verdict"})
 
 

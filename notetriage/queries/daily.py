@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from notetriage.errors import EmptyBatchError
 from notetriage.functions import dates
+from notetriage.operators.scoring import Classifier
+from notetriage.operators.terminology import Terminology
 from notetriage.plans import stages
 from notetriage.plans.maintenance import register_documents
 from notetriage.plans.stages import DailyRun, backfill
@@ -77,6 +79,21 @@ def daily_triage_run(
     return _stored(day.store, "classified", run_date)
 
 
+def terminology_triage_run(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
+) -> DataFrame:
+    """Run a day by a table of keywords: the model's terms of several tokens that speak for prior treatment.
+
+    They choose the notes, and their sentences reach the model even where those do not name radiation.
+    """
+    terms = Warehouse(spark, data_dir).model_terms()
+    evidence = Terminology(terms.where((F.col("coefficient") > 0) & F.col("term").contains(" ")).select("term"))
+    day = _daily_run(spark, data_dir, run_date, output)
+    classifier = Classifier(replace(day.classifier.cleaner, terminology=evidence), day.classifier.scorer)
+    replace(day, keywords=evidence, classifier=classifier).run()
+    return _stored(day.store, "classified", run_date)
+
+
 def daily_run_restart(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Rehearse recovery: cut a run off while it cleans, restart it twice, and total each stage."""
     day = _daily_run(spark, data_dir, run_date, None)
@@ -91,7 +108,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 def backfill_daily_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the review batch of every past run date at once, late notes included."""
     notes = spark.read.schema(CLINICAL_NOTES).parquet(f"{data_dir}/clinical_notes.parquet")
-    registry = spark.read.schema(KNOWN_DOCUMENTS).parquet(f"{data_dir}/known_documents.parquet")
+    registry = Registry(spark, f"{data_dir}/known_documents.parquet")
     output = output or scratch_folder(spark, "output").path
     tables = Warehouse(spark, data_dir)
     store = BatchStore(spark, output)
@@ -217,6 +234,17 @@ REVIEW_BATCH_SQL = f"""
 SELECT {_NOTE}, parsed_text AS text, predicted_label
 FROM ({scored(cleaned_for_serving(NEW_BATCH_SQL))})"""
 
+_HOLDS_EVIDENCE = "list_bool_or(list_transform(evidence, lambda term: contains(lower({}), term)))"
+_NEW_WITH_EVIDENCE = f"""
+SELECT DATE '2024-01-31' AS batch_date, * FROM clinical_notes, (
+    SELECT list(lower(term)) AS evidence FROM model_terms
+    WHERE model_name = 'current' AND coefficient > 0 AND term LIKE '% %')
+WHERE doc_date::DATE = DATE '2024-01-30' AND revision_date::DATE >= DATE '2024-01-24' AND {IS_UNKNOWN}
+AND {_HOLDS_EVIDENCE.format("text")}"""
+EVIDENCE_BATCH_SQL = f"""
+SELECT {_NOTE}, parsed_text AS text, predicted_label
+FROM ({scored(cleaned_for_serving(_NEW_WITH_EVIDENCE, _HOLDS_EVIDENCE.format("sentence")))})"""
+
 _FIGURES = """count(*) AS n_rows, count(DISTINCT doc_id) AS n_documents,
     coalesce(sum(length(text)), 0)::BIGINT AS n_chars"""
 STAGE_FIGURES_SQL = f"""

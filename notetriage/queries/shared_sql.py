@@ -53,9 +53,9 @@ list_filter(
     lambda piece: piece <> '')"""
 
 
-def key_text(words: tuple[str, ...]) -> str:
-    """The expression for the sentences of ``text`` that hold one of the words."""
-    kept = f"list_filter({SENTENCES}, lambda sentence: {_holds_any('sentence', words)})"
+def key_text(words: tuple[str, ...], or_if: str = "false") -> str:
+    """The expression for the sentences of ``text`` that hold one of the words, or meet a condition on ``sentence``."""
+    kept = f"list_filter({SENTENCES}, lambda sentence: {_holds_any('sentence', words)} OR {or_if})"
     return f"CASE WHEN text IS NOT NULL THEN coalesce(array_to_string({kept}, ' '), '') END"
 
 
@@ -114,8 +114,8 @@ def cleaned_for_training(rows: str) -> str:
     return f"SELECT *, {normalized(key_text(TRAINING_WORDS))} AS parsed_text FROM ({rows})"
 
 
-def cleaned_for_serving(rows: str) -> str:
-    chosen = f"SELECT * REPLACE ({key_text(SERVING_WORDS)} AS text), text AS raw FROM ({rows})"
+def cleaned_for_serving(rows: str, also_kept: str = "false") -> str:
+    chosen = f"SELECT * REPLACE ({key_text(SERVING_WORDS, also_kept)} AS text), text AS raw FROM ({rows})"
     corrected = f"SELECT * EXCLUDE (n_replaced) FROM ({spell_checked(chosen)})"
     return f"""
     SELECT * EXCLUDE (n_replaced, raw) REPLACE (raw AS text), {normalized("text")} AS parsed_text

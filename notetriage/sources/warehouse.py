@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,9 @@ from notetriage.errors import ConfigurationError, MissingInputError
 from notetriage.operators.cleaning import Cleaner
 from notetriage.operators.dictionaries import MAX_BROADCAST_WORDS, as_mapping, fetch_if_small
 from notetriage.operators.lexicon import Expander, Speller
+from notetriage.operators.phrases import PhraseExpander
 from notetriage.operators.scoring import Classifier, Model, Scorer
+from notetriage.operators.terminology import Terminology
 from notetriage.session import concurrently
 from notetriage.settings import SERVING_KEYWORDS, TextSettings, clinical_stop_list
 from notetriage.sources.schemas import ABBREVIATIONS, MODEL_TERMS, SAVED_MODELS, SPELLING_LEXICON, STOP_WORDS
@@ -72,9 +74,14 @@ class Warehouse:
     def expander(self) -> Expander:
         return Expander(self.spark.read.schema(ABBREVIATIONS).parquet(self.path("abbreviations")))
 
-    def serving_cleaner(self) -> Cleaner:
-        """The cleaning that comes before scoring: key sentences, spelling, then abbreviations."""
-        return Cleaner(SERVING_KEYWORDS, concurrently(self.spark, [self.speller, self.expander]))
+    def serving_cleaner(self, terminology: Terminology | None = None, phrases: DataFrame | None = None) -> Cleaner:
+        """The cleaning that comes before scoring: key sentences, spelling, then abbreviations.
+
+        A ``terminology`` keeps further sentences. ``phrases`` is a table for a ``PhraseExpander``, which
+        goes first so that no word of an entry is corrected or written out alone.
+        """
+        steps = [*([] if phrases is None else [partial(PhraseExpander, phrases)]), self.speller, self.expander]
+        return Cleaner(SERVING_KEYWORDS, concurrently(self.spark, steps), terminology=terminology)
 
     def classifier(self, name: str = CURRENT_MODEL) -> Classifier:
         return Classifier(

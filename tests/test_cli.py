@@ -2,6 +2,7 @@
 
 import csv
 import shutil
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from notetriage import cli
 from notetriage.queries import daily
 from notetriage.sources.batches import BatchStore
 from notetriage.sources.models import load_model
+from notetriage.sources.schemas import STAGED_NOTE
 from tests.comparison import assert_same_table, run_sql
 
 EXAMPLES = [
@@ -130,3 +132,16 @@ def test_the_commands_that_take_a_dictionary(run, run_alone, spark, frame, small
     assert spark.read.parquet(str(tmp_path / "search")).count() == n_notes > 0
     assert spark.read.parquet(str(tmp_path / "expand")).where(F.col("text").contains("rays")).count() > 0
     assert BatchStore(spark, str(tmp_path / "out")).read_all("processed").count() == n_notes
+
+
+def test_a_day_and_its_backfill_with_keywords_and_phrases_of_ones_own(run, spark, frame, tmp_path):
+    notes, terms, phrases = (str(tmp_path / name) for name in ("notes", "terms", "phrases"))
+    day, texts = datetime(2024, 1, 30), ["Doing well. S/P Gamma Knife.", "Radiation is planned."]
+    frame([(1, -n, day, day, text) for n, text in enumerate(texts, 1)], STAGED_NOTE.toDDL()).write.parquet(notes)
+    frame([("gamma knife",)], "term string").write.parquet(terms)
+    frame([("s/p gamma knife", "after radiosurgery")], "abbreviation string, expansion string").write.parquet(phrases)
+    own = ["--source", notes, "--terminology", terms, "--phrases", phrases]
+    assert run("daily", "--run-date", "2024-01-31", "--pause", "0", *own) == run("backfill", *own, to="again") == 0
+    for folder in ("out", "again"):
+        batch = BatchStore(spark, str(tmp_path / folder)).read_all("classified")
+        assert batch.select("doc_id", "text").collect() == [(-1, "after radiosurgery")]

@@ -13,6 +13,7 @@ from notetriage.plans.stages import DailyRun, backfill
 from notetriage.queries import daily, scoring
 from notetriage.settings import RUN_DATE
 from notetriage.sources.batches import BatchStore
+from notetriage.sources.registry import Registry
 from tests.comparison import assert_same_table, run_sql
 
 
@@ -122,7 +123,7 @@ def test_a_repeated_backfill_drops_what_has_since_been_registered(spark, day, sc
     scans["known_documents"].union(spark.range(1).select(F.lit(None), F.lit(None))).write.parquet(registry)
 
     def rebuild():
-        backfill(scans["clinical_notes"], spark.read.parquet(registry), classifier, day.store)
+        backfill(scans["clinical_notes"], Registry(spark, registry), classifier, day.store)
         return dict(day.store.read_all("classified").groupBy("batch_date").count().collect())
 
     before = rebuild()

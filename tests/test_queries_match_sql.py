@@ -24,6 +24,7 @@ STATEMENTS = {
     daily.clean_newest_batch: daily.CLEANED_NEWEST_BATCH_SQL,
     daily.classify_newest_batch: daily.CLASSIFIED_NEWEST_BATCH_SQL,
     daily.daily_triage_run: daily.REVIEW_BATCH_SQL,
+    daily.terminology_triage_run: daily.EVIDENCE_BATCH_SQL,
     daily.daily_run_restart: daily.STAGE_FIGURES_SQL,
     daily.backfill_daily_runs: daily.BACKFILLED_BATCHES_SQL,
     daily.partitioned_extract: daily.STAGED_NOTES_SQL,
@@ -101,6 +102,7 @@ NEED_RECORDS = {
     daily.clean_newest_batch: MissingInputError,
     daily.classify_newest_batch: MissingInputError,
     daily.daily_triage_run: EmptyBatchError,
+    daily.terminology_triage_run: EmptyBatchError,
 }
 
 # One query for each way of storing or streaming. The others meet empty tables in the thorough run.

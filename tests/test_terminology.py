@@ -2,13 +2,20 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from notetriage.functions.text import normalize
+from notetriage.learning.chain import NoteCleaner
+from notetriage.operators.cleaning import Cleaner
 from notetriage.operators.selection import with_keywords
 from notetriage.operators.terminology import Terminology
+from notetriage.settings import Keywords
+from notetriage.sources.models import load_model, save_model
 
 LONGEST = 12
 
@@ -60,6 +67,29 @@ def test_one_automaton_or_several(frame, table, keywords, notes, max_characters,
     assert ("Exchange" in capsys.readouterr().out) == (max_characters < 10**6)
 
 
+@pytest.mark.parametrize("max_characters", [10**6, 400_000])
+def test_a_cleaner_keeps_the_sentences_of_both_kinds_of_keyword(frame, table, keywords, notes, max_characters):
+    def key_text(sentences):
+        return " ".join(sentence for sentence in sentences if occurrences(sentence, keywords) or "None" in sentence)
+
+    rows = frame([*(("  ".join(one), key_text(one)) for one in notes), (None, None)], "text string, wanted string")
+    cleaned = Cleaner(Keywords(("none",)), terminology=Terminology(table, max_characters)).clean(rows.coalesce(1))
+    assert cleaned.columns == ["text", "wanted", "parsed_text"]
+    found, expected = zip(*cleaned.select("parsed_text", normalize(F.col("wanted"))).collect())
+    assert found == expected and len(found) == len(notes) + 1 and {"aaaaaa none aaaaaa", "", None} < set(found)
+
+
+def test_a_stage_and_a_model_are_saved_with_their_terminology(spark, frame, tables, tmp_path):
+    terminology = Terminology(frame([("Gamma Knife",)], "term string"))
+    NoteCleaner(Cleaner(Keywords(), terminology=terminology)).save(str(tmp_path / "stage"))
+    save_model(replace(tables.model(), terminology=terminology), str(tmp_path / "model"))
+    note = frame([("Doing well. Had gamma knife. No pain.",)], "text string")
+    for loaded in (NoteCleaner.load(str(tmp_path / "stage")), load_model(spark, str(tmp_path / "model"))):
+        assert loaded.cleaner.clean(note).first().parsed_text == "had gamma knife"
+
+
 def test_no_keywords(frame):
     terminology = Terminology(frame([("",), (None,)], "term string"))
     assert terminology.search(frame([("any note",)], "text string")).collect() == []
+    cleaned = Cleaner(Keywords(("any",)), terminology=terminology).clean(frame([("Any note. Two.",)], "text string"))
+    assert cleaned.first().parsed_text == "any note"

@@ -13,6 +13,7 @@ so those texts are split whole by the sentencepiece library.
 from __future__ import annotations
 
 import argparse
+import hashlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -54,14 +55,7 @@ _NO_NORMALIZER = bytes([0x1A, 6, 0x12, 0, 0x18, 0, 0x20, 0])
 def round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document encoded with an end id and decoded again, as digests, and the bytes that its pieces span."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return codec.encode(over_all_cores(docs), add_end=True).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decoded("ids"), 256).alias("decoded_sha256"),
-        (F.element_at("ends", -1) - F.element_at("starts", 1)).cast("long").alias("n_bytes"),
-    )
+    return PieceCodec(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir)).round_trip(over_all_cores(docs))
 
 
 class PieceCodec:
@@ -81,12 +75,17 @@ class PieceCodec:
         byte that is not UTF-8 counts as a replacement character. Ids play no part, so null and
         repeated ones stay. Other columns are ignored, and an empty table gives an empty result.
         """
-        before, after = [self._model.begin_id] * add_begin, [self._model.end_id] * add_end
-        if None in before + after:
-            raise ConfigurationError("The model lacks the begin or end piece that was asked for")
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-        encode = partial(encode_rows, model=self._sent, before=before, after=after)
-        return texts.mapInArrow(encode, "doc_id long, ids array<int>, starts array<int>, ends array<int>")
+        encode = self._encoding(add_begin, add_end)
+        return _texts(docs).mapInArrow(encode, "doc_id long, ids array<int>, starts array<int>, ends array<int>")
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Per row of ``encode`` with an end id: ``doc_id, n_tokens, ids_sha256, decoded_sha256, n_bytes``.
+
+        One Python worker encodes and decodes, and no token enters the JVM.
+        """
+        encode, digest = self._encoding(add_begin=False, add_end=True), partial(digest_rows, model=self._sent)
+        columns = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, n_bytes long"
+        return _texts(docs).mapInArrow(lambda batches: digest(encode(batches)), columns)
 
     def decoded(self, ids: Column | str) -> Column:
         """The text of each array of ids. A null array is empty, and a null or impossible id is the unknown piece."""
@@ -101,6 +100,16 @@ class PieceCodec:
 
         return decoded(ids)
 
+    def _encoding(self, add_begin: bool, add_end: bool) -> partial:
+        before, after = [self._model.begin_id] * add_begin, [self._model.end_id] * add_end
+        if None in before + after:
+            raise ConfigurationError("The model lacks the begin or end piece that was asked for")
+        return partial(encode_rows, model=self._sent, before=before, after=after)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+
 
 def encode_rows(
     batches: Iterable[pa.RecordBatch], model, before: list[int], after: list[int]
@@ -120,6 +129,27 @@ def encode_rows(
         yield pa.record_batch({"doc_id": batch["doc_id"], **lists})
 
 
+def digest_rows(batches: Iterable[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    """Digest the ids, joined by spaces, and the decoded text of encoded rows that each have an id."""
+    decoder = PieceDecoder(PieceModel(**model.value))
+    numerals = pa.array(np.arange(len(model.value["kinds"]))).cast(pa.string())
+
+    def digests(texts: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(text).hexdigest() for text in texts.view(pa.binary()).to_pylist()], pa.string())
+
+    for batch in batches:
+        ids, offsets = batch["ids"], batch["ids"].offsets.to_numpy()
+        starts, ends = (batch[name].values.to_numpy() for name in ("starts", "ends"))
+        columns = {
+            "doc_id": batch["doc_id"],
+            "n_tokens": np.diff(offsets).astype(np.int64),
+            "ids_sha256": digests(pc.binary_join(ragged.list_column(numerals.take(ids.values), offsets), " ")),
+            "decoded_sha256": digests(decoder.decode(ids)),
+            "n_bytes": (ends[offsets[1:] - 1] - starts[offsets[:-1]]).astype(np.int64),
+        }
+        yield pa.record_batch(columns)
+
+
 class Aligned(NamedTuple):
     """Rewritten texts. Places in the originals count through the whole batch."""
 

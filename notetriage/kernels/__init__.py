@@ -9,7 +9,17 @@ must therefore import nothing else from it.
 
 from pyspark import cloudpickle
 
-from notetriage.kernels import faults, gradients, keywords, lines, ngrams, phrases, sparse, words
+from notetriage.kernels import (
+    faults,
+    gradients,
+    keywords,
+    lines,
+    ngrams,
+    phrases,
+    slices,
+    sparse,
+    words,
+)
 
-for _module in (faults, gradients, keywords, lines, ngrams, phrases, sparse, words):
+for _module in (faults, gradients, keywords, lines, ngrams, phrases, slices, sparse, words):
     cloudpickle.register_pickle_by_value(_module)

@@ -95,6 +95,19 @@ def test_boundaries_in_held_out_notes(boundaries, frame, max_inlined):
     assert sentences_of(BoundaryModel(boundaries.words, max_inlined), written) == expected
 
 
+def test_very_many_starters_make_no_text_move(boundaries, frame, capsys):
+    dice = random.Random(3)
+    notes = [true_sentences(dice, ["Quill"]) for _ in range(50)]
+    notes += [["Low in vitamin D.", "Drug7 helps."], ["Saw the Prof.", '"Drug8 is next."'], ["A. B.", "Drug9 too."]]
+    expected = {" ".join(note): note for note in notes} | {None: None}
+    written = frame([(text,) for text in expected], "text string")
+    starters = frame([(f"drug{n}", "starter") for n in range(500)], "word string, kind string")
+    model = BoundaryModel(boundaries.words.unionByName(starters), max_inlined=100)
+    assert sentences_of(model, written) == expected
+    model.with_sentences(written, "sentences").explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_learned_splitting_loses_nothing(spark, tables, scans):
     pieces = text.learned_sentence_boundaries(spark, tables.folder).collect()
     texts = (row.text or "" for row in scans["clinical_notes"].collect())

@@ -16,11 +16,12 @@ from notetriage.kernels import (
     lines,
     ngrams,
     phrases,
+    portions,
     sieve,
     slices,
     sparse,
     words,
 )
 
-for _module in (faults, gradients, keywords, lines, ngrams, phrases, sieve, slices, sparse, words):
+for _module in (faults, gradients, keywords, lines, ngrams, phrases, portions, sieve, slices, sparse, words):
     cloudpickle.register_pickle_by_value(_module)

@@ -10,6 +10,7 @@ must therefore import nothing else from it.
 from pyspark import cloudpickle
 
 from notetriage.kernels import (
+    contexts,
     faults,
     gradients,
     keywords,
@@ -23,5 +24,5 @@ from notetriage.kernels import (
     words,
 )
 
-for _module in (faults, gradients, keywords, lines, ngrams, phrases, portions, sieve, slices, sparse, words):
+for _module in (contexts, faults, gradients, keywords, lines, ngrams, phrases, portions, sieve, slices, sparse, words):
     cloudpickle.register_pickle_by_value(_module)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from notetriage.learning.chain import TermVectorizerModel
 from notetriage.operators.scoring import Model, Scorer
 from notetriage.settings import TextSettings
 
@@ -42,3 +43,9 @@ def test_a_large_model_scores_without_being_broadcast(spark, terms, notes, monke
     monkeypatch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("The model crossed the driver"))
     scored = Scorer(Model(terms, 0.5, TextSettings(()))).score(notes)
     assert dict(scored.select("id", "margin").collect()) == {1: 7.5, 2: 10.5, 3: 0.5, 4: 0.5}
+
+
+def test_a_stage_leaves_its_large_vocabulary_on_the_executors(terms, notes, fetched):
+    rows = TermVectorizerModel(terms.drop("coefficient"), N_TERMS, N_TERMS).transform(notes).collect()
+    assert {row.id: row.features.indices.tolist() for row in rows} == {1: [7], 2: [2, 4, 6, 8], 3: [], 4: []}
+    assert max(fetched) == len(rows)

@@ -3,9 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from notetriage.learning import regression
 from notetriage.learning.chain import TermVectorizerModel
+from notetriage.learning.optimizer import Setting
+from notetriage.learning.preconditioner import HEAD_FEATURES
 from notetriage.operators.scoring import Model, Scorer
 from notetriage.settings import TextSettings
+from tests.test_slices import made_up_vectors
 
 N_TERMS = 300_000
 
@@ -49,3 +53,10 @@ def test_a_stage_leaves_its_large_vocabulary_on_the_executors(terms, notes, fetc
     rows = TermVectorizerModel(terms.drop("coefficient"), N_TERMS, N_TERMS).transform(notes).collect()
     assert {row.id: row.features.indices.tolist() for row in rows} == {1: [7], 2: [2, 4, 6, 8], 3: [], 4: []}
     assert max(fetched) == len(rows)
+
+
+def test_a_fit_on_many_examples_scores_them_without_fetching_its_coefficients(spark, configure, fetched):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    predictions = regression.fit(made_up_vectors(spark, 13_000, 30_000), Setting(0.001)).predictions
+    assert predictions.where(F.col("predicted_label") == F.col("label")).count() > 8_000
+    assert max(fetched) <= HEAD_FEATURES + 1

@@ -1,10 +1,11 @@
 """Large models stay on the executors. The terms, vectors and notes are made up for the tests."""
 
 import pytest
+from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.sql import functions as F
 
 from notetriage.learning import regression
-from notetriage.learning.chain import TermVectorizerModel
+from notetriage.learning.chain import PenalizedClassifierModel, TermVectorizerModel
 from notetriage.learning.optimizer import Setting
 from notetriage.learning.preconditioner import HEAD_FEATURES
 from notetriage.operators.scoring import Model, Scorer
@@ -60,3 +61,11 @@ def test_a_fit_on_many_examples_scores_them_without_fetching_its_coefficients(sp
     predictions = regression.fit(made_up_vectors(spark, 13_000, 30_000), Setting(0.001)).predictions
     assert predictions.where(F.col("predicted_label") == F.col("label")).count() > 8_000
     assert max(fetched) <= HEAD_FEATURES + 1
+
+
+def test_a_stage_leaves_its_many_coefficients_on_the_executors(spark, terms, fetched):
+    vectors = [SparseVector(2 * N_TERMS, {5: 2.0, N_TERMS: 9.0}), None, DenseVector([4, 3, 2]), SparseVector(3, {})]
+    model = PenalizedClassifierModel(terms.select("feature", "coefficient"), N_TERMS, 0.5)
+    scored = model.transform(spark.createDataFrame(list(enumerate(vectors)), ["id", "features"]))
+    assert dict(scored.select("id", "margin").collect()) == {0: 10.5, 1: 0.5, 2: 7.5, 3: 0.5}
+    assert max(fetched) == len(vectors)

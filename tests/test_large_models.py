@@ -69,3 +69,8 @@ def test_a_stage_leaves_its_many_coefficients_on_the_executors(spark, terms, fet
     scored = model.transform(spark.createDataFrame(list(enumerate(vectors)), ["id", "features"]))
     assert dict(scored.select("id", "margin").collect()) == {0: 10.5, 1: 0.5, 2: 7.5, 3: 0.5}
     assert max(fetched) == len(vectors)
+
+
+def test_no_term_is_fetched_to_find_that_a_model_is_large(terms, fetched):
+    assert Scorer(Model(terms, 0.5, TextSettings(()))).has_terms
+    assert max(fetched) == 0

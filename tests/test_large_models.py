@@ -9,6 +9,7 @@ from notetriage.learning.chain import PenalizedClassifierModel, TermVectorizerMo
 from notetriage.learning.optimizer import Setting
 from notetriage.learning.preconditioner import HEAD_FEATURES
 from notetriage.operators.scoring import Model, Scorer
+from notetriage.queries import training
 from notetriage.settings import TextSettings
 from tests.test_slices import made_up_vectors
 
@@ -74,3 +75,17 @@ def test_a_stage_leaves_its_many_coefficients_on_the_executors(spark, terms, fet
 def test_no_term_is_fetched_to_find_that_a_model_is_large(terms, fetched):
     assert Scorer(Model(terms, 0.5, TextSettings(()))).has_terms
     assert max(fetched) == 0
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        training.refresh_from_reviews,
+    ],
+)
+def test_a_job_with_many_examples_keeps_its_coefficients_on_the_executors(spark, awkward_dir, monkeypatch, query):
+    frames = type(spark.range(0))
+    fetched, to_arrow = set(), frames.toArrow
+    monkeypatch.setattr(frames, "toArrow", lambda table: fetched.update(table.columns) or to_arrow(table))
+    monkeypatch.setattr("notetriage.learning.optimizer._MOST_EXAMPLES_FOR_ARRAYS", 0)
+    assert query(spark, awkward_dir, c=0.001).collect() and "coefficient" not in fetched

@@ -84,6 +84,7 @@ def test_no_term_is_fetched_to_find_that_a_model_is_large(terms, fetched):
         training.holdout_without_leak,
         training.hashed_classifier,
         training.fit_balanced_classifier,
+        training.fit_classifier,
     ],
 )
 def test_a_job_with_many_examples_keeps_its_coefficients_on_the_executors(spark, awkward_dir, monkeypatch, query):
